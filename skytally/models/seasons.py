@@ -76,10 +76,15 @@ def climate_zones(
     """
     features = F.array(*[name.lower() for name in SEASONS])
     profiles = checkpointed(seasonal_profiles(monthly).withColumn("features", features))
-    if profiles.isEmpty():
+    # MLlib fails if it finds fewer different starting centres than it was asked for. Drawing them
+    # from the distinct profiles rules that out.
+    distinct = profiles.groupBy("features").count()
+    zones = min(zones, distinct.count())
+    if zones < 2:
         return profiles.withColumn("zone", F.lit(0)).drop("features")
-    vectors = profiles.select(array_to_vector("features").alias("features"))
-    centres = KMeans(k=zones, seed=seed, maxIter=100, tol=tolerance).fit(vectors).clusterCenters()
+    kmeans = KMeans(k=zones, initMode="random", seed=seed, maxIter=100, tol=tolerance)
+    vectors = distinct.withColumn("features", array_to_vector("features"))
+    centres = kmeans.setWeightCol("count").fit(vectors).clusterCenters()
     member_mean = F.array(*[F.avg(name.lower()) for name in SEASONS])
     while True:
         centres = sorted(centres, key=sum)

@@ -57,7 +57,9 @@ def read_analysis(spark: SparkSession, output: str, table: str) -> DataFrame:
 
     def read(name: str) -> DataFrame:
         folders = [f"{output}/{name}/run={run}" for run in runs]
-        return spark.read.option("basePath", f"{output}/{name}").parquet(*folders)
+        # Runs may have selected different fields.
+        reader = spark.read.options(basePath=f"{output}/{name}", mergeSchema=len(runs) > 1)
+        return reader.parquet(*folders)
 
     rows = read(table)
     if len(runs) > 1:

@@ -81,7 +81,9 @@ def export_averages(
 
 def _replace_text(lines: DataFrame, folder: str, years: Sequence[int]) -> DataFrame:
     replace_partitions(lines, folder, "year", years, file_format="text")
-    stored = lines.sparkSession.read.schema("line string, year int").text(folder)
+    stored = lines.sparkSession.read.schema("line string").text(folder)
+    if "year" not in stored.columns:
+        stored = stored.withColumn("year", F.lit(None).cast("int"))
     return stored.where(F.col("year").isin(list(years)))
 
 
@@ -93,13 +95,14 @@ def import_averages(lines: DataFrame, output: str) -> DataFrame:
 
 
 def map_averages(
-    lines: DataFrame, output: str, fields: Sequence[str] = (TEMPERATURE, WIND_SPEED)
+    lines: DataFrame, output: str, patterns: Sequence[str] = (TEMPERATURE, WIND_SPEED)
 ) -> DataFrame:
     """From averages text (``run_id``, ``line_no``, ``line``) to a heat map per run and field.
 
-    Each layer is written to ``<output>/layers`` as a nested record, or as several pages if it is
-    large. Returns the points as read back.
+    The patterns are those that the text was exported with. Each layer is written to
+    ``<output>/layers`` as a nested record, or as several pages if it is large. Returns the points
+    as read back.
     """
-    points = averages_heatmap(import_averages(lines, output), fields)
+    points = averages_heatmap(import_averages(lines, output), hourly_fields(patterns))
     layers = nest_layers(points, ["run_id", "field", "title", "lo", "hi"], "line_no")
     return explode_layers(write_table(layers, output, "layers")).select(points.columns)

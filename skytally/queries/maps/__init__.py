@@ -6,6 +6,7 @@ from skytally.layout import HOURLY_FIELDS, TEMPERATURE, WIND_SPEED
 from skytally.operators import grids, heatmaps
 from skytally.operators.means import monthly_means
 from skytally.operators.readings import data_rows, with_numbers
+from skytally.plans.images import publish_tiles
 from skytally.queries.inputs import read_monthly, read_observations, read_timed
 from skytally.storage.partitions import write_layers
 from skytally.storage.scratch import scratch_folder
@@ -32,6 +33,11 @@ def heatmap_layer(spark: SparkSession, folder: str) -> DataFrame:
     return heatmaps.heatmap(_field_means(spark, folder, fields), fields).drop("n_rows", "n_months")
 
 
+def heatmap_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The temperature and wind maps drawn as PNG tiles at four zoom levels."""
+    return publish_tiles(heatmap_layer(spark, folder), ["field"], scratch_folder(spark, "tiles"))
+
+
 def monthly_heatmap_frames(spark: SparkSession, folder: str) -> DataFrame:
     """A temperature map per month on one shared colour scale, written as a layer per month."""
     frames = heatmaps.monthly_frames(read_monthly(spark, folder))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.cells import once
@@ -16,6 +16,7 @@ from skytally.functions.tuple_text import (
     quoted,
 )
 from skytally.layout import LOCATION
+from skytally.operators.groups import number_rows
 from skytally.operators.means import monthly_series
 from skytally.operators.readings import location_histories
 
@@ -83,3 +84,25 @@ def averages_values(averages: DataFrame) -> DataFrame:
         .select("*", F.posexplode("values").alias("field_pos", "value"))
         .drop("months", "values")
     )
+
+
+def read_averages(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
+    """The well-formed lines of averages text files, as one row per location and ``month_pos``.
+
+    The text has no labels, so ``fields`` names the values of an inner list in order.
+    """
+    averages, _ = parse_averages(spark.read.schema("line string").text(path))
+    months = averages.select("*", F.posexplode("months").alias("month_pos", "values"))
+    named = months.withColumns({field: F.get("values", n) for n, field in enumerate(fields)})
+    return named.drop("months", "values")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text files under a path as ``run_id`` (their folder's name), ``line_no`` and ``line``.
+
+    Shards have no order, so a folder's lines are numbered from 1 in the order of their text.
+    """
+    reader = spark.read.schema("line string").option("recursiveFileLookup", True)
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    numbered = number_rows(reader.text(path).withColumn("run_id", folder), ["run_id"], ["line"])
+    return numbered.selectExpr("run_id", "pos + 1 AS line_no", "line")

@@ -21,6 +21,8 @@ from skytally.sources.blobs import list_files, with_head
 from skytally.storage import files
 from skytally.storage.scratch import written
 
+TEXT_BYTES_PER_TASK = 256 << 20
+
 
 def parse_lines(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Add to each ``line`` its cells under their layout names, and its ``kind``.
@@ -91,9 +93,10 @@ def read_year_folders(
     """
     folders = [f"{root}/{year}" for year in years]
     year = "int(substring_index(file, '/', 1)) AS year"
+    listing = list_files(spark, folders, ".csv")
     # Written out, the refused files have a known size, and Spark broadcasts them if that is small.
     refused = written(
-        with_head(list_files(spark, folders, ".csv"), HEADER_BYTES)
+        with_head(listing, HEADER_BYTES)
         .where(~has_standard_header("head"))
         .selectExpr("substring_index(path, '/', -2) AS file")
         .selectExpr(year, "file", "'bad_header' AS reason")
@@ -108,7 +111,19 @@ def read_year_folders(
             "make_valid_utf8(value) AS line",
         )
     )
-    return lines.join(refused, "file", "left_anti"), refused
+    # Spark charges every file several megabytes, so small ones would make tiny tasks and outputs.
+    size = sum(map(files.total_size, folders))
+    tasks = max(spark.sparkContext.defaultParallelism, size // TEXT_BYTES_PER_TASK)
+    return lines.coalesce(tasks).join(refused, "file", "left_anti"), refused
+
+
+def scan_observations(spark: SparkSession, root: str, years: Iterable[int] | None = None) -> DataFrame:
+    """The data rows of the year folders' usable files: ``file_year``, ``file`` and 125 raw cells.
+
+    This is the input that the operators expect. Damage is skipped; the jobs quarantine it instead.
+    """
+    lines, _ = read_year_folders(spark, root, year_folders(root) if years is None else years)
+    return parse_lines(lines).where("kind = 'data'").selectExpr("year AS file_year", "file", *COLUMNS)
 
 
 def folder_rejects(screened: DataFrame, refused: DataFrame) -> DataFrame:

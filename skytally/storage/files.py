@@ -30,6 +30,11 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return system, base.rstrip("/") + rest
 
 
+def as_uri(path: str) -> str:
+    """Spell out a local path, so that it means the same to Spark and in every executor."""
+    return path if re.match(r"\w+:/", path) else f"file://{os.path.abspath(path)}"
+
+
 def exists(path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, inner = locate(path)
