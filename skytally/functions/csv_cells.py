@@ -1,11 +1,18 @@
 """Split CSV lines strictly: a cell is either in double quotes or free of them.
 
 ``from_csv`` repairs broken quoting without telling, which would let a line that was cut in
-transit pass as data. All quantifiers are possessive, so matching is linear and needs no stack.
+transit pass as data. Java's regular expressions can state the rule but are several times slower
+than Arrow's, and all raw text goes through here, so lines are split in Arrow batches.
 """
 
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from skytally.functions.cells import as_column
 from skytally.layout import COLUMNS
@@ -13,35 +20,57 @@ from skytally.layout import COLUMNS
 # Enough for the standard header with every name quoted, a byte-order mark and the line end.
 HEADER_BYTES = sum(len(name) + 3 for name in COLUMNS) + 3
 
-_CELL = r'(?:(?:"[^"]*+")++|[^",]*+)'
-# Most cells are empty, and taking them eight at a time makes the check several times faster.
-_EMPTY_RUN = "(?:" + ',""' * 8 + "|" + "," * 8 + ")(?=,)"
-_WELL_FORMED = rf"\A{_CELL}(?:{_EMPTY_RUN}|,{_CELL})*+\z"
-_CONTENT_AFTER_COMMA = r',"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)'
+_CELL = r'(?:(?:"[^"]*")+|[^",]*)'
+_WELL_FORMED = rf"\A{_CELL}(?:,{_CELL})*\z"
 _HEADER = r"\A\uFEFF?" + ",".join(f'(?:"{name}"|{name})' for name in COLUMNS) + r"(?![^\r\n])"
+_QUOTE, _COMMA = b'",'
 
 
-def split_cells(line: Column | str, limit: int | None = None) -> Column:
-    """A line's cells without their outer quotes, or null if it is blank or malformed.
+def split_cells(line: Column | str, columns: Sequence[str] = COLUMNS) -> Column:
+    """A struct of a line's ``n_cells`` and the named layout columns, without their quotes.
 
-    With a limit the whole line is still checked, but only that many leading cells are cut out.
+    Empty and absent cells are null. For a blank or malformed line all fields are null.
     """
-    line = as_column(line)
-    wanted = line
-    if limit is not None:
-        wanted = F.regexp_extract(line, rf"\A{_CELL}(?:,{_CELL}){{0,{limit - 1}}}+", 0)
-    cells = F.regexp_extract_all(F.concat(F.lit(","), wanted), F.lit(_CONTENT_AFTER_COMMA), 1)
-    return F.when((line != "") & line.rlike(_WELL_FORMED), cells)
-
-
-def layout_cell(cells: str, name: str) -> str:
-    """SQL for one layout column out of a column of `split_cells`; null if it is empty or absent."""
-    return f"""nullif(replace(get({cells}, {COLUMNS.index(name)}), '""', '"'), '')"""
-
-
-def has_full_width(line: Column | str) -> Column:
-    """Whether a line has exactly the layout's number of cells."""
-    return as_column(line).rlike(rf"\A{_CELL}(?:,{_CELL}){{{len(COLUMNS) - 1}}}+\z")
+    places = [COLUMNS.index(name) for name in columns]
+    cells = [StructField(name, StringType()) for name in columns]
+    schema = StructType([StructField("n_cells", IntegerType()), *cells])
+
+    @F.arrow_udf(schema)
+    def split(lines: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(_split(lines, places), schema.names)
+
+    return split(line)
+
+
+def _split(lines: pa.Array, places: Sequence[int]) -> list[pa.Array]:
+    lines = lines.cast(pa.binary())
+    sound = pc.and_(pc.not_equal(lines, b""), pc.match_substring_regex(lines, _WELL_FORMED))
+    # The sound lines, each with a comma added, lie end to end in one buffer. Their quotes pair up,
+    # so every comma after an even number of quotes ends a cell.
+    joined = pc.binary_join_element_wise(pc.if_else(sound, lines, None), b"", b",")
+    _, offsets, text = joined.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(lines) + 1)
+    data = np.frombuffer(text, np.uint8, offsets[-1])
+    ends = np.flatnonzero((data == _COMMA) & ~np.logical_xor.accumulate(data == _QUOTE))
+    first_cell = np.searchsorted(ends, offsets)
+    n_cells = np.diff(first_cell)
+
+    def column(place: int) -> pa.Array:
+        rows = np.flatnonzero(n_cells > place)
+        cell = first_cell[rows] + place
+        start = ends[cell - 1] + 1 if place else offsets[rows]
+        quoted = data[start] == _QUOTE
+        bounds = np.column_stack([start + quoted, ends[cell] - quoted]).astype(np.int32)
+        filled = bounds[:, 0] < bounds[:, 1]
+        if not filled.any():
+            return pa.nulls(len(lines), pa.string())
+        # Cut at these bounds, the buffer alternates between a wanted cell and the text up to the next.
+        pieces = pa.StringArray.from_buffers(bounds.size - 1, pa.py_buffer(bounds), text)
+        piece = np.full(len(lines), -1)
+        piece[rows[filled]] = 2 * np.flatnonzero(filled)
+        return pc.replace_substring(pieces.take(pa.array(piece, mask=piece < 0)), '""', '"')
+
+    return [pa.array(n_cells, pa.int32(), mask=n_cells == 0), *map(column, places)]
 
 
 def has_standard_header(content: Column | str) -> Column:

@@ -14,13 +14,21 @@ DAY = 24 * HOUR
 SEASONS = ("DJF", "MAM", "JJA", "SON")
 
 _TIME = r"\A(?!0000)\d{4}-\d\d?-\d\d?T\d\d?:\d\d?:\d\d?\z"
+# The usual, padded spelling shows in a few bytes, at a tenth of the cost of the pattern. They leave
+# no room for a sign, zone or fraction, and the cast then insists on digits.
+_PADDED_TIME = """
+    length({0}) = 19 AND {0} >= binary('1')
+    AND substr({0}, 5, 1) = binary('-') AND substr({0}, 11, 1) = binary('T')
+    AND substr({0}, 14, 1) = binary(':') AND substr({0}, 17, 1) = binary(':')
+    AND substr({0}, 19) >= binary('0') AND substr({0}, 19) <= binary('9')
+"""
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
-def parse_time(text: Column | str, strict: bool = False) -> Column:
-    """The time in a ``Y-M-DTH:M:S`` text. Anything else is null, or fails the job if strict."""
-    text = as_column(text)
-    time = F.when(text.rlike(_TIME), text).try_cast("timestamp_ntz")
+def parse_time(text: str, strict: bool = False) -> Column:
+    """The time in a column of ``Y-M-DTH:M:S`` text. All else is null, or fails the job if strict."""
+    has_shape = F.expr(_PADDED_TIME.format(f"binary({text})")) | F.col(text).rlike(_TIME)
+    time = F.when(has_shape, F.col(text)).try_cast("timestamp_ntz")
     return F.coalesce(time, bad_date_error(text)) if strict else time
 
 

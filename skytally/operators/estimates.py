@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.times import HOUR, period_number
+from skytally.functions.cells import once
+from skytally.functions.times import HOUR, day_of, month_of, period_number
 from skytally.layout import HOURLY_FIELDS, LOCATION
+from skytally.operators.groups import shuffle_width
 from skytally.operators.means import by_month
+from skytally.operators.readings import cell_counts
 
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -19,21 +22,37 @@ def field_quantiles(
     percents: Sequence[int] = (2, 25, 50, 75, 98),
     accuracy: int = 1000,
 ) -> DataFrame:
-    """Monthly quantiles of numeric fields, with a rank error of about ``1 / accuracy``."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    sketches = [
-        F.expr(
-            f"struct(count({field}) AS n,"
-            f" percentile_approx({field}, array({shares}), {accuracy}) AS quantiles) AS {field}"
-        )
-        for field in fields
-    ]
+    """Monthly quantiles of the numbers in raw fields, with a rank error below ``1 / accuracy``.
+
+    Cells are first counted by text, which is several times faster than feeding each one to
+    ``percentile_approx``. In case a field's values hardly repeat, they are dealt out to slices,
+    and each slice is thinned to at most ``accuracy`` weighted values before the slices meet.
+    """
+    group = ["field", "month"]
+
+    def with_ranks(values: DataFrame, *keys: str) -> DataFrame:
+        whole = Window.partitionBy(*keys)
+        so_far = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+        return values.withColumns({"rank": F.sum("n").over(so_far), "total": F.sum("n").over(whole)})
+
+    counts = (
+        cell_counts(rows.withColumn("month", F.trunc(day_of("obs_time"), "month")), ["month"], fields)
+        .withColumn("value", once(F.col("value")))
+        .dropna(subset="value")
+        .withColumn("slice", F.pmod(F.xxhash64("value"), F.lit(shuffle_width(rows))))
+    )
+    thinned = (
+        with_ranks(counts, *group, "slice")
+        .groupBy(*group, "slice", F.expr(f"(rank - n) * {accuracy} div total"))
+        .agg(F.max("value").alias("value"), F.sum("n").alias("n"))
+    )
     return (
-        by_month(rows, [], *sketches)
-        .unpivot("month", list(fields), "field", "sketch")
-        .select("*", F.posexplode("sketch.quantiles").alias("place", "value"))
-        .withColumn("percent", F.get(F.lit(list(percents)), "place"))
-        .select("field", "month", "percent", "sketch.n", "value")
+        with_ranks(thinned, *group)
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .where("rank * 100 >= total * percent")
+        .groupBy(*group, "percent", F.col("total").alias("n"))
+        .agg(F.min("value").alias("value"))
+        .withColumn("month", month_of("month"))
     )
 
 

@@ -14,12 +14,27 @@ from skytally.storage.scratch import checkpointed
 # An aggregate over a slice, and the aggregate function that combines the slices' results.
 Total = tuple[Column, Callable[[str], Column]]
 
+BROADCAST_BYTES = 32 << 20
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Fix a join's lookup side and measure it: broadcast it if it is small, else shuffle both sides.
+
+    Spark's own estimate can be off by any factor once rows have been unpacked from files.
+    """
+    lookup = checkpointed(lookup)
+    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1":
+        size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+        if size <= BROADCAST_BYTES:
+            return F.broadcast(lookup)
+    return lookup.hint("merge")
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Total
 ) -> DataFrame:
@@ -37,7 +52,7 @@ def with_group_totals(
     )
     group = Window.partitionBy("_slice.group")
     combined = {name: combine(name).over(group) for name, (_, combine) in totals.items()}
-    return sliced.join(partials.withColumns(combined), "_slice").drop("_slice")
+    return sliced.join(partials.withColumns(combined).hint("merge"), "_slice").drop("_slice")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -64,7 +79,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
         (rows_before - F.col("first")).alias("_offset"),
         F.sum("n").over(group).alias("group_size"),
     )
-    return numbered.join(offsets, "_piece").select(
+    return numbered.join(broadcast_if_small(offsets), "_piece").select(
         *rows.columns, (F.col("_id") + F.col("_offset")).alias("pos"), "group_size"
     )
 

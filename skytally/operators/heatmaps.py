@@ -11,6 +11,7 @@ from skytally.functions.times import calendar_month, year_of
 from skytally.layout import LOCATION
 from skytally.operators.groups import number_rows, with_group_totals
 from skytally.operators.means import means_of
+from skytally.storage.scratch import checkpointed
 
 COLORS = 256
 POINT_COLUMNS = ("x", "y")
@@ -121,7 +122,7 @@ def field_layers(monthly: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def geo_points(rows: DataFrame) -> DataFrame:
     """Each location's map point, whether it can be drawn, and what shares it."""
-    points = (
+    points = checkpointed(
         rows.groupBy(*LOCATION)
         .agg(F.count_distinct("station").alias("n_stations"))
         .withColumns(map_point())

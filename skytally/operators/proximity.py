@@ -59,7 +59,7 @@ def pairs_within(
     key = [*cell, "salt"]
     return (
         spread(probes, *key)
-        .join(targets, key)
+        .join(targets.hint("merge"), key)
         .where((a < b) & (distance_between("a.point", "b.point") <= distance_km))
         .select("a", "b")
     )
@@ -118,7 +118,7 @@ def nearest_locations(rows: DataFrame, count: int = 5) -> DataFrame:
     )
     ranking = Window.partitionBy("point").orderBy(F.round(F.col("distance_km") * 1000), *LOCATION)
     found = (
-        probes.join(filed, ["level", "cube"])
+        probes.join(filed.hint("merge"), ["level", "cube"])
         .where(chord_between("point", "other") <= F.col("reach"))
         .withColumn("distance_km", distance_between("point", "other"))
         .withColumn("rank", F.row_number().over(ranking))

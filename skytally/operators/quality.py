@@ -8,28 +8,21 @@ from skytally.functions.times import HOUR, first_day, month_of, seconds_of
 from skytally.layout import HOURLY_FIELDS, LOCATION, TEMPERATURE
 from skytally.operators.groups import number_rows
 from skytally.operators.means import by_day, by_month
-from skytally.operators.readings import drop_header_rows, timed_rows
+from skytally.operators.readings import cell_counts, drop_header_rows, timed_rows
 from skytally.operators.runs import value_runs
 from skytally.operators.series import by_hour
 
 
 def field_profile(observations: DataFrame) -> DataFrame:
-    """Per file year and hourly field, how many cells are empty, numbers, flagged or other.
-
-    Cells are counted by text first, so each distinct text is classified only once.
-    """
+    """Per file year and hourly field, how many cells are empty, numbers, flagged or other."""
     texts = (
-        drop_header_rows(observations)
-        .select("file_year", F.posexplode(F.array(*HOURLY_FIELDS)).alias("place", "cell"))
-        .groupBy("file_year", "place", "cell")
-        .count()
-        .groupBy("file_year", "place", F.coalesce(trimmed("cell"), F.lit("")).alias("text"))
-        .agg(F.sum("count").alias("n"))
-        .withColumn("number", number("text"))
+        cell_counts(drop_header_rows(observations), ["file_year"], HOURLY_FIELDS)
+        .groupBy("file_year", "field", "value", F.coalesce(trimmed("cell"), F.lit("")).alias("text"))
+        .agg(F.sum("n").alias("n"))
     )
     tally = (
         F.when(F.col("text") == "", "n_empty")
-        .when(F.col("number").isNotNull(), "n_numbers")
+        .when(F.col("value").isNotNull(), "n_numbers")
         .when(flagged_number("text").isNotNull(), "n_flagged")
         .otherwise("n_other")
     )
@@ -40,11 +33,11 @@ def field_profile(observations: DataFrame) -> DataFrame:
     commonest = F.min(F.when(F.col("tally") == "n_other", F.struct(-F.col("n"), "text")))
     return (
         texts.withColumn("tally", tally)
-        .groupBy("file_year", F.get(F.lit(list(HOURLY_FIELDS)), "place").alias("field"))
+        .groupBy("file_year", "field")
         .agg(
             *counts,
-            F.min("number").alias("lo"),
-            F.max("number").alias("hi"),
+            F.min("value").alias("lo"),
+            F.max("value").alias("hi"),
             commonest["text"].alias("top_other"),
         )
     )

@@ -57,6 +57,20 @@ def with_numbers(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return rows.withColumns({field: number(field) for field in fields})
 
 
+def cell_counts(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """How often (``n``) each ``field`` holds each raw ``cell``, with that text's ``value``.
+
+    Instruments report few distinct values, so counting first leaves little to parse or shuffle.
+    """
+    return (
+        rows.select(*keys, F.posexplode(F.array(*fields)).alias("place", "cell"))
+        .groupBy(*keys, "place", "cell")
+        .agg(F.count("*").alias("n"))
+        .withColumns({"field": F.get(F.lit(list(fields)), "place"), "value": number("cell")})
+        .select(*keys, "field", "cell", "n", "value")
+    )
+
+
 def monthly_readings(observations: DataFrame, strict: bool = False) -> DataFrame:
     """Every data row with its time, month, temperature and wind speed."""
     return typed_rows(observations, strict=strict).select(

@@ -5,11 +5,11 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.cells import number, snap_to_zero
+from skytally.functions.cells import snap_to_zero
 from skytally.functions.times import year_of
 from skytally.layout import COLUMNS, HOURLY_FIELDS, LOCATION, TEMPERATURE
 from skytally.operators.means import location_means, monthly_means
-from skytally.operators.readings import drop_header_rows, timed_rows, with_numbers
+from skytally.operators.readings import cell_counts, drop_header_rows, timed_rows, with_numbers
 
 
 def _selected_fields() -> Column:
@@ -48,15 +48,15 @@ def _fields_in_demand(selections: DataFrame) -> list[str]:
 def field_inventory(requests: DataFrame, observations: DataFrame) -> DataFrame:
     """`resolve_requests` with ``n_numbers``, the data rows in which each field is a number."""
     selections = resolve_requests(requests)
-    fields = _fields_in_demand(selections)
     counts = (
-        drop_header_rows(observations)
-        .agg(*[F.count(number(field)).alias(field) for field in fields])
-        .unpivot([], fields, "field", "n_numbers")
+        cell_counts(drop_header_rows(observations), [], _fields_in_demand(selections))
+        .groupBy("field")
+        .agg(F.expr("sum(IF(value IS NULL, 0, n)) AS n"))
     )
     # One row per hourly field, so at most 16.
-    joined = selections.join(F.broadcast(counts), "field", "left")
-    return joined.select(*selections.columns, "n_numbers")
+    return selections.join(F.broadcast(counts), "field", "left").selectExpr(
+        *selections.columns, "IF(field IS NULL, NULL, coalesce(n, 0)) AS n_numbers"
+    )
 
 
 def requested_means(requests: DataFrame, observations: DataFrame) -> DataFrame:

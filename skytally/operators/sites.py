@@ -29,8 +29,8 @@ def merge_nearby_locations(rows: DataFrame, distance_km: float = 15.0) -> DataFr
     side = reach / math.sqrt(3) * (1 - 1e-9)
     visits = with_position(rows.select("station", *LOCATION).distinct())
     visits = checkpointed(visits.withColumn("cell", _cell_number(cube_of("point", side))))
-    homes = visits.groupBy("station").agg(F.min("cell").alias("a"), F.max("cell").alias("last"))
-    moves = visits.join(homes.where("a != last"), "station").selectExpr("a", "cell AS b")
+    homes = with_group_totals(visits, ["station"], LOCATION, a=(F.min("cell"), F.min))
+    moves = homes.selectExpr("a", "cell AS b")
     links = reduce(DataFrame.union, _cells_in_reach(visits, reach, side), moves)
 
     components = connected_components(links).withColumnRenamed("node", "cell")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.addresses import folder_of, name_of, stored_name
-from skytally.operators.groups import draw_with_replacement, number_rows, spread
+from skytally.operators.groups import broadcast_if_small, draw_with_replacement, number_rows, spread
 from skytally.sources.archives import catalog_archives, member_name, unpack_members, write_archives
 from skytally.sources.blobs import list_files, move_files, save_files, with_presence
 from skytally.sources.listings import is_good, listed_files
@@ -19,9 +19,10 @@ def _path_in(folder: str, *parts: Column | str) -> Column:
     return F.concat_ws("/", F.lit(folder), *parts)
 
 
-def failed_listings(pages: DataFrame) -> DataFrame:
-    """``year``, ``url``, ``status`` and ``request`` of the index pages that could not be fetched."""
-    return pages.where(~is_good()).selectExpr("year", "url", "status", "'listing' AS request")
+def failed_requests(pages: DataFrame, answers: DataFrame) -> DataFrame:
+    """``year``, ``url``, ``status`` and kind of ``request`` of the pages and files not fetched."""
+    listings = pages.where(~is_good()).selectExpr("year", "url", "status", "'listing' AS request")
+    return listings.union(answers.where("outcome != 'ok'").selectExpr("year", "url", "status", "'file'"))
 
 
 def acquire_archives(
@@ -37,27 +38,23 @@ def acquire_archives(
     The archives go to ``<destination>/<year>/`` and failed requests to ``<destination>/failures``.
     Returns one row per folder and draw, with the member's size as read back from its archive.
     """
-    listed = listed_files(pages).where(F.col("year") == year)
-    archive = _path_in(f"{destination}/{year}", F.concat(stored_name("folder_url"), F.lit(".zip")))
-    draws = checkpointed(
-        draw_with_replacement(listed, ["folder_url", "page_id"], "name", sample_size, seed).withColumns(
-            {
-                "url": F.concat("folder_url", "name"),
-                "path": archive,
-                "member": member_name(F.col("name")),
-            }
-        )
-    )
-    answers = request_all(draws, server)
-    write_archives(draws.select("path", "member", "url").distinct().join(answers, "url", "left"))
-
-    outcomes = draws.join(answers.drop("content"), "url", "left").fillna(False, "fetched")
-    failed_files = outcomes.where("NOT fetched").selectExpr(
-        f"{year} AS year", "url", "status", "'file' AS request"
-    )
-    failures = failed_listings(pages).where(F.col("year") == year).union(failed_files.distinct())
+    in_year = F.col("year") == year
+    name = F.concat(stored_name("folder_url"), F.lit(".zip"))
+    request = {
+        "url": F.concat("folder_url", "name"),
+        "year": F.lit(year),
+        "path": _path_in(f"{destination}/{year}", name),
+        "member": member_name(F.col("name")),
+    }
+    listed = listed_files(pages).where(in_year)
+    draws = draw_with_replacement(listed, ["folder_url", "page_id"], "name", sample_size, seed)
+    draws = checkpointed(draws.withColumns(request))
+    answers = request_all(draws.select(*request), server)
+    write_archives(answers)
+    failures = failed_requests(pages.where(in_year), answers)
     replace_partitions(failures, f"{destination}/failures", "year", [year])
 
+    outcomes = draws.join(answers.drop("content"), list(request))
     members = catalog_archives(draws.select("path").distinct())
     return outcomes.join(members, ["path", "member"], "left").selectExpr(
         "folder_url",
@@ -66,7 +63,7 @@ def acquire_archives(
         "n_candidates AS n_listed",
         "name",
         "status",
-        "fetched AS packed",
+        "outcome = 'ok' AS packed",
         "size",
     )
 
@@ -81,17 +78,9 @@ def mirror_files(urls: DataFrame, server: Server, mirror: str) -> DataFrame:
     path = _path_in(mirror, F.substring(name, 1, 2), name)
     wanted = spread(urls.select("url"), "url").distinct().withColumn("path", path)
     wanted = checkpointed(with_presence(wanted))
-    answers = request_all(
-        wanted.where("NOT present"),
-        server,
-        keep=lambda received: save_files(received.withColumn("path", path)).drop("path"),
-    )
-    return wanted.join(answers, "url", "left").selectExpr(
-        "url",
-        "CASE WHEN present OR fetched THEN 'ok' WHEN NOT fetched THEN 'failed'"
-        " ELSE 'absent' END AS outcome",
-        "IF(present, 200, status) AS status",
-        "IF(present OR fetched, path, NULL) AS path",
+    answers = request_all(wanted.where("NOT present").drop("present"), server, keep=save_files)
+    return answers.selectExpr("url", "outcome", "status", "IF(saved, path, NULL) AS path").union(
+        wanted.where("present").selectExpr("url", "'ok'", "200", "path")
     )
 
 
@@ -106,10 +95,10 @@ def pack_files(answers: DataFrame, destination: str, files_per_archive: int = 10
     archive = F.format_string("%s%06d.zip", stored_name("folder_url"), "shard")
     plan = checkpointed(
         number_rows(checkpointed(named), ["folder_url"], ["member"])
-        .withColumn("shard", F.expr(f"int(pos div {files_per_archive})"))
+        .selectExpr(*named.columns, f"int(pos div {files_per_archive}) AS shard")
         .withColumn("path", _path_in(destination, archive))
     )
-    write_archives(fetched.join(plan, "url"))
+    write_archives(fetched.join(broadcast_if_small(plan), "url"))
 
     archives = plan.select("folder_url", "shard", "path").distinct()
     packed_here = list_files(answers.sparkSession, [destination], ".zip").where(

@@ -45,8 +45,9 @@ def merge_file_versions(catalog: DataFrame, table: SnapshotTable) -> None:
         winners = winners.join(standing, FILE, "left").where("standing IS NULL OR version > standing")
     winners = checkpointed(winners)
     rows = accepted(screen_lines(member_lines(winners, "year"), [TEMPERATURE]))
+    means = raw_monthly_temperatures(rows, FILE)
     # A version without timed rows keeps one row of nulls, so that older versions stay replaced.
-    changes = winners.select(*FILE, "version").join(raw_monthly_temperatures(rows, FILE), FILE, "left")
+    changes = winners.select(*FILE, "version").join(means.hint("merge"), FILE, "left")
     part = F.col("year") * FILE_BUCKETS + F.pmod(F.xxhash64("member"), F.lit(FILE_BUCKETS))
     table.merge(changes, part, replace_files)
 

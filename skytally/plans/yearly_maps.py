@@ -12,7 +12,7 @@ from skytally.layout import LOCATION, TEMPERATURE
 from skytally.operators.groups import with_group_totals
 from skytally.operators.heatmaps import with_colors
 from skytally.operators.means import by_month
-from skytally.plans.acquisition import failed_listings
+from skytally.plans.acquisition import failed_requests
 from skytally.plans.analysis import archive_rejects
 from skytally.sources.archives import catalog_archives, member_lines, write_archives
 from skytally.sources.blobs import list_files
@@ -42,17 +42,11 @@ def map_listed_files(
         _plan_archives(listed_files(pages).where(in_years), f"{output}/archives", files_per_archive)
     )
     finished = list_files(pages.sparkSession, [f"{output}/archives"], ".zip")
-    pending = plan.join(finished, "path", "left_anti")
-    answers = request_all(pending, server)
-    failed_files = (
-        pending.join(answers.drop("content"), "url", "left")
-        .where("fetched IS NOT TRUE")
-        .selectExpr("year", "url", "status", "'file' AS request")
-    )
-    failures = failed_listings(pages).where(in_years).union(failed_files)
+    answers = request_all(plan.join(finished, "path", "left_anti"), server)
+    failures = failed_requests(pages.where(in_years), answers)
     log = failures.withColumn("logged_at", F.current_timestamp()).write.mode("append")
     log.partitionBy("year").parquet(f"{output}/failed_requests")
-    write_archives(pending.join(answers, "url", "left"))
+    write_archives(answers)
 
     catalog = checkpointed(catalog_archives(plan.select("year", "path").distinct()))
     with staged(screen_lines(member_lines(catalog, "year"), [TEMPERATURE])) as screened:

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from skytally.layout import HOURLY_FIELDS, LOCATION
 from skytally.models import breakpoints, levels, patterns, predictions, seasons
 from skytally.operators import estimates
-from skytally.operators.readings import timed_rows, with_numbers
+from skytally.operators.readings import timed_rows
 from skytally.queries.inputs import read_monthly, read_observations, read_timed
 
 
 def approx_field_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly quantiles of every hourly field, for colour scales that outliers cannot stretch."""
-    rows = read_timed(spark, folder, *HOURLY_FIELDS)
-    return estimates.field_quantiles(with_numbers(rows, HOURLY_FIELDS))
+    return estimates.field_quantiles(read_timed(spark, folder, *HOURLY_FIELDS))
 
 
 def approx_network_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Stored tables, built up in several batches and then read."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.times import seconds_of
+from skytally.functions.times import seconds_of, time_at
 from skytally.plans import incremental
 from skytally.queries.inputs import read_observations
 from skytally.sources.archives import catalog_archives
@@ -48,7 +50,8 @@ def refresh_monthly_means(
 
 def _by_arrival(rows: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
     """Cut the rows into batches that cover equal stretches of arrival time."""
-    second = seconds_of(arrival)
-    first, last = rows.agg(F.min(second), F.max(second)).fillna(0).first()
-    batch = F.floor((second - first) * batches / (last - first + 1))
-    return [rows.where(batch == number) for number in range(batches)]
+    first, last = rows.agg(seconds_of(F.min(arrival)), seconds_of(F.max(arrival))).fillna(0).first()
+    length = (last - first) // batches + 1
+    bounds = [time_at(F.lit(first + length * number)) for number in range(batches + 1)]
+    arrived = F.col(arrival)
+    return [rows.where((arrived >= start) & (arrived < end)) for start, end in pairwise(bounds)]

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.cells import number
 from skytally.functions.times import month_of, parse_time
 from skytally.layout import COLUMNS, HOURLY_FIELDS, LOCATION, TEMPERATURE, hourly_fields
 from skytally.operators import readings
@@ -57,10 +56,9 @@ def month_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct text in the hourly fields, how often it occurs and the number it is read as."""
+    """Every distinct text of each hourly field, how often it occurs and the number it is read as."""
     rows = readings.drop_header_rows(read_observations(spark, folder))
-    cells = rows.select(F.explode(F.array(*HOURLY_FIELDS)).alias("cell"))
-    return cells.groupBy("cell").agg(F.count("*").alias("n")).withColumn("value", number("cell"))
+    return readings.cell_counts(rows, [], HOURLY_FIELDS)
 
 
 def read_results(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,2 +1,4 @@
-SELECT cell, count(*) AS n, number_in(cell) AS value
-FROM (SELECT unnest([*COLUMNS('^Hourly')]) AS cell FROM data_rows) GROUP BY cell
+SELECT field, cell, count(*) AS n, number_in(cell) AS value
+FROM (SELECT COLUMNS('^Hourly') FROM data_rows)
+UNPIVOT INCLUDE NULLS (cell FOR field IN (COLUMNS('^Hourly')))
+GROUP BY field, cell

@@ -11,11 +11,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.operators.groups import broadcast_if_small
 from skytally.sources.blobs import expand_rows
-from skytally.storage.scratch import checkpointed
+from skytally.storage.scratch import written
 
-# Takes a column of distinct ``url`` values and gives ``url``, ``status`` and ``content`` for those
-# that it knows. The status is null if no answer came in time.
+# Takes requests with a ``url`` and adds ``status`` and ``content`` to those whose address it knows.
+# The status is null if no answer came in time.
 Server = Callable[[DataFrame], DataFrame]
 
 
@@ -26,16 +27,16 @@ def is_fetched() -> Column:
 
 def table_server(answers: DataFrame) -> Server:
     """A server that replays a table with one recorded answer per url."""
-    return lambda urls: answers.select("url", "status", "content").join(urls, "url", "left_semi")
+    recorded = answers.select("url", "status", "content")
+    return lambda requests: recorded.join(broadcast_if_small(requests), "url")
 
 
 def web_server(connections: int = 16, timeout: float = 60.0) -> Server:
     """A server that sends GET requests from the executors, at most ``connections`` at a time."""
 
-    def serve(urls: DataFrame) -> DataFrame:
-        requests = urls.repartition(connections, "url")
-        added = "status int, content binary"
-        return expand_rows(requests, lambda url: [get(url, timeout)], ["url"], added)
+    def serve(requests: DataFrame) -> DataFrame:
+        queues, added = requests.repartition(connections, "url"), "status int, content binary"
+        return expand_rows(queues, lambda url: [get(url, timeout)], ["url"], added)
 
     return serve
 
@@ -53,32 +54,37 @@ def get(url: str, timeout: float) -> tuple[int | None, bytes | None]:
 
 
 def request_all(
-    urls: DataFrame,
+    requests: DataFrame,
     server: Server,
     keep: Callable[[DataFrame], DataFrame] = lambda answers: answers,
     retries: int = 1,
 ) -> DataFrame:
-    """Request each distinct ``url`` now, and again if that fails.
+    """Send each distinct request for a ``url`` now, and again if it fails.
 
-    Returns the last answers: ``url``, ``status``, ``fetched`` and ``content``, which is null
-    unless fetched. Addresses that the server doesn't know have no row. The answers are
-    checkpointed, so using them sends no further requests. ``keep`` can put the content elsewhere
-    first, in the task that received it.
+    Adds the last answer: ``outcome`` (ok, failed, or absent if the server doesn't know the
+    address), ``status`` and ``content``, which is null unless ok. Other columns, none of them null,
+    travel with the request so that content never has to be joined. The answers are written to
+    scratch space, so using them sends no further requests. ``keep`` can put the content elsewhere
+    instead, in the task that received it.
     """
-    pending = urls.select("url").distinct()
+    keys = requests.columns
+    pending = requests.distinct()
     settled = []
-    for retries_left in range(retries, -1, -1):
-        answers = server(pending).withColumn("fetched", is_fetched())
-        answers = answers.withColumn("content", F.expr("IF(fetched, content, NULL)"))
-        answers = checkpointed(keep(answers))
-        settled.append(answers.where("fetched") if retries_left else answers)
-        pending = pending.join(answers.where("fetched").select("url"), "url", "left_anti")
-    return reduce(DataFrame.unionByName, settled)
+    for _ in range(retries + 1):
+        checked = {
+            "outcome": F.when(is_fetched(), "ok").otherwise("failed"),
+            "content": F.when(is_fetched(), F.col("content")),
+        }
+        answers = written(keep(server(pending).withColumns(checked)))
+        settled.append(answers.where("outcome = 'ok'"))
+        pending = pending.join(settled[-1].select(keys), keys, "left_anti")
+    failures = pending.join(answers.drop("content"), keys, "left").fillna("absent", "outcome")
+    return reduce(DataFrame.union, settled).unionByName(failures, allowMissingColumns=True)
 
 
 def request_pages(folders: DataFrame, server: Server) -> DataFrame:
     """Fetch the index page at each folder's ``url``, as a table of listing pages of its ``year``."""
-    return folders.join(request_all(folders, server), "url", "left").selectExpr(
+    return request_all(folders, server).selectExpr(
         "xxhash64(url, year) AS page_id",
         "year",
         "url",

@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.cells import once
-from skytally.functions.csv_cells import (
-    HEADER_BYTES,
-    has_full_width,
-    has_standard_header,
-    layout_cell,
-    split_cells,
-    split_lines,
-)
+from skytally.functions.csv_cells import HEADER_BYTES, has_standard_header, split_cells, split_lines
 from skytally.functions.times import bad_date_error, parse_time
 from skytally.layout import COLUMNS
 from skytally.operators.readings import IDENTITY, is_header
@@ -24,27 +17,21 @@ from skytally.storage.scratch import written
 TEXT_BYTES_PER_TASK = 256 << 20
 
 
-def parse_lines(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Add to each ``line`` its cells under their layout names, and its ``kind``.
+def parse_lines(lines: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
+    """Add to each ``line`` its ``kind``, ``n_cells`` and cells under their layout names.
 
-    The kind is blank, malformed, header or data. By default all 125 columns and ``n_cells`` are
-    added. Given a few columns, only these and the identity are, and later cells are not cut out.
+    The kind is blank, malformed, header or data. The whole line is always checked, but only the
+    given columns and those of a row's identity are cut out.
     """
-    wanted = COLUMNS if columns is None else list(dict.fromkeys([*IDENTITY, *columns]))
-    limit = None if columns is None else max(map(COLUMNS.index, wanted)) + 1
-    count = ["array_size(cells) AS n_cells"] if columns is None else []
+    wanted = list(dict.fromkeys([*IDENTITY, *columns]))
     kind = (
         F.when(F.expr("line IS NULL OR line = ''"), "blank")
-        .when(F.col("cells").isNull(), "malformed")
+        .when(F.isnull("n_cells"), "malformed")
         .when(is_header(), "header")
         .otherwise("data")
     )
-    return (
-        lines.withColumn("cells", once(split_cells("line", limit)))
-        .selectExpr("*", *count, *[f"{layout_cell('cells', name)} AS {name}" for name in wanted])
-        .withColumn("kind", kind)
-        .drop("cells")
-    )
+    cells = F.inline(F.array(split_cells("line", wanted)))
+    return lines.select("*", cells).withColumn("kind", kind)
 
 
 def screen_lines(lines: DataFrame, columns: Sequence[str], strict: bool = False) -> DataFrame:
@@ -152,7 +139,7 @@ def audit_files(answers: DataFrame) -> DataFrame:
         "n_headers": F.col("kind") == "header",
         "n_bad_time": is_data & ~F.col("timed"),
         "n_timed": is_data & F.col("timed"),
-        "n_ragged": is_data & ~has_full_width("line"),
+        "n_ragged": is_data & (F.col("n_cells") != len(COLUMNS)),
     }
     return (
         parse_lines(lines, [])

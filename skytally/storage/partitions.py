@@ -2,10 +2,18 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from skytally.storage import files
 
+# Readers decode thousands of rows at once, so tables of whole files need small row groups.
+_BLOB_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    holds_files = any(kind == "binary" for _, kind in rows.dtypes)
+    return rows.write.mode("overwrite").options(**(_BLOB_OPTIONS if holds_files else {}))
+
 
 def replace_partitions(
     rows: DataFrame,
@@ -21,11 +29,11 @@ def replace_partitions(
     """
     before = {path: files.names(path) for path in (f"{table}/{column}={key}" for key in covered)}
     files.make_folder(table)
-    writer = rows.write.format(file_format).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").partitionBy(column).save(table)
+    writer = _writer(rows).format(file_format).option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).save(table)
     for folder, earlier in before.items():
         if earlier and files.names(folder) == earlier:
-            rows.drop(column).limit(0).write.format(file_format).mode("overwrite").save(folder)
+            _writer(rows.drop(column).limit(0)).save(folder, file_format)
 
 
 def read_back(rows: DataFrame, table: str) -> DataFrame:
@@ -35,7 +43,7 @@ def read_back(rows: DataFrame, table: str) -> DataFrame:
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write one of a job's tables into its output folder, as a whole, and read it back."""
-    rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+    _writer(rows).parquet(f"{folder}/{name}")
     return read_back(rows, f"{folder}/{name}")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.storage import files
+from skytally.storage.scratch import staged
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -61,16 +62,14 @@ class SnapshotTable:
             return
         version = self.version() + 1
         snapshot = self._snapshot(version - 1)
-        snapshot["schema"] = snapshot["schema"] or changes.schema.jsonValue()
         folder = f"{version:08d}-{uuid.uuid4().hex}"
-        changes.persist()
-        try:
+        # The changes are used several times, but a stream's batch must be computed only once.
+        with staged(changes) as changes:
+            snapshot["schema"] = snapshot["schema"] or changes.schema.jsonValue()
             touched = {str(row[0]) for row in changes.select(part).distinct().collect()}
             merged = combine(self._scan(snapshot, touched), changes)
             writer = merged.withColumn("part", part).hint("rebalance", "part").write
             writer.partitionBy("part").parquet(f"{self.path}/{folder}")
-        finally:
-            changes.unpersist()
 
         kept = {key: home for key, home in snapshot["parts"].items() if key not in touched}
         written = [name.removeprefix("part=") for name in files.names(f"{self.path}/{folder}")]
@@ -96,7 +95,10 @@ class SnapshotTable:
     def _scan(self, snapshot: dict, keys: Iterable[str]) -> DataFrame:
         homes = snapshot["parts"]
         folders = [f"{self.path}/{homes[key]}/part={key}" for key in keys if key in homes]
-        return self.spark.read.schema(StructType.fromJson(snapshot["schema"])).parquet(*folders)
+        schema = StructType.fromJson(snapshot["schema"]).toNullable()
+        if not folders:
+            return self.spark.range(0).select().to(schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _clear_own_folders(self, version: int, in_use: set[str]) -> None:
         """Keep a long-running stream from filling the disk with versions that it wrote itself."""

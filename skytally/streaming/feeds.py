@@ -1,5 +1,6 @@
 """Start streams, and feed them from folders of files."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,21 +27,24 @@ def start(
     return writer.option("checkpointLocation", f"{output}/_checkpoint").start()
 
 
-def file_feed(
-    spark: SparkSession, schema: StructType | str, files_per_batch: int | None
-) -> DataStreamReader:
-    """A reader that takes every file once, also one that is moved in with an old change time."""
+def file_feed(spark: SparkSession, schema: StructType | str, limit: int | None) -> DataStreamReader:
+    """A reader of at most ``limit`` files a batch. It also takes files with an old change time."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return reader.option("maxFilesPerTrigger", limit) if limit else reader
 
 
-def replay(table: DataFrame, folder: str, arrival: list[str], batches: int = 3) -> DataFrame:
-    """Turn a table into a stream of several batches, for backfills and rehearsals.
+def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
+    """Turn a table into a stream of about so many batches, for backfills and rehearsals.
 
-    The rows are copied to the folder unchanged, in files that each cover a stretch of arrival.
+    The rows are copied to the folder unchanged, in enough files to keep each batch parallel.
     """
     spark = table.sparkSession
-    per_batch = max(spark.sparkContext.defaultParallelism // 2, 1)
-    table.repartitionByRange(batches * per_batch, *arrival).write.mode("append").parquet(folder)
-    per_batch = -(-len(files.names(folder)) // batches)
-    return file_feed(spark, table.schema, per_batch).parquet(folder)
+    wanted_files = batches * spark.sparkContext.defaultParallelism
+    writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / wanted_files))
+    writer.mode("append").parquet(folder)
+    return file_feed(spark, table.schema, files_per_batch(folder, batches)).parquet(folder)
+
+
+def files_per_batch(folder: str, batches: int) -> int:
+    """The batch size that divides a folder's present files into so many batches."""
+    return math.ceil(len(files.names(folder)) / batches)

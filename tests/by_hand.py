@@ -62,13 +62,18 @@ def cells(line: str | None) -> list[str | None] | None:
     return [text.replace('""', '"') or None for text in inner]
 
 
-def timed_rows(content: bytes) -> list[dict] | None:
-    """A file's timed rows, or None if it lacks the standard header."""
+def data_rows(content: bytes) -> list[dict] | None:
+    """A file's data rows, or None if it lacks the standard header."""
     header, *lines = map(cells, re.split("\r\n|\r|\n", content.decode("utf-8-sig", "replace")))
     if header != list(COLUMNS):
         return None
     rows = [dict.fromkeys(COLUMNS) | dict(zip(COLUMNS, line)) for line in lines if line]
-    return [row for row in rows if row["LATITUDE"] != "LATITUDE" and time(row["DATE"])]
+    return [row for row in rows if row["LATITUDE"] != "LATITUDE"]
+
+
+def timed_rows(content: bytes) -> list[dict] | None:
+    rows = data_rows(content)
+    return rows and [row for row in rows if time(row["DATE"])]
 
 
 def entries(content: bytes | None) -> list[tuple[str, bytes]] | None:

@@ -2,7 +2,7 @@
 
 import hashlib
 
-from skytally.queries import acquisition, incremental, ingest, jobs, streams
+from skytally.queries import acquisition, incremental, ingest, jobs, steps, streams
 from tests import by_hand
 from tests.compare import assert_same_rows
 
@@ -99,3 +99,13 @@ def test_load_observation_store(spark, tables):
         for row in by_hand.timed_rows(file["content"]) or []
     ]
     assert_same_rows(ingest.load_observation_store(spark, tables), expected)
+
+
+def test_scan_observations(spark, tables):
+    expected = [
+        (file["year"], *row.values())
+        for file in by_hand.table(tables, "station_files")
+        if file["status"] == 200 and file["content"] and file["url"].endswith(".csv")
+        for row in by_hand.data_rows(file["content"]) or []
+    ]
+    assert_same_rows(steps.scan_observations(spark, tables), expected)

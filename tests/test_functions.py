@@ -69,6 +69,14 @@ def test_times(spark):
     assert evaluate(spark, times.parse_time, texts) == [by_hand.time(text) for text in texts]
 
 
+def test_times_with_any_two_characters_changed(spark):
+    texts = {"2023-01-05T01:02:03"}
+    for _ in range(2):
+        texts = {it[:n] + new + it[n + 1 :] for it in texts for n in range(19) for new in "09+-:. TZ"}
+    texts = sorted(texts)
+    assert evaluate(spark, times.parse_time, texts) == [by_hand.time(text) for text in texts]
+
+
 def test_clock_arithmetic_ignores_daylight_saving(spark):
     skipped = [dt.datetime(2023, 3, 12, 2, 30)]
 
@@ -83,14 +91,13 @@ def test_strict_times_name_the_bad_date(spark):
         evaluate(spark, lambda text: times.parse_time(text, strict=True), ["2023-02-30T00:00:00"])
 
 
-@pytest.mark.parametrize("limit", [None, 2])
 @generated
-@given(many(st.lists(st.sampled_from(['"', ",", "a", '"a,"', '""', "," * 8, ',""' * 8]), max_size=6)))
-def test_generated_csv_lines(spark, limit, pieces):
-    lines = ["".join(line) for line in pieces]
-    split = evaluate(spark, lambda line: csv_cells.split_cells(line, limit), lines)
-    unescaped = [cells and [cell.replace('""', '"') or None for cell in cells] for cells in split]
-    assert unescaped == [cells and cells[:limit] for cells in map(by_hand.cells, lines)]
+@given(many(st.lists(st.sampled_from(['"', ",", "é", '"a,"', '""', ',"b"', ",c"]), max_size=6)))
+def test_generated_csv_lines(spark, pieces):
+    lines = [None, *map("".join, pieces)]
+    split = evaluate(spark, lambda line: csv_cells.split_cells(line, COLUMNS[:3]), lines)
+    for row, cells in zip(split, map(by_hand.cells, lines), strict=True):
+        assert list(row) == ([len(cells), *cells, None, None] if cells else [None] * 4)[:4]
 
 
 def test_standard_header(spark):

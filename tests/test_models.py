@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from skytally.layout import HOURLY_FIELDS, TEMPERATURE
 from skytally.models import breakpoints, patterns, predictions, seasons
+from skytally.operators.estimates import field_quantiles
 from skytally.operators.heatmaps import on_map
 from skytally.operators.readings import timed_rows, with_numbers
 from skytally.queries import estimates
 from skytally.queries.inputs import read_monthly, read_observations, read_timed
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import frame, report
+from tests.samples import NOON, frame, report
 
 MONTHS = [f"{2021 + n // 12}-{n % 12 + 1:02d}" for n in range(36)]
 SEASONS = ["djf", "mam", "jja", "son"]
@@ -50,6 +51,14 @@ def test_quantiles_keep_their_rank_error(spark, tables, readings):
             assert (values <= it.value).sum() >= (it.percent - 1) / 100 * it.n - 1
 
 
+def test_quantiles_of_values_that_hardly_repeat(spark):
+    values = np.array([n**1.5 if n % 3 else 5e5 for n in range(30_000)])
+    rows = spark.createDataFrame([(NOON, str(it)) for it in values], "obs_time timestamp_ntz, f string")
+    for it in field_quantiles(rows, ["f"], range(1, 100), accuracy=200).collect():
+        assert (values < it.value).mean() <= it.percent / 100 + 1 / 200
+        assert (values <= it.value).mean() >= it.percent / 100
+
+
 def test_distinct_counts_are_close(spark, tables, readings):
     found = estimates.approx_network_coverage(spark, tables).collect()
     assert {it.period for it in found} == {*readings["month"], *readings["month"].str[:4], "all"}
