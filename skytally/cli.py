@@ -36,7 +36,7 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on a DATE that is not a time"},
     "first_day": {"type": dt.date.fromisoformat},
     "last_day": {"type": dt.date.fromisoformat, "help": "by default, yesterday (UTC)"},
-    "poll": {"type": float, "nargs": "?", "const": 5.0, "help": "keep looking every 5 or so many seconds"},
+    "poll": {"type": float, "nargs": "?", "const": 5.0, "help": "keep polling (every 5 seconds)"},
     "zooms": {"type": int, "nargs": "+", "default": [0, 1, 2, 3]},
     "name": {"required": True, "choices": sorted(all_queries()), "metavar": "QUERY"},
 }
@@ -114,8 +114,13 @@ def map_averages(spark, source, output, fields) -> None:
     exports.map_averages(read_numbered_lines(spark, source), output, fields)
 
 
+def import_observations(spark, source, output, years) -> None:
+    """Turn year folders of station CSV files into the raw table that the queries read."""
+    store.import_observations(spark, source, output, years)
+
+
 def query(spark, name, source, output) -> None:
-    """Run a named query over a folder of raw tables, and write its result as a new Parquet table."""
+    """Run a named query over a folder of raw tables, and write a new Parquet table."""
     all_queries()[name](spark, source).write.parquet(output)
 
 
@@ -132,6 +137,7 @@ COMMANDS = (
     export_readings,
     export_averages,
     map_averages,
+    import_observations,
     query,
 )
 

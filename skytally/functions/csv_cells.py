@@ -64,7 +64,7 @@ def _split(lines: pa.Array, places: Sequence[int]) -> list[pa.Array]:
         filled = bounds[:, 0] < bounds[:, 1]
         if not filled.any():
             return pa.nulls(len(lines), pa.string())
-        # Cut at these bounds, the buffer alternates between a wanted cell and the text up to the next.
+        # Cut at these bounds, the buffer alternates between wanted cells and other text.
         pieces = pa.StringArray.from_buffers(bounds.size - 1, pa.py_buffer(bounds), text)
         piece = np.full(len(lines), -1)
         piece[rows[filled]] = 2 * np.flatnonzero(filled)

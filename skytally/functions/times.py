@@ -26,7 +26,7 @@ _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def parse_time(text: str, strict: bool = False) -> Column:
-    """The time in a column of ``Y-M-DTH:M:S`` text. All else is null, or fails the job if strict."""
+    """The time in a column of ``Y-M-DTH:M:S`` text. All else is null, or an error if strict."""
     has_shape = F.expr(_PADDED_TIME.format(f"binary({text})")) | F.col(text).rlike(_TIME)
     time = F.when(has_shape, F.col(text)).try_cast("timestamp_ntz")
     return F.coalesce(time, bad_date_error(text)) if strict else time

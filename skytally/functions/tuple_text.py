@@ -1,6 +1,7 @@
 """The exchange format of the text exports: ``('40.5', '-74.0', [[20.0, 8.5], [nan, 4.0]])``."""
 
 import math
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ _QUOTED = r"'((?:[^'\\]++|\\.)*+)'"
 _LOCATION = rf"\A\({_QUOTED}, {_QUOTED}, "
 
 # NumPy 2 prints its scalars as calls, so text from Python jobs comes in both spellings.
-_WRAPPER = r"np\.float(?:32|64)\("
-_VALUE = rf"(?:{DECIMAL}|nan|{_WRAPPER}(?:{DECIMAL}|nan)\))"
+_WRAPPERS = ("np.float32(", "np.float64(")
+_VALUE = rf"(?:{DECIMAL}|nan|(?:{'|'.join(map(re.escape, _WRAPPERS))})(?:{DECIMAL}|nan)\))"
 _VALUES = rf"\[{_VALUE}(?:, {_VALUE})*+\]"
 _AVERAGES_LINE = rf"\A\('[^'\\]*+', '[^'\\]*+', \[{_VALUES}(?:, {_VALUES})*+\]\)\z"
 
@@ -58,14 +59,16 @@ def count_inner_lists(line: Column | str) -> Column:
 def line_averages(line: Column | str) -> Column:
     """The values of an averages line, a list per month; null unless the line is well-formed."""
     line = as_column(line)
-    bare = F.regexp_replace(F.substring_index(line, "'", -1), rf"\A,|{_WRAPPER}|\]\]|[ )\[]", "")
+    bare = F.substring_index(F.substring_index(line, "[[", -1), "]]", 1)
+    for decoration in (*_WRAPPERS, ")", " "):
+        bare = F.replace(bare, F.lit(decoration))
     months = F.transform(
-        F.split(bare, r"\],"),
+        F.split(bare, r"\],\["),
         lambda month: F.transform(
             F.split(month, ","), lambda value: F.when(value != "nan", value).cast("double")
         ),
     )
     overflows = F.exists(F.flatten(months), lambda value: F.abs(value).eqNullSafe(math.inf))
     # Only an exponent or hundreds of digits can overflow, so other lines are parsed just once.
-    suspect = line.rlike(r"[\d.][eE]|\d{300}")
+    suspect = line.contains("e") | line.contains("E") | line.rlike(r"\d{300}")
     return F.when(line.rlike(_AVERAGES_LINE) & ~(suspect & overflows), months)

@@ -5,7 +5,6 @@ applied as a plain column expression.
 """
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -18,6 +17,7 @@ from skytally.layout import LOCATION
 from skytally.operators.heatmaps import on_map
 from skytally.operators.means import by_day, by_month
 from skytally.operators.readings import timed_rows
+from skytally.session import side_by_side
 from skytally.storage.scratch import checkpointed
 
 DEW_POINT = "HourlyDewPointTemperature"
@@ -56,14 +56,17 @@ def impute_temperatures(observations: DataFrame, first_test_year: int = 2023) ->
     examples = checkpointed(
         rows.where(~is_test)
         .groupBy("dew_point", "humidity")
-        .agg(F.avg(_plausible("temperature")).alias("label"), F.count("temperature").alias("weight"))
+        .agg(
+            F.avg(_plausible("temperature")).alias("label"), F.count("temperature").alias("weight")
+        )
         .where("weight > 0")
         .withColumns(scaled)
     )
     predicted = F.lit(None).cast("double")
     if not examples.isEmpty():
         predicted = fit_linear(examples, ["dew", "dry", "dew * dry", "dry * dry"], ridge=1e-4)
-    return rows.where(is_test).withColumns(scaled).select(*rows.columns, predicted.alias("predicted"))
+    tested = rows.where(is_test).withColumns(scaled)
+    return tested.select(*rows.columns, predicted.alias("predicted"))
 
 
 def predict_locations(observations: DataFrame, folds: int = 5) -> DataFrame:
@@ -96,14 +99,20 @@ def predict_locations(observations: DataFrame, folds: int = 5) -> DataFrame:
         "double(elevation IS NULL)",
         *(f"cos(radians(y)) * {wave}(radians(x))" for wave in ("cos", "sin")),
         # Seasons grow towards the poles and are reversed in the south.
-        *(f"{size} * {wave}(phase)" for size in ("north", "sign(north)") for wave in ("cos", "sin")),
+        *(
+            f"{size} * {wave}(phase)"
+            for size in ("north", "sign(north)")
+            for wave in ("cos", "sin")
+        ),
     ]
     fold, used = _folds(examples, folds)
     predicted = F.lit(None).cast("double")
     if len(used) > 1:
-        with ThreadPoolExecutor(len(used)) as pool:
-            models = pool.map(lambda it: fit_linear(examples.where(fold != it), features, 0.1), used)
-            predicted = F.coalesce(*[F.when(fold == it, model) for it, model in zip(used, models)])
+        others = [examples.where(fold != held_out) for held_out in used]
+        models = side_by_side(
+            examples.sparkSession, lambda it: fit_linear(it, features, 0.1), others
+        )
+        predicted = F.coalesce(*[F.when(fold == it, model) for it, model in zip(used, models)])
     return examples.select(
         *LOCATION, "month", "temperature", "elevation", predicted.alias("predicted")
     )

@@ -56,7 +56,9 @@ def _fit_cycle(years: np.ndarray, temperatures: np.ndarray) -> tuple[float, ...]
 
 def seasonal_profiles(monthly: DataFrame) -> DataFrame:
     """The mean of the monthly means in each season, for the locations that have all four."""
-    means = [F.expr(f"avg(IF(season = '{it}', temperature, NULL)) AS {it.lower()}") for it in SEASONS]
+    means = [
+        F.expr(f"avg(IF(season = '{it}', temperature, NULL)) AS {it.lower()}") for it in SEASONS
+    ]
     return (
         monthly.withColumn("season", season(calendar_month("month")))
         .groupBy(*LOCATION)

@@ -14,7 +14,7 @@ from skytally.operators.means import by_month
 from skytally.storage.scratch import checkpointed
 
 
-def clipped_means(rows: DataFrame, deviations: float = 3.0, max_values: int = 20_000) -> DataFrame:
+def clipped_means(rows: DataFrame, deviations: float = 3.0, max_values: int = 100_000) -> DataFrame:
     """Per location and month of `temperature_rows`: ``n``, ``n_kept``, ``rounds`` and the mean.
 
     Readings are reduced to a count per distinct temperature, of which even a busy month usually

@@ -48,7 +48,9 @@ def _local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     while stretch := list(islice(batches, BATCHES_AT_ONCE)):
         edges = pd.concat(stretch)
         ranks, first, ends = np.unique(
-            np.concatenate([edges["rank_a"], edges["rank_b"]]), return_index=True, return_inverse=True
+            np.concatenate([edges["rank_a"], edges["rank_b"]]),
+            return_index=True,
+            return_inverse=True,
         )
         nodes = np.concatenate([edges["a"], edges["b"]])[first]
         a, b = np.split(ends, 2)

@@ -1,19 +1,32 @@
-"""Lines of equal value through a half-degree surface, by marching squares."""
+"""Lines of equal value through a half-degree surface, by marching squares.
+
+A square's corners are numbered anticlockwise from the south-west, and its side n runs from corner
+n to corner n + 1.
+"""
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.grids import SURFACE_COLUMNS, cell_centre, wrap_column
+from skytally.operators.grids import CELLS_PER_DEGREE, SURFACE_COLUMNS, wrap_column
 
 # Every five degrees Fahrenheit, over all air temperatures that occur on Earth.
 STANDARD_LEVELS = tuple(range(-130, 141, 5))
 
-# The corners of a square, anticlockwise from the south-west. Side n runs from corner n to n + 1.
-_EAST = [0, 1, 1, 0]
-_NORTH = [0, 0, 1, 1]
+_EAST = "array(0, 1, 1, 0)"
+_NORTH = "array(0, 0, 1, 1)"
+
+# A segment starts on a side that falls below the level and ends on one that rises to it. A saddle
+# has two of those, and the value in its middle says which corners hang together.
+_END_SIDE = """
+    start + CASE
+        WHEN corners[(start + 2) % 4] < level THEN IF(corners[(start + 3) % 4] >= level, 2, 3)
+        WHEN corners[(start + 3) % 4] >= level OR middle >= level THEN 1
+        ELSE 3
+    END
+"""
 
 
 def contour_lines(
@@ -26,84 +39,88 @@ def contour_lines(
     The segments of one surface and level are chained in one task; the grid bounds their number.
     """
     keys = [*within, "level"]
-    segments = contour_segments(surface, within, levels)
-    vertex = "line int, closed boolean, pos int, x double, y double"
-    schema = ", ".join(f"{name} {kind}" for name, kind in segments.select(*keys).dtypes)
 
-    def chain(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        return _chain(group).assign(**dict(zip(keys, key)))
+    def chain(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        vertices = pa.Table.from_pylist(_chain(group.to_pylist()))
+        for name, value in zip(keys, key):
+            vertices = vertices.append_column(name, pa.repeat(value, len(vertices)))
+        return vertices
 
-    return segments.groupBy(*keys).applyInPandas(chain, f"{schema}, {vertex}")
+    segments = contour_segments(surface, within, levels)
+    schema = ", ".join(f"{name} {kind}" for name, kind in segments.select(keys).dtypes)
+    vertex = "line long, closed boolean, pos long, x double, y double"
+    return segments.groupBy(keys).applyInArrow(chain, f"{schema}, {vertex}")
 
 
 def contour_segments(
     surface: DataFrame, within: Sequence[str], levels: Sequence[float]
 ) -> DataFrame:
     """The directed piece of each level's line in each square of four known cell centres."""
-    corners = [F.expr(f"max(IF(corner = {n}, round(value, 9), NULL))") for n in range(4)]
+    corners = [F.expr(f"max(IF(corner = {n}, value, NULL))") for n in range(4)]
     squares = (
-        surface.withColumn("corner", F.explode(F.lit([0, 1, 2, 3])))
+        # Rounding keeps a flat surface at a level from being traced through its noise.
+        surface.withColumn("value", F.expr("rint(value * 1e9) / 1e9"))
+        .withColumn("corner", F.expr("explode(array(0, 1, 2, 3))"))
         .groupBy(
             *within,
-            wrap_column(F.col("cell_x") - _at(F.lit(_EAST), F.col("corner"))).alias("west"),
-            (F.col("cell_y") - _at(F.lit(_NORTH), F.col("corner"))).alias("south"),
+            wrap_column(F.expr(f"cell_x - {_EAST}[corner]")).alias("west"),
+            F.expr(f"cell_y - {_NORTH}[corner]").alias("south"),
         )
-        .agg(F.array(*corners).alias("corners"), F.count("*").alias("n_corners"))
-        .where("n_corners = 4")
-    )
-    crossed = F.filter(
-        F.expr(f"array({', '.join(f'{float(level)}D' for level in levels)})"),
-        lambda level: (F.array_min("corners") < level) & (level <= F.array_max("corners")),
+        .agg(
+            F.array(*corners).alias("corners"),
+            F.count("*").alias("n_corners"),
+            F.min("value").alias("low"),
+            F.avg("value").alias("middle"),
+            F.max("value").alias("high"),
+        )
+        .where("n_corners = 4 AND low < high")
     )
-    start = F.col("start")
-
-    def is_high(corner: Column) -> Column:
-        return _at(F.col("corners"), corner) >= F.col("level")
-
-    rising = F.filter(F.sequence(start + 1, start + 3), lambda n: ~is_high(n) & is_high(n + 1))
-    # A saddle has two rising sides. The value in the middle says which corners hang together.
-    high_middle = F.expr("(corners[0] + corners[1] + corners[2] + corners[3]) / 4 >= level")
+    every_level = ", ".join(f"{float(level)}D" for level in levels)
     return (
-        squares.withColumn("level", F.explode(crossed))
-        .withColumn("start", F.explode(F.lit([0, 1, 2, 3])))
-        .where(is_high(start) & ~is_high(start + 1))
-        .withColumn("end", F.element_at(rising, F.when(high_middle, 1).otherwise(-1)))
-        .select(*within, "level", *_crossing("start"), *_crossing("end"))
+        squares.withColumn("level", F.expr(f"explode(array({every_level}))"))
+        .where("low < level AND level <= high")
+        .withColumn("start", F.expr("explode(array(0, 1, 2, 3))"))
+        .where("corners[start] >= level AND corners[(start + 1) % 4] < level")
+        .withColumn("finish", F.expr(_END_SIDE))
+        .selectExpr(*within, "level", *_crossing("start"), *_crossing("finish"))
     )
 
 
-def _at(per_corner: Column, corner: Column) -> Column:
-    return F.get(per_corner, corner % 4)
-
-
-def _crossing(name: str) -> list[Column]:
-    """Where the level crosses the side in the named column, and an id that both its squares share."""
-    ends = F.col(name), F.col(name) + 1
-    x0, x1 = (F.col("west") + _at(F.lit(_EAST), corner) for corner in ends)
-    y0, y1 = (F.col("south") + _at(F.lit(_NORTH), corner) for corner in ends)
-    v0, v1 = (_at(F.col("corners"), corner) for corner in ends)
-    share = (F.col("level") - v0) / (v1 - v0)
+def _crossing(side: str) -> list[str]:
+    """SQL for where the level crosses a side, and for an id that the side's two squares share."""
+    (x0, x1), (y0, y1), (v0, v1) = (
+        (f"({per_corner}[{side} % 4])", f"({per_corner}[({side} + 1) % 4])")
+        for per_corner in (f"west + {_EAST}", f"south + {_NORTH}", "corners")
+    )
+    share = f"(level - {v0}) / ({v1} - {v0})"
+    x, y = (
+        f"({first} + {share} * ({second} - {first}) + 0.5) / {CELLS_PER_DEGREE}"
+        for first, second in ((x0, x1), (y0, y1))
+    )
     width = 2 * SURFACE_COLUMNS
     return [
-        ((y0 + y1) * width + F.pmod(x0 + x1, F.lit(width))).alias(f"{name}_side"),
-        ((cell_centre(x0 + share * (x1 - x0)) + 180) % 360 - 180).alias(f"{name}_x"),
-        cell_centre(y0 + share * (y1 - y0)).alias(f"{name}_y"),
+        f"({y0} + {y1}) * {width} + pmod({x0} + {x1}, {width}) AS {side}_side",
+        f"({x} + 180) % 360 - 180 AS {side}_x",
+        f"{y} AS {side}_y",
     ]
 
 
-def _chain(segments: pd.DataFrame) -> pd.DataFrame:
+def _chain(segments: list[dict]) -> list[dict]:
     """Join segments end to start: first the open lines, then the rings that remain."""
-    unused = {segment.start_side: segment for segment in segments.itertuples()}
-    open_starts = sorted(unused.keys() - set(segments["end_side"]))
+    unused = {segment["start_side"]: segment for segment in segments}
+    open_starts = sorted(unused.keys() - {segment["finish_side"] for segment in segments})
     vertices, line = [], 0
     for start in [*open_starts, *sorted(unused)]:
         if start not in unused:
             continue
-        points, side = [(unused[start].start_x, unused[start].start_y)], start
+        points, side = [(unused[start]["start_x"], unused[start]["start_y"])], start
         while side in unused:
             segment = unused.pop(side)
-            points.append((segment.end_x, segment.end_y))
-            side = segment.end_side
-        vertices += [(line, side == start, pos, *point) for pos, point in enumerate(points)]
+            points.append((segment["finish_x"], segment["finish_y"]))
+            side = segment["finish_side"]
+        vertices += [
+            {"line": line, "closed": side == start, "pos": pos, "x": x, "y": y}
+            for pos, (x, y) in enumerate(points)
+        ]
         line += 1
-    return pd.DataFrame(vertices, columns=["line", "closed", "pos", "x", "y"])
+    return vertices

@@ -33,10 +33,14 @@ def field_quantiles(
     def with_ranks(values: DataFrame, *keys: str) -> DataFrame:
         whole = Window.partitionBy(*keys)
         so_far = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-        return values.withColumns({"rank": F.sum("n").over(so_far), "total": F.sum("n").over(whole)})
+        return values.withColumns(
+            {"rank": F.sum("n").over(so_far), "total": F.sum("n").over(whole)}
+        )
 
     counts = (
-        cell_counts(rows.withColumn("month", F.trunc(day_of("obs_time"), "month")), ["month"], fields)
+        cell_counts(
+            rows.withColumn("month", F.trunc(day_of("obs_time"), "month")), ["month"], fields
+        )
         .withColumn("value", once(F.col("value")))
         .dropna(subset="value")
         .withColumn("slice", F.pmod(F.xxhash64("value"), F.lit(shuffle_width(rows))))
@@ -84,7 +88,9 @@ def network_coverage(rows: DataFrame) -> DataFrame:
     )
 
 
-def sampled_means(rows: DataFrame, row_id: Column, fraction: float = 0.1, seed: int = 0) -> DataFrame:
+def sampled_means(
+    rows: DataFrame, row_id: Column, fraction: float = 0.1, seed: int = 0
+) -> DataFrame:
     """Each month's mean temperature, estimated from a Bernoulli sample of the readings.
 
     ``row_id`` tells all rows apart, repeats too. Sampling by its hash gives the same sample on any

@@ -23,7 +23,7 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Fix a join's lookup side and measure it: broadcast it if it is small, else shuffle both sides.
+    """Measure a join's lookup side: broadcast it if it is small, else have both sides shuffled.
 
     Spark's own estimate can be off by any factor once rows have been unpacked from files.
     """
@@ -103,10 +103,13 @@ def draw_with_replacement(
     )
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
+def spread(rows: DataFrame, *by: str, per_task: int | None = None) -> DataFrame:
     """Divide rows that each stand for much work, such as whole files, over the cluster.
 
-    Spark sizes tasks by bytes, which would leave such rows to a few cores.
+    Spark sizes tasks by bytes, which would leave such rows to a few cores. With ``per_task`` the
+    rows, which should be cheap to count, get no more than one wave of tasks unless they fill more.
     """
-    tasks = max(shuffle_width(rows), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *by)
+    cores, tasks = rows.sparkSession.sparkContext.defaultParallelism, shuffle_width(rows)
+    if per_task is not None and tasks > cores:
+        tasks = min(tasks, rows.count() // per_task)
+    return rows.repartition(max(tasks, cores), *by)

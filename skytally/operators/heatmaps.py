@@ -88,7 +88,7 @@ def averages_heatmap(averages: DataFrame, fields: Sequence[str]) -> DataFrame:
     known = F.array_compact("values")
     total = F.aggregate(known, F.lit(0.0), lambda so_far, value: so_far + value)
     per_field = F.inline(F.array(*[field_values(*pair) for pair in enumerate(fields)]))
-    points = (
+    points = checkpointed(
         averages.select("run_id", "line_no", *LOCATION, per_field)
         .where(F.size("values") > 0)
         .withColumns({"value": F.try_divide(total, F.size(known)), "title": title(), **map_point()})
@@ -122,13 +122,15 @@ def field_layers(monthly: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def geo_points(rows: DataFrame) -> DataFrame:
     """Each location's map point, whether it can be drawn, and what shares it."""
-    points = checkpointed(
+    points = (
         rows.groupBy(*LOCATION)
         .agg(F.count_distinct("station").alias("n_stations"))
         .withColumns(map_point())
         .withColumn("mappable", is_mappable())
     )
-    counted = with_group_totals(points, POINT_COLUMNS, LOCATION, n=(F.count("*"), F.sum))
+    # With the count in the salt, both sides of the join need the same aggregate and share a scan.
+    salt = [*LOCATION, "n_stations"]
+    counted = with_group_totals(points, POINT_COLUMNS, salt, n=(F.count("*"), F.sum))
     spellings = F.when(F.col("mappable"), F.col("n")).alias("n_spellings")
     return counted.select(*LOCATION, *POINT_COLUMNS, "mappable", "n_stations", spellings)
 

@@ -68,4 +68,6 @@ def monthly_series(
 
 def raw_monthly_temperatures(rows: DataFrame, within: Sequence[str]) -> DataFrame:
     """`monthly_means` of ``temperature`` for timed rows that still hold the raw cell."""
-    return monthly_means(rows.withColumn("temperature", number(TEMPERATURE)), ["temperature"], within)
+    return monthly_means(
+        rows.withColumn("temperature", number(TEMPERATURE)), ["temperature"], within
+    )

@@ -111,7 +111,10 @@ def nearest_locations(rows: DataFrame, count: int = 5) -> DataFrame:
     levels = [row.level for row in targets.select("level").distinct().collect()]
     side = F.pow(2.0, "level")
     probes = targets.where("spelling = 1").select(
-        "point", "reach", "level", F.explode(cubes_around("point", F.col("reach"), side)).alias("cube")
+        "point",
+        "reach",
+        "level",
+        F.explode(cubes_around("point", F.col("reach"), side)).alias("cube"),
     )
     filed = targets.withColumn("level", F.explode(F.lit(levels).cast("array<int>"))).select(
         *LOCATION, F.col("point").alias("other"), "level", cube_of("point", side).alias("cube")

@@ -17,7 +17,9 @@ def field_profile(observations: DataFrame) -> DataFrame:
     """Per file year and hourly field, how many cells are empty, numbers, flagged or other."""
     texts = (
         cell_counts(drop_header_rows(observations), ["file_year"], HOURLY_FIELDS)
-        .groupBy("file_year", "field", "value", F.coalesce(trimmed("cell"), F.lit("")).alias("text"))
+        .groupBy(
+            "file_year", "field", "value", F.coalesce(trimmed("cell"), F.lit("")).alias("text")
+        )
         .agg(F.sum("n").alias("n"))
     )
     tally = (
@@ -44,7 +46,7 @@ def field_profile(observations: DataFrame) -> DataFrame:
 
 
 def monthly_coverage(rows: DataFrame) -> DataFrame:
-    """The share of each month's hours with a temperature, from a location's first month to its last."""
+    """The share of each month's hours with a temperature, from a location's first to its last."""
     # A day's hours with a temperature are the bits of one integer, which needs no distinct count.
     hours = F.expr("bit_or(IF(temperature IS NULL, 0, shiftleft(1, hour(obs_time))))")
     daily = by_day(rows, LOCATION, F.count("*").alias("n_rows"), F.bit_count(hours).alias("hours"))
@@ -87,7 +89,9 @@ def cleaning_effects(rows: DataFrame) -> DataFrame:
         F.expr("sum(temperature) AS distinct_total"),
         F.expr("count(temperature) AS distinct_n"),
         F.expr("sum(coalesce(temperature, suspect) * copies) AS lenient_total"),
-        F.expr("sum(copies) FILTER (WHERE coalesce(temperature, suspect) IS NOT NULL) AS lenient_n"),
+        F.expr(
+            "sum(copies) FILTER (WHERE coalesce(temperature, suspect) IS NOT NULL) AS lenient_n"
+        ),
     )
     return by_month(
         hours,
@@ -162,7 +166,9 @@ def reconcile_summaries(observations: DataFrame) -> DataFrame:
     is_summary = figure.isNotNull() & (trimmed("REPORT_TYPE") == "SOM")
     # Picking the latest summary needs a sort, so the mass of other rows is summed up first.
     totals = by_month(
-        rows.withColumn("summary", F.when(is_summary, F.struct("received_at", figure.alias("mean")))),
+        rows.withColumn(
+            "summary", F.when(is_summary, F.struct("received_at", figure.alias("mean")))
+        ),
         ["station", "summary"],
         F.sum("temperature").alias("total"),
         F.count("temperature").alias("n"),

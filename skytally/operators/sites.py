@@ -68,7 +68,8 @@ def _cells_in_reach(points: DataFrame, reach: float, side: float) -> list[DataFr
     placed = boxes.select("box", centre.alias("centre"))
     # A box is at most one reach across, so the centres of two linked ones are within two.
     probes = placed.select(
-        F.col("box").alias("a"), F.explode(cubes_around("centre", 2 * reach, 4 * reach)).alias("area")
+        F.col("box").alias("a"),
+        F.explode(cubes_around("centre", 2 * reach, 4 * reach)).alias("area"),
     )
     targets = placed.select(F.col("box").alias("b"), cube_of("centre", 4 * reach).alias("area"))
     pairs = probes.join(targets, "area").where("a.cell < b.cell")
@@ -105,7 +106,9 @@ def _boxes(points: DataFrame, parent_side: float, side: float) -> DataFrame:
     """The bounding box and one sample point of each occupied cube, under its ``parent`` cube."""
     return (
         points.groupBy(
-            "cell", cube_of("point", parent_side).alias("parent"), cube_of("point", side).alias("cube")
+            "cell",
+            cube_of("point", parent_side).alias("parent"),
+            cube_of("point", side).alias("cube"),
         )
         .agg(
             F.expr("array(min(point[0]), min(point[1]), min(point[2])) AS low"),

@@ -43,7 +43,9 @@ def rasterize(
     return (
         points.where(is_mappable() & F.col("color_index").isNotNull())
         .withColumn("zoom", F.explode(F.lit(list(zooms))))
-        .groupBy(*layer, "zoom", F.floor(east * width).alias("px"), F.floor(south * width).alias("py"))
+        .groupBy(
+            *layer, "zoom", F.floor(east * width).alias("px"), F.floor(south * width).alias("py")
+        )
         .agg(F.sum("color_index").alias("total"), F.count("*").alias("n"))
         .withColumn("dx", offsets)
         .withColumn("dy", offsets)
@@ -68,7 +70,9 @@ def draw_tiles(
 
     def draw(key: tuple, pixels: pd.DataFrame) -> pd.DataFrame:
         image = np.zeros((TILE_PIXELS, TILE_PIXELS, 4), dtype=np.uint8)
-        image[pixels["py"] % TILE_PIXELS, pixels["px"] % TILE_PIXELS] = colors[pixels["color_index"]]
+        image[
+            pixels["py"] % TILE_PIXELS, pixels["px"] % TILE_PIXELS
+        ] = colors[pixels["color_index"]]
         return pd.DataFrame([(*key, len(pixels), _png(image))], columns=[*keys, "n_pixels", "png"])
 
     pixels = rasterize(points, layer, zooms, radius).withColumns(
@@ -82,7 +86,9 @@ def _png(image: np.ndarray) -> bytes:
     """An 8-bit RGBA image as a PNG file."""
 
     def chunk(kind: bytes, data: bytes) -> bytes:
-        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
+        return struct.pack(">I", len(data)) + kind + data + struct.pack(
+            ">I", zlib.crc32(kind + data)
+        )
 
     height, width, _ = image.shape
     unfiltered_rows = np.pad(image.reshape(height, -1), ((0, 0), (1, 0)))

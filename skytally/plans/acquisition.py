@@ -22,7 +22,8 @@ def _path_in(folder: str, *parts: Column | str) -> Column:
 def failed_requests(pages: DataFrame, answers: DataFrame) -> DataFrame:
     """``year``, ``url``, ``status`` and kind of ``request`` of the pages and files not fetched."""
     listings = pages.where(~is_good()).selectExpr("year", "url", "status", "'listing' AS request")
-    return listings.union(answers.where("outcome != 'ok'").selectExpr("year", "url", "status", "'file'"))
+    files = answers.where("outcome != 'ok'").selectExpr("year", "url", "status", "'file'")
+    return listings.union(files)
 
 
 def acquire_archives(
@@ -76,8 +77,8 @@ def mirror_files(urls: DataFrame, server: Server, mirror: str) -> DataFrame:
     """
     name = stored_name("url")
     path = _path_in(mirror, F.substring(name, 1, 2), name)
-    wanted = spread(urls.select("url"), "url").distinct().withColumn("path", path)
-    wanted = checkpointed(with_presence(wanted))
+    wanted = spread(urls.select("url"), "url", per_task=1000).distinct()
+    wanted = checkpointed(with_presence(wanted.withColumn("path", path)))
     answers = request_all(wanted.where("NOT present").drop("present"), server, keep=save_files)
     return answers.selectExpr("url", "outcome", "status", "IF(saved, path, NULL) AS path").union(
         wanted.where("present").selectExpr("url", "'ok'", "200", "path")
@@ -91,7 +92,9 @@ def pack_files(answers: DataFrame, destination: str, files_per_archive: int = 10
     reader looks. Returns one row per entry of the archives, as read back.
     """
     fetched = answers.where(is_fetched() & F.col("url").endswith(".csv"))
-    named = fetched.select("url", folder_of("url").alias("folder_url"), name_of("url").alias("member"))
+    named = fetched.select(
+        "url", folder_of("url").alias("folder_url"), name_of("url").alias("member")
+    )
     archive = F.format_string("%s%06d.zip", stored_name("folder_url"), "shard")
     plan = checkpointed(
         number_rows(checkpointed(named), ["folder_url"], ["member"])

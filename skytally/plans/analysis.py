@@ -1,8 +1,8 @@
 """The analysis job: from a folder of ZIP archives to readings, monthly series and heat maps.
 
 There can be millions of archives, so outputs are not divided into a folder per archive. Each run
-adds a ``run=<n>`` folder to every table and, last of all, the list of its archives. That one step
-makes it the current result of those archives in all tables at once; see `read_analysis`.
+adds a ``run=<n>`` folder to every table and, last of all, marks itself complete. That one step
+makes it the current result of its archives in all tables at once; see `read_analysis`.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from skytally.layout import TEMPERATURE, hourly_fields
 from skytally.operators.heatmaps import heatmap
 from skytally.operators.means import monthly_means, monthly_series
 from skytally.operators.readings import location_histories, with_numbers
+from skytally.session import side_by_side
 from skytally.sources.archives import catalog_archives, catalog_rejects, member_lines
 from skytally.sources.blobs import list_files
 from skytally.sources.station_csv import accepted, rejected, screen_lines
@@ -39,13 +40,16 @@ def analyze_archives(
         rows = accepted(screened)
         monthly = checkpointed(monthly_means(with_numbers(rows, fields), fields, ["archive"]))
         tables = {
-            "readings": location_histories(rows, fields, ["archive"]),
-            "series": monthly_series(monthly, fields, ["archive"]),
-            "heatmap": heatmap(monthly, fields, ["archive"]),
-            "quarantine": archive_rejects(catalog, screened, "archive"),
+            "readings": lambda: location_histories(rows, fields, ["archive"]),
+            "series": lambda: monthly_series(monthly, fields, ["archive"]),
+            "heatmap": lambda: heatmap(monthly, fields, ["archive"]),
+            "quarantine": lambda: archive_rejects(catalog, screened, "archive"),
         }
-        for name, table in tables.items():
-            table.write.parquet(f"{output}/{name}/run={run}")
+
+        def write(name: str) -> None:
+            tables[name]().write.parquet(f"{output}/{name}/run={run}")
+
+        side_by_side(spark, write, list(tables))
         files.publish_bytes(f"{output}/_complete/run={run}", b"")
 
 

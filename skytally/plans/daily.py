@@ -75,7 +75,9 @@ def _analyze_days(archives: DataFrame, output: str, days: Sequence[dt.date]) ->
     catalog = checkpointed(catalog_archives(archives))
     rows = accepted(screen_lines(member_lines(catalog, *keys), [TEMPERATURE]))
     means = checkpointed(raw_monthly_temperatures(rows, keys))
-    replace_partitions(means.hint("rebalance", "run_day"), f"{output}/monthly_means", "run_day", days)
+    replace_partitions(
+        means.hint("rebalance", "run_day"), f"{output}/monthly_means", "run_day", days
+    )
 
     read = catalog.groupBy("run_day").agg(
         F.count_distinct("archive").alias("n_archives"),

@@ -22,7 +22,7 @@ from skytally.sources.station_csv import (
     screen_lines,
     year_folders,
 )
-from skytally.storage.partitions import replace_partitions, write_table
+from skytally.storage.partitions import replace_partitions, write_layers
 from skytally.storage.scratch import checkpointed, staged
 
 
@@ -90,7 +90,7 @@ def _replace_text(lines: DataFrame, folder: str, years: Sequence[int]) -> DataFr
 def import_averages(lines: DataFrame, output: str) -> DataFrame:
     """Parse averages text, and write the lines that are not well-formed to a quarantine."""
     averages, malformed = parse_averages(lines)
-    write_table(malformed, output, "quarantined_lines")
+    replace_partitions(malformed, f"{output}/quarantined_lines", "reason", ["malformed"])
     return averages
 
 
@@ -105,4 +105,4 @@ def map_averages(
     """
     points = averages_heatmap(import_averages(lines, output), hourly_fields(patterns))
     layers = nest_layers(points, ["run_id", "field", "title", "lo", "hi"], "line_no")
-    return explode_layers(write_table(layers, output, "layers")).select(points.columns)
+    return explode_layers(write_layers(layers, f"{output}/layers", "field")).select(points.columns)

@@ -2,24 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.tiles import draw_tiles
+from skytally.operators.tiles import VIRIDIS, draw_tiles
 from skytally.sources.blobs import run_for_effect, save_files
-from skytally.storage.partitions import write_table
+from skytally.storage.scratch import checkpointed
+
+LEGEND = ("title", "lo", "hi")
 
 
 def publish_tiles(
     points: DataFrame, layer: Sequence[str], output: str, zooms: Sequence[int] = (0, 1, 2, 3)
 ) -> DataFrame:
-    """Draw coloured points to ``<output>/images/<key>=<value>/.../<zoom>/<x>/<y>.png``.
+    """Draw heat-map points to ``<output>/<key>=<value>/.../<zoom>/<x>/<y>.png``.
 
-    Returns the table ``<output>/tiles``, which holds each image and the ends of its legend.
+    Each layer's folder also gets a ``legend.json``. Returns the tiles as rows.
     """
-    tiles = write_table(draw_tiles(points, [*layer, "lo", "hi"], zooms), output, "tiles")
     folders = [F.concat(F.lit(f"{key}="), F.url_encode(F.col(key).cast("string"))) for key in layer]
+
+    def file(name: Column, content: Column) -> list[Column]:
+        path = F.concat_ws("/", F.lit(output), *folders, name)
+        return [path.alias("path"), content.cast("binary").alias("content")]
+
+    tiles = checkpointed(draw_tiles(checkpointed(points), [*layer, *LEGEND], zooms))
     name = F.format_string("%d/%d/%d.png", "zoom", "tile_x", "tile_y")
-    path = F.concat_ws("/", F.lit(f"{output}/images"), *folders, name)
-    run_for_effect(save_files(tiles.select(path.alias("path"), F.col("png").alias("content"))))
+    legend = F.to_json(F.struct(*LEGEND, F.lit(list(VIRIDIS)).alias("colors")))
+    legends = tiles.select(file(F.lit("legend.json"), legend)).distinct()
+    run_for_effect(save_files(tiles.select(file(name, F.col("png"))).union(legends)))
     return tiles

@@ -42,7 +42,8 @@ def merge_file_versions(catalog: DataFrame, table: SnapshotTable) -> None:
     )
     if table.version():
         standing = table.read().groupBy(FILE).agg(F.max("version").alias("standing"))
-        winners = winners.join(standing, FILE, "left").where("standing IS NULL OR version > standing")
+        compared = winners.join(standing, FILE, "left")
+        winners = compared.where("standing IS NULL OR version > standing")
     winners = checkpointed(winners)
     rows = accepted(screen_lines(member_lines(winners, "year"), [TEMPERATURE]))
     means = raw_monthly_temperatures(rows, FILE)
@@ -122,7 +123,7 @@ def monthly_changes(table: SnapshotTable, since_version: int) -> DataFrame:
     mean = "try_divide(total, n)"
     before = table.read(since_version).selectExpr(*MONTH, "n_rows AS n_old", f"{mean} AS old")
     now = table.read().selectExpr(*MONTH, "n_rows", f"{mean} AS temperature")
-    change = "CASE WHEN n_old = 0 THEN 'inserted' WHEN n_new = 0 THEN 'unchanged' ELSE 'updated' END"
+    change = F.when(F.col("n_old") == 0, "inserted").when(F.col("n_new") == 0, "unchanged")
     n_old = F.coalesce(F.max("n_old"), F.lit(0))
     return (
         now.unionByName(before, allowMissingColumns=True)
@@ -133,5 +134,5 @@ def monthly_changes(table: SnapshotTable, since_version: int) -> DataFrame:
             F.max("old").alias("old_temperature"),
             F.max("temperature").alias("temperature"),
         )
-        .withColumn("change", F.expr(change))
+        .withColumn("change", change.otherwise("updated"))
     )

@@ -12,6 +12,7 @@ from skytally.sources.station_csv import (
     accepted,
     folder_rejects,
     read_year_folders,
+    scan_observations,
     screen_lines,
     year_folders,
 )
@@ -59,6 +60,18 @@ def load_store(
     return read_back(typed, f"{output}/observations")
 
 
+def import_observations(
+    spark: SparkSession, root: str, folder: str, years: Sequence[int] | None = None
+) -> None:
+    """Make the raw ``observations`` table of a data folder from ``<root>/<year>/*.csv``.
+
+    The rows count as received now. Years that are not imported stay as they are.
+    """
+    years = year_folders(root) if years is None else years
+    rows = scan_observations(spark, root, years).withColumn("received_at", F.localtimestamp())
+    replace_partitions(rows, f"{folder}/observations.parquet", "file_year", years)
+
+
 def store_raw(observations: DataFrame, table: str) -> None:
     """Store the data rows' 125 cells unchanged, replacing the file years that occur."""
     rows = drop_header_rows(observations).selectExpr("file_year AS year", *COLUMNS)

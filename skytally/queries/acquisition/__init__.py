@@ -38,7 +38,9 @@ def fetch_files(spark: SparkSession, folder: str) -> DataFrame:
         table_server(read_spread(spark, folder, "station_files")),
         scratch_folder(spark, "mirror"),
     )
-    return with_digest(outcomes).selectExpr("url AS file_url", "outcome", "status", "size", "sha256")
+    return with_digest(outcomes).selectExpr(
+        "url AS file_url", "outcome", "status", "size", "sha256"
+    )
 
 
 def acquire_archives(
@@ -65,4 +67,6 @@ def unpack_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Open every archive into a table of its station files, and report the broken ones."""
     archives = read_spread(spark, folder, "weather_archives")
     members = acquisition.unpack_to_table(archives, scratch_folder(spark, "members"))
-    return members.select("archive_id", "member", "readable", "n_copies", "size", "sha256", "usable")
+    return members.select(
+        "archive_id", "member", "readable", "n_copies", "size", "sha256", "usable"
+    )

@@ -58,7 +58,7 @@ def forecast_next_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anomaly_patterns(spark: SparkSession, folder: str) -> DataFrame:
-    """The three leading anomaly patterns: ``map`` rows per location and ``index`` rows per month."""
+    """The three leading anomaly patterns, as map rows per location and index rows per month."""
     maps, indexes = patterns.anomaly_patterns(read_monthly(spark, folder))
     both = maps.withColumn("kind", F.lit("map")).unionByName(
         indexes.withColumn("kind", F.lit("index")), allowMissingColumns=True

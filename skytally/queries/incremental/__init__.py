@@ -16,9 +16,10 @@ from skytally.storage.snapshots import SnapshotTable
 
 
 def merge_redelivered_files(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
-    """Monthly means per station file, where a file that comes again replaces its earlier version."""
+    """Monthly means per station file, where a redelivered file replaces its earlier version."""
     archives = read_spread(spark, folder, "weather_archives")
-    catalog = checkpointed(catalog_archives(land_archives(archives, scratch_folder(spark, "landing"))))
+    landed = land_archives(archives, scratch_folder(spark, "landing"))
+    catalog = checkpointed(catalog_archives(landed))
     table = SnapshotTable(spark, scratch_folder(spark, "file-means"))
     for batch in _by_arrival(catalog, "landed_at", batches):
         incremental.merge_file_versions(batch, table)

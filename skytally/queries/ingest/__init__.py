@@ -16,7 +16,7 @@ _RAW_CELLS = ("STATION AS station", "DATE AS date_text", "LATITUDE AS lat", "LON
 
 def parse_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct line's kind, its number of cells and a selection of them."""
-    lines = read_spread(spark, folder, "csv_lines").select("file_id", "line_no", "line").distinct()
+    lines = read_table(spark, folder, "csv_lines").select("file_id", "line_no", "line").distinct()
     return parse_lines(lines, ["NAME", TEMPERATURE, "REM", "WindEquipmentChangeDate"]).selectExpr(
         "file_id",
         "line_no",

@@ -49,7 +49,8 @@ def export_monthly_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Export each year's monthly mean temperatures as text, and parse that text again."""
     root = scratch_folder(spark, "files")
     land_station_files(read_spread(spark, folder, "station_files"), root)
-    averages, _ = parse_averages(exports.export_averages(spark, root, scratch_folder(spark, "export")))
+    lines = exports.export_averages(spark, root, scratch_folder(spark, "export"))
+    averages, _ = parse_averages(lines)
     return averages_values(averages).select(
         "year", *LOCATION, F.col("month_pos").alias("pos"), F.col("value").alias("temperature")
     )

@@ -15,12 +15,12 @@ log = logging.getLogger(__name__)
 
 
 def readings_by_location(spark: SparkSession, folder: str) -> DataFrame:
-    """Each location's whole history of raw temperature and wind readings, numbered in DATE order."""
+    """Each location's whole history of raw temperature and wind readings, in DATE order."""
     rows = data_rows(read_table(spark, folder, "observations"), TEMPERATURE, WIND_SPEED)
     named = rows.withColumnsRenamed({TEMPERATURE: "temperature_text", WIND_SPEED: "wind_text"})
     histories = location_histories(named, ["temperature_text", "wind_text"])
     grouped = histories.sortWithinPartitions(*LOCATION, "pos")
-    return write_table(grouped, scratch_folder(spark, "histories"), "readings")
+    return write_table(grouped, scratch_folder(spark, "histories") + "/readings")
 
 
 def monthly_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +31,7 @@ def monthly_means(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
     """One nested record per location with its monthly means in order, written and read back."""
     series = means.monthly_series(monthly_means(spark, folder))
-    return write_table(series, scratch_folder(spark, "series"), "series").selectExpr(
+    return write_table(series, scratch_folder(spark, "means") + "/series").selectExpr(
         *LOCATION,
         "series.month AS months",
         "series.temperature AS temperatures",
@@ -58,7 +58,8 @@ def requested_field_means(spark: SparkSession, folder: str) -> DataFrame:
 
 def _checked_requests(spark: SparkSession, folder: str) -> DataFrame:
     """All requests, after those that select nothing have been written to a table and logged."""
-    table, output = read_table(spark, folder, "field_requests"), scratch_folder(spark, "requests")
-    if errors := write_table(requests.unmatched_requests(table), output, "errors").count():
-        log.error("%d requests select no hourly field; see %s/errors", errors, output)
+    table = read_table(spark, folder, "field_requests")
+    errors = scratch_folder(spark, "requests") + "/errors"
+    if count := write_table(requests.unmatched_requests(table), errors).count():
+        log.error("%d requests select no hourly field; see %s", count, errors)
     return table

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.times import month_of, parse_time
-from skytally.layout import COLUMNS, HOURLY_FIELDS, LOCATION, TEMPERATURE, hourly_fields
+from skytally.layout import COLUMNS, HOURLY_FIELDS, TEMPERATURE, hourly_fields
 from skytally.operators import readings
 from skytally.operators.means import STANDARD_FIELDS, monthly_means
 from skytally.queries.inputs import read_observations, read_timed
@@ -56,15 +56,20 @@ def month_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct text of each hourly field, how often it occurs and the number it is read as."""
+    """Every distinct text of each hourly field, its count and the number that it is read as."""
     rows = readings.drop_header_rows(read_observations(spark, folder))
     return readings.cell_counts(rows, [], HOURLY_FIELDS)
 
 
-def read_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly temperature and wind means, written as averages text and read back by field name."""
+def write_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly temperature and wind means, written as sharded averages text and read back."""
     monthly = monthly_means(read_timed(spark, folder))
     path = f"{scratch_folder(spark, 'results')}/averages"
     result_text.averages_lines(monthly, STANDARD_FIELDS).write.text(path)
-    stored = result_text.read_averages(spark, path, STANDARD_FIELDS)
-    return stored.select(*LOCATION, "month_pos", *STANDARD_FIELDS)
+    return result_text.named_averages(spark.read.schema("line string").text(path), STANDARD_FIELDS)
+
+
+def read_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored averages text as one row per line and month, with a column per field."""
+    lines = read_spread(spark, folder, "averages_lines")
+    return result_text.named_averages(lines, STANDARD_FIELDS)

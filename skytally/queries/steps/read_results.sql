@@ -1,3 +1,3 @@
-SELECT lat, lon, (row_number() OVER (PARTITION BY lat, lon ORDER BY month) - 1)::INT AS month_pos,
-       avg(temperature) AS temperature, avg(wind_speed) AS wind_speed
-FROM timed GROUP BY lat, lon, month
+SELECT run_id, line_no, lat, lon, month_pos, max(value) FILTER (field_pos = 0) AS temperature,
+       max(value) FILTER (field_pos = 1) AS wind_speed
+FROM averages_values GROUP BY ALL

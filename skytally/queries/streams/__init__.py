@@ -35,8 +35,8 @@ def stream_archives(spark: SparkSession, folder: str) -> DataFrame:
     landing, per_batch = _landed_archives(spark, folder)
     output = scratch_folder(spark, "analysis")
     archives.analyze_arrivals(spark, landing, output, per_batch).awaitTermination()
-    columns = "archive string, lat string, lon string, month string, n_rows long, temperature double"
-    means = read_batches(spark, f"{output}/monthly_means", columns)
+    columns = "lat string, lon string, month string, n_rows long, temperature double"
+    means = read_batches(spark, f"{output}/monthly_means", f"archive string, {columns}")
     return means.select(landed_archive_id("archive"), *LOCATION, "month", "n_rows", "temperature")
 
 
@@ -91,15 +91,16 @@ def stream_live_heatmap(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's most recent temperature, undisturbed by late rows."""
-    output = scratch_folder(spark, "conditions")
-    observations.track_latest_conditions(_observation_feed(spark, folder), output).awaitTermination()
+    feed, output = _observation_feed(spark, folder), scratch_folder(spark, "conditions")
+    observations.track_latest_conditions(feed, output).awaitTermination()
     return SnapshotTable(spark, output).read()
 
 
 def stream_closed_days(spark: SparkSession, folder: str) -> DataFrame:
     """Daily station figures that are final two days after the day ends."""
     output, late = scratch_folder(spark, "days"), scratch_folder(spark, "late-rows")
-    observations.track_closed_days(_observation_feed(spark, folder), output, late).awaitTermination()
+    feed = _observation_feed(spark, folder)
+    observations.track_closed_days(feed, output, late).awaitTermination()
     return observations.daily_figures(SnapshotTable(spark, output).read())
 
 

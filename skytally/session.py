@@ -1,7 +1,15 @@
-"""A session for the command line and for scripts. The library works with any other session too."""
+"""Working with sessions. The library runs in any session; `build_session` is a convenience."""
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 SETTINGS = {
     # Recording the Python call site of every column expression takes longer than planning a query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -13,3 +21,13 @@ SETTINGS = {
 def build_session(name: str = "skytally", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, action: Callable[[T], R], items: Sequence[T]) -> list[R]:
+    """Run a Spark action for each of a few items at once, so that one's idle cores serve another.
+
+    The threads inherit the caller's job group and tags, and all have ended when this returns.
+    """
+    with ThreadPoolExecutor(len(items)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in running]

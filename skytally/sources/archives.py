@@ -31,6 +31,7 @@ from skytally.storage.files import open_file, publish
 IN_MEMORY_BYTES = 32 << 20
 # The members of a large archive are unpacked by several tasks, each taking about this much text.
 SLICE_BYTES = 32 << 20
+ARCHIVES_PER_TASK = 32
 
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -64,12 +65,13 @@ def catalog_archives(archives: DataFrame, slice_bytes: int = SLICE_BYTES) -> Dat
         return rows or [(members is not None, *[None] * 6)]
 
     added = f"{_MEMBER}, sha256 string, slice long, head binary"
-    catalog = expand_rows(spread(archives, "path"), describe, ["path"], added)
+    archives = spread(archives, "path", per_task=ARCHIVES_PER_TASK)
+    catalog = expand_rows(archives, describe, ["path"], added)
     return catalog.withColumn("usable", has_standard_header("head")).drop("head")
 
 
 def unpack_members(archives: DataFrame) -> DataFrame:
-    """Like `catalog_archives` for archives held in ``content``, which becomes the member's bytes."""
+    """Like `catalog_archives` for archives in ``content``, which becomes the member's bytes."""
 
     def unpack(content: bytes | None) -> Iterator[tuple]:
         source = io.BytesIO(content or b"")
@@ -100,7 +102,7 @@ def member_lines(catalog: DataFrame, *keys: str) -> DataFrame:
                         yield member, block + text.readline()
 
     slices = (
-        spread(catalog.where("usable"), "path", "slice")
+        spread(catalog.where("usable"), "path", "slice", per_task=ARCHIVES_PER_TASK)
         .groupBy(*keys, "path", "slice")
         .agg(F.collect_list("member").alias("members"))
     )
@@ -138,7 +140,7 @@ def write_archives(members: DataFrame) -> None:
             publish(path, partial(_write_zip, group))
             yield pa.record_batch({"path": [path]})
 
-    ordered = spread(members.select("path", "member", "content"), "path")
+    ordered = members.select("path", "member", "content").repartition("path")
     run_for_effect(ordered.sortWithinPartitions("path", "member").mapInArrow(pack, "path string"))
 
 

@@ -25,7 +25,9 @@ def latest_pages(pages: DataFrame, count: int = 1) -> DataFrame:
     return aged.where(F.col("age") <= count)
 
 
-def page_entries(pages: DataFrame, suffix: str = ".csv", trim: tuple[int, int] = (2, 2)) -> DataFrame:
+def page_entries(
+    pages: DataFrame, suffix: str = ".csv", trim: tuple[int, int] = (2, 2)
+) -> DataFrame:
     """One row per entry of each good page's first table whose name ends in the suffix.
 
     In place of ``html`` come ``pos`` among the table's rows, ``name``, ``stamp`` (the change time

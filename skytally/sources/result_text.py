@@ -86,12 +86,12 @@ def averages_values(averages: DataFrame) -> DataFrame:
     )
 
 
-def read_averages(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
-    """The well-formed lines of averages text files, as one row per location and ``month_pos``.
+def named_averages(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The well-formed averages lines as one row per ``month_pos``, with a column per field.
 
     The text has no labels, so ``fields`` names the values of an inner list in order.
     """
-    averages, _ = parse_averages(spark.read.schema("line string").text(path))
+    averages, _ = parse_averages(lines)
     months = averages.select("*", F.posexplode("months").alias("month_pos", "values"))
     named = months.withColumns({field: F.get("values", n) for n, field in enumerate(fields)})
     return named.drop("months", "values")

@@ -83,7 +83,7 @@ def request_all(
 
 
 def request_pages(folders: DataFrame, server: Server) -> DataFrame:
-    """Fetch the index page at each folder's ``url``, as a table of listing pages of its ``year``."""
+    """Fetch the index page at each folder's ``url``, as a listing page of its ``year``."""
     return request_all(folders, server).selectExpr(
         "xxhash64(url, year) AS page_id",
         "year",

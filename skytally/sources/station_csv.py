@@ -104,13 +104,16 @@ def read_year_folders(
     return lines.coalesce(tasks).join(refused, "file", "left_anti"), refused
 
 
-def scan_observations(spark: SparkSession, root: str, years: Iterable[int] | None = None) -> DataFrame:
+def scan_observations(
+    spark: SparkSession, root: str, years: Iterable[int] | None = None
+) -> DataFrame:
     """The data rows of the year folders' usable files: ``file_year``, ``file`` and 125 raw cells.
 
     This is the input that the operators expect. Damage is skipped; the jobs quarantine it instead.
     """
     lines, _ = read_year_folders(spark, root, year_folders(root) if years is None else years)
-    return parse_lines(lines).where("kind = 'data'").selectExpr("year AS file_year", "file", *COLUMNS)
+    rows = parse_lines(lines).where("kind = 'data'")
+    return rows.selectExpr("year AS file_year", "file", *COLUMNS)
 
 
 def folder_rejects(screened: DataFrame, refused: DataFrame) -> DataFrame:

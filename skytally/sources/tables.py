@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.layout import COLUMNS
-from skytally.operators.groups import spread
 from skytally.storage import files
 
 SCHEMAS = {
@@ -36,4 +35,4 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     table = read_table(spark, folder, name)
     if files.total_size(f"{folder}/{name}.parquet") > SMALL_TABLE_BYTES:
         return table
-    return spread(table, *table.columns[:2])
+    return table.repartition(spark.sparkContext.defaultParallelism, *table.columns[:2])

@@ -79,12 +79,23 @@ def publish(path: str, write: Callable[[BinaryIO], object]) -> None:
     try:
         with sink:
             write(sink)
-        system.move(draft, inner)
+        _rename(system, draft, inner)
     except BaseException:
         system.delete_file(draft)
         raise
 
 
+def _rename(system: fs.FileSystem, source: str, target: str) -> None:
+    try:
+        system.move(source, target)
+    except OSError:
+        if not all(info.is_file for info in system.get_file_info([source, target])):
+            raise
+        # HDFS doesn't rename onto an existing file, so there the earlier one is kept, hidden.
+        system.move(target, f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.replaced")
+        system.move(source, target)
+
+
 def publish_bytes(path: str, content: bytes) -> None:
     """`publish` a file whose content is at hand."""
     publish(path, lambda sink: sink.write(content))
@@ -96,7 +107,7 @@ def move(source: str, target: str) -> None:
         return
     system, inner = locate(target)
     system.create_dir(posixpath.dirname(inner))
-    system.move(locate(source)[1], inner)
+    _rename(system, locate(source)[1], inner)
 
 
 def total_size(path: str) -> int:

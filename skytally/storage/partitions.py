@@ -12,7 +12,7 @@ _BLOB_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
     holds_files = any(kind == "binary" for _, kind in rows.dtypes)
-    return rows.write.mode("overwrite").options(**(_BLOB_OPTIONS if holds_files else {}))
+    return rows.write.options(**(_BLOB_OPTIONS if holds_files else {}))
 
 
 def replace_partitions(
@@ -29,11 +29,10 @@ def replace_partitions(
     """
     before = {path: files.names(path) for path in (f"{table}/{column}={key}" for key in covered)}
     files.make_folder(table)
-    writer = _writer(rows).format(file_format).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).save(table)
+    _writer(rows).save(table, file_format, "overwrite", column, partitionOverwriteMode="dynamic")
     for folder, earlier in before.items():
         if earlier and files.names(folder) == earlier:
-            _writer(rows.drop(column).limit(0)).save(folder, file_format)
+            _writer(rows.drop(column).limit(0)).save(folder, file_format, "overwrite")
 
 
 def read_back(rows: DataFrame, table: str) -> DataFrame:
@@ -41,10 +40,10 @@ def read_back(rows: DataFrame, table: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(table).selectExpr(*rows.columns)
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write one of a job's tables into its output folder, as a whole, and read it back."""
-    _writer(rows).parquet(f"{folder}/{name}")
-    return read_back(rows, f"{folder}/{name}")
+def write_table(rows: DataFrame, table: str) -> DataFrame:
+    """Write a Parquet table that doesn't exist yet, and read it back."""
+    _writer(rows).parquet(table)
+    return read_back(rows, table)
 
 
 def write_layers(rows: DataFrame, table: str, column: str) -> DataFrame:
@@ -55,7 +54,9 @@ def write_layers(rows: DataFrame, table: str, column: str) -> DataFrame:
 
 def write_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
     """Add one batch to a table and read it back. A replayed batch overwrites its first attempt."""
-    return write_table(rows, table, f"batch={batch_id}")
+    folder = f"{table}/batch={batch_id}"
+    _writer(rows).parquet(folder, "overwrite")
+    return read_back(rows, folder)
 
 
 def read_batches(spark: SparkSession, table: str, columns: str) -> DataFrame:

@@ -44,7 +44,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def written(rows: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as Parquet: later plans know its size and can skip columns."""
-    return write_table(rows, scratch_folder(rows.sparkSession, "written"), "rows")
+    return write_table(rows, scratch_folder(rows.sparkSession, "written") + "/rows")
 
 
 @contextmanager
@@ -54,7 +54,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     The copy is cleared when the block has finished, so nothing lazy may leave the block.
     """
     folder = scratch_folder(rows.sparkSession, "staged")
-    yield write_table(rows, folder, "rows")
+    yield write_table(rows, f"{folder}/rows")
     _clear({folder})
 
 

@@ -26,12 +26,15 @@ class SnapshotTable:
         self.spark = spark
         self.path = path
         self.keep_versions = keep_versions
+        published = files.names(f"{path}/_snapshots")
+        self._version = int(published[-1].removesuffix(".json")) if published else 0
         self._last_use: dict[str, int] = {}
 
     def version(self) -> int:
         """The number of merges that have been published."""
-        published = files.names(f"{self.path}/_snapshots")
-        return int(published[-1].removesuffix(".json")) if published else 0
+        while files.exists(self._snapshot_path(self._version + 1)):
+            self._version += 1
+        return self._version
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at one of its recent versions."""

@@ -1,6 +1,7 @@
 """Watch a landing folder for ZIP archives. Each needs a new name and must be moved in whole."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ def analyze_arrivals(
     """
 
     def write_means(rows: DataFrame, batch_id: int) -> None:
-        write_batch(raw_monthly_temperatures(rows, ["archive"]), f"{output}/monthly_means", batch_id)
+        means = raw_monthly_temperatures(rows, ["archive"])
+        write_batch(means, f"{output}/monthly_means", batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _consume(batch, batch_id, landing, output, [TEMPERATURE], write_means)
@@ -46,7 +48,7 @@ def ingest_and_retire(
     spark: SparkSession,
     landing: str,
     output: str,
-    retired: str,
+    retired: str | Callable[[DataFrame], None],
     quarantined: str,
     archives_per_batch: int | None = None,
     poll_seconds: float | None = None,
@@ -55,7 +57,11 @@ def ingest_and_retire(
 
     Readable archives go to the retired folder and the others to the quarantined one. The moves are
     the last step of their batch, so a restart finishes them, and nothing unconsumed is touched.
+
+    To delete readable archives instead of keeping them, pass your own function as ``retired``. It
+    gets their ``path`` once their rows are safe, and may get one again after a restart.
     """
+    retire = retired if callable(retired) else partial(_move_to, retired)
 
     def write_rows(rows: DataFrame, batch_id: int) -> None:
         typed = typed_observations(rows, "archive", "member")
@@ -63,12 +69,16 @@ def ingest_and_retire(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         consumed = _consume(batch, batch_id, landing, output, STORED_CELLS, write_rows)
-        folder = F.when(F.col("readable"), retired).otherwise(quarantined)
-        move_files(consumed.distinct().withColumn("target", F.concat_ws("/", folder, "archive")))
+        _move_to(quarantined, consumed.where("NOT readable"))
+        retire(consumed.where("readable").distinct())
 
     return start(_arrivals(spark, landing, archives_per_batch), handle, output, poll_seconds)
 
 
+def _move_to(folder: str, archives: DataFrame) -> None:
+    move_files(archives.withColumn("target", F.concat_ws("/", F.lit(folder), "archive")))
+
+
 def _arrivals(spark: SparkSession, landing: str, archives_per_batch: int | None) -> DataFrame:
     """The names of new archives. Their bytes are read later, by the tasks that unpack them."""
     feed = file_feed(spark, _FILE_SCHEMA, archives_per_batch).option("pathGlobFilter", "*.zip")
@@ -99,6 +109,7 @@ def _consume(
         catalog = write_batch(catalog_archives(archives), f"{output}/catalog", batch_id)
         with staged(screen_lines(member_lines(catalog, "archive"), cells)) as screened:
             write(accepted(screened), batch_id)
-            write_batch(archive_rejects(catalog, screened, "archive"), f"{output}/quarantine", batch_id)
+            rejects = archive_rejects(catalog, screened, "archive")
+            write_batch(rejects, f"{output}/quarantine", batch_id)
         files.publish_bytes(f"{receipt}/_CONSUMED", b"")
     return spark.read.schema("archive string, path string, readable boolean").parquet(receipt)

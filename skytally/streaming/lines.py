@@ -13,8 +13,10 @@ from skytally.streaming.feeds import start
 LINE = ["file_id", "line_no"]
 
 
-def ingest_lines(lines: DataFrame, output: str, poll_seconds: float | None = None) -> StreamingQuery:
-    """Add timed rows to ``<output>/observations`` and rejects to ``<output>/quarantine``, once each.
+def ingest_lines(
+    lines: DataFrame, output: str, poll_seconds: float | None = None
+) -> StreamingQuery:
+    """Add each line once to ``<output>/observations``, or if rejected to ``<output>/quarantine``.
 
     A repeat may come at any later time, and a state store with every line ever seen would not fit.
     So the outputs are the memory: a batch is checked against their two key columns, and Parquet

@@ -4,6 +4,8 @@ Where state is small (a row per station, or per location and month) Spark's stat
 and the changed rows are upserted. Where it grows by the day, the output table is the state.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +22,7 @@ from skytally.streaming.feeds import STREAM, start
 
 INPUT_COLUMNS = (*IDENTITY, TEMPERATURE, WIND_SPEED, "received_at")
 STATION_BUCKETS = 8
+OPEN_HOURS = 72
 
 
 def _station_bucket() -> Column:
@@ -40,7 +43,7 @@ def _merge_into(
 def track_monthly_means(
     observations: DataFrame, output: str, poll_seconds: float | None = None
 ) -> StreamingQuery:
-    """Keep the mean temperature and wind speed per location and month. Late rows amend old months."""
+    """Keep mean temperature and wind speed per location and month. Late rows amend old months."""
     monthly = by_month(
         timed_rows(observations, "received_at"),
         LOCATION,
@@ -58,7 +61,7 @@ def track_monthly_means(
 def track_heatmap(
     observations: DataFrame, output: str, poll_seconds: float | None = None
 ) -> StreamingQuery:
-    """Keep a temperature map per year. A year with a changed point is recoloured and published whole."""
+    """Keep a temperature map per year. A changed year is recoloured and published whole."""
     day = day_of("obs_time")
     months = [f"avg(IF(month_in_year = {month}, temperature, NULL))" for month in range(1, 13)]
     points = (
@@ -66,7 +69,9 @@ def track_heatmap(
         .withColumn("month_in_year", F.month(day))
         .groupBy(F.year(day).alias("year"), *LOCATION)
         .agg(F.expr(f"array_compact(array({', '.join(months)})) AS means"))
-        .withColumn("value", F.expr("try_divide(aggregate(means, 0D, (a, b) -> a + b), size(means))"))
+        .withColumn(
+            "value", F.expr("try_divide(aggregate(means, 0D, (a, b) -> a + b), size(means))")
+        )
         .withColumns(map_point())
         .drop("means")
     )
@@ -81,7 +86,7 @@ def track_heatmap(
 def track_latest_conditions(
     observations: DataFrame, output: str, poll_seconds: float | None = None
 ) -> StreamingQuery:
-    """Keep each station's most recent temperature. A correction displaces it; an older time never."""
+    """Keep each station's latest temperature. A correction displaces it; an older time never."""
     latest = F.max(F.struct("obs_time", "received_at", "temperature", *LOCATION))
     current = (
         temperature_rows(observations, "received_at")
@@ -100,7 +105,7 @@ def track_closed_days(
     observations: DataFrame,
     output: str,
     late_rows: str,
-    open_hours: int = 72,
+    open_hours: int = OPEN_HOURS,
     poll_seconds: float | None = None,
 ) -> StreamingQuery:
     """Keep daily figures per station that no row changes once its day has closed.
@@ -136,8 +141,12 @@ def track_closed_days(
     return start(rows, handle, output, poll_seconds)
 
 
-def daily_figures(days: DataFrame) -> DataFrame:
-    """The table of `track_closed_days` with a mean in place of its running sum."""
+def daily_figures(
+    days: DataFrame, as_of: dt.datetime | None = None, open_hours: int = OPEN_HOURS
+) -> DataFrame:
+    """The figures of `track_closed_days` that are final at a given time; by default all."""
+    if as_of is not None:
+        days = days.where(F.col("day") <= (as_of - dt.timedelta(hours=open_hours)).date())
     return days.withColumn("mean", F.try_divide("total", "n")).drop("total", "n")
 
 
@@ -172,7 +181,8 @@ def track_presence(
         stretches = periods.select("station", "first_seen", "last_seen")
         table.merge(stretches, _station_bucket(), join_stretches, STREAM, batch_id)
 
-    return start(timed_rows(observations).select("station", "obs_time"), handle, output, poll_seconds)
+    signs_of_life = timed_rows(observations).select("station", "obs_time")
+    return start(signs_of_life, handle, output, poll_seconds)
 
 
 def outages(presence: DataFrame) -> DataFrame:

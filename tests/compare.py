@@ -18,7 +18,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_order)
     expected = sorted(expected, key=_order)
     for got, wanted in zip(actual, expected):
-        assert _close(got, wanted), f"{got} instead of {wanted} ({len(actual)}/{len(expected)} rows)"
+        assert _close(got, wanted), f"{got} instead of {wanted}"
     assert len(actual) == len(expected)
 
 

@@ -1,4 +1,4 @@
-"""Builders of small inputs. Every station, address and piece of damage here is made up for tests."""
+"""Builders of small inputs. All stations, addresses and damage here are made up for the tests."""
 
 import datetime as dt
 import io
@@ -113,10 +113,12 @@ ODD_DATES = [
     *("1969-12-31T23:59:59", "1900-02-29T00:00:00", "2023-13-01T00:00:00", "2023-04-31T00:00:00"),
 ]
 ODD_PLACES = [
-    *(("40.5", "-74.0"), ("40.50", "-74.0"), (" 40.5", "-74"), ("40.6", "-74.05"), ("40.7", "-74.1")),
+    *(("40.5", "-74.0"), ("40.50", "-74.0"), (" 40.5", "-74")),
+    *(("40.6", "-74.05"), ("40.7", "-74.1")),
     *(("90", "0"), ("90", "120"), ("89.9", "-60"), ("-90", "180"), ("0", "-0.0"), ("-0", "0")),
     *(("10", "180"), ("10", "-180"), ("10.05", "179.95"), ("10.1", "-179.9"), ("-33.9", "18.6")),
-    *((None, None), ("5", None), (None, "5"), ("", ""), ("99.9", "999"), ("4'0", "7\\4"), ("NaN", "1")),
+    *((None, None), ("5", None), (None, "5"), ("", "")),
+    *(("99.9", "999"), ("4'0", "7\\4"), ("NaN", "1")),
     *(("～", "1"), ("\U0001f321", "1")),
 ]
 
@@ -130,7 +132,9 @@ def awkward_reports(rng: random.Random, spells: int) -> list[dict]:
         time = dt.datetime.fromisoformat(rng.choice(starts)) + dt.timedelta(hours=rng.randrange(48))
         level, spread = rng.choice([(20, 6), (50, 0), (50, 30), (92, 4)])
         for _ in range(30):
-            time += dt.timedelta(minutes=rng.choice([0, 20, 60, 180, 360, 360, 360, 361, 1440, 1441]))
+            time += dt.timedelta(
+                minutes=rng.choice([0, 20, 60, 180, 360, 360, 360, 361, 1440, 1441])
+            )
             row = report(
                 time,
                 level + rng.randint(-spread, spread) if rng.random() < 0.97 else 300,
@@ -147,7 +151,9 @@ def awkward_reports(rng: random.Random, spells: int) -> list[dict]:
                 HourlyPresentWeatherType=rng.choice([None, "-FZ:8 RA:02 |FZRA |"]),
                 MonthlyMeanTemperature=rng.choice([None, "41.5", "40", "41s"]),
                 file_year=time.year,
-                received_at=time.replace(hour=0, minute=0) + dt.timedelta(rng.choice([-1, 1, 3, 90])),
+                received_at=time.replace(hour=0, minute=0) + dt.timedelta(
+                    rng.choice([-1, 1, 3, 90])
+                ),
             )
             if rng.random() < 0.3:
                 row[rng.choice([TEMPERATURE, rng.choice(HOURLY_FIELDS)])] = rng.choice(ODD_CELLS)
@@ -213,14 +219,17 @@ def awkward_tables() -> dict[str, list[dict]]:
     archives = [
         zip_file(*zip(names, contents[:-1]), method=zipfile.ZIP_DEFLATED),
         *(zip_file(*zip(names, rng.sample(contents[:-1], 6)), *extras) for _ in range(5)),
-        *(twice, twice.replace(b"STATION", b"STATIOM", 1), twice[:-30], zip_file(), zip_file(*extras)),
+        *(twice, twice.replace(b"STATION", b"STATIOM", 1), twice[:-30]),
+        *(zip_file(), zip_file(*extras)),
         *(b"", None, b"<html></html>"),
     ]
     averages = [
         *("('40.5', '-74.0', [[20.0, 8.5], [nan, 4.0], [60]])", "('', '', [[1e1], [-.5, +2., 9]])"),
         *("('x', '1', [[np.float32(1.5)], [np.float64(nan), nan]])", "('[[1]]', ', ', [[nan]])"),
-        *(None, "", "('1', '2', [])", "('1', '2', [[]])", "('1', '2', [[1,2]])", "('1', '2', [[1]]"),
-        *("('1', '2', [[NaN]])", "('1', '2', [[inf]])", "('1', '2', [[1e999]])", "('1', '2', [[1]]) "),
+        *(None, "", "('1', '2', [])", "('1', '2', [[]])"),
+        *("('1', '2', [[1,2]])", "('1', '2', [[1]]"),
+        *("('1', '2', [[NaN]])", "('1', '2', [[inf]])"),
+        *("('1', '2', [[1e999]])", "('1', '2', [[1]]) "),
         *("('1\\', '2', [[1]])", "('1', '2', [[ 1]])", "('1', '2', [[np.float16(1)]])"),
         "('3', '4', [" + ", ".join(["[1.5, 2.5]"] * 3000) + "])",
     ]
@@ -229,7 +238,12 @@ def awkward_tables() -> dict[str, list[dict]]:
     return {
         "observations": observations,
         "csv_lines": [
-            {"file_id": n % 3 - 1, "line_no": n + 1, "landed_at": NOON + dt.timedelta(late), "line": line}
+            {
+                "file_id": n % 3 - 1,
+                "line_no": n + 1,
+                "landed_at": NOON + dt.timedelta(late),
+                "line": line,
+            }
             for n, line in enumerate(lines)
             for late in rng.sample(range(9), rng.choice([1, 1, 2]))
         ],

@@ -19,7 +19,7 @@ FILE = csv_file(report("2023-01-01T00:00:00", 10))
 
 
 class ScriptedServer:
-    """Gives the n-th list of answers on the n-th call, or else the last, and records what it is asked."""
+    """Gives one list of answers per call, repeating the last, and records what it is asked."""
 
     def __init__(self, spark, *answers):
         self.tables = [frame(spark, rows, "station_files") for rows in answers]
@@ -41,7 +41,9 @@ def test_loose_html_is_read_like_a_browser_would(spark):
         <tr><th>Name<tr><th><hr><TR class=odd><TD><a title="a>b" href='x'> a&amp;.csv </a><td>noon
         <tr\n><td>\n<b>b</b>.csv</table><table><tr><td>later.csv</td></tr></table>"""
     entries = listings.page_entries(frame(spark, [page(1, FOLDER, [], html=html)], "listing_pages"))
-    assert_same_rows(entries.select("pos", "name", "stamp"), [(2, "a&amp;.csv", "noon"), (3, "b.csv", "")])
+    assert_same_rows(
+        entries.select("pos", "name", "stamp"), [(2, "a&amp;.csv", "noon"), (3, "b.csv", "")]
+    )
 
 
 def test_each_year_gets_ten_draws_from_its_files(spark, tables):
@@ -49,7 +51,8 @@ def test_each_year_gets_ten_draws_from_its_files(spark, tables):
     years = by_hand.grouped(files, lambda it: it["year"])
     draws = queries.sample_files(spark, tables).collect()
     assert_same_rows(
-        [row[:3] for row in draws], [(year, n, len(years[year])) for year in years for n in range(10)]
+        [row[:3] for row in draws],
+        [(year, n, len(years[year])) for year in years for n in range(10)],
     )
     assert all(row.url in [it["url"] for it in years[row.year]] for row in draws)
 
@@ -61,7 +64,11 @@ def test_each_folder_gets_ten_draws_and_packs_those_that_were_fetched(spark, tab
     draws = queries.acquire_archives(spark, tables).collect()
     assert_same_rows(
         [row[:4] for row in draws],
-        [(url, n, found[0].page_id, len(found)) for url, found in folders.items() for n in range(10)],
+        [
+            (url, n, found[0].page_id, len(found))
+            for url, found in folders.items()
+            for n in range(10)
+        ],
     )
     for row in draws:
         assert row.name in [it.name for it in folders[row.folder_url]]
@@ -110,7 +117,9 @@ def test_repacking_repeats_bytes_and_sets_only_its_own_stale_archives_aside(spar
 
 def test_yearly_maps_fetch_only_for_missing_or_outdated_archives(spark, tmp_path):
     names = [f"{n}.csv" for n in range(8)]
-    contents = [csv_file(report("2023-01-01T00:00:00", n, at=(n, n))) for n in range(6)] + [b"<html>"]
+    contents = [
+        csv_file(report("2023-01-01T00:00:00", n, at=(n, n))) for n in range(6)
+    ] + [b"<html>"]
     answers = [answer(FOLDER + name, content) for name, content in zip(names, contents)]
 
     def run(stamp):
@@ -138,7 +147,9 @@ def test_a_large_archive_is_read_in_place_and_in_slices(spark, tmp_path, monkeyp
     write_files(tmp_path, {"whole.zip": whole, "headless.zip": whole[9000:]})
     paths = spark.createDataFrame([(str(path),) for path in tmp_path.iterdir()], "path string")
     catalog = archives.catalog_archives(paths, slice_bytes=2 * len(text))
-    assert_same_rows(catalog.select("readable", "slice"), [(False, None)] + [(True, 0), (True, 1)] * 2)
+    assert_same_rows(
+        catalog.select("readable", "slice"), [(False, None)] + [(True, 0), (True, 1)] * 2
+    )
     lines = archives.member_lines(catalog).where("line != ''").select("line")
     assert_same_rows(lines, [(line,) for line in text.decode().splitlines()] * 4)
 

@@ -41,7 +41,9 @@ def test_daily_analysis_runs(spark, tables):
     archives = by_hand.table(tables, "weather_archives")
     for day, landed in by_hand.grouped(archives, lambda it: it["landed_at"].date()).items():
         contents = [archive["content"] for archive in landed]
-        means = [it for content in contents for it in by_hand.monthly(by_hand.archive_rows(content))]
+        means = [
+            it for content in contents for it in by_hand.monthly(by_hand.archive_rows(content))
+        ]
         unreadable = sum(by_hand.entries(content) is None for content in contents)
         members = sum(len(by_hand.usable_members(content)) for content in contents)
         counts = len(landed), unreadable, members, sum(it[3] for it in means), len(means)

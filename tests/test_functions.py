@@ -72,7 +72,9 @@ def test_times(spark):
 def test_times_with_any_two_characters_changed(spark):
     texts = {"2023-01-05T01:02:03"}
     for _ in range(2):
-        texts = {it[:n] + new + it[n + 1 :] for it in texts for n in range(19) for new in "09+-:. TZ"}
+        texts = {
+            it[:n] + new + it[n + 1 :] for it in texts for n in range(19) for new in "09+-:. TZ"
+        }
     texts = sorted(texts)
     assert evaluate(spark, times.parse_time, texts) == [by_hand.time(text) for text in texts]
 
@@ -133,7 +135,9 @@ def test_averages_text_loses_no_precision(spark, values):
 
 
 def test_stored_names_are_flat_distinct_and_keep_their_suffix(spark):
-    urls = ["../../a.csv", "_a.csv", "a b.csv", "a_b.csv", "x" * 999 + ".csv", "y" + "x" * 999 + ".csv"]
+    urls = [
+        "../../a.csv", "_a.csv", "a b.csv", "a_b.csv", "x" * 999 + ".csv", "y" + "x" * 999 + ".csv"
+    ]
     names = evaluate(spark, stored_name, urls)
     assert len(set(names)) == len(urls)
     assert all(name[0].isalnum() and name.endswith(".csv") and "/" not in name for name in names)

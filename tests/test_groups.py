@@ -57,7 +57,10 @@ def test_draws_are_uniform_independent_and_repeatable(spark):
     items = spark.range(5).selectExpr("1 AS key", "concat(id, '.csv') AS name")
 
     def draw(rows, seed):
-        return [it[3] for it in sorted(rows_of(draw_with_replacement(rows, ["key"], "name", 5000, seed)))]
+        return [
+            it[3]
+            for it in sorted(rows_of(draw_with_replacement(rows, ["key"], "name", 5000, seed)))
+        ]
 
     draws = draw(items, 1)
     assert all(880 < count < 1120 for count in Counter(draws).values())
@@ -67,7 +70,9 @@ def test_draws_are_uniform_independent_and_repeatable(spark):
 
 def test_runs_are_joined_across_any_number_of_weeks(spark):
     rng = random.Random(1)
-    values = [it for _ in range(60) for it in [rng.choice([None, 1, 2])] * rng.choice([1, 1, 2, 90])]
+    values = [
+        it for _ in range(60) for it in [rng.choice([None, 1, 2])] * rng.choice([1, 1, 2, 90])
+    ]
     points = [("s", NOON + dt.timedelta(hours=9 * n), value) for n, value in enumerate(values)]
     runs = [list(run) for _, run in groupby(points, key=lambda point: point[2])]
     expected = [

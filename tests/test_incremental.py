@@ -40,7 +40,9 @@ def test_a_correction_wins_even_when_it_is_flagged_and_applied_first(spark, tabl
     correction = report("2023-1-5T1:0:0", "45s", REPORT_TYPE="FM-15 ", received_at=LATER)
     batches = [[correction], [original, report("someday")]]
     for batch_id in (0, 1, 1):
-        incremental.upsert_reports(frame(spark, batches[batch_id]), table, f"{tmp_path}/bad", batch_id)
+        incremental.upsert_reports(
+            frame(spark, batches[batch_id]), table, f"{tmp_path}/bad", batch_id
+        )
     time = dt.datetime(2023, 1, 5, 1)
     assert_same_rows(table.read(), [("A", time, "FM-15", LATER, NOON, "45s", None)])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/bad").select("date_text"), [("someday",)])

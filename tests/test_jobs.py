@@ -61,7 +61,9 @@ def test_readings_export(spark, root, tmp_path):
 def test_averages_export_and_a_rerun_that_empties_one_year(spark, root, tmp_path):
     write_files(root, {"2023/q.csv": csv_file(report("2023-01-01T00:00:00", 1, at=("4'0", "1")))})
     exports.export_averages(spark, str(root), str(tmp_path))
-    assert text_lines(tmp_path / "averages/year=2023") == ["('40.5', '-74.0', [[10.0], [nan], [60.0]])"]
+    assert text_lines(tmp_path / "averages/year=2023") == [
+        "('40.5', '-74.0', [[10.0], [nan], [60.0]])"
+    ]
     assert reasons(spark, tmp_path / "averages_quarantine") == [
         *("bad_header", "bad_header", "bad_location", "bad_time", "malformed")
     ]
@@ -138,10 +140,14 @@ def test_analysis_outputs_are_replaced_per_archive_and_only_by_a_complete_run(
     )
     assert_same_rows(
         read("quarantine", "reason"),
-        [("a.zip", it) for it in ("bad_header", "bad_time", "malformed")] + [("c.zip", "unreadable")],
+        [("a.zip", it) for it in ("bad_header", "bad_time", "malformed")] + [
+            ("c.zip", "unreadable")
+        ],
     )
 
-    second = write_files(tmp_path / "2", {"a.zip": zip_file(), "c.zip": zip_file(("1.csv", clean(9)))})
+    second = write_files(
+        tmp_path / "2", {"a.zip": zip_file(), "c.zip": zip_file(("1.csv", clean(9)))}
+    )
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr("skytally.storage.files.publish_bytes", failing)
         analysis.analyze_archives(spark, second, output)
@@ -159,7 +165,9 @@ def test_daily_runs_isolate_a_bad_day_and_resume_without_repeating(spark, tmp_pa
     output = f"{tmp_path}/out"
     write_files(tmp_path, {f"{n}.zip": zip_file(("a.csv", clean(n))) for n in (0, 2)})
 
-    assert daily.run_days(archives, output, days[1] + dt.timedelta(1), days[2] - dt.timedelta(1)).isEmpty()
+    assert daily.run_days(
+        archives, output, days[1] + dt.timedelta(1), days[2] - dt.timedelta(1)
+    ).isEmpty()
     assert not list(tmp_path.glob("out/**/*.parquet"))
     with pytest.raises(ExceptionGroup) as failure:
         daily.run_days(archives, output)

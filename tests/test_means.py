@@ -1,5 +1,6 @@
 """Means, layers and tiles on a few rows whose results are worked out by hand."""
 
+import json
 import zlib
 
 import numpy as np
@@ -51,7 +52,11 @@ def test_a_map_weighs_months_equally_and_leaves_missing_points_uncoloured(monthl
     layer = heatmaps.heatmap(monthly, ["temperature"])
     assert_same_rows(
         layer.select("lat", "x", "value", "scaled", "color_index"),
-        [("40.5", -74.0, 40.0, 1.0, 255), ("40.50", -74.0, 2.0, 0.0, 0), ("61.2", -150.0, *[None] * 3)],
+        [
+            ("40.5", -74.0, 40.0, 1.0, 255),
+            ("40.50", -74.0, 2.0, 0.0, 0),
+            ("61.2", -150.0, *[None] * 3),
+        ],
     )
 
 
@@ -84,10 +89,11 @@ def decode(png: bytes) -> np.ndarray:
 def test_tiles_blend_overlapping_markers_and_wrap_at_the_date_line(spark, tmp_path):
     points = [(0.0, 0.0, 0), (0.0, 0.0, 254), (180.0, 90.0, 255), (9.0, 9.0, None), (999.0, 0.0, 7)]
     layer = spark.createDataFrame(points, "x double, y double, color_index int").selectExpr(
-        "*", "'../f' AS field", "0D AS lo", "1D AS hi"
+        "*", "'../f' AS field", "'Map' AS title", "0D AS lo", "1D AS hi"
     )
     publish_tiles(layer, ["field"], str(tmp_path), zooms=[0])
-    image = decode((tmp_path / "images/field=..%2Ff/0/0/0.png").read_bytes())
+    assert json.loads((tmp_path / "field=..%2Ff/legend.json").read_text())["title"] == "Map"
+    image = decode((tmp_path / "field=..%2Ff/0/0/0.png").read_bytes())
     assert list(image[128, 128]) == list(tiles.palette()[127])
     assert list(image[0, 0]) == list(image[0, 255]) == [0xFD, 0xE7, 0x25, 0xFF]
     assert np.count_nonzero(image[..., 3]) == 37 + 22

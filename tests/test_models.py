@@ -53,7 +53,9 @@ def test_quantiles_keep_their_rank_error(spark, tables, readings):
 
 def test_quantiles_of_values_that_hardly_repeat(spark):
     values = np.array([n**1.5 if n % 3 else 5e5 for n in range(30_000)])
-    rows = spark.createDataFrame([(NOON, str(it)) for it in values], "obs_time timestamp_ntz, f string")
+    rows = spark.createDataFrame(
+        [(NOON, str(it)) for it in values], "obs_time timestamp_ntz, f string"
+    )
     for it in field_quantiles(rows, ["f"], range(1, 100), accuracy=200).collect():
         assert (values < it.value).mean() <= it.percent / 100 + 1 / 200
         assert (values <= it.value).mean() >= it.percent / 100
@@ -93,12 +95,16 @@ def test_gap_adjustment_equals_twenty_plain_sweeps(spark, tables):
             effect = (means - level).groupby(cell["month"]).transform("mean")
         adjusted = level + effect.groupby(cell["month"]).first().mean()
         for place, rows in cell.groupby(["lat", "lon"]):
-            expected.append((*place, len(rows), rows["temperature"].mean(), adjusted[rows.index[0]]))
+            expected.append(
+                (*place, len(rows), rows["temperature"].mean(), adjusted[rows.index[0]])
+            )
     assert_same_rows(estimates.gap_adjusted_location_means(spark, tables), expected)
 
 
 def test_a_clean_cycle_is_recovered_and_thin_records_are_left_out(spark):
-    curve = {it: 50 + 2 * n / 12 + 15 * math.cos(math.pi * n / 6 + 1) for n, it in enumerate(MONTHS)}
+    curve = {
+        it: 50 + 2 * n / 12 + 15 * math.cos(math.pi * n / 6 + 1) for n, it in enumerate(MONTHS)
+    }
     rows = [(1, 1, month, curve[month]) for month in MONTHS[5:23]]
     rows += [(2, 2, month, 1) for month in MONTHS[:17]]
     rows += [(3, 3, f"{year}-0{month}", 1) for year in range(2015, 2024) for month in range(1, 6)]
@@ -154,16 +160,22 @@ def test_places_are_predicted_without_their_own_temperatures(spark, typical):
     assert rms(found["predicted"] - found["temperature"]) < 0.5 * found["temperature"].std()
     lat = found["lat"].mode()[0]
     changed = with_temperature(read_observations(spark, typical), f"LATITUDE = '{lat}'")
-    both = found.merge(predictions.predict_locations(changed).toPandas(), on=["lat", "lon", "month"])
+    both = found.merge(
+        predictions.predict_locations(changed).toPandas(), on=["lat", "lon", "month"]
+    )
     unmoved = np.isclose(both["predicted_x"], both["predicted_y"])
     assert unmoved[both["lat"] == lat].all() and not unmoved.all()
 
 
 def test_forecasts_beat_persistence_and_are_blind_to_the_future(spark, typical):
     found = estimates.forecast_next_day(spark, typical).toPandas()
-    assert rms(found["predicted"] - found["temperature"]) < rms(found["previous"] - found["temperature"])
+    assert rms(found["predicted"] - found["temperature"]) < rms(
+        found["previous"] - found["temperature"]
+    )
     day = sorted(found["day"])[len(found) // 2]
-    changed = with_temperature(read_observations(spark, typical), f"try_cast(DATE AS date) >= '{day}'")
+    changed = with_temperature(
+        read_observations(spark, typical), f"try_cast(DATE AS date) >= '{day}'"
+    )
     again = predictions.forecast_next_day(timed_rows(changed)).toPandas()
     both = found[found["day"] <= day].merge(again, on=["lat", "lon", "day"])
     np.testing.assert_allclose(both["predicted_x"], both["predicted_y"])
@@ -171,7 +183,11 @@ def test_forecasts_beat_persistence_and_are_blind_to_the_future(spark, typical):
 
 @pytest.mark.parametrize(
     "query",
-    [estimates.impute_temperatures, estimates.predict_unmeasured_locations, estimates.forecast_next_day],
+    [
+        estimates.impute_temperatures,
+        estimates.predict_unmeasured_locations,
+        estimates.forecast_next_day,
+    ],
 )
 def test_predictions_for_odd_rows_are_finite(spark, awkward, query):
     predicted = query(spark, awkward).toPandas()["predicted"]
@@ -183,7 +199,9 @@ def test_models_with_one_example_or_none(spark, can_learn):
     inputs = {"HourlyDewPointTemperature": "1e300", "HourlyRelativeHumidity": "0"}
     rows = [report(f"2023-01-0{day}T00:00:00", 50, **inputs) for day in (1, 2)]
     if can_learn:
-        rows += [report(f"2022-01-0{day}T00:00:00", 40, at=("40.50", "-74"), **inputs) for day in (1, 2)]
+        rows += [
+            report(f"2022-01-0{day}T00:00:00", 40, at=("40.50", "-74"), **inputs) for day in (1, 2)
+        ]
     observations = frame(spark, rows)
     for model in (predictions.impute_temperatures, predictions.predict_locations):
         assert {row.predicted is not None for row in model(observations).collect()} == {can_learn}
@@ -212,7 +230,9 @@ def test_planted_shifts_are_found_and_shared_weather_is_not_blamed(spark):
     rng = random.Random(5)
     weather = [50 + 20 * math.sin(n / 2) + rng.gauss(0, 4) + 9 * (n >= 18) for n in range(36)]
     shifts = {"0": {12: 4}, "1": {8: -5, 27: -4}, "alone": {12: 9}}
-    places = {str(n): (30 + n / 10, 179.5 if n % 2 else -179.5) for n in range(9)} | {"alone": (0, 0)}
+    places = {
+        str(n): (30 + n / 10, 179.5 if n % 2 else -179.5) for n in range(9)
+    } | {"alone": (0, 0)}
     rows = [
         report(dt.datetime.fromisoformat(f"{month}-15"), value, at=place, station=station)
         for station, place in places.items()

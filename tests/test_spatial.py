@@ -39,7 +39,8 @@ def crowded(tmp_path_factory) -> str:
             for _ in range(size)
         ]
 
-    city, rooftop, world = cloud(150, 48, 2, 0.02), cloud(20, 48, 2, 0.00003), cloud(40, -85, -85, 170)
+    city, rooftop = cloud(150, 48, 2, 0.02), cloud(20, 48, 2, 0.00003)
+    world = cloud(40, -85, -85, 170)
     spellings = [("10." + "0" * n, "20") for n in range(12)]
     poles = [(lat, lon) for lat in (90, 89.95, -89.9) for lon in range(-180, 181, 60)]
     chain_over_date_line = [(-20, (359 + n * 0.14) % 360 - 180) for n in range(25)]
@@ -106,7 +107,9 @@ def test_the_middle_of_a_saddle_decides_which_corners_are_cut_off(spark, level,
 
 def test_isotherms_lie_on_their_level_of_the_surface(spark, typical):
     points = on_map(read_monthly(spark, typical)).withColumnRenamed("temperature", "value")
-    surface = {tuple(row[:3]): row.value for row in interpolate_surface(points, ["month"]).collect()}
+    surface = {
+        tuple(row[:3]): row.value for row in interpolate_surface(points, ["month"]).collect()
+    }
     vertices = spatial.isotherm_lines(spark, typical).collect()
     assert len(vertices) > 100
     for vertex in vertices:

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from skytally.storage import files, scratch
@@ -26,6 +27,20 @@ def test_a_failed_write_leaves_the_earlier_file(tmp_path):
     assert [(path.name, path.read_bytes()) for path in tmp_path.iterdir()] == [("a.gz", b"whole")]
 
 
+def test_a_file_is_replaced_where_renaming_never_overwrites(tmp_path, monkeypatch):
+    class Strict(fs.LocalFileSystem):
+        def move(self, source, target):
+            if self.get_file_info(target).is_file:
+                raise OSError("the target exists")
+            super().move(source, target)
+
+    monkeypatch.setitem(files._remote_roots, "hdfs://name:8020/", (Strict(), str(tmp_path)))
+    for content in (b"first", b"second"):
+        files.publish_bytes("hdfs://name:8020/data/a.zip", content)
+    assert files.names("hdfs://name:8020/data") == ["a.zip"]
+    assert (tmp_path / "data/a.zip").read_bytes() == b"second"
+
+
 def test_a_failed_merge_leaves_the_earlier_version(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     upsert(table, [(0, None, 1), (1, "a", 1)])

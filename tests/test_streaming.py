@@ -61,7 +61,9 @@ def test_an_earlier_extreme_leaves_no_trace_on_the_colour_scale(deliver):
 
 def test_only_a_correction_or_a_later_time_changes_the_latest_conditions(deliver):
     deliver(observations.track_latest_conditions, [report(day(0), 9, station=it) for it in "AB"])
-    late = [report(day(-1), 1, received_at=day(5)), report(day(0), 2, station="B", received_at=day(5))]
+    late = [
+        report(day(-1), 1, received_at=day(5)), report(day(0), 2, station="B", received_at=day(5))
+    ]
     table = deliver(observations.track_latest_conditions, late)
     assert_same_rows(table.read().select("station", "temperature"), [("A", 9.0), ("B", 2.0)])
 
@@ -71,7 +73,9 @@ def test_rows_for_a_closed_day_are_set_aside(spark, deliver, tmp_path):
     first = [report(day(0), 10), report(day(0), 99, received_at=closes)]
     deliver(observations.track_closed_days, first, late)
     second = [report(day(0), 20, received_at=closes - dt.timedelta(microseconds=1))]
-    figures = observations.daily_figures(deliver(observations.track_closed_days, second, late).read())
+    days = deliver(observations.track_closed_days, second, late).read()
+    assert observations.daily_figures(days, as_of=closes - dt.timedelta(seconds=1)).isEmpty()
+    figures = observations.daily_figures(days, as_of=closes)
     assert_same_rows(figures, [("A", NOON.date(), 2, 1, 10.0, 20.0, 15.0)])
     assert_same_rows(spark.read.parquet(late).select("temperature"), [(99.0,)])
 
@@ -91,7 +95,9 @@ def test_a_line_is_written_once_however_often_it_comes(spark, deliver, tmp_path)
     for numbers in ([1, 1, 2], [1, 2, 3]):
         rows = [{"file_id": 7, "line_no": n, "line": texts[n]} for n in numbers]
         deliver(ingest_lines, rows, name="csv_lines")
-    stored, rejects = (spark.read.parquet(f"{tmp_path}/out/{it}") for it in ("observations", "quarantine"))
+    stored, rejects = (
+        spark.read.parquet(f"{tmp_path}/out/{it}") for it in ("observations", "quarantine")
+    )
     assert_same_rows(stored.select("line_no"), [(1,), (3,)])
     assert_same_rows(rejects.select("line", "reason"), [('"cut off', "malformed")])
 
@@ -135,6 +141,20 @@ def test_a_restart_finishes_an_interrupted_cleanup(spark, tmp_path, monkeypatch)
     archives.ingest_and_retire(spark, *folders).awaitTermination()
 
     landing, _, retired, quarantined = map(files.names, folders)
-    assert (landing, retired, quarantined) == (["notes.txt"], ["a.zip", "b.zip"], ["c.zip", "d.zip"])
+    assert (landing, retired, quarantined) == (
+        ["notes.txt"], ["a.zip", "b.zip"], ["c.zip", "d.zip"]
+    )
     stored = spark.read.parquet(f"{tmp_path}/out/observations")
     assert_same_rows(stored.select("archive"), [("a.zip",), ("b.zip",)])
+
+
+def test_the_caller_may_delete_archives_once_their_rows_are_safe(spark, tmp_path):
+    def delete(consumed):
+        assert spark.read.parquet(f"{tmp_path}/out/observations").count() == 1
+        for row in consumed.collect():
+            os.unlink(row.path)
+
+    landing = write_files(tmp_path / "in", {"a.zip": archive(1), "b.zip": b"junk"})
+    bad = f"{tmp_path}/bad"
+    archives.ingest_and_retire(spark, landing, f"{tmp_path}/out", delete, bad).awaitTermination()
+    assert (files.names(landing), files.names(bad)) == ([], ["b.zip"])
