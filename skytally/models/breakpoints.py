@@ -2,18 +2,23 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.cells import TOLERANCE
+from skytally.functions.cells import TOLERANCE, clamp
 from skytally.layout import LOCATION
 from skytally.models.levels import fit_levels, region_number
+from skytally.operators.groups import broadcast_if_small, with_group_totals
 from skytally.operators.heatmaps import on_map
-from skytally.operators.means import monthly_temperatures
-from skytally.storage.scratch import checkpointed
+from skytally.operators.means import by_month
+from skytally.operators.series import by_hour
+from skytally.storage.scratch import checkpointed, written
 
-TILE_DEGREES = 5
-MIN_NEIGHBOURS = 2
+TILE_DEGREES = 2.5
+# One hour's difference counts for at most this much, so that spikes don't pass for shifts.
+MAX_DIFFERENCE = 15.0
+# A break shows in each of two or more neighbours at no more than half its size.
+ECHO_SHARE = 0.6
 
 
 def homogenize(
@@ -24,71 +29,88 @@ def homogenize(
     One row per station and month: ``temperature``; ``n_neighbours`` and the ``difference`` from
     them; ``shift``, set in the first month after a break; and ``adjusted``. A break needs
     ``min_months`` compared months on both sides, ``min_shift`` degrees and a t statistic of
-    ``min_score``. Stations with too few neighbours stay as they are.
+    ``min_score``.
+
+    Stations report in spells, so they are compared hour by hour, under the same weather. A break
+    also echoes in the neighbours' differences. The search therefore runs twice, the second time
+    without each region's main suspects as neighbours. A lone pair of stations stays as it is.
     """
 
     @F.pandas_udf("array<double>")
     def offsets(differences: pd.Series) -> pd.Series:
         return differences.map(lambda it: _offsets(it, min_months, min_shift, min_score))
 
-    stays = checkpointed(monthly_temperatures(rows, ["station", *LOCATION]))
-    monthly = stays.groupBy("station", "month").agg(
-        F.expr("sum(temperature * n) / sum(n)").alias("temperature")
-    )
-    homes = (
-        on_map(stays.groupBy("station", *LOCATION).agg(F.sum("n").alias("n")))
-        .groupBy("station")
-        .agg(F.max(F.struct("n", "x", "y")).alias("home"))
-        .select("station", "home.x", "home.y")
-    )
-    compared = monthly.join(_differences(monthly, homes), ["station", "month"], "left")
-    month = F.struct("month", "temperature", "n_neighbours", "difference")
-    return (
-        compared.fillna(0, "n_neighbours")
-        .groupBy("station")
-        .agg(F.sort_array(F.collect_list(month)).alias("months"))
-        .withColumn("offsets", offsets("months.difference"))
-        .select("station", "offsets", F.posexplode("months").alias("pos", "entry"))
-        .selectExpr(
-            "station",
-            "entry.*",
-            "nullif(offsets[pos] - get(offsets, pos - 1), 0) AS shift",
-            "entry.temperature - offsets[pos] AS adjusted",
+    def search(members: DataFrame) -> DataFrame:
+        month = F.struct("month", "temperature", "n_neighbours", "difference")
+        return (
+            monthly.join(_differences(hourly, members), ["station", "month"], "left")
+            .fillna(0, "n_neighbours")
+            .groupBy("station")
+            .agg(F.sort_array(F.collect_list(month)).alias("months"))
+            .withColumn("offsets", offsets("months.difference"))
+            .select("station", "offsets", F.posexplode("months").alias("pos", "entry"))
+            .selectExpr(
+                "station",
+                "entry.*",
+                "nullif(offsets[pos] - get(offsets, pos - 1), 0) AS shift",
+                "entry.temperature - offsets[pos] AS adjusted",
+            )
         )
-    )
+
+    sums = F.sum("temperature").alias("total"), F.count("temperature").alias("n")
+    hourly = written(by_hour(rows, ["station", *LOCATION], *sums).where("n > 0"))
+    mean = F.expr("sum(total) / sum(n) AS temperature")
+    monthly = checkpointed(by_month(hourly, ["station"], mean, time="hour_start"))
+    members = checkpointed(_region_members(hourly, monthly))
+
+    shifts = search(members.withColumn("trusted", F.lit(True)))
+    sizes = shifts.groupBy("station").agg(F.expr("coalesce(max(abs(shift)), 0) AS size"))
+    sized = checkpointed(members.join(sizes, "station"))
+    ranked = with_group_totals(sized, ["region"], ["station"], worst=(F.max("size"), F.max))
+    trusted = F.col("size") <= ECHO_SHARE * F.col("worst")
+    return search(ranked.select(*members.columns, trusted.alias("trusted")))
 
 
-def _differences(monthly: DataFrame, homes: DataFrame) -> DataFrame:
-    """A station's departure from its own level, minus the median departure of its region.
+def _region_members(hourly: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Each station's four regions, with its ``level`` there and whether the region is its ``own``.
 
-    Regions are two by two tiles and overlap. A station serves as a neighbour in four of them and
-    is judged in the one it is most central to. All neighbours count, yet no pairs are formed, and
-    the median keeps one station's break out of the others' differences.
+    Regions are two by two tiles and overlap. A station is placed where it reported most, serves
+    as a neighbour in all four regions around it, and is judged in the one it is most central to.
     """
-    x, y = F.col("x") / TILE_DEGREES, F.col("y") / TILE_DEGREES
-    columns = F.lit(360 // TILE_DEGREES)
-    *regions, own = (
+    stays = on_map(hourly.groupBy("station", *LOCATION).agg(F.sum("n").alias("n")))
+    homes = stays.groupBy("station").agg(F.max(F.struct("n", "x", "y")).alias("home"))
+    x, y = F.col("home.x") / TILE_DEGREES, F.col("home.y") / TILE_DEGREES
+    columns = F.lit(round(360 / TILE_DEGREES))
+    *regions, central = (
         region_number(F.floor(y - south), F.pmod(F.floor(x - west), columns))
         for west, south in ((0, 0), (0, 1), (1, 0), (1, 1), (0.5, 0.5))
     )
-    memberships = homes.select(
-        "station", own.alias("own"), F.explode(F.array(*regions)).alias("region")
+    members = homes.withColumn("region", F.explode(F.array(*regions))).select(
+        "station", "region", (F.col("region") == central).alias("own")
     )
-    regional = checkpointed(monthly.join(memberships, "station"))
-    levels = checkpointed(fit_levels(regional, ["station"]))
-    departures = regional.join(levels, ["region", "station"]).withColumn(
-        "departure", F.col("temperature") - F.col("adjusted")
-    )
-    # The sketch gives the lower median, and on the negated values the upper one.
-    median = "(percentile_approx(departure, 0.5) - percentile_approx(-departure, 0.5)) / 2"
-    usual = departures.groupBy("region", "month").agg(
-        (F.count("*") - 1).alias("n_neighbours"), F.expr(median).alias("usual")
+    levels = fit_levels(checkpointed(monthly.join(members, "station")), ["station", "own"])
+    return levels.selectExpr("station", "region", "own", "adjusted AS level")
+
+
+def _differences(hourly: DataFrame, members: DataFrame) -> DataFrame:
+    """Per month, how much further from its level a station was than its trusted neighbours.
+
+    Their mean is the region's total less the station's own part, so all neighbours count and yet
+    no pairs are formed.
+    """
+    same_hour = Window.partitionBy("region", "hour_start")
+    weight, departure = F.expr("IF(trusted, 1, 0)"), F.expr("total / n - level")
+    n_others = F.sum(weight).over(same_hour) - weight
+    others = F.try_divide(F.sum(weight * departure).over(same_hour) - weight * departure, n_others)
+    compared = hourly.join(broadcast_if_small(members), "station").withColumns(
+        {"n_others": n_others, "difference": departure - others}
     )
-    difference = F.when(F.col("n_neighbours") >= MIN_NEIGHBOURS, F.expr("departure - usual"))
-    return (
-        departures.where("region = own")
-        .join(usual, ["region", "month"])
-        .select("station", "month", "n_neighbours", difference.alias("difference"))
+    return by_month(
+        compared.where("own AND n_others > 0"),
+        ["station"],
+        F.max("n_others").alias("n_neighbours"),
+        F.avg(clamp("difference", -MAX_DIFFERENCE, MAX_DIFFERENCE)).alias("difference"),
+        time="hour_start",
     )
 
 

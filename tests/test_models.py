@@ -13,7 +13,7 @@ from skytally.models import breakpoints, patterns, predictions, seasons
 from skytally.operators.estimates import field_quantiles
 from skytally.operators.heatmaps import on_map
 from skytally.operators.readings import timed_rows, with_numbers
-from skytally.queries import estimates
+from skytally.queries import estimates, quality
 from skytally.queries.inputs import read_monthly, read_observations, read_timed
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import NOON, frame, report
@@ -249,6 +249,20 @@ def test_planted_shifts_are_found_and_shared_weather_is_not_blamed(spark):
     assert (found.query("station == '1'").sort_values("month")["adjusted"] - weather).std() < 0.5
 
 
+def test_breaks_in_the_sample_network_fall_on_moves_that_the_search_cannot_see(spark, larger):
+    breaks = estimates.station_breakpoints(spark, larger).dropna(subset="shift").collect()
+    moves = quality.station_location_history(spark, larger).where("version > 1").collect()
+    explained = [
+        any(
+            move.station == found.station
+            and abs(move.valid_from - dt.datetime.fromisoformat(f"{found.month}-15")).days < 200
+            for move in moves
+        )
+        for found in breaks
+    ]
+    assert sum(explained) >= max(3, 0.7 * len(breaks))
+
+
 @pytest.mark.parametrize(
     ("query", "column"),
     [(estimates.anomaly_patterns, "value"), (estimates.station_breakpoints, "adjusted")],
