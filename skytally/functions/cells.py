@@ -43,6 +43,16 @@ def number(cell: Column | str) -> Column:
     return nan_to_null(parsed % math.inf)
 
 
+def short_number(name: str) -> Column:
+    """The same as `number`, but much faster for a column of mostly one or two digits."""
+    last = f"substr(binary({name}), -1)"
+    plain = F.expr(
+        f"octet_length({name}) <= 2 AND {name} >= '0' AND {name} < ':'"
+        f" AND {last} >= binary('0') AND {last} <= binary('9')"
+    )
+    return F.when(plain, F.expr(f"double(int({name}))")).otherwise(number(name))
+
+
 def flagged_number(cell: Column | str, flags: str = "A-Za-z") -> Column:
     """The number in a cell that ends in one of the flag letters, such as 45 for ``45s``."""
     return number(F.regexp_extract(cell, rf"\A\s*+({DECIMAL})[{flags}]\s*+\z", 1))

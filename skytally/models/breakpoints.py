@@ -88,7 +88,8 @@ def _region_members(hourly: DataFrame, monthly: DataFrame) -> DataFrame:
     members = homes.withColumn("region", F.explode(F.array(*regions))).select(
         "station", "region", (F.col("region") == central).alias("own")
     )
-    levels = fit_levels(checkpointed(monthly.join(members, "station")), ["station", "own"])
+    regional = checkpointed(monthly.join(members.hint("merge"), "station"))
+    levels = fit_levels(regional, ["station", "own"])
     return levels.selectExpr("station", "region", "own", "adjusted AS level")
 
 

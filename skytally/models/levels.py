@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skytally.layout import LOCATION
 from skytally.models.moments import add_moments, partial_moments
+from skytally.operators.groups import broadcast_if_small
 from skytally.operators.heatmaps import on_map
 from skytally.storage.scratch import checkpointed
 
@@ -58,7 +59,7 @@ def fit_levels(monthly: DataFrame, unit: Sequence[str], sweeps: int = 20) -> Dat
         .applyInPandas(solve, "region long, month string, effect double")
     )
     return (
-        monthly.join(effects, ["region", "month"])
+        monthly.join(broadcast_if_small(effects), ["region", "month"])
         .groupBy("region", *unit)
         .agg(
             F.count("*").alias("n_months"),

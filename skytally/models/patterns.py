@@ -65,7 +65,8 @@ def anomaly_patterns(
     # The floor keeps a location that only saw the index near zero from getting a wild slope.
     slope = F.expr("sum(anomaly * value) / greatest(sum(value * value), 1)")
     maps = (
-        anomalies.join(indexes, "month")
+        # At most one row per pattern and month of the calendar.
+        anomalies.join(F.broadcast(indexes), "month")
         .groupBy("pattern", "explained", *LOCATION, "x", "y")
         .agg(slope.alias("value"))
     )

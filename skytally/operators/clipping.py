@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.cells import TOLERANCE
 from skytally.layout import LOCATION
-from skytally.operators.groups import with_group_totals
+from skytally.operators.groups import broadcast_if_small, with_group_totals
 from skytally.operators.means import by_month
 from skytally.storage.scratch import checkpointed
 
@@ -24,15 +24,12 @@ def clipped_means(rows: DataFrame, deviations: float = 3.0, max_values: int = 10
     counts = by_month(rows, [*LOCATION, "temperature"], F.count("*").alias("weight")).select(
         F.struct(*LOCATION, "month").alias("key"), "temperature", "weight"
     )
-    histograms = checkpointed(
-        with_group_totals(
-            counts, ["key"], ["temperature"], n=(F.sum("weight"), F.sum), size=(F.count("*"), F.sum)
-        )
-    )
-    fits = F.col("size") <= max_values
+    histograms = checkpointed(counts)
+    sizes = histograms.groupBy("key").agg(F.sum("weight").alias("n"), F.count("*").alias("size"))
+    too_wide = broadcast_if_small(sizes.where(F.col("size") > max_values))
     results = [
-        _clip_in_memory(histograms.where(fits), deviations),
-        *_clip_in_passes(histograms.where(~fits), deviations),
+        _clip_in_memory(histograms.join(too_wide, "key", "left_anti"), deviations),
+        *_clip_in_passes(histograms.join(too_wide, "key"), deviations),
     ]
     return reduce(DataFrame.unionByName, results).select(
         "key.*", "n", "n_kept", "rounds", "temperature"
@@ -60,8 +57,8 @@ def _clip_in_memory(histograms: DataFrame, deviations: float) -> DataFrame:
 
     bars = F.sort_array(F.collect_list(F.struct("temperature", "weight")))
     return (
-        histograms.groupBy("key", "n")
-        .agg(bars.alias("bars"))
+        histograms.groupBy("key")
+        .agg(F.sum("weight").alias("n"), bars.alias("bars"))
         .select("key", "n", clip("bars.temperature", "bars.weight").alias("clipped"))
         .select("key", "n", "clipped.*")
     )

@@ -22,7 +22,7 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Measure a join's lookup side: broadcast it if it is small, else have both sides shuffled.
 
     Spark's own estimate can be off by any factor once rows have been unpacked from files.
@@ -30,7 +30,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     lookup = checkpointed(lookup)
     if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1":
         size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-        if size <= BROADCAST_BYTES:
+        if size <= max_bytes:
             return F.broadcast(lookup)
     return lookup.hint("merge")
 

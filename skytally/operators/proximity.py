@@ -16,7 +16,7 @@ from skytally.functions.sphere import (
     position,
 )
 from skytally.layout import LOCATION
-from skytally.operators.groups import spread
+from skytally.operators.groups import broadcast_if_small, spread
 from skytally.operators.heatmaps import on_map
 from skytally.operators.means import by_day, by_month
 from skytally.storage.scratch import checkpointed
@@ -48,7 +48,8 @@ def pairs_within(
     probes = items.select(
         F.explode(cubes_around("point", reach, side)).alias("cube"), *on, item.alias("a")
     )
-    occupied = targets.groupBy(*cell).agg(F.ceil(F.count("*") / ITEMS_PER_SALT).alias("salts"))
+    salts = F.ceil(F.count("*") / ITEMS_PER_SALT).alias("salts")
+    occupied = broadcast_if_small(targets.groupBy(*cell).agg(salts))
     a, b = (F.struct(*[f"{name}.{key}" for key in identity]) for name in "ab")
     targets = targets.join(occupied, cell).select(
         *cell, F.pmod(F.xxhash64(b), F.col("salts")).alias("salt"), "b"
@@ -131,7 +132,7 @@ def nearest_locations(rows: DataFrame, count: int = 5) -> DataFrame:
     )
     others = F.filter("near", lambda it: (it["lat"] != F.col("lat")) | (it["lon"] != F.col("lon")))
     return (
-        locations.join(found, "point")
+        locations.join(found.hint("merge"), "point")
         .select(*LOCATION, F.posexplode(F.slice(others, 1, count)).alias("pos", "other"))
         .selectExpr(
             *LOCATION,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.cells import number, once
+from skytally.functions.cells import number, once, short_number
 from skytally.functions.times import month_of, parse_time
 from skytally.layout import LOCATION, TEMPERATURE, WIND_SPEED
 from skytally.operators.groups import number_rows
@@ -34,10 +34,11 @@ def typed_rows(observations: DataFrame, *columns: str, strict: bool = False) ->
 
     If strict, a DATE that is not a time fails the job instead.
     """
+    numbers = {"temperature": short_number(TEMPERATURE), "wind_speed": short_number(WIND_SPEED)}
     return (
         data_rows(observations, TEMPERATURE, WIND_SPEED, *columns)
         .withColumn("obs_time", once(parse_time("date_text", strict)))
-        .withColumns({"temperature": number(TEMPERATURE), "wind_speed": number(WIND_SPEED)})
+        .withColumns(numbers)
     )
 
 

@@ -72,7 +72,7 @@ def _cells_in_reach(points: DataFrame, reach: float, side: float) -> list[DataFr
         F.explode(cubes_around("centre", 2 * reach, 4 * reach)).alias("area"),
     )
     targets = placed.select(F.col("box").alias("b"), cube_of("centre", 4 * reach).alias("area"))
-    pairs = probes.join(targets, "area").where("a.cell < b.cell")
+    pairs = probes.join(targets.hint("merge"), "area").where("a.cell < b.cell")
 
     squared_gap = " + ".join(
         f"pow(greatest(a.low[{n}] - b.high[{n}], b.low[{n}] - a.high[{n}], 0), 2)" for n in range(3)
@@ -99,7 +99,7 @@ def _cells_in_reach(points: DataFrame, reach: float, side: float) -> list[DataFr
         side /= SPLIT
         pairs = doubtful.select("parent_a", "parent_b")
         for end in "ab":
-            pairs = pairs.join(boxes.toDF(f"parent_{end}", end), f"parent_{end}")
+            pairs = pairs.join(boxes.toDF(f"parent_{end}", end).hint("merge"), f"parent_{end}")
 
 
 def _boxes(points: DataFrame, parent_side: float, side: float) -> DataFrame:

@@ -16,6 +16,7 @@ from skytally.sources.station_csv import (
     screen_lines,
     year_folders,
 )
+from skytally.sources.tables import table_path
 from skytally.storage.partitions import read_back, replace_partitions
 from skytally.storage.scratch import staged
 
@@ -69,7 +70,7 @@ def import_observations(
     """
     years = year_folders(root) if years is None else years
     rows = scan_observations(spark, root, years).withColumn("received_at", F.localtimestamp())
-    replace_partitions(rows, f"{folder}/observations.parquet", "file_year", years)
+    replace_partitions(rows, table_path(folder, "observations"), "file_year", years)
 
 
 def store_raw(observations: DataFrame, table: str) -> None:

@@ -1,5 +1,7 @@
 """The streaming jobs, fed with a whole table in several batches and read when they have drained."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,13 @@ from skytally.layout import LOCATION, TEMPERATURE
 from skytally.queries.inputs import read_observations
 from skytally.sources.blobs import list_files
 from skytally.sources.landing import land_archives, landed_archive_id
-from skytally.sources.tables import read_spread, read_table
+from skytally.sources.tables import read_spread, read_table, table_path
+from skytally.storage import files
 from skytally.storage.partitions import read_batches
 from skytally.storage.scratch import scratch_folder
 from skytally.storage.snapshots import SnapshotTable
 from skytally.streaming import archives, observations
-from skytally.streaming.feeds import files_per_batch, replay
+from skytally.streaming.feeds import replay
 from skytally.streaming.lines import ingest_lines
 
 BATCHES = 3
@@ -22,12 +25,12 @@ def _landed_archives(spark: SparkSession, folder: str) -> tuple[str, int]:
     """A landing folder with all archives, and how many of them make a batch."""
     landing = scratch_folder(spark, "landing")
     land_archives(read_spread(spark, folder, "weather_archives"), landing)
-    return landing, files_per_batch(landing, BATCHES)
+    return landing, math.ceil(len(files.names(landing)) / BATCHES)
 
 
 def _observation_feed(spark: SparkSession, folder: str) -> DataFrame:
     table = read_observations(spark, folder).select(*observations.INPUT_COLUMNS)
-    return replay(table, scratch_folder(spark, "feed"), BATCHES)
+    return replay(table, table_path(folder, "observations"), BATCHES)
 
 
 def stream_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +63,7 @@ def retire_inputs(spark: SparkSession, folder: str) -> DataFrame:
 def stream_line_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored or quarantined line after the raw lines have been ingested."""
     lines = read_table(spark, folder, "csv_lines")
-    feed = replay(lines, scratch_folder(spark, "feed"), BATCHES)
+    feed = replay(lines, table_path(folder, "csv_lines"), BATCHES)
     output = scratch_folder(spark, "ingested")
     ingest_lines(feed, output).awaitTermination()
     line = "file_id long, line_no long"

@@ -9,12 +9,16 @@ from skytally.functions.cells import once
 from skytally.functions.csv_cells import HEADER_BYTES, has_standard_header, split_cells, split_lines
 from skytally.functions.times import bad_date_error, parse_time
 from skytally.layout import COLUMNS
+from skytally.operators.groups import broadcast_if_small
 from skytally.operators.readings import IDENTITY, is_header
 from skytally.sources.blobs import list_files, with_head
 from skytally.storage import files
-from skytally.storage.scratch import written
 
+FILES_PER_TASK = 512
 TEXT_BYTES_PER_TASK = 256 << 20
+WHOLE_FILE_BYTES = 16 << 20
+
+_YEAR = "int(substring_index(file, '/', 1)) AS year"
 
 
 def parse_lines(lines: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
@@ -75,33 +79,51 @@ def read_year_folders(
 ) -> tuple[DataFrame, DataFrame]:
     """The lines of the files ``<root>/<year>/*.csv`` with the standard header, and the other files.
 
-    Both have ``year`` and ``file``, the path below the root. Lines come from Spark's text reader,
-    which packs small files together and splits large ones; headers from the files' first bytes.
+    Both have ``year`` and ``file``, the path below the root. Ordinary files are read whole, which
+    costs a tenth as much per file as the text reader. Large ones are split by the text reader.
     """
     folders = [f"{root}/{year}" for year in years]
-    year = "int(substring_index(file, '/', 1)) AS year"
     listing = list_files(spark, folders, ".csv")
-    # Written out, the refused files have a known size, and Spark broadcasts them if that is small.
-    refused = written(
+    refused = (
         with_head(listing, HEADER_BYTES)
         .where(~has_standard_header("head"))
-        .selectExpr("substring_index(path, '/', -2) AS file")
-        .selectExpr(year, "file", "'bad_header' AS reason")
+        .selectExpr("substring_index(path, '/', -2) AS file", "size")
     )
-    lines = (
-        spark.read.option("pathGlobFilter", "*.csv")
-        .text(folders)
+    sizes = listing.selectExpr("count(*)", "sum(size)", "max(size)").first()
+    count, total, largest = (size or 0 for size in sizes)
+    # Spark charges every file several megabytes, so small ones would make tiny tasks and outputs.
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, count // FILES_PER_TASK, total // TEXT_BYTES_PER_TASK)
+    lines = _whole_file_lines(spark, folders).coalesce(tasks)
+    if largest > WHOLE_FILE_BYTES:
+        unwanted = broadcast_if_small(refused.where(F.col("size") > WHOLE_FILE_BYTES))
+        lines = lines.unionByName(_split_file_lines(spark, folders).join(unwanted, "file", "anti"))
+    return lines, refused.selectExpr(_YEAR, "file", "'bad_header' AS reason")
+
+
+def _whole_file_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return (
+        spark.read.load(folders, "binaryFile", pathGlobFilter="*.csv")
+        .where((F.col("length") <= WHOLE_FILE_BYTES) & has_standard_header("content"))
+        .selectExpr("substring_index(path, '/', -2) AS file", "content")
+        .selectExpr(_YEAR, "*")
+        .select("year", "file", F.posexplode(split_lines("content")).alias("pos", "line"))
+        .where("pos > 0")
+        .drop("pos")
+    )
+
+
+def _split_file_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return (
+        spark.read.text(folders, pathGlobFilter="*.csv")
+        .where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
         .selectExpr("substring_index(_metadata.file_path, '/', -2) AS file", "value")
         .selectExpr(
-            year,
+            _YEAR,
             "IF(contains(file, '%'), url_decode(replace(file, '+', '%2B')), file) AS file",
             "make_valid_utf8(value) AS line",
         )
     )
-    # Spark charges every file several megabytes, so small ones would make tiny tasks and outputs.
-    size = sum(map(files.total_size, folders))
-    tasks = max(spark.sparkContext.defaultParallelism, size // TEXT_BYTES_PER_TASK)
-    return lines.coalesce(tasks).join(refused, "file", "left_anti"), refused
 
 
 def scan_observations(

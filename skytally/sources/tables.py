@@ -21,9 +21,14 @@ SCHEMAS = {
 SMALL_TABLE_BYTES = 256 << 20
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a table lies, as one file or as a folder of files."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the raw tables."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,6 +38,6 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     larger table has splits enough and is not shuffled.
     """
     table = read_table(spark, folder, name)
-    if files.total_size(f"{folder}/{name}.parquet") > SMALL_TABLE_BYTES:
+    if files.total_size(table_path(folder, name)) > SMALL_TABLE_BYTES:
         return table
     return table.repartition(spark.sparkContext.defaultParallelism, *table.columns[:2])

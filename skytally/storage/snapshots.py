@@ -100,7 +100,7 @@ class SnapshotTable:
         folders = [f"{self.path}/{homes[key]}/part={key}" for key in keys if key in homes]
         schema = StructType.fromJson(snapshot["schema"]).toNullable()
         if not folders:
-            return self.spark.range(0).select().to(schema).limit(0)
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _clear_own_folders(self, version: int, in_use: set[str]) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from skytally.storage import files
+from skytally.storage.scratch import scratch_folder
 
 STREAM = "stream"
 
@@ -33,18 +34,17 @@ def file_feed(spark: SparkSession, schema: StructType | str, limit: int | None)
     return reader.option("maxFilesPerTrigger", limit) if limit else reader
 
 
-def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Turn a table into a stream of about so many batches, for backfills and rehearsals.
+def replay(table: DataFrame, path: str, batches: int = 3) -> DataFrame:
+    """Stream the Parquet table at a path in about so many batches, for backfills and rehearsals.
 
-    The rows are copied to the folder unchanged, in enough files to keep each batch parallel.
+    ``table`` is that table, or some of its columns. A batch is made of whole files, so a table of
+    too few is first copied to scratch space in smaller ones, rows unchanged.
     """
     spark = table.sparkSession
-    wanted_files = batches * spark.sparkContext.defaultParallelism
-    writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / wanted_files))
-    writer.mode("append").parquet(folder)
-    return file_feed(spark, table.schema, files_per_batch(folder, batches)).parquet(folder)
-
-
-def files_per_batch(folder: str, batches: int) -> int:
-    """The batch size that divides a folder's present files into so many batches."""
-    return math.ceil(len(files.names(folder)) / batches)
+    n_files = len(table.inputFiles())
+    if n_files < batches:
+        path = f"{scratch_folder(spark, 'feed')}/rows"
+        rows_per_file = math.ceil(table.count() / batches / spark.sparkContext.defaultParallelism)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        n_files = len(files.names(path))
+    return file_feed(spark, table.schema, math.ceil(n_files / batches)).parquet(path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions import csv_cells, times, tuple_text
 from skytally.functions.addresses import stored_name
-from skytally.functions.cells import flagged_number, nan_to_null, number
+from skytally.functions.cells import flagged_number, nan_to_null, number, short_number
 from skytally.layout import COLUMNS, HOURLY_FIELDS, hourly_fields
 from tests import by_hand
 from tests.samples import HEADER, ODD_CELLS, ODD_DATES
@@ -64,6 +64,12 @@ def test_generated_numbers(spark, cells):
     assert evaluate(spark, number, cells) == [by_hand.number(cell) for cell in cells]
 
 
+def test_the_shortcut_for_short_numbers_changes_nothing(spark):
+    characters = ["", "٣", *map(chr, range(128))]
+    cells = [*ODD_CELLS, *(first + second for first in characters for second in characters)]
+    assert evaluate(spark, short_number, cells) == [by_hand.number(cell) for cell in cells]
+
+
 def test_times(spark):
     texts = [*ODD_DATES, "2023-01-01T00:00:00\n", "2023-01-01T00:00:00.5", "２０２３-01-01T00:00:00"]
     assert evaluate(spark, times.parse_time, texts) == [by_hand.time(text) for text in texts]

@@ -37,8 +37,10 @@ def text_lines(folder) -> list[str]:
     return sorted(line for path in folder.glob("part-*") for line in path.read_text().splitlines())
 
 
-@pytest.fixture
-def root(tmp_path):
+@pytest.fixture(params=["whole files", "large files split"])
+def root(request, tmp_path, monkeypatch):
+    if request.param == "large files split":
+        monkeypatch.setattr("skytally.sources.station_csv.WHOLE_FILE_BYTES", len(clean(22)))
     contents = {
         "2022/a.csv": clean(22),
         "2023/a b+%41é.csv": DIRTY,

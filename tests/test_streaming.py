@@ -6,6 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from skytally.queries import streams
 from skytally.sources.tables import SCHEMAS
 from skytally.storage import files
 from skytally.storage.snapshots import SnapshotTable
@@ -13,7 +14,16 @@ from skytally.streaming import archives, observations
 from skytally.streaming.feeds import file_feed
 from skytally.streaming.lines import ingest_lines
 from tests.compare import assert_same_rows
-from tests.samples import NOON, arrow_table, csv_file, csv_line, report, write_files, zip_file
+from tests.samples import (
+    NOON,
+    arrow_table,
+    csv_file,
+    csv_line,
+    frame,
+    report,
+    write_files,
+    zip_file,
+)
 
 
 def day(offset: float) -> dt.datetime:
@@ -102,6 +112,14 @@ def test_a_line_is_written_once_however_often_it_comes(spark, deliver, tmp_path)
     assert_same_rows(rejects.select("line", "reason"), [('"cut off', "malformed")])
 
 
+def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path):
+    rows = [report(day(n), n, file_year=2020 + n) for n in range(6)]
+    frame(spark, rows).write.partitionBy("file_year").parquet(f"{tmp_path}/observations.parquet")
+    means = streams.stream_monthly_means(spark, str(tmp_path))
+    assert_same_rows(means.select("n_rows", "temperature"), [(6, 2.5)])
+    assert all("/00000003-" in path for path in means.inputFiles())
+
+
 def archive(temperature: int) -> bytes:
     return zip_file(("a.csv", csv_file(report(day(0), temperature))), ("b.csv", b"<html>"))
 
