@@ -12,7 +12,7 @@ from skytally.plans import acquisition, analysis, daily, exports, images, store,
 from skytally.queries.catalog import all_queries
 from skytally.session import build_session
 from skytally.sources.blobs import list_files
-from skytally.sources.listings import listed_files
+from skytally.sources.listings import is_good, listed_files
 from skytally.sources.result_text import read_numbered_lines
 from skytally.sources.servers import Server, request_pages, web_server
 from skytally.storage import files
@@ -33,6 +33,7 @@ _OPTIONS = {
     "sample_size": {"type": int, "default": 10, "help": "draws per folder"},
     "seed": {"type": int, "default": 0},
     "connections": {"type": int, "default": 16, "help": "the most requests at one time"},
+    "retry_failed": {"action": "store_true", "help": "ask again for files that failed earlier"},
     "strict": {"action": "store_true", "help": "fail on a DATE that is not a time"},
     "first_day": {"type": dt.date.fromisoformat},
     "last_day": {"type": dt.date.fromisoformat, "help": "by default, yesterday (UTC)"},
@@ -56,12 +57,16 @@ def mirror(spark, index, year, output, connections) -> None:
     acquisition.mirror_files(urls, server, output).groupBy("outcome", "status").count().show()
 
 
-def map_years(spark, index, years, output, connections) -> None:
+def map_years(spark, index, years, output, connections, retry_failed) -> None:
     """Download all listed station files and make one temperature map per year."""
     if not years:
         raise SystemExit("map-years needs --years")
     server = web_server(connections)
-    yearly_maps.map_listed_files(_index_pages(spark, server, index, years), server, output, years)
+    pages = _index_pages(spark, server, index, years)
+    unlisted = set(years) - {row.year for row in pages.where(is_good()).select("year").collect()}
+    if unlisted:
+        raise SystemExit(f"no index page answered for {sorted(unlisted)}; the maps are unchanged")
+    yearly_maps.map_listed_files(pages, server, output, years, retry_failed=retry_failed)
 
 
 def analyze(spark, source, output, fields) -> None:

@@ -13,16 +13,13 @@ from pyspark.sql import functions as F
 
 from skytally.functions.cells import clamp, number, once
 from skytally.functions.times import calendar_month, day_of
-from skytally.layout import LOCATION
+from skytally.layout import DEW_POINT, HUMIDITY, LOCATION
 from skytally.operators.heatmaps import on_map
 from skytally.operators.means import by_day, by_month
 from skytally.operators.readings import timed_rows
 from skytally.session import side_by_side
 from skytally.storage.scratch import checkpointed
 
-DEW_POINT = "HourlyDewPointTemperature"
-HUMIDITY = "HourlyRelativeHumidity"
-
 
 def fit_linear(examples: DataFrame, features: Sequence[str], ridge: float) -> Column:
     """Fit the ``label`` of weighted examples to SQL expressions, and return the prediction."""

@@ -4,14 +4,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.cells import flagged_number, number, snap_to_zero, trimmed
-from skytally.functions.times import HOUR, first_day, month_of, seconds_of
-from skytally.layout import HOURLY_FIELDS, LOCATION, TEMPERATURE
+from skytally.functions.times import HOUR, day_of, first_day, month_of, seconds_of
+from skytally.layout import DEW_POINT, HOURLY_FIELDS, LOCATION, TEMPERATURE, WIND_SPEED
 from skytally.operators.groups import number_rows
 from skytally.operators.means import by_day, by_month
-from skytally.operators.readings import cell_counts, drop_header_rows, timed_rows
+from skytally.operators.readings import cell_counts, drop_header_rows, timed_rows, with_numbers
 from skytally.operators.runs import value_runs
 from skytally.operators.series import by_hour
 
+# Pairs of fields of which the first cannot physically exceed the second.
+NEVER_ABOVE = {
+    "dew_point_above_temperature": (DEW_POINT, TEMPERATURE),
+    "wet_bulb_above_temperature": ("HourlyWetBulbTemperature", TEMPERATURE),
+    "wind_above_gust": (WIND_SPEED, "HourlyWindGustSpeed"),
+}
+
 
 def field_profile(observations: DataFrame) -> DataFrame:
     """Per file year and hourly field, how many cells are empty, numbers, flagged or other."""
@@ -186,3 +193,37 @@ def reconcile_summaries(observations: DataFrame) -> DataFrame:
         snap_to_zero(F.col("computed") - F.col("reported")).alias("difference"),
         "n_temperatures",
     )
+
+
+def contradictions(observations: DataFrame) -> DataFrame:
+    """Per station, month and broken physical rule: the rows checked and the rows that break it.
+
+    A row is checked against a rule if both of the rule's fields are numbers in it.
+    """
+    fields = sorted({field for pair in NEVER_ABOVE.values() for field in pair})
+    tallies = [
+        F.expr(
+            f"struct(count({lower} > {upper}) AS n_checked,"
+            f" count_if({lower} > {upper}) AS n_broken,"
+            f" max({lower} - {upper}) AS worst) AS {rule}"
+        )
+        for rule, (lower, upper) in NEVER_ABOVE.items()
+    ]
+    return (
+        by_month(with_numbers(timed_rows(observations, *fields), fields), ["station"], *tallies)
+        .unpivot(["station", "month"], list(NEVER_ABOVE), "rule", "tally")
+        .select("station", "month", "rule", "tally.*")
+        .where("n_broken > 0")
+    )
+
+
+def delivery_delays(rows: DataFrame) -> DataFrame:
+    """Per month, the rows that came so many days after their own, and the share in by then.
+
+    This shows what closing a day sooner or later would cost. The rows need ``received_at``.
+    """
+    delayed = rows.withColumn("delay_days", F.datediff(day_of("received_at"), day_of("obs_time")))
+    month = Window.partitionBy("month")
+    arrived = F.sum("n_rows").over(month.orderBy("delay_days")) / F.sum("n_rows").over(month)
+    counts = by_month(delayed, ["delay_days"], F.count("*").alias("n_rows"))
+    return counts.select("month", "delay_days", "n_rows", arrived.alias("share_arrived"))

@@ -12,16 +12,16 @@ from skytally.operators.means import location_means, monthly_means
 from skytally.operators.readings import cell_counts, drop_header_rows, timed_rows, with_numbers
 
 
+def _ascii_lower(text: Column) -> Column:
+    """Unlike ``lower``, this doesn't fold letters such as the Kelvin sign into ASCII."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def _selected_fields() -> Column:
-    def matches(field: Column, pattern: Column) -> Column:
-        # lower() would also fold letters such as the Kelvin sign into ASCII.
-        folded = F.translate(pattern, string.ascii_uppercase, string.ascii_lowercase)
-        return F.lower(field).contains(folded)
-
-    return F.filter(
-        F.lit(list(HOURLY_FIELDS)),
-        lambda field: F.exists("patterns", lambda pattern: matches(field, pattern)),
-    )
+    def is_selected(field: Column) -> Column:
+        return F.exists("patterns", lambda it: _ascii_lower(field).contains(_ascii_lower(it)))
+
+    return F.filter(F.lit(list(HOURLY_FIELDS)), is_selected)
 
 
 def resolve_requests(requests: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def merge_file_versions(catalog: DataFrame, table: SnapshotTable) -> None:
     def replace_files(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return stored.join(changes.select(FILE), FILE, "left_anti").unionByName(changes)
 
-    latest = F.max(F.struct(F.struct("landed_at", "archive_id").alias("version"), "path", "slice"))
+    version = F.struct("landed_at", "archive_id").alias("version")
+    latest = F.max(F.struct(version, "path", "slice", "size"))
     winners = (
         catalog.where("usable")
         .groupBy(*FILE, "usable")

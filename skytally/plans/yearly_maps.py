@@ -29,11 +29,13 @@ def map_listed_files(
     output: str,
     years: Sequence[int] | None = None,
     files_per_archive: int = 32,
+    retry_failed: bool = False,
 ) -> DataFrame:
     """Fetch all files listed for the years (by default all), and return their temperature maps.
 
     Under the output go ``archives/`` and, by year, ``monthly_means``, ``heatmap``, ``quarantine``
-    and the ``failed_requests`` log. A restart fetches only for archives that are still missing.
+    and the ``failed_requests`` log. A restart fetches only for archives that are missing or
+    damaged, and with ``retry_failed`` also for those that lack a file because its request failed.
     """
     if years is None:
         years = [row.year for row in pages.select("year").distinct().collect()]
@@ -41,14 +43,17 @@ def map_listed_files(
     plan = checkpointed(
         _plan_archives(listed_files(pages).where(in_years), f"{output}/archives", files_per_archive)
     )
-    finished = list_files(pages.sparkSession, [f"{output}/archives"], ".zip")
-    answers = request_all(plan.join(finished, "path", "left_anti"), server)
+    finished = _finished_archives(plan, f"{output}/archives", must_be_full=retry_failed)
+    pending = plan if finished is None else plan.join(finished, "path", "left_anti")
+    answers = request_all(pending, server)
     failures = failed_requests(pages.where(in_years), answers)
     log = failures.withColumn("logged_at", F.current_timestamp()).write.mode("append")
     log.partitionBy("year").parquet(f"{output}/failed_requests")
     write_archives(answers)
 
-    catalog = checkpointed(catalog_archives(plan.select("year", "path").distinct()))
+    catalog = checkpointed(catalog_archives(pending.select("year", "path").distinct()))
+    if finished is not None:
+        catalog = catalog.unionByName(finished)
     with staged(screen_lines(member_lines(catalog, "year"), [TEMPERATURE])) as screened:
         rejects = archive_rejects(catalog, screened, "year").join(plan, ["year", "member"])
         replace_partitions(rejects, f"{output}/quarantine", "year", years)
@@ -91,6 +96,19 @@ def _plan_archives(listed: DataFrame, folder: str, files_per_archive: int) -> Da
     )
 
 
+def _finished_archives(plan: DataFrame, folder: str, must_be_full: bool) -> DataFrame | None:
+    """The catalog of the planned archives that earlier runs left intact; None on a first run."""
+    present = list_files(plan.sparkSession, [folder], ".zip")
+    if present.isEmpty():
+        return None
+    planned = plan.select("year", "path").distinct().join(present, "path", "left_semi")
+    catalog = checkpointed(catalog_archives(planned).where("readable"))
+    if must_be_full:
+        lacking = plan.join(catalog, ["path", "member"], "left_anti")
+        return catalog.join(lacking, "path", "left_anti")
+    return catalog
+
+
 def _layer(file_months: DataFrame, monthly: DataFrame) -> DataFrame:
     keys = ["year", *LOCATION]
     sources = file_months.select(*keys, "member").distinct()

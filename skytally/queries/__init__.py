@@ -1,7 +1,7 @@
 """Ready-made queries: functions of a session and a folder of raw tables that return a DataFrame.
 
-Queries that write do so in scratch space. To keep a job's outputs, call it from `skytally.plans`
-or `skytally.streaming` with a folder of your own.
+Queries that write do so in scratch space, unless they take an ``output``. To keep a whole job's
+outputs, call it from `skytally.plans` or `skytally.streaming` with a folder of your own.
 
 Where plain SQL can say what a query returns, a DuckDB version lies beside it for the tests.
 """

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.layout import LOCATION, TEMPERATURE, WIND_SPEED
+from skytally.layout import DEW_POINT, HUMIDITY, LOCATION, TEMPERATURE, WIND_SPEED
 from skytally.operators import readings
 from skytally.plans import exports, store
 from skytally.sources.landing import land_station_files, landed_file
@@ -50,8 +50,8 @@ def load_observation_store(spark: SparkSession, folder: str) -> DataFrame:
         "name",
         "report_type",
         f"{TEMPERATURE} AS temperature",
-        "HourlyDewPointTemperature AS dew_point",
-        "HourlyRelativeHumidity AS humidity",
+        f"{DEW_POINT} AS dew_point",
+        f"{HUMIDITY} AS humidity",
         f"{WIND_SPEED} AS wind_speed",
     )
 

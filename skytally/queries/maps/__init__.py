@@ -21,10 +21,11 @@ def geo_points(spark: SparkSession, folder: str) -> DataFrame:
     return heatmaps.geo_points(data_rows(read_observations(spark, folder)))
 
 
-def field_layers(spark: SparkSession, folder: str) -> DataFrame:
+def field_layers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """An ordered layer of location means per hourly field, written nested and unnested again."""
     layers = heatmaps.field_layers(_field_means(spark, folder, HOURLY_FIELDS), HOURLY_FIELDS)
-    return heatmaps.explode_layers(write_layers(layers, scratch_folder(spark, "layers"), "field"))
+    stored = write_layers(layers, output or scratch_folder(spark, "layers"), "field")
+    return heatmaps.explode_layers(stored)
 
 
 def heatmap_layer(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,15 +34,18 @@ def heatmap_layer(spark: SparkSession, folder: str) -> DataFrame:
     return heatmaps.heatmap(_field_means(spark, folder, fields), fields).drop("n_rows", "n_months")
 
 
-def heatmap_tiles(spark: SparkSession, folder: str) -> DataFrame:
+def heatmap_tiles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The temperature and wind maps drawn as PNG tiles at four zoom levels."""
-    return publish_tiles(heatmap_layer(spark, folder), ["field"], scratch_folder(spark, "tiles"))
+    points = heatmap_layer(spark, folder)
+    return publish_tiles(points, ["field"], output or scratch_folder(spark, "tiles"))
 
 
-def monthly_heatmap_frames(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_heatmap_frames(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """A temperature map per month on one shared colour scale, written as a layer per month."""
     frames = heatmaps.monthly_frames(read_monthly(spark, folder))
-    return write_layers(frames, scratch_folder(spark, "frames"), "month")
+    return write_layers(frames, output or scratch_folder(spark, "frames"), "month")
 
 
 def yearly_change_map(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,18 +9,18 @@ from skytally.operators import means, requests
 from skytally.operators.readings import data_rows, location_histories, timed_rows
 from skytally.sources.tables import read_table
 from skytally.storage.partitions import write_table
-from skytally.storage.scratch import scratch_folder
+from skytally.storage.scratch import scratch_table
 
 log = logging.getLogger(__name__)
 
 
-def readings_by_location(spark: SparkSession, folder: str) -> DataFrame:
+def readings_by_location(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each location's whole history of raw temperature and wind readings, in DATE order."""
     rows = data_rows(read_table(spark, folder, "observations"), TEMPERATURE, WIND_SPEED)
     named = rows.withColumnsRenamed({TEMPERATURE: "temperature_text", WIND_SPEED: "wind_text"})
     histories = location_histories(named, ["temperature_text", "wind_text"])
     grouped = histories.sortWithinPartitions(*LOCATION, "pos")
-    return write_table(grouped, scratch_folder(spark, "histories") + "/readings")
+    return write_table(grouped, output or scratch_table(spark, "readings"))
 
 
 def monthly_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,10 +28,10 @@ def monthly_means(spark: SparkSession, folder: str) -> DataFrame:
     return means.monthly_means(timed_rows(read_table(spark, folder, "observations")))
 
 
-def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_series(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One nested record per location with its monthly means in order, written and read back."""
     series = means.monthly_series(monthly_means(spark, folder))
-    return write_table(series, scratch_folder(spark, "means") + "/series").selectExpr(
+    return write_table(series, output or scratch_table(spark, "series")).selectExpr(
         *LOCATION,
         "series.month AS months",
         "series.temperature AS temperatures",
@@ -59,7 +59,7 @@ def requested_field_means(spark: SparkSession, folder: str) -> DataFrame:
 def _checked_requests(spark: SparkSession, folder: str) -> DataFrame:
     """All requests, after those that select nothing have been written to a table and logged."""
     table = read_table(spark, folder, "field_requests")
-    errors = scratch_folder(spark, "requests") + "/errors"
+    errors = scratch_table(spark, "request-errors")
     if count := write_table(requests.unmatched_requests(table), errors).count():
         log.error("%d requests select no hourly field; see %s", count, errors)
     return table

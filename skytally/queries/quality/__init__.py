@@ -41,3 +41,13 @@ def reconcile_monthly_summaries(spark: SparkSession, folder: str) -> DataFrame:
 def clipped_monthly_means(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly mean temperatures without the values beyond three standard deviations."""
     return clipped_means(temperature_rows(read_observations(spark, folder)))
+
+
+def contradictory_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Station months with impossible readings, such as a dew point above the temperature."""
+    return quality.contradictions(read_observations(spark, folder))
+
+
+def delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days each month's rows took to arrive, to choose when a day can be closed."""
+    return quality.delivery_delays(read_timed(spark, folder, "received_at"))

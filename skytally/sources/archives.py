@@ -12,7 +12,7 @@ import struct
 import zipfile
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from typing import BinaryIO
@@ -46,7 +46,7 @@ _DAMAGE = (
 _MEMBER = "readable boolean, member string, n_copies int, size long"
 
 
-def catalog_archives(archives: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+def catalog_archives(archives: DataFrame) -> DataFrame:
     """Verify the archive at each ``path`` and list its members.
 
     Adds ``readable``, ``member``, ``n_copies``, ``size``, ``sha256``, ``slice`` and ``usable``,
@@ -60,7 +60,7 @@ def catalog_archives(archives: DataFrame, slice_bytes: int = SLICE_BYTES) -> Dat
         rows, offset = [], 0
         for entry, copies, digest, head in members or ():
             size = entry.file_size
-            rows.append((True, entry.filename, copies, size, digest, offset // slice_bytes, head))
+            rows.append((True, entry.filename, copies, size, digest, offset // SLICE_BYTES, head))
             offset += size
         return rows or [(members is not None, *[None] * 6)]
 
@@ -91,29 +91,32 @@ def unpack_members(archives: DataFrame) -> DataFrame:
 def member_lines(catalog: DataFrame, *keys: str) -> DataFrame:
     """The keys, ``member`` and ``line`` for every line of a catalog's usable members.
 
-    Only names are shuffled. Text crosses to the JVM in blocks, so members may be of any size.
+    Text crosses to the JVM in blocks, so members may be of any size. Only the blocks of a member
+    that outgrows a slice are shuffled, so that it is parsed in parallel. The catalog is read more
+    than once, so pass it checkpointed.
     """
+    usable, is_large = catalog.where("usable"), F.col("size") > SLICE_BYTES
+    blocks = _text_blocks(usable.where(~is_large), keys)
+    if not usable.where(is_large).isEmpty():
+        blocks = blocks.union(spread(_text_blocks(usable.where(is_large), keys)))
+    return blocks.select(*keys, "member", F.explode(F.split("block", "\n")).alias("line"))
+
 
-    def read_blocks(path: str, members: list[str]) -> Iterator[tuple]:
+def _text_blocks(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def read_blocks(path: str, names: list[str]) -> Iterator[tuple]:
         with _fetch(path) as source, zipfile.ZipFile(source) as archive:
-            for member in members:
-                with io.TextIOWrapper(archive.open(member), "utf-8-sig", "replace") as text:
+            for name in names:
+                with io.TextIOWrapper(archive.open(name), "utf-8-sig", "replace") as text:
                     while block := text.read(CHUNK_BYTES):
-                        yield member, block + text.readline()
+                        yield name, block + text.readline()
 
     slices = (
-        spread(catalog.where("usable"), "path", "slice", per_task=ARCHIVES_PER_TASK)
+        spread(members, "path", "slice", per_task=ARCHIVES_PER_TASK)
         .groupBy(*keys, "path", "slice")
-        .agg(F.collect_list("member").alias("members"))
+        .agg(F.collect_list("member").alias("names"))
     )
-    blocks = expand_rows(
-        slices,
-        read_blocks,
-        ["path", "members"],
-        "member string, block string",
-        drop=["path", "slice", "members"],
-    )
-    return blocks.select(*keys, "member", F.explode(F.split("block", "\n")).alias("line"))
+    inputs = ["path", "names"]
+    return expand_rows(slices, read_blocks, inputs, "member string, block string", drop=inputs)
 
 
 def catalog_rejects(catalog: DataFrame, *keys: str) -> DataFrame:

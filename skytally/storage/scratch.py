@@ -36,6 +36,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def scratch_table(spark: SparkSession, purpose: str) -> str:
+    """A path for a new table inside a new `scratch_folder`."""
+    return f"{scratch_folder(spark, purpose)}/rows"
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage with a reliable checkpoint."""
     shared_root(rows.sparkSession)
@@ -44,7 +49,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def written(rows: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as Parquet: later plans know its size and can skip columns."""
-    return write_table(rows, scratch_folder(rows.sparkSession, "written") + "/rows")
+    return write_table(rows, scratch_table(rows.sparkSession, "written"))
 
 
 @contextmanager

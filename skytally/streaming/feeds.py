@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from skytally.storage import files
-from skytally.storage.scratch import scratch_folder
+from skytally.storage.scratch import scratch_table
 
 STREAM = "stream"
 
@@ -43,7 +43,7 @@ def replay(table: DataFrame, path: str, batches: int = 3) -> DataFrame:
     spark = table.sparkSession
     n_files = len(table.inputFiles())
     if n_files < batches:
-        path = f"{scratch_folder(spark, 'feed')}/rows"
+        path = scratch_table(spark, "feed")
         rows_per_file = math.ceil(table.count() / batches / spark.sparkContext.defaultParallelism)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         n_files = len(files.names(path))

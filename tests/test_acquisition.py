@@ -4,6 +4,7 @@ import urllib.error
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from skytally.plans import acquisition, yearly_maps
 from skytally.queries import acquisition as queries
@@ -122,11 +123,11 @@ def test_yearly_maps_fetch_only_for_missing_or_outdated_archives(spark, tmp_path
     ] + [b"<html>"]
     answers = [answer(FOLDER + name, content) for name, content in zip(names, contents)]
 
-    def run(stamp):
+    def run(stamp, **options):
         pages = [page(1, FOLDER, names, stamp), page(2, f"{HOST}/2022/", names, year=2022)]
-        server = ScriptedServer(spark, answers)
+        pages, server = frame(spark, pages, "listing_pages"), ScriptedServer(spark, answers)
         layer = yearly_maps.map_listed_files(
-            frame(spark, pages, "listing_pages"), server, str(tmp_path), [2023], files_per_archive=2
+            pages, server, str(tmp_path), [2023], files_per_archive=2, **options
         )
         assert sorted(row.value for row in layer.collect()) == [0, 1, 2, 3, 4, 5]
         return server.requests[0]
@@ -134,8 +135,11 @@ def test_yearly_maps_fetch_only_for_missing_or_outdated_archives(spark, tmp_path
     assert run("monday") == names
     assert spark.read.parquet(f"{tmp_path}/quarantine").first().url == FOLDER + "6.csv"
     assert spark.read.parquet(f"{tmp_path}/failed_requests").first().url == FOLDER + "7.csv"
-    min(tmp_path.glob("archives/*.zip")).unlink()
+    first, second, *_ = sorted(tmp_path.glob("archives/*.zip"))
+    first.unlink()
+    second.write_bytes(b"made-up damage")
     assert 0 < len(run("monday")) < len(names)
+    assert {"7.csv"} <= set(run("monday", retry_failed=True)) < set(names)
     assert run("tuesday") == names
 
 
@@ -146,7 +150,8 @@ def test_a_large_archive_is_read_in_place_and_in_slices(spark, tmp_path, monkeyp
     whole = zip_file(*[(f"{n}.csv", text) for n in range(4)])
     write_files(tmp_path, {"whole.zip": whole, "headless.zip": whole[9000:]})
     paths = spark.createDataFrame([(str(path),) for path in tmp_path.iterdir()], "path string")
-    catalog = archives.catalog_archives(paths, slice_bytes=2 * len(text))
+    monkeypatch.setattr(archives, "SLICE_BYTES", 2 * len(text))
+    catalog = archives.catalog_archives(paths)
     assert_same_rows(
         catalog.select("readable", "slice"), [(False, None)] + [(True, 0), (True, 1)] * 2
     )
@@ -154,6 +159,17 @@ def test_a_large_archive_is_read_in_place_and_in_slices(spark, tmp_path, monkeyp
     assert_same_rows(lines, [(line,) for line in text.decode().splitlines()] * 4)
 
 
+def test_a_large_member_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "CHUNK_BYTES", 100)
+    monkeypatch.setattr(archives, "SLICE_BYTES", len(FILE))
+    text = csv_file(*["the same line"] * 2000)
+    write_files(tmp_path, {"a.zip": zip_file(("large.csv", text), ("small.csv", FILE))})
+    paths = spark.createDataFrame([(f"{tmp_path}/a.zip",)], "path string")
+    lines = archives.member_lines(archives.catalog_archives(paths)).where("line != ''")
+    per_task = [row[1] for row in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2003 and max(per_task) < 1000
+
+
 def test_unpacked_members_keep_their_bytes(spark, tmp_path):
     content = zip_file(("a.csv", b"old"), ("../b.csv", b"outside"), ("a.csv", FILE))
     table = frame(spark, [{"archive_id": 1, "year": 2023, "content": content}], "weather_archives")

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from skytally.operators.clipping import clipped_means
 from skytally.operators.components import connected_components
-from skytally.operators.groups import draw_with_replacement, number_rows, with_group_totals
+from skytally.operators.groups import (
+    broadcast_if_small,
+    draw_with_replacement,
+    number_rows,
+    with_group_totals,
+)
 from skytally.operators.readings import temperature_rows
 from skytally.operators.runs import value_runs
 from skytally.sources.result_text import readings_lines
@@ -53,6 +58,14 @@ def test_totals_divide_a_hot_group(skewed, keys):
     assert largest_task(totals) < 1500
 
 
+@pytest.mark.parametrize(("limit", "join"), [(20_000, "BroadcastHash"), (10_000, "SortMerge")])
+def test_a_lookup_is_broadcast_only_within_its_measured_limit(spark, capsys, limit, join):
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lookup = spark.range(10).selectExpr("id", "repeat('x', 1000) AS text")
+    spark.range(5).join(broadcast_if_small(lookup, limit), "id").explain()
+    assert f"{join}Join" in capsys.readouterr().out
+
+
 def test_draws_are_uniform_independent_and_repeatable(spark):
     items = spark.range(5).selectExpr("1 AS key", "concat(id, '.csv') AS name")
 
