@@ -44,7 +44,10 @@ def number(cell: Column | str) -> Column:
 
 
 def short_number(name: str) -> Column:
-    """The same as `number`, but much faster for a column of mostly one or two digits."""
+    """The same as `number`, but much faster for a column of mostly one or two digits.
+
+    Keep it to a few columns per query: with many, the generated code grows too long for the JIT.
+    """
     last = f"substr(binary({name}), -1)"
     plain = F.expr(
         f"octet_length({name}) <= 2 AND {name} >= '0' AND {name} < ':'"

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.cells import snap_to_zero
+from skytally.functions.cells import clamp, snap_to_zero
 from skytally.functions.times import SEASONS, calendar_month, season, year_of
 from skytally.layout import LOCATION
 from skytally.storage.scratch import checkpointed
@@ -76,7 +76,9 @@ def climate_zones(
     until every zone that can have members has some, and each centre is within the tolerance of
     its members' mean.
     """
-    features = F.array(*[name.lower() for name in SEASONS])
+    # Absurd readings must not make squared distances overflow.
+    bounded = [clamp(F.nanvl(name.lower(), F.lit(0.0)), -1e100, 1e100) for name in SEASONS]
+    features = F.array(*bounded)
     profiles = checkpointed(seasonal_profiles(monthly).withColumn("features", features))
     # MLlib fails if it finds fewer different starting centres than it was asked for. Drawing them
     # from the distinct profiles rules that out.
@@ -87,7 +89,7 @@ def climate_zones(
     kmeans = KMeans(k=zones, initMode="random", seed=seed, maxIter=100, tol=tolerance)
     vectors = distinct.withColumn("features", array_to_vector("features"))
     centres = kmeans.setWeightCol("count").fit(vectors).clusterCenters()
-    member_mean = F.array(*[F.avg(name.lower()) for name in SEASONS])
+    member_mean = F.array(*[F.avg(value) for value in bounded])
     while True:
         centres = sorted(centres, key=sum)
         assigned = profiles.withColumn("nearest", _nearest(centres)).select("*", "nearest.*")
@@ -96,12 +98,15 @@ def climate_zones(
             .agg(member_mean.alias("mean"), F.max(F.struct("distance", "features")).alias("stray"))
             .collect()
         )
-        moved = max(np.linalg.norm(np.subtract(it.mean, centres[it.zone])) for it in summaries)
+        settled = all(
+            np.allclose(it.mean, centres[it.zone], rtol=1e-9, atol=tolerance / 2)
+            for it in summaries
+        )
         stray = max(summary.stray for summary in summaries)
         centres = [summary.mean for summary in summaries]
         if len(centres) < zones and stray.distance > 1e-18:
             centres.append(stray.features)
-        elif not moved > tolerance:
+        elif settled:
             return assigned.drop("features", "nearest", "distance")
 
 

@@ -56,7 +56,7 @@ def run_days(
 
     def attempt(days: list[dt.date]) -> Exception | None:
         try:
-            _analyze_days(dated.where(F.col("run_day").isin(days)), output, days)
+            _analyze_days(dated.where(F.col("run_day").isin(*map(str, days))), output, days)
         except Exception as error:
             log.warning("the run for %s to %s failed: %s", days[0], days[-1], error)
             return error

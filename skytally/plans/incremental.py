@@ -50,7 +50,7 @@ def merge_file_versions(catalog: DataFrame, table: SnapshotTable) -> None:
     means = raw_monthly_temperatures(rows, FILE)
     # A version without timed rows keeps one row of nulls, so that older versions stay replaced.
     changes = winners.select(*FILE, "version").join(means.hint("merge"), FILE, "left")
-    part = F.col("year") * FILE_BUCKETS + F.pmod(F.xxhash64("member"), F.lit(FILE_BUCKETS))
+    part = F.expr(f"bigint(year) * {FILE_BUCKETS} + pmod(xxhash64(member), {FILE_BUCKETS})")
     table.merge(changes, part, replace_files)
 
 

@@ -80,7 +80,7 @@ def read_year_folders(
     """The lines of the files ``<root>/<year>/*.csv`` with the standard header, and the other files.
 
     Both have ``year`` and ``file``, the path below the root. Ordinary files are read whole, which
-    costs a tenth as much per file as the text reader. Large ones are split by the text reader.
+    costs less per file than the text reader. Large ones are split by the text reader.
     """
     folders = [f"{root}/{year}" for year in years]
     listing = list_files(spark, folders, ".csv")

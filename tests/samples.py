@@ -252,8 +252,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         "weather_archives": [
             {
                 "archive_id": n - 2,
-                "year": 2022 if n == 3 else 2023,
-                "landed_at": NOON + dt.timedelta(rng.randrange(4) if content else 9),
+                "year": {3: 2022, 4: 2**31 - 1}.get(n, 2023),
+                "landed_at": NOON + dt.timedelta(rng.randrange(4)) if content else dt.datetime.min,
                 "content": content,
             }
             for n, content in enumerate(archives)

@@ -134,7 +134,7 @@ def test_locations_lie_in_the_zone_of_their_nearest_centre(spark, typical):
     assert (distances[zones.index, zones["zone"]] <= distances.min(axis=1) + 0.1).all()
 
 
-@pytest.mark.parametrize("levels", [[5] * 9, [5, 5, 60], [5] * 300 + list(range(6, 26))])
+@pytest.mark.parametrize("levels", [[5] * 9, [5, 5, 60, math.inf], [5] * 300 + list(range(6, 26))])
 def test_equal_climates_share_a_zone_and_no_zone_is_wasted(spark, levels):
     rows = [(n, 0, month, level / 3) for n, level in enumerate(levels) for month in MONTHS[:12:3]]
     zones = seasons.climate_zones(monthly_frame(spark, rows)).toPandas()

@@ -176,3 +176,11 @@ def test_the_caller_may_delete_archives_once_their_rows_are_safe(spark, tmp_path
     bad = f"{tmp_path}/bad"
     archives.ingest_and_retire(spark, landing, f"{tmp_path}/out", delete, bad).awaitTermination()
     assert (files.names(landing), files.names(bad)) == ([], ["b.zip"])
+
+
+def test_empty_files_may_be_set_aside_before_their_own_batch(spark, tmp_path):
+    write_files(tmp_path / "in", {"a.zip": b"", "b.zip": b""})
+    folders = [f"{tmp_path}/{name}" for name in ("in", "out", "retired", "quarantined")]
+    archives.ingest_and_retire(spark, *folders, archives_per_batch=1).awaitTermination()
+    assert files.names(folders[3]) == ["a.zip", "b.zip"]
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 2
