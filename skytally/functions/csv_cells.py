@@ -82,8 +82,6 @@ def has_standard_header(content: Column | str) -> Column:
 
 
 def split_lines(content: Column | str) -> Column:
-    """The lines of a UTF-8 file. They end at LF, CRLF or CR, and bad bytes read as U+FFFD."""
+    """The lines of a UTF-8 file that are not blank. Bad bytes read as U+FFFD."""
     text = F.make_valid_utf8(as_column(content).cast("string"))
-    for line_end in ("\r\n", "\r"):
-        text = F.replace(text, F.lit(line_end), F.lit("\n"))
-    return F.split(text, "\n")
+    return F.regexp_extract_all(text, F.lit(r"[^\r\n]+"), 0)

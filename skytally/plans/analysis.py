@@ -36,7 +36,8 @@ def analyze_archives(
     catalog = checkpointed(catalog_archives(archives))
     run = max(_runs(f"{output}/archives"), default=0) + 1
     archives.write.parquet(f"{output}/archives/run={run}")
-    with staged(screen_lines(member_lines(catalog, "archive"), fields)) as screened:
+    lines = member_lines(catalog, "archive")
+    with staged(screen_lines(lines, fields, keep_date_text=True)) as screened:
         rows = accepted(screened)
         monthly = checkpointed(monthly_means(with_numbers(rows, fields), fields, ["archive"]))
         tables = {

@@ -41,7 +41,7 @@ def export_readings(
     fields = hourly_fields(patterns)
     years = year_folders(root) if years is None else years
     lines, refused = read_year_folders(spark, root, years)
-    with staged(screen_lines(lines, fields)) as screened:
+    with staged(screen_lines(lines, fields, keep_date_text=True)) as screened:
         is_malformed = F.col("reason").eqNullSafe("malformed")
         rejects = folder_rejects(screened.where(is_malformed), refused)
         replace_partitions(rejects, f"{output}/readings_quarantine", "year", years)

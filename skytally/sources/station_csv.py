@@ -16,7 +16,7 @@ from skytally.storage import files
 
 FILES_PER_TASK = 512
 TEXT_BYTES_PER_TASK = 256 << 20
-WHOLE_FILE_BYTES = 16 << 20
+WHOLE_FILE_BYTES = 2 << 20
 
 _YEAR = "int(substring_index(file, '/', 1)) AS year"
 
@@ -38,7 +38,9 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame
     return lines.select("*", cells).withColumn("kind", kind)
 
 
-def screen_lines(lines: DataFrame, columns: Sequence[str], strict: bool = False) -> DataFrame:
+def screen_lines(
+    lines: DataFrame, columns: Sequence[str], strict: bool = False, keep_date_text: bool = False
+) -> DataFrame:
     """Parse lines into rows with ``obs_time`` and the raw columns, and say what is wrong with each.
 
     Blank lines and headers are dropped. ``reason`` is null for a timed row, else ``malformed`` or
@@ -55,7 +57,7 @@ def screen_lines(lines: DataFrame, columns: Sequence[str], strict: bool = False)
         .withColumn("obs_time", once(parse_time("date_text")))
         .withColumn("reason", reason)
         .withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))
-        .drop("kind")
+        .drop("kind", *([] if keep_date_text else ["date_text"]))
     )
 
 
@@ -79,8 +81,8 @@ def read_year_folders(
 ) -> tuple[DataFrame, DataFrame]:
     """The lines of the files ``<root>/<year>/*.csv`` with the standard header, and the other files.
 
-    Both have ``year`` and ``file``, the path below the root. Ordinary files are read whole, which
-    costs less per file than the text reader. Large ones are split by the text reader.
+    Both have ``year`` and ``file``, the path below the root. Small files are read whole, which
+    costs less per file. The text reader, which costs less per byte, splits the larger ones.
     """
     folders = [f"{root}/{year}" for year in years]
     listing = list_files(spark, folders, ".csv")

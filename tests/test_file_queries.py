@@ -103,7 +103,8 @@ def test_load_observation_store(spark, tables):
     assert_same_rows(ingest.load_observation_store(spark, tables), expected)
 
 
-def test_scan_observations(spark, tables):
+def test_scan_observations_through_the_reader_for_large_files(spark, tables, monkeypatch):
+    monkeypatch.setattr("skytally.sources.station_csv.WHOLE_FILE_BYTES", 0)
     expected = [
         (file["year"], *row.values())
         for file in by_hand.table(tables, "station_files")
