@@ -2,6 +2,8 @@
 
 import hashlib
 
+import pytest
+
 from skytally.queries import acquisition, incremental, ingest, jobs, steps, streams
 from tests import by_hand
 from tests.compare import assert_same_rows
@@ -103,8 +105,10 @@ def test_load_observation_store(spark, tables):
     assert_same_rows(ingest.load_observation_store(spark, tables), expected)
 
 
-def test_scan_observations_through_the_reader_for_large_files(spark, tables, monkeypatch):
-    monkeypatch.setattr("skytally.sources.station_csv.WHOLE_FILE_BYTES", 0)
+@pytest.mark.parametrize("as_large_files", [False, True])
+def test_scan_observations(spark, tables, monkeypatch, as_large_files):
+    if as_large_files:
+        monkeypatch.setattr("skytally.sources.station_csv.WHOLE_FILE_BYTES", 0)
     expected = [
         (file["year"], *row.values())
         for file in by_hand.table(tables, "station_files")
