@@ -1,5 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from skytally.storage.scratch import checkpointed
 
 BATCHES_AT_ONCE = 100
+EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give each ``node`` of the edges between two different longs ``a`` and ``b`` a ``component``.
 
     In each pass every node merges into its neighbour of least random rank, which shrinks the
@@ -23,10 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpointed(edges.where("a != b").select("a", "b").distinct())
     labels = edges.selectExpr("a AS node", "a AS component").limit(0)
     merges = []
-    while not edges.isEmpty():
+    while remaining := edges.count():
         ranks = {f"rank_{end}": F.xxhash64(F.lit(len(merges)), end) for end in "ab"}
         leaders = checkpointed(
-            edges.withColumns(ranks)
+            edges.coalesce(math.ceil(remaining / edges_per_task))
+            .withColumns(ranks)
             .mapInPandas(_local_leaders, "node long, leader long, rank long")
             .groupBy("node")
             .agg(F.min_by("leader", "rank").alias("leader"))
@@ -53,11 +56,15 @@ def _local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             return_inverse=True,
         )
         nodes = np.concatenate([edges["a"], edges["b"]])[first]
-        a, b = np.split(ends, 2)
         parent = np.arange(len(nodes))
-        while (a != b).any():
-            np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-            while (parent[parent] != parent).any():
-                parent = parent[parent]
-            a, b = parent[a], parent[b]
+        unite(parent, *np.split(ends, 2))
         yield pd.DataFrame({"node": nodes, "leader": nodes[parent], "rank": ranks[parent]})
+
+
+def unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Merge the sets of ``a[i]`` and ``b[i]``. ``parent`` maps each index to its set's least."""
+    while (apart := parent[a] != parent[b]).any():
+        a, b = parent[a[apart]], parent[b[apart]]
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while ((above := parent[parent]) != parent).any():
+            parent[:] = above

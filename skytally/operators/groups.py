@@ -15,6 +15,8 @@ from skytally.storage.scratch import checkpointed
 Total = tuple[Column, Callable[[str], Column]]
 
 BROADCAST_BYTES = 32 << 20
+BUCKETS_PER_TASK = 16
+MIN_HOT_ROWS = 2_000
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -45,20 +47,48 @@ def with_group_totals(
     if not keys:
         overall = {name: rows.agg(partial).scalar() for name, (partial, _) in totals.items()}
         return rows.withColumns(overall)
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(rows)))
-    sliced = rows.withColumn("_slice", F.struct(F.struct(*keys).alias("group"), salt))
-    partials = sliced.groupBy("_slice").agg(
+    sliced = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(rows))))
+    twins = {f"_key{index}": key for index, key in enumerate([*keys, "_salt"])}
+    partials = sliced.groupBy(*[F.col(key).alias(twin) for twin, key in twins.items()]).agg(
         *[partial.alias(name) for name, (partial, _) in totals.items()]
     )
-    group = Window.partitionBy("_slice.group")
+    group = Window.partitionBy(*list(twins)[:-1])
     combined = {name: combine(name).over(group) for name, (_, combine) in totals.items()}
-    return sliced.join(partials.withColumns(combined).hint("merge"), "_slice").drop("_slice")
+    same_slice = [F.col(key).eqNullSafe(F.col(twin)) for twin, key in twins.items()]
+    joined = sliced.join(partials.withColumns(combined).hint("merge"), same_slice)
+    return joined.drop("_salt", *twins)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``pos``, each row's place in its group from 0, and ``group_size``. Nulls sort first.
 
-    A range shuffle cuts large groups into ordered pieces, and a row's place is its place in its
+    A histogram of the keys' hashes finds the groups that exceed a task's fair share. Only those
+    are cut into pieces; the others are numbered by one window, and so are shuffled once.
+    """
+    tasks = shuffle_width(rows)
+    bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(BUCKETS_PER_TASK * tasks))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    fair_share = max(sum(sizes.values()) / tasks, MIN_HOT_ROWS)
+    hot = [number for number, size in sizes.items() if size > fair_share]
+    if not hot:
+        return _number_small_groups(rows, keys, order)
+    if len(hot) == len(sizes):
+        return number_large_groups(rows, keys, order)
+    small = _number_small_groups(rows.where(~bucket.isin(hot)), keys, order)
+    return small.unionByName(number_large_groups(rows.where(bucket.isin(hot)), keys, order))
+
+
+def _number_small_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pos = F.row_number().over(ordered).cast("long") - 1
+    return rows.withColumns({"pos": pos, "group_size": F.count("*").over(whole)})
+
+
+def number_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`number_rows` for groups that are known to be few and large.
+
+    A range shuffle cuts the groups into ordered pieces, and a row's place is its place in its
     piece plus the sizes of the pieces before it.
     """
     # The source partition breaks ties, so that even a mass of equal rows is divided.
