@@ -5,12 +5,47 @@ The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic),
 returns, a DuckDB version stands beside it for the tests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm import exact_dedup, mixing, passages, simhash
+from skytally.llm import (
+    embeddings,
+    exact_dedup,
+    extraction,
+    mixing,
+    packing,
+    passages,
+    pii,
+    simhash,
+    tokens,
+    toxicity,
+    warc,
+)
+from skytally.llm.frames import settled
+from skytally.llm.pii_labelers import BASE_KINDS
+from skytally.llm.subwords import Classifier
+from skytally.storage.scratch import scratch_folder
 
+SIMHASH = simhash.SimHash(shingle_words=3, max_distance=3)
 SOURCE_WEIGHTS = (5, 2, 1)
+MAX_EPOCHS = 3
+VOCABULARY = "word_bpe_49k.json"
+END_ID = 2
+WINDOW = 4096
+
+WARC_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest,
+           min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id
+    FROM pages
+), typed AS (
+    SELECT *, payload_bytes >= 100 AND page_id IS DISTINCT FROM first_id AS revisits FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest, if(revisits, 'revisit', 'response') AS record_type,
+       if(revisits, first_id, NULL) AS refers_to
+FROM typed
+"""
 
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
@@ -25,6 +60,35 @@ def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> Da
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page as it is read back from WARC files in which repeated payloads are revisits."""
+    archives = warc.write_warc(read_corpus(spark, folder, "pages"), scratch_folder(spark, "warc"))
+    links = ("warc-type", "warc-record-id", "warc-refers-to")
+    entries = settled(
+        warc.read_warc(archives).select(
+            "damage",
+            F.map_filter("headers", lambda name, _: name.isin(*links)).alias("headers"),
+            F.col("headers")[warc.PAGE_ID_FIELD.lower()].cast("long").alias("page_id"),
+            F.length("payload").cast("long").alias("size"),
+            F.sha2("payload", 256).alias("digest"),
+        )
+    )
+    if gap := entries.where("damage IS NOT NULL").first():
+        raise OSError(f"a new archive reads back damaged: {gap.damage}")
+    return warc.resolve_revisits(entries, ["page_id", "size", "digest"]).selectExpr(
+        "page_id",
+        "coalesce(original.size, size) AS payload_bytes",
+        "coalesce(original.digest, digest) AS payload_digest",
+        "headers['warc-type'] AS record_type",
+        "original.page_id AS refers_to",
+    )
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's group of vectors with its label that are linked by a cosine of 0.93."""
+    return embeddings.near_duplicates(read_corpus(spark, folder, "embeddings"), min_cosine=0.93)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of 400 bytes that occur twice."""
     cleaned = passages.remove_repeated_passages(read_corpus(spark, folder), min_length=400)
@@ -37,20 +101,72 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 4,096 tokens."""
+    return packing_layout(read_corpus(spark, folder))
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """The documents' packed pieces, with a checksum in place of the ids."""
+    vocabulary = tokens.tokenizer_file(VOCABULARY)
+    pieces = tokens.token_pieces(docs, vocabulary, END_ID, WINDOW, by_words=True)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packing.pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), WINDOW)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a reweighted corpus of the same size takes from each document."""
     weigh = mixing.repeating_weights(SOURCE_WEIGHTS)
-    report = mixing.mix_report(read_corpus(spark, folder), weigh, budgets=[1.0], max_epochs=3)
+    report = mixing.mix_report(read_corpus(spark, folder), weigh, [1.0], MAX_EPOCHS)
     return report.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, and its group of documents linked by three bits or fewer."""
-    settings = simhash.SimHash(shingle_words=3, max_distance=3)
-    groups = simhash.near_duplicates(read_corpus(spark, folder), settings)
+    groups = simhash.near_duplicates(read_corpus(spark, folder), SIMHASH)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays."""
     return exact_dedup.exact_duplicates(read_corpus(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the labels of a fifth of them."""
+    docs = read_corpus(spark, folder)
+    score = toxicity.score(toxicity_model(docs, read_corpus(spark, folder, "labels")))
+    scored = docs.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> Classifier:
+    """A model fitted to the labels that are not held out."""
+    return toxicity.fit(docs, labels.where(~_is_held_out()))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the base spans."""
+
+    def listed(spans: str) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    found = pii.find_personal_data(read_corpus(spark, folder))
+    counts = [f"bigint(size(filter(base, s -> s.kind = '{kind}'))) n_{kind}" for kind in BASE_KINDS]
+    return found.withColumn("base", F.filter("spans", lambda span: span["base"])).select(
+        "doc_id",
+        *map(F.expr, counts),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's article, without what it shares with the nearest page of its host."""
+    texts = extraction.extract_main_text(read_corpus(spark, folder, "pages"))
+    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) n_chars", "n_shared")

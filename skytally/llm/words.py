@@ -1,18 +1,37 @@
 """The words of texts of any length, in portions of bounded size."""
 
 import re
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PORTION_BYTES = 1 << 18
-MEMO_BYTES = 128 << 20
-_ENTRY_BYTES = 140
+GROUP_BYTES = 1 << 22
 
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
+class Words(NamedTuple):
+    """Portion i, of text ``owners[i]``, has the words ``codes[offsets[i] : offsets[i + 1]]``.
+
+    Codes index the distinct words, so that costly work is done once per word. White space at
+    either end of a portion gives an empty word.
+    """
+
+    owners: np.ndarray
+    offsets: np.ndarray
+    codes: np.ndarray
+    distinct: pa.StringArray
+
+    @property
+    def texts(self) -> np.ndarray:
+        """The text that each code belongs to."""
+        return np.repeat(self.owners, np.diff(self.offsets))
+
+
 def each_value(values: pa.Array) -> Iterator:
     """The values of an array as Python objects, made one at a time."""
     return (value.as_py() for value in values)
@@ -27,46 +46,28 @@ def portions(text: bytes) -> Iterator[bytes]:
     yield text[start:]
 
 
-class WordMemo:
-    """Applies a costly function of a list of words, but only to words not seen lately.
-
-    Broadcast it, and each Python worker keeps its memory from one task to the next.
-    """
-
-    def __init__(self, compute: Callable[[list[bytes]], Iterable]):
-        self._compute = compute
-        self._known: dict[bytes, object] = {}
-        self._size = 0
-
-    def fold(self, texts: Iterable[bytes], combine: Callable[[Iterable], object]) -> Iterator:
-        """For each text, its words' values under an associative ``combine`` such as `sum`."""
-        parts = []
-        for group in _groups(texts):
-            self._learn(set(chain.from_iterable(filter(None, group))))
-            for words in group:
-                if words is None:
-                    yield combine(parts)
-                    parts = []
-                else:
-                    parts.append(combine(map(self._known.__getitem__, words)))
-
-    def _learn(self, words: set[bytes]) -> None:
-        if self._size > MEMO_BYTES:
-            self._known, self._size = {}, 0
-        if new := list(words.difference(self._known)):
-            self._known.update(zip(new, self._compute(new)))
-            self._size += _ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
-
-
-def _groups(texts: Iterable[bytes]) -> Iterator[list[list[bytes] | None]]:
-    """Word lists that together fill a portion. None marks the end of a text."""
-    group, size = [], 0
-    for text in texts:
+def split_words(texts: Iterable[bytes]) -> Iterator[Words]:
+    """Split UTF-8 texts at ASCII white space, some megabytes at a time."""
+    owners, parts, size = [], [], 0
+    for index, text in enumerate(texts):
         for portion in portions(text):
-            group.append(portion.split())
-            size += len(portion) + 1
-            if size >= PORTION_BYTES:
-                yield group
-                group, size = [], 0
-        group.append(None)
-    yield group
+            owners.append(index)
+            parts.append(portion)
+            size += len(portion)
+            if size >= GROUP_BYTES:
+                yield _split(owners, parts)
+                owners, parts, size = [], [], 0
+    if parts:
+        yield _split(owners, parts)
+
+
+def decoded(words: pa.StringArray) -> list[str]:
+    """The words as Python strings. Bytes that are not UTF-8 read as U+FFFD."""
+    return [word.decode(errors="replace") for word in words.view(pa.binary()).to_numpy(False)]
+
+
+def _split(owners: list[int], parts: list[bytes]) -> Words:
+    lists = pc.ascii_split_whitespace(pa.array(parts, pa.binary()).view(pa.string()))
+    coded = lists.flatten().dictionary_encode()
+    offsets, codes = lists.offsets.to_numpy(), coded.indices.to_numpy()
+    return Words(np.array(owners), offsets, codes, coded.dictionary)
