@@ -16,7 +16,7 @@ Total = tuple[Column, Callable[[str], Column]]
 
 BROADCAST_BYTES = 32 << 20
 BUCKETS_PER_TASK = 16
-MIN_HOT_ROWS = 2_000
+MIN_HOT_ROWS = 100
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -59,23 +59,30 @@ def with_group_totals(
     return joined.drop("_salt", *twins)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``pos``, each row's place in its group from 0, and ``group_size``. Nulls sort first.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for every key with more than a task's fair share of the rows.
 
-    A histogram of the keys' hashes finds the groups that exceed a task's fair share. Only those
-    are cut into pieces; the others are numbered by one window, and so are shuffled once.
+    It comes from a histogram of the keys' hashes, so it holds for a few other keys too. None means
+    that no key is hot.
     """
     tasks = shuffle_width(rows)
     bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(BUCKETS_PER_TASK * tasks))
     sizes = dict(rows.groupBy(bucket).count().collect())
     fair_share = max(sum(sizes.values()) / tasks, MIN_HOT_ROWS)
     hot = [number for number, size in sizes.items() if size > fair_share]
-    if not hot:
+    return bucket.isin(hot) if hot else None
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``pos``, each row's place in its group from 0, and ``group_size``. Nulls sort first.
+
+    Only hot groups are cut into pieces. The others take one window, and so are shuffled once.
+    """
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
         return _number_small_groups(rows, keys, order)
-    if len(hot) == len(sizes):
-        return number_large_groups(rows, keys, order)
-    small = _number_small_groups(rows.where(~bucket.isin(hot)), keys, order)
-    return small.unionByName(number_large_groups(rows.where(bucket.isin(hot)), keys, order))
+    small = _number_small_groups(rows.where(~hot), keys, order)
+    return small.unionByName(number_large_groups(rows.where(hot), keys, order))
 
 
 def _number_small_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
