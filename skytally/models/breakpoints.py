@@ -1,5 +1,7 @@
 """Lasting shifts in a station's temperatures that its neighbours don't share."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -14,22 +16,28 @@ from skytally.operators.means import by_month
 from skytally.operators.series import by_hour
 from skytally.storage.scratch import checkpointed, written
 
-TILE_DEGREES = 2.5
-# One hour's difference counts for at most this much, so that spikes don't pass for shifts.
-MAX_DIFFERENCE = 15.0
 # A break shows in each of two or more neighbours at no more than half its size.
 ECHO_SHARE = 0.6
 
 
 def homogenize(
-    rows: DataFrame, min_months: int = 4, min_shift: float = 1.0, min_score: float = 4.5
+    rows: DataFrame,
+    min_months: int = 4,
+    min_shift: float = 1.0,
+    min_score: float = 4.5,
+    max_difference: float = 15.0,
+    tile_degrees: Sequence[float] = (2.5, 10.0),
 ) -> DataFrame:
     """Each station's monthly temperatures, adjusted to the level of its latest stretch.
 
     One row per station and month: ``temperature``; ``n_neighbours`` and the ``difference`` from
-    them; ``shift``, set in the first month after a break; and ``adjusted``. A break needs
-    ``min_months`` compared months on both sides, ``min_shift`` degrees and a t statistic of
-    ``min_score``.
+    them; ``shift``, set in the first month after a break; ``adjusted``; ``tested``; and the
+    ``tile_degrees`` of the regions used. A break needs ``min_months`` compared months on both
+    sides, ``min_shift`` degrees and a t statistic of ``min_score``. One hour's difference counts
+    for at most ``max_difference``, so that spikes don't pass for shifts.
+
+    A station with too few compared months is tried again in the next wider regions. If none will
+    do, it is not ``tested`` and has no adjusted series.
 
     Stations report in spells, so they are compared hour by hour, under the same weather. A break
     also echoes in the neighbours' differences. The search therefore runs twice, the second time
@@ -42,36 +50,53 @@ def homogenize(
 
     def search(members: DataFrame) -> DataFrame:
         month = F.struct("month", "temperature", "n_neighbours", "difference")
+        differences = _differences(hourly, members, max_difference)
+        tested = F.count("difference") >= max(2 * min_months, 3)
         return (
-            monthly.join(_differences(hourly, members), ["station", "month"], "left")
+            monthly.join(differences, ["station", "month"], "left")
             .fillna(0, "n_neighbours")
             .groupBy("station")
-            .agg(F.sort_array(F.collect_list(month)).alias("months"))
+            .agg(F.sort_array(F.collect_list(month)).alias("months"), tested.alias("tested"))
             .withColumn("offsets", offsets("months.difference"))
-            .select("station", "offsets", F.posexplode("months").alias("pos", "entry"))
+            .select("station", "offsets", "tested", F.posexplode("months").alias("pos", "entry"))
             .selectExpr(
                 "station",
                 "entry.*",
                 "nullif(offsets[pos] - get(offsets, pos - 1), 0) AS shift",
-                "entry.temperature - offsets[pos] AS adjusted",
+                "IF(tested, entry.temperature - offsets[pos], NULL) AS adjusted",
+                "tested",
             )
         )
 
+    def search_twice(members: DataFrame) -> DataFrame:
+        shifts = search(members.withColumn("trusted", F.lit(True)))
+        sizes = shifts.groupBy("station").agg(F.expr("coalesce(max(abs(shift)), 0) AS size"))
+        sized = checkpointed(members.join(sizes, "station"))
+        ranked = with_group_totals(sized, ["region"], ["station"], worst=(F.max("size"), F.max))
+        trusted = F.col("size") <= ECHO_SHARE * F.col("worst")
+        return search(ranked.select(*members.columns, trusted.alias("trusted")))
+
     sums = F.sum("temperature").alias("total"), F.count("temperature").alias("n")
     hourly = written(by_hour(rows, ["station", *LOCATION], *sums).where("n > 0"))
     mean = F.expr("sum(total) / sum(n) AS temperature")
     monthly = checkpointed(by_month(hourly, ["station"], mean, time="hour_start"))
-    members = checkpointed(_region_members(hourly, monthly))
-
-    shifts = search(members.withColumn("trusted", F.lit(True)))
-    sizes = shifts.groupBy("station").agg(F.expr("coalesce(max(abs(shift)), 0) AS size"))
-    sized = checkpointed(members.join(sizes, "station"))
-    ranked = with_group_totals(sized, ["region"], ["station"], worst=(F.max("size"), F.max))
-    trusted = F.col("size") <= ECHO_SHARE * F.col("worst")
-    return search(ranked.select(*members.columns, trusted.alias("trusted")))
-
-
-def _region_members(hourly: DataFrame, monthly: DataFrame) -> DataFrame:
+    result = None
+    for degrees in tile_degrees:
+        members = _region_members(hourly, monthly, degrees)
+        if result is not None:
+            untested = result.where("NOT tested").select("station").distinct()
+            needed = members.where("own").join(untested, "station").select("region")
+            members = members.join(needed, "region", "left_semi")
+        found = search_twice(checkpointed(members)).withColumn("tile_degrees", F.lit(degrees))
+        if result is not None:
+            found = result.where("tested").unionByName(found.join(untested, "station"))
+        result = checkpointed(found)
+        if result.where("NOT tested").isEmpty():
+            break
+    return result
+
+
+def _region_members(hourly: DataFrame, monthly: DataFrame, tile_degrees: float) -> DataFrame:
     """Each station's four regions, with its ``level`` there and whether the region is its ``own``.
 
     Regions are two by two tiles and overlap. A station is placed where it reported most, serves
@@ -79,8 +104,8 @@ def _region_members(hourly: DataFrame, monthly: DataFrame) -> DataFrame:
     """
     stays = on_map(hourly.groupBy("station", *LOCATION).agg(F.sum("n").alias("n")))
     homes = stays.groupBy("station").agg(F.max(F.struct("n", "x", "y")).alias("home"))
-    x, y = F.col("home.x") / TILE_DEGREES, F.col("home.y") / TILE_DEGREES
-    columns = F.lit(round(360 / TILE_DEGREES))
+    x, y = F.col("home.x") / tile_degrees, F.col("home.y") / tile_degrees
+    columns = F.lit(round(360 / tile_degrees))
     *regions, central = (
         region_number(F.floor(y - south), F.pmod(F.floor(x - west), columns))
         for west, south in ((0, 0), (0, 1), (1, 0), (1, 1), (0.5, 0.5))
@@ -93,7 +118,7 @@ def _region_members(hourly: DataFrame, monthly: DataFrame) -> DataFrame:
     return levels.selectExpr("station", "region", "own", "adjusted AS level")
 
 
-def _differences(hourly: DataFrame, members: DataFrame) -> DataFrame:
+def _differences(hourly: DataFrame, members: DataFrame, max_difference: float) -> DataFrame:
     """Per month, how much further from its level a station was than its trusted neighbours.
 
     Their mean is the region's total less the station's own part, so all neighbours count and yet
@@ -110,7 +135,7 @@ def _differences(hourly: DataFrame, members: DataFrame) -> DataFrame:
         compared.where("own AND n_others > 0"),
         ["station"],
         F.max("n_others").alias("n_neighbours"),
-        F.avg(clamp("difference", -MAX_DIFFERENCE, MAX_DIFFERENCE)).alias("difference"),
+        F.avg(clamp("difference", -max_difference, max_difference)).alias("difference"),
         time="hour_start",
     )
 

@@ -17,14 +17,16 @@ from skytally.storage.scratch import checkpointed
 
 
 def anomaly_patterns(
-    monthly: DataFrame, count: int = 3, degrees: int = 5
+    monthly: DataFrame, count: int = 3, degrees: int = 5, min_exposure: float = 1.0
 ) -> tuple[DataFrame, DataFrame]:
     """Return the patterns' maps and their monthly indexes, numbered from 1 by explained variance.
 
     Anomalies are averaged into grid cells and weighted by area, so dense networks don't dominate;
     a cell's missing month counts as normal. The indexes are the leading eigenvectors of the
     month-by-month covariance, scaled to unit variance and signed so that positive is warm on the
-    whole. A map gives each location's anomaly in degrees per unit of the index.
+    whole. A map gives each location's anomaly in degrees per unit of the index. The sum of the
+    squared index over a location's months counts as at least ``min_exposure``, so that one which
+    only saw the index near zero gets no wild slope.
     """
 
     def decompose(partials: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -62,8 +64,8 @@ def anomaly_patterns(
         .groupBy("region")
         .applyInPandas(decompose, "pattern int, explained double, month string, value double")
     )
-    # The floor keeps a location that only saw the index near zero from getting a wild slope.
-    slope = F.expr("sum(anomaly * value) / greatest(sum(value * value), 1)")
+    exposure = F.greatest(F.expr("sum(value * value)"), F.lit(min_exposure))
+    slope = F.try_divide(F.expr("sum(anomaly * value)"), exposure)
     maps = (
         # At most one row per pattern and month of the calendar.
         anomalies.join(F.broadcast(indexes), "month")

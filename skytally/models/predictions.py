@@ -5,6 +5,7 @@ applied as a plain column expression.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -21,6 +22,17 @@ from skytally.session import side_by_side
 from skytally.storage.scratch import checkpointed
 
 
+class Limits(NamedTuple):
+    """The ranges to which a model's inputs are clamped, so that no absurd number wrecks a fit.
+
+    The readings that a result shows are never clamped.
+    """
+
+    temperature: tuple[float, float] = (-200.0, 200.0)
+    humidity: tuple[float, float] = (1.0, 100.0)
+    elevation: tuple[float, float] = (-500.0, 9000.0)
+
+
 def fit_linear(examples: DataFrame, features: Sequence[str], ridge: float) -> Column:
     """Fit the ``label`` of weighted examples to SQL expressions, and return the prediction."""
     vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
@@ -30,12 +42,9 @@ def fit_linear(examples: DataFrame, features: Sequence[str], ridge: float) -> Co
     return F.expr(" + ".join(terms)) + model.intercept
 
 
-def _plausible(temperature: str) -> Column:
-    """Bound a temperature, so that one absurd number can't wreck a fit or overflow a prediction."""
-    return clamp(temperature, -200.0, 200.0)
-
-
-def impute_temperatures(observations: DataFrame, first_test_year: int = 2023) -> DataFrame:
+def impute_temperatures(
+    observations: DataFrame, first_test_year: int = 2023, limits: Limits = Limits()
+) -> DataFrame:
     """Predict temperature from dew point and humidity for the rows from the test year on.
 
     By the Magnus formula, temperature is close to a polynomial in the dew point and the logarithm
@@ -48,13 +57,17 @@ def impute_temperatures(observations: DataFrame, first_test_year: int = 2023) ->
         .select("station", "obs_time", "inputs.*", "temperature")
         .dropna(subset=["dew_point", "humidity"])
     )
-    scaled = {"dew": _plausible("dew_point"), "dry": -F.log(clamp("humidity", 1.0, 100.0) / 100)}
+    scaled = {
+        "dew": clamp("dew_point", *limits.temperature),
+        "dry": -F.log(clamp("humidity", *limits.humidity) / 100),
+    }
     is_test = F.year(day_of("obs_time")) >= first_test_year
     examples = checkpointed(
         rows.where(~is_test)
         .groupBy("dew_point", "humidity")
         .agg(
-            F.avg(_plausible("temperature")).alias("label"), F.count("temperature").alias("weight")
+            F.avg(clamp("temperature", *limits.temperature)).alias("label"),
+            F.count("temperature").alias("weight"),
         )
         .where("weight > 0")
         .withColumns(scaled)
@@ -66,7 +79,9 @@ def impute_temperatures(observations: DataFrame, first_test_year: int = 2023) ->
     return tested.select(*rows.columns, predicted.alias("predicted"))
 
 
-def predict_locations(observations: DataFrame, folds: int = 5) -> DataFrame:
+def predict_locations(
+    observations: DataFrame, folds: int = 5, limits: Limits = Limits()
+) -> DataFrame:
     """Predict each monthly mean from position, elevation and month, by cross-validation.
 
     Locations are divided into folds and each fold is predicted by a model of the others, so
@@ -81,10 +96,10 @@ def predict_locations(observations: DataFrame, folds: int = 5) -> DataFrame:
     examples = checkpointed(
         on_map(monthly.dropna(subset="temperature")).withColumns(
             {
-                "label": _plausible("temperature"),
+                "label": clamp("temperature", *limits.temperature),
                 "weight": F.lit(1.0),
                 "north": F.col("y") / 90,
-                "height": F.coalesce(clamp("elevation", -500.0, 9000.0), F.lit(0.0)),
+                "height": F.coalesce(clamp("elevation", *limits.elevation), F.lit(0.0)),
                 "phase": F.radians(calendar_month("month") * 30),
             }
         )
@@ -126,14 +141,16 @@ def _folds(examples: DataFrame, folds: int) -> tuple[Column, list[int]]:
     return fold, used
 
 
-def forecast_next_day(rows: DataFrame, first_test_year: int = 2023) -> DataFrame:
+def forecast_next_day(
+    rows: DataFrame, first_test_year: int = 2023, limits: Limits = Limits()
+) -> DataFrame:
     """Forecast each daily mean from the test year on, where the day before has a mean too.
 
     The forecast starts from the day before, pulled a little towards the past week. A correction
     is learned from earlier years: from that pull, the last change, and how the day ended.
     """
     daily = by_day(
-        rows.withColumn("reading", _plausible("temperature")),
+        rows.withColumn("reading", clamp("temperature", *limits.temperature)),
         LOCATION,
         F.avg("temperature").alias("temperature"),
         F.avg("reading").alias("mean"),

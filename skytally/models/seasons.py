@@ -1,7 +1,7 @@
 """A location's yearly cycle: fitted as a curve, and clustered into climate zones."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -24,9 +24,11 @@ def seasonal_trend_fit(
     little of the year, are left out because trend and wave could not be told apart.
     """
 
-    @F.pandas_udf(", ".join(f"{name} double" for name in _FIT_COLUMNS))
-    def fit(years: pd.Series, temperatures: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_fit_cycle, years, temperatures), columns=_FIT_COLUMNS)
+    @F.arrow_udf(", ".join(f"{name} double" for name in _FIT_COLUMNS))
+    def fit(years: pa.Array, temperatures: pa.Array) -> pa.Array:
+        sizes = years.value_lengths().to_numpy()
+        figures = _fit_cycles(sizes, years.flatten().to_numpy(), temperatures.flatten().to_numpy())
+        return pa.StructArray.from_arrays(figures, _FIT_COLUMNS)
 
     years = year_of("month") - base_year + (calendar_month("month") - 1) / 12
     return (
@@ -46,12 +48,22 @@ def seasonal_trend_fit(
     )
 
 
-def _fit_cycle(years: np.ndarray, temperatures: np.ndarray) -> tuple[float, ...]:
-    angle = 2 * np.pi * years
-    design = np.column_stack([np.ones_like(years), years, np.cos(angle), np.sin(angle)])
-    solution = np.linalg.lstsq(design, temperatures, rcond=None)[0]
-    rmse = np.sqrt(np.mean((temperatures - design @ solution) ** 2))
-    return solution[0], solution[1], np.hypot(*solution[2:]), rmse
+def _fit_cycles(sizes: np.ndarray, years: np.ndarray, temperatures: np.ndarray) -> list[np.ndarray]:
+    """Solve the normal equations of all series, which lie end to end, in one stacked call."""
+    starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+
+    def sums(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, starts)
+
+    # Time is counted from each series' middle, which keeps the equations well conditioned.
+    middle, angle = sums(years) / sizes, 2 * np.pi * years
+    terms = np.ones_like(years), years - middle[owner], np.cos(angle), np.sin(angle)
+    design = np.column_stack(terms)
+    products = sums(design[:, :, None] * design[:, None, :])
+    solution = np.linalg.solve(products, sums(design * temperatures[:, None])[..., None])[..., 0]
+    rmse = np.sqrt(sums((temperatures - (design * solution[owner]).sum(axis=1)) ** 2) / sizes)
+    level, trend, cosine, sine = solution.T
+    return [level - trend * middle, trend, np.hypot(cosine, sine), rmse]
 
 
 def seasonal_profiles(monthly: DataFrame) -> DataFrame:
@@ -68,16 +80,21 @@ def seasonal_profiles(monthly: DataFrame) -> DataFrame:
 
 
 def climate_zones(
-    monthly: DataFrame, zones: int = 5, tolerance: float = 0.05, seed: int = 0
+    monthly: DataFrame,
+    zones: int = 5,
+    tolerance: float = 0.05,
+    seed: int = 0,
+    max_degrees: float = 1e100,
 ) -> DataFrame:
     """The `seasonal_profiles` with a k-means ``zone``, numbered from the coldest to the warmest.
 
     MLlib stops at an iteration limit and may leave a cluster empty. So its centres are refined
     until every zone that can have members has some, and each centre is within the tolerance of
-    its members' mean.
+    its members' mean. For the distances alone, means count as at most ``max_degrees`` from zero,
+    so that the squares of absurd ones don't overflow.
     """
-    # Absurd readings must not make squared distances overflow.
-    bounded = [clamp(F.nanvl(name.lower(), F.lit(0.0)), -1e100, 1e100) for name in SEASONS]
+    means = [F.nanvl(name.lower(), F.lit(0.0)) for name in SEASONS]
+    bounded = [clamp(mean, -max_degrees, max_degrees) for mean in means]
     features = F.array(*bounded)
     profiles = checkpointed(seasonal_profiles(monthly).withColumn("features", features))
     # MLlib fails if it finds fewer different starting centres than it was asked for. Drawing them

@@ -6,14 +6,14 @@ n to corner n + 1.
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.grids import CELLS_PER_DEGREE, SURFACE_COLUMNS, wrap_column
 
-# Every five degrees Fahrenheit, over all air temperatures that occur on Earth.
-STANDARD_LEVELS = tuple(range(-130, 141, 5))
+MAX_LEVELS_PER_SQUARE = 100_000
 
 _EAST = "array(0, 1, 1, 0)"
 _NORTH = "array(0, 0, 1, 1)"
@@ -30,10 +30,11 @@ _END_SIDE = """
 
 
 def contour_lines(
-    surface: DataFrame, within: Sequence[str] = (), levels: Sequence[float] = STANDARD_LEVELS
+    surface: DataFrame, within: Sequence[str] = (), levels: Sequence[float] | float = 5.0
 ) -> DataFrame:
     """One row per vertex: the keys, ``level``, ``line``, ``closed``, ``pos``, ``x`` and ``y``.
 
+    ``levels`` is a list, or a step whose multiples are traced wherever the surface reaches them.
     A line keeps the higher values on its left and ends where the surface ends. A closed line
     repeats its first vertex. Lines run on across the date line, where ``x`` jumps by 360.
     The segments of one surface and level are chained in one task; the grid bounds their number.
@@ -41,7 +42,7 @@ def contour_lines(
     keys = [*within, "level"]
 
     def chain(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        vertices = pa.Table.from_pylist(_chain(group.to_pylist()))
+        vertices = _chain(group)
         for name, value in zip(keys, key):
             vertices = vertices.append_column(name, pa.repeat(value, len(vertices)))
         return vertices
@@ -53,7 +54,7 @@ def contour_lines(
 
 
 def contour_segments(
-    surface: DataFrame, within: Sequence[str], levels: Sequence[float]
+    surface: DataFrame, within: Sequence[str], levels: Sequence[float] | float
 ) -> DataFrame:
     """The directed piece of each level's line in each square of four known cell centres."""
     corners = [F.expr(f"max(IF(corner = {n}, value, NULL))") for n in range(4)]
@@ -75,9 +76,8 @@ def contour_segments(
         )
         .where("n_corners = 4 AND low < high")
     )
-    every_level = ", ".join(f"{float(level)}D" for level in levels)
     return (
-        squares.withColumn("level", F.expr(f"explode(array({every_level}))"))
+        squares.withColumn("level", F.explode(_levels_of_square(levels)))
         .where("low < level AND level <= high")
         .withColumn("start", F.expr("explode(array(0, 1, 2, 3))"))
         .where("corners[start] >= level AND corners[(start + 1) % 4] < level")
@@ -86,6 +86,17 @@ def contour_segments(
     )
 
 
+def _levels_of_square(levels: Sequence[float] | float) -> Column:
+    """With a step, an absurd value would ask for endless lines. That fails, and omits none."""
+    if isinstance(levels, Sequence):
+        return F.lit([float(level) for level in levels])
+    steps = F.sequence(F.floor(F.col("low") / levels), F.floor(F.col("high") / levels))
+    complaint = F.format_string("the surface goes from %s to %s; list the levels", "low", "high")
+    too_steep = F.expr("high - low") > levels * MAX_LEVELS_PER_SQUARE
+    multiples = F.transform(steps, lambda step: step * float(levels))
+    return F.when(too_steep, F.raise_error(complaint)).otherwise(multiples)
+
+
 def _crossing(side: str) -> list[str]:
     """SQL for where the level crosses a side, and for an id that the side's two squares share."""
     (x0, x1), (y0, y1), (v0, v1) = (
@@ -105,22 +116,36 @@ def _crossing(side: str) -> list[str]:
     ]
 
 
-def _chain(segments: list[dict]) -> list[dict]:
-    """Join segments end to start: first the open lines, then the rings that remain."""
-    unused = {segment["start_side"]: segment for segment in segments}
-    open_starts = sorted(unused.keys() - {segment["finish_side"] for segment in segments})
-    vertices, line = [], 0
-    for start in [*open_starts, *sorted(unused)]:
-        if start not in unused:
-            continue
-        points, side = [(unused[start]["start_x"], unused[start]["start_y"])], start
-        while side in unused:
-            segment = unused.pop(side)
-            points.append((segment["finish_x"], segment["finish_y"]))
-            side = segment["finish_side"]
-        vertices += [
-            {"line": line, "closed": side == start, "pos": pos, "x": x, "y": y}
-            for pos, (x, y) in enumerate(points)
-        ]
-        line += 1
-    return vertices
+def _chain(segments: pa.Table) -> pa.Table:
+    """Join segments end to start: first the open lines, then the rings, each from its least side."""
+    segments = segments.sort_by("start_side")
+    starts, finishes = (segments[f"{end}_side"].to_numpy() for end in ("start", "finish"))
+    own = np.arange(len(starts))
+    following = np.searchsorted(starts, finishes) % len(starts)
+    continued = starts[following] == finishes
+    before = own.copy()
+    before[following[continued]] = own[continued]
+
+    head, _, least = _walk_back(before)
+    closed = before[head] != head
+    head, pos, _ = _walk_back(np.where(closed & (least == own), own, before))
+    line = np.unique(closed * len(own) + head, return_inverse=True)[1]
+    first = pos == 0
+    vertices = {
+        "line": np.r_[line[first], line],
+        "closed": np.r_[closed[first], closed],
+        "pos": np.r_[pos[first], pos + 1],
+    }
+    for axis in "xy":
+        start, finish = (segments[f"{end}_{axis}"].to_numpy() for end in ("start", "finish"))
+        vertices[axis] = np.r_[start[first], finish]
+    return pa.table(vertices)
+
+
+def _walk_back(before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By pointer doubling: where each walk ends, its steps, and the least index on its way."""
+    least = np.arange(len(before))
+    steps = (before != least).astype(np.int64)
+    for _ in range(len(before).bit_length()):
+        steps, least, before = steps + steps[before], np.minimum(least, least[before]), before[before]
+    return before, steps, least

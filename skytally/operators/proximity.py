@@ -16,7 +16,7 @@ from skytally.functions.sphere import (
     position,
 )
 from skytally.layout import LOCATION
-from skytally.operators.groups import broadcast_if_small, spread
+from skytally.operators.groups import broadcast_if_small, find_hot_keys, shuffle_width, spread
 from skytally.operators.heatmaps import on_map
 from skytally.operators.means import by_day, by_month
 from skytally.storage.scratch import checkpointed
@@ -122,7 +122,7 @@ def nearest_locations(rows: DataFrame, count: int = 5) -> DataFrame:
     )
     ranking = Window.partitionBy("point").orderBy(F.round(F.col("distance_km") * 1000), *LOCATION)
     found = (
-        probes.join(filed.hint("merge"), ["level", "cube"])
+        _join_cubes(probes, filed)
         .where(chord_between("point", "other") <= F.col("reach"))
         .withColumn("distance_km", distance_between("point", "other"))
         .withColumn("rank", F.row_number().over(ranking))
@@ -144,6 +144,18 @@ def nearest_locations(rows: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
+def _join_cubes(probes: DataFrame, filed: DataFrame) -> DataFrame:
+    """A lonely point's coarse cube may hold a whole town, which is then divided among the tasks."""
+    cell = ["level", "cube"]
+    crowded = find_hot_keys(filed, cell)
+    if crowded is None:
+        return probes.join(filed.hint("merge"), cell)
+    salts = F.when(crowded, shuffle_width(filed)).otherwise(1)
+    probes = probes.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    filed = filed.withColumn("salt", F.pmod(F.hash(*LOCATION), salts))
+    return probes.join(filed.hint("merge"), [*cell, "salt"])
+
+
 def _with_reach(targets: DataFrame, wanted: int) -> DataFrame:
     """Add ``reach``, a straight distance within which a point finds ``wanted`` targets.
 

@@ -40,14 +40,20 @@ def as_on_a_cluster(spark):
         spark.conf.unset(name)
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name a folder of sample tables")
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def typical() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

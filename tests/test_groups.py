@@ -49,6 +49,14 @@ def test_numbering_divides_a_hot_group_of_equal_rows(skewed):
     assert largest_task(numbered) < 1500
 
 
+def test_many_small_groups_are_numbered_with_one_shuffle(spark, capsys):
+    numbered = number_rows(spark.range(20_000).selectExpr("id div 5 AS key", "id"), ["key"], ["id"])
+    numbered.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan and "Range" in plan
+    assert numbered.where("pos != id % 5 OR group_size != 5").isEmpty()
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_totals_divide_a_hot_group(skewed, keys):
     totals = with_group_totals(skewed, keys, ["id"], total=(F.sum("id"), F.sum))
@@ -102,7 +110,8 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
     star = [(-1, -n) for n in range(1, 200)]
     edges = [*chain, *star, (1000, 1001), (1001, 1000), (2000, 2001)]
     random.Random(2).shuffle(edges)
-    labels = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    graph = spark.createDataFrame(edges, "a long, b long")
+    labels = connected_components(graph, edges_per_task=20).collect()
     parts = grouped(labels, lambda row: row.component).values()
     assert sorted(sorted(row.node for row in part) for part in parts) == [
         list(range(-199, 0)),

@@ -246,6 +246,7 @@ def test_planted_shifts_are_found_and_shared_weather_is_not_blamed(spark):
     breaks = found.dropna(subset="shift").set_index(["station", "month"])["shift"].to_dict()
     planted = {("0", MONTHS[12]): 4, ("1", MONTHS[8]): -5, ("1", MONTHS[27]): -4}
     assert breaks == pytest.approx(planted, abs=0.6)
+    assert set(found.query("not tested")["station"]) == {"alone"}
     assert (found.query("station == '1'").sort_values("month")["adjusted"] - weather).std() < 0.5
 
 
@@ -263,10 +264,30 @@ def test_breaks_in_the_sample_network_fall_on_moves_that_the_search_cannot_see(s
     assert sum(explained) >= max(3, 0.7 * len(breaks))
 
 
-@pytest.mark.parametrize(
-    ("query", "column"),
-    [(estimates.anomaly_patterns, "value"), (estimates.station_breakpoints, "adjusted")],
-)
-def test_patterns_and_adjustments_are_finite(spark, tables, query, column):
-    values = query(spark, tables).toPandas()[column]
+def test_shifts_planted_at_random_are_found_in_dense_and_in_sparse_networks(spark):
+    rng, rows, planted = random.Random(20), [], {}
+    for network in range(12):
+        weather, spacing = [rng.gauss(50, 10) for _ in MONTHS], (0.2, 4.0)[network % 2]
+        for member in range(4):
+            station = f"{network}-{member}"
+            place = 18 + member // 2 * spacing, 30 * network - 172 + member % 2 * spacing
+            start, size = rng.randrange(6, 30), rng.choice([-1, 1]) * rng.uniform(2, 5)
+            if member == network % 4:
+                planted[station, MONTHS[start]] = size
+            for n, month in enumerate(MONTHS):
+                value = weather[n] + size * (member == network % 4 and n >= start) + rng.gauss(0, 0.3)
+                rows.append(report(f"{month}-15T00:00:00", value, at=place, station=station))
+    found = breakpoints.homogenize(timed_rows(frame(spark, rows))).toPandas()
+    assert found["tested"].all() and set(found["tile_degrees"]) == {2.5, 10}
+    breaks = found.dropna(subset="shift").set_index(["station", "month"])["shift"].to_dict()
+    assert breaks == pytest.approx(planted, abs=0.6)
+
+
+def test_patterns_are_finite(spark, tables):
+    values = estimates.anomaly_patterns(spark, tables).toPandas()["value"]
     assert len(values) and np.isfinite(values).all()
+
+
+def test_exactly_the_tested_stations_have_an_adjusted_series(spark, tables):
+    found = estimates.station_breakpoints(spark, tables).toPandas()
+    assert len(found) and (np.isfinite(found["adjusted"].astype(float)) == found["tested"]).all()
