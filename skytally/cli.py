@@ -6,9 +6,20 @@ import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.layout import TEMPERATURE
-from skytally.plans import acquisition, analysis, daily, exports, images, store, yearly_maps
+from skytally.plans import (
+    acquisition,
+    analysis,
+    daily,
+    daily_loop,
+    exports,
+    images,
+    store,
+    sync,
+    yearly_maps,
+)
 from skytally.queries.catalog import all_queries
 from skytally.session import build_session
 from skytally.sources.blobs import list_files
@@ -16,11 +27,12 @@ from skytally.sources.listings import is_good, listed_files
 from skytally.sources.result_text import read_numbered_lines
 from skytally.sources.servers import Server, request_pages, web_server
 from skytally.storage import files
-from skytally.streaming.archives import analyze_arrivals, ingest_and_retire
+from skytally.streaming.archives import analyze_and_retire, analyze_arrivals, ingest_and_retire
 
 _PATHS = {
     "source": "the folder to read",
     "output": "the folder to write to",
+    "handover": "where each run's archive waits for its analysis",
     "retired": "where consumed archives are moved",
     "quarantined": "where unreadable archives are moved",
 }
@@ -39,6 +51,7 @@ _OPTIONS = {
     "last_day": {"type": dt.date.fromisoformat, "help": "by default, yesterday (UTC)"},
     "poll": {"type": float, "nargs": "?", "const": 5.0, "help": "keep polling (every 5 seconds)"},
     "zooms": {"type": int, "nargs": "+", "default": [0, 1, 2, 3]},
+    "mercator": {"action": "store_true", "help": "Web Mercator tiles, which omit the poles"},
     "name": {"required": True, "choices": sorted(all_queries()), "metavar": "QUERY"},
 }
 
@@ -57,6 +70,24 @@ def mirror(spark, index, year, output, connections) -> None:
     acquisition.mirror_files(urls, server, output).groupBy("outcome", "status").count().show()
 
 
+def sync_files(spark, index, year, output, connections) -> None:
+    """Fetch new and changed station files, drop unlisted ones, and update their monthly means."""
+    server = web_server(connections)
+    held = sync.sync_files(_index_pages(spark, server, index, [year]), server, output)
+    held.groupBy("state").count().show()
+
+
+def fetch_to_map(
+    spark, index, year, handover, output, sample_size, seed, fields, connections
+) -> None:
+    """Draw a fresh sample of each index page's files, map it and retire its archive."""
+    server = web_server(connections)
+    pages = _index_pages(spark, server, index, [year])
+    # Every fetch of a page is a run of its own.
+    pages = pages.withColumn("page_id", F.xxhash64("page_id", "fetched_at"))
+    daily_loop.fetch_to_map(pages, server, handover, output, year, sample_size, seed, fields)
+
+
 def map_years(spark, index, years, output, connections, retry_failed) -> None:
     """Download all listed station files and make one temperature map per year."""
     if not years:
@@ -74,10 +105,10 @@ def analyze(spark, source, output, fields) -> None:
     analysis.analyze_archives(spark, source, output, fields)
 
 
-def draw(spark, source, output, zooms) -> None:
+def draw(spark, source, output, zooms, mercator) -> None:
     """Draw the heat maps of an analysis as PNG tiles."""
     points = analysis.read_analysis(spark, source, "heatmap")
-    images.publish_tiles(points, ["archive", "field"], output, zooms)
+    images.publish_tiles(points, ["archive", "field"], output, zooms, mercator)
 
 
 def run_days(spark, source, output, first_day, last_day) -> None:
@@ -93,6 +124,11 @@ def watch(spark, source, output, poll) -> None:
     analyze_arrivals(spark, source, output, poll_seconds=poll).awaitTermination()
 
 
+def analyze_on_arrival(spark, source, output, fields, poll) -> None:
+    """Turn each archive that lands into readings, series and heat maps, and move it away."""
+    analyze_and_retire(spark, source, output, fields, poll_seconds=poll).awaitTermination()
+
+
 def ingest(spark, source, output, retired, quarantined, poll) -> None:
     """Store the rows of each archive that lands in a folder, and move the archive away."""
     query = ingest_and_retire(spark, source, output, retired, quarantined, poll_seconds=poll)
@@ -119,6 +155,11 @@ def map_averages(spark, source, output, fields) -> None:
     exports.map_averages(read_numbered_lines(spark, source), output, fields)
 
 
+def draw_averages(spark, source, output, fields) -> None:
+    """Draw a picture per field, with title and colour bar, from each folder of averages text."""
+    images.publish_pictures(read_numbered_lines(spark, source), output, fields)
+
+
 def import_observations(spark, source, output, years) -> None:
     """Turn year folders of station CSV files into the raw table that the queries read."""
     store.import_observations(spark, source, output, years)
@@ -132,16 +173,20 @@ def query(spark, name, source, output) -> None:
 COMMANDS = (
     acquire,
     mirror,
+    sync_files,
+    fetch_to_map,
     map_years,
     analyze,
     draw,
     run_days,
     watch,
+    analyze_on_arrival,
     ingest,
     load_store,
     export_readings,
     export_averages,
     map_averages,
+    draw_averages,
     import_observations,
     query,
 )

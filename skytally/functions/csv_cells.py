@@ -5,6 +5,7 @@ transit pass as data. Java's regular expressions can state the rule but are seve
 than Arrow's, and all raw text goes through here, so lines are split in Arrow batches.
 """
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -31,18 +32,24 @@ def split_cells(line: Column | str, columns: Sequence[str] = COLUMNS) -> Column:
 
     Empty and absent cells are null. For a blank or malformed line all fields are null.
     """
-    places = [COLUMNS.index(name) for name in columns]
-    cells = [StructField(name, StringType()) for name in columns]
-    schema = StructType([StructField("n_cells", IntegerType()), *cells])
+    schema = cells_schema(columns)
 
     @F.arrow_udf(schema)
     def split(lines: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(_split(lines, places), schema.names)
+        return pa.StructArray.from_arrays(cut_cells(lines, columns), schema.names)
 
     return split(line)
 
 
-def _split(lines: pa.Array, places: Sequence[int]) -> list[pa.Array]:
+def cells_schema(columns: Sequence[str]) -> StructType:
+    """The fields of `split_cells`."""
+    cells = [StructField(name, StringType()) for name in columns]
+    return StructType([StructField("n_cells", IntegerType()), *cells])
+
+
+def cut_cells(lines: pa.Array, columns: Sequence[str]) -> list[pa.Array]:
+    """`split_cells` inside a task, with an array per field."""
+    places = [COLUMNS.index(name) for name in columns]
     lines = lines.cast(pa.binary())
     sound = pc.and_(pc.not_equal(lines, b""), pc.match_substring_regex(lines, _WELL_FORMED))
     # The sound lines, each with a comma added, lie end to end in one buffer. Their quotes pair up,
@@ -81,6 +88,11 @@ def has_standard_header(content: Column | str) -> Column:
     return F.substring(content, 1, HEADER_BYTES).cast("string").rlike(_HEADER)
 
 
+def starts_with_header(head: bytes) -> bool:
+    """`has_standard_header` inside a task."""
+    return re.match(_HEADER, head.decode(errors="replace")) is not None
+
+
 def split_lines(content: Column | str) -> Column:
     """The lines of a UTF-8 file that are not blank. Bad bytes read as U+FFFD."""
     text = F.make_valid_utf8(as_column(content).cast("string"))

@@ -62,11 +62,6 @@ def calendar_month(month: Column | str) -> Column:
     return F.substring(month, 6, 2).cast("int")
 
 
-def month_number(day: Column | str) -> Column:
-    """Count months from year 0, so that successive months get successive numbers."""
-    return F.year(day) * 12 + F.month(day) - 1
-
-
 def season(month_in_year: Column) -> Column:
     """The three-month season of a calendar month, named by its initials."""
     return F.get(F.lit(list(SEASONS)), (month_in_year % 12 / 3).cast("int"))

@@ -25,8 +25,9 @@ def quoted(text: Column | str) -> Column:
 
 
 def printed(value: Column | str) -> Column:
-    """A double with all the digits needed to read it back. Null is written as ``nan``."""
-    return F.coalesce(as_column(value).cast("string"), F.lit("nan"))
+    """A double with all the digits needed to read it back; ``nan`` if it is null or not finite."""
+    value = as_column(value)
+    return F.when(F.abs(value) < math.inf, value.cast("string")).otherwise("nan")
 
 
 def inner_list(*items: Column) -> Column:

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytally.drawing.colors import COLORS
 from skytally.functions.cells import TOLERANCE, once, snap_to_zero
 from skytally.functions.sphere import is_mappable, map_point
 from skytally.functions.times import calendar_month, year_of
 from skytally.layout import LOCATION
-from skytally.operators.groups import number_rows, with_group_totals
-from skytally.operators.means import means_of
+from skytally.operators.groups import number_large_groups, with_group_totals
+from skytally.operators.means import location_means, means_of
 from skytally.storage.scratch import checkpointed
 
-COLORS = 256
 POINT_COLUMNS = ("x", "y")
 SCALE_COLUMNS = ("lo", "hi", "scaled", "color_index")
 POINTS_PER_PAGE = 4096
@@ -115,8 +115,9 @@ def explode_layers(layers: DataFrame) -> DataFrame:
 
 def field_layers(monthly: DataFrame, fields: Sequence[str]) -> DataFrame:
     """A nested layer per field, with every location's mean in order of lat and lon."""
-    numbered = number_rows(field_points(monthly, fields), ["field"], LOCATION)
-    points = numbered.select("field", "pos", *LOCATION, snap_to_zero("value").alias("value"))
+    numbered = number_large_groups(location_means(monthly, fields), [], LOCATION)
+    points = numbered.unpivot(["pos", *LOCATION], list(fields), "field", "value")
+    points = points.withColumn("value", snap_to_zero("value"))
     return nest_layers(points, ["field"], "pos")
 
 

@@ -34,6 +34,12 @@ def means_of(fields: Sequence[str]) -> list[Column]:
     return [F.expr(f"avg({field}) AS {field}") for field in fields]
 
 
+def finite_mean(field: str) -> Column:
+    """The mean of a field even if its sum overflows, for results that have no way to say so."""
+    scaled = f"avg({field} / pow(2, 64)) * pow(2, 64)"
+    return F.expr(f"IF(abs(avg({field})) < double('inf'), avg({field}), {scaled})")
+
+
 def monthly_means(
     rows: DataFrame, fields: Sequence[str] = STANDARD_FIELDS, within: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,69 +1,74 @@
 """Draw coloured point layers as transparent PNG tiles that any web map can show."""
 
 import math
-import struct
-import zlib
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.cells import clamp
+from skytally.drawing import png
+from skytally.drawing.colors import palette
 from skytally.functions.sphere import is_mappable
-from skytally.operators.heatmaps import COLORS
 
 TILE_PIXELS = 256
+MERCATOR_LIMIT = math.degrees(math.atan(math.sinh(math.pi)))
 
-# Nine evenly spaced colours of the viridis scale, from low to high.
-VIRIDIS = ("440154", "472d7b", "3b528b", "2c728e", "21918c", "28ae80", "5ec962", "addc30", "fde725")
 
-
-def palette() -> np.ndarray:
-    """Red, green, blue and opacity for each colour index."""
-    anchors = np.array([list(bytes.fromhex(color + "ff")) for color in VIRIDIS])
-    stops = np.linspace(0, COLORS - 1, len(anchors))
-    channels = [np.interp(np.arange(COLORS), stops, channel) for channel in anchors.T]
-    return np.column_stack(channels).round().astype(np.uint8)
+def obstacle(mercator: bool = False) -> Column:
+    """Why a coloured point cannot be drawn, or null if it can."""
+    return (
+        F.when(F.isnull("color_index"), "no_value")
+        .when(~F.coalesce(is_mappable(), F.lit(False)), "not_mappable")
+        .when(F.lit(mercator) & (F.abs("y") > MERCATOR_LIMIT), "beyond_mercator")
+    )
 
 
 def rasterize(
-    points: DataFrame, layer: Sequence[str], zooms: Sequence[int], radius: int
+    points: DataFrame, layer: Sequence[str], zooms: Sequence[int], radius: int, mercator: bool
 ) -> DataFrame:
-    """The ``color_index`` of each Web Mercator pixel (``zoom``, ``px``, ``py``) under a marker.
+    """The ``color_index`` of each pixel (``zoom``, ``px``, ``py``) under a marker.
 
     Where markers overlap, their colours are averaged, so no drawing order hides a point. Points
     are summed per pixel before they grow into markers, which bounds the work in crowded places.
     """
-    width = F.expr(f"shiftleft({TILE_PIXELS}L, zoom)")
-    east = (F.col("x") + 180) / 360
-    south = 0.5 - F.asinh(F.tan(F.radians(clamp("y", -85.05, 85.05)))) / (2 * math.pi)
+    height = F.expr(f"shiftleft({TILE_PIXELS}L, zoom)")
+    width, east, south = 2 * height, (F.col("x") + 180) / 360, (90 - F.col("y")) / 180
+    if mercator:
+        width, south = height, 0.5 - F.asinh(F.tan(F.radians("y"))) / (2 * math.pi)
     offsets = F.explode(F.sequence(F.lit(-radius), F.lit(radius)))
     return (
-        points.where(is_mappable() & F.col("color_index").isNotNull())
+        points.where(obstacle(mercator).isNull())
         .withColumn("zoom", F.explode(F.lit(list(zooms))))
         .groupBy(
-            *layer, "zoom", F.floor(east * width).alias("px"), F.floor(south * width).alias("py")
+            *layer, "zoom", F.floor(east * width).alias("px"), F.floor(south * height).alias("py")
         )
         .agg(F.sum("color_index").alias("total"), F.count("*").alias("n"))
         .withColumn("dx", offsets)
         .withColumn("dy", offsets)
         .where(f"dx * dx + dy * dy <= {radius * (radius + 1)}")
         .withColumns({"px": F.pmod(F.expr("px + dx"), width), "py": F.expr("py + dy")})
-        .where(F.col("py").between(0, width - 1))
+        .where(F.col("py").between(0, height - 1))
         .groupBy(*layer, "zoom", "px", "py")
         .agg(F.expr("int(round(sum(total) / sum(n))) AS color_index"))
     )
 
 
 def draw_tiles(
-    points: DataFrame, layer: Sequence[str], zooms: Sequence[int] = (0, 1, 2, 3), radius: int = 3
+    points: DataFrame,
+    layer: Sequence[str],
+    zooms: Sequence[int] = (0, 1, 2, 3),
+    radius: int = 3,
+    mercator: bool = False,
 ) -> DataFrame:
     """One row per layer, ``zoom``, ``tile_x`` and ``tile_y`` that shows anything.
 
     ``png`` is the image and ``n_pixels`` the number of its pixels that are painted. A task gets at
     most one row per pixel of a tile, however many points there are.
+
+    Tiles are in plain longitude and latitude, two at zoom 0, which shows the poles. Web Mercator
+    tiles, one at zoom 0, end at 85 degrees; see `obstacle`.
     """
     keys = [*layer, "zoom", "tile_x", "tile_y"]
     colors = palette()
@@ -73,28 +78,11 @@ def draw_tiles(
         image[
             pixels["py"] % TILE_PIXELS, pixels["px"] % TILE_PIXELS
         ] = colors[pixels["color_index"]]
-        return pd.DataFrame([(*key, len(pixels), _png(image))], columns=[*keys, "n_pixels", "png"])
+        tile = *key, len(pixels), png.encode(image)
+        return pd.DataFrame([tile], columns=[*keys, "n_pixels", "png"])
 
-    pixels = rasterize(points, layer, zooms, radius).withColumns(
+    pixels = rasterize(points, layer, zooms, radius, mercator).withColumns(
         {f"tile_{axis}": F.expr(f"int(p{axis} div {TILE_PIXELS})") for axis in "xy"}
     )
     schema = ", ".join(f"{name} {kind}" for name, kind in pixels.select(keys).dtypes)
     return pixels.groupBy(keys).applyInPandas(draw, f"{schema}, n_pixels int, png binary")
-
-
-def _png(image: np.ndarray) -> bytes:
-    """An 8-bit RGBA image as a PNG file."""
-
-    def chunk(kind: bytes, data: bytes) -> bytes:
-        return struct.pack(">I", len(data)) + kind + data + struct.pack(
-            ">I", zlib.crc32(kind + data)
-        )
-
-    height, width, _ = image.shape
-    unfiltered_rows = np.pad(image.reshape(height, -1), ((0, 0), (1, 0)))
-    return (
-        b"\x89PNG\r\n\x1a\n"
-        + chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 6, 0, 0, 0))
-        + chunk(b"IDAT", zlib.compress(unfiltered_rows.tobytes()))
-        + chunk(b"IEND", b"")
-    )

@@ -11,12 +11,13 @@ from skytally.sources.archives import catalog_archives, member_name, unpack_memb
 from skytally.sources.blobs import list_files, move_files, save_files, with_presence
 from skytally.sources.listings import is_good, listed_files
 from skytally.sources.servers import Server, is_fetched, request_all
-from skytally.storage.partitions import read_back, replace_partitions
+from skytally.storage.files import qualified
+from skytally.storage.partitions import replace_groups, replace_partitions
 from skytally.storage.scratch import checkpointed
 
 
 def _path_in(folder: str, *parts: Column | str) -> Column:
-    return F.concat_ws("/", F.lit(folder), *parts)
+    return F.concat_ws("/", F.lit(qualified(folder)), *parts)
 
 
 def failed_requests(pages: DataFrame, answers: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def acquire_archives(
         "name",
         "status",
         "outcome = 'ok' AS packed",
-        "size",
+        "member_size AS size",
     )
 
 
@@ -109,11 +110,14 @@ def pack_files(answers: DataFrame, destination: str, files_per_archive: int = 10
     )
     aside = _path_in(f"{destination}/_stale/{uuid.uuid4().hex}", "name")
     move_files(packed_here.join(archives, "path", "left_anti").withColumn("target", aside))
-    return catalog_archives(archives).select("folder_url", "member", "shard", "size", "sha256")
+    packed = catalog_archives(archives, digests=True)
+    return packed.selectExpr("folder_url", "member", "shard", "member_size AS size", "sha256")
 
 
 def unpack_to_table(archives: DataFrame, table: str) -> DataFrame:
-    """Write the members of archives held in ``content``, bytes included, to a table by ``year``."""
-    members = unpack_members(archives)
-    replace_partitions(members, table, "year")
-    return read_back(members, table)
+    """Add the members of archives held in ``content``, bytes included, to a table.
+
+    An archive that comes again replaces its own rows only. Returns the new rows as read back.
+    """
+    members = unpack_members(archives).withColumnRenamed("member_size", "size")
+    return replace_groups(members, table, "archive_id", archives)

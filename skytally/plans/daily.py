@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from skytally.functions.times import day_of
 from skytally.layout import TEMPERATURE
 from skytally.operators.means import raw_monthly_temperatures
-from skytally.sources.archives import catalog_archives, member_lines
-from skytally.sources.station_csv import accepted, screen_lines
-from skytally.storage import files
+from skytally.sources.archives import catalog_archives, screen_members
+from skytally.sources.station_csv import accepted
 from skytally.storage.partitions import replace_partitions
 from skytally.storage.scratch import checkpointed
+from skytally.storage.snapshots import SnapshotTable, overlay
 
 LEDGER_SCHEMA = (
     "run_day date, n_archives long, n_unreadable long, n_members long, n_rows long, n_means long,"
@@ -26,8 +26,10 @@ log = logging.getLogger(__name__)
 
 def read_ledger(spark: SparkSession, output: str) -> DataFrame:
     """One row per finished day."""
-    files.make_folder(f"{output}/ledger")
-    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{output}/ledger")
+    ledger = SnapshotTable(spark, f"{output}/ledger")
+    if not ledger.version():
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return ledger.read().drop("arrivals")
 
 
 def run_days(
@@ -35,25 +37,23 @@ def run_days(
     output: str,
     first_day: dt.date | None = None,
     last_day: dt.date | None = None,
+    days_per_pass: int = 31,
 ) -> DataFrame:
     """Analyse the unfinished days of a range, both ends included, and return the ledger.
 
     ``archives`` has ``archive``, ``path`` and ``landed_at``. Monthly means go to a folder per day
-    under ``<output>/monthly_means``. A backlog is worked off in one pass, since days are
-    independent. If that fails, each day is retried once on its own, so that a bad day holds up no
-    other; the errors of those that fail again are raised together at the end.
+    under ``<output>/monthly_means``. A day is unfinished again once a further archive has landed
+    on it. A backlog is worked off in passes, each of which enters its days in the ledger. If a pass
+    fails, each of its days is retried once on its own, so that a bad day holds up no other; the
+    errors of those that fail again are raised together at the end.
     """
     spark = archives.sparkSession
-    dated = archives.select("archive", "path", day_of("landed_at").alias("run_day"))
+    dated = archives.select("archive", "path", "landed_at", day_of("landed_at").alias("run_day"))
     if first_day is not None:
         dated = dated.where(F.col("run_day") >= first_day)
     if last_day is not None:
         dated = dated.where(F.col("run_day") <= last_day)
 
-    def unfinished() -> list[dt.date]:
-        days = dated.select("run_day").subtract(read_ledger(spark, output).select("run_day"))
-        return sorted(row.run_day for row in days.collect())
-
     def attempt(days: list[dt.date]) -> Exception | None:
         try:
             _analyze_days(dated.where(F.col("run_day").isin(*map(str, days))), output, days)
@@ -62,18 +62,41 @@ def run_days(
             return error
         return None
 
-    backlog = unfinished()
-    if backlog and attempt(backlog) is not None:
-        errors = [error for day in unfinished() if (error := attempt([day])) is not None]
-        if errors:
-            raise ExceptionGroup("some days failed twice and are not in the ledger", errors)
+    backlog, errors = _unfinished_days(dated, output), []
+    for first in range(0, len(backlog), days_per_pass):
+        days = backlog[first : first + days_per_pass]
+        if attempt(days) is not None:
+            errors += [error for day in days if (error := attempt([day])) is not None]
+    if errors:
+        raise ExceptionGroup("some days failed twice and are not in the ledger", errors)
     return read_ledger(spark, output)
 
 
+def _arrivals(archives: DataFrame) -> DataFrame:
+    """Per day, a summary of its archives that changes when they do."""
+    summary = F.struct(
+        F.count("*").alias("n"),
+        F.max("landed_at").alias("last"),
+        F.bit_xor(F.xxhash64("archive", "landed_at")).alias("digest"),
+    )
+    return archives.groupBy("run_day").agg(summary.alias("arrivals"))
+
+
+def _unfinished_days(archives: DataFrame, output: str) -> list[dt.date]:
+    days, ledger = _arrivals(archives), SnapshotTable(archives.sparkSession, f"{output}/ledger")
+    if ledger.version():
+        entered = ledger.read().selectExpr("run_day", "arrivals AS entered")
+        # A day whose archives have only been thinned out, as by a cleanup, keeps its results.
+        thinned = "arrivals.n < entered.n AND arrivals.last <= entered.last"
+        days = days.join(entered, "run_day", "left")
+        days = days.where(f"entered IS NULL OR (arrivals != entered AND NOT ({thinned}))")
+    return sorted(row.run_day for row in days.select("run_day").collect())
+
+
 def _analyze_days(archives: DataFrame, output: str, days: Sequence[dt.date]) -> None:
     keys = ["run_day", "archive"]
     catalog = checkpointed(catalog_archives(archives))
-    rows = accepted(screen_lines(member_lines(catalog, *keys), [TEMPERATURE]))
+    rows = accepted(screen_members(catalog, [TEMPERATURE], *keys))
     means = checkpointed(raw_monthly_temperatures(rows, keys))
     replace_partitions(
         means.hint("rebalance", "run_day"), f"{output}/monthly_means", "run_day", days
@@ -91,4 +114,8 @@ def _analyze_days(archives: DataFrame, output: str, days: Sequence[dt.date]) ->
         F.max("temperature").alias("hi"),
     )
     entries = read.join(written, "run_day", "left").fillna(0, ["n_rows", "n_means"])
-    entries.write.mode("append").parquet(f"{output}/ledger")
+    SnapshotTable(archives.sparkSession, f"{output}/ledger").merge(
+        entries.join(_arrivals(archives), "run_day"),
+        F.unix_date("run_day"),
+        lambda stored, changes: overlay(stored, changes, ["run_day"]),
+    )

@@ -5,25 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.layout import LOCATION, TEMPERATURE, WIND_SPEED, hourly_fields
+from skytally.layout import TEMPERATURE, WIND_SPEED, hourly_fields
 from skytally.operators.heatmaps import averages_heatmap, explode_layers, nest_layers
-from skytally.operators.means import monthly_means
-from skytally.operators.readings import with_numbers
-from skytally.sources.result_text import (
-    averages_lines,
-    is_printable_location,
-    parse_averages,
-    readings_lines,
-)
+from skytally.sources.result_text import averages_lines, parse_averages, readings_lines
 from skytally.sources.station_csv import (
-    accepted,
+    file_cells,
     folder_rejects,
-    read_year_folders,
-    screen_lines,
+    list_year_folders,
+    means_and_rejects,
+    screen_cells,
     year_folders,
 )
-from skytally.storage.partitions import replace_partitions, write_layers
-from skytally.storage.scratch import checkpointed, staged
+from skytally.storage.partitions import replace_groups, replace_partitions
+from skytally.storage.scratch import staged
 
 
 def export_readings(
@@ -40,10 +34,10 @@ def export_readings(
     """
     fields = hourly_fields(patterns)
     years = year_folders(root) if years is None else years
-    lines, refused = read_year_folders(spark, root, years)
-    with staged(screen_lines(lines, fields, keep_date_text=True)) as screened:
+    listing = list_year_folders(spark, root, years)
+    with staged(screen_cells(file_cells(listing, fields), fields, keep_date_text=True)) as screened:
         is_malformed = F.col("reason").eqNullSafe("malformed")
-        rejects = folder_rejects(screened.where(is_malformed), refused)
+        rejects = folder_rejects(screened.where(is_malformed), listing)
         replace_partitions(rejects, f"{output}/readings_quarantine", "year", years)
         text = readings_lines(screened.where(~is_malformed), fields, ["year"])
         return _replace_text(text, f"{output}/readings", years)
@@ -64,18 +58,12 @@ def export_averages(
     """
     fields = hourly_fields(patterns)
     years = year_folders(root) if years is None else years
-    lines, refused = read_year_folders(spark, root, years)
-    with staged(screen_lines(lines, fields, strict)) as screened:
-        rows = with_numbers(accepted(screened), fields)
-        monthly = checkpointed(monthly_means(rows, fields, ["year"]))
-        unprintable = monthly.where(~is_printable_location()).select(
-            "year",
-            F.lit("bad_location").alias("reason"),
-            F.to_json(F.struct(*LOCATION, "month", *fields)).alias("line"),
-        )
-        rejects = folder_rejects(screened, refused).unionByName(unprintable, True)
-        replace_partitions(rejects, f"{output}/averages_quarantine", "year", years)
-    text = averages_lines(monthly.where(is_printable_location()), fields, ["year"])
+    listing = list_year_folders(spark, root, years)
+    screened = screen_cells(file_cells(listing, fields), fields, strict)
+    monthly, bad_lines = means_and_rejects(screened, fields, ["year"], ["file"])
+    text, unprintable = averages_lines(monthly, fields, ["year"])
+    rejects = folder_rejects(bad_lines, listing).unionByName(unprintable, allowMissingColumns=True)
+    replace_partitions(rejects.hint("rebalance"), f"{output}/averages_quarantine", "year", years)
     return _replace_text(text, f"{output}/averages", years)
 
 
@@ -88,9 +76,9 @@ def _replace_text(lines: DataFrame, folder: str, years: Sequence[int]) -> DataFr
 
 
 def import_averages(lines: DataFrame, output: str) -> DataFrame:
-    """Parse averages text, and write the lines that are not well-formed to a quarantine."""
+    """Parse averages text, and replace its runs' quarantined lines, those not well-formed."""
     averages, malformed = parse_averages(lines)
-    replace_partitions(malformed, f"{output}/quarantined_lines", "reason", ["malformed"])
+    replace_groups(malformed, f"{output}/quarantined_lines", "run_id", lines)
     return averages
 
 
@@ -100,9 +88,10 @@ def map_averages(
     """From averages text (``run_id``, ``line_no``, ``line``) to a heat map per run and field.
 
     The patterns are those that the text was exported with. Each layer is written to
-    ``<output>/layers`` as a nested record, or as several pages if it is large. Returns the points
-    as read back.
+    ``<output>/layers`` as a nested record, or as several pages if it is large. The runs at hand
+    are replaced and others stay. Returns their points as read back.
     """
     points = averages_heatmap(import_averages(lines, output), hourly_fields(patterns))
     layers = nest_layers(points, ["run_id", "field", "title", "lo", "hi"], "line_no")
-    return explode_layers(write_layers(layers, f"{output}/layers", "field")).select(points.columns)
+    stored = replace_groups(layers, f"{output}/layers", "run_id", lines)
+    return explode_layers(stored).select(points.columns)

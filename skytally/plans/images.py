@@ -1,31 +1,109 @@
-"""Publish heat-map layers as folders of image tiles."""
+"""Publish heat-map layers as pictures, or as folders of image tiles."""
 
+import uuid
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.tiles import VIRIDIS, draw_tiles
-from skytally.sources.blobs import run_for_effect, save_files
+from skytally.drawing import png
+from skytally.drawing.colors import VIRIDIS, color_indexes
+from skytally.layout import HOURLY_FIELDS, TEMPERATURE, WIND_SPEED, hourly_fields
+from skytally.operators.groups import spread
+from skytally.operators.heatmaps import averages_heatmap
+from skytally.operators.pictures import draw_pictures, with_pixels
+from skytally.operators.tiles import draw_tiles, obstacle
+from skytally.plans.exports import import_averages
+from skytally.sources.blobs import move_files, run_for_effect, save_files, with_presence
+from skytally.storage import files
+from skytally.storage.partitions import replace_groups, write_layers
 from skytally.storage.scratch import checkpointed
 
 LEGEND = ("title", "lo", "hi")
+PICTURE = ["run_id", "field"]
+
+
+def publish_pictures(
+    lines: DataFrame, output: str, patterns: Sequence[str] = (TEMPERATURE, WIND_SPEED)
+) -> DataFrame:
+    """From averages text to ``<output>/pictures/run_id=<run>/<field>_heatmap_plot.png``.
+
+    Lines that are not well-formed go to ``quarantined_lines``, and points without a value or a
+    place on the globe to ``undrawn_points``. Only the runs at hand are replaced, and a picture that
+    one of them no longer has is kept under ``_stale/``. Returns the drawn points with their centre
+    pixel and their picture's ``path``.
+    """
+    output = files.qualified(output)
+    points = averages_heatmap(import_averages(lines, output), hourly_fields(patterns))
+    points = checkpointed(points.withColumn("reason", obstacle()))
+    undrawn = points.dropna(subset="reason").select(*PICTURE, "line_no", "reason")
+    replace_groups(undrawn, f"{output}/undrawn_points", "run_id", lines)
+
+    placed = with_pixels(points.where("reason IS NULL").drop("reason"), PICTURE, "line_no")
+    placed = checkpointed(placed.withColumn("path", _picture_path(f"{output}/pictures")))
+    if files.exists(f"{output}/pictures"):
+        _set_stale_pictures_aside(lines, placed, output)
+    pictures = draw_pictures(placed, ["path"], "line_no")
+    run_for_effect(save_files(pictures.withColumnRenamed("png", "content")))
+    return placed
+
+
+def with_shown_colors(placed: DataFrame) -> DataFrame:
+    """Add what the written picture has: ``width``, ``height`` and a point's ``shown_index``."""
+
+    def look(centres: pa.Table) -> pa.Table:
+        with files.open_file(centres["path"][0].as_py()) as source:
+            image = png.decode(source.read())
+        shown = color_indexes(image[centres["py"].to_numpy(), centres["px"].to_numpy()])
+        height, width = ([size] * len(centres) for size in image.shape[:2])
+        for name, values in (("width", width), ("height", height), ("shown_index", shown)):
+            centres = centres.append_column(name, pa.array(values, pa.int32()))
+        return centres
+
+    pixel = ["path", "px", "py"]
+    centres = spread(placed.select(pixel).distinct(), "path").groupBy("path")
+    schema = "path string, px int, py int, width int, height int, shown_index int"
+    return placed.join(centres.applyInArrow(look, schema), pixel)
+
+
+def _picture_path(folder: str) -> Column:
+    run = F.url_encode(F.col("run_id").cast("string"))
+    return F.format_string("%s/run_id=%s/%s_heatmap_plot.png", F.lit(folder), run, "field")
+
+
+def _set_stale_pictures_aside(lines: DataFrame, placed: DataFrame, output: str) -> None:
+    every_field = F.explode(F.lit(list(HOURLY_FIELDS)))
+    possible = lines.select("run_id").distinct().withColumn("field", every_field)
+    unused = possible.join(placed.select(PICTURE).distinct(), PICTURE, "left_anti").select(
+        _picture_path(f"{output}/pictures").alias("path"),
+        _picture_path(f"{output}/_stale/{uuid.uuid4().hex}").alias("target"),
+    )
+    move_files(with_presence(unused).where("present"))
 
 
 def publish_tiles(
-    points: DataFrame, layer: Sequence[str], output: str, zooms: Sequence[int] = (0, 1, 2, 3)
+    points: DataFrame,
+    layer: Sequence[str],
+    output: str,
+    zooms: Sequence[int] = (0, 1, 2, 3),
+    mercator: bool = False,
 ) -> DataFrame:
     """Draw heat-map points to ``<output>/<key>=<value>/.../<zoom>/<x>/<y>.png``.
 
-    Each layer's folder also gets a ``legend.json``. Returns the tiles as rows.
+    Each layer's folder also gets a ``legend.json``, and the points that cannot be drawn are listed
+    in ``<output>/undrawn_points``. Returns the tiles as rows.
     """
+    output, points = files.qualified(output), checkpointed(points)
+    undrawn = points.withColumn("reason", obstacle(mercator)).dropna(subset="reason")
+    write_layers(undrawn, f"{output}/undrawn_points", "reason")
     folders = [F.concat(F.lit(f"{key}="), F.url_encode(F.col(key).cast("string"))) for key in layer]
 
     def file(name: Column, content: Column) -> list[Column]:
         path = F.concat_ws("/", F.lit(output), *folders, name)
         return [path.alias("path"), content.cast("binary").alias("content")]
 
-    tiles = checkpointed(draw_tiles(checkpointed(points), [*layer, *LEGEND], zooms))
+    tiles = checkpointed(draw_tiles(points, [*layer, *LEGEND], zooms, mercator=mercator))
     name = F.format_string("%d/%d/%d.png", "zoom", "tile_x", "tile_y")
     legend = F.to_json(F.struct(*LEGEND, F.lit(list(VIRIDIS)).alias("colors")))
     legends = tiles.select(file(F.lit("legend.json"), legend)).distinct()

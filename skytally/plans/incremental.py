@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.cells import trimmed
-from skytally.functions.times import day_of, month_number, year_of
+from skytally.functions.times import seconds_of, year_of
 from skytally.layout import LOCATION, TEMPERATURE, WIND_SPEED
 from skytally.operators.means import by_month, raw_monthly_temperatures
 from skytally.operators.readings import timed_rows, typed_rows
-from skytally.sources.archives import member_lines
-from skytally.sources.station_csv import accepted, screen_lines
+from skytally.sources.archives import screen_members
+from skytally.sources.station_csv import accepted
 from skytally.storage.partitions import write_batch
 from skytally.storage.scratch import checkpointed
-from skytally.storage.snapshots import SnapshotTable
+from skytally.storage.snapshots import SnapshotTable, hashed_place
 
 FILE = ["year", "member"]
-FILE_BUCKETS = 4
 REPORT = ["station", "obs_time", "report_type"]
 MONTH = [*LOCATION, "month"]
 
@@ -34,24 +33,25 @@ def merge_file_versions(catalog: DataFrame, table: SnapshotTable) -> None:
         return stored.join(changes.select(FILE), FILE, "left_anti").unionByName(changes)
 
     version = F.struct("landed_at", "archive_id").alias("version")
-    latest = F.max(F.struct(version, "path", "slice", "size"))
+    latest = F.max(F.struct(version, "path", "slice", "member_size"))
     winners = (
         catalog.where("usable")
         .groupBy(*FILE, "usable")
         .agg(latest.alias("latest"))
         .select(*FILE, "usable", "latest.*")
     )
+    place = F.col("year") + hashed_place("member")
     if table.version():
-        standing = table.read().groupBy(FILE).agg(F.max("version").alias("standing"))
+        stored = table.read_near(winners, place)
+        standing = stored.groupBy(FILE).agg(F.max("version").alias("standing"))
         compared = winners.join(standing, FILE, "left")
         winners = compared.where("standing IS NULL OR version > standing")
     winners = checkpointed(winners)
-    rows = accepted(screen_lines(member_lines(winners, "year"), [TEMPERATURE]))
+    rows = accepted(screen_members(winners, [TEMPERATURE], "year"))
     means = raw_monthly_temperatures(rows, FILE)
     # A version without timed rows keeps one row of nulls, so that older versions stay replaced.
     changes = winners.select(*FILE, "version").join(means.hint("merge"), FILE, "left")
-    part = F.expr(f"bigint(year) * {FILE_BUCKETS} + pmod(xxhash64(member), {FILE_BUCKETS})")
-    table.merge(changes, part, replace_files)
+    table.merge(changes, place, replace_files)
 
 
 def read_file_means(table: SnapshotTable) -> DataFrame:
@@ -82,7 +82,7 @@ def upsert_reports(
     write_batch(untimed.withColumn("reason", F.lit("bad_time")), quarantine, batch_id)
     table.merge(
         rows.where("obs_time IS NOT NULL").drop("date_text"),
-        month_number(day_of("obs_time")),
+        seconds_of("obs_time") + hashed_place("station"),
         lambda stored, changes: _current_versions(stored.unionByName(changes)),
     )
 
@@ -116,7 +116,7 @@ def add_delivery(observations: DataFrame, table: SnapshotTable, delivery: str) -
         F.count("temperature").alias("n"),
         F.sum("temperature").alias("total"),
     )
-    table.merge(monthly, year_of("month"), add, source=delivery)
+    table.merge(monthly, year_of("month") + hashed_place(*LOCATION), add, source=delivery)
 
 
 def monthly_changes(table: SnapshotTable, since_version: int) -> DataFrame:

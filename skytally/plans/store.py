@@ -10,10 +10,11 @@ from skytally.layout import CODED_FIELDS, COLUMNS, HOURLY_FIELDS, LOCATION
 from skytally.operators.readings import drop_header_rows
 from skytally.sources.station_csv import (
     accepted,
+    file_cells,
     folder_rejects,
-    read_year_folders,
+    list_year_folders,
     scan_observations,
-    screen_lines,
+    screen_cells,
     year_folders,
 )
 from skytally.sources.tables import table_path
@@ -50,13 +51,14 @@ def load_store(
     give the ``url`` that each ``file`` below the root came from; otherwise its path is recorded.
     """
     years = year_folders(root) if years is None else years
-    lines, refused = read_year_folders(spark, root, years)
-    with staged(screen_lines(lines, STORED_CELLS)) as screened:
-        replace_partitions(folder_rejects(screened, refused), f"{output}/quarantine", "year", years)
-        rows, url = accepted(screened), F.concat_ws("/", F.lit(root), "file")
-        if origins is not None:
-            rows, url = rows.join(origins, "file", "left"), F.coalesce("url", url)
-        typed = typed_observations(rows.withColumn("url", url), "year", "url")
+    listing = list_year_folders(spark, root, years)
+    if origins is None:
+        sources = listing.withColumn("url", F.col("path"))
+    else:
+        sources = listing.join(origins, "file", "left").withColumn("url", F.coalesce("url", "path"))
+    with staged(screen_cells(file_cells(sources, STORED_CELLS), STORED_CELLS)) as screened:
+        replace_partitions(folder_rejects(screened, listing), f"{output}/quarantine", "year", years)
+        typed = typed_observations(accepted(screened), "year", "url")
         replace_partitions(typed, f"{output}/observations", "year", years)
     return read_back(typed, f"{output}/observations")
 

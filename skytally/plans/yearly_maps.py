@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.addresses import stored_name
-from skytally.functions.cells import number
 from skytally.functions.sphere import map_point
 from skytally.layout import LOCATION, TEMPERATURE
 from skytally.operators.groups import with_group_totals
 from skytally.operators.heatmaps import with_colors
-from skytally.operators.means import by_month
 from skytally.plans.acquisition import failed_requests
 from skytally.plans.analysis import archive_rejects
-from skytally.sources.archives import catalog_archives, member_lines, write_archives
+from skytally.sources.archives import catalog_archives, screen_members, write_archives
 from skytally.sources.blobs import list_files
 from skytally.sources.listings import listed_files
 from skytally.sources.servers import Server, request_all
-from skytally.sources.station_csv import accepted, screen_lines
+from skytally.sources.station_csv import means_and_rejects
+from skytally.storage.files import qualified
 from skytally.storage.partitions import read_back, replace_partitions
-from skytally.storage.scratch import checkpointed, staged
+from skytally.storage.scratch import checkpointed
 
 
 def map_listed_files(
@@ -39,7 +38,7 @@ def map_listed_files(
     """
     if years is None:
         years = [row.year for row in pages.select("year").distinct().collect()]
-    in_years = F.col("year").isin(list(years))
+    output, in_years = qualified(output), F.col("year").isin(list(years))
     plan = checkpointed(
         _plan_archives(listed_files(pages).where(in_years), f"{output}/archives", files_per_archive)
     )
@@ -54,18 +53,12 @@ def map_listed_files(
     catalog = checkpointed(catalog_archives(pending.select("year", "path").distinct()))
     if finished is not None:
         catalog = catalog.unionByName(finished)
-    with staged(screen_lines(member_lines(catalog, "year"), [TEMPERATURE])) as screened:
-        rejects = archive_rejects(catalog, screened, "year").join(plan, ["year", "member"])
-        replace_partitions(rejects, f"{output}/quarantine", "year", years)
-        file_months = checkpointed(
-            by_month(
-                accepted(screened).withColumn("temperature", number(TEMPERATURE)),
-                ["year", "member", *LOCATION],
-                F.count("*").alias("n_rows"),
-                F.count("temperature").alias("n"),
-                F.sum("temperature").alias("total"),
-            )
-        )
+    screened = screen_members(catalog, [TEMPERATURE], "year")
+    file_months, bad_lines = means_and_rejects(
+        screened, [TEMPERATURE], ["year", "member"], n=F.count(TEMPERATURE), total=F.sum(TEMPERATURE)
+    )
+    rejects = archive_rejects(catalog, bad_lines, "year").join(plan, ["year", "member"])
+    replace_partitions(rejects, f"{output}/quarantine", "year", years)
     monthly = file_months.groupBy("year", *LOCATION, "month").agg(
         F.sum("n_rows").alias("n_rows"), F.expr("try_divide(sum(total), sum(n)) AS temperature")
     )

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.times import seconds_of, time_at
-from skytally.plans import incremental
+from skytally.plans import incremental, sync
 from skytally.queries.inputs import read_observations
 from skytally.sources.archives import catalog_archives
 from skytally.sources.landing import land_archives
-from skytally.sources.tables import read_spread
+from skytally.sources.servers import table_server
+from skytally.sources.tables import read_spread, read_table
 from skytally.storage.scratch import checkpointed, scratch_folder
 from skytally.storage.snapshots import SnapshotTable
 
@@ -49,6 +50,22 @@ def refresh_monthly_means(
     return incremental.monthly_changes(table, stored)
 
 
+def sync_listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow all index pages in order, and show what is held of each file that was ever listed."""
+    synced = sync.sync_files(
+        read_table(spark, folder, "listing_pages"),
+        table_server(read_table(spark, folder, "station_files")),
+        scratch_folder(spark, "synced"),
+    )
+    return synced.withColumn("known", F.array_compact("means.temperature")).selectExpr(
+        *sync.FILE,
+        "state",
+        "n_requests",
+        "bigint(coalesce(array_size(means), 0)) AS n_means",
+        "try_divide(aggregate(known, 0D, (sum, mean) -> sum + mean), size(known)) AS temperature",
+    )
+
+
 def _by_arrival(rows: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
     """Cut the rows into batches that cover equal stretches of arrival time."""
     first, last = rows.agg(seconds_of(F.min(arrival)), seconds_of(F.max(arrival))).fillna(0).first()

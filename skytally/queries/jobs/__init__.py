@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from skytally.layout import LOCATION
 from skytally.operators.heatmaps import POINT_COLUMNS, SCALE_COLUMNS
-from skytally.plans import analysis, daily, exports, yearly_maps
+from skytally.plans import analysis, daily, daily_loop, exports, images, yearly_maps
 from skytally.sources.landing import land_archives, land_station_files, landed_archive_id
 from skytally.sources.result_text import averages_values, describe_readings_lines, parse_averages
 from skytally.sources.servers import table_server
 from skytally.sources.tables import read_spread, read_table
+from skytally.storage.partitions import read_batches
 from skytally.storage.scratch import scratch_folder
 
 
@@ -50,7 +51,7 @@ def export_monthly_averages(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_folder(spark, "files")
     land_station_files(read_spread(spark, folder, "station_files"), root)
     lines = exports.export_averages(spark, root, scratch_folder(spark, "export"))
-    averages, _ = parse_averages(lines)
+    averages, _ = parse_averages(lines, strict=True)
     return averages_values(averages).select(
         "year", *LOCATION, F.col("month_pos").alias("pos"), F.col("value").alias("temperature")
     )
@@ -69,3 +70,31 @@ def listing_to_heatmap(spark: SparkSession, folder: str) -> DataFrame:
         table_server(read_table(spark, folder, "station_files")),
         scratch_folder(spark, "maps"),
     )
+
+
+def heatmap_pictures(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Draw a PNG per run and field of the stored averages text, and find each point in it."""
+    lines = read_spread(spark, folder, "averages_lines")
+    placed = images.publish_pictures(lines, output or scratch_folder(spark, "pictures"))
+    return images.with_shown_colors(placed).select(
+        "run_id", "line_no", "field", "color_index", "px", "py", "width", "height", "shown_index"
+    )
+
+
+def daily_fetch_to_map(
+    spark: SparkSession, folder: str, year: int = 2023, sample_size: int = 10, seed: int = 0
+) -> DataFrame:
+    """Run the daily loop for every index page of a year, and show each run's draws and map."""
+    pages = read_table(spark, folder, "listing_pages")
+    server = table_server(read_table(spark, folder, "station_files"))
+    handover, output = scratch_folder(spark, "handover"), scratch_folder(spark, "runs")
+    daily_loop.fetch_to_map(pages, server, handover, output, year, sample_size, seed)
+    points = read_batches(spark, f"{output}/heatmap", "page_id long, n_rows long, value double")
+    maps = points.groupBy("page_id").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("*").alias("n_locations"),
+        F.min("value").alias("lo"),
+        F.max("value").alias("hi"),
+    )
+    draws = daily_loop.read_draws(spark, output).drop("path", "batch")
+    return draws.join(maps, "page_id", "left").fillna(0, ["n_rows", "n_locations"])

@@ -4,13 +4,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.layout import LOCATION, TEMPERATURE, WIND_SPEED
-from skytally.operators import means, requests
+from skytally.layout import HOURLY_FIELDS, LOCATION, TEMPERATURE, WIND_SPEED
+from skytally.operators import correlations, means, requests
 from skytally.operators.readings import data_rows, location_histories, timed_rows
 from skytally.sources.tables import read_table
 from skytally.storage.partitions import write_table
 from skytally.storage.scratch import scratch_table
 
+LOGGED_REQUESTS = 20
+
 log = logging.getLogger(__name__)
 
 
@@ -56,10 +58,17 @@ def requested_field_means(spark: SparkSession, folder: str) -> DataFrame:
     return requests.requested_means(_checked_requests(spark, folder), observations)
 
 
+def field_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How each two hourly fields move together at each location."""
+    rows = timed_rows(read_table(spark, folder, "observations"), *HOURLY_FIELDS)
+    return correlations.field_correlations(rows)
+
+
 def _checked_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """All requests, after those that select nothing have been written to a table and logged."""
+    """All requests, after logging how many select nothing and the first ids among them."""
     table = read_table(spark, folder, "field_requests")
-    errors = scratch_table(spark, "request-errors")
-    if count := write_table(requests.unmatched_requests(table), errors).count():
-        log.error("%d requests select no hourly field; see %s", count, errors)
+    unmatched = requests.unmatched_requests(table)
+    if count := unmatched.count():
+        first = [row.request_id for row in unmatched.orderBy("request_id").take(LOGGED_REQUESTS)]
+        log.error("%d requests select no hourly field, starting with %s", count, first)
     return table

@@ -11,7 +11,7 @@ from skytally.queries.inputs import read_observations, read_timed
 from skytally.sources import result_text, station_csv
 from skytally.sources.landing import land_station_files
 from skytally.sources.tables import read_spread
-from skytally.storage.scratch import scratch_folder
+from skytally.storage.scratch import checkpointed, scratch_folder
 
 
 def scan_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,12 +61,18 @@ def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
     return readings.cell_counts(rows, [], HOURLY_FIELDS)
 
 
-def write_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly temperature and wind means, written as sharded averages text and read back."""
-    monthly = monthly_means(read_timed(spark, folder))
-    path = f"{scratch_folder(spark, 'results')}/averages"
-    result_text.averages_lines(monthly, STANDARD_FIELDS).write.text(path)
-    return result_text.named_averages(spark.read.schema("line string").text(path), STANDARD_FIELDS)
+def write_results(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Monthly temperature and wind means, written as sharded averages text and read back.
+
+    Locations that the text cannot hold go to ``<output>/quarantine``.
+    """
+    monthly = checkpointed(monthly_means(read_timed(spark, folder)))
+    output = output or scratch_folder(spark, "results")
+    text, unprintable = result_text.averages_lines(monthly, STANDARD_FIELDS)
+    text.write.text(f"{output}/averages")
+    unprintable.write.parquet(f"{output}/quarantine")
+    lines = spark.read.schema("line string").text(f"{output}/averages")
+    return result_text.named_averages(lines, STANDARD_FIELDS, strict=True)
 
 
 def read_results(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.layout import LOCATION, TEMPERATURE
+from skytally.operators.groups import number_large_groups
 from skytally.queries.inputs import read_observations
 from skytally.sources.blobs import list_files
 from skytally.sources.landing import land_archives, landed_archive_id
 from skytally.sources.tables import read_spread, read_table, table_path
-from skytally.storage import files
 from skytally.storage.partitions import read_batches
-from skytally.storage.scratch import scratch_folder
+from skytally.storage.scratch import checkpointed, scratch_folder
 from skytally.storage.snapshots import SnapshotTable
 from skytally.streaming import archives, observations
+from skytally.streaming.deliveries import delivery_name
 from skytally.streaming.feeds import replay
 from skytally.streaming.lines import ingest_lines
 
@@ -24,8 +25,8 @@ BATCHES = 3
 def _landed_archives(spark: SparkSession, folder: str) -> tuple[str, int]:
     """A landing folder with all archives, and how many of them make a batch."""
     landing = scratch_folder(spark, "landing")
-    land_archives(read_spread(spark, folder, "weather_archives"), landing)
-    return landing, math.ceil(len(files.names(landing)) / BATCHES)
+    landed = land_archives(read_spread(spark, folder, "weather_archives"), landing)
+    return landing, math.ceil(landed.count() / BATCHES)
 
 
 def _observation_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,16 +51,59 @@ def retire_inputs(spark: SparkSession, folder: str) -> DataFrame:
     homes = [f"{kept}/retired", f"{kept}/quarantined"]
     archives.ingest_and_retire(spark, landing, output, *homes, per_batch).awaitTermination()
     stored = read_batches(spark, f"{output}/observations", "archive string")
-    counts = stored.groupBy(F.col("archive").alias("name")).agg(F.count("*").alias("n_rows"))
-    state = F.element_at(F.split("path", "/"), -2).alias("state")
+    counts = stored.groupBy("archive").agg(F.count("*").alias("n_rows"))
     return (
-        list_files(spark, homes, ".zip")
-        .join(counts, "name", "left")
-        .select(landed_archive_id("name"), state, "size", "n_rows")
+        _consumed(spark, kept)
+        .withColumn("archive", F.split("name", "-", 2)[1])
+        .join(counts, "archive", "left")
+        .select(landed_archive_id("archive"), "state", "size", "n_rows")
         .fillna(0, "n_rows")
     )
 
 
+def analyze_on_arrival(
+    spark: SparkSession, folder: str, patterns: tuple[str, ...] = ("drybulb", "windspeed")
+) -> DataFrame:
+    """Each archive's maps and final place, when deliveries keep coming under the same names."""
+    table = read_table(spark, folder, "weather_archives")
+    order = ["landed_at", "archive_id"]
+    per_batch = F.ceil(F.col("group_size") / BATCHES)
+    schedule = checkpointed(
+        number_large_groups(table.select(order), [], order).select(
+            "archive_id",
+            F.floor(F.col("pos") / per_batch).alias("batch"),
+            F.format_string("weather-%d.zip", F.col("pos") % per_batch).alias("archive"),
+        )
+    )
+    landing, output = scratch_folder(spark, "landing"), scratch_folder(spark, "analysis")
+    for batch in range(BATCHES):
+        due = table.join(schedule.where(F.col("batch") == batch), "archive_id")
+        land_archives(due, landing, F.col("archive"))
+        archives.analyze_and_retire(spark, landing, output, patterns).awaitTermination()
+
+    place, delivery = "archive string, lat string, lon string", ["batch", "archive"]
+    location = F.struct(*LOCATION).alias("location")
+    readings = read_batches(spark, f"{output}/readings", f"{place}, pos long, n_readings long")
+    counts = readings.where("pos = 0").select(*delivery, location, "n_readings")
+    shown = "n_months long, value double, lo double, hi double, color_index int"
+    points = read_batches(spark, f"{output}/heatmap", f"{place}, field string, {shown}")
+    points = points.select("*", location).join(counts, [*delivery, "location"])
+    return (
+        schedule.join(_consumed(spark, output), F.col("name") == delivery_name(F.col("batch")))
+        .join(points, delivery, "left")
+        .select(
+            *["archive_id", "field", *LOCATION, "n_readings", "n_months"],
+            *["value", "lo", "hi", "color_index", "state"],
+        )
+    )
+
+
+def _consumed(spark: SparkSession, root: str) -> DataFrame:
+    """The archives that were cleared away, with the ``state`` that their folder stands for."""
+    found = list_files(spark, [f"{root}/retired", f"{root}/quarantined"], ".zip")
+    return found.withColumn("state", F.element_at(F.split("path", "/"), -2))
+
+
 def stream_line_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored or quarantined line after the raw lines have been ingested."""
     lines = read_table(spark, folder, "csv_lines")

@@ -1,4 +1,4 @@
-"""ZIP archives of station files. Python only packs and unpacks; the text is parsed in the JVM.
+"""ZIP archives of station files. Python tasks pack and unpack them, and parse their text.
 
 An archive is readable if it is complete and every entry matches its checksum. Its members are the
 entries named ``*.csv`` outside any folder, and of several with one name the last. Entry names are
@@ -22,9 +22,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.addresses import stored_name
-from skytally.functions.csv_cells import HEADER_BYTES, has_standard_header
+from skytally.functions.csv_cells import HEADER_BYTES, starts_with_header
 from skytally.operators.groups import spread
-from skytally.sources.blobs import CHUNK_BYTES, expand_rows, run_for_effect
+from skytally.sources.blobs import (
+    CHUNK_BYTES,
+    Expansion,
+    expand_rows,
+    expansion,
+    is_unchanged,
+    run_for_effect,
+)
+from skytally.sources.station_csv import screen_cells
+from skytally.sources.text_blocks import block_cells
 from skytally.storage.files import open_file, publish
 
 # Smaller archives are fetched in one request; larger ones are read in place, piece by piece.
@@ -39,35 +48,45 @@ _DAMAGE = (
     lzma.LZMAError,
     struct.error,
     EOFError,
+    OSError,
     OverflowError,
     RuntimeError,
     ValueError,
 )
-_MEMBER = "readable boolean, member string, n_copies int, size long"
+_MEMBER = (
+    "readable boolean, member string, n_copies int, member_size long, sha256 string, usable boolean"
+)
+
+
+class StorageFailure(Exception):
+    """The store failed to deliver bytes. The task fails and is retried; the archive is not judged."""
 
 
-def catalog_archives(archives: DataFrame) -> DataFrame:
+def catalog_archives(
+    archives: DataFrame, digests: bool = False, skip_changed: bool = False
+) -> DataFrame:
     """Verify the archive at each ``path`` and list its members.
 
-    Adds ``readable``, ``member``, ``n_copies``, ``size``, ``sha256``, ``slice`` and ``usable``,
-    which tells whether the member has the standard header. An archive without members, or an
-    unreadable one, keeps one row whose member is null.
+    Adds ``readable``, ``member``, ``n_copies``, ``member_size``, ``sha256`` (null unless digests
+    are asked for), ``usable``, which tells whether the member has the standard header, and
+    ``slice``. An archive without members, or an unreadable one, keeps one row whose member is
+    null. ``skip_changed`` leaves out rows of a listing whose file has been replaced since.
     """
 
-    def describe(path: str) -> list[tuple]:
+    def describe(path: str, *stamp) -> list[tuple]:
+        if stamp and not is_unchanged(path, *stamp):
+            return []
         with _fetch(path) as source:
-            members = _verified_members(source)
+            members = _verified_members(source, digests)
         rows, offset = [], 0
-        for entry, copies, digest, head in members or ():
-            size = entry.file_size
-            rows.append((True, entry.filename, copies, size, digest, offset // SLICE_BYTES, head))
-            offset += size
+        for entry, *facts in members or ():
+            rows.append((True, entry.filename, *facts, offset // SLICE_BYTES))
+            offset += entry.file_size
         return rows or [(members is not None, *[None] * 6)]
 
-    added = f"{_MEMBER}, sha256 string, slice long, head binary"
+    inputs = ["path", "size", "modified_at"] if skip_changed else ["path"]
     archives = spread(archives, "path", per_task=ARCHIVES_PER_TASK)
-    catalog = expand_rows(archives, describe, ["path"], added)
-    return catalog.withColumn("usable", has_standard_header("head")).drop("head")
+    return expand_rows(archives, describe, inputs, f"{_MEMBER}, slice long")
 
 
 def unpack_members(archives: DataFrame) -> DataFrame:
@@ -75,48 +94,56 @@ def unpack_members(archives: DataFrame) -> DataFrame:
 
     def unpack(content: bytes | None) -> Iterator[tuple]:
         source = io.BytesIO(content or b"")
-        members = _verified_members(source)
+        members = _verified_members(source, digests=True)
         if not members:
-            yield (members is not None, *[None] * 5)
+            yield (members is not None, *[None] * 6)
             return
         with zipfile.ZipFile(source) as archive:
-            for entry, copies, digest, _ in members:
-                yield True, entry.filename, copies, entry.file_size, digest, archive.read(entry)
+            for entry, *facts in members:
+                yield True, entry.filename, *facts, archive.read(entry)
 
-    added = f"{_MEMBER}, sha256 string, content binary"
-    members = expand_rows(archives, unpack, ["content"], added, drop=["content"])
-    return members.withColumn("usable", has_standard_header("content"))
+    return expand_rows(archives, unpack, ["content"], f"{_MEMBER}, content binary", ["content"])
 
 
-def member_lines(catalog: DataFrame, *keys: str) -> DataFrame:
-    """The keys, ``member`` and ``line`` for every line of a catalog's usable members.
+def screen_members(
+    catalog: DataFrame, columns: Sequence[str], *keys: str, keep_date_text: bool = False
+) -> DataFrame:
+    """`screen_cells` for the `member_cells` of a catalog."""
+    cells = member_cells(catalog, columns, *keys)
+    return screen_cells(cells, columns, keep_date_text=keep_date_text)
 
-    Text crosses to the JVM in blocks, so members may be of any size. Only the blocks of a member
-    that outgrows a slice are shuffled, so that it is parsed in parallel. The catalog is read more
-    than once, so pass it checkpointed.
+
+def member_cells(catalog: DataFrame, columns: Sequence[str], *keys: str) -> DataFrame:
+    """The keys, ``member`` and the parsed cells of every line of a catalog's usable members.
+
+    Text is inflated and parsed in blocks, so members may be of any size. Only the blocks of a
+    member that outgrows a slice are shuffled, so that it is parsed in parallel. The catalog is
+    read more than once, so pass it checkpointed.
     """
-    usable, is_large = catalog.where("usable"), F.col("size") > SLICE_BYTES
-    blocks = _text_blocks(usable.where(~is_large), keys)
-    if not usable.where(is_large).isEmpty():
-        blocks = blocks.union(spread(_text_blocks(usable.where(is_large), keys)))
-    return blocks.select(*keys, "member", F.explode(F.split("block", "\n")).alias("line"))
+    usable, is_large = catalog.where("usable"), F.col("member_size") > SLICE_BYTES
+    cells = block_cells(*_text_blocks(usable.where(~is_large), keys), columns)
+    if usable.where(is_large).isEmpty():
+        return cells
+    slices, inflate = _text_blocks(usable.where(is_large), keys)
+    blocks = spread(slices.mapInArrow(*inflate))
+    return cells.union(block_cells(blocks, Expansion(iter, inflate.schema), columns))
 
 
-def _text_blocks(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _text_blocks(members: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Expansion]:
     def read_blocks(path: str, names: list[str]) -> Iterator[tuple]:
         with _fetch(path) as source, zipfile.ZipFile(source) as archive:
             for name in names:
                 with io.TextIOWrapper(archive.open(name), "utf-8-sig", "replace") as text:
                     while block := text.read(CHUNK_BYTES):
-                        yield name, block + text.readline()
+                        yield name, (block + text.readline()).encode()
 
     slices = (
         spread(members, "path", "slice", per_task=ARCHIVES_PER_TASK)
         .groupBy(*keys, "path", "slice")
         .agg(F.collect_list("member").alias("names"))
     )
-    inputs = ["path", "names"]
-    return expand_rows(slices, read_blocks, inputs, "member string, block string", drop=inputs)
+    inputs, added = ["path", "names"], "member string, block binary"
+    return slices, expansion(slices, read_blocks, inputs, added, drop=[*inputs, "slice"])
 
 
 def catalog_rejects(catalog: DataFrame, *keys: str) -> DataFrame:
@@ -157,18 +184,50 @@ def _write_zip(rows: Iterable[list], sink: BinaryIO) -> None:
 
 
 def _fetch(path: str) -> BinaryIO:
+    """The archive as a file whose reads fail with nothing that could be taken for damage."""
     source = open_file(path)
     if source.size() > IN_MEMORY_BYTES:
-        return source
+        return io.BufferedReader(_InPlace(source), CHUNK_BYTES)
     with source:
         return io.BytesIO(source.read())
 
 
-def _verified_members(source: BinaryIO) -> list[tuple[zipfile.ZipInfo, int, str, bytes]] | None:
-    """Each member's entry, copies, digest and first bytes; None if the archive is damaged."""
-    # An OSError while reading in place is a storage failure. It must fail the task, which is then
-    # retried, and not condemn a sound archive.
-    damage = (*_DAMAGE, OSError) if isinstance(source, io.BytesIO) else _DAMAGE
+class _InPlace(io.RawIOBase):
+    """Keeps a damaged archive's wild offsets from the store, and its failures apart from damage."""
+
+    def __init__(self, source: pa.NativeFile):
+        self._source, self._size, self._position = source, source.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("an offset points before the start of the archive")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._size - self._position)
+        try:
+            data = self._source.read_at(wanted, self._position) if wanted > 0 else b""
+        except OSError as error:
+            raise StorageFailure(str(error)) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self._source.close()
+        super().close()
+
+
+def _verified_members(source: BinaryIO, digests: bool) -> list[tuple] | None:
+    """Each member's entry, copies, size, digest and usability; None if the archive is damaged."""
     members, copies = {}, Counter()
     try:
         with zipfile.ZipFile(source) as archive:
@@ -177,11 +236,13 @@ def _verified_members(source: BinaryIO) -> list[tuple[zipfile.ZipInfo, int, str,
                     head = data.read(HEADER_BYTES)
                     digest = hashlib.sha256(head)
                     while chunk := data.read(CHUNK_BYTES):
-                        digest.update(chunk)
+                        if digests:
+                            digest.update(chunk)
                 name = entry.filename
                 if name.endswith(".csv") and "/" not in name:
                     copies[name] += 1
-                    members[name] = (entry, copies[name], digest.hexdigest(), head)
-    except damage:
+                    facts = copies[name], entry.file_size, digest.hexdigest() if digests else None
+                    members[name] = (entry, *facts, starts_with_header(head))
+    except _DAMAGE:
         return None
     return list(members.values())

@@ -1,20 +1,31 @@
 """Whole files as rows: list them, and save or inspect them from the executors."""
 
+import datetime as dt
 import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skytally.storage.files import entries, exists, move, open_file, publish_bytes
+from skytally.storage import files
+from skytally.storage.files import exists, move, open_file, publish_bytes
+from skytally.storage.scratch import checkpointed
 
 CHUNK_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
 BATCH_ROWS = 10_000
 
 
+class Expansion(NamedTuple):
+    """A function from Arrow batches to Arrow batches, and the schema of what it yields."""
+
+    run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    schema: StructType
+
+
 def expand_rows(
     rows: DataFrame,
     function: Callable[..., Iterable[tuple]],
@@ -26,6 +37,17 @@ def expand_rows(
 
     Output leaves in batches of bounded bytes, so one row may expand to any amount of data.
     """
+    return rows.mapInArrow(*expansion(rows, function, inputs, added, drop))
+
+
+def expansion(
+    rows: DataFrame,
+    function: Callable[..., Iterable[tuple]],
+    inputs: Sequence[str],
+    added: str,
+    drop: Sequence[str] = (),
+) -> Expansion:
+    """What `expand_rows` runs in its tasks, for a caller that goes on with the batches there."""
     carried = rows.drop(*drop).schema
     names = carried.names
     added_fields = StructType.fromDDL(added)
@@ -50,28 +72,38 @@ def expand_rows(
             if results:
                 yield assemble(batch, results)
 
-    return rows.mapInArrow(run, StructType(carried.fields + added_fields.fields))
+    return Expansion(run, StructType(carried.fields + added_fields.fields))
 
 
 def list_files(spark: SparkSession, folders: Iterable[str], suffix: str) -> DataFrame:
     """``path``, ``name``, ``size`` and ``modified_at`` (UTC) of the folders' files, as of now.
 
-    Spark's own file sources pass over empty files, which have to be reported like other damage.
+    Tasks list the folders, once. Spark's own file sources would keep every name in the
+    application's memory, and pass over empty files, which have to be reported like other damage.
     """
-    found = [
-        (f"{folder}/{entry.base_name}", entry)
-        for folder in folders
-        for entry in entries(folder)
-        if entry.is_file and entry.base_name.endswith(suffix)
-    ]
-    listing = {
-        "path": pa.array([path for path, _ in found], pa.string()),
-        "name": pa.array([entry.base_name for _, entry in found], pa.string()),
-        "size": pa.array([entry.size for _, entry in found], pa.int64()),
-        "modified_at": pa.array([entry.mtime_ns // 1000 for _, entry in found], pa.timestamp("us")),
-    }
-    schema = "path string, name string, size long, modified_at timestamp_ntz"
-    return spark.createDataFrame(pa.table(listing), schema)
+
+    def describe(folder: str) -> Iterator[tuple]:
+        for name, *stamp in files.scan_folder(folder):
+            if name.endswith(suffix):
+                yield f"{folder}/{name}", name, *stamp
+
+    roots = pa.table({"folder": pa.array(map(files.qualified, folders), pa.string())})
+    added = "path string, name string, size long, modified_at timestamp_ntz"
+    listing = expand_rows(spark.createDataFrame(roots), describe, ["folder"], added, ["folder"])
+    return checkpointed(listing)
+
+
+def is_unchanged(path: str, size: int, modified_at: dt.datetime) -> bool:
+    """Whether a file still is as `list_files` saw it."""
+    microseconds = (modified_at - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    return files.stamp(path) == (size, microseconds)
+
+
+def unchanged_files(listing: DataFrame) -> DataFrame:
+    """The rows of `list_files` whose file has been neither replaced nor taken away."""
+    inputs, added = ["path", "size", "modified_at"], "unchanged boolean"
+    checked = expand_rows(listing, lambda *seen: [(is_unchanged(*seen),)], inputs, added)
+    return checked.where("unchanged").drop("unchanged")
 
 
 def save_files(rows: DataFrame) -> DataFrame:

@@ -17,18 +17,19 @@ def landed_file() -> Column:
 
 def land_station_files(answers: DataFrame, root: str) -> None:
     """Save each fetched file in the folder of its year."""
-    path = F.concat_ws("/", F.lit(root), landed_file()).alias("path")
+    path = F.concat_ws("/", F.lit(files.qualified(root)), landed_file()).alias("path")
     run_for_effect(save_files(answers.where(is_fetched()).select(path, "content")))
 
 
-def land_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Save each archive as ``<archive_id>.zip``, and return the rows with ``path`` for content.
+def land_archives(archives: DataFrame, folder: str, name: Column | None = None) -> DataFrame:
+    """Save each archive, and return the rows with ``path`` in place of the content.
 
-    Null content lands as an empty file.
+    The name is ``<archive_id>.zip`` by default. Null content lands as an empty file.
     """
     files.make_folder(folder)
+    name = F.format_string("%d.zip", "archive_id") if name is None else name
     placed = {
-        "path": F.format_string("%s/%d.zip", F.lit(folder), "archive_id"),
+        "path": F.concat_ws("/", F.lit(files.qualified(folder)), name),
         "content": F.coalesce("content", F.lit(b"")),
     }
     return checkpointed(save_files(archives.withColumns(placed)).drop("saved"))

@@ -25,6 +25,12 @@ def latest_pages(pages: DataFrame, count: int = 1) -> DataFrame:
     return aged.where(F.col("age") <= count)
 
 
+def earliest_pages(pages: DataFrame) -> DataFrame:
+    """The first of each folder's pages, in the order in which they were fetched."""
+    place = F.row_number().over(Window.partitionBy("url").orderBy("fetched_at", "page_id"))
+    return pages.withColumn("place", place).where("place = 1").drop("place")
+
+
 def page_entries(
     pages: DataFrame, suffix: str = ".csv", trim: tuple[int, int] = (2, 2)
 ) -> DataFrame:
@@ -59,9 +65,14 @@ def page_entries(
 
 
 def listed_files(pages: DataFrame) -> DataFrame:
-    """The distinct station files on each folder's current page, with their greatest stamp."""
+    """The `page_files` of each folder's current page."""
+    return page_files(latest_pages(pages))
+
+
+def page_files(pages: DataFrame) -> DataFrame:
+    """The distinct station files on each good page, with their greatest stamp."""
     return (
-        page_entries(latest_pages(pages))
+        page_entries(pages)
         .groupBy(F.col("url").alias("folder_url"), "page_id", "year", "name", "file_url")
         .agg(F.max("stamp").alias("stamp"))
     )

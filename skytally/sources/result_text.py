@@ -16,7 +16,7 @@ from skytally.functions.tuple_text import (
     quoted,
 )
 from skytally.layout import LOCATION
-from skytally.operators.groups import number_rows
+from skytally.operators.groups import number_large_groups
 from skytally.operators.means import monthly_series
 from skytally.operators.readings import location_histories
 
@@ -55,23 +55,36 @@ def describe_readings_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns({**line_location("line"), "n_readings": count_inner_lists("line")})
 
 
-def is_printable_location() -> Column:
-    """Whether an averages line can hold a row's location: that format has no escapes."""
-    return ~F.concat_ws("", *LOCATION).rlike(r"['\\]")
-
-
 def averages_lines(
     monthly: DataFrame, fields: Sequence[str], within: Sequence[str] = ()
-) -> DataFrame:
-    """A ``line`` per location with an inner list of means for each of its months, in order."""
+) -> tuple[DataFrame, DataFrame]:
+    """A ``line`` per location with an inner list of means for each of its months, in order.
+
+    The format has no escapes. The months of locations that it cannot hold are returned second,
+    with a ``reason`` and as JSON in ``line``, to be quarantined.
+    """
+    unprintable = F.concat_ws("", *LOCATION).rlike(r"['\\]")
+    rejects = monthly.where(unprintable).select(
+        *within,
+        F.lit("bad_location").alias("reason"),
+        F.to_json(F.struct(*LOCATION, "month", *fields)).alias("line"),
+    )
     months = F.transform("series", lambda month: inner_list(*[printed(month[it]) for it in fields]))
     line = location_line(F.array_join(months, ", "))
-    return monthly_series(monthly, fields, within).select(*within, line.alias("line"))
+    series = monthly_series(monthly.where(~unprintable), fields, within)
+    return series.select(*within, line.alias("line")), rejects
 
 
-def parse_averages(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The well-formed averages lines as ``lat``, ``lon`` and ``months``, and the other lines."""
-    parsed = lines.withColumn("months", once(line_averages("line")))
+def parse_averages(lines: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The well-formed averages lines as ``lat``, ``lon`` and ``months``, and the other lines.
+
+    If strict, as for text that was just written, any other line fails the job.
+    """
+    months = line_averages("line")
+    if strict:
+        complaint = F.concat_ws(": ", F.lit("not an averages line"), "line")
+        months = F.coalesce(months, F.raise_error(complaint))
+    parsed = lines.withColumn("months", once(months))
     good = parsed.where("months IS NOT NULL").withColumns(line_location("line")).drop("line")
     bad = parsed.where("months IS NULL").drop("months").withColumn("reason", F.lit("malformed"))
     return good, bad
@@ -86,12 +99,12 @@ def averages_values(averages: DataFrame) -> DataFrame:
     )
 
 
-def named_averages(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+def named_averages(lines: DataFrame, fields: Sequence[str], strict: bool = False) -> DataFrame:
     """The well-formed averages lines as one row per ``month_pos``, with a column per field.
 
     The text has no labels, so ``fields`` names the values of an inner list in order.
     """
-    averages, _ = parse_averages(lines)
+    averages, _ = parse_averages(lines, strict)
     months = averages.select("*", F.posexplode("months").alias("month_pos", "values"))
     named = months.withColumns({field: F.get("values", n) for n, field in enumerate(fields)})
     return named.drop("months", "values")
@@ -104,5 +117,6 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     reader = spark.read.schema("line string").option("recursiveFileLookup", True)
     folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    numbered = number_rows(reader.text(path).withColumn("run_id", folder), ["run_id"], ["line"])
+    lines = reader.text(path).withColumn("run_id", folder)
+    numbered = number_large_groups(lines, ["run_id"], ["line"])
     return numbered.selectExpr("run_id", "pos + 1 AS line_no", "line")

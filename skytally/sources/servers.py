@@ -1,6 +1,8 @@
 """Request many addresses at once, from the web or from a table of recorded answers."""
 
+import datetime as dt
 import http.client
+import math
 import string
 import urllib.error
 import urllib.parse
@@ -13,7 +15,10 @@ from pyspark.sql import functions as F
 
 from skytally.operators.groups import broadcast_if_small
 from skytally.sources.blobs import expand_rows
-from skytally.storage.scratch import written
+from skytally.storage.partitions import read_back, write_batch
+from skytally.storage.scratch import scratch_table
+
+REQUESTS_PER_WAVE = 8_192
 
 # Takes requests with a ``url`` and adds ``status`` and ``content`` to those whose address it knows.
 # The status is null if no answer came in time.
@@ -66,16 +71,25 @@ def request_all(
     travel with the request so that content never has to be joined. The answers are written to
     scratch space, so using them sends no further requests. ``keep`` can put the content elsewhere
     instead, in the task that received it.
+
+    A server is asked by few tasks at a time, so many requests go out in waves. That keeps the tasks
+    short, and one that is lost repeats little.
     """
     keys = requests.columns
-    pending = requests.distinct()
-    settled = []
-    for _ in range(retries + 1):
-        checked = {
-            "outcome": F.when(is_fetched(), "ok").otherwise("failed"),
-            "content": F.when(is_fetched(), F.col("content")),
-        }
-        answers = written(keep(server(pending).withColumns(checked)))
+    checked = {
+        "outcome": F.when(is_fetched(), "ok").otherwise("failed"),
+        "content": F.when(is_fetched(), F.col("content")),
+    }
+    pending, settled = requests.distinct(), []
+    for attempt in range(retries + 1):
+        waves = math.ceil(pending.count() / REQUESTS_PER_WAVE)
+        if attempt and not waves:
+            return reduce(DataFrame.union, settled)
+        table = scratch_table(requests.sparkSession, "answers")
+        for wave in range(max(waves, 1)):
+            some = pending.where(F.pmod(F.xxhash64("url"), max(waves, 1)) == wave)
+            answers = write_batch(keep(server(some).withColumns(checked)), table, wave)
+        answers = read_back(answers, table)
         settled.append(answers.where("outcome = 'ok'"))
         pending = pending.join(settled[-1].select(keys), keys, "left_anti")
     failures = pending.join(answers.drop("content"), keys, "left").fillna("absent", "outcome")
@@ -84,11 +98,12 @@ def request_all(
 
 def request_pages(folders: DataFrame, server: Server) -> DataFrame:
     """Fetch the index page at each folder's ``url``, as a listing page of its ``year``."""
+    now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
     return request_all(folders, server).selectExpr(
         "xxhash64(url, year) AS page_id",
         "year",
         "url",
-        "localtimestamp() AS fetched_at",
+        f"TIMESTAMP_NTZ '{now}' AS fetched_at",
         "status",
         "make_valid_utf8(string(content)) AS html",
     )

@@ -1,24 +1,33 @@
 """Station CSV text: lines to columns, and data apart from headers and damage."""
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.cells import once
-from skytally.functions.csv_cells import HEADER_BYTES, has_standard_header, split_cells, split_lines
+from skytally.functions.csv_cells import (
+    HEADER_BYTES,
+    has_standard_header,
+    split_cells,
+    split_lines,
+    starts_with_header,
+)
 from skytally.functions.times import bad_date_error, parse_time
-from skytally.layout import COLUMNS
-from skytally.operators.groups import broadcast_if_small
-from skytally.operators.readings import IDENTITY, is_header
-from skytally.sources.blobs import list_files, with_head
+from skytally.layout import COLUMNS, LOCATION
+from skytally.operators.means import by_month, finite_mean
+from skytally.operators.readings import IDENTITY, is_header, with_numbers
+from skytally.sources.blobs import Expansion, expansion, list_files, with_head
+from skytally.sources.text_blocks import block_cells, with_identity
 from skytally.storage import files
+from skytally.storage.scratch import checkpointed
 
 FILES_PER_TASK = 512
 TEXT_BYTES_PER_TASK = 256 << 20
-WHOLE_FILE_BYTES = 2 << 20
+SPLIT_BYTES = 8 << 20
 
-_YEAR = "int(substring_index(file, '/', 1)) AS year"
+_LINE_END = re.compile(rb"[\r\n]")
 
 
 def parse_lines(lines: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
@@ -27,37 +36,40 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame
     The kind is blank, malformed, header or data. The whole line is always checked, but only the
     given columns and those of a row's identity are cut out.
     """
-    wanted = list(dict.fromkeys([*IDENTITY, *columns]))
     kind = (
         F.when(F.expr("line IS NULL OR line = ''"), "blank")
         .when(F.isnull("n_cells"), "malformed")
         .when(is_header(), "header")
         .otherwise("data")
     )
-    cells = F.inline(F.array(split_cells("line", wanted)))
+    cells = F.inline(F.array(split_cells("line", with_identity(columns))))
     return lines.select("*", cells).withColumn("kind", kind)
 
 
-def screen_lines(
-    lines: DataFrame, columns: Sequence[str], strict: bool = False, keep_date_text: bool = False
+def screen_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`screen_cells` for a table with a ``line`` of text in each row."""
+    return screen_cells(parse_lines(lines, columns).where("kind != 'blank'").drop("kind"), columns)
+
+
+def screen_cells(
+    cells: DataFrame, columns: Sequence[str], strict: bool = False, keep_date_text: bool = False
 ) -> DataFrame:
-    """Parse lines into rows with ``obs_time`` and the raw columns, and say what is wrong with each.
+    """Turn parsed lines into rows with ``obs_time`` and the raw columns, and say what is wrong.
 
-    Blank lines and headers are dropped. ``reason`` is null for a timed row, else ``malformed`` or
-    ``bad_time``, and only such rejects keep their ``line``. If strict, a bad time fails the job.
+    Headers are dropped. ``reason`` is null for a timed row, else ``malformed`` or ``bad_time``,
+    and only such rejects keep their ``line``. If strict, a bad time fails the job.
     """
-    carried = [name for name in lines.columns if name != "line"]
+    carried = [name for name in cells.columns if name not in ("line", "n_cells", *COLUMNS)]
     renamed = [f"{raw} AS {name}" for raw, name in IDENTITY.items()]
     bad_time = bad_date_error("date_text") if strict else F.lit("bad_time")
-    reason = F.when(F.col("kind") == "malformed", "malformed").when(F.isnull("obs_time"), bad_time)
+    reason = F.when(F.isnull("n_cells"), "malformed").when(F.isnull("obs_time"), bad_time)
     return (
-        parse_lines(lines, columns)
-        .where("kind IN ('data', 'malformed')")
-        .selectExpr(*carried, *renamed, *columns, "kind", "line")
+        cells.where(~is_header())
+        .selectExpr(*carried, *renamed, *columns, "n_cells", "line")
         .withColumn("obs_time", once(parse_time("date_text")))
         .withColumn("reason", reason)
         .withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))
-        .drop("kind", *([] if keep_date_text else ["date_text"]))
+        .drop("n_cells", *([] if keep_date_text else ["date_text"]))
     )
 
 
@@ -71,77 +83,109 @@ def rejected(screened: DataFrame, *origin: str) -> DataFrame:
     return screened.where("reason IS NOT NULL").select(*origin, "reason", "line")
 
 
+def means_and_rejects(
+    screened: DataFrame,
+    fields: Sequence[str],
+    within: Sequence[str],
+    origin: Sequence[str] = (),
+    **aggregates: Column,
+) -> tuple[DataFrame, DataFrame]:
+    """The monthly means of the timed rows, and the rejects with their further ``origin`` columns.
+
+    Both come out of one aggregate, so the text is parsed once and no timed row is ever stored.
+    Any named aggregates of the fields' numbers are added to the means.
+    """
+    reject = F.when(F.isnotnull("reason"), F.struct(*origin, "reason", "line"))
+    keys = [*within, *LOCATION]
+    groups = checkpointed(
+        by_month(
+            with_numbers(screened, fields).withColumn("reject", reject),
+            [*keys, "reject"],
+            F.count("*").alias("n_rows"),
+            *[finite_mean(field).alias(field) for field in fields],
+            *[aggregate.alias(name) for name, aggregate in aggregates.items()],
+        )
+    )
+    copies = groups.where("reject IS NOT NULL").selectExpr("*", "explode(sequence(1, n_rows))")
+    return groups.where("reject IS NULL").drop("reject"), copies.select(*within, "reject.*")
+
+
 def year_folders(root: str) -> list[int]:
     """The years that have a folder such as ``<root>/2023``."""
     return sorted(int(name) for name in files.names(root) if name.removeprefix("-").isdecimal())
 
 
-def read_year_folders(
-    spark: SparkSession, root: str, years: Iterable[int]
-) -> tuple[DataFrame, DataFrame]:
-    """The lines of the files ``<root>/<year>/*.csv`` with the standard header, and the other files.
+def list_year_folders(spark: SparkSession, root: str, years: Iterable[int]) -> DataFrame:
+    """``year``, ``file`` (the path below the root), ``path`` and ``size`` of their CSV files."""
+    listing = list_files(spark, [f"{root}/{year}" for year in years], ".csv")
+    named = listing.selectExpr("substring_index(path, '/', -2) AS file", "path", "size")
+    return named.selectExpr("int(substring_index(file, '/', 1)) AS year", "*")
 
-    Both have ``year`` and ``file``, the path below the root. Small files are read whole, which
-    costs less per file. The text reader, which costs less per byte, splits the larger ones.
-    """
-    folders = [f"{root}/{year}" for year in years]
-    listing = list_files(spark, folders, ".csv")
-    refused = (
-        with_head(listing, HEADER_BYTES)
-        .where(~has_standard_header("head"))
-        .selectExpr("substring_index(path, '/', -2) AS file", "size")
-    )
-    sizes = listing.selectExpr("count(*)", "sum(size)", "max(size)").first()
-    count, total, largest = (size or 0 for size in sizes)
-    # Spark charges every file several megabytes, so small ones would make tiny tasks and outputs.
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(cores, count // FILES_PER_TASK, total // TEXT_BYTES_PER_TASK)
-    lines = _whole_file_lines(spark, folders).coalesce(tasks)
-    if largest > WHOLE_FILE_BYTES:
-        unwanted = broadcast_if_small(refused.where(F.col("size") > WHOLE_FILE_BYTES))
-        lines = lines.unionByName(_split_file_lines(spark, folders).join(unwanted, "file", "anti"))
-    return lines, refused.selectExpr(_YEAR, "file", "'bad_header' AS reason")
-
-
-def _whole_file_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
-    return (
-        spark.read.load(folders, "binaryFile", pathGlobFilter="*.csv")
-        .where((F.col("length") <= WHOLE_FILE_BYTES) & has_standard_header("content"))
-        .selectExpr("substring_index(path, '/', -2) AS file", "content")
-        .selectExpr(_YEAR, "*")
-        .select("year", "file", F.posexplode(split_lines("content")).alias("pos", "line"))
-        .where("pos > 0")
-        .drop("pos")
-    )
 
+def file_cells(listing: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The parsed lines of the listed files that have the standard header.
 
-def _split_file_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
-    return (
-        spark.read.text(folders, pathGlobFilter="*.csv")
-        .where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
-        .selectExpr("substring_index(_metadata.file_path, '/', -2) AS file", "value")
-        .selectExpr(
-            _YEAR,
-            "IF(contains(file, '%'), url_decode(replace(file, '+', '%2B')), file) AS file",
-            "make_valid_utf8(value) AS line",
-        )
-    )
+    Tasks read ranges of bytes, so that many small files share a task and a large one is divided.
+    Columns of the listing other than ``path`` and ``size`` come along.
+    """
+    starts = listing.withColumn("start", F.expr(f"explode(sequence(0L, size, {SPLIT_BYTES}))"))
+    splits = starts.repartition(_tasks(listing), "path", "start")
+    inputs = ["path", "start"]
+    blocks = expansion(splits, _read_split, inputs, "block binary", drop=[*inputs, "size"])
+    return block_cells(splits, blocks, columns)
+
+
+def content_cells(contents: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The parsed lines of files that are held in ``content``. Other columns come along."""
+    blocks = contents.withColumnRenamed("content", "block")
+    return block_cells(blocks, Expansion(iter, blocks.schema), columns)
+
+
+def _tasks(listing: DataFrame) -> int:
+    count, total = listing.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    return max(cores, count // FILES_PER_TASK, total // TEXT_BYTES_PER_TASK)
+
+
+def _read_split(path: str, start: int) -> Iterator[tuple[bytes]]:
+    """The lines that follow the line ends in a range of the file. So none gives the header."""
+    with files.open_file(path) as source:
+        if not starts_with_header(source.read(HEADER_BYTES)):
+            return
+        source.seek(start)
+        text = source.read(min(SPLIT_BYTES, source.size() - start))
+        if first := _LINE_END.search(text):
+            parts = [text[first.end() :]]
+            while more := source.read(1 << 14):
+                rest_of_line, *beyond = _LINE_END.split(more, maxsplit=1)
+                parts.append(rest_of_line)
+                if beyond:
+                    break
+            yield (b"".join(parts),)
 
 
 def scan_observations(
-    spark: SparkSession, root: str, years: Iterable[int] | None = None
+    spark: SparkSession,
+    root: str,
+    years: Iterable[int] | None = None,
+    columns: Sequence[str] = COLUMNS,
 ) -> DataFrame:
-    """The data rows of the year folders' usable files: ``file_year``, ``file`` and 125 raw cells.
+    """The data rows of the year folders' usable files: ``file_year``, ``file`` and raw cells.
 
-    This is the input that the operators expect. Damage is skipped; the jobs quarantine it instead.
+    Only the given columns and those of a row's identity are cut out of the text, so name the ones
+    that you need. Damage is skipped; the jobs quarantine it instead.
     """
-    lines, _ = read_year_folders(spark, root, year_folders(root) if years is None else years)
-    rows = parse_lines(lines).where("kind = 'data'")
-    return rows.selectExpr("year AS file_year", "file", *COLUMNS)
+    listing = list_year_folders(spark, root, year_folders(root) if years is None else years)
+    rows = file_cells(listing, columns).where(F.isnotnull("n_cells") & ~is_header())
+    wanted = sorted(with_identity(columns), key=COLUMNS.index)
+    return rows.selectExpr("year AS file_year", "file", *wanted)
 
 
-def folder_rejects(screened: DataFrame, refused: DataFrame) -> DataFrame:
-    """Everything that was left out of year folders: whole files and single lines."""
+def folder_rejects(screened: DataFrame, listing: DataFrame) -> DataFrame:
+    """Everything that was left out of the listed files: whole files and single lines."""
+    heads = with_head(listing.repartition(_tasks(listing), "path"), HEADER_BYTES)
+    refused = heads.where(~has_standard_header("head"))
+    refused = refused.selectExpr("year", "file", "'bad_header' AS reason")
     return rejected(screened, "year", "file").unionByName(refused, allowMissingColumns=True)
 
 

@@ -1,24 +1,54 @@
 """Whole-file access for what Spark has no reader or writer for, such as ZIP archives.
 
-Paths are written as for Spark. A path without a scheme is on the local or a mounted file system;
-on a cluster give full URIs (``hdfs://``, ``s3a://``, ``gs://``), which PyArrow opens.
+Paths are written as for Spark, and one without a scheme is on the session's default file system.
+PyArrow opens them, and so needs its own access to the store (``hdfs://``, ``s3a://``, ``gs://``).
 """
 
 import os
 import posixpath
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
 from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.errors import PySparkRuntimeError
+from pyspark.sql import SparkSession
 
 _remote_roots: dict[str, tuple[fs.FileSystem, str]] = {}
+_default_systems: dict[str, str] = {}
+
+
+def qualified(path: str) -> str:
+    """The path as Spark would resolve it, in a form that means the same in every task."""
+    if re.match(r"\w+:/", path):
+        return path
+    default = _default_system()
+    if default.startswith("file:"):
+        return os.path.abspath(path)
+    if not path.startswith("/"):
+        raise ValueError(f"give an absolute path or a URI instead of {path!r}")
+    return default.removesuffix("/") + path
+
+
+def _default_system() -> str:
+    """Hadoop's ``fs.defaultFS``. Tasks have no session, so they must be given qualified paths."""
+    try:
+        spark = None if TaskContext.get() else SparkSession.active()
+    except PySparkRuntimeError:
+        spark = None
+    if spark is None:
+        return "file:///"
+    application = spark.sparkContext.applicationId
+    if application not in _default_systems:
+        _default_systems[application] = spark.newSession().sql("SET fs.defaultFS").first().value
+    return spark.conf.get("fs.defaultFS", _default_systems[application])
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds a path, and the path within it."""
-    path = re.sub(r"\Afile:/+", "/", path)
+    path = re.sub(r"\Afile:/+", "/", qualified(path))
     remote = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)?", path, re.DOTALL)
     if not remote:
         return fs.LocalFileSystem(), os.path.abspath(path)
@@ -49,6 +79,27 @@ def entries(folder: str) -> list[fs.FileInfo]:
     return sorted(visible, key=lambda entry: entry.base_name)
 
 
+def scan_folder(folder: str) -> Iterator[tuple[str, int, int]]:
+    """The name and `stamp` of each visible file. A mounted folder is read an entry at a time."""
+    system, inner = locate(folder)
+    if isinstance(system, fs.LocalFileSystem) and os.path.isdir(inner):
+        with os.scandir(inner) as found:
+            for entry in found:
+                if entry.is_file() and not entry.name.startswith((".", "_")):
+                    yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns // 1000
+    else:
+        for info in entries(folder):
+            if info.is_file:
+                yield info.base_name, info.size, info.mtime_ns // 1000
+
+
+def stamp(path: str) -> tuple[int, int] | None:
+    """A file's size and its change time in microseconds since 1970; None if it is absent."""
+    system, inner = locate(path)
+    info = system.get_file_info(inner)
+    return (info.size, info.mtime_ns // 1000) if info.is_file else None
+
+
 def names(folder: str) -> list[str]:
     """The names of a folder's `entries`."""
     return [entry.base_name for entry in entries(folder)]
@@ -102,8 +153,11 @@ def publish_bytes(path: str, content: bytes) -> None:
 
 
 def move(source: str, target: str) -> None:
-    """Move a file within one file system. Repeating a finished move does nothing."""
-    if not exists(source) and exists(target):
+    """Move a file to a new name within one file system.
+
+    Repeating a finished move does nothing, even if another file has come to the source since.
+    """
+    if exists(target):
         return
     system, inner = locate(target)
     system.create_dir(posixpath.dirname(inner))

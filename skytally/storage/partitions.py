@@ -1,11 +1,18 @@
 """Outputs with one folder per year, field, day or batch, which a rerun writes anew."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from skytally.session import side_by_side
 from skytally.storage import files
 
+KEYS_PER_SHELF = 256
+HASHED_SHELVES = 1024
+
 # Readers decode thousands of rows at once, so tables of whole files need small row groups.
 _BLOB_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
@@ -15,6 +22,11 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**(_BLOB_OPTIONS if holds_files else {}))
 
 
+def partition_labels(table: str) -> dict[str, str]:
+    """The values that a table has folders for, as text, each with its folder."""
+    return {unquote(name.partition("=")[2]): f"{table}/{name}" for name in files.names(table)}
+
+
 def replace_partitions(
     rows: DataFrame,
     table: str,
@@ -24,10 +36,12 @@ def replace_partitions(
 ) -> None:
     """Overwrite the table's folders for the rows' values of a column. Other folders stay.
 
-    ``covered`` names the partitions that the run stands for, as simple labels such as years. One
-    of them that now has no rows is written empty instead of keeping an earlier run's result.
+    ``covered`` names the partitions that the run stands for. One of them that now has no rows is
+    written empty instead of keeping an earlier run's result.
     """
-    before = {path: files.names(path) for path in (f"{table}/{column}={key}" for key in covered)}
+    stored = partition_labels(table)
+    folders = [stored[label] for label in map(str, covered) if label in stored] if stored else []
+    before = {folder: files.names(folder) for folder in folders}
     files.make_folder(table)
     _writer(rows).save(table, file_format, "overwrite", column, partitionOverwriteMode="dynamic")
     for folder, earlier in before.items():
@@ -47,11 +61,33 @@ def write_table(rows: DataFrame, table: str) -> DataFrame:
 
 
 def write_layers(rows: DataFrame, table: str, column: str) -> DataFrame:
-    """Write a folder of well-sized files per value of the column, and read the table back."""
-    replace_partitions(rows.hint("rebalance", column), table, column)
+    """Replace a table by a folder of well-sized files per value of the column, and read it back."""
+    replace_partitions(rows.hint("rebalance", column), table, column, partition_labels(table))
     return read_back(rows, table)
 
 
+def replace_groups(rows: DataFrame, table: str, key: str, at_hand: DataFrame) -> DataFrame:
+    """Replace a table's rows for the keys at hand, keep all others, and read the new ones back.
+
+    There may be too many keys for a folder each. So neighbouring numbers, or texts with one hash,
+    share a ``shelf`` folder, and only the shelves of the keys at hand are rewritten.
+    """
+    if isinstance(rows.schema[key].dataType, IntegralType):
+        shelf = F.expr(f"{key} div {KEYS_PER_SHELF}")
+    else:
+        shelf = F.pmod(F.xxhash64(key), HASHED_SHELVES)
+    rows, keys = rows.withColumn("shelf", shelf), at_hand.select(key).distinct()
+    if not partition_labels(table):
+        replace_partitions(rows, table, "shelf")
+        return read_back(rows, table).drop("shelf")
+
+    shelves = [row[0] for row in keys.select(shelf).distinct().collect()]
+    touched = F.col("shelf").isin(shelves)
+    others = read_back(rows, table).where(touched).join(keys, key, "left_anti")
+    replace_partitions(rows.unionByName(others), table, "shelf", shelves)
+    return read_back(rows, table).where(touched).join(keys, key, "left_semi").drop("shelf")
+
+
 def write_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
     """Add one batch to a table and read it back. A replayed batch overwrites its first attempt."""
     folder = f"{table}/batch={batch_id}"
@@ -59,12 +95,13 @@ def write_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
     return read_back(rows, folder)
 
 
+def write_batches(tables: Mapping[str, DataFrame], output: str, batch_id: int) -> None:
+    """`write_batch` to several tables under one folder, all at once."""
+    spark = next(iter(tables.values())).sparkSession
+    side_by_side(spark, lambda it: write_batch(tables[it], f"{output}/{it}", batch_id), [*tables])
+
+
 def read_batches(spark: SparkSession, table: str, columns: str) -> DataFrame:
     """The given columns (DDL) and the ``batch`` of a `write_batch` table, which may be empty."""
     files.make_folder(table)
     return spark.read.schema(f"{columns}, batch long").parquet(table)
-
-
-def read_earlier_batches(spark: SparkSession, table: str, columns: str, batch_id: int) -> DataFrame:
-    """`read_batches` without the batch at hand, of which a failed attempt may have left a part."""
-    return read_batches(spark, table, columns).where(f"batch < {batch_id}").drop("batch")

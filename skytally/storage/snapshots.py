@@ -1,33 +1,44 @@
 """Upserts into plain Parquet.
 
 Overwriting a partition in place loses it if the job stops at the wrong moment, and for a running
-total there is no second copy. So a merge writes the partitions that it touches to a new folder,
-and then publishes one small file that says which folder holds each partition now.
+total there is no second copy. So a merge writes the parts that it touches to a new folder, and
+then publishes one small file that says which folder holds each part now.
+
+A part is a range of the rows' places, and is split when it outgrows the table's part size. The
+cost of a merge thus follows the batch, however large the table has become.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.storage import files
+from skytally.storage.partitions import partition_labels
 from skytally.storage.scratch import staged
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+PART_BYTES = 64 << 20
+
 
 class SnapshotTable:
     """A table with one writer whose readers always see a complete version."""
 
-    def __init__(self, spark: SparkSession, path: str, keep_versions: int = 10):
+    def __init__(
+        self, spark: SparkSession, path: str, keep_versions: int = 10, part_bytes: int | None = None
+    ):
         self.spark = spark
         self.path = path
         self.keep_versions = keep_versions
         published = files.names(f"{path}/_snapshots")
         self._version = int(published[-1].removesuffix(".json")) if published else 0
+        self.part_bytes = part_bytes or self._snapshot(self._version)["part_bytes"]
         self._last_use: dict[str, int] = {}
 
     def version(self) -> int:
@@ -39,9 +50,12 @@ class SnapshotTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at one of its recent versions."""
         snapshot = self._snapshot(self.version() if version is None else version)
-        if snapshot["schema"] is None:
-            raise FileNotFoundError(f"nothing has been published at {self.path}")
-        return self._scan(snapshot, snapshot["parts"])
+        return self._scan(snapshot, range(len(snapshot["homes"])))
+
+    def read_near(self, rows: DataFrame, place: Column) -> DataFrame:
+        """Only the parts that the rows' places fall in."""
+        snapshot = self._snapshot(self.version())
+        return self._scan(snapshot, _shares(rows, place, snapshot["bounds"]))
 
     def has_applied(self, source: str, batch_id: int = 0) -> bool:
         """Whether a source's batch is already in the table."""
@@ -50,15 +64,15 @@ class SnapshotTable:
     def merge(
         self,
         changes: DataFrame,
-        part: Column,
+        place: Column,
         combine: Combine,
         source: str | None = None,
         batch_id: int = 0,
     ) -> None:
-        """Replace the partitions that the changes fall in by ``combine(stored rows, changes)``.
+        """Replace the parts that the changes fall in by ``combine(stored rows, changes)``.
 
-        ``part`` gives each row's partition as a non-null integer of small range, such as a year
-        or a hash bucket, and must be the same in every merge. If a source is named, each of its
+        ``place`` is a non-null number, such as a time or a `hashed_place`, and must be the same in
+        every merge. Rows of one place always share a part. If a source is named, each of its
         batches is applied at most once; its batch ids must rise.
         """
         if source is not None and self.has_applied(source, batch_id):
@@ -69,42 +83,84 @@ class SnapshotTable:
         # The changes are used several times, but a stream's batch must be computed only once.
         with staged(changes) as changes:
             snapshot["schema"] = snapshot["schema"] or changes.schema.jsonValue()
-            touched = {str(row[0]) for row in changes.select(part).distinct().collect()}
+            touched = _shares(changes, place, snapshot["bounds"])
+            bounds = sorted({*snapshot["bounds"], *self._cuts(snapshot, touched, changes, place)})
             merged = combine(self._scan(snapshot, touched), changes)
-            writer = merged.withColumn("part", part).hint("rebalance", "part").write
+            writer = _with_part(merged, place, bounds).hint("rebalance", "part").write
             writer.partitionBy("part").parquet(f"{self.path}/{folder}")
 
-        kept = {key: home for key, home in snapshot["parts"].items() if key not in touched}
-        written = [name.removeprefix("part=") for name in files.names(f"{self.path}/{folder}")]
-        snapshot["parts"] = kept | dict.fromkeys(written, folder)
-        snapshot["schema"] = merged.schema.jsonValue()
+        before = enumerate(zip([None, *snapshot["bounds"]], snapshot["homes"]))
+        kept = {start: home for part, (start, home) in before if part not in touched}
+        homes = [kept.get(start) for start in (None, *bounds)]
+        for part in partition_labels(f"{self.path}/{folder}"):
+            homes[int(part)] = f"{folder}/part={part}"
+        snapshot.update(
+            schema=merged.schema.jsonValue(), bounds=bounds, homes=homes, part_bytes=self.part_bytes
+        )
         if source is not None:
             snapshot["applied"][source] = batch_id
         if files.exists(self._snapshot_path(version)):
             raise RuntimeError(f"another writer changed {self.path} during the merge")
         files.publish_bytes(self._snapshot_path(version), json.dumps(snapshot).encode())
         self._last_use[folder] = version
-        self._clear_own_folders(version, set(snapshot["parts"].values()))
+        self._clear_own_folders(version)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier processes that no recent version needs. They are safe to delete.
+
+        A writer clears only what it wrote itself, so a job that is started daily leaves these.
+        """
+        oldest = max(1, self.version() - self.keep_versions + 1)
+        in_use = self._folders(oldest)
+        outdated = [name for name in files.names(self.path) if int(name[:8]) < oldest]
+        return [f"{self.path}/{name}" for name in outdated if name not in in_use]
+
+    def _cuts(
+        self, snapshot: dict, shares: dict[int, float], changes: DataFrame, place: Column
+    ) -> list[float]:
+        """New bounds that cut the parts which this merge may overfill into half-full ones."""
+        added = sum(map(files.total_size, changes.inputFiles()))
+        sizes = {
+            part: share * added + sum(map(files.total_size, self._paths(snapshot, [part])))
+            for part, share in shares.items()
+        }
+        full = [part for part, size in sizes.items() if size > self.part_bytes]
+        if not full:
+            return []
+        arriving = _with_part(changes, place, snapshot["bounds"]).where(F.col("part").isin(full))
+        places = self._scan(snapshot, full).select(place).union(arriving.select(place)).toDF("at")
+        pieces = math.ceil(2 * sum(sizes[part] for part in full) / self.part_bytes)
+        return places.approxQuantile("at", [n / pieces for n in range(1, pieces)], 0.1 / pieces)
 
     def _snapshot_path(self, version: int) -> str:
         return f"{self.path}/_snapshots/{version:012d}.json"
 
     def _snapshot(self, version: int) -> dict:
         if version == 0:
-            return {"schema": None, "parts": {}, "applied": {}}
+            return dict(schema=None, bounds=[], homes=[None], applied={}, part_bytes=PART_BYTES)
         with files.open_file(self._snapshot_path(version)) as source:
-            return json.loads(source.read())
+            snapshot = json.loads(source.read())
+        if "bounds" not in snapshot:
+            raise ValueError(f"{self.path} has the fixed partitions of skytally 0.1; rebuild it")
+        return snapshot
+
+    def _paths(self, snapshot: dict, parts: Iterable[int]) -> list[str]:
+        return [f"{self.path}/{home}" for part in parts if (home := snapshot["homes"][part])]
 
-    def _scan(self, snapshot: dict, keys: Iterable[str]) -> DataFrame:
-        homes = snapshot["parts"]
-        folders = [f"{self.path}/{homes[key]}/part={key}" for key in keys if key in homes]
+    def _folders(self, version: int) -> set[str]:
+        return {home.partition("/")[0] for home in self._snapshot(version)["homes"] if home}
+
+    def _scan(self, snapshot: dict, parts: Iterable[int]) -> DataFrame:
+        if snapshot["schema"] is None:
+            raise FileNotFoundError(f"nothing has been published at {self.path}")
         schema = StructType.fromJson(snapshot["schema"]).toNullable()
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
+        if folders := self._paths(snapshot, parts):
+            return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.createDataFrame([], schema).limit(0)
 
-    def _clear_own_folders(self, version: int, in_use: set[str]) -> None:
+    def _clear_own_folders(self, version: int) -> None:
         """Keep a long-running stream from filling the disk with versions that it wrote itself."""
+        in_use = self._folders(version)
         for folder, last_use in list(self._last_use.items()):
             if folder in in_use:
                 self._last_use[folder] = version
@@ -114,8 +170,30 @@ class SnapshotTable:
                 del self._last_use[folder]
 
 
+def hashed_place(*keys: str) -> Column:
+    """A place from 0 to 1 for each key. Added to a year, say, it lets a large year be split."""
+    return F.pmod(F.xxhash64(*keys), F.lit(2**32)) / 2**32
+
+
 def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changes, and the stored rows whose keys are not among them. Null is a key value."""
     changed = changes.select(F.struct(*keys).alias("changed_key"))
     kept = stored.join(changed, F.struct(*keys) == F.col("changed_key"), "left_anti")
     return kept.unionByName(changes)
+
+
+def _with_part(rows: DataFrame, place: Column, bounds: list[float]) -> DataFrame:
+    if not bounds:
+        return rows.withColumn("part", F.lit(0))
+    ranges = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_place", outputCol="part")
+    placed = ranges.transform(rows.withColumn("_place", place.cast("double"))).drop("_place")
+    return placed.withColumn("part", F.col("part").cast("int"))
+
+
+def _shares(rows: DataFrame, place: Column, bounds: list[float]) -> dict[int, float]:
+    """The parts that the rows fall in, each with its share of them."""
+    if not bounds:
+        return {0: 1.0}
+    counts = dict(_with_part(rows, place, bounds).groupBy("part").count().collect())
+    total = sum(counts.values())
+    return {part: count / total for part, count in counts.items()}

@@ -1,25 +1,30 @@
-"""Watch a landing folder for ZIP archives. Each needs a new name and must be moved in whole."""
+"""Jobs on the ZIP archives that land in a folder. Move them in whole; names may be used again.
+
+All tables have a ``batch`` folder per batch, and an ``archive`` name is unique within its batch.
+What each archive held is in ``<output>/catalog``, and all damage in ``<output>/quarantine``.
+"""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.layout import TEMPERATURE
-from skytally.operators.means import raw_monthly_temperatures
-from skytally.plans.analysis import archive_rejects
+from skytally.layout import TEMPERATURE, hourly_fields
+from skytally.plans.analysis import archive_rejects, write_analysis
 from skytally.plans.store import STORED_CELLS, typed_observations
-from skytally.sources.archives import catalog_archives, member_lines
-from skytally.sources.blobs import list_files, move_files
-from skytally.sources.station_csv import accepted, screen_lines
+from skytally.sources.archives import catalog_archives, screen_members
+from skytally.sources.blobs import move_files, unchanged_files
+from skytally.sources.station_csv import accepted, means_and_rejects
 from skytally.storage import files
-from skytally.storage.partitions import read_earlier_batches, write_batch
+from skytally.storage.partitions import write_batch, write_batches
+from skytally.storage.progress import Progress
 from skytally.storage.scratch import staged
-from skytally.streaming.feeds import file_feed, start
+from skytally.streaming.deliveries import delivery_name, follow_landing
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# Writes the outputs of a batch, given the catalog of its archives and its number.
+Write = Callable[[DataFrame, int], None]
+Retire = str | Callable[[DataFrame], None]
 
 
 def analyze_arrivals(
@@ -31,85 +36,112 @@ def analyze_arrivals(
 ) -> StreamingQuery:
     """Add each archive's monthly mean temperatures to ``<output>/monthly_means``, exactly once.
 
-    What each archive held is in ``<output>/catalog``, and all damage in ``<output>/quarantine``.
+    The archives stay where they are.
     """
 
-    def write_means(rows: DataFrame, batch_id: int) -> None:
-        means = raw_monthly_temperatures(rows, ["archive"])
-        write_batch(means, f"{output}/monthly_means", batch_id)
+    def write_means(catalog: DataFrame, batch_id: int) -> None:
+        screened = screen_members(catalog, [TEMPERATURE], "archive")
+        means, rejects = means_and_rejects(screened, [TEMPERATURE], ["archive"], ["member"])
+        tables = {
+            "monthly_means": means.withColumnRenamed(TEMPERATURE, "temperature"),
+            "quarantine": archive_rejects(catalog, rejects, "archive"),
+        }
+        write_batches(tables, output, batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _consume(batch, batch_id, landing, output, [TEMPERATURE], write_means)
+        _consume(batch, batch_id, output, write_means)
+
+    return follow_landing(spark, landing, output, handle, True, archives_per_batch, poll_seconds)
+
 
-    return start(_arrivals(spark, landing, archives_per_batch), handle, output, poll_seconds)
+def analyze_and_retire(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    patterns: Sequence[str] = (TEMPERATURE,),
+    archives_per_batch: int | None = None,
+    poll_seconds: float | None = None,
+) -> StreamingQuery:
+    """Write each archive's ``readings``, ``series`` and ``heatmap``, then clear it away.
+
+    Archives move to ``<output>/retired`` or, if unreadable, to ``<output>/quarantined``, so the
+    output must lie on the landing folder's file system. Readings include rows without a time.
+    """
+    fields = hourly_fields(patterns)
+
+    def write(catalog: DataFrame, batch_id: int) -> None:
+        def store(name: str, rows: DataFrame) -> None:
+            write_batch(rows, f"{output}/{name}", batch_id)
+
+        write_analysis(catalog, fields, ["archive"], store, keep_untimed=True)
+
+    handle = _retiring(output, write, f"{output}/retired", f"{output}/quarantined")
+    return follow_landing(spark, landing, output, handle, False, archives_per_batch, poll_seconds)
 
 
 def ingest_and_retire(
     spark: SparkSession,
     landing: str,
     output: str,
-    retired: str | Callable[[DataFrame], None],
+    retired: Retire,
     quarantined: str,
     archives_per_batch: int | None = None,
     poll_seconds: float | None = None,
 ) -> StreamingQuery:
     """Add each archive's rows to ``<output>/observations``, then move it out of the landing folder.
 
-    Readable archives go to the retired folder and the others to the quarantined one. The moves are
-    the last step of their batch, so a restart finishes them, and nothing unconsumed is touched.
+    Readable archives go to the retired folder and the others to the quarantined one, with their
+    batch's number before their name.
 
     To delete readable archives instead of keeping them, pass your own function as ``retired``. It
     gets their ``path`` once their rows are safe, and may get one again after a restart.
     """
-    retire = retired if callable(retired) else partial(_move_to, retired)
 
-    def write_rows(rows: DataFrame, batch_id: int) -> None:
-        typed = typed_observations(rows, "archive", "member")
-        write_batch(typed, f"{output}/observations", batch_id)
+    def write_rows(catalog: DataFrame, batch_id: int) -> None:
+        with staged(screen_members(catalog, STORED_CELLS, "archive")) as screened:
+            tables = {
+                "observations": typed_observations(accepted(screened), "archive", "member"),
+                "quarantine": archive_rejects(catalog, screened, "archive"),
+            }
+            write_batches(tables, output, batch_id)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        consumed = _consume(batch, batch_id, landing, output, STORED_CELLS, write_rows)
-        _move_to(quarantined, consumed.where("NOT readable"))
-        retire(consumed.where("readable").distinct())
+    handle, may_stay = _retiring(output, write_rows, retired, quarantined), callable(retired)
+    return follow_landing(
+        spark, landing, output, handle, may_stay, archives_per_batch, poll_seconds
+    )
 
-    return start(_arrivals(spark, landing, archives_per_batch), handle, output, poll_seconds)
 
+def _retiring(
+    output: str, write: Write, retired: Retire, quarantined: str
+) -> Callable[[DataFrame, int], None]:
+    """Moves are the last step of a batch, so a restart finishes them and loses nothing."""
 
-def _move_to(folder: str, archives: DataFrame) -> None:
-    move_files(archives.withColumn("target", F.concat_ws("/", F.lit(folder), "archive")))
-
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        catalog = _consume(batch, batch_id, output, write)
+        # A file that has changed since it was listed is the next delivery under that name.
+        consumed = unchanged_files(catalog.select(*batch.columns, "readable").distinct())
+        home = F.lit(files.qualified(quarantined))
+        if callable(retired):
+            retired(consumed.where("readable"))
+            consumed = consumed.where("NOT readable")
+        else:
+            home = F.when(F.col("readable"), files.qualified(retired)).otherwise(home)
+        target = F.concat_ws("/", home, delivery_name(F.lit(batch_id)))
+        move_files(consumed.withColumn("target", target))
 
-def _arrivals(spark: SparkSession, landing: str, archives_per_batch: int | None) -> DataFrame:
-    """The names of new archives. Their bytes are read later, by the tasks that unpack them."""
-    feed = file_feed(spark, _FILE_SCHEMA, archives_per_batch).option("pathGlobFilter", "*.zip")
-    return feed.load(landing, "binaryFile").selectExpr("substring_index(path, '/', -1) AS archive")
+    return handle
 
 
-def _consume(
-    batch: DataFrame,
-    batch_id: int,
-    landing: str,
-    output: str,
-    cells: Sequence[str],
-    write: Callable[[DataFrame, int], None],
-) -> DataFrame:
-    """Write a batch's outputs unless they are complete, and return its archives.
+def _consume(batch: DataFrame, batch_id: int, output: str, write: Write) -> DataFrame:
+    """Write a batch's outputs unless they are complete, and return its catalog.
 
     A replayed batch must not be written again: some of its archives may have been moved away.
     """
-    spark = batch.sparkSession
-    receipt = f"{output}/catalog/batch={batch_id}"
-    if not files.exists(f"{receipt}/_CONSUMED"):
-        # An empty file starts a batch like any other, but the file source gives no row for it.
-        empty = list_files(spark, [landing], ".zip").where("size = 0").selectExpr("name AS archive")
-        if not empty.isEmpty():
-            known = read_earlier_batches(spark, f"{output}/catalog", "archive string", batch_id)
-            batch = batch.union(empty.join(known, "archive", "left_anti"))
-        archives = batch.withColumn("path", F.concat_ws("/", F.lit(landing), "archive"))
-        catalog = write_batch(catalog_archives(archives), f"{output}/catalog", batch_id)
-        with staged(screen_lines(member_lines(catalog, "archive"), cells)) as screened:
-            write(accepted(screened), batch_id)
-            rejects = archive_rejects(catalog, screened, "archive")
-            write_batch(rejects, f"{output}/quarantine", batch_id)
-        files.publish_bytes(f"{receipt}/_CONSUMED", b"")
-    return spark.read.schema("archive string, path string, readable boolean").parquet(receipt)
+    progress = Progress(output)
+    if progress.has(batch_id, "written"):
+        return batch.sparkSession.read.parquet(f"{output}/catalog/batch={batch_id}")
+    catalog = catalog_archives(batch, skip_changed=True)
+    catalog = write_batch(catalog, f"{output}/catalog", batch_id)
+    write(catalog, batch_id)
+    progress.mark(batch_id, "written")
+    return catalog

@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.plans.store import STORED_CELLS, typed_observations
 from skytally.sources.station_csv import accepted, rejected, screen_lines
-from skytally.storage.partitions import read_earlier_batches, write_batch
+from skytally.storage.partitions import write_batches
 from skytally.storage.scratch import staged
-from skytally.streaming.feeds import start
+from skytally.storage.snapshots import SnapshotTable
+from skytally.streaming.feeds import STREAM, start
 
 LINE = ["file_id", "line_no"]
 
@@ -19,21 +20,23 @@ def ingest_lines(
     """Add each line once to ``<output>/observations``, or if rejected to ``<output>/quarantine``.
 
     A repeat may come at any later time, and a state store with every line ever seen would not fit.
-    So the outputs are the memory: a batch is checked against their two key columns, and Parquet
-    statistics skip what lies outside the batch's range of file ids.
+    So the keys are kept in a table that is divided by file id, and a batch reads and rewrites only
+    the parts that hold its own files.
     """
-    tables = f"{output}/observations", f"{output}/quarantine"
+    seen, place = SnapshotTable(lines.sparkSession, f"{output}/seen_lines"), F.col("file_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first, last = batch.agg(F.min("file_id"), F.max("file_id")).first()
-        stored, quarantined = (
-            read_earlier_batches(batch.sparkSession, table, "file_id long, line_no long", batch_id)
-            for table in tables
-        )
-        known = stored.union(quarantined).where(F.col("file_id").between(first, last))
-        new = batch.distinct().join(known, LINE, "left_anti")
+        if seen.has_applied(STREAM, batch_id):
+            return
+        new = batch.distinct()
+        if seen.version():
+            new = new.join(seen.read_near(batch, place), LINE, "left_anti")
         with staged(screen_lines(new, STORED_CELLS)) as screened:
-            write_batch(typed_observations(accepted(screened), *LINE), tables[0], batch_id)
-            write_batch(rejected(screened, *LINE), tables[1], batch_id)
+            tables = {
+                "observations": typed_observations(accepted(screened), *LINE),
+                "quarantine": rejected(screened, *LINE),
+            }
+            write_batches(tables, output, batch_id)
+            seen.merge(screened.select(LINE), place, DataFrame.union, STREAM, batch_id)
 
     return start(lines.select(*LINE, "line"), handle, output, poll_seconds)

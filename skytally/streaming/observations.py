@@ -11,31 +11,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.sphere import map_point
-from skytally.functions.times import DAY, HOUR, day_of, month_number, seconds_of, year_of
+from skytally.functions.times import DAY, HOUR, day_of, seconds_of, year_of
 from skytally.layout import LOCATION, TEMPERATURE, WIND_SPEED
 from skytally.operators.heatmaps import with_colors
 from skytally.operators.means import STANDARD_FIELDS, by_day, by_month, means_of
 from skytally.operators.readings import IDENTITY, temperature_rows, timed_rows
 from skytally.storage.partitions import write_batch
-from skytally.storage.snapshots import Combine, SnapshotTable, overlay
+from skytally.storage.snapshots import Combine, SnapshotTable, hashed_place, overlay
 from skytally.streaming.feeds import STREAM, start
 
 INPUT_COLUMNS = (*IDENTITY, TEMPERATURE, WIND_SPEED, "received_at")
-STATION_BUCKETS = 8
 OPEN_HOURS = 72
 
 
-def _station_bucket() -> Column:
-    return F.pmod(F.xxhash64("station"), F.lit(STATION_BUCKETS))
-
-
 def _merge_into(
-    changes: DataFrame, output: str, part: Column, combine: Combine, poll_seconds: float | None
+    changes: DataFrame, output: str, place: Column, combine: Combine, poll_seconds: float | None
 ) -> StreamingQuery:
     table = SnapshotTable(changes.sparkSession, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, part, combine)
+        table.merge(batch, place, combine)
 
     return start(changes, handle, output, poll_seconds)
 
@@ -55,7 +50,8 @@ def track_monthly_means(
     def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return overlay(stored, changes, [*LOCATION, "month"])
 
-    return _merge_into(monthly, output, year_of("month"), upsert, poll_seconds)
+    place = year_of("month") + hashed_place(*LOCATION)
+    return _merge_into(monthly, output, place, upsert, poll_seconds)
 
 
 def track_heatmap(
@@ -98,7 +94,7 @@ def track_latest_conditions(
     def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return overlay(stored, changes, ["station"])
 
-    return _merge_into(current, output, _station_bucket(), upsert, poll_seconds)
+    return _merge_into(current, output, hashed_place("station"), upsert, poll_seconds)
 
 
 def track_closed_days(
@@ -136,7 +132,7 @@ def track_closed_days(
             F.min("temperature").alias("low"),
             F.max("temperature").alias("high"),
         )
-        table.merge(days, month_number("day"), add, STREAM, batch_id)
+        table.merge(days, F.unix_date("day") + hashed_place("station"), add, STREAM, batch_id)
 
     return start(rows, handle, output, poll_seconds)
 
@@ -179,7 +175,7 @@ def track_presence(
             F.min("obs_time").alias("first_seen"), F.max("obs_time").alias("last_seen")
         )
         stretches = periods.select("station", "first_seen", "last_seen")
-        table.merge(stretches, _station_bucket(), join_stretches, STREAM, batch_id)
+        table.merge(stretches, hashed_place("station"), join_stretches, STREAM, batch_id)
 
     signs_of_life = timed_rows(observations).select("station", "obs_time")
     return start(signs_of_life, handle, output, poll_seconds)

@@ -95,11 +95,11 @@ def archive_rows(content: bytes | None) -> list[dict]:
     return [row for rows in usable_members(content).values() for row in rows]
 
 
-def monthly(rows: Iterable[dict]) -> list[tuple]:
-    """lat, lon, month, number of rows and mean temperature."""
+def monthly(rows: Iterable[dict], field: str = TEMPERATURE) -> list[tuple]:
+    """lat, lon, month, number of rows and the field's mean."""
     months = grouped(rows, lambda it: (it["LATITUDE"], it["LONGITUDE"], str(time(it["DATE"]))[:7]))
     return [
-        (*key, len(group), mean(number(row[TEMPERATURE]) for row in group))
+        (*key, len(group), mean(number(row[field]) for row in group))
         for key, group in months.items()
     ]
 

@@ -7,6 +7,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from skytally.sources.tables import SCHEMAS
+from skytally.storage.snapshots import SnapshotTable
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -14,6 +15,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def rows_rewritten(table: SnapshotTable) -> int:
+    """The rows in the folder of the table's latest merge."""
+    return table.read().where(f"_metadata.file_path LIKE '%/{table.version():08d}-%'").count()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_order)
     expected = sorted(expected, key=_order)

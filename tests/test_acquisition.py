@@ -1,16 +1,19 @@
 """Listing, fetching and packing: failures, retries and reruns."""
 
+import struct
 import urllib.error
 import zipfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from skytally.plans import acquisition, yearly_maps
+from skytally.plans import acquisition, daily_loop, sync, yearly_maps
 from skytally.queries import acquisition as queries
 from skytally.sources import archives, listings, servers
 from skytally.sources.tables import read_table
 from skytally.storage import files
+from skytally.streaming.archives import analyze_arrivals
 from tests import by_hand
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import HOST, answer, csv_file, frame, page, report, write_files, zip_file
@@ -155,8 +158,46 @@ def test_a_large_archive_is_read_in_place_and_in_slices(spark, tmp_path, monkeyp
     assert_same_rows(
         catalog.select("readable", "slice"), [(False, None)] + [(True, 0), (True, 1)] * 2
     )
-    lines = archives.member_lines(catalog).where("line != ''").select("line")
-    assert_same_rows(lines, [(line,) for line in text.decode().splitlines()] * 4)
+    cells = archives.member_cells(catalog, []).select("STATION")
+    assert_same_rows(cells, [(str(cell),) for cell in ("STATION", *range(500))] * 4)
+
+
+def damaged_archives() -> dict[str, bytes]:
+    """One archive with each kind of made-up damage."""
+    sound = zip_file(("a.csv", FILE), method=zipfile.ZIP_DEFLATED)
+    directory, end = sound.index(b"PK\1\2"), sound.index(b"PK\5\6")
+
+    def patched(at: int, new: bytes) -> bytes:
+        return sound[:at] + new + sound[at + len(new) :]
+
+    return {
+        "method.zip": patched(directory + 10, struct.pack("<H", zipfile.ZIP_BZIP2)),
+        "entry offset.zip": patched(directory + 42, struct.pack("<I", 2**31)),
+        "directory offset.zip": patched(end + 16, struct.pack("<I", 2**31)),
+        "data.zip": patched(100, b"\0" * 20),
+        "cut.zip": sound[:-30],
+        "tiny.zip": b"PK",
+    }
+
+
+@pytest.mark.parametrize("in_memory_bytes", [0, 1 << 20])
+def test_damage_is_judged_alike_at_every_size(spark, tmp_path, monkeypatch, in_memory_bytes):
+    monkeypatch.setattr(archives, "IN_MEMORY_BYTES", in_memory_bytes)
+    landing = write_files(tmp_path / "in", damaged_archives() | {"a.zip": zip_file(("a.csv", FILE))})
+    analyze_arrivals(spark, landing, f"{tmp_path}/out").awaitTermination()
+    rejects = spark.read.parquet(f"{tmp_path}/out/quarantine").select("archive", "reason")
+    assert_same_rows(rejects, [(name, "unreadable") for name in damaged_archives()])
+    assert spark.read.parquet(f"{tmp_path}/out/monthly_means").count() == 1
+
+
+def test_a_storage_failure_is_not_taken_for_damage(monkeypatch):
+    def lose_connection(*_):
+        raise OSError("made-up failure")
+
+    large = SimpleNamespace(size=lambda: 1 << 30, read_at=lose_connection, close=lambda: None)
+    monkeypatch.setattr(archives, "open_file", lambda path: large)
+    with pytest.raises(archives.StorageFailure):
+        archives._verified_members(archives._fetch("large.zip"), digests=False)
 
 
 def test_a_large_member_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
@@ -165,7 +206,7 @@ def test_a_large_member_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
     text = csv_file(*["the same line"] * 2000)
     write_files(tmp_path, {"a.zip": zip_file(("large.csv", text), ("small.csv", FILE))})
     paths = spark.createDataFrame([(f"{tmp_path}/a.zip",)], "path string")
-    lines = archives.member_lines(archives.catalog_archives(paths)).where("line != ''")
+    lines = archives.member_cells(archives.catalog_archives(paths), [])
     per_task = [row[1] for row in lines.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 2003 and max(per_task) < 1000
 
@@ -188,3 +229,68 @@ def test_web_failures_are_results(monkeypatch, error, status):
 
     monkeypatch.setattr("urllib.request.urlopen", refuse)
     assert servers.get(FOLDER, timeout=1) == (status, None)
+
+
+def test_unpacking_an_archive_leaves_the_others_of_its_year(spark, tmp_path):
+    for archive_id, name in ((1, "a.csv"), (2, "b.csv"), (2, "c.csv")):
+        row = {"archive_id": archive_id, "year": 2023, "content": zip_file((name, FILE))}
+        acquisition.unpack_to_table(frame(spark, [row], "weather_archives"), str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path)).select("archive_id", "member")
+    assert_same_rows(stored, [(1, "a.csv"), (2, "c.csv")])
+
+
+def test_many_requests_go_out_in_waves_and_successes_are_not_retried(spark, monkeypatch):
+    monkeypatch.setattr(servers, "REQUESTS_PER_WAVE", 4)
+    server = ScriptedServer(spark, [answer(f"{FOLDER}{n}", FILE) for n in range(10)])
+    urls = spark.range(10).select(F.concat(F.lit(FOLDER), "id").alias("url"))
+    assert servers.request_all(urls, server).where("outcome = 'ok'").count() == 10
+    assert len(server.requests) == 3 and sum(map(len, server.requests)) == 10
+
+
+def test_syncing_asks_only_for_changes_and_a_failed_refresh_keeps_the_file(spark, tmp_path):
+    first = [answer(FOLDER + name, FILE) for name in ("a.csv", "b.csv", "c.csv")]
+    newer = [answer(FOLDER + "a.csv", csv_file(report("2023-05-01T00:00:00", 70)))]
+    pages = [page(n, FOLDER, ["a.csv", "b.csv", "c.csv"]) for n in (1, 2)]
+    server = ScriptedServer(spark, first, [], newer)
+    sync.sync_files(frame(spark, pages, "listing_pages"), server, str(tmp_path))
+    pages.append(page(3, FOLDER, ["a.csv", "b.csv"], "tomorrow"))
+    held = sync.sync_files(frame(spark, pages, "listing_pages"), server, str(tmp_path))
+    assert server.requests == [["a.csv", "b.csv", "c.csv"], [], ["a.csv", "b.csv"], ["b.csv"]]
+    assert_same_rows(
+        held.select("name", "state", "stamp", "n_requests", "means.month"),
+        [
+            ("a.csv", "held", "tomorrow", 2, ["2023-05"]),
+            ("b.csv", "held", "today", 2, ["2023-01"]),
+            ("c.csv", "removed", None, 1, None),
+        ],
+    )
+    problems = spark.read.parquet(f"{tmp_path}/problems").select("name", "problem")
+    assert rows_of(problems) == [("b.csv", "absent")]
+
+
+@pytest.mark.parametrize("step", ["write_analysis", "move_files"])
+def test_the_daily_loop_finishes_a_stopped_run_before_the_next(spark, tmp_path, monkeypatch, step):
+    def stop(*_):
+        raise RuntimeError("made-up failure")
+
+    def run():
+        daily_loop.fetch_to_map(pages, server, f"{tmp_path}/in", f"{tmp_path}/out", 2023)
+
+    pages = frame(spark, [page(n, FOLDER, [f"{n}.csv"]) for n in (1, 2)], "listing_pages")
+    contents = {n: csv_file(report("2023-01-01T00:00:00", n)) for n in (1, 2)}
+    server = ScriptedServer(spark, [answer(f"{FOLDER}{n}.csv", it) for n, it in contents.items()])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(daily_loop, step, stop)
+        run()
+    [waiting] = tmp_path.glob("in/*/weather.zip")
+    run()
+    run()
+    assert server.requests == [["1.csv"], ["2.csv"]] and not waiting.exists()
+    assert zip_contents(tmp_path / "out/retired") == [{f"{n}.csv": contents[n]} for n in (1, 2)]
+    points = spark.read.parquet(f"{tmp_path}/out/heatmap").select("page_id", "value")
+    assert_same_rows(points, [(1, 1.0), (2, 2.0)])
+
+    waiting.write_bytes(zip_file())
+    pages = frame(spark, [page(3, FOLDER, ["1.csv"])], "listing_pages")
+    with pytest.raises(FileExistsError):
+        run()

@@ -4,7 +4,10 @@ import hashlib
 
 import pytest
 
+from skytally.layout import TEMPERATURE, WIND_SPEED
 from skytally.queries import acquisition, incremental, ingest, jobs, steps, streams
+from skytally.sources.listings import page_files
+from skytally.sources.tables import read_table
 from tests import by_hand
 from tests.compare import assert_same_rows
 
@@ -108,7 +111,7 @@ def test_load_observation_store(spark, tables):
 @pytest.mark.parametrize("as_large_files", [False, True])
 def test_scan_observations(spark, tables, monkeypatch, as_large_files):
     if as_large_files:
-        monkeypatch.setattr("skytally.sources.station_csv.WHOLE_FILE_BYTES", 0)
+        monkeypatch.setattr("skytally.sources.station_csv.SPLIT_BYTES", 1001)
     expected = [
         (file["year"], *row.values())
         for file in by_hand.table(tables, "station_files")
@@ -116,3 +119,77 @@ def test_scan_observations(spark, tables, monkeypatch, as_large_files):
         for row in by_hand.data_rows(file["content"]) or []
     ]
     assert_same_rows(steps.scan_observations(spark, tables), expected)
+
+
+def location_values(rows, field=TEMPERATURE) -> dict:
+    """The number of months and the mean of the monthly means, by location."""
+    places = by_hand.grouped(by_hand.monthly(rows, field), lambda it: it[:2])
+    return {at: (len(months), by_hand.mean(it[4] for it in months)) for at, months in places.items()}
+
+
+def test_analyze_on_arrival(spark, tables):
+    expected = []
+    for archive in by_hand.table(tables, "weather_archives"):
+        entries, timed = by_hand.entries(archive["content"]), by_hand.archive_rows(archive["content"])
+        state = "quarantined" if entries is None else "retired"
+        rows = [row for data in dict(entries or []).values() for row in by_hand.data_rows(data) or []]
+        readings = by_hand.grouped(rows, lambda it: (it["LATITUDE"], it["LONGITUDE"]))
+        if not timed:
+            expected.append((archive["archive_id"], *[None] * 9, state))
+        for field in (TEMPERATURE, WIND_SPEED):
+            points = location_values(timed, field)
+            scale = by_hand.value_range(value for _, value in points.values())
+            for place, (months, value) in points.items():
+                figures = len(readings[place]), months, value, *scale, by_hand.color(value, *scale)[1]
+                expected.append((archive["archive_id"], field, *place, *figures, state))
+    assert_same_rows(streams.analyze_on_arrival(spark, tables), expected)
+
+
+def fetched_files(tables) -> dict:
+    answers = by_hand.table(tables, "station_files")
+    return {it["url"]: it["content"] for it in answers if it["status"] == 200}
+
+
+def stamps_by_page(spark, tables) -> dict:
+    listed = page_files(read_table(spark, tables, "listing_pages")).collect()
+    pages = by_hand.grouped(listed, lambda it: it.page_id)
+    return {page_id: {it.name: it.stamp for it in files} for page_id, files in pages.items()}
+
+
+def test_sync_listed_files(spark, tables):
+    contents, stamps = fetched_files(tables), stamps_by_page(spark, tables)
+    pages = by_hand.table(tables, "listing_pages")
+    good = [it for it in pages if it["status"] == 200 and it["html"] is not None]
+    good.sort(key=lambda it: (it["fetched_at"], it["page_id"]))
+    expected = []
+    for folder, pages in by_hand.grouped(good, lambda it: it["url"]).items():
+        held, requests = {}, {}
+        for page in pages:
+            listed = stamps.get(page["page_id"], {})
+            held = {name: stamp for name, stamp in held.items() if name in listed}
+            for name, stamp in listed.items() - held.items():
+                requests[name] = requests.get(name, 0) + 1
+                if contents.get(folder + name) is not None:
+                    held[name] = stamp
+        for name, count in requests.items():
+            state = "held" if name in held else "failed" if name in listed else "removed"
+            rows = by_hand.timed_rows(contents[folder + name]) if name in held else []
+            means = [month[4] for month in by_hand.monthly(rows or [])]
+            expected.append((folder, name, state, count, len(means), by_hand.mean(means)))
+    assert_same_rows(incremental.sync_listed_files(spark, tables), expected)
+
+
+def test_daily_fetch_to_map(spark, tables):
+    contents, stamps = fetched_files(tables), stamps_by_page(spark, tables)
+    pages = [it for it in by_hand.table(tables, "listing_pages") if it["year"] == 2023]
+    runs = by_hand.grouped(jobs.daily_fetch_to_map(spark, tables).collect(), lambda it: it.page_id)
+    assert runs.keys() == {page["page_id"] for page in pages} & stamps.keys()
+    for page_id, draws in runs.items():
+        assert sorted(it.draw for it in draws) == list(range(10))
+        urls = {it.folder_url + it.name for it in draws}
+        rows = [row for url in urls for row in by_hand.timed_rows(contents.get(url) or b"") or []]
+        points = location_values(rows)
+        scale = by_hand.value_range(value for _, value in points.values())
+        for draw in draws:
+            assert draw.name in stamps[page_id] and draw.n_listed == len(stamps[page_id])
+            assert_same_rows([draw[5:]], [(len(rows), len(points), *scale)])

@@ -8,7 +8,7 @@ from skytally.plans import incremental
 from skytally.sources.archives import catalog_archives
 from skytally.sources.landing import land_archives
 from skytally.storage.snapshots import SnapshotTable
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_rewritten
 from tests.samples import NOON, csv_file, frame, report, zip_file
 
 LATER = NOON + dt.timedelta(1)
@@ -61,3 +61,31 @@ def test_a_delivery_counts_once(spark, table):
             ("2023-02", 0, 1, None, None, "inserted"),
         ],
     )
+
+
+def test_a_days_reports_rewrite_a_sliver_of_a_long_record(spark, tmp_path):
+    def upsert(table, times, batch_id):
+        rows = [report(NOON + dt.timedelta(hours=n // 4), n, station=str(n % 4)) for n in times]
+        incremental.upsert_reports(frame(spark, rows), table, f"{tmp_path}/bad", batch_id)
+
+    upsert(SnapshotTable(spark, f"{tmp_path}/table", part_bytes=5_000), range(6000), 0)
+    table = SnapshotTable(spark, f"{tmp_path}/table")
+    upsert(table, range(5990, 6086), 1)
+    assert table.part_bytes == 5_000
+    assert table.read().count() == 6086 and rows_rewritten(table) < 600
+
+
+def test_one_redelivered_file_reads_and_rewrites_few_others(spark, tmp_path, monkeypatch):
+    def deliver(archive_id, names):
+        content = zip_file(*[(f"{n}.csv", csv_file(report(NOON, archive_id))) for n in names])
+        row = {"archive_id": archive_id, "year": 2023, "landed_at": NOON, "content": content}
+        landed = land_archives(frame(spark, [row], "weather_archives"), f"{tmp_path}/landing")
+        incremental.merge_file_versions(catalog_archives(landed), table)
+
+    table = SnapshotTable(spark, f"{tmp_path}/table", part_bytes=1_000)
+    deliver(1, range(600))
+    scan, read = table._scan, []
+    monkeypatch.setattr(table, "_scan", lambda *parts: read.append(scan(*parts)) or read[-1])
+    deliver(2, [7])
+    assert max(rows.count() for rows in read) < 150 and rows_rewritten(table) < 150
+    assert_same_rows(table.read().groupBy("temperature").count(), [(1.0, 599), (2.0, 1)])

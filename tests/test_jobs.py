@@ -6,9 +6,20 @@ import pytest
 
 from skytally.layout import COLUMNS, HOURLY_FIELDS, TEMPERATURE, WIND_SPEED
 from skytally.plans import analysis, daily, exports, store
+from skytally.queries import maps, steps
+from skytally.sources.result_text import parse_averages
 from skytally.sources.station_csv import scan_observations
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import HEADER_ROW, NOON, csv_file, frame, report, write_files, zip_file
+from tests.samples import (
+    HEADER_ROW,
+    NOON,
+    csv_file,
+    frame,
+    report,
+    write_files,
+    write_tables,
+    zip_file,
+)
 
 DIRTY = csv_file(
     report("2023-03-01T00:00:00", 60, 1),
@@ -40,7 +51,7 @@ def text_lines(folder) -> list[str]:
 @pytest.fixture(params=["whole files", "large files split"])
 def root(request, tmp_path, monkeypatch):
     if request.param == "large files split":
-        monkeypatch.setattr("skytally.sources.station_csv.WHOLE_FILE_BYTES", len(clean(22)))
+        monkeypatch.setattr("skytally.sources.station_csv.SPLIT_BYTES", 97)
     contents = {
         "2022/a.csv": clean(22),
         "2023/a b+%41é.csv": DIRTY,
@@ -151,13 +162,18 @@ def test_analysis_outputs_are_replaced_per_archive_and_only_by_a_complete_run(
         tmp_path / "2", {"a.zip": zip_file(), "c.zip": zip_file(("1.csv", clean(9)))}
     )
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr("skytally.storage.files.publish_bytes", failing)
+        patch.setattr(analysis, "archive_rejects", failing)
         analysis.analyze_archives(spark, second, output)
     assert_same_rows(read("heatmap", "value"), [("a.zip", 35.0), ("b.zip", 7.0)])
     analysis.analyze_archives(spark, second, output, ["drybulb", "windspeed"])
     assert_same_rows(read("heatmap", "value"), [("b.zip", 7.0), ("c.zip", 9.0), ("c.zip", 0.0)])
     assert_same_rows(read("readings", WIND_SPEED), [("b.zip", None), ("c.zip", "0")])
     assert read("quarantine").isEmpty()
+    plain = spark.read.parquet(f"{output}/heatmap").select("archive", "value")
+    assert_same_rows(plain, [("b.zip", 7.0), ("c.zip", 9.0), ("c.zip", 0.0)])
+
+    monkeypatch.setattr(analysis, "catalog_archives", failing)
+    analysis.analyze_archives(spark, second, output, ["drybulb", "windspeed"])
 
 
 def test_daily_runs_isolate_a_bad_day_and_resume_without_repeating(spark, tmp_path):
@@ -189,3 +205,70 @@ def test_a_day_whose_output_failed_once_is_retried(spark, tmp_path, monkeypatch)
     writers = iter([failing, daily.replace_partitions])
     monkeypatch.setattr(daily, "replace_partitions", lambda *arguments: next(writers)(*arguments))
     assert daily.run_days(archives, f"{tmp_path}/out").count() == 1
+
+
+def test_a_day_is_redone_for_a_later_archive_but_not_for_a_missing_one(spark, tmp_path):
+    write_files(tmp_path, {f"{n}.zip": zip_file(("a.csv", clean(n))) for n in (1, 2)})
+    landed = [(n, f"{tmp_path}/{n}.zip", NOON + dt.timedelta(hours=n)) for n in (1, 2)]
+    for some, n_archives in ((landed[:1], 1), (landed, 2), (landed[1:], 2)):
+        archives = spark.createDataFrame(some, "archive int, path string, landed_at timestamp_ntz")
+        ledger = daily.run_days(archives, f"{tmp_path}/out")
+        assert rows_of(ledger.select("n_archives", "hi")) == [(n_archives, n_archives)]
+
+
+def test_a_stop_in_a_backlog_keeps_the_passes_before_it(spark, tmp_path, monkeypatch):
+    def interrupt(*_):
+        raise KeyboardInterrupt
+
+    write_files(tmp_path, {"a.zip": zip_file(("a.csv", clean(1)))})
+    landed = [(n, f"{tmp_path}/a.zip", NOON + dt.timedelta(n)) for n in range(3)]
+    archives = spark.createDataFrame(landed, "archive int, path string, landed_at timestamp_ntz")
+    writers = iter([daily.replace_partitions, interrupt])
+    monkeypatch.setattr(daily, "replace_partitions", lambda *arguments: next(writers)(*arguments))
+    with pytest.raises(KeyboardInterrupt):
+        daily.run_days(archives, f"{tmp_path}/out", days_per_pass=2)
+    assert daily.read_ledger(spark, f"{tmp_path}/out").count() == 2
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_mapping_a_run_replaces_that_run_only(spark, tmp_path, kind):
+    def mapped(run_id, *texts):
+        lines = [{"run_id": run_id, "line_no": n, "line": it} for n, it in enumerate(texts, 1)]
+        table = frame(spark, lines, "averages_lines")
+        table = table.withColumn("run_id", table["run_id"].cast(kind))
+        return sorted(row.value for row in exports.map_averages(table, str(tmp_path)).collect())
+
+    assert mapped(1, "('1', '2', [[3.0, 4.0]])", "junk") == [3, 4]
+    assert mapped(2, "('1', '2', [[5.0, 6.0]])", "junk") == [5, 6]
+    assert mapped(2, "('1', '2', [[7.0]])") == [7]
+    layers = spark.read.parquet(f"{tmp_path}/layers").select("points.value")
+    assert_same_rows(layers.selectExpr("value[0]"), [(3.0,), (4.0,), (7.0,)])
+    assert reasons(spark, tmp_path / "quarantined_lines") == ["malformed"]
+
+
+def test_frames_of_an_earlier_scale_do_not_come_back(spark, tmp_path):
+    rows = [report("2023-01-01T00:00:00", 5), report("2023-02-01T00:00:00", 90)]
+    for some in (rows, rows[:1]):
+        folder = write_tables(tmp_path, observations=some)
+        frames = maps.monthly_heatmap_frames(spark, folder, f"{tmp_path}/frames")
+    assert rows_of(frames.select("month", "hi")) == [("2023-01", 5.0)]
+
+
+def test_a_mean_whose_sum_overflows_costs_no_location(spark, tmp_path):
+    rows = [report("2023-01-01T00:00:00", "1e308")] * 2 + [report("2023-02-01T00:00:00", 5)]
+    root = write_files(tmp_path / "in", {"2023/a.csv": csv_file(*rows)})
+    averages, _ = parse_averages(exports.export_averages(spark, root, str(tmp_path)), strict=True)
+    assert rows_of(averages.select("months")) == [([[1e308], [5.0]],)]
+    with pytest.raises(Exception, match="not an averages line: junk"):
+        parse_averages(spark.createDataFrame([("junk",)], "line string"), strict=True)[0].collect()
+
+
+def test_written_results_quarantine_what_the_text_cannot_hold(spark, tmp_path):
+    folder = write_tables(tmp_path, observations=[report(NOON, 1), report(NOON, 2, at=("4'", 1))])
+    assert steps.write_results(spark, folder, f"{tmp_path}/out").count() == 1
+    assert reasons(spark, tmp_path / "out/quarantine") == ["bad_location"]
+
+
+def test_a_scan_cuts_out_only_the_columns_asked_for(spark, root):
+    rows = scan_observations(spark, str(root), [2022], [TEMPERATURE])
+    assert rows_of(rows) == [(2022, "2022/a.csv", "A", "2023-01-01T00:00:00", "40.5", "-74.0", "22")]

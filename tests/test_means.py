@@ -1,12 +1,13 @@
 """Means, layers and tiles on a few rows whose results are worked out by hand."""
 
 import json
-import zlib
 
 import numpy as np
 import pytest
 
-from skytally.operators import heatmaps, means, requests, tiles
+from skytally.drawing.colors import palette
+from skytally.drawing.png import decode
+from skytally.operators import heatmaps, means, requests
 from skytally.operators.readings import monthly_readings, timed_rows
 from skytally.plans.images import publish_tiles
 from skytally.queries import maps
@@ -80,12 +81,6 @@ def test_requests_that_select_nothing_are_reported(spark):
     assert sorted(row.request_id for row in errors.collect()) == [0, 1, 2, 3]
 
 
-def decode(png: bytes) -> np.ndarray:
-    assert png.startswith(b"\x89PNG\r\n\x1a\n") and png.endswith(b"IEND\xaeB`\x82")
-    data = zlib.decompress(png[png.index(b"IDAT") + 4 :])
-    return np.frombuffer(data, np.uint8).reshape(256, -1)[:, 1:].reshape(256, 256, 4)
-
-
 def test_tiles_blend_overlapping_markers_and_wrap_at_the_date_line(spark, tmp_path):
     points = [(0.0, 0.0, 0), (0.0, 0.0, 254), (180.0, 90.0, 255), (9.0, 9.0, None), (999.0, 0.0, 7)]
     layer = spark.createDataFrame(points, "x double, y double, color_index int").selectExpr(
@@ -93,16 +88,25 @@ def test_tiles_blend_overlapping_markers_and_wrap_at_the_date_line(spark, tmp_pa
     )
     publish_tiles(layer, ["field"], str(tmp_path), zooms=[0])
     assert json.loads((tmp_path / "field=..%2Ff/legend.json").read_text())["title"] == "Map"
-    image = decode((tmp_path / "field=..%2Ff/0/0/0.png").read_bytes())
-    assert list(image[128, 128]) == list(tiles.palette()[127])
-    assert list(image[0, 0]) == list(image[0, 255]) == [0xFD, 0xE7, 0x25, 0xFF]
+    west, east = (decode((tmp_path / f"field=..%2Ff/0/{x}/0.png").read_bytes()) for x in (0, 1))
+    image = np.hstack([west, east])
+    assert list(image[128, 256]) == list(palette()[127])
+    assert list(image[0, 0]) == list(image[0, 511]) == [0xFD, 0xE7, 0x25, 0xFF]
     assert np.count_nonzero(image[..., 3]) == 37 + 22
 
+    [tile] = publish_tiles(layer, ["field"], f"{tmp_path}/web", [0], mercator=True).collect()
+    assert tile.n_pixels == 37 and decode(tile.png)[128, 128, 3] == 255
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/web/undrawn_points").select("x", "reason"),
+        [(180.0, "beyond_mercator"), (9.0, "no_value"), (999.0, "not_mappable")],
+    )
+
 
-def test_every_mappable_point_is_painted(spark, tables):
+def test_every_mappable_point_is_painted_in_its_place(spark, tables):
     drawn = maps.heatmap_tiles(spark, tables).where("zoom = 0").collect()
-    images = {tile.field: decode(tile.png) for tile in drawn}
-    points = maps.heatmap_layer(spark, tables).where("abs(x) < 180 AND abs(y) < 85 AND scaled >= 0")
-    for point in points.collect():
-        south = 0.5 - np.log(np.tan(np.radians(45 + point.y / 2))) / (2 * np.pi)
-        assert images[point.field][int(south * 256), int((point.x + 180) / 360 * 256), 3] == 255
+    images = {(tile.field, tile.tile_x): decode(tile.png) for tile in drawn}
+    points = maps.heatmap_layer(spark, tables).where("abs(x) <= 180 AND abs(y) <= 90")
+    for point in points.where("scaled >= 0").collect():
+        tile, column = divmod(int((point.x + 180) / 360 * 512) % 512, 256)
+        row = min(int((90 - point.y) / 180 * 256), 255)
+        assert images[point.field, tile][row, column, 3] == 255

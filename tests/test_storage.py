@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skytally.storage import files, scratch
 from skytally.storage.snapshots import SnapshotTable, overlay
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_rewritten
 
 
 def upsert(table, rows):
@@ -42,7 +42,7 @@ def test_a_file_is_replaced_where_renaming_never_overwrites(tmp_path, monkeypatc
 
 
 def test_a_failed_merge_leaves_the_earlier_version(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path))
+    table = SnapshotTable(spark, str(tmp_path), part_bytes=100)
     upsert(table, [(0, None, 1), (1, "a", 1)])
     with pytest.raises(Exception, match="made-up"):
         failure = F.raise_error("made-up failure").cast("int")
@@ -50,17 +50,18 @@ def test_a_failed_merge_leaves_the_earlier_version(spark, tmp_path):
     assert_same_rows(table.read(), [(0, None, 1), (1, "a", 1)])
     upsert(table, [(0, None, 2)])
     assert_same_rows(table.read(), [(0, None, 2), (1, "a", 1)])
-    assert len(list(tmp_path.glob("*/part=1"))) == 1
+    assert rows_rewritten(table) == 1
 
 
 def test_a_writer_clears_only_outdated_versions_that_it_wrote_itself(spark, tmp_path):
-    upsert(SnapshotTable(spark, str(tmp_path)), [(0, "a", 1)])
+    upsert(SnapshotTable(spark, str(tmp_path), part_bytes=100), [(0, "a", 1)])
     table = SnapshotTable(spark, str(tmp_path), keep_versions=2)
     upsert(table, [(1, "b", 2)])
     for value in (3, 4, 5):
         upsert(table, [(0, "a", value)])
     assert [int(name[:8]) for name in files.names(str(tmp_path))] == [1, 2, 4, 5]
     assert_same_rows(table.read(4), [(0, "a", 4), (1, "b", 2)])
+    assert table.unused_folders() == [str(path) for path in tmp_path.glob("00000001-*")]
 
 
 def test_staged_rows_live_in_the_shared_folder_until_their_block_ends(spark):
@@ -74,3 +75,17 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_path_without_a_scheme_is_where_spark_would_put_it(spark, tmp_path, monkeypatch):
+    store = fs.LocalFileSystem(), str(tmp_path)
+    monkeypatch.setitem(files._remote_roots, "hdfs://name:8020/", store)
+    spark.conf.set("fs.defaultFS", "hdfs://name:8020")
+    try:
+        assert files.qualified("/tmp/marker") == "hdfs://name:8020/tmp/marker"
+        files.publish_bytes("/tmp/marker", b"shared")
+        with pytest.raises(ValueError, match="absolute path"):
+            files.exists("marker")
+    finally:
+        spark.conf.unset("fs.defaultFS")
+    assert (tmp_path / "tmp/marker").read_bytes() == b"shared"

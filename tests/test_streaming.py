@@ -9,11 +9,12 @@ import pytest
 from skytally.queries import streams
 from skytally.sources.tables import SCHEMAS
 from skytally.storage import files
+from skytally.storage.progress import Progress
 from skytally.storage.snapshots import SnapshotTable
 from skytally.streaming import archives, observations
 from skytally.streaming.feeds import file_feed
 from skytally.streaming.lines import ingest_lines
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_rewritten
 from tests.samples import (
     NOON,
     arrow_table,
@@ -35,6 +36,8 @@ def lose_last_commit(output) -> None:
     last = max(output.glob("_checkpoint/commits/[0-9]*"), key=lambda path: int(path.name))
     last.unlink()
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    for marker in sorted(output.glob("_progress/done/*"))[-1:]:
+        marker.unlink()
 
 
 @pytest.fixture
@@ -131,7 +134,8 @@ def test_archives_are_analysed_once_also_when_they_look_old(spark, tmp_path):
     write_files(tmp_path / "in", {"c.zip": archive(2)})
     os.utime(tmp_path / "in/c.zip", (1, 1))
     polling = archives.analyze_arrivals(spark, landing, f"{tmp_path}/out", poll_seconds=0.1)
-    polling.processAllAvailable()
+    while not Progress(f"{tmp_path}/out").has(1, "done") and len(polling.recentProgress) < 5:
+        polling.awaitTermination(0.2)
     polling.stop()
     means = spark.read.parquet(f"{tmp_path}/out/monthly_means")
     assert_same_rows(means.select("archive", "temperature"), [("a b.zip", 1.0), ("c.zip", 2.0)])
@@ -160,7 +164,7 @@ def test_a_restart_finishes_an_interrupted_cleanup(spark, tmp_path, monkeypatch)
 
     landing, _, retired, quarantined = map(files.names, folders)
     assert (landing, retired, quarantined) == (
-        ["notes.txt"], ["a.zip", "b.zip"], ["c.zip", "d.zip"]
+        ["notes.txt"], ["000000-a.zip", "000000-b.zip"], ["000000-c.zip", "000001-d.zip"]
     )
     stored = spark.read.parquet(f"{tmp_path}/out/observations")
     assert_same_rows(stored.select("archive"), [("a.zip",), ("b.zip",)])
@@ -175,12 +179,50 @@ def test_the_caller_may_delete_archives_once_their_rows_are_safe(spark, tmp_path
     landing = write_files(tmp_path / "in", {"a.zip": archive(1), "b.zip": b"junk"})
     bad = f"{tmp_path}/bad"
     archives.ingest_and_retire(spark, landing, f"{tmp_path}/out", delete, bad).awaitTermination()
-    assert (files.names(landing), files.names(bad)) == ([], ["b.zip"])
+    assert (files.names(landing), files.names(bad)) == ([], ["000000-b.zip"])
 
 
-def test_empty_files_may_be_set_aside_before_their_own_batch(spark, tmp_path):
+def test_empty_files_are_set_aside_like_other_damage(spark, tmp_path):
     write_files(tmp_path / "in", {"a.zip": b"", "b.zip": b""})
     folders = [f"{tmp_path}/{name}" for name in ("in", "out", "retired", "quarantined")]
     archives.ingest_and_retire(spark, *folders, archives_per_batch=1).awaitTermination()
-    assert files.names(folders[3]) == ["a.zip", "b.zip"]
+    assert sorted(name[7:] for name in files.names(folders[3])) == ["a.zip", "b.zip"]
     assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 2
+
+
+def test_a_watched_name_is_analysed_again_when_it_is_replaced(spark, tmp_path):
+    for temperature in (1, 2, None):
+        landing = write_files(tmp_path / "in", {"a.zip": archive(temperature)} if temperature else {})
+        archives.analyze_arrivals(spark, landing, f"{tmp_path}/out").awaitTermination()
+    means = spark.read.parquet(f"{tmp_path}/out/monthly_means")
+    assert_same_rows(means.select("batch", "temperature"), [(0, 1.0), (1, 2.0)])
+
+
+def test_a_delivery_that_lands_during_a_stop_is_not_taken_for_the_last_one(spark, tmp_path):
+    output = tmp_path / "out"
+    for temperature in (1, 1, 2):
+        landing = write_files(tmp_path / "in", {"weather.zip": archive(temperature)})
+        archives.analyze_and_retire(spark, landing, str(output)).awaitTermination()
+        assert files.names(landing) == []
+        lose_last_commit(output)
+    points = spark.read.parquet(f"{output}/heatmap").select("batch", "value")
+    assert_same_rows(points, [(0, 1.0), (1, 1.0), (2, 2.0)])
+    assert [spark.read.parquet(f"{output}/{it}").count() for it in ("readings", "series")] == [3, 3]
+    assert len(files.names(f"{output}/retired")) == 3
+
+
+def test_a_late_report_rewrites_only_stations_like_its_own(deliver, monkeypatch):
+    monkeypatch.setattr("skytally.storage.snapshots.PART_BYTES", 4_000)
+    deliver(observations.track_presence, [report(day(0), station=str(n)) for n in range(2000)])
+    table = deliver(observations.track_presence, [report(day(5), station="7")])
+    assert observations.outages(table.read()).count() == 1
+    assert table.read().count() == 2001 and rows_rewritten(table) < 500
+
+
+def test_late_lines_rewrite_only_the_keys_of_their_own_files(spark, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr("skytally.storage.snapshots.PART_BYTES", 1_000)
+    for ids in (range(2000), [3, 5000]):
+        rows = [{"file_id": n, "line_no": 1, "line": '"cut off'} for n in ids]
+        deliver(ingest_lines, rows, name="csv_lines")
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 2001
+    assert rows_rewritten(SnapshotTable(spark, f"{tmp_path}/out/seen_lines")) < 500
