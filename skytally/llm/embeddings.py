@@ -113,7 +113,8 @@ def _join_in_grid_order(
     blocks = ordered.groupBy("group", "block").agg(F.sort_array(F.collect_list(member)))
     pairs = _close_blocks(ordered, axes.shape[1], epsilon)
     for side in "ab":
-        pairs = pairs.join(blocks.toDF("group", side, f"rows_{side}").hint("merge"), ["group", side])
+        named = blocks.toDF("group", side, f"rows_{side}")
+        pairs = pairs.join(named.hint("merge"), ["group", side])
     return pairs.selectExpr("a = b AS same", "rows_a", "rows_b").mapInArrow(
         partial(_join_block_pairs, min_cosine=min_cosine, epsilon=epsilon),
         "node long, links long, leader long",
@@ -187,7 +188,7 @@ def _join_block_pairs(
 ) -> Iterator[pa.RecordBatch]:
     """Count the links of each pair of blocks, and reduce them to a spanning forest."""
     for batch in batches:
-        for same, rows_a, rows_b in zip(batch["same"].to_pylist(), batch["rows_a"], batch["rows_b"]):
+        for same, rows_a, rows_b in zip(batch["same"].to_pylist(), *batch.columns[1:]):
             left, right = _unpack(rows_a.values), _unpack(rows_b.values)
             shift = 0 if same else len(left.nodes)
             nodes = np.concatenate([left.nodes[:shift], right.nodes])

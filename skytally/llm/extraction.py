@@ -56,7 +56,10 @@ def extract_main_text(
     """
     url, html = column(url_col).cast("string"), utf8(html_col)
     rows = pages.select(
-        column(id_col).alias("id"), url.alias("url"), html.alias("html"), row_key(url, html).alias("key")
+        column(id_col).alias("id"),
+        url.alias("url"),
+        html.alias("html"),
+        row_key(url, html).alias("key"),
     )
     shared = settled(_shared_lines(rows, reach, block_pages))
 
@@ -83,7 +86,9 @@ def _shared_lines(rows: DataFrame, reach: int, block_pages: int) -> DataFrame:
         F.lower(F.regexp_extract("url", _URL, 1)).alias("host"),
         F.regexp_extract("url", _URL, 2).alias("path"),
     ).where("host != ''")
-    outlines = expand_rows(located, _outline, ["html"], "hashes array<int>, sizes array<int>", ["html"])
+    outlines = expand_rows(
+        located, _outline, ["html"], "hashes array<int>, sizes array<int>", ["html"]
+    )
     numbered = number_large_groups(settled(outlines.distinct()), ["host"], ["path", "key"])
 
     def block_of(pos: Column) -> Column:

@@ -27,7 +27,8 @@ ASIDE_WORDS = frozenset(
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
-        | (script|style|title|textarea|noscript|template|iframe|svg)(?=[\s>])(?:[^<>]*/>|.*?(?:</\1\s*>|\Z))
+        | (script|style|title|textarea|noscript|template|iframe|svg)(?=[\s>])
+          (?:[^<>]*/>|.*?(?:</\1\s*>|\Z))
         | (/?)([a-z][^\s/>]*+)((?:[^=>]++|=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|=)*+)(?:>|\Z)
         | [!?/][^>]*+(?:>|\Z))""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,

@@ -27,7 +27,9 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 
     def weigh(sources: DataFrame) -> DataFrame:
         rows = [(name, float(weight)) for name, weight in weights.items()]
-        named = F.broadcast(sources.sparkSession.createDataFrame(rows, "name string, weight double"))
+        named = F.broadcast(
+            sources.sparkSession.createDataFrame(rows, "name string, weight double")
+        )
         joined = sources.join(named, F.col("source").eqNullSafe(F.col("name")), "left")
         return joined.drop("name").fillna(float(default), "weight")
 
@@ -120,7 +122,9 @@ def _thresholds(
     sizes = settled(rows.groupBy("group").agg(F.sum("size").alias("source_size")))
     sources = settled(weigh(sizes.withColumn("source", F.col("group.source"))))
     plans = [
-        F.struct(F.lit(budget).alias("budget"), _target(sources, budget, max_epochs).alias("target"))
+        F.struct(
+            F.lit(budget).alias("budget"), _target(sources, budget, max_epochs).alias("target")
+        )
         for budget in sorted(set(map(float, budgets)))
     ]
     targets = sources.select("group", "source_size", F.inline(F.array(*plans))).withColumn(
@@ -149,7 +153,9 @@ def _find_cuts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     for shift in range(TICKET_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
         bucket = F.shiftright("ticket", shift)
         histogram = rows.groupBy("group", bucket.alias("bucket")).agg(
-            F.sum("size").alias("words"), F.min("ticket").alias("low"), F.max("ticket").alias("high")
+            F.sum("size").alias("words"),
+            F.min("ticket").alias("low"),
+            F.max("ticket").alias("high"),
         )
         siblings = Window.partitionBy("group", "prefix").orderBy("bucket")
         boundary = settled(

@@ -23,7 +23,9 @@ from skytally.sources.blobs import expand_rows
 PRIOR_RELIABILITY = 0.8
 PRIOR_VOTES = 10.0
 
-_CANDIDATE = "kind: int, start: long, end: long, base: boolean, votes: array<byte>, traits: array<int>"
+_CANDIDATE = (
+    "kind: int, start: long, end: long, base: boolean, votes: array<byte>, traits: array<int>"
+)
 
 
 @dataclass(frozen=True)

@@ -143,7 +143,9 @@ def _dilution(labels: np.ndarray, most: float, random: np.random.Generator) -> _
     own = np.arange(len(labels))
     other = random.choice(own[labels == 0], len(own))
     share = most ** -(labels * random.random(len(own)))
-    return _Sparse((len(own), len(own)), np.r_[own, own], np.r_[own, other], np.r_[share, 1 - share])
+    return _Sparse(
+        (len(own), len(own)), np.r_[own, own], np.r_[own, other], np.r_[share, 1 - share]
+    )
 
 
 class _Bags:

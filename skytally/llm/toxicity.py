@@ -32,7 +32,9 @@ def fit(
     """
     texts = docs.select(column(id_col).alias("id"), utf8(text_col).alias("text"))
     texts = texts.withColumns({"key": row_key(F.col("text")), "size": F.length("text")})
-    votes = labels.select(column(id_col).alias("id"), column(label_col).cast("double").alias("vote"))
+    votes = labels.select(
+        column(id_col).alias("id"), column(label_col).cast("double").alias("vote")
+    )
     votes = votes.where("vote IN (0, 1)").groupBy("id").agg(F.avg("vote").alias("vote"))
     labelled = settled(
         texts.join(votes, "id").groupBy("key", "size").agg(F.expr("int(avg(vote) > 0.5) AS label"))
@@ -41,7 +43,8 @@ def fit(
     totals = [counts.get(label, 0) for label in (0, 1)]
 
     turn = F.shiftrightunsigned(F.xxhash64("key"), 1).cast("double") * F.lit(totals)[F.col("label")]
-    drawn = labelled.where(F.col("size") <= max_bytes).orderBy(turn, "key").limit(max_rows).toArrow()
+    fitting = labelled.where(F.col("size") <= max_bytes)
+    drawn = fitting.orderBy(turn, "key").limit(max_rows).toArrow()
     drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= max_bytes).select(["key", "label"])
     chosen = F.broadcast(docs.sparkSession.createDataFrame(drawn))
     sample = texts.join(chosen, "key").select("key", "text", "label").distinct().toArrow()

@@ -25,7 +25,9 @@ READ_BUFFER_BYTES = 1 << 20
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NOT_IN_URIS = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -47,7 +49,9 @@ def write_warc(
     and no rows give no archives. An archive appears whole, and a retried task replaces its own.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    folder = files.as_uri(folder)
+    folder = files.qualified(folder)
+    if files.names(folder):
+        raise FileExistsError(f"{folder} is not empty")
     rows = pages.select(
         column(id_col).cast("long").alias("id"),
         F.coalesce(column(url_col).cast("string"), F.lit("about:blank")).alias("url"),
@@ -71,7 +75,9 @@ def write_warc(
     return settled(records.mapInArrow(write_archive, "path string, size long"))
 
 
-def read_warc(archives: DataFrame, max_record_bytes: int = warc_format.MAX_RECORD_BYTES) -> DataFrame:
+def read_warc(
+    archives: DataFrame, max_record_bytes: int = warc_format.MAX_RECORD_BYTES
+) -> DataFrame:
     """The records and the damaged stretches of the file at each distinct, non-null ``path``.
 
     Rows have ``path``, the byte range ``start`` to ``end``, and either ``headers`` (by lower-case

@@ -63,7 +63,7 @@ def test_lines(page, expected):
 def test_differencing_alone_removes_each_sections_template(spark, as_on_a_cluster):
     sections = ["news", "shop", "sport"]
     pages = [
-        (n, f"https://{'ab'[n % 2]}.example/{sections[n % 3]}/{n}", unmarked_page(n % 6, article(n)))
+        (n, f"//{'ab'[n % 2]}.example/{sections[n % 3]}/{n}", unmarked_page(n % 6, article(n)))
         for n in range(60)
     ]
     result = extract_main_text(frame(spark, pages, PAGES), block_pages=3)
@@ -71,8 +71,12 @@ def test_differencing_alone_removes_each_sections_template(spark, as_on_a_cluste
 
 
 def test_a_copy_of_the_article_is_no_partner(spark):
-    bodies = {"a/1": article(1), "a/1?x": article(1), "a/1?y": [*article(1), "Edit"], "a/2": article(2)}
-    pages = [(0, f"//a.example/{path}", unmarked_page("a", lines)) for path, lines in bodies.items()]
+    bodies = {
+        "a/1": article(1), "a/1?x": article(1), "a/1?y": [*article(1), "Edit"], "a/2": article(2)
+    }
+    pages = [
+        (0, f"//a.example/{path}", unmarked_page("a", lines)) for path, lines in bodies.items()
+    ]
     expected = [("\n".join(lines),) for lines in bodies.values()]
     pages += [(0, f"//twins.example/{n}", "<p>Only this</p>") for n in range(2)]
     result = extract_main_text(frame(spark, pages, PAGES))
@@ -82,8 +86,9 @@ def test_a_copy_of_the_article_is_no_partner(spark):
 def test_markup_spares_shared_prose_and_removes_what_varies(spark):
     def page(n):
         return (
-            f"<nav>menu {n}</nav><div>Stray {n}</div><article><h1>Title {n}</h1><div>Like this!</div>"
-            f"<p>A common sentence.</p><div class='ad'>offer {n}</div><p>{prose(n, 30)}</p>"
+            f"<nav>menu {n}</nav><div>Stray {n}</div><article><h1>Title {n}</h1>"
+            "<div>Like this!</div><p>A common sentence.</p>"
+            f"<div class='ad'>offer {n}</div><p>{prose(n, 30)}</p>"
             f"<section class='comments'><p>reader {n}</p></section></article><footer>{n}</footer>"
         )
 

@@ -51,4 +51,6 @@ def test_odd_rows_mix_alike_however_they_are_divided(spark):
 def test_sources_without_words_or_weight_give_nothing(spark):
     docs = frame(spark, [(0, "", "empty"), (1, "some words", "unwanted"), (2, "one", None)])
     report = mixing.mix_report(docs, mixing.named_weights({"empty": 1, None: 1})).collect()
-    assert {row.doc_id: (row.target, row.taken) for row in report} == {0: (0, 0), 1: (0, 0), 2: (3, 3)}
+    assert {
+        row.doc_id: (row.target, row.taken) for row in report
+    } == {0: (0, 0), 1: (0, 0), 2: (3, 3)}

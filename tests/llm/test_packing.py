@@ -74,14 +74,18 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark, vocabulary, by_wor
 
 
 def test_a_sequence_that_is_a_power_of_two_is_not_padded(spark):
-    pieces = spark.createDataFrame([(4, b"\1\0\0\0" * 4, "x")], "length int, ids binary, offset string")
+    pieces = spark.createDataFrame(
+        [(4, b"\1\0\0\0" * 4, "x")], "length int, ids binary, offset string"
+    )
     [sequence] = packing.assemble(packing.pack(pieces, 16), 16).collect()
     assert (sequence.offsets, sequence.ids) == ([0], b"\1\0\0\0" * 4)
 
 
 def test_the_query_on_the_sample_tables(spark, typical):
     placed = queries.packed_sequences(spark, typical).collect()
-    expected = pieces_by_hand(stored(typical, "documents", "doc_id", "text"), queries.VOCABULARY, 4096)
+    expected = pieces_by_hand(
+        stored(typical, "documents", "doc_id", "text"), queries.VOCABULARY, 4096
+    )
     expected = [(*piece[:3], zlib.crc32(piece[4]), piece[3]) for piece in expected]
     assert_same_rows([piece[:5] for piece in placed], expected)
     lengths = sequence_lengths(placed).values()

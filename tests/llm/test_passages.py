@@ -49,10 +49,16 @@ def test_odd_rows(spark):
 
 def test_the_length_is_exact_and_matches_end_with_their_document(spark):
     shared = prose(7, 200).encode("ascii", "ignore").decode()
-    texts = [f"<{shared[:400]}>", f"[{shared[:400]}]", f"<{shared[401:800]}>", f"[{shared[401:800]}]"]
+    texts = [
+        f"<{shared[:400]}>", f"[{shared[:400]}]", f"<{shared[401:800]}>", f"[{shared[401:800]}]"
+    ]
     texts += [shared[:200], shared[200:400], "y" * 400, "z" * 401]
-    result = remove_repeated_passages(frame(spark, [(n, text, "s") for n, text in enumerate(texts)]))
-    removed = {row.doc_id: [tuple(span) for span in row.spans] for row in result.collect() if row.spans}
+    result = remove_repeated_passages(
+        frame(spark, [(n, text, "s") for n, text in enumerate(texts)])
+    )
+    removed = {
+        row.doc_id: [tuple(span) for span in row.spans] for row in result.collect() if row.spans
+    }
     assert removed == {0: [(1, 401)], 1: [(1, 401)], 7: [(0, 401)]}
 
 
@@ -68,6 +74,8 @@ def test_crowded_anchors_are_cut_again(spark, length, block_bytes):
 def test_the_query_on_the_sample_tables(spark, typical):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in by_hand(stored(typical, "documents", "doc_id", "text"), 400)
+        for doc_id, size, spans, kept in by_hand(
+            stored(typical, "documents", "doc_id", "text"), 400
+        )
     ]
     assert_same_rows(queries.repeated_passages(spark, typical), expected)

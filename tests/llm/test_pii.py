@@ -67,7 +67,9 @@ def test_reliabilities_are_recovered_from_votes_alone():
     random, reliability = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6])
     truth = np.where(random.random((40_000, 1)) < 0.3, 1, -1)
     votes = np.where(random.random((40_000, 4)) < reliability, truth, -truth)
-    votes, counts = np.unique(votes * (random.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    votes, counts = np.unique(
+        votes * (random.random(votes.shape) < 0.7), axis=0, return_counts=True
+    )
     model = pii.estimate_reliabilities(np.zeros(len(votes), int), votes, counts)
     assert model.reliability[0] == pytest.approx(reliability, abs=0.02)
     assert model.prevalence[0] == pytest.approx(0.3, abs=0.02)
@@ -80,9 +82,13 @@ def test_the_classifier_adds_spans_and_spares_harmless_text(spark, as_on_a_clust
     rows = odd_documents() + [(doc_id, text, "s") for doc_id, text in texts.items()]
     result = pii.find_personal_data(frame(spark, rows)).collect()
     assert len(result) == len(rows)
-    found = [(s.kind, texts[row.doc_id][s.start : s.end], s.base) for row in result for s in row.spans]
+    found = [
+        (s.kind, texts[row.doc_id][s.start : s.end], s.base) for row in result for s in row.spans
+    ]
     expected = [(*span, False) for span in PERSONAL.values()]
-    assert_same_rows(found, [*expected, ("ip", "1.2.3.4", True), ("email", "last@example.org", True)])
+    assert_same_rows(
+        found, [*expected, ("ip", "1.2.3.4", True), ("email", "last@example.org", True)]
+    )
 
 
 def test_the_query_on_the_sample_tables(spark, typical):

@@ -56,7 +56,9 @@ def test_the_range_join_loses_no_link(spark, settings):
     for _ in range(60):
         bits = draw.getrandbits(64)
         for _ in range(12):
-            prints.add(bits := bits ^ sum(1 << b for b in draw.sample(range(64), draw.randint(1, 6))))
+            prints.add(
+                bits := bits ^ sum(1 << b for b in draw.sample(range(64), draw.randint(1, 6)))
+            )
     prints = sorted(prints | {draw.getrandbits(14) for _ in range(100)})
     nodes = spark.createDataFrame([((p + 2**63) % 2**64 - 2**63,) for p in prints], "node long")
     found = spanning_links(nodes, settings).collect()

@@ -26,7 +26,9 @@ def model(spark):
     return toxicity.fit(frame(spark, docs + odd_documents()), frame(spark, labels, LABELS))
 
 
-@pytest.mark.parametrize("word", ["blockhead", "BLOCKHED!", "nincompooop", "sc0undrel", "s.coundrel"])
+@pytest.mark.parametrize(
+    "word", ["blockhead", "BLOCKHED!", "nincompooop", "sc0undrel", "s.coundrel"]
+)
 def test_unseen_misspellings_score_as_toxic(model, word):
     clean = prose(-1, 40)
     scores = model.probabilities([clean.encode(), f"{clean} {word}".encode()], 2)
@@ -81,5 +83,7 @@ def test_held_out_labels_do_not_reach_the_model(spark):
 def test_held_out_accuracy_on_the_sample_tables(spark, larger):
     scored = queries.toxicity_scores(spark, larger).where(F.col("held_out")).collect()
     truth = dict(stored(larger, "labels", "doc_id", "toxic"))
-    actual, predicted = np.array([(truth[r.doc_id], r.predicted) for r in scored if r.doc_id in truth]).T
+    actual, predicted = np.array(
+        [(truth[r.doc_id], r.predicted) for r in scored if r.doc_id in truth]
+    ).T
     assert predicted[actual == 1].mean() > 0.9 and predicted[actual == 0].mean() < 0.02
