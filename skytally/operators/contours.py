@@ -11,10 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.cells import clamp
 from skytally.operators.grids import CELLS_PER_DEGREE, SURFACE_COLUMNS, wrap_column
 
-MAX_LEVELS_PER_SQUARE = 100_000
-
 _EAST = "array(0, 1, 1, 0)"
 _NORTH = "array(0, 0, 1, 1)"
 
@@ -30,11 +29,16 @@ _END_SIDE = """
 
 
 def contour_lines(
-    surface: DataFrame, within: Sequence[str] = (), levels: Sequence[float] | float = 5.0
+    surface: DataFrame,
+    within: Sequence[str] = (),
+    levels: Sequence[float] | float = 5.0,
+    max_level: float = 10_000.0,
 ) -> DataFrame:
     """One row per vertex: the keys, ``level``, ``line``, ``closed``, ``pos``, ``x`` and ``y``.
 
     ``levels`` is a list, or a step whose multiples are traced wherever the surface reaches them.
+    They end at ``max_level`` from zero, as one absurd value would ask for endless lines.
+
     A line keeps the higher values on its left and ends where the surface ends. A closed line
     repeats its first vertex. Lines run on across the date line, where ``x`` jumps by 360.
     The segments of one surface and level are chained in one task; the grid bounds their number.
@@ -47,14 +51,14 @@ def contour_lines(
             vertices = vertices.append_column(name, pa.repeat(value, len(vertices)))
         return vertices
 
-    segments = contour_segments(surface, within, levels)
+    segments = contour_segments(surface, within, levels, max_level)
     schema = ", ".join(f"{name} {kind}" for name, kind in segments.select(keys).dtypes)
     vertex = "line long, closed boolean, pos long, x double, y double"
     return segments.groupBy(keys).applyInArrow(chain, f"{schema}, {vertex}")
 
 
 def contour_segments(
-    surface: DataFrame, within: Sequence[str], levels: Sequence[float] | float
+    surface: DataFrame, within: Sequence[str], levels: Sequence[float] | float, max_level: float
 ) -> DataFrame:
     """The directed piece of each level's line in each square of four known cell centres."""
     corners = [F.expr(f"max(IF(corner = {n}, value, NULL))") for n in range(4)]
@@ -77,7 +81,7 @@ def contour_segments(
         .where("n_corners = 4 AND low < high")
     )
     return (
-        squares.withColumn("level", F.explode(_levels_of_square(levels)))
+        squares.withColumn("level", F.explode(_levels_of_square(levels, max_level)))
         .where("low < level AND level <= high")
         .withColumn("start", F.expr("explode(array(0, 1, 2, 3))"))
         .where("corners[start] >= level AND corners[(start + 1) % 4] < level")
@@ -86,15 +90,11 @@ def contour_segments(
     )
 
 
-def _levels_of_square(levels: Sequence[float] | float) -> Column:
-    """With a step, an absurd value would ask for endless lines. That fails, and omits none."""
+def _levels_of_square(levels: Sequence[float] | float, max_level: float) -> Column:
     if isinstance(levels, Sequence):
         return F.lit([float(level) for level in levels])
-    steps = F.sequence(F.floor(F.col("low") / levels), F.floor(F.col("high") / levels))
-    complaint = F.format_string("the surface goes from %s to %s; list the levels", "low", "high")
-    too_steep = F.expr("high - low") > levels * MAX_LEVELS_PER_SQUARE
-    multiples = F.transform(steps, lambda step: step * float(levels))
-    return F.when(too_steep, F.raise_error(complaint)).otherwise(multiples)
+    first, last = (F.floor(clamp(end, -max_level, max_level) / levels) for end in ("low", "high"))
+    return F.transform(F.sequence(first, last), lambda step: step * float(levels))
 
 
 def _crossing(side: str) -> list[str]:
@@ -117,7 +117,7 @@ def _crossing(side: str) -> list[str]:
 
 
 def _chain(segments: pa.Table) -> pa.Table:
-    """Join segments end to start: first the open lines, then the rings, each from its least side."""
+    """Join segments end to start: the open lines, then the rings, each from its least side."""
     segments = segments.sort_by("start_side")
     starts, finishes = (segments[f"{end}_side"].to_numpy() for end in ("start", "finish"))
     own = np.arange(len(starts))
@@ -147,5 +147,6 @@ def _walk_back(before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     least = np.arange(len(before))
     steps = (before != least).astype(np.int64)
     for _ in range(len(before).bit_length()):
-        steps, least, before = steps + steps[before], np.minimum(least, least[before]), before[before]
+        steps, least = steps + steps[before], np.minimum(least, least[before])
+        before = before[before]
     return before, steps, least

@@ -54,9 +54,8 @@ def map_listed_files(
     if finished is not None:
         catalog = catalog.unionByName(finished)
     screened = screen_members(catalog, [TEMPERATURE], "year")
-    file_months, bad_lines = means_and_rejects(
-        screened, [TEMPERATURE], ["year", "member"], n=F.count(TEMPERATURE), total=F.sum(TEMPERATURE)
-    )
+    sums = {"n": F.count(TEMPERATURE), "total": F.sum(TEMPERATURE)}
+    file_months, bad_lines = means_and_rejects(screened, [TEMPERATURE], ["year", "member"], **sums)
     rejects = archive_rejects(catalog, bad_lines, "year").join(plan, ["year", "member"])
     replace_partitions(rejects, f"{output}/quarantine", "year", years)
     monthly = file_months.groupBy("year", *LOCATION, "month").agg(

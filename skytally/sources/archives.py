@@ -59,7 +59,7 @@ _MEMBER = (
 
 
 class StorageFailure(Exception):
-    """The store failed to deliver bytes. The task fails and is retried; the archive is not judged."""
+    """The store failed to deliver bytes. The task is retried, and the archive is not judged."""
 
 
 def catalog_archives(

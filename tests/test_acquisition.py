@@ -183,7 +183,9 @@ def damaged_archives() -> dict[str, bytes]:
 @pytest.mark.parametrize("in_memory_bytes", [0, 1 << 20])
 def test_damage_is_judged_alike_at_every_size(spark, tmp_path, monkeypatch, in_memory_bytes):
     monkeypatch.setattr(archives, "IN_MEMORY_BYTES", in_memory_bytes)
-    landing = write_files(tmp_path / "in", damaged_archives() | {"a.zip": zip_file(("a.csv", FILE))})
+    landing = write_files(
+        tmp_path / "in", damaged_archives() | {"a.zip": zip_file(("a.csv", FILE))}
+    )
     analyze_arrivals(spark, landing, f"{tmp_path}/out").awaitTermination()
     rejects = spark.read.parquet(f"{tmp_path}/out/quarantine").select("archive", "reason")
     assert_same_rows(rejects, [(name, "unreadable") for name in damaged_archives()])

@@ -97,7 +97,9 @@ def test_a_trace_beside_an_amount_is_no_trace_hour(check):
 def test_a_code_counts_once_per_row_and_needs_its_colon(check):
     cells = {"HourlySkyConditions": "BKN:07 20 BKN:07", "HourlyPresentWeatherType": "-FZ:8 |RA |"}
     expected = [("BKN", 1, 0.5), ("FZ", 1, 0.5)]
-    check("coded_field_frequencies", [report(NOON, **cells), report(NOON)], "code n share", expected)
+    check(
+        "coded_field_frequencies", [report(NOON, **cells), report(NOON)], "code n share", expected
+    )
 
 
 def test_each_cell_falls_in_one_class(check):
@@ -197,7 +199,9 @@ def test_sites_chain_through_distance_and_through_stations(check):
 
 
 def test_a_source_on_a_cells_centre_counts_as_a_kilometre_away(check):
-    rows = [report(NOON, value, at=(lat, 0.25)) for lat, value in ((0.25, 0), (1.25, 90), (1.65, 9))]
+    rows = [
+        report(NOON, value, at=(lat, 0.25)) for lat, value in ((0.25, 0), (1.25, 90), (1.65, 9))
+    ]
     expected = [(2, 90 / (KM_PER_DEGREE**2 + 1))]
     check("interpolated_surface", rows, "n_sources value", expected, "cell_x = 0 AND cell_y = 0")
 
@@ -221,7 +225,9 @@ def test_only_months_exactly_a_year_apart_are_compared(check):
 
 def test_tied_extremes_go_by_location_on_both_sides(check):
     rows = [on("2023-01", value, at=(lat, 0)) for lat, value in (("9", 5), ("10", 5), (None, 1))]
-    expected = [("warmest", 1, "10"), ("warmest", 2, "9"), ("coldest", 1, None), ("coldest", 2, "10")]
+    expected = [
+        ("warmest", 1, "10"), ("warmest", 2, "9"), ("coldest", 1, None), ("coldest", 2, "10")
+    ]
     check("extreme_locations", rows, "side place lat", expected, "place < 3")
 
 
@@ -234,7 +240,9 @@ def test_grid_cells_round_down_for_negative_coordinates_too(check):
 def test_a_cell_weighs_by_its_area_and_not_by_its_stations(check):
     rows = [on("2023-01", value, at=(lat, 180)) for lat, value in ((90, 0), (85, 0), (-0.1, 60))]
     polar, tropical = (math.cos(math.radians(latitude)) for latitude in (87.5, 2.5))
-    expected = [("north", 1, 0.0), ("south", 1, 60.0), ("globe", 2, 60 * tropical / (polar + tropical))]
+    expected = [
+        ("north", 1, 0.0), ("south", 1, 60.0), ("globe", 2, 60 * tropical / (polar + tropical))
+    ]
     check("area_weighted_means", rows, "area n_cells temperature", expected)
 
 

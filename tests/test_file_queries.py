@@ -124,15 +124,20 @@ def test_scan_observations(spark, tables, monkeypatch, as_large_files):
 def location_values(rows, field=TEMPERATURE) -> dict:
     """The number of months and the mean of the monthly means, by location."""
     places = by_hand.grouped(by_hand.monthly(rows, field), lambda it: it[:2])
-    return {at: (len(months), by_hand.mean(it[4] for it in months)) for at, months in places.items()}
+    return {
+        at: (len(months), by_hand.mean(it[4] for it in months)) for at, months in places.items()
+    }
 
 
 def test_analyze_on_arrival(spark, tables):
     expected = []
     for archive in by_hand.table(tables, "weather_archives"):
-        entries, timed = by_hand.entries(archive["content"]), by_hand.archive_rows(archive["content"])
+        entries = by_hand.entries(archive["content"])
+        timed = by_hand.archive_rows(archive["content"])
         state = "quarantined" if entries is None else "retired"
-        rows = [row for data in dict(entries or []).values() for row in by_hand.data_rows(data) or []]
+        rows = [
+            row for data in dict(entries or []).values() for row in by_hand.data_rows(data) or []
+        ]
         readings = by_hand.grouped(rows, lambda it: (it["LATITUDE"], it["LONGITUDE"]))
         if not timed:
             expected.append((archive["archive_id"], *[None] * 9, state))
@@ -140,7 +145,8 @@ def test_analyze_on_arrival(spark, tables):
             points = location_values(timed, field)
             scale = by_hand.value_range(value for _, value in points.values())
             for place, (months, value) in points.items():
-                figures = len(readings[place]), months, value, *scale, by_hand.color(value, *scale)[1]
+                _, color = by_hand.color(value, *scale)
+                figures = len(readings[place]), months, value, *scale, color
                 expected.append((archive["archive_id"], field, *place, *figures, state))
     assert_same_rows(streams.analyze_on_arrival(spark, tables), expected)
 

@@ -271,4 +271,6 @@ def test_written_results_quarantine_what_the_text_cannot_hold(spark, tmp_path):
 
 def test_a_scan_cuts_out_only_the_columns_asked_for(spark, root):
     rows = scan_observations(spark, str(root), [2022], [TEMPERATURE])
-    assert rows_of(rows) == [(2022, "2022/a.csv", "A", "2023-01-01T00:00:00", "40.5", "-74.0", "22")]
+    assert rows_of(rows) == [
+        (2022, "2022/a.csv", "A", "2023-01-01T00:00:00", "40.5", "-74.0", "22")
+    ]

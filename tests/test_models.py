@@ -275,7 +275,8 @@ def test_shifts_planted_at_random_are_found_in_dense_and_in_sparse_networks(spar
             if member == network % 4:
                 planted[station, MONTHS[start]] = size
             for n, month in enumerate(MONTHS):
-                value = weather[n] + size * (member == network % 4 and n >= start) + rng.gauss(0, 0.3)
+                shift = size * (member == network % 4 and n >= start)
+                value = weather[n] + shift + rng.gauss(0, 0.3)
                 rows.append(report(f"{month}-15T00:00:00", value, at=place, station=station))
     found = breakpoints.homogenize(timed_rows(frame(spark, rows))).toPandas()
     assert found["tested"].all() and set(found["tile_degrees"]) == {2.5, 10}

@@ -192,7 +192,9 @@ def test_empty_files_are_set_aside_like_other_damage(spark, tmp_path):
 
 def test_a_watched_name_is_analysed_again_when_it_is_replaced(spark, tmp_path):
     for temperature in (1, 2, None):
-        landing = write_files(tmp_path / "in", {"a.zip": archive(temperature)} if temperature else {})
+        landing = write_files(
+            tmp_path / "in", {"a.zip": archive(temperature)} if temperature else {}
+        )
         archives.analyze_arrivals(spark, landing, f"{tmp_path}/out").awaitTermination()
     means = spark.read.parquet(f"{tmp_path}/out/monthly_means")
     assert_same_rows(means.select("batch", "temperature"), [(0, 1.0), (1, 2.0)])
