@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.operators.components import connected_components
-from skytally.operators.groups import shuffle_width, with_group_totals
+from skytally.operators.groups import find_hot_keys, shuffle_width, with_group_totals
 from skytally.storage.scratch import scratch_table
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -46,11 +46,15 @@ def settled(rows: DataFrame) -> DataFrame:
 def salted_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Join on a key that any share of the rows may have. The rows are read twice.
+    """Join on a key that any share of the rows may have. The rows are read several times.
 
-    ``spread_by`` salts the rows, and a lookup row is copied only to the salts that ask for it.
+    ``spread_by`` salts the rows of hot keys, whose lookup rows go to the salts that ask for them.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows))))
+    hot = find_hot_keys(rows, [key])
+    if hot is None:
+        return rows.join(lookup, key, how)
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows)))
+    salted = rows.withColumn("_salt", F.when(hot, salt).otherwise(0))
     answers = salted.select(key, "_salt").distinct().join(lookup, key)
     return salted.join(answers, [key, "_salt"], how).drop("_salt")
 
