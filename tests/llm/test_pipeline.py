@@ -26,7 +26,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert ids["toxicity"] - ids["exact_dedup"] == Counter([101, 1, None, 4, 4])
     assert ids["exact_dedup"] - ids["simhash_near_dedup"] == Counter([501, 3, 6, 8])
     assert ids["mixing"].keys() <= ids["simhash_near_dedup"].keys()
-    assert max(ids["mixing"].values()) == 3
+    copies = [count / ids["simhash_near_dedup"][n] for n, count in ids["mixing"].items()]
+    assert max(copies) == 3
     assert ids["packing"] == ids["mixing"]
 
 
