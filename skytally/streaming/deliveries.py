@@ -41,7 +41,7 @@ def follow_landing(
     next trigger, so its ``processAllAvailable`` would never return.
     """
     table, progress = f"{output}/deliveries", Progress(output)
-    next_id = max(progress.finished("done"), default=-1) + 1
+    next_id, resuming = max(progress.finished("done"), default=-1) + 1, True
 
     def work_off() -> None:
         nonlocal next_id
@@ -52,7 +52,7 @@ def follow_landing(
                 progress.mark(batch_id, "done")
                 next_id = batch_id + 1
 
-    def take_in() -> None:
+    def take_in() -> bool:
         new = list_files(spark, [landing], ".zip").withColumnRenamed("name", "archive")
         if inputs_stay and next_id:
             new = checkpointed(new.join(read_deliveries(spark, output), _IDENTITY, "left_anti"))
@@ -60,11 +60,15 @@ def follow_landing(
             batches = math.ceil(count / (archives_per_batch or count))
             numbered = new.withColumn("batch", F.pmod(F.xxhash64("archive"), batches) + next_id)
             numbered.write.parquet(table, "append", partitionBy="batch")
+        return count > 0
 
     def poll(*_) -> None:
-        work_off()
-        take_in()
-        work_off()
+        nonlocal resuming
+        if resuming:
+            work_off()
+            resuming = False
+        if take_in():
+            work_off()
 
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return start(ticks, poll, output, poll_seconds)

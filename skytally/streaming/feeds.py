@@ -28,9 +28,15 @@ def start(
     return writer.option("checkpointLocation", f"{output}/_checkpoint").start()
 
 
-def file_feed(spark: SparkSession, schema: StructType | str, limit: int | None) -> DataStreamReader:
-    """A reader of at most ``limit`` files a batch. It also takes files with an old change time."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+def file_feed(
+    spark: SparkSession, schema: StructType | str, limit: int | None, max_age: str = "7d"
+) -> DataStreamReader:
+    """A reader of at most ``limit`` files a batch.
+
+    Spark remembers the paths within ``max_age`` of the newest file. It takes all files that are
+    there at the first start, but passes over one that turns up later and looks older than that.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", max_age)
     return reader.option("maxFilesPerTrigger", limit) if limit else reader
 
 
