@@ -61,12 +61,12 @@ def extract_main_text(
         html.alias("html"),
         row_key(url, html).alias("key"),
     )
-    shared = settled(_shared_lines(rows, reach, block_pages))
+    shared = settled(_shared_lines(rows, reach, block_pages).where(F.size("shared") > 0))
 
     # Parsing again is cheaper than storing all lines, and only unmarked text has to be shuffled.
     lines = expand_rows(rows, _candidate_lines, ["html"], "lines string, spared binary", ["html"])
     extracted = expand_rows(
-        lines.join(shared, "key", "left"),
+        lines.join(shared.hint("merge"), "key", "left"),
         _delete_lines,
         ["lines", "spared", "shared"],
         "text string, n_shared long",
