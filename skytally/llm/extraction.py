@@ -142,7 +142,7 @@ def _read(html: bytes) -> list[Line]:
 
 def _candidate_lines(html: bytes) -> Iterator[tuple]:
     lines = _read(html)
-    spared = bytes(line.in_article and line.prose and not line.marked for line in lines)
+    spared = bytes(it.in_article and it.prose and not (it.marked or it.link) for it in lines)
     yield "\n".join("" if line.marked else line.text for line in lines), spared
 
 

@@ -128,8 +128,10 @@ class _Reader:
 
 def _enter(outer: _Place, element: str, attributes: str) -> _Place:
     words = _naming_words(attributes) if attributes and element not in ("html", "body") else set()
-    is_article = element in ("article", "main")
-    is_headline = element == "header" and outer.in_article
+    if element == "main":
+        return _Place(element, in_article=True)
+    is_article = element == "article"
+    is_headline = outer.in_article and "header" in (element, *words)
     frame = not is_headline and (element in FRAME_ELEMENTS or not FRAME_WORDS.isdisjoint(words))
     return _Place(
         element,

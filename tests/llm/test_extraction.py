@@ -52,6 +52,7 @@ def test_the_alignment_is_a_longest_common_subsequence(a, b):
         ("<p>one <span class='ad'>buy</span> two<button>go</button></p>", ["one two"]),
         ("<form><article><header><h1>h</h1></header><form>f</form>t</article></form>", ["h", "t"]),
         ("<div class='has-sidebar'>kept<div id=comments><article>gone</article></div>", ["kept"]),
+        ("<div class=sidebar-layout><main><div class=post-header>h</div>t</main>s", ["h", "t"]),
         ("<div>" * 50_000 + "deep" + "</b>" * 50_000 + "<a " * 50_000, ["deep"]),
     ],
     ids=lambda value: str(value)[:20],
