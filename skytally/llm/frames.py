@@ -51,10 +51,8 @@ def salted_lookup(
     ``spread_by`` salts the rows of hot keys, whose lookup rows go to the salts that ask for them.
     """
     hot = find_hot_keys(rows, [key])
-    if hot is None:
-        return rows.join(lookup, key, how)
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows)))
-    salted = rows.withColumn("_salt", F.when(hot, salt).otherwise(0))
+    salts = F.lit(1) if hot is None else F.when(hot, shuffle_width(rows)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     answers = salted.select(key, "_salt").distinct().join(lookup, key)
     return salted.join(answers, [key, "_salt"], how).drop("_salt")
 

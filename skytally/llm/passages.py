@@ -20,7 +20,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm import bwt
@@ -100,11 +100,19 @@ def _repeated_windows(texts: DataFrame, length: int, choices: int, block_bytes:
     rest = distinct.where(crowded).selectExpr("digest AS key", "text", "copies")
     if not rest.isEmpty():
         finer = _repeated_windows(rest, length, max(1, choices // NARROWING), block_bytes)
-        runs = runs.unionByName(finer.withColumnRenamed("key", "digest"))
+        runs = runs.unionByName(_joined_runs(finer).withColumnRenamed("key", "digest"))
     placed = salted_lookup(shared, settled(runs), "digest", "key", "inner")
     return placed.selectExpr("key", "start + first AS first", "start + last AS last")
 
 
+def _joined_runs(runs: DataFrame) -> DataFrame:
+    """Join the runs of a piece that were found in its parts, before its copies multiply them."""
+    in_order = Window.partitionBy("key").orderBy("first")
+    apart = runs.withColumn("apart", F.col("first") > F.lag("last").over(in_order) + 1)
+    joined = apart.withColumn("run", F.count_if("apart").over(in_order)).groupBy("key", "run")
+    return joined.agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
+
+
 def _distinct_pieces(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     """Each distinct piece with its ``text``, its ``copies`` and the bytes under its anchor."""
     distinct = pieces.groupBy("anchor", "digest", "size").agg(
