@@ -116,7 +116,9 @@ def number_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[st
         (rows_before - F.col("first")).alias("_offset"),
         F.sum("n").over(group).alias("group_size"),
     )
-    return numbered.join(broadcast_if_small(offsets), "_piece").select(
+    # Without keys there is one piece per task, which needs no measuring.
+    offsets = broadcast_if_small(offsets) if keys else F.broadcast(offsets)
+    return numbered.join(offsets, "_piece").select(
         *rows.columns, (F.col("_id") + F.col("_offset")).alias("pos"), "group_size"
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skytally.operators.groups import broadcast_if_small
 from skytally.sources.blobs import expand_rows
 from skytally.storage.partitions import read_back, write_batch
-from skytally.storage.scratch import scratch_table
+from skytally.storage.scratch import checkpointed, scratch_table
 
 REQUESTS_PER_WAVE = 8_192
 
@@ -82,6 +82,7 @@ def request_all(
     }
     pending, settled = requests.distinct(), []
     for attempt in range(retries + 1):
+        pending = checkpointed(pending)
         waves = math.ceil(pending.count() / REQUESTS_PER_WAVE)
         if attempt and not waves:
             return reduce(DataFrame.union, settled)
