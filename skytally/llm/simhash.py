@@ -9,11 +9,13 @@ bands. Two vectors within range thus share a cell in at least one grid. Cell mat
 their Manhattan distance and then verified bit by bit.
 
 Short segments keep the cells selective. With 32 segments in 6 bands, three in a million random
-pairs meet in one of the 20 grids; with 16 segments it is one in a thousand.
+pairs meet in one of the 20 grids; with 16 segments it is one in a thousand. From some billions of
+fingerprints on, even those chance meetings outweigh the shuffle, and more, finer grids are used.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations, repeat
 
 import numpy as np
@@ -27,6 +29,9 @@ from skytally.llm.words import each_value, portions
 from skytally.operators.components import unite
 from skytally.operators.groups import spread, with_group_totals
 
+# Placing a fingerprint in a grid is taken to cost as much as comparing it with this many others.
+PLACING_COST = 500
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -45,6 +50,19 @@ class SimHash:
         if self.max_distance + self.grid_bands > 64 // self.segment_bits:
             raise ValueError("there are too few segments for this distance and number of bands")
 
+    def scaled_to(self, fingerprints: int) -> "SimHash":
+        """These settings with as many more bands as make the join cheapest for random bits."""
+        segments = 64 // self.segment_bits
+        same_count = math.comb(2 * self.segment_bits, self.segment_bits) / 4**self.segment_bits
+
+        def cost(grid_bands: int) -> float:
+            bands = self.max_distance + grid_bands
+            mates = fingerprints * same_count ** (segments * grid_bands / bands)
+            return math.comb(bands, grid_bands) * (PLACING_COST + mates)
+
+        choices = range(self.grid_bands, segments - self.max_distance + 1)
+        return replace(self, grid_bands=min(choices, key=cost))
+
 
 def near_duplicates(
     docs: DataFrame, settings: SimHash = SimHash(), id_col: str = "doc_id", text_col: str = "text"
@@ -121,7 +139,8 @@ def spanning_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> Da
     A crowded cell is hashed into blocks, and every two of its blocks meet in some task.
     """
     points = settled(fingerprints.withColumn("counts", _segment_counts(settings.segment_bits)))
-    cells = [f"xxhash64({grid}, counts & {mask}L)" for grid, mask in enumerate(_grids(settings))]
+    grids = _grids(settings.scaled_to(points.count()))
+    cells = [f"xxhash64({grid}, counts & {mask}L)" for grid, mask in enumerate(grids)]
     placed = points.withColumn("cell", F.expr(f"explode(array({', '.join(cells)}))"))
     shared = with_group_totals(placed, ["cell"], ["node"], crowd=(F.count("*"), F.sum))
     meetings = (

@@ -49,7 +49,12 @@ def test_the_query_on_the_sample_tables(spark, typical):
 
 @pytest.mark.parametrize(
     "settings",
-    [SimHash(block_rows=8), SimHash(segment_bits=8, grid_bands=1), SimHash(max_distance=5)],
+    [
+        SimHash(block_rows=8),
+        SimHash(segment_bits=8, grid_bands=1),
+        SimHash(max_distance=5),
+        SimHash().scaled_to(10**11),
+    ],
 )
 def test_the_range_join_loses_no_link(spark, settings):
     draw, prints = random.Random(1), {0, 2**64 - 1}
@@ -67,6 +72,11 @@ def test_the_range_join_loses_no_link(spark, settings):
     assert least_reachable(prints, links) == least_reachable(prints, expected)
 
 
+def test_only_very_large_corpora_get_finer_grids():
+    sizes = [0, 10**6, 10**9, 10**10, 10**11]
+    assert [SimHash().scaled_to(size).grid_bands for size in sizes] == [3, 3, 3, 4, 5]
+
+
 def test_the_filter_keeps_one_row_of_each_group(spark):
     rows = [(1, "same words here", "a")] * 2 + [(None, "SAME words\nhere", "a"), (None, "b", None)]
     docs = frame(spark, rows + [(3, None, "a"), (2, " ", "b")])
