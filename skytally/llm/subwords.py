@@ -89,6 +89,7 @@ def train(
     subwords: Subwords = Subwords(),
     trained_rows: int = 5_000,
     steps: int = 200,
+    focus: float = 6.0,
     max_dilution: float = 4.0,
     seed: int = 0,
 ) -> Classifier:
@@ -96,7 +97,8 @@ def train(
 
     One telling word is a thousandth of a long text's mean, so plain descent would sooner learn
     each text's rare words by heart. Therefore only the buckets that differ most between the
-    classes are trained, each at a pace that grows with that difference. And as harmless text
+    classes are trained, each at a pace that grows with that difference to the power ``focus``.
+    More focus means fewer false alarms, but rare words are learnt more slowly. And as harmless text
     around it doesn't redeem a text of class 1, those are randomly diluted with texts of class 0.
     """
     random = np.random.default_rng(seed)
@@ -109,7 +111,7 @@ def train(
     embeddings = np.zeros((len(buckets), subwords.dimensions))
     weights = random.normal(0, 0.3, (subwords.dimensions, 2))
     bias = np.log(np.bincount(labels, importance[:, 0], 2) + [1e-6, 1e-9])
-    pace = 0.01 * bags.typical_size * (contrast[buckets, None] / contrast.max()) ** 4
+    pace = 0.01 * bags.typical_size * (contrast[buckets, None] / contrast.max()) ** focus
     optimisers = _Adam(embeddings, pace), _Adam(weights, 0.01), _Adam(bias, 0.05)
     for _ in range(steps if len(buckets) else 0):
         diluted = _dilution(labels, max_dilution, random)

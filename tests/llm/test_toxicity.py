@@ -35,6 +35,16 @@ def test_unseen_misspellings_score_as_toxic(model, word):
     assert scores[0] < 0.1 and scores[1] > 0.5
 
 
+def test_a_rare_insult_is_learnt_beside_common_ones():
+    docs, labels = labelled(2000)
+    texts = [text for _, text, _ in docs] + [f"{prose(-n, 60)} lickspittle" for n in range(3, 33)]
+    classes = np.array([toxic for _, toxic in labels] + [1] * 30)
+    model = subwords.train([text.encode() for text in texts], classes, np.ones(len(texts)))
+    clean = prose(5000, 60)
+    scores = model.probabilities([clean.encode(), f"{clean} lickspittle".encode()], 2)
+    assert scores[0] < 0.1 and scores[1] > 0.5
+
+
 def test_scores_are_the_softmax_of_the_mean_embedding(model):
     text = f"{prose(-2, 500)} scoundrel"
     buckets = np.concatenate([found for _, found in model.subwords.of(pa.array(text.split()))])
