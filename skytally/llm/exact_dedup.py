@@ -4,7 +4,9 @@
 2. These local groups meet by digest and salt, and equal ones elect a salt winner.
 3. The salt winners of a digest, at most one per salt and text, elect the row that stays.
 
-Every step compares whole texts. The digest only routes them, so a collision merges nothing.
+Every step compares whole texts. The digest only routes them, so a collision merges nothing. A
+digest gets salts by its share of all copies: a text that is a third of them is spread over a third
+of the tasks however many there are, while a pair of copies needs only one salt.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,23 +16,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.frames import column, keep_rows, row_key, settled, utf8
+from skytally.operators.groups import shuffle_width
 
 
 def exact_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    salts: int = 64,
+    salts: int | None = None,
     digest: Callable[[Column], Column] = F.xxhash64,
 ) -> DataFrame:
     """For every row its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal if their bytes are, and null equals empty. The row with the largest id stays,
     null being the least. If that id is repeated, exactly one of its rows is ``kept``. Other
-    columns are ignored, and no rows give no rows.
+    columns are ignored, and no rows give no rows. ``salts``, which the digests share, affects only
+    the speed and is by default the number of shuffle partitions.
     """
     rows = docs.select(column(id_col).cast("long").alias("id"), utf8(text_col).alias("text"))
-    groups = settled(_merge_within_salts(rows, salts, digest))
+    groups = settled(_merge_within_salts(rows, salts or shuffle_width(rows), digest))
 
     same_text = Window.partitionBy("digest", "text")
     verdicts = groups.where("best = salt_winner").select(
@@ -70,6 +74,13 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch({"text": distinct, "ids": part["id_list"]})
 
 
+def _deal_salts(digests: DataFrame, salts: int) -> DataFrame:
+    """Each ``digest`` that occurs more than once, with its share of the ``salts``, rounded up."""
+    repeated = settled(digests.groupBy("digest").count().where("count > 1"))
+    copies = repeated.agg(F.sum("count")).first()[0] or 1
+    return repeated.select("digest", F.ceil(F.col("count") * salts / copies).alias("salts"))
+
+
 def _merge_within_salts(
     rows: DataFrame, salts: int, digest: Callable[[Column], Column]
 ) -> DataFrame:
@@ -81,11 +92,14 @@ def _merge_within_salts(
         "text",
         F.sort_array("ids", asc=False).alias("ids"),
         digest(F.col("text")).alias("digest"),
-        (F.spark_partition_id() % salts).alias("salt"),
+        F.spark_partition_id().alias("task"),
         F.unhex(F.sha2("text", 256)).alias("sha256"),
     )
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    repeated = rows.groupBy(digest(F.col("text")).alias("digest")).count().where("count > 1")
+    repeated = _deal_salts(rows.select(digest(F.col("text")).alias("digest")), salts)
+    # The shares add up to ``salts``, so fewer digests than that get more than one.
+    local = local.join(F.broadcast(repeated.where("salts > 1")), "digest", "left")
+    local = local.withColumn("salt", F.expr("task % coalesce(salts, 1)"))
+    every_salt = F.expr("explode(sequence(0L, salts - 1))")
     contested = repeated.select("digest", every_salt.alias("salt"), F.lit(True).alias("contested"))
     best = F.struct(F.col("ids")[0].alias("id"), F.monotonically_increasing_id().alias("group"))
     salted = local.join(contested.hint("merge"), ["digest", "salt"], "left").withColumns(

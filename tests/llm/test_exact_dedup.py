@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from skytally.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from skytally.llm.exact_dedup import _deal_salts, drop_exact_duplicates, exact_duplicates
 from tests.compare import assert_same_rows
 from tests.llm.corpora import frame, odd_documents
 
@@ -29,12 +29,20 @@ def test_odd_rows_and_a_hot_text(spark, as_on_a_cluster):
     assert_same_rows(exact_duplicates(frame(spark, rows), salts=3), by_hand(rows))
 
 
-@pytest.mark.parametrize("salts", [1, 5])
+@pytest.mark.parametrize("salts", [1, 5, 1000])
 def test_colliding_digests_merge_nothing(spark, as_on_a_cluster, salts):
     result = exact_duplicates(frame(spark, crowd()), salts=salts, digest=F.length)
     assert_same_rows(result, by_hand(crowd()))
 
 
+@pytest.mark.parametrize(("salts", "hot_salts"), [(8, 4), (200, 100)])
+def test_a_hot_digest_is_spread_wider_with_more_tasks(spark, salts, hot_salts):
+    pairs = range(1, 151)
+    digests = [(digest,) for digest in [*[0] * 300, *pairs, *pairs, *range(1000, 1300)]]
+    dealt = _deal_salts(spark.createDataFrame(digests, "digest long"), salts)
+    assert_same_rows(dealt, [(0, hot_salts), *[(digest, 1) for digest in pairs]])
+
+
 def test_the_filter_keeps_one_whole_row_of_each_text(spark):
     docs = frame(spark, odd_documents())
     kept = drop_exact_duplicates(docs)
