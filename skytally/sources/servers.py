@@ -7,21 +7,22 @@ import string
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.groups import broadcast_if_small
+from skytally.operators.groups import broadcast_if_small, number_large_groups
 from skytally.sources.blobs import expand_rows
-from skytally.storage.partitions import read_back, write_batch
+from skytally.storage.partitions import partition_labels, read_back, write_batch
 from skytally.storage.scratch import checkpointed, scratch_table
 
 REQUESTS_PER_WAVE = 8_192
 
 # Takes requests with a ``url`` and adds ``status`` and ``content`` to those whose address it knows.
-# The status is null if no answer came in time.
+# The status is null if no answer came in time. A server may name its own ``requests_per_wave``.
 Server = Callable[[DataFrame], DataFrame]
 
 
@@ -30,10 +31,19 @@ def is_fetched() -> Column:
     return F.expr("status <=> 200 AND content IS NOT NULL")
 
 
+@dataclass(frozen=True)
+class _Replay:
+    recorded: DataFrame
+    # Every wave would scan the whole table again, and the join is spread over the cluster anyway.
+    requests_per_wave: float = math.inf
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        return self.recorded.join(broadcast_if_small(requests), "url")
+
+
 def table_server(answers: DataFrame) -> Server:
     """A server that replays a table with one recorded answer per url."""
-    recorded = answers.select("url", "status", "content")
-    return lambda requests: recorded.join(broadcast_if_small(requests), "url")
+    return _Replay(answers.select("url", "status", "content"))
 
 
 def web_server(connections: int = 16, timeout: float = 60.0) -> Server:
@@ -80,21 +90,34 @@ def request_all(
         "outcome": F.when(is_fetched(), "ok").otherwise("failed"),
         "content": F.when(is_fetched(), F.col("content")),
     }
+    per_wave = getattr(server, "requests_per_wave", REQUESTS_PER_WAVE)
     pending, settled = requests.distinct(), []
     for attempt in range(retries + 1):
         pending = checkpointed(pending)
-        waves = math.ceil(pending.count() / REQUESTS_PER_WAVE)
-        if attempt and not waves:
+        count = pending.count()
+        if attempt and not count:
             return reduce(DataFrame.union, settled)
         table = scratch_table(requests.sparkSession, "answers")
-        for wave in range(max(waves, 1)):
-            some = pending.where(F.pmod(F.xxhash64("url"), max(waves, 1)) == wave)
+        waves = [pending] if count <= per_wave else _in_waves(pending, per_wave)
+        for wave, some in enumerate(waves):
             answers = write_batch(keep(server(some).withColumns(checked)), table, wave)
         answers = read_back(answers, table)
         settled.append(answers.where("outcome = 'ok'"))
         pending = pending.join(settled[-1].select(keys), keys, "left_anti")
     failures = pending.join(answers.drop("content"), keys, "left").fillna("absent", "outcome")
-    return reduce(DataFrame.union, settled).unionByName(failures, allowMissingColumns=True)
+    fetched = reduce(DataFrame.union, settled)
+    return fetched.unionByName(checkpointed(failures), allowMissingColumns=True)
+
+
+def _in_waves(requests: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Deal the requests into a folder per wave, so that no wave reads those of the others."""
+    spark = requests.sparkSession
+    table = scratch_table(spark, "requests")
+    numbered = number_large_groups(requests.selectExpr("struct(*) AS request"), [], ["request"])
+    dealt = numbered.selectExpr("request", f"pos div {size} AS wave")
+    dealt.repartition("wave").write.parquet(table, partitionBy="wave")
+    for folder in partition_labels(table).values():
+        yield spark.read.parquet(folder).select("request.*")
 
 
 def request_pages(folders: DataFrame, server: Server) -> DataFrame:

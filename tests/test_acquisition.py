@@ -249,6 +249,19 @@ def test_many_requests_go_out_in_waves_and_successes_are_not_retried(spark, monk
     assert len(server.requests) == 3 and sum(map(len, server.requests)) == 10
 
 
+def test_recorded_answers_are_scanned_once_for_any_number_of_requests(spark, monkeypatch):
+    monkeypatch.setattr(servers, "REQUESTS_PER_WAVE", 4)
+    recorded = frame(spark, [answer(f"{FOLDER}{n}", FILE) for n in range(10)], "station_files")
+    scans = []
+
+    def keep(answers):
+        scans.append(answers)
+        return answers
+
+    answers = servers.request_all(recorded.select("url"), servers.table_server(recorded), keep)
+    assert answers.where("outcome = 'ok'").count() == 10 and len(scans) == 1
+
+
 def test_syncing_asks_only_for_changes_and_a_failed_refresh_keeps_the_file(spark, tmp_path):
     first = [answer(FOLDER + name, FILE) for name in ("a.csv", "b.csv", "c.csv")]
     newer = [answer(FOLDER + "a.csv", csv_file(report("2023-05-01T00:00:00", 70)))]
