@@ -5,6 +5,7 @@ group and combine one summary row per slice.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ BROADCAST_BYTES = 32 << 20
 BUCKETS_PER_TASK = 16
 MIN_HOT_ROWS = 100
 
+# The low bits of a monotonically increasing id count a task's rows, and the others name the task.
+_ROW_BITS = 33
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""
@@ -106,8 +110,11 @@ def number_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[st
         .select(*rows.columns, F.monotonically_increasing_id().alias("_id"))
     )
     # Range bounds are sampled anew by every evaluation, so the ids have to be fixed.
-    piece = F.struct(F.struct(*keys).alias("group"), F.shiftright("_id", 33))
-    numbered = checkpointed(ranged).withColumn("_piece", piece)
+    ranged = checkpointed(ranged)
+    if not keys:
+        return _number_whole_table(ranged)
+    piece = F.struct(F.struct(*keys).alias("group"), F.shiftright("_id", _ROW_BITS))
+    numbered = ranged.withColumn("_piece", piece)
     pieces = numbered.groupBy("_piece").agg(F.count("*").alias("n"), F.min("_id").alias("first"))
     group = Window.partitionBy("_piece.group")
     rows_before = F.sum("n").over(group.orderBy("first")) - F.col("n")
@@ -116,13 +123,22 @@ def number_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[st
         (rows_before - F.col("first")).alias("_offset"),
         F.sum("n").over(group).alias("group_size"),
     )
-    # Without keys there is one piece per task, which needs no measuring.
-    offsets = broadcast_if_small(offsets) if keys else F.broadcast(offsets)
-    return numbered.join(offsets, "_piece").select(
+    return numbered.join(broadcast_if_small(offsets), "_piece").select(
         *rows.columns, (F.col("_id") + F.col("_offset")).alias("pos"), "group_size"
     )
 
 
+def _number_whole_table(ranged: DataFrame) -> DataFrame:
+    """A single group has one piece per task, so its offsets fit into a constant."""
+    task = F.shiftright("_id", _ROW_BITS).cast("int")
+    sizes = dict(ranged.groupBy(task).count().collect())
+    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))
+    *starts, total = accumulate(in_order, initial=0)
+    listed = ", ".join(f"{start}L" for start in starts)
+    pos = F.expr(f"array({listed})")[task] + F.col("_id") % 2**_ROW_BITS
+    return ranged.withColumns({"pos": pos, "group_size": F.lit(total).cast("long")}).drop("_id")
+
+
 def draw_with_replacement(
     candidates: DataFrame, keys: Sequence[str], item: str, size: int, seed: int
 ) -> DataFrame:

@@ -114,11 +114,16 @@ def explode_layers(layers: DataFrame) -> DataFrame:
 
 
 def field_layers(monthly: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """A nested layer per field, with every location's mean in order of lat and lon."""
-    numbered = number_large_groups(location_means(monthly, fields), [], LOCATION)
-    points = numbered.unpivot(["pos", *LOCATION], list(fields), "field", "value")
-    points = points.withColumn("value", snap_to_zero("value"))
-    return nest_layers(points, ["field"], "pos")
+    """A nested layer per field, with every location's mean in order of lat and lon.
+
+    Locations are numbered and paged once, and each page is then split into its fields.
+    """
+    means = F.transform(F.array(*fields), snap_to_zero).alias("means")
+    located = location_means(monthly, fields).select(*LOCATION, means)
+    pages = nest_layers(number_large_groups(located, [], LOCATION).drop("group_size"), [], "pos")
+    split = pages.select("*", F.posexplode(F.lit(list(fields))).alias("place", "field"))
+    points = "transform(points, it -> struct(it.pos, it.lat, it.lon, it.means[place] AS value))"
+    return split.selectExpr("field", "page", f"{points} AS points")
 
 
 def geo_points(rows: DataFrame) -> DataFrame:
