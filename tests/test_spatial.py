@@ -5,10 +5,12 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from skytally.operators.contours import contour_lines
 from skytally.operators.grids import interpolate_surface
 from skytally.operators.heatmaps import on_map
+from skytally.operators.proximity import _join_cubes
 from skytally.queries import spatial
 from skytally.queries.catalog import sql_twins
 from skytally.queries.inputs import read_monthly
@@ -76,6 +78,16 @@ def test_few_locations_find_each_other_across_the_globe(spark, tmp_path, places)
     assert_matches_sql(found, sql_twins()["nearest_locations"], folder)
 
 
+def test_a_town_in_a_lonely_points_cube_is_divided_among_join_keys(spark):
+    filed = spark.range(4_100).selectExpr(
+        "string(id) AS lat", "'2' AS lon", "9 AS level", "greatest(id - 3999, 0) AS cube"
+    )
+    probes = spark.createDataFrame([(9, 0), (9, 7)], "level int, cube long")
+    joined = _join_cubes(probes, filed)
+    assert joined.agg(F.count("*"), F.count_distinct("lat")).first() == (4_001, 4_001)
+    assert joined.groupBy("level", "cube", "salt").count().agg(F.max("count")).first()[0] < 700
+
+
 def trace(spark, values: dict, levels) -> list[list]:
     cells = [((x + 360) % 720 - 360, y, float(value)) for (x, y), value in values.items()]
     surface = spark.createDataFrame(cells, "cell_x int, cell_y int, value double")
