@@ -5,14 +5,17 @@ on the leading principal axes can only bring them closer. They are sorted by the
 of width epsilon on those axes, so that an interval of the sequence fills a small box. Intervals
 are joined recursively, and two whose boxes are over epsilon apart are skipped with all inside.
 
-Spark descends from whole sequences to pairs of blocks, and a task goes on within each pair. The
-result is exact. How much is skipped depends on how much of the variance the axes hold: vectors
-that spread evenly in all directions are nearly all compared.
+Spark descends from whole sequences to pairs of blocks. Neighbouring pairs form a tile, whose few
+blocks go to one task, and the task goes on within each pair. The result is exact. How much is
+skipped depends on how much of the variance the axes hold: vectors that spread evenly in all
+directions are nearly all compared.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.frames import column, row_key, salted_lookup, settled, with_first_reachable
 from skytally.operators.components import unite
-from skytally.operators.groups import number_large_groups
+from skytally.operators.groups import number_large_groups, spread
 
 FAN_OUT = 8
 LEAF_ROWS = 256
@@ -110,13 +113,13 @@ def _join_in_grid_order(
     ordered = ordered.withColumn("block", F.expr(f"pos div {block_rows}"))
 
     member = F.struct("pos", "node", "copies", "place", "vector")
-    blocks = ordered.groupBy("group", "block").agg(F.sort_array(F.collect_list(member)))
-    pairs = _close_blocks(ordered, axes.shape[1], epsilon)
-    for side in "ab":
-        named = blocks.toDF("group", side, f"rows_{side}")
-        pairs = pairs.join(named.hint("merge"), ["group", side])
-    return pairs.selectExpr("a = b AS same", "rows_a", "rows_b").mapInArrow(
-        partial(_join_block_pairs, min_cosine=min_cosine, epsilon=epsilon),
+    members = F.sort_array(F.collect_list(member)).alias("rows")
+    blocks = ordered.groupBy("group", "block").agg(members)
+    needed = _tile_blocks(_close_blocks(ordered, axes.shape[1], epsilon))
+    tiles = spread(needed.join(blocks.hint("merge"), ["group", "block"]), "tile")
+    tiles = tiles.select("tile", "block", "mates", "rows").sortWithinPartitions("tile")
+    return tiles.mapInArrow(
+        partial(_join_tiles, min_cosine=min_cosine, epsilon=epsilon),
         "node long, links long, leader long",
     )
 
@@ -183,22 +186,47 @@ def _close_blocks(ordered: DataFrame, axes: int, epsilon: float) -> DataFrame:
     return pairs
 
 
-def _join_block_pairs(
+def _tile_blocks(pairs: DataFrame) -> DataFrame:
+    """Each ``block`` that a ``tile`` needs, with the ``mates`` b for which it is the pair's a.
+
+    A tile joins `FAN_OUT` blocks with as many others. So its size is the same in any group, and a
+    block is shuffled once per tile, not once per pair.
+    """
+    tile = row_key(F.col("group"), *[F.expr(f"{side} div {FAN_OUT}") for side in "ab"])
+    ends = pairs.select("*", tile.alias("tile"), F.explode(F.array("a", "b")).alias("block"))
+    mates = F.collect_set(F.expr("IF(block = a, b, NULL)")).alias("mates")
+    return ends.groupBy("group", "block", "tile").agg(mates)
+
+
+def _join_tiles(
     batches: Iterator[pa.RecordBatch], min_cosine: float, epsilon: float
 ) -> Iterator[pa.RecordBatch]:
-    """Count the links of each pair of blocks, and reduce them to a spanning forest."""
-    for batch in batches:
-        for same, rows_a, rows_b in zip(batch["same"].to_pylist(), *batch.columns[1:]):
-            left, right = _unpack(rows_a.values), _unpack(rows_b.values)
-            shift = 0 if same else len(left.nodes)
-            nodes = np.concatenate([left.nodes[:shift], right.nodes])
-            parent, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-            for a, b in _join_intervals(left, right, same, min_cosine, epsilon):
-                np.add.at(links, a, right.copies[b])
-                np.add.at(links, b + shift, left.copies[a])
-                unite(parent, a, b + shift)
-            result = pa.record_batch({"node": nodes, "links": links, "leader": nodes[parent]})
-            yield result.filter(links > 0)
+    """Gather and join one tile at a time, from blocks that are sorted by tile."""
+    arrivals = (arrival for batch in batches for arrival in zip(*batch.columns))
+    for _, tile in groupby(arrivals, itemgetter(0)):
+        blocks, pairs = {}, []
+        for _, block, mates, rows in tile:
+            blocks[block.as_py()] = _unpack(rows.values)
+            pairs += [(block.as_py(), mate) for mate in mates.as_py()]
+        yield _join_blocks(blocks, pairs, min_cosine, epsilon)
+
+
+def _join_blocks(
+    blocks: dict[int, _Block], pairs: list[tuple[int, int]], min_cosine: float, epsilon: float
+) -> pa.RecordBatch:
+    """Count the links within the pairs of blocks, and reduce them to a spanning forest."""
+    nodes = np.concatenate([block.nodes for block in blocks.values()])
+    starts = dict(zip(blocks, accumulate((len(it.nodes) for it in blocks.values()), initial=0)))
+    parent, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    for first, second in pairs:
+        left, right = blocks[first], blocks[second]
+        for a, b in _join_intervals(left, right, first == second, min_cosine, epsilon):
+            here, there = a + starts[first], b + starts[second]
+            np.add.at(links, here, right.copies[b])
+            np.add.at(links, there, left.copies[a])
+            unite(parent, here, there)
+    result = pa.record_batch({"node": nodes, "links": links, "leader": nodes[parent]})
+    return result.filter(links > 0)
 
 
 def _unpack(rows: pa.StructArray) -> _Block:

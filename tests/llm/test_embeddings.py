@@ -53,3 +53,12 @@ def test_distant_blocks_are_never_paired(spark):
     ordered = spark.createDataFrame(places, "group int, block long, place array<double>")
     pairs = embeddings._close_blocks(ordered, axes=1, epsilon=0.15).select("a", "b")
     assert_same_rows(pairs, [(a, b) for a in range(100) for b in (a, a + 1) if b < 100])
+
+
+def test_no_tile_holds_more_than_a_few_blocks_of_a_large_label(spark):
+    every_pair = [(0, a, b) for b in range(50) for a in range(b + 1)]
+    pairs = spark.createDataFrame(every_pair, "group int, a long, b long")
+    needed = embeddings._tile_blocks(pairs).collect()
+    assert max(Counter(bytes(row.tile) for row in needed).values()) == 2 * embeddings.FAN_OUT
+    assert len(needed) < len(every_pair) / 3
+    assert_same_rows([(0, row.block, mate) for row in needed for mate in row.mates], every_pair)
