@@ -41,6 +41,7 @@ class _Block(NamedTuple):
     places: np.ndarray
     vectors: np.ndarray
     squares: np.ndarray
+    rough_units: np.ndarray
 
 
 def near_duplicates(
@@ -234,7 +235,10 @@ def _unpack(rows: pa.StructArray) -> _Block:
     places, vectors = (lists.flatten().to_numpy().reshape(len(rows), -1) for lists in matrices)
     # Scaling by a power of two rounds nothing, and keeps huge and tiny vectors within range.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return _Block(nodes.to_numpy(), copies.to_numpy(), places, vectors, (vectors**2).sum(axis=1))
+    squares = (vectors**2).sum(axis=1)
+    rough_units = (vectors / np.sqrt(squares)[:, None]).astype(np.float32)
+    places = np.asfortranarray(places)
+    return _Block(nodes.to_numpy(), copies.to_numpy(), places, vectors, squares, rough_units)
 
 
 def _join_intervals(
@@ -252,13 +256,20 @@ def _join_intervals(
             pending += [(half, b) for half in _halves(a)]
         elif len(there) > LEAF_ROWS:
             pending += [(a, half) for half in _halves(b)]
-        else:
-            lengths = np.sqrt(np.outer(left.squares[a], right.squares[b]))
-            i, j = np.nonzero(left.vectors[a] @ right.vectors[b].T / lengths >= min_cosine)
-            i, j = i + a.start, j + b.start
+        elif len(near := _candidates(left, a, right, b, min_cosine)):
+            lengths = np.sqrt(np.outer(left.squares[near], right.squares[b]))
+            i, j = np.nonzero(left.vectors[near] @ right.vectors[b].T / lengths >= min_cosine)
+            i, j = near[i], j + b.start
             yield (i[i < j], j[i < j]) if same else (i, j)
 
 
+def _candidates(left: _Block, a: slice, right: _Block, b: slice, min_cosine: float) -> np.ndarray:
+    """The rows of ``a`` that single precision cannot rule out, given twice its greatest error."""
+    cosines = left.rough_units[a] @ right.rough_units[b].T
+    slack = (left.vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    return a.start + np.flatnonzero(cosines.max(axis=1) >= min_cosine - slack)
+
+
 def _halves(interval: slice) -> tuple[slice, slice]:
     middle = (interval.start + interval.stop) // 2
     return slice(interval.start, middle), slice(middle, interval.stop)

@@ -48,6 +48,17 @@ def test_chains_crowds_and_copies_across_many_blocks(spark):
     assert_same_rows(embeddings.near_duplicates(table, 0.98), by_hand(rows, 0.98))
 
 
+def test_double_precision_decides_at_the_threshold(spark):
+    random, rows = np.random.default_rng(1), []
+    for pair in range(60):
+        along, across = np.linalg.qr(random.normal(size=(300, 2))).Q.T
+        cosine = 0.93 + (-1) ** pair * 1e-12
+        turned = cosine * along + math.sqrt(1 - cosine**2) * across
+        rows += [(2 * pair, along.tolist(), 0), (2 * pair + 1, turned.tolist(), 0)]
+    linked = embeddings.near_duplicates(frame(spark, rows, VECTORS)).where("n_links > 0")
+    assert_same_rows(linked.select("vec_id"), [(n,) for n in range(120) if n % 4 < 2])
+
+
 def test_distant_blocks_are_never_paired(spark):
     places = [(0, n // 2, [n / 10]) for n in range(200)]
     ordered = spark.createDataFrame(places, "group int, block long, place array<double>")
