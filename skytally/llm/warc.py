@@ -82,8 +82,8 @@ def read_warc(
 
     Rows have ``path``, the byte range ``start`` to ``end``, and either ``headers`` (by lower-case
     name) and ``payload``, or the ``damage`` for which those bytes are quarantined. An empty file
-    gives no rows. A task streams through its files, holding one gzip member or record at a time;
-    one beyond ``max_record_bytes`` is logged as a gap.
+    gives no rows. A task streams through its files and their gzip members, whatever their size. A
+    record has to fit into a row, so one beyond ``max_record_bytes`` is logged as a gap.
     """
 
     def entries(path: str) -> Iterator[tuple]:
@@ -109,17 +109,21 @@ def salvage_warc(archives: DataFrame, output: str) -> tuple[DataFrame, DataFrame
 def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``original``: the given columns of the response that a revisit refers to.
 
-    It is null for other records, and for a revisit whose response was lost. The records are read
-    several times, so pass a stored table.
+    It is null for other records, and for a revisit whose response was lost. Other columns are
+    handed on, unless they have that name. The records are read several times, so pass a stored
+    table.
     """
     headers = F.col("headers")
     responses = records.where(headers["warc-type"] == "response").select(
-        headers["warc-record-id"].alias("_target"), F.struct(*columns).alias("original")
+        headers["warc-record-id"].alias("target"), F.struct(*map(column, columns)).alias("original")
     )
-    target = F.when(headers["warc-type"] == "revisit", headers["warc-refers-to"])
-    asking = records.withColumns({"_target": target, "_own": headers["warc-record-id"]})
-    resolved = salted_lookup(asking, responses.dropDuplicates(["_target"]), "_target", "_own")
-    return resolved.select(*records.columns, "original")
+    asking = records.drop("original").select(
+        F.struct("*").alias("record"),
+        F.when(headers["warc-type"] == "revisit", headers["warc-refers-to"]).alias("target"),
+        headers["warc-record-id"].alias("own"),
+    )
+    resolved = salted_lookup(asking, responses.dropDuplicates(["target"]), "target", "own")
+    return resolved.select("record.*", "original")
 
 
 def _capture(

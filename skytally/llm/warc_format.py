@@ -5,13 +5,15 @@ import gzip
 import hashlib
 import io
 import re
-import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
+from itertools import takewhile
 from typing import BinaryIO, NamedTuple
 
+from skytally.llm.gzip_member import CHUNK_BYTES, CUT, GzipMember
+
 MAX_RECORD_BYTES = 1 << 30
 MAX_HEADER_BYTES = 1 << 24
-CHUNK_BYTES = 1 << 14
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_BYTES = len(b"WARC/1.1\r\n")
@@ -21,6 +23,7 @@ _FIELD = re.compile(r"([A-Za-z0-9_.-]+):(.*)\r\n")
 _END = b"\r\n\r\n"
 # The fields that the standard demands of every record, once each.
 _MANDATORY = {"warc-record-id", "content-length", "warc-date", "warc-type"}
+_DIGEST = re.compile(r"(md5|sha-?(?:1|256|512)):(.*)", re.IGNORECASE | re.ASCII)
 
 
 class Entry(NamedTuple):
@@ -33,6 +36,14 @@ class Entry(NamedTuple):
     block: bytes | None = None
 
 
+class _Stretch(NamedTuple):
+    """The entries that were read up to ``end``, and the ``damage`` that follows them, if known."""
+
+    end: int
+    entries: Iterable[Entry]
+    damage: str | None = None
+
+
 class _Damage(Exception):
     """A failed check. Failures of the storage are not damage, and end the task."""
 
@@ -61,6 +72,10 @@ def salvage(
 
     After a failed check the search goes on at the next gzip member or version line. False starts
     widen the gap, which keeps its first reason. Entries inside a member have the member's range.
+
+    A member may hold any number of records, as when a file was compressed whole. If it is damaged,
+    the records before the damage are recovered, and the gap begins where their bytes end. That gap
+    is logged even if it is empty, because a sound record follows at once.
     """
     size = source.seek(0, io.SEEK_END)
     position, gap = 0, None
@@ -69,15 +84,16 @@ def salvage(
             source.seek(position)
             is_member = members and source.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
             read = _read_member if is_member else _read_record
-            end, entries = read(source, position, size, max_bytes)
+            stretch = read(source, position, size, max_bytes)
         except _Damage as damage:
             gap = gap or Entry(position, size, str(damage))
             position = _next_start(source, position + 1, size)
             continue
         if gap:
             yield gap._replace(end=position)
-        yield from entries
-        position, gap = end, None
+        yield from stretch.entries
+        position = stretch.end
+        gap = Entry(position, size, stretch.damage) if stretch.damage else None
     if gap:
         yield gap
 
@@ -90,28 +106,35 @@ def _next_start(source: BinaryIO, position: int, size: int) -> int:
     return size
 
 
-def _read_member(
-    source: BinaryIO, start: int, size: int, max_bytes: int
-) -> tuple[int, Iterator[Entry]]:
-    source.seek(start)
-    inflater, content = zlib.decompressobj(wbits=31), io.BytesIO()
-    while not inflater.eof:
-        if source.tell() == size:
-            raise _Damage("cut gzip member")
-        try:
-            content.write(inflater.decompress(source.read(CHUNK_BYTES)))
-        except zlib.error:
-            raise _Damage("corrupt gzip member") from None
-        if content.tell() > max_bytes:
-            raise _Damage("oversized record")
-    end = source.tell() - len(inflater.unused_data)
+def _read_member(source: BinaryIO, start: int, size: int, max_bytes: int) -> _Stretch:
+    member = GzipMember(source, start)
+    content, end = member.buffered(), member.end
     inside = salvage(content, max_bytes, members=False)
-    return end, (entry._replace(start=start, end=end) for entry in inside)
+    if member.damage:
+        if not (sound := _sound_prefix(content, member, max_bytes)):
+            raise _Damage(member.damage)
+        inside, end = takewhile(lambda entry: entry.end <= sound, inside), member.end_of(sound)
+    return _Stretch(end, (entry._replace(start=start, end=end) for entry in inside), member.damage)
+
 
+def _sound_prefix(content: BinaryIO, member: GzipMember, max_bytes: int) -> int:
+    """The length of a damaged member's first records that are sound and lead on to another.
 
-def _read_record(
-    source: BinaryIO, start: int, size: int, max_bytes: int
-) -> tuple[int, list[Entry]]:
+    A cut spoils nothing before it. Corruption may lie anywhere, so then each needs a block digest.
+    """
+    sound = 0
+    with suppress(_Damage):
+        while True:
+            end, [record], _ = _read_record(content, sound, member.size, max_bytes)
+            content.seek(end)
+            leads_on = _VERSION.fullmatch(content.read(_VERSION_BYTES))
+            if not (leads_on and (member.damage == CUT or _block_digest(record.headers))):
+                break
+            sound = end
+    return sound
+
+
+def _read_record(source: BinaryIO, start: int, size: int, max_bytes: int) -> _Stretch:
     source.seek(start)
     if not _VERSION.fullmatch(source.read(_VERSION_BYTES)):
         raise _Damage("no version line")
@@ -131,9 +154,9 @@ def _read_record(
         raise _Damage("oversized record")
     source.seek(block_start)
     block = source.read(length)
-    if not _digest_holds(headers.get("warc-block-digest", ""), block):
+    if not _digest_holds(headers, block):
         raise _Damage("wrong block digest")
-    return end, [Entry(start, end, None, headers, block)]
+    return _Stretch(end, [Entry(start, end, None, headers, block)])
 
 
 def _read_headers(source: BinaryIO) -> dict[str, str]:
@@ -154,11 +177,15 @@ def _read_headers(source: BinaryIO) -> dict[str, str]:
     return headers
 
 
-def _digest_holds(labelled: str, block: bytes) -> bool:
+def _block_digest(headers: Mapping[str, str]) -> re.Match | None:
+    return _DIGEST.fullmatch(headers.get("warc-block-digest", ""))
+
+
+def _digest_holds(headers: Mapping[str, str], block: bytes) -> bool:
     """Digests are written in hex or base 32. Absent ones and unknown algorithms prove nothing."""
-    algorithm, _, value = labelled.lower().replace("-", "").partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if not (stated := _block_digest(headers)):
         return True
+    algorithm, value = stated[1].lower().replace("-", ""), stated[2].lower()
     digest = hashlib.new(algorithm, block).digest()
     if value == digest.hex():
         return True
