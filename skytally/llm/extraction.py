@@ -4,7 +4,7 @@ Pages with neighbouring paths come from one template. So a page's lines are alig
 partner's by longest common subsequence, and the shared lines are deleted. Differencing alone errs
 in three ways, which the markup corrects where it can:
 
-- A neighbour may carry the same article. It is passed over for the next nearest.
+- A neighbour may carry the same article. It is passed over for the next nearest, however far.
 - Two articles may have a sentence in common. Running text inside ``<article>`` or ``<main>`` stays.
 - Adverts and comments differ from page to page, and some pages have no partner. What the markup
   marks as not being the article goes even if it is not shared.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from skytally.llm.alignment import common_subsequence
-from skytally.llm.frames import column, row_key, settled, utf8
+from skytally.llm.frames import column, row_key, salted_lookup, settled, utf8
 from skytally.llm.html_lines import Line, page_lines
 from skytally.operators.groups import number_large_groups, spread
 from skytally.sources.blobs import expand_rows
@@ -27,6 +27,7 @@ from skytally.sources.blobs import expand_rows
 MIN_OWN_SHARE = 0.1
 
 _URL = r"(?s)\A\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]*)([^#]*)"
+_OUTLINE = "struct<pos: long, key: binary, path: string, hashes: array<int>, sizes: array<int>>"
 
 
 class _Outline(NamedTuple):
@@ -38,6 +39,10 @@ class _Outline(NamedTuple):
     hashes: list[int]
     sizes: list[int]
 
+    @property
+    def address(self) -> str:
+        return self.path.partition("?")[0]
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -49,10 +54,13 @@ def extract_main_text(
 ) -> DataFrame:
     """For every row its id, URL, ``text`` and ``n_shared``, the lines that differencing deleted.
 
-    The partner is the page with the longest common path prefix, the earlier one in a tie, among
-    the ``reach`` pages on either side in path order. A page whose URL is null or has no host has
-    no partner. Null html gives an empty text, and repeated rows get equal results. Other columns
-    are ignored, and no rows give no rows. ``block_pages`` affects only the speed.
+    The partner is the page with the longest common path prefix that is no copy; in a tie the
+    nearer in path order, then the earlier. The search starts with the ``reach`` pages on either
+    side, and goes on past runs of copies until it finds a partner or the host ends.
+
+    A page whose URL is null or has no host has no partner. Null html gives an empty text, and
+    repeated rows get equal results. Other columns are ignored, and no rows give no rows.
+    ``block_pages`` affects only the speed.
     """
     url, html = column(url_col).cast("string"), utf8(html_col)
     rows = pages.select(
@@ -79,6 +87,7 @@ def _shared_lines(rows: DataFrame, reach: int, block_pages: int) -> DataFrame:
     """By ``key``, the numbers of the lines that a page has in common with its partner.
 
     A host of any size is numbered in path order and cut into blocks, which overlap by the reach.
+    That settles most pages. Those in a run of like pages, or without a partner, search on.
     """
     located = rows.select(
         "key",
@@ -88,7 +97,7 @@ def _shared_lines(rows: DataFrame, reach: int, block_pages: int) -> DataFrame:
     ).where("host != ''")
     outlines = expand_rows(
         located, _outline, ["html"], "hashes array<int>, sizes array<int>", ["html"]
-    )
+    ).where(F.size("hashes") > 0)
     numbered = number_large_groups(settled(outlines.distinct()), ["host"], ["path", "key"])
 
     def block_of(pos: Column) -> Column:
@@ -98,14 +107,81 @@ def _shared_lines(rows: DataFrame, reach: int, block_pages: int) -> DataFrame:
         pages = sorted(_Outline(**member) for member in members)
         for at, page in enumerate(pages):
             if page.pos // block_pages == block:
-                yield page.key, _difference(page, pages[max(0, at - reach) : at + reach + 1])
+                near = pages[max(0, at - reach) : at] + pages[at + 1 : at + reach + 1]
+                alike = sum(_alike(page, it) for it in near if abs(it.pos - page.pos) == 1)
+                shared = None if alike else _difference(page, _fetched(page, near))
+                yield page, alike < 2, shared, near if shared is None else None
 
     nearby = F.sequence(block_of(F.col("pos") - reach), block_of(F.col("pos") + reach))
     placed = spread(numbered.withColumn("block", F.explode(nearby)), "host", "block")
     members = F.collect_list(F.struct(*_Outline._fields)).alias("members")
     blocks = placed.groupBy("host", "block").agg(members)
-    added = "key binary, shared array<int>"
-    return expand_rows(blocks, compare, ["block", "members"], added, drop=blocks.columns)
+    inputs = ["block", "members"]
+    added = f"page {_OUTLINE}, is_end boolean, shared array<int>, near array<{_OUTLINE}>"
+    compared = settled(expand_rows(blocks, compare, inputs, added, drop=inputs))
+    shared = compared.where("shared IS NOT NULL").select("page.key", "shared")
+    for found in _search_on(compared, 2 * reach):
+        shared = shared.union(found)
+    return shared
+
+
+def _search_on(compared: DataFrame, width: int) -> Iterator[DataFrame]:
+    """Pass by pass, the ``key`` and ``shared`` lines of the pages that their block left open.
+
+    The first and last page of a run stand for all of it, so a run of any length is crossed in one
+    step. These ends are numbered by ``slot``. A page meets them in rings of ``width`` on either
+    side and takes the innermost ring with a partner. Each pass reaches four times as far.
+    """
+    if compared.where("shared IS NULL").isEmpty():
+        return
+    ranked = number_large_groups(
+        compared.withColumn("at", F.col("page.pos")), ["host", "is_end"], ["at"]
+    ).withColumn("slot", F.expr("IF(is_end, pos, at - pos)"))
+    ends = ranked.where("is_end")
+    lookup = ends.select(row_key(F.col("host"), F.col("slot")).alias("place"), "page")
+    hosts = ends.where("slot = 0").selectExpr("host", "group_size - 1 AS last_slot")
+    waiting = ranked.where("shared IS NULL").select("host", "slot", "page.key", "page", "near")
+    waiting = settled(salted_lookup(waiting, hosts, "host", "key"))
+
+    inner, outer = -1, width
+    while not waiting.isEmpty():
+        span = f"sequence(greatest(slot - {outer}, 0), least(slot + {outer}, last_slot))"
+        wanted = waiting.selectExpr("key", "host", "slot", f"explode({span}) AS other")
+        distance = F.abs(F.col("other") - F.col("slot"))
+        wanted = wanted.where(distance > inner).select(
+            "key",
+            F.greatest(F.ceil(distance / width), F.lit(1)).alias("ring"),
+            row_key(F.col("host"), F.col("other")).alias("place"),
+        )
+        met = salted_lookup(wanted, lookup, "place", "key")
+        rings = met.groupBy("key", "ring").agg(F.collect_list("page").alias("far"))
+        rings = spread(rings.join(waiting.select("key", "page", "near"), "key"), "key", "ring")
+        inputs = ["page", "near", "far"]
+        tried = expand_rows(rings, _try_ring, inputs, "shared array<int>", drop=inputs)
+        found = settled(tried.groupBy("key").agg(F.min_by("shared", "ring").alias("shared")))
+        yield found
+        waiting = waiting.where(f"greatest(slot, last_slot - slot) > {outer}")
+        waiting = settled(waiting.join(found, "key", "left_anti"))
+        inner, outer = outer, 4 * outer
+
+
+def _try_ring(page: dict, near: list[dict], far: list[dict]) -> Iterator[tuple]:
+    """The shared lines, if the ring has a partner. One with no line in common comes last."""
+    own, lines = _Outline(**page), set(page["hashes"])
+    by_pos = {it["pos"]: _Outline(**it) for it in near + far if it["pos"] != own.pos}
+    others = _fetched(own, list(by_pos.values()))
+    related = [other for other in others if not lines.isdisjoint(other.hashes)]
+    shared = _difference(own, related)
+    if shared is not None or len(related) < len(others):
+        yield (shared or [],)
+
+
+def _fetched(page: _Outline, others: list[_Outline]) -> list[_Outline]:
+    """Leave out error pages among copies: variants of the page's URL with none of its lines."""
+    if not any(_alike(page, other) for other in others):
+        return others
+    lines = set(page.hashes)
+    return [it for it in others if it.address != page.address or not lines.isdisjoint(it.hashes)]
 
 
 def _outline(html: bytes) -> Iterator[tuple]:
@@ -114,18 +190,30 @@ def _outline(html: bytes) -> Iterator[tuple]:
     yield hashes, [0 if line.marked else len(line.text) for line in lines]
 
 
-def _difference(page: _Outline, nearby: list[_Outline]) -> list[int]:
-    """The lines shared with the nearest page that doesn't carry the same article."""
+def _size_without(page: _Outline, lines: set[int]) -> int:
+    return sum(size for line, size in zip(page.hashes, page.sizes) if line not in lines)
+
+
+def _alike(a: _Outline, b: _Outline) -> bool:
+    """Whether each page has next to nothing that the other lacks."""
+    return all(
+        _size_without(page, set(other.hashes)) <= sum(page.sizes) * MIN_OWN_SHARE
+        for page, other in ((a, b), (b, a))
+    )
+
+
+def _difference(page: _Outline, nearby: list[_Outline]) -> list[int] | None:
+    """The lines shared with the nearest page that doesn't carry the same article, if any."""
 
     def remoteness(other: _Outline) -> tuple:
         return -len(commonprefix([page.path, other.path])), abs(other.pos - page.pos), other.pos
 
-    others = sorted((other for other in nearby if other is not page), key=remoteness)
+    others = sorted(nearby, key=remoteness)
     alignments = [common_subsequence(page.hashes, other.hashes) for other in others]
     rests = [sum(page.sizes) - sum(page.sizes[at] for at in shared) for shared in alignments]
     # A copy leaves next to nothing of the page, or far less than another neighbour does.
     enough = max(sum(page.sizes) * MIN_OWN_SHARE, max(rests, default=0) / 2)
-    return next((shared for shared, rest in zip(alignments, rests) if rest >= enough), [])
+    return next((shared for shared, rest in zip(alignments, rests) if rest >= enough), None)
 
 
 def _read(html: bytes) -> list[Line]:

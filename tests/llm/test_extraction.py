@@ -84,6 +84,35 @@ def test_a_copy_of_the_article_is_no_partner(spark):
     assert_same_rows(result.select("text"), expected + [("Only this",)] * 2)
 
 
+def assert_template_removed(spark, bodies, page=lambda lines: unmarked_page("a", lines), odd=()):
+    pages = [(0, url, page(lines)) for url, lines in bodies.items()]
+    pages += [(1, url, text) for url, text in odd]
+    expected = [(url, "\n".join(lines)) for url, lines in bodies.items()]
+    result = extract_main_text(frame(spark, pages, PAGES))
+    assert_same_rows(result.select("url", "text"), [*expected, *odd])
+
+
+def test_hundreds_of_url_variants_all_find_a_partner(spark, as_on_a_cluster):
+    bodies = {f"//{host}.example/{n}": article(n) for host in "ab" for n in (1, 3)}
+    for n in range(300):
+        bodies[f"//a.example/2?utm={n}"] = article(2)
+        bodies[f"//b.example/4?visit={n}"] = [*article(4), f"Visit {n}"]
+        bodies[f"//c.example/{n % 2}?ref={n}"] = article(n % 2)
+    failed = [(f"//a.example/2?utm={n}x", "Not found" * (n % 2)) for n in range(100, 300, 15)]
+    assert_template_removed(spark, bodies, odd=failed)
+
+
+def test_the_search_goes_on_past_copies_that_form_no_run(spark):
+    bodies = [article(1) + [prose(7, 30)] * (n % 2) for n in range(40)]
+    pages = [
+        (n % 2, f"//a.example/1?v={n:02}", unmarked_page("a", lines))
+        for n, lines in enumerate(bodies)
+    ]
+    pages.append((2, "//a.example/2", unmarked_page("a", article(2))))
+    result = extract_main_text(frame(spark, pages, PAGES)).where("page_id = 0")
+    assert_same_rows(result.select("text"), [("\n".join(article(1)),)] * 20)
+
+
 def test_markup_spares_shared_prose_and_removes_what_varies(spark):
     def page(n):
         return (
