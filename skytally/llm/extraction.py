@@ -8,9 +8,15 @@ in three ways, which the markup corrects where it can:
 - Two articles may have a sentence in common. Running text inside ``<article>`` or ``<main>`` stays.
 - Adverts and comments differ from page to page, and some pages have no partner. What the markup
   marks as not being the article goes even if it is not shared.
+
+A neighbour is a copy if it leaves under ``MIN_OWN_SHARE`` of the page's text outside the template,
+or under half of what another neighbour leaves. The template is what nearby pages with different
+articles have in common. Two pages show it if each has more than that share to itself or, under
+different addresses, ``SENTENCE_CHARS`` characters, which a date or session stamp seldom reaches.
 """
 
 from collections.abc import Iterator
+from itertools import combinations
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -25,6 +31,7 @@ from skytally.operators.groups import number_large_groups, spread
 from skytally.sources.blobs import expand_rows
 
 MIN_OWN_SHARE = 0.1
+SENTENCE_CHARS = 64
 
 _URL = r"(?s)\A\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]*)([^#]*)"
 _OUTLINE = "struct<pos: long, key: binary, path: string, hashes: array<int>, sizes: array<int>>"
@@ -202,6 +209,22 @@ def _alike(a: _Outline, b: _Outline) -> bool:
     )
 
 
+def _template(pages: list[_Outline]) -> set[int]:
+    """The lines that occur in two pages with different articles."""
+
+    def has_own_article(page: _Outline, other: _Outline, common: set[int]) -> bool:
+        own = _size_without(page, common)
+        is_sentence = own >= SENTENCE_CHARS and page.address != other.address
+        return is_sentence or own > sum(page.sizes) * MIN_OWN_SHARE
+
+    template = set()
+    for a, b in combinations(pages, 2):
+        common = set(a.hashes).intersection(b.hashes)
+        if common - template and has_own_article(a, b, common) and has_own_article(b, a, common):
+            template |= common
+    return template
+
+
 def _difference(page: _Outline, nearby: list[_Outline]) -> list[int] | None:
     """The lines shared with the nearest page that doesn't carry the same article, if any."""
 
@@ -211,8 +234,17 @@ def _difference(page: _Outline, nearby: list[_Outline]) -> list[int] | None:
     others = sorted(nearby, key=remoteness)
     alignments = [common_subsequence(page.hashes, other.hashes) for other in others]
     rests = [sum(page.sizes) - sum(page.sizes[at] for at in shared) for shared in alignments]
-    # A copy leaves next to nothing of the page, or far less than another neighbour does.
-    enough = max(sum(page.sizes) * MIN_OWN_SHARE, max(rests, default=0) / 2)
+    own, most = sum(page.sizes), max(rests, default=0)
+    if most / 2 < own * MIN_OWN_SHARE:
+        # Variants of the URL that add comments to this article would pass it off as template.
+        witnesses = [
+            other
+            for other, rest in zip(others, rests)
+            if other.address != page.address or rest >= SENTENCE_CHARS
+        ]
+        own = _size_without(page, _template([page, *witnesses]))
+    # A copy leaves next to nothing of the page's own text, or far less than another neighbour does.
+    enough = max(own * MIN_OWN_SHARE, most / 2)
     return next((shared for shared, rest in zip(alignments, rests) if rest >= enough), None)
 
 

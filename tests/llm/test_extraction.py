@@ -113,6 +113,31 @@ def test_the_search_goes_on_past_copies_that_form_no_run(spark):
     assert_same_rows(result.select("text"), [("\n".join(article(1)),)] * 20)
 
 
+def test_short_articles_lose_a_large_template(spark):
+    def page(lines):
+        menu = [f"Entry number {n} of a very long menu" for n in range(60)]
+        return unmarked_page("a", menu[:30] + lines + menu[30:])
+
+    def short(seed):
+        return [prose(seed, 60)[:150].strip()]
+
+    bodies = {f"//a.example/{n}": short(n) for n in range(20)}
+    bodies |= {f"//a.example/5?utm={n}": short(5) for n in range(20)}
+    bodies |= {f"//pair.example/{n}": short(n) for n in range(2)}
+    bodies |= {f"//b.example/{n}": [prose(n, 200)] if n % 2 else [f"Photo {n}"] for n in range(6)}
+    bodies |= {f"//c.example/?id={n}": [prose(n, 200)] if n % 2 else short(n) for n in range(6)}
+    assert_template_removed(spark, bodies, page)
+
+
+def test_an_article_with_only_near_copies_is_not_taken_for_template(spark):
+    text = prose(1, 600)
+    extras = {f"//a.example/1?ref={n}": prose(10 + n, 25) for n in range(9)}
+    extras |= {f"//b.example/visit-{n}/1": f"Visit {n}" for n in range(9)}
+    pages = [(0, url, unmarked_page("a", [text, extra])) for url, extra in extras.items()]
+    result = extract_main_text(frame(spark, pages, PAGES)).collect()
+    assert [text in row.text for row in result] == [True] * len(pages)
+
+
 def test_markup_spares_shared_prose_and_removes_what_varies(spark):
     def page(n):
         return (
