@@ -12,6 +12,9 @@ from skytally.storage.scratch import scratch_table
 
 STREAM = "stream"
 
+# Spark skips files that look older than this, a week by default, and has no setting for "never".
+_ANY_AGE = "3650000d"
+
 
 def start(
     stream: DataFrame,
@@ -28,15 +31,13 @@ def start(
     return writer.option("checkpointLocation", f"{output}/_checkpoint").start()
 
 
-def file_feed(
-    spark: SparkSession, schema: StructType | str, limit: int | None, max_age: str = "7d"
-) -> DataStreamReader:
+def file_feed(spark: SparkSession, schema: StructType | str, limit: int | None) -> DataStreamReader:
     """A reader of at most ``limit`` files a batch.
 
-    Spark remembers the paths within ``max_age`` of the newest file. It takes all files that are
-    there at the first start, but passes over one that turns up later and looks older than that.
+    Every path is read once, whenever it turns up and however old it looks. For that Spark keeps
+    all the paths it has read in the application's memory.
     """
-    reader = spark.readStream.schema(schema).option("maxFileAge", max_age)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     return reader.option("maxFilesPerTrigger", limit) if limit else reader
 
 

@@ -64,6 +64,18 @@ def test_late_rows_amend_old_months(deliver):
     assert_same_rows(means, [("2024-01", 3, 30.0), ("2025-02", 1, 5.0)])
 
 
+def test_a_backfilled_file_counts_once_however_old_it_looks(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    for name, temperature, times in [("new", 10, None), ("old", 40, (1, 1)), ("next", 70, None)]:
+        path = tmp_path / f"feed/{name}.parquet"
+        pq.write_table(arrow_table("observations", [report(day(0), temperature)]), path)
+        os.utime(path, times)
+        feed = file_feed(spark, SCHEMAS["observations"], None).parquet(f"{tmp_path}/feed")
+        observations.track_monthly_means(feed, f"{tmp_path}/out").awaitTermination()
+    means = SnapshotTable(spark, f"{tmp_path}/out").read()
+    assert_same_rows(means.select("n_rows", "temperature"), [(3, 40.0)])
+
+
 def test_an_earlier_extreme_leaves_no_trace_on_the_colour_scale(deliver):
     first = [report(day(0), value, at=(n, n)) for n, value in enumerate([0, 50, 100])]
     assert deliver(observations.track_heatmap, first).read().first().hi == 100
