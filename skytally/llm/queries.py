@@ -1,8 +1,8 @@
 """Ready-made corpus queries: functions of a session and a folder of Parquet tables.
 
 The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``embeddings``
-(vec_id, embedding, label) and ``pages`` (page_id, url, html). Where plain SQL can say what a query
-returns, a DuckDB version stands beside it for the tests.
+(vec_id, embedding, label), ``pages`` (page_id, url, html) and ``benchmark`` (text). Where plain SQL
+can say what a query returns, a DuckDB version stands beside it for the tests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,9 @@ from skytally.llm import (
     packing,
     passages,
     pii,
+    resampling,
     simhash,
+    token_files,
     tokens,
     toxicity,
     warc,
@@ -30,6 +32,7 @@ SIMHASH = simhash.SimHash(shingle_words=3, max_distance=3)
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 WINDOW = 4096
 
@@ -170,3 +173,22 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's article, without what it shares with the nearest page of its host."""
     texts = extraction.extract_main_text(read_corpus(spark, folder, "pages"))
     return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) n_chars", "n_shared")
+
+
+def stored_token_ids(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each document's place and checksum, as read back from token files in order of id."""
+    output = output or scratch_folder(spark, "token-ids")
+    vocabulary = tokens.tokenizer_file(BYTE_VOCABULARY)
+    token_files.write_token_files(read_corpus(spark, folder), output, vocabulary, END_ID)
+    stored = token_files.read_documents(spark, output)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark's words, and its rank in the drawn tenth."""
+    return resampling.resample_report(
+        read_corpus(spark, folder),
+        read_corpus(spark, folder, "benchmark"),
+        resampling.Draw(percent=10, min_words=20, seed=2024),
+        resampling.Features(longest=1, buckets=10_000),
+    )

@@ -4,6 +4,7 @@ import pytest
 
 TEXT, ID = pa.string(), pa.int64()
 SCHEMAS = {
+    "benchmark": {"item_id": ID, "text": TEXT},
     "documents": {"doc_id": ID, "text": TEXT, "source": TEXT},
     "embeddings": {"vec_id": ID, "embedding": pa.list_(pa.float32()), "label": pa.int32()},
     "labels": {"doc_id": ID, "toxic": pa.int32()},

@@ -19,6 +19,8 @@ QUERIES = [
     queries.toxicity_scores,
     queries.personal_data_spans,
     queries.main_texts,
+    queries.stored_token_ids,
+    queries.importance_sample,
 ]
 
 
