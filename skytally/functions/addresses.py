@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def host_of(url: Column | str) -> Column:
+    """The host in small letters, without user and port. Empty if the address names none."""
+    return F.lower(F.regexp_extract(url, r"\A[^/?#]*//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)", 1))
+
+
 def folder_of(url: Column | str) -> Column:
     """The text through the last slash."""
     return F.regexp_extract(url, r"(?s)\A.*/", 0)

@@ -6,7 +6,7 @@ than Arrow's, and all raw text goes through here, so lines are split in Arrow ba
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +32,18 @@ def split_cells(line: Column | str, columns: Sequence[str] = COLUMNS) -> Column:
 
     Empty and absent cells are null. For a blank or malformed line all fields are null.
     """
+    return cell_splitter(columns)(line)
+
+
+def cell_splitter(columns: Sequence[str]) -> Callable[[Column | str], Column]:
+    """`split_cells` as a user-defined function of the line."""
     schema = cells_schema(columns)
 
     @F.arrow_udf(schema)
     def split(lines: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays(cut_cells(lines, columns), schema.names)
 
-    return split(line)
+    return split
 
 
 def cells_schema(columns: Sequence[str]) -> StructType:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from skytally.functions.cells import DECIMAL, as_column
 
+LINE_CLOSING = "])"
+
 _QUOTED = r"'((?:[^'\\]++|\\.)*+)'"
 _LOCATION = rf"\A\({_QUOTED}, {_QUOTED}, "
 
@@ -37,8 +39,12 @@ def inner_list(*items: Column) -> Column:
 
 def location_line(inner_lists: Column) -> Column:
     """The line of a row's ``lat`` and ``lon``, given its inner lists as one text."""
-    items = F.concat_ws(", ", quoted("lat"), quoted("lon"), inner_list(inner_lists))
-    return F.concat(F.lit("("), items, F.lit(")"))
+    return F.concat(line_opening(), inner_lists, F.lit(LINE_CLOSING))
+
+
+def line_opening() -> Column:
+    """What the line of a row's ``lat`` and ``lon`` has before its first inner list."""
+    return F.concat(F.lit("("), quoted("lat"), F.lit(", "), quoted("lon"), F.lit(", ["))
 
 
 def line_location(line: Column | str) -> dict[str, Column]:

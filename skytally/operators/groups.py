@@ -6,11 +6,12 @@ group and combine one summary row per slice.
 
 from collections.abc import Callable, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.storage.scratch import checkpointed
+from skytally.storage.scratch import checkpointed, written, written_with
 
 # An aggregate over a slice, and the aggregate function that combines the slices' results.
 Total = tuple[Column, Callable[[str], Column]]
@@ -23,6 +24,26 @@ MIN_HOT_ROWS = 100
 _ROW_BITS = 33
 
 
+class Measured(NamedTuple):
+    """Stored rows, their number and about how many bytes they take in memory."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    def as_lookup(self) -> DataFrame:
+        """The rows as a join's lookup side: broadcast if they are small, else shuffled."""
+        is_small = self.n_bytes <= BROADCAST_BYTES and _may_broadcast(self.rows)
+        return F.broadcast(self.rows) if is_small else self.rows.hint("merge")
+
+
+def measured(rows: DataFrame) -> Measured:
+    """Store the rows, and measure them in the same pass."""
+    size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
+    stored, figures = written_with(rows, n_rows=F.count("*"), n_bytes=size)
+    return Measured(stored, figures["n_rows"], figures["n_bytes"] or 0)
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -34,13 +55,17 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
     Spark's own estimate can be off by any factor once rows have been unpacked from files.
     """
     lookup = checkpointed(lookup)
-    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1":
+    if _may_broadcast(lookup):
         size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
         if size <= max_bytes:
             return F.broadcast(lookup)
     return lookup.hint("merge")
 
 
+def _may_broadcast(rows: DataFrame) -> bool:
+    return rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Total
 ) -> DataFrame:
@@ -84,12 +109,13 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """
     hot = find_hot_keys(rows, keys)
     if hot is None:
-        return _number_small_groups(rows, keys, order)
-    small = _number_small_groups(rows.where(~hot), keys, order)
+        return number_small_groups(rows, keys, order)
+    small = number_small_groups(rows.where(~hot), keys, order)
     return small.unionByName(number_large_groups(rows.where(hot), keys, order))
 
 
-def _number_small_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def number_small_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`number_rows` for groups that are known to fit in a task."""
     ordered = Window.partitionBy(*keys).orderBy(*order)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     pos = F.row_number().over(ordered).cast("long") - 1
@@ -139,6 +165,20 @@ def _number_whole_table(ranged: DataFrame) -> DataFrame:
     return ranged.withColumns({"pos": pos, "group_size": F.lit(total).cast("long")}).drop("_id")
 
 
+def number_as_read(rows: DataFrame, keys: Sequence[str], block: str) -> DataFrame:
+    """Add ``pos``, each row's place in its group by ``block`` and then as read. No row is sorted.
+
+    The rows of a block, such as a split of a file, must follow each other in one task. Only the
+    blocks' sizes are shuffled, to be summed.
+    """
+    fixed = written(rows.withColumn("_id", F.monotonically_increasing_id()))
+    sizes = fixed.groupBy(*keys, block).agg(F.count("*").alias("n"), F.min("_id").alias("first"))
+    rows_before = F.sum("n").over(Window.partitionBy(*keys).orderBy(block)) - F.col("n")
+    offsets = measured(sizes.select(block, (rows_before - F.col("first")).alias("_offset")))
+    pos = (F.col("_id") + F.col("_offset")).alias("pos")
+    return fixed.join(offsets.as_lookup(), block).select(*rows.columns, pos)
+
+
 def draw_with_replacement(
     candidates: DataFrame, keys: Sequence[str], item: str, size: int, seed: int
 ) -> DataFrame:

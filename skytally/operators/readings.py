@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skytally.functions.cells import number, once, short_number
 from skytally.functions.times import month_of, parse_time
 from skytally.layout import LOCATION, TEMPERATURE, WIND_SPEED
-from skytally.operators.groups import number_rows
+from skytally.operators.groups import number_rows, number_small_groups
 
 IDENTITY = {"STATION": "station", "LATITUDE": "lat", "LONGITUDE": "lon", "DATE": "date_text"}
 
@@ -84,12 +84,14 @@ def monthly_readings(observations: DataFrame, strict: bool = False) -> DataFrame
 
 
 def location_histories(
-    rows: DataFrame, fields: Sequence[str], within: Sequence[str] = ()
+    rows: DataFrame, fields: Sequence[str], within: Sequence[str] = (), all_small: bool = False
 ) -> DataFrame:
     """Number each location's raw readings by DATE text, then by value, and count them.
 
     A history stays one row per reading, because that of a busy location fits in no single row.
+    ``all_small`` promises that each fits in a task, which saves the search for busy ones.
     """
     keys, order = [*within, *LOCATION], ["date_text", *fields]
-    numbered = number_rows(rows.select(*keys, *order), keys, order)
+    numbering = number_small_groups if all_small else number_rows
+    numbered = numbering(rows.select(*keys, *order), keys, order)
     return numbered.select(*keys, "pos", F.col("group_size").alias("n_readings"), *order)

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -26,6 +26,16 @@ def build_session(name: str = "skytally", settings: dict[str, str] | None = None
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and where the named aggregates appear once these rows have been written.
+
+    Write them without a further shuffle: only in the last stage does a repeated task count once.
+    """
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return rows.observe(observation, *named), observation
+
+
 def side_by_side(spark: SparkSession, action: Callable[[T], R], items: Sequence[T]) -> list[R]:
     """Run a Spark action for each of a few items at once, so that one's idle cores serve another.
 

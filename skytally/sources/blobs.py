@@ -2,7 +2,7 @@
 
 import datetime as dt
 import hashlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -130,6 +130,18 @@ def move_files(moves: DataFrame) -> None:
     run_for_effect(expand_rows(moves, move_one, ["path", "target"], "moved boolean"))
 
 
+def move_folders(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Have tasks move each folder to its target now. Finished moves may be repeated."""
+
+    def move_one(path: str, target: str) -> list[tuple]:
+        files.move_folder(path, target)
+        return [(True,)]
+
+    if targets:
+        moves = spark.createDataFrame(pa.table({"path": [*targets], "target": [*targets.values()]}))
+        run_for_effect(expand_rows(moves, move_one, ["path", "target"], "moved boolean"))
+
+
 def run_for_effect(rows: DataFrame) -> None:
     """Compute rows for the files that they write or move, and keep nothing."""
     rows.write.format("noop").mode("append").save()
@@ -140,6 +152,16 @@ def with_presence(rows: DataFrame) -> DataFrame:
     return expand_rows(rows, lambda path: [(exists(path),)], ["path"], "present boolean")
 
 
+def with_size(rows: DataFrame) -> DataFrame:
+    """Add the ``size`` of the file at ``path``, which must exist."""
+
+    def measure(path: str) -> Iterator[tuple]:
+        with open_file(path) as source:
+            yield (source.size(),)
+
+    return expand_rows(rows, measure, ["path"], "size long")
+
+
 def with_head(rows: DataFrame, size: int) -> DataFrame:
     """Add ``head``, the first bytes of the file at ``path``, without reading the rest."""
 

@@ -27,7 +27,7 @@ def block_cells(rows: DataFrame, blocks: Expansion, columns: Sequence[str]) -> D
     """``n_cells`` and the cells of each line, if not blank, of the ``block`` values that rows give.
 
     A block holds whole lines. ``line`` is set only where it may have to be quarantined, so that
-    the bulk of the text never reaches the JVM.
+    the bulk of the text never reaches the JVM. A null block gives one row without cells.
     """
     wanted = with_identity(columns)
     carried = [field for field in blocks.schema if field.name != "block"]
@@ -35,13 +35,15 @@ def block_cells(rows: DataFrame, blocks: Expansion, columns: Sequence[str]) -> D
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks.run(batches):
-            texts = pa.array([_normalized(block.as_py()) for block in batch["block"]], pa.binary())
-            pieces = pc.split_pattern(texts, b"\n")
-            filled = pc.not_equal(pieces.flatten(), b"")
+            texts = [_normalized(block.as_py() or b"") for block in batch["block"]]
+            pieces = pc.split_pattern(pa.array(texts, pa.binary()), b"\n")
+            owners = pc.list_parent_indices(pieces)
+            is_note = batch["block"].is_null().take(owners)
+            filled = pc.or_(pc.not_equal(pieces.flatten(), b""), is_note)
             if not filled.true_count:
                 continue
             lines = pieces.flatten().filter(filled).view(pa.string())
-            owners = pc.list_parent_indices(pieces).filter(filled)
+            owners = owners.filter(filled)
             n_cells, *cells = cut_cells(lines, wanted)
             timed = pc.match_substring_regex(cells[wanted.index("DATE")], _CERTAIN_TIME)
             doubtful = pc.if_else(timed.fill_null(False), None, lines)

@@ -164,6 +164,18 @@ def move(source: str, target: str) -> None:
     _rename(system, locate(source)[1], inner)
 
 
+def move_folder(source: str, target: str) -> None:
+    """Give a folder a new name. An object store has no folders, so there each file is moved."""
+    system, inner = locate(source)
+    if system.type_name in ("local", "hdfs"):
+        move(source, target)
+        return
+    for entry in system.get_file_info(fs.FileSelector(inner, allow_not_found=True, recursive=True)):
+        if entry.is_file:
+            below = entry.path.removeprefix(inner)
+            move(source + below, target + below)
+
+
 def total_size(path: str) -> int:
     """The bytes of a file, or of all files under a folder."""
     system, inner = locate(path)

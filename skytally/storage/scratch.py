@@ -6,8 +6,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from skytally.session import observing
 from skytally.storage import files
 from skytally.storage.partitions import write_table
 
@@ -52,6 +53,12 @@ def written(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_table(rows.sparkSession, "written"))
 
 
+def written_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """The rows as `written`, and named aggregates of them from the pass that wrote them."""
+    watched, observation = observing(rows, **aggregates)
+    return written(watched), observation.get
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold bulky rows as Parquet while several outputs are written from them.

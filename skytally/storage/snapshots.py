@@ -52,10 +52,14 @@ class SnapshotTable:
         snapshot = self._snapshot(self.version() if version is None else version)
         return self._scan(snapshot, range(len(snapshot["homes"])))
 
-    def read_near(self, rows: DataFrame, place: Column) -> DataFrame:
-        """Only the parts that the rows' places fall in."""
+    def read_near(self, rows: DataFrame, place: Column, until: Column | None = None) -> DataFrame:
+        """Only the parts that the rows' places fall in, or their ranges of places."""
         snapshot = self._snapshot(self.version())
-        return self._scan(snapshot, _shares(rows, place, snapshot["bounds"]))
+        if until is None or not snapshot["bounds"]:
+            return self._scan(snapshot, _shares(rows, place, snapshot["bounds"]))
+        starts = _with_part(rows, place, snapshot["bounds"]).withColumnRenamed("part", "first")
+        spans = _with_part(starts, until, snapshot["bounds"]).select("first", "part").distinct()
+        return self._scan(snapshot, {it for a, b in spans.collect() for it in range(a, b + 1)})
 
     def has_applied(self, source: str, batch_id: int = 0) -> bool:
         """Whether a source's batch is already in the table."""
