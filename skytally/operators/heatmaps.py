@@ -36,17 +36,32 @@ def with_colors(
 
     A layer without spread is drawn in the first colour, and a point without a value in none.
     """
+    ends = {"lo": (F.min("value"), F.min), "hi": (F.max("value"), F.max)}
+    return _on_scale(with_group_totals(points, layer, identity, **ends))
+
+
+def _on_scale(ranged: DataFrame) -> DataFrame:
     value, low, span = F.col("value"), F.col("lo"), F.col("hi") - F.col("lo")
     scaled = F.when(span < TOLERANCE, 0.0).otherwise((value - low) / span)
     color = F.least(F.floor(F.col("scaled") * COLORS + TOLERANCE), F.lit(COLORS - 1))
-    ranged = with_group_totals(
-        points, layer, identity, lo=(F.min(value), F.min), hi=(F.max(value), F.max)
-    )
     return ranged.withColumn("scaled", F.when(value.isNotNull(), scaled)).withColumn(
         "color_index", F.when(value.isNotNull(), color.cast("int"))
     )
 
 
+def _with_field_ranges(points: DataFrame) -> DataFrame:
+    """There are only as many layers as fields, so their ranges travel as one map, with no join."""
+    ends = F.struct(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    ranges = points.groupBy("field").agg(ends.alias("ends")).coalesce(1)
+    by_field = ranges.agg(F.map_from_entries(F.collect_list(F.struct("field", "ends")))).scalar()
+    return points.select("*", F.inline(F.array(by_field[F.col("field")])))
+
+
+def _with_small_ranges(points: DataFrame, layer: Sequence[str]) -> DataFrame:
+    whole = Window.partitionBy(*layer)
+    return points.withColumns({"lo": F.min("value").over(whole), "hi": F.max("value").over(whole)})
+
+
 def title() -> Column:
     """The heading of a ``field``'s map."""
     return F.concat("field", F.lit(" Heatmap"))
@@ -65,10 +80,21 @@ def field_points(
     return means.unpivot([*keys, "n_rows", "n_months"], list(fields), "field", "value")
 
 
-def heatmap(monthly: DataFrame, fields: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """A titled layer of all locations per field, each on its own colour scale."""
+def heatmap(
+    monthly: DataFrame, fields: Sequence[str], within: Sequence[str] = (), all_small: bool = False
+) -> DataFrame:
+    """A titled layer of all locations per field, each on its own colour scale.
+
+    ``all_small`` promises that the means of each group ``within`` fit in a task.
+    """
     layer = [*within, "field"]
-    colored = with_colors(field_points(monthly, fields, within), layer)
+    if not within:
+        colored = _on_scale(_with_field_ranges(field_points(monthly, fields)))
+    elif all_small:
+        points = field_points(monthly.repartition(*within), fields, within)
+        colored = _on_scale(_with_small_ranges(points, layer))
+    else:
+        colored = with_colors(field_points(monthly, fields, within), layer)
     return colored.withColumns({"title": title(), **map_point()}).select(
         *layer, *LOCATION, "n_rows", "n_months", "title", *POINT_COLUMNS, "value", *SCALE_COLUMNS
     )

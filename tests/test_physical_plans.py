@@ -15,7 +15,9 @@ def final_plan(spark, typical, capsys):
         result = QUERIES[name](spark, typical)
         result.collect()
         result.explain()
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+        # A subquery prints its own initial plan, indented further, inside the final one.
+        initial = r"(?m)^([ :]*)\+- == Initial Plan ==\n(?:\1 .*\n)*"
+        return re.sub(initial, "", capsys.readouterr().out)
 
     return run
 
@@ -52,3 +54,8 @@ def test_observations_are_scanned_once_and_aggregated_before_any_shuffle(final_p
 @pytest.mark.parametrize("name", ["extreme_locations", "listing_changes"])
 def test_rankings_are_cut_before_the_shuffle(final_plan, name):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(name))
+
+
+def test_the_ranges_of_a_few_fields_reach_the_points_without_a_join(final_plan):
+    plan = final_plan("heatmap_layer")
+    assert "Join" not in plan and "Sort " not in plan and "Subquery" in plan
