@@ -16,6 +16,7 @@ from skytally.plans import (
     daily_loop,
     exports,
     images,
+    recovery,
     store,
     sync,
     yearly_maps,
@@ -25,7 +26,8 @@ from skytally.session import build_session
 from skytally.sources.blobs import list_files
 from skytally.sources.listings import is_good, listed_files
 from skytally.sources.result_text import read_numbered_lines
-from skytally.sources.servers import Server, request_pages, web_server
+from skytally.sources.servers import Server, request_pages
+from skytally.sources.web import WebServer
 from skytally.storage import files
 from skytally.streaming.archives import analyze_and_retire, analyze_arrivals, ingest_and_retire
 
@@ -35,6 +37,7 @@ _PATHS = {
     "handover": "where each run's archive waits for its analysis",
     "retired": "where consumed archives are moved",
     "quarantined": "where unreadable archives are moved",
+    "loose": "the folder of CSV files that were set aside",
 }
 _OPTIONS = {
     **{name: {"required": True, "help": purpose} for name, purpose in _PATHS.items()},
@@ -44,7 +47,12 @@ _OPTIONS = {
     "fields": {"nargs": "+", "default": [TEMPERATURE], "help": "pieces of hourly field names"},
     "sample_size": {"type": int, "default": 10, "help": "draws per folder"},
     "seed": {"type": int, "default": 0},
-    "connections": {"type": int, "default": 16, "help": "the most requests at one time"},
+    "connections": {
+        "nargs": "+",
+        "default": [],
+        "metavar": "[HOST=]N",
+        "help": "the most connections to any one host (16), or to a named one",
+    },
     "retry_failed": {"action": "store_true", "help": "ask again for files that failed earlier"},
     "strict": {"action": "store_true", "help": "fail on a DATE that is not a time"},
     "first_day": {"type": dt.date.fromisoformat},
@@ -58,21 +66,21 @@ _OPTIONS = {
 
 def acquire(spark, index, year, output, sample_size, seed, connections) -> None:
     """Download a random sample of each index page's station files into a ZIP archive."""
-    server = web_server(connections)
+    server = _web_server(connections)
     pages = _index_pages(spark, server, index, [year])
     acquisition.acquire_archives(pages, server, output, year, sample_size, seed)
 
 
 def mirror(spark, index, year, output, connections) -> None:
     """Download all listed station files that a mirror folder doesn't hold yet."""
-    server = web_server(connections)
+    server = _web_server(connections)
     urls = listed_files(_index_pages(spark, server, index, [year])).selectExpr("file_url AS url")
     acquisition.mirror_files(urls, server, output).groupBy("outcome", "status").count().show()
 
 
 def sync_files(spark, index, year, output, connections) -> None:
     """Fetch new and changed station files, drop unlisted ones, and update their monthly means."""
-    server = web_server(connections)
+    server = _web_server(connections)
     held = sync.sync_files(_index_pages(spark, server, index, [year]), server, output)
     held.groupBy("state").count().show()
 
@@ -81,7 +89,7 @@ def fetch_to_map(
     spark, index, year, handover, output, sample_size, seed, fields, connections
 ) -> None:
     """Draw a fresh sample of each index page's files, map it and retire its archive."""
-    server = web_server(connections)
+    server = _web_server(connections)
     pages = _index_pages(spark, server, index, [year])
     # Every fetch of a page is a run of its own.
     pages = pages.withColumn("page_id", F.xxhash64("page_id", "fetched_at"))
@@ -92,7 +100,7 @@ def map_years(spark, index, years, output, connections, retry_failed) -> None:
     """Download all listed station files and make one temperature map per year."""
     if not years:
         raise SystemExit("map-years needs --years")
-    server = web_server(connections)
+    server = _web_server(connections)
     pages = _index_pages(spark, server, index, years)
     unlisted = set(years) - {row.year for row in pages.where(is_good()).select("year").collect()}
     if unlisted:
@@ -135,6 +143,12 @@ def ingest(spark, source, output, retired, quarantined, poll) -> None:
     query.awaitTermination()
 
 
+def recover(spark, source, loose, output) -> None:
+    """Win back the station files in a folder of set-aside archives, and loose ones."""
+    recovery.recover_files(spark, source, loose, output)
+    recovery.read_recovery(spark, output, "files").groupBy("outcome").count().show()
+
+
 def load_store(spark, source, output, years) -> None:
     """Load year folders of station CSV files into a typed table."""
     store.load_store(spark, source, output, years)
@@ -182,6 +196,7 @@ COMMANDS = (
     watch,
     analyze_on_arrival,
     ingest,
+    recover,
     load_store,
     export_readings,
     export_averages,
@@ -192,6 +207,11 @@ COMMANDS = (
 )
 
 
+def _web_server(connections: Sequence[str]) -> WebServer:
+    limits = {host: int(limit) for host, _, limit in (it.rpartition("=") for it in connections)}
+    return WebServer(limits.pop("", WebServer.connections), limits)
+
+
 def _index_pages(
     spark: SparkSession, server: Server, index: Sequence[str], years: Sequence[int]
 ) -> DataFrame:

@@ -2,18 +2,26 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.addresses import folder_of, name_of, stored_name
 from skytally.operators.groups import broadcast_if_small, draw_with_replacement, number_rows, spread
-from skytally.sources.archives import catalog_archives, member_name, unpack_members, write_archives
-from skytally.sources.blobs import list_files, move_files, save_files, with_presence
+from skytally.session import observing
+from skytally.sources.archives import (
+    catalog_archives,
+    member_name,
+    unpack_members,
+    write_and_verify_archives,
+    write_archives,
+)
+from skytally.sources.blobs import list_files, move_files, with_presence
 from skytally.sources.listings import is_good, listed_files
-from skytally.sources.servers import Server, is_fetched, request_all
+from skytally.sources.servers import Server, download_all, is_fetched, request_all
 from skytally.storage.files import qualified
-from skytally.storage.partitions import replace_groups, replace_partitions
-from skytally.storage.scratch import checkpointed
+from skytally.storage.partitions import replace_partitions
+from skytally.storage.scratch import checkpointed, written
+from skytally.storage.table_sets import TableSet
 
 
 def _path_in(folder: str, *parts: Column | str) -> Column:
@@ -50,15 +58,11 @@ def acquire_archives(
     }
     listed = listed_files(pages).where(in_year)
     draws = draw_with_replacement(listed, ["folder_url", "page_id"], "name", sample_size, seed)
-    draws = checkpointed(draws.withColumns(request))
-    answers = request_all(draws.select(*request), server)
-    write_archives(answers)
-    failures = failed_requests(pages.where(in_year), answers)
+    draws = written(draws.withColumns(request))
+    outcomes = write_and_verify_archives(request_all(draws.select(*request), server))
+    failures = failed_requests(pages.where(in_year), outcomes)
     replace_partitions(failures, f"{destination}/failures", "year", [year])
-
-    outcomes = draws.join(answers.drop("content"), list(request))
-    members = catalog_archives(draws.select("path").distinct())
-    return outcomes.join(members, ["path", "member"], "left").selectExpr(
+    return draws.join(outcomes, list(request)).selectExpr(
         "folder_url",
         "draw",
         "page_id",
@@ -73,17 +77,16 @@ def acquire_archives(
 def mirror_files(urls: DataFrame, server: Server, mirror: str) -> DataFrame:
     """Download each distinct ``url`` that the mirror doesn't hold yet.
 
-    A file is saved by the task that received it, so a restart keeps all finished downloads.
+    A file is saved by the task that receives it, so a restart keeps all finished downloads.
     Returns ``url``, ``outcome`` (ok, failed or absent), ``status`` and the saved file's ``path``.
     """
     name = stored_name("url")
     path = _path_in(mirror, F.substring(name, 1, 2), name)
     wanted = spread(urls.select("url"), "url", per_task=1000).distinct()
-    wanted = checkpointed(with_presence(wanted.withColumn("path", path)))
-    answers = request_all(wanted.where("NOT present").drop("present"), server, keep=save_files)
-    return answers.selectExpr("url", "outcome", "status", "IF(saved, path, NULL) AS path").union(
-        wanted.where("present").selectExpr("url", "'ok'", "200", "path")
-    )
+    wanted = written(with_presence(wanted.withColumn("path", path)))
+    answers = download_all(wanted.where("NOT present").drop("present"), server)
+    fetched = answers.selectExpr("url", "outcome", "status", "IF(outcome = 'ok', path, NULL) path")
+    return fetched.union(wanted.where("present").selectExpr("url", "'ok'", "200", "path"))
 
 
 def pack_files(answers: DataFrame, destination: str, files_per_archive: int = 10) -> DataFrame:
@@ -117,7 +120,22 @@ def pack_files(answers: DataFrame, destination: str, files_per_archive: int = 10
 def unpack_to_table(archives: DataFrame, table: str) -> DataFrame:
     """Add the members of archives held in ``content``, bytes included, to a table.
 
-    An archive that comes again replaces its own rows only. Returns the new rows as read back.
+    An archive that comes again replaces its own rows only, and a stop leaves the table as it was.
+    Returns the new rows as read back.
     """
+    stored = TableSet(archives.sparkSession, table, "archive_id")
     members = unpack_members(archives).withColumnRenamed("member_size", "size")
-    return replace_groups(members, table, "archive_id", archives)
+    members, counted = observing(members, revoked=F.count_if("revokes"))
+    stored.replace(archives, {"": members.drop("revokes")})
+    if not counted.get["revoked"]:
+        stored.publish()
+        return stored.read_new("")
+    unreadable = stored.read_new("").where("NOT readable")
+    stored.replace(unreadable, {"": unreadable})
+    stored.publish()
+    return stored.read("").join(archives.select("archive_id"), "archive_id", "left_semi")
+
+
+def read_members(spark: SparkSession, table: str) -> DataFrame:
+    """The table of `unpack_to_table`, as the last complete run left it."""
+    return TableSet(spark, table, "archive_id").read("")

@@ -1,33 +1,26 @@
 """The analysis job: from a folder of ZIP archives to readings, monthly series and heat maps.
 
-There can be millions of archives, so outputs are not divided into a folder per archive. Each run
-adds folders ``part=<run>_<n>`` of bounded size to every table and then marks itself complete,
-which makes it the current result of its archives in all tables at once. Last, it rewrites the
-parts that hold earlier results of those archives without them.
+Its outputs are one `TableSet`. A run becomes the result of its archives in all tables at once, and
+a stop at any point leaves the rows of all archives as they were before or are after it.
 """
 
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.layout import TEMPERATURE, hourly_fields
 from skytally.operators.heatmaps import heatmap
 from skytally.operators.means import monthly_means, monthly_series
 from skytally.operators.readings import location_histories, with_numbers
-from skytally.session import side_by_side
-from skytally.sources.archives import catalog_archives, catalog_rejects, screen_members
+from skytally.sources.archive_rows import staged_rows
 from skytally.sources.blobs import list_files
-from skytally.sources.station_csv import accepted, rejected
-from skytally.storage.partitions import partition_labels, replace_partitions
-from skytally.storage.progress import Progress
-from skytally.storage.scratch import checkpointed, staged
+from skytally.sources.station_csv import accepted
+from skytally.storage.scratch import written, written_with
+from skytally.storage.table_sets import TableSet
 
-TABLES = ("readings", "series", "heatmap", "quarantine")
-ARCHIVE_BYTES_PER_PART = 1 << 30
-
-_VERSION = ["archive", "path", "size", "modified_at", "fields"]
+INPUT_BYTES_PER_PART = 1 << 30
 
 
 def analyze_archives(
@@ -35,103 +28,64 @@ def analyze_archives(
 ) -> None:
     """Analyse each archive in a folder on its own, for the hourly fields that match the patterns.
 
-    Writes the `TABLES` and ``archives``, all keyed by ``archive``, the file's name. An archive
-    that was analysed for these fields and has not changed since is skipped.
+    Writes the tables of `write_analysis` and ``archives``, all keyed by ``archive``, the file's
+    name. An archive that was analysed for these fields and has not changed since is skipped.
+    """
+    fields, results = hourly_fields(patterns), TableSet(spark, output, "archive")
+    listing = list_files(spark, [archive_folder], ".zip").withColumnRenamed("name", "archive")
+    listing = listing.withColumn("fields", F.lit(list(fields)))
+    archives, parts = pending_inputs(listing, results, "archives")
+
+    def replace(tables: dict[str, DataFrame]) -> None:
+        results.replace(archives, tables | {"archives": archives}, parts)
+        results.publish()
+
+    if parts:
+        write_analysis(archives, fields, ["archive"], replace)
+    else:
+        results.tidy()
+
+
+def pending_inputs(listing: DataFrame, results: TableSet, table: str) -> tuple[DataFrame, int]:
+    """The listed files that a table of finished ones lacks, and the parts that their results need.
+
+    No parts means that there is nothing to do.
     """
-    fields, progress = hourly_fields(patterns), Progress(output)
-    archives = list_files(spark, [archive_folder], ".zip").withColumnRenamed("name", "archive")
-    archives = archives.withColumn("fields", F.lit(list(fields)))
-    if progress.finished("complete"):
-        current = _versions(spark, output).where("current")
-        archives = checkpointed(archives.join(current, _VERSION, "left_anti"))
-    count, size = archives.agg(F.count("*"), F.sum("size")).first()
-
-    if count or not progress.finished("complete"):
-        run = max(progress.finished("begun"), default=0) + 1
-        progress.mark(run, "begun")
-
-        def store(name: str, rows: DataFrame) -> None:
-            rows.write.parquet(f"{output}/{name}", "append", partitionBy="part")
-            if not partition_labels(f"{output}/{name}"):
-                rows.drop("part").limit(0).write.parquet(f"{output}/{name}/part={run}_0")
-
-        bucket = F.pmod(F.xxhash64("archive"), math.ceil((size or 1) / ARCHIVE_BYTES_PER_PART))
-        archives = archives.withColumn("part", F.concat_ws("_", F.lit(run), bucket))
-        store("archives", archives)
-        catalog = checkpointed(catalog_archives(archives.select("archive", "part", "path")))
-        write_analysis(catalog, fields, ["archive", "part"], store)
-        progress.mark(run, "complete")
-    _rewrite_outdated_parts(spark, output)
+    if table in results:
+        listing = listing.join(results.read(table), listing.columns, "left_anti")
+    pending, total = written_with(listing, files=F.count("*"), size=F.sum("size"))
+    if table in results and not total["files"]:
+        return pending, 0
+    return pending, math.ceil((total["size"] or 1) / INPUT_BYTES_PER_PART)
 
 
 def write_analysis(
-    catalog: DataFrame,
+    archives: DataFrame,
     fields: Sequence[str],
     keys: Sequence[str],
-    store: Callable[[str, DataFrame], None],
+    store: Callable[[dict[str, DataFrame]], None],
     keep_untimed: bool = False,
-) -> None:
-    """Have ``store`` write each of the `TABLES` for the catalog's archives, told apart by the keys.
+    skip_changed: bool = False,
+) -> DataFrame:
+    """Have ``store`` write each archive's ``readings``, ``series``, ``heatmap`` and ``quarantine``.
 
-    The text is parsed once, into scratch space that is cleared when the outputs are complete.
+    The archives are inflated and parsed once, into scratch space that is cleared when the outputs
+    are complete. Returns their catalog.
     """
-    with staged(screen_members(catalog, fields, *keys, keep_date_text=True)) as screened:
-        timed = accepted(screened)
-        rows = screened.where("reason IS DISTINCT FROM 'malformed'") if keep_untimed else timed
-        monthly = checkpointed(monthly_means(with_numbers(timed, fields), fields, keys))
+    with staged_rows(archives, fields, keys, True, skip_changed) as opened:
+        timed = accepted(opened.rows)
+        rows = opened.rows.where("reason IS DISTINCT FROM 'malformed'") if keep_untimed else timed
+        monthly = written(monthly_means(with_numbers(timed, fields), fields, keys))
         tables = {
-            "readings": lambda: location_histories(rows, fields, keys),
-            "series": lambda: monthly_series(monthly, fields, keys),
-            "heatmap": lambda: heatmap(monthly, fields, keys),
-            "quarantine": lambda: archive_rejects(catalog, screened, *keys),
+            "readings": location_histories(rows, fields, keys, opened.all_small),
+            "series": monthly_series(monthly, fields, keys),
+            "heatmap": heatmap(monthly, fields, keys, opened.all_small),
+            "quarantine": opened.rejects,
         }
-        side_by_side(catalog.sparkSession, lambda name: store(name, tables[name]()), TABLES)
+        store(tables)
+    return opened.catalog
 
 
 def read_analysis(spark: SparkSession, output: str, table: str) -> DataFrame:
-    """One of the analysis tables, without any rows that a stopped run has left in it."""
-    if not Progress(output).finished("complete"):
-        raise FileNotFoundError(f"no analysis has been completed in {output}")
-    rows = _read(spark, output, table)
-    if not _is_tidy(output):
-        rows = rows.join(_versions(spark, output).where("current"), ["archive", "part"], "semi")
-    return rows.drop("part")
-
-
-def archive_rejects(catalog: DataFrame, screened: DataFrame, *keys: str) -> DataFrame:
-    """Everything that was left out of archives: whole archives, members and single lines."""
-    lines = rejected(screened, *keys, "member")
-    return lines.unionByName(catalog_rejects(catalog, *keys), allowMissingColumns=True)
-
-
-def _read(spark: SparkSession, output: str, table: str) -> DataFrame:
-    # Runs may have selected different fields.
-    several_runs = len(Progress(output).finished("begun")) > 1
-    return spark.read.parquet(f"{output}/{table}", mergeSchema=several_runs)
-
-
-def _versions(spark: SparkSession, output: str) -> DataFrame:
-    """The ``archives`` table, where ``current`` marks each archive's latest complete run."""
-    run = F.substring_index("part", "_", 1).cast("int")
-    complete = F.when(run.isin(Progress(output).finished("complete")), run)
-    latest = F.max(complete).over(Window.partitionBy("archive"))
-    return _read(spark, output, "archives").withColumn("current", run.eqNullSafe(latest))
-
-
-def _is_tidy(output: str) -> bool:
-    last_run = Progress(output).finished("begun")[-1]
-    return last_run == 1 or Progress(output).has(last_run, "tidied")
-
-
-def _rewrite_outdated_parts(spark: SparkSession, output: str) -> None:
-    if _is_tidy(output):
-        return
-    outdated = checkpointed(_versions(spark, output).where("NOT current"))
-    parts = [row.part for row in outdated.select("part").distinct().collect()]
-    # The list of archives goes last, so that a stop leaves it to show what remains to be done.
-    for table in (*TABLES, "archives") if parts else ():
-        rows = _read(spark, output, table).where(F.col("part").isin(parts))
-        kept = rows.join(outdated, ["archive", "part"], "left_anti")
-        replace_partitions(kept, f"{output}/{table}", "part", parts)
-    progress = Progress(output)
-    progress.mark(progress.finished("begun")[-1], "tidied")
+    """One of the analysis tables, as the last complete run left it."""
+    return TableSet(spark, output, "archive").read(table)

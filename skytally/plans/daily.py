@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 
 from skytally.functions.times import day_of
 from skytally.layout import TEMPERATURE
-from skytally.operators.means import raw_monthly_temperatures
-from skytally.sources.archives import catalog_archives, screen_members
-from skytally.sources.station_csv import accepted
+from skytally.sources.archive_rows import archive_means
 from skytally.storage.partitions import replace_partitions
-from skytally.storage.scratch import checkpointed
 from skytally.storage.snapshots import SnapshotTable, overlay
 
 LEDGER_SCHEMA = (
@@ -94,15 +91,13 @@ def _unfinished_days(archives: DataFrame, output: str) -> list[dt.date]:
 
 
 def _analyze_days(archives: DataFrame, output: str, days: Sequence[dt.date]) -> None:
-    keys = ["run_day", "archive"]
-    catalog = checkpointed(catalog_archives(archives))
-    rows = accepted(screen_members(catalog, [TEMPERATURE], *keys))
-    means = checkpointed(raw_monthly_temperatures(rows, keys))
+    opened = archive_means(archives, [TEMPERATURE], ["run_day", "archive"])
+    means = opened.rows.withColumnRenamed(TEMPERATURE, "temperature")
     replace_partitions(
         means.hint("rebalance", "run_day"), f"{output}/monthly_means", "run_day", days
     )
 
-    read = catalog.groupBy("run_day").agg(
+    read = opened.catalog.groupBy("run_day").agg(
         F.count_distinct("archive").alias("n_archives"),
         F.count_if(~F.col("readable")).alias("n_unreadable"),
         F.count_if("usable").alias("n_members"),

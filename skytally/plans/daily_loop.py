@@ -1,10 +1,12 @@
 """The daily loop: draw station files, hand them over as one ZIP, map them and clear the ZIP away.
 
 Every index page starts a run. A folder has one hand-over path, so its runs follow each other, but
-the next runs of all folders are made together, as one numbered batch.
+the next runs of all folders are made together, as one numbered batch. The pages are read and ranked
+once, when the draws of all new batches are written.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +15,19 @@ from skytally.functions.addresses import stored_name
 from skytally.layout import TEMPERATURE, hourly_fields
 from skytally.operators.groups import draw_with_replacement
 from skytally.plans.analysis import write_analysis
-from skytally.sources.archives import catalog_archives, member_name, write_archives
+from skytally.session import observing
+from skytally.sources.archives import member_name, write_archives
 from skytally.sources.blobs import move_files, with_presence
-from skytally.sources.listings import earliest_pages, page_entries, page_files
+from skytally.sources.listings import page_files, page_turn
 from skytally.sources.servers import Server, request_all
 from skytally.storage.files import qualified
-from skytally.storage.partitions import read_batches, write_batch
+from skytally.storage.partitions import (
+    partition_labels,
+    read_batches,
+    replace_partitions,
+    write_batches,
+)
 from skytally.storage.progress import Progress
-from skytally.storage.scratch import checkpointed
 
 ARCHIVE_NAME = "weather.zip"
 
@@ -44,23 +51,10 @@ def fetch_to_map(
     and ``quarantine`` are keyed by ``page_id``. A restart goes on where the job stopped.
     """
     spark, progress, fields = pages.sparkSession, Progress(output), hourly_fields(patterns)
-    pages = pages.where(F.col("year") == year)
-    runs = checkpointed(page_entries(pages).select("url", "fetched_at", "page_id").distinct())
-    batch_id = len(progress.finished("retired"))
-    while True:
-        if not progress.has(batch_id, "drawn"):
-            made = read_draws(spark, output).where(F.col("batch") < batch_id)
-            due = checkpointed(earliest_pages(runs.join(made, "page_id", "left_anti")))
-            if due.isEmpty():
-                return
-            draws = _draw(pages.join(due, "page_id", "left_semi"), handover, sample_size, seed)
-            draws = write_batch(draws, f"{output}/draws", batch_id)
-            if waiting := with_presence(draws.where("draw = 0")).where("present").first():
-                raise FileExistsError(f"{waiting.path} has not been analysed, and is not replaced")
-            progress.mark(batch_id, "drawn")
+    _plan_batches(pages.where(F.col("year") == year), handover, output, sample_size, seed)
+    for batch_id in progress.finished("drawn")[len(progress.finished("retired")) :]:
         draws = spark.read.schema(_DRAWS).parquet(f"{output}/draws/batch={batch_id}")
         _finish(draws, server, fields, output, batch_id)
-        batch_id += 1
 
 
 def read_draws(spark: SparkSession, output: str) -> DataFrame:
@@ -68,33 +62,50 @@ def read_draws(spark: SparkSession, output: str) -> DataFrame:
     return read_batches(spark, f"{output}/draws", _DRAWS)
 
 
-def _draw(pages: DataFrame, handover: str, sample_size: int, seed: int) -> DataFrame:
-    keys = ["folder_url", "page_id"]
+def _plan_batches(
+    pages: DataFrame, handover: str, output: str, sample_size: int, seed: int
+) -> None:
+    """Write the draws of the pages that have none. Only a batch that is marked as drawn counts."""
+    progress, table = Progress(output), f"{output}/draws"
+    if first := len(progress.finished("drawn")):
+        made = read_draws(pages.sparkSession, output).where(f"batch < {first} AND draw = 0")
+        pages = pages.join(made.select("page_id"), "page_id", "left_anti")
+    keys = ["folder_url", "page_id", "fetched_at"]
     place = F.lit(qualified(handover)), stored_name("folder_url"), F.lit(ARCHIVE_NAME)
-    draws = draw_with_replacement(page_files(pages), keys, "name", sample_size, seed)
-    named = draws.withColumnRenamed("n_candidates", "n_listed")
-    return named.withColumn("path", F.concat_ws("/", *place))
+    draws = draw_with_replacement(page_files(pages, "fetched_at"), keys, "name", sample_size, seed)
+    planned = (
+        draws.withColumnRenamed("n_candidates", "n_listed")
+        .withColumns({"path": F.concat_ws("/", *place), "batch": first + page_turn("folder_url")})
+        .drop("fetched_at")
+    )
+    planned, counted = observing(planned, end=F.max("batch") + 1)
+    unmarked = [label for label in partition_labels(table) if int(label) >= first]
+    replace_partitions(planned, table, "batch", unmarked)
+    for batch_id in range(first, counted.get["end"] or first):
+        progress.mark(batch_id, "drawn")
 
 
 def _finish(
     draws: DataFrame, server: Server, fields: Sequence[str], output: str, batch_id: int
 ) -> None:
     archives, progress = draws.where("draw = 0").select("page_id", "path"), Progress(output)
-
-    def store(name: str, rows: DataFrame) -> None:
-        write_batch(rows, f"{output}/{name}", batch_id)
-
     if not progress.has(batch_id, "packed"):
-        unpacked = draws.join(with_presence(archives).where("present"), "path", "left_anti")
+        present = with_presence(archives).where("present")
+        if progress.has(batch_id, "begun"):
+            draws = draws.join(present, "path", "left_anti")
+        elif waiting := present.first():
+            raise FileExistsError(f"{waiting.path} has not been analysed, and is not replaced")
+        progress.mark(batch_id, "begun")
         url, member = F.concat("folder_url", "name"), member_name(F.col("name"))
-        requests = unpacked.select("page_id", "path", url.alias("url"), member.alias("member"))
-        answers = request_all(checkpointed(requests), server)
+        requests = draws.select("page_id", "path", url.alias("url"), member.alias("member"))
+        answers = request_all(requests, server)
         failures = answers.where("outcome != 'ok'").select("page_id", "url", "status")
         failures.write.parquet(f"{output}/failures/batch={batch_id}", "append")
         write_archives(answers)
         progress.mark(batch_id, "packed")
     if not progress.has(batch_id, "analysed"):
-        write_analysis(checkpointed(catalog_archives(archives)), fields, ["page_id"], store)
+        store = partial(write_batches, output=output, batch_id=batch_id)
+        write_analysis(archives, fields, ["page_id"], store)
         progress.mark(batch_id, "analysed")
     retired = F.lit(f"{qualified(output)}/retired")
     target = F.format_string(f"%s/%d-{ARCHIVE_NAME}", retired, "page_id")

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.layout import TEMPERATURE, WIND_SPEED, hourly_fields
+from skytally.layout import LOCATION, TEMPERATURE, WIND_SPEED, hourly_fields
 from skytally.operators.heatmaps import averages_heatmap, explode_layers, nest_layers
-from skytally.sources.result_text import averages_lines, parse_averages, readings_lines
+from skytally.sources.result_text import averages_lines, parse_averages, readings_pieces
 from skytally.sources.station_csv import (
     file_cells,
     folder_rejects,
@@ -16,8 +16,10 @@ from skytally.sources.station_csv import (
     screen_cells,
     year_folders,
 )
-from skytally.storage.partitions import replace_groups, replace_partitions
+from skytally.storage.partitions import replace_partitions
 from skytally.storage.scratch import staged
+from skytally.storage.table_sets import TableSet
+from skytally.storage.text_sink import write_lines
 
 
 def export_readings(
@@ -29,18 +31,21 @@ def export_readings(
 ) -> DataFrame:
     """From ``<root>/<year>/*.csv`` to text that holds each location's raw readings in DATE order.
 
-    Rows without a time stay. Replaces the years in ``<output>/readings`` and
-    ``<output>/readings_quarantine``, and returns ``year`` and ``line`` as read back.
+    Rows without a time stay, and a line may be of any length. Replaces the years in
+    ``<output>/readings`` and ``<output>/readings_quarantine``, and returns ``year`` and ``line`` to
+    be read back, which Spark can do for lines of up to 2 GB.
     """
     fields = hourly_fields(patterns)
     years = year_folders(root) if years is None else years
     listing = list_year_folders(spark, root, years)
-    with staged(screen_cells(file_cells(listing, fields), fields, keep_date_text=True)) as screened:
+    cells = file_cells(spark, root, years, fields)
+    with staged(screen_cells(cells, fields, keep_date_text=True)) as screened:
         is_malformed = F.col("reason").eqNullSafe("malformed")
         rejects = folder_rejects(screened.where(is_malformed), listing)
         replace_partitions(rejects, f"{output}/readings_quarantine", "year", years)
-        text = readings_lines(screened.where(~is_malformed), fields, ["year"])
-        return _replace_text(text, f"{output}/readings", years)
+        pieces = readings_pieces(screened.where(~is_malformed), fields, ["year"])
+        write_lines(pieces, f"{output}/readings", "year", LOCATION, years)
+    return _read_text(spark, f"{output}/readings", years)
 
 
 def export_averages(
@@ -59,17 +64,18 @@ def export_averages(
     fields = hourly_fields(patterns)
     years = year_folders(root) if years is None else years
     listing = list_year_folders(spark, root, years)
-    screened = screen_cells(file_cells(listing, fields), fields, strict)
+    screened = screen_cells(file_cells(spark, root, years, fields), fields, strict)
     monthly, bad_lines = means_and_rejects(screened, fields, ["year"], ["file"])
     text, unprintable = averages_lines(monthly, fields, ["year"])
     rejects = folder_rejects(bad_lines, listing).unionByName(unprintable, allowMissingColumns=True)
     replace_partitions(rejects.hint("rebalance"), f"{output}/averages_quarantine", "year", years)
-    return _replace_text(text, f"{output}/averages", years)
+    ordered = text.sortWithinPartitions("year", "line")
+    replace_partitions(ordered, f"{output}/averages", "year", years, file_format="text")
+    return _read_text(spark, f"{output}/averages", years)
 
 
-def _replace_text(lines: DataFrame, folder: str, years: Sequence[int]) -> DataFrame:
-    replace_partitions(lines, folder, "year", years, file_format="text")
-    stored = lines.sparkSession.read.schema("line string").text(folder)
+def _read_text(spark: SparkSession, folder: str, years: Sequence[int]) -> DataFrame:
+    stored = spark.read.schema("line string").text(folder)
     if "year" not in stored.columns:
         stored = stored.withColumn("year", F.lit(None).cast("int"))
     return stored.where(F.col("year").isin(list(years)))
@@ -78,10 +84,23 @@ def _replace_text(lines: DataFrame, folder: str, years: Sequence[int]) -> DataFr
 def import_averages(lines: DataFrame, output: str) -> DataFrame:
     """Parse averages text, and replace its runs' quarantined lines, those not well-formed."""
     averages, malformed = parse_averages(lines)
-    replace_groups(malformed, f"{output}/quarantined_lines", "run_id", lines)
+    replace_runs(lines, output, quarantined_lines=malformed)
     return averages
 
 
+def replace_runs(lines: DataFrame, output: str, **tables: DataFrame) -> TableSet:
+    """Replace the rows of the lines' runs in the named tables, all at once. Other runs stay."""
+    results = TableSet(lines.sparkSession, output, "run_id")
+    results.replace(lines, tables)
+    results.publish()
+    return results
+
+
+def read_runs(spark: SparkSession, output: str, table: str = "layers") -> DataFrame:
+    """A table that is kept by run, as the last complete job left it."""
+    return TableSet(spark, output, "run_id").read(table)
+
+
 def map_averages(
     lines: DataFrame, output: str, patterns: Sequence[str] = (TEMPERATURE, WIND_SPEED)
 ) -> DataFrame:
@@ -89,9 +108,11 @@ def map_averages(
 
     The patterns are those that the text was exported with. Each layer is written to
     ``<output>/layers`` as a nested record, or as several pages if it is large. The runs at hand
-    are replaced and others stay. Returns their points as read back.
+    are replaced there and in ``quarantined_lines`` at once, and others stay even if the job is
+    stopped. Returns their points as read back.
     """
-    points = averages_heatmap(import_averages(lines, output), hourly_fields(patterns))
+    averages, malformed = parse_averages(lines)
+    points = averages_heatmap(averages, hourly_fields(patterns))
     layers = nest_layers(points, ["run_id", "field", "title", "lo", "hi"], "line_no")
-    stored = replace_groups(layers, f"{output}/layers", "run_id", lines)
-    return explode_layers(stored).select(points.columns)
+    results = replace_runs(lines, output, layers=layers, quarantined_lines=malformed)
+    return explode_layers(results.read_new("layers")).select(points.columns)

@@ -14,10 +14,11 @@ from skytally.operators.groups import spread
 from skytally.operators.heatmaps import averages_heatmap
 from skytally.operators.pictures import draw_pictures, with_pixels
 from skytally.operators.tiles import draw_tiles, obstacle
-from skytally.plans.exports import import_averages
+from skytally.plans.exports import replace_runs
 from skytally.sources.blobs import move_files, run_for_effect, save_files, with_presence
+from skytally.sources.result_text import parse_averages
 from skytally.storage import files
-from skytally.storage.partitions import replace_groups, write_layers
+from skytally.storage.partitions import write_layers
 from skytally.storage.scratch import checkpointed
 
 LEGEND = ("title", "lo", "hi")
@@ -35,10 +36,11 @@ def publish_pictures(
     pixel and their picture's ``path``.
     """
     output = files.qualified(output)
-    points = averages_heatmap(import_averages(lines, output), hourly_fields(patterns))
+    averages, malformed = parse_averages(lines)
+    points = averages_heatmap(averages, hourly_fields(patterns))
     points = checkpointed(points.withColumn("reason", obstacle()))
     undrawn = points.dropna(subset="reason").select(*PICTURE, "line_no", "reason")
-    replace_groups(undrawn, f"{output}/undrawn_points", "run_id", lines)
+    replace_runs(lines, output, quarantined_lines=malformed, undrawn_points=undrawn)
 
     placed = with_pixels(points.where("reason IS NULL").drop("reason"), PICTURE, "line_no")
     placed = checkpointed(placed.withColumn("path", _picture_path(f"{output}/pictures")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.cells import number
 from skytally.layout import CODED_FIELDS, COLUMNS, HOURLY_FIELDS, LOCATION
+from skytally.operators.groups import measured
 from skytally.operators.readings import drop_header_rows
 from skytally.sources.station_csv import (
     accepted,
@@ -18,6 +19,7 @@ from skytally.sources.station_csv import (
     year_folders,
 )
 from skytally.sources.tables import table_path
+from skytally.storage.files import qualified
 from skytally.storage.partitions import read_back, replace_partitions
 from skytally.storage.scratch import staged
 
@@ -52,13 +54,14 @@ def load_store(
     """
     years = year_folders(root) if years is None else years
     listing = list_year_folders(spark, root, years)
-    if origins is None:
-        sources = listing.withColumn("url", F.col("path"))
-    else:
-        sources = listing.join(origins, "file", "left").withColumn("url", F.coalesce("url", "path"))
-    with staged(screen_cells(file_cells(sources, STORED_CELLS), STORED_CELLS)) as screened:
+    cells = file_cells(spark, root, years, STORED_CELLS)
+    with staged(screen_cells(cells, STORED_CELLS)) as screened:
         replace_partitions(folder_rejects(screened, listing), f"{output}/quarantine", "year", years)
-        typed = typed_observations(accepted(screened), "year", "url")
+        rows, url = accepted(screened), F.concat_ws("/", F.lit(qualified(root)), "file")
+        if origins is not None:
+            rows = rows.join(measured(origins).as_lookup(), "file", "left")
+            url = F.coalesce("url", url)
+        typed = typed_observations(rows.withColumn("url", url), "year", "url")
         replace_partitions(typed, f"{output}/observations", "year", years)
     return read_back(typed, f"{output}/observations")
 

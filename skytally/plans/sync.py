@@ -2,8 +2,13 @@
 
 One table holds each listed file's state and means, and in a row without a name each folder's last
 applied page. A run changes all of them in one merge, so a stop leaves no page half applied.
+
+Rows are placed by folder and then by file. So a run reads only its folders' stretches of the table,
+a folder of any size splits into parts, and a changed file has only its own part rewritten.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +16,15 @@ from skytally.functions.csv_cells import has_standard_header
 from skytally.layout import LOCATION, TEMPERATURE
 from skytally.operators.groups import spread
 from skytally.operators.means import raw_monthly_temperatures
-from skytally.sources.listings import earliest_pages, is_good, page_files
+from skytally.sources.listings import is_good, page_files, page_turn
 from skytally.sources.servers import Server, request_all
 from skytally.sources.station_csv import accepted, content_cells, screen_cells
-from skytally.storage.partitions import write_batch
-from skytally.storage.scratch import checkpointed
+from skytally.storage.partitions import add_partitions, partition_labels, write_batch
+from skytally.storage.scratch import scratch_table, written
 from skytally.storage.snapshots import SnapshotTable, hashed_place, overlay
 
 FILE = ["folder_url", "name"]
+FOLDER_PLACES = 1 << 20
 
 _SCHEMA = """
     folder_url string, name string, state string, stamp string, n_requests long,
@@ -34,61 +40,91 @@ def sync_files(pages: DataFrame, server: Server, output: str) -> DataFrame:
     ``<output>/problems``.
     """
     spark = pages.sparkSession
-    table = SnapshotTable(spark, f"{output}/files")
-    while True:
-        applied = _stored(table).where("name IS NULL").selectExpr("folder_url AS url", "page")
-        newer = pages.where(is_good()).join(applied, "url", "left")
-        newer = newer.where(F.isnull("page") | (_page() > F.col("page"))).drop("page")
-        current = checkpointed(earliest_pages(newer))
-        if current.isEmpty():
-            return read_files(spark, output)
-        _apply(current, server, table, f"{output}/problems")
+    table, new = file_table(spark, output), pages.where(is_good())
+    if table.version():
+        folders = new.selectExpr("url AS folder_url")
+        applied = table.read_near(folders, _page_place()).where("name IS NULL")
+        new = new.join(applied.selectExpr("folder_url AS url", "page"), "url", "left")
+        new = new.where(F.isnull("page") | (_page() > F.col("page"))).drop("page")
+    new = new.withColumn("turn", page_turn())
+    listed = page_files(new, "turn").selectExpr("turn", *FILE, "stamp AS listed_stamp")
+    folders = new.select("turn", F.col("url").alias("folder_url"), _page().alias("page"))
+    runs, by_turn = listed.unionByName(folders, True), scratch_table(spark, "pages")
+    add_partitions(runs, by_turn, "turn")
+    for turn in range(len(partition_labels(by_turn))):
+        run = spark.read.schema(runs.drop("turn").schema).parquet(f"{by_turn}/turn={turn}")
+        _apply(run, server, table, f"{output}/problems")
+    return read_files(spark, output)
+
+
+def file_table(spark: SparkSession, output: str) -> SnapshotTable:
+    """The table behind `read_files`."""
+    return SnapshotTable(spark, f"{output}/listed_files")
 
 
 def read_files(spark: SparkSession, output: str) -> DataFrame:
     """Each file ever listed: ``state`` (held, failed or removed), stamp, requests and ``means``."""
-    return _stored(SnapshotTable(spark, f"{output}/files")).where("name IS NOT NULL").drop("page")
+    return _stored_files(file_table(spark, output))
 
 
 def _page() -> Column:
     return F.struct("fetched_at", "page_id")
 
 
-def _stored(table: SnapshotTable, folders: DataFrame | None = None) -> DataFrame:
+def _page_place() -> Column:
+    """The rows of applied pages change in every run, so they lie apart, before all files."""
+    return hashed_place("folder_url") - 1
+
+
+def _folder_place() -> Column:
+    return F.floor(hashed_place("folder_url") * FOLDER_PLACES)
+
+
+def _stored_files(table: SnapshotTable, folders: DataFrame | None = None) -> DataFrame:
     if not table.version():
-        return table.spark.createDataFrame([], _SCHEMA).limit(0)
-    if folders is None:
-        return table.read()
-    return table.read_near(folders, hashed_place("folder_url")).join(folders, "folder_url", "semi")
+        rows = table.spark.createDataFrame([], _SCHEMA).limit(0)
+    elif folders is None:
+        rows = table.read()
+    else:
+        rows = table.read_near(folders, _folder_place(), _folder_place() + 1)
+        rows = rows.join(folders, "folder_url", "left_semi")
+    return rows.where("name IS NOT NULL").drop("page")
+
+
+def _by_file(*tables: DataFrame) -> DataFrame:
+    """The full join, in one shuffle, of tables with a row per file and columns of their own."""
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    others = [name for name in rows.columns if name not in FILE]
+    return rows.groupBy(FILE).agg(*[F.any_value(name, True).alias(name) for name in others])
 
 
-def _apply(pages: DataFrame, server: Server, table: SnapshotTable, problems: str) -> None:
-    folders = pages.select(F.col("url").alias("folder_url"), _page().alias("page"))
-    listed = page_files(pages).selectExpr(*FILE, "stamp AS listed_stamp")
-    known = _stored(table, folders).where("name IS NOT NULL").drop("page")
+def _apply(run: DataFrame, server: Server, table: SnapshotTable, problems: str) -> None:
+    folders = run.where("name IS NULL").select("folder_url", "page")
+    listed = run.where("name IS NOT NULL").drop("page")
     is_dropped = F.expr("listed_stamp IS NULL AND state != 'removed'")
     is_wanted = F.expr("listed_stamp IS NOT NULL AND listed_stamp IS DISTINCT FROM stamp")
-    changing = checkpointed(known.join(listed, FILE, "full").where(is_dropped | is_wanted))
-    wanted = changing.where(is_wanted)
+    known = _stored_files(table, folders)
+    changing = written(_by_file(known, listed).where(is_dropped | is_wanted))
 
-    answers = request_all(wanted.select(*FILE, F.concat(*FILE).alias("url")), server)
+    requests = changing.where(is_wanted).select(*FILE, F.concat(*FILE).alias("url"))
+    answers = request_all(requests, server)
     problem = F.when(F.col("outcome") != "ok", F.col("outcome"))
     problem = problem.when(~has_standard_header("content"), "bad_header").alias("problem")
     noted = answers.select(*FILE, "status", problem).dropna(subset="problem")
     write_batch(noted, problems, table.version())
 
-    fetched = answers.where("outcome = 'ok'").selectExpr(*FILE, "true AS fetched")
-    requested = wanted.join(fetched.join(_file_means(answers), FILE, "left"), FILE, "left")
-    requested = requested.selectExpr(
+    fetched = answers.where("outcome = 'ok'")
+    outcomes = _by_file(changing, fetched.selectExpr(*FILE, "true fetched"), _file_means(fetched))
+    changes = outcomes.withColumn("dropped", F.isnull("listed_stamp")).selectExpr(
         *FILE,
-        "IF(fetched OR state = 'held', 'held', 'failed') AS state",
-        "IF(fetched, listed_stamp, stamp) AS stamp",
-        "coalesce(n_requests, 0) + 1 AS n_requests",
-        "IF(fetched, new_means, means) AS means",
+        "IF(dropped, 'removed', IF(fetched OR state = 'held', 'held', 'failed')) AS state",
+        "IF(dropped OR fetched, listed_stamp, stamp) AS stamp",
+        "coalesce(n_requests, 0) + int(NOT dropped) AS n_requests",
+        "IF(dropped OR fetched, new_means, means) AS means",
     )
-    dropped = changing.where(is_dropped).selectExpr(*FILE, "'removed' AS state", "n_requests")
-    changes = requested.unionByName(dropped, True).unionByName(folders, True)
-    table.merge(changes, hashed_place("folder_url"), lambda old, new: overlay(old, new, FILE))
+    file_place = _folder_place() + hashed_place("name")
+    place = F.when(F.isnull("name"), _page_place()).otherwise(file_place)
+    table.merge(changes.unionByName(folders, True), place, lambda old, new: overlay(old, new, FILE))
 
 
 def _file_means(answers: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from skytally.layout import LOCATION, TEMPERATURE
 from skytally.operators.groups import with_group_totals
 from skytally.operators.heatmaps import with_colors
 from skytally.plans.acquisition import failed_requests
-from skytally.plans.analysis import archive_rejects
+from skytally.sources.archive_rows import archive_rejects
 from skytally.sources.archives import catalog_archives, screen_members, write_archives
 from skytally.sources.blobs import list_files
 from skytally.sources.listings import listed_files

@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.functions.addresses import stored_name
 from skytally.layout import LOCATION
 from skytally.operators.heatmaps import POINT_COLUMNS, SCALE_COLUMNS
-from skytally.plans import analysis, daily, daily_loop, exports, images, yearly_maps
-from skytally.sources.landing import land_archives, land_station_files, landed_archive_id
+from skytally.plans import analysis, daily, daily_loop, exports, images, recovery, yearly_maps
+from skytally.sources.landing import (
+    land_archives,
+    land_station_files,
+    land_unusable_files,
+    landed_archive_id,
+)
 from skytally.sources.result_text import averages_values, describe_readings_lines, parse_averages
 from skytally.sources.servers import table_server
 from skytally.sources.tables import read_spread, read_table
@@ -98,3 +104,21 @@ def daily_fetch_to_map(
     )
     draws = daily_loop.read_draws(spark, output).drop("path", "batch")
     return draws.join(maps, "page_id", "left").fillna(0, ["n_rows", "n_locations"])
+
+
+def recover_quarantined_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Win back the files of broken archives and those without a header, and report on each."""
+    zips, loose, output = (scratch_folder(spark, it) for it in ("archives", "files", "recovered"))
+    land_archives(read_spread(spark, folder, "weather_archives"), zips)
+    land_unusable_files(read_spread(spark, folder, "station_files"), loose)
+    recovery.recover_files(spark, zips, loose, output)
+    urls = read_table(spark, folder, "station_files")
+    urls = urls.select(stored_name("url").alias("origin"), "url")
+    report = recovery.recovery_report(spark, output).join(urls, "origin", "left")
+    return report.select(
+        F.when(F.isnotnull("member"), landed_archive_id("origin")).alias("archive_id"),
+        F.coalesce("member", "url").alias("name"),
+        "outcome",
+        "n_rows",
+        "temperature",
+    )

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.layout import LOCATION, TEMPERATURE
@@ -15,7 +15,7 @@ from skytally.storage.partitions import read_batches
 from skytally.storage.scratch import checkpointed, scratch_folder
 from skytally.storage.snapshots import SnapshotTable
 from skytally.streaming import archives, observations
-from skytally.streaming.deliveries import delivery_name
+from skytally.streaming.deliveries import delivery_name, read_deliveries
 from skytally.streaming.feeds import replay
 from skytally.streaming.lines import ingest_lines
 
@@ -71,13 +71,13 @@ def analyze_on_arrival(
     schedule = checkpointed(
         number_large_groups(table.select(order), [], order).select(
             "archive_id",
-            F.floor(F.col("pos") / per_batch).alias("batch"),
+            F.floor(F.col("pos") / per_batch).alias("turn"),
             F.format_string("weather-%d.zip", F.col("pos") % per_batch).alias("archive"),
         )
     )
     landing, output = scratch_folder(spark, "landing"), scratch_folder(spark, "analysis")
-    for batch in range(BATCHES):
-        due = table.join(schedule.where(F.col("batch") == batch), "archive_id")
+    for turn in range(BATCHES):
+        due = table.join(schedule.where(F.col("turn") == turn), "archive_id")
         land_archives(due, landing, F.col("archive"))
         archives.analyze_and_retire(spark, landing, output, patterns).awaitTermination()
 
@@ -88,8 +88,11 @@ def analyze_on_arrival(
     shown = "n_months long, value double, lo double, hi double, color_index int"
     points = read_batches(spark, f"{output}/heatmap", f"{place}, field string, {shown}")
     points = points.select("*", location).join(counts, [*delivery, "location"])
+    uses_before = F.row_number().over(Window.partitionBy("archive").orderBy("batch")) - 1
+    delivered = read_deliveries(spark, output).select(*delivery, uses_before.alias("turn"))
     return (
-        schedule.join(_consumed(spark, output), F.col("name") == delivery_name(F.col("batch")))
+        schedule.join(delivered, ["archive", "turn"])
+        .join(_consumed(spark, output), F.col("name") == delivery_name(F.col("batch")))
         .join(points, delivery, "left")
         .select(
             *["archive_id", "field", *LOCATION, "n_readings", "n_months"],

@@ -5,6 +5,7 @@ entries named ``*.csv`` outside any folder, and of several with one name the las
 only ever data, never paths.
 """
 
+import codecs
 import hashlib
 import io
 import lzma
@@ -12,7 +13,8 @@ import struct
 import zipfile
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import groupby
 from typing import BinaryIO
@@ -20,6 +22,8 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from skytally.functions.addresses import stored_name
 from skytally.functions.csv_cells import HEADER_BYTES, starts_with_header
@@ -35,6 +39,7 @@ from skytally.sources.blobs import (
 from skytally.sources.station_csv import screen_cells
 from skytally.sources.text_blocks import block_cells
 from skytally.storage.files import open_file, publish
+from skytally.storage.scratch import written
 
 # Smaller archives are fetched in one request; larger ones are read in place, piece by piece.
 IN_MEMORY_BYTES = 32 << 20
@@ -57,6 +62,15 @@ _MEMBER = (
     "readable boolean, member string, n_copies int, member_size long, sha256 string, usable boolean"
 )
 
+# Gets a member's entry, the number of entries with its name and its data, and yields rows.
+Take = Callable[[zipfile.ZipInfo, int, BinaryIO], Iterable[tuple]]
+
+
+class Damage(Exception):
+    """An archive is not sound. ``is_late`` tells that rows of it had already been handed on."""
+
+    is_late = False
+
 
 class StorageFailure(Exception):
     """The store failed to deliver bytes. The task is retried, and the archive is not judged."""
@@ -76,7 +90,7 @@ def catalog_archives(
     def describe(path: str, *stamp) -> list[tuple]:
         if stamp and not is_unchanged(path, *stamp):
             return []
-        with _fetch(path) as source:
+        with open_archive(path) as source:
             members = _verified_members(source, digests)
         rows, offset = [], 0
         for entry, *facts in members or ():
@@ -90,25 +104,114 @@ def catalog_archives(
 
 
 def unpack_members(archives: DataFrame) -> DataFrame:
-    """Like `catalog_archives` for archives in ``content``, which becomes the member's bytes."""
+    """Like `catalog_archives` for archives in ``content``, which becomes the member's bytes.
 
-    def unpack(content: bytes | None) -> Iterator[tuple]:
-        source = io.BytesIO(content or b"")
-        members = _verified_members(source, digests=True)
-        if not members:
-            yield (members is not None, *[None] * 6)
-            return
-        with zipfile.ZipFile(source) as archive:
-            for entry, *facts in members:
-                yield True, entry.filename, *facts, archive.read(entry)
+    Each entry is inflated once. The members of a large archive leave before its last checksum is
+    known. If that fails, its unreadable row has ``revokes`` set, and its other rows don't count.
+    """
+
+    def take(entry: zipfile.ZipInfo, copies: int, data: BinaryIO) -> Iterator[tuple]:
+        content = data.read()
+        facts = len(content), hashlib.sha256(content).hexdigest()
+        usable = starts_with_header(content[:HEADER_BYTES])
+        yield True, entry.filename, copies, *facts, usable, False, content
 
-    return expand_rows(archives, unpack, ["content"], f"{_MEMBER}, content binary", ["content"])
+    def unpack(content: bytes | None) -> Iterator[tuple]:
+        member = None
+        try:
+            for member in _held_back(inflate_once(io.BytesIO(content or b""), take)):
+                yield member
+        except Damage as damage:
+            yield False, *[None] * 5, damage.is_late, None
+        else:
+            if member is None:
+                yield True, *[None] * 5, False, None
+
+    added = f"{_MEMBER}, revokes boolean, content binary"
+    return expand_rows(archives, unpack, ["content"], added, ["content"])
+
+
+def inflate_once(
+    source: BinaryIO, take: Take, first: int = 0, stop: int | None = None
+) -> Iterator[tuple]:
+    """Verify a range of entries, while ``take`` reads the members among them. Raises `Damage`."""
+    with as_damage(), zipfile.ZipFile(source) as archive:
+        copies = Counter(archive.namelist())
+        for entry in archive.infolist()[first:stop]:
+            with archive.open(entry) as data:
+                if is_member(entry.filename) and archive.getinfo(entry.filename) is entry:
+                    yield from take(entry, copies[entry.filename], data)
+                while data.read(CHUNK_BYTES):
+                    pass
+
+
+def read_once(path: str, take: Take, first: int, stop: int | None) -> Iterator[tuple]:
+    """`inflate_once` for a file. Rows end in their bytes, if any, and a slice of those waits."""
+    with open_archive(path) as source:
+        yield from _held_back(inflate_once(source, take, first, stop))
+
+
+def _held_back(rows: Iterator[tuple]) -> Iterator[tuple]:
+    waiting, size, any_left = [], 0, False
+    try:
+        for row in rows:
+            waiting.append(row)
+            size += len(row[-1] or b"")
+            if size > SLICE_BYTES:
+                yield from waiting
+                waiting, size, any_left = [], 0, True
+    except Damage as damage:
+        damage.is_late = any_left
+        raise
+    yield from waiting
+
+
+def entry_slices(path: str) -> list[tuple[int, int | None, bool]]:
+    """Ranges of entries with a slice of text each, and whether one alone outgrows that size."""
+    try:
+        with open_archive(path) as source, as_damage(), zipfile.ZipFile(source) as archive:
+            sizes = [entry.file_size for entry in archive.infolist()]
+    except Damage:
+        return [(0, None, False)]
+    slices, first, total = [], 0, 0
+    for number, size in enumerate(sizes):
+        if number and total + size > SLICE_BYTES:
+            slices.append((first, number, total > SLICE_BYTES))
+            first, total = number, 0
+        total += size
+    return [*slices, (first, len(sizes), total > SLICE_BYTES)]
+
+
+def is_member(name: str) -> bool:
+    """Whether an entry's name is that of a station file."""
+    return name.endswith(".csv") and "/" not in name
+
+
+def line_blocks(head: bytes, data: BinaryIO) -> Iterator[bytes]:
+    """A file's first bytes and its rest in blocks of whole lines, without a byte-order mark."""
+    parts = [head.removeprefix(codecs.BOM_UTF8)]
+    while chunk := data.read(CHUNK_BYTES):
+        if cut := max(chunk.rfind(b"\n"), chunk.rfind(b"\r")) + 1:
+            yield b"".join([*parts, chunk[:cut]])
+            parts = []
+        parts.append(chunk[cut:])
+    if any(parts):
+        yield b"".join(parts)
+
+
+@contextmanager
+def as_damage() -> Iterator[None]:
+    """Turn the many ways in which reading a broken ZIP fails into `Damage`."""
+    try:
+        yield
+    except _DAMAGE as error:
+        raise Damage(str(error)) from error
 
 
 def screen_members(
     catalog: DataFrame, columns: Sequence[str], *keys: str, keep_date_text: bool = False
 ) -> DataFrame:
-    """`screen_cells` for the `member_cells` of a catalog."""
+    """`screen_cells` for the `member_cells` of a catalog, for jobs that need the catalog first."""
     cells = member_cells(catalog, columns, *keys)
     return screen_cells(cells, columns, keep_date_text=keep_date_text)
 
@@ -131,11 +234,10 @@ def member_cells(catalog: DataFrame, columns: Sequence[str], *keys: str) -> Data
 
 def _text_blocks(members: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Expansion]:
     def read_blocks(path: str, names: list[str]) -> Iterator[tuple]:
-        with _fetch(path) as source, zipfile.ZipFile(source) as archive:
+        with open_archive(path) as source, zipfile.ZipFile(source) as archive:
             for name in names:
-                with io.TextIOWrapper(archive.open(name), "utf-8-sig", "replace") as text:
-                    while block := text.read(CHUNK_BYTES):
-                        yield name, (block + text.readline()).encode()
+                with archive.open(name) as data:
+                    yield from ((name, it) for it in line_blocks(data.read(HEADER_BYTES), data))
 
     slices = (
         spread(members, "path", "slice", per_task=ARCHIVES_PER_TASK)
@@ -163,27 +265,47 @@ def write_archives(members: DataFrame) -> None:
     Members stream into the archive one at a time. It appears only when complete, and the same
     members always give the same bytes. Null content adds no entry, but its archive is written.
     """
+    run_for_effect(_packed(members.select("path", "member", "content"), read_back=False))
+
+
+def write_and_verify_archives(members: DataFrame) -> DataFrame:
+    """`write_archives`, where each task also reads its archives back.
+
+    Returns the rows without their content, and with the ``member_size`` that was found there.
+    """
+    return written(_packed(members, read_back=True))
+
+
+def _packed(members: DataFrame, read_back: bool) -> DataFrame:
+    schema = StructType(members.drop("content").schema.fields[:]).add("member_size", "long")
+    arrow_schema = to_arrow_schema(schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))
-        for path, group in groupby(rows, key=lambda row: row[0]):
-            publish(path, partial(_write_zip, group))
-            yield pa.record_batch({"path": [path]})
+        rows = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+        for path, group in groupby(rows, key=lambda row: row["path"]):
+            packed, sizes = [], {}
+            publish(path, partial(_write_zip, group, packed))
+            if read_back:
+                with open_archive(path) as source:
+                    sizes = dict(inflate_once(source, lambda it, *_: [(it.filename, it.file_size)]))
+            found = [row | {"member_size": sizes.get(row["member"])} for row in packed]
+            yield pa.RecordBatch.from_pylist(found, arrow_schema)
 
-    ordered = members.select("path", "member", "content").repartition("path")
-    run_for_effect(ordered.sortWithinPartitions("path", "member").mapInArrow(pack, "path string"))
+    ordered = members.repartition("path").sortWithinPartitions("path", "member")
+    return ordered.mapInArrow(pack, schema)
 
 
-def _write_zip(rows: Iterable[list], sink: BinaryIO) -> None:
+def _write_zip(rows: Iterable[dict], packed: list[dict], sink: BinaryIO) -> None:
     with zipfile.ZipFile(sink, "w") as archive:
-        for _, member, content in rows:
-            if content is not None:
-                entry = zipfile.ZipInfo(member)
+        for row in rows:
+            if (content := row.pop("content")) is not None:
+                entry = zipfile.ZipInfo(row["member"])
                 entry.external_attr = 0o644 << 16
                 archive.writestr(entry, content, zipfile.ZIP_DEFLATED, compresslevel=3)
+            packed.append(row)
 
 
-def _fetch(path: str) -> BinaryIO:
+def open_archive(path: str) -> BinaryIO:
     """The archive as a file whose reads fail with nothing that could be taken for damage."""
     source = open_file(path)
     if source.size() > IN_MEMORY_BYTES:
@@ -228,21 +350,16 @@ class _InPlace(io.RawIOBase):
 
 def _verified_members(source: BinaryIO, digests: bool) -> list[tuple] | None:
     """Each member's entry, copies, size, digest and usability; None if the archive is damaged."""
-    members, copies = {}, Counter()
+
+    def describe(entry: zipfile.ZipInfo, copies: int, data: BinaryIO) -> Iterator[tuple]:
+        head = data.read(HEADER_BYTES)
+        digest = hashlib.sha256(head)
+        while digests and (chunk := data.read(CHUNK_BYTES)):
+            digest.update(chunk)
+        sha256 = digest.hexdigest() if digests else None
+        yield entry, copies, entry.file_size, sha256, starts_with_header(head)
+
     try:
-        with zipfile.ZipFile(source) as archive:
-            for entry in archive.infolist():
-                with archive.open(entry) as data:
-                    head = data.read(HEADER_BYTES)
-                    digest = hashlib.sha256(head)
-                    while chunk := data.read(CHUNK_BYTES):
-                        if digests:
-                            digest.update(chunk)
-                name = entry.filename
-                if name.endswith(".csv") and "/" not in name:
-                    copies[name] += 1
-                    facts = copies[name], entry.file_size, digest.hexdigest() if digests else None
-                    members[name] = (entry, *facts, starts_with_header(head))
-    except _DAMAGE:
+        return list(inflate_once(source, describe))
+    except Damage:
         return None
-    return list(members.values())

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.addresses import stored_name
+from skytally.functions.csv_cells import has_standard_header
 from skytally.sources.blobs import run_for_effect, save_files
 from skytally.sources.servers import is_fetched
 from skytally.storage import files
@@ -21,6 +22,14 @@ def land_station_files(answers: DataFrame, root: str) -> None:
     run_for_effect(save_files(answers.where(is_fetched()).select(path, "content")))
 
 
+def land_unusable_files(answers: DataFrame, folder: str) -> None:
+    """Set aside, in one folder, the fetched CSV files that lack the standard header."""
+    is_csv = is_fetched() & F.col("url").endswith(".csv")
+    path = F.concat_ws("/", F.lit(files.qualified(folder)), stored_name("url")).alias("path")
+    unusable = answers.where(is_csv & ~has_standard_header("content"))
+    run_for_effect(save_files(unusable.select(path, "content")))
+
+
 def land_archives(archives: DataFrame, folder: str, name: Column | None = None) -> DataFrame:
     """Save each archive, and return the rows with ``path`` in place of the content.
 

@@ -25,10 +25,9 @@ def latest_pages(pages: DataFrame, count: int = 1) -> DataFrame:
     return aged.where(F.col("age") <= count)
 
 
-def earliest_pages(pages: DataFrame) -> DataFrame:
-    """The first of each folder's pages, in the order in which they were fetched."""
-    place = F.row_number().over(Window.partitionBy("url").orderBy("fetched_at", "page_id"))
-    return pages.withColumn("place", place).where("place = 1").drop("place")
+def page_turn(folder: str = "url") -> Column:
+    """The place of a row's page among those of its folder, from 0, in the order of fetching."""
+    return F.dense_rank().over(Window.partitionBy(folder).orderBy("fetched_at", "page_id")) - 1
 
 
 def page_entries(
@@ -69,11 +68,11 @@ def listed_files(pages: DataFrame) -> DataFrame:
     return page_files(latest_pages(pages))
 
 
-def page_files(pages: DataFrame) -> DataFrame:
+def page_files(pages: DataFrame, *carried: str) -> DataFrame:
     """The distinct station files on each good page, with their greatest stamp."""
     return (
         page_entries(pages)
-        .groupBy(F.col("url").alias("folder_url"), "page_id", "year", "name", "file_url")
+        .groupBy(F.col("url").alias("folder_url"), "page_id", "year", "name", "file_url", *carried)
         .agg(F.max("stamp").alias("stamp"))
     )
 

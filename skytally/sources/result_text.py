@@ -2,51 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.cells import once
 from skytally.functions.tuple_text import (
+    LINE_CLOSING,
     count_inner_lists,
     inner_list,
     line_averages,
     line_location,
+    line_opening,
     location_line,
     printed,
     quoted,
 )
 from skytally.layout import LOCATION
-from skytally.operators.groups import number_large_groups
+from skytally.operators.groups import number_as_read
 from skytally.operators.means import monthly_series
 from skytally.operators.readings import location_histories
 
-READINGS_PER_PIECE = 50_000
+READINGS_PER_PIECE = 4_096
 
 
-def _joined_in_order(place: str, text: Column | str) -> Column:
-    pieces = F.sort_array(F.collect_list(F.struct(place, F.concat(text).alias("text"))))
-    return F.array_join(pieces["text"], ", ")
-
-
-def readings_lines(
+def readings_pieces(
     rows: DataFrame,
     fields: Sequence[str],
     within: Sequence[str] = (),
     piece_size: int = READINGS_PER_PIECE,
 ) -> DataFrame:
-    """A ``line`` per location with all its raw readings, in order of DATE text and value.
+    """Each location's line of raw readings, in order of DATE text and value, cut into pieces.
 
-    The format puts a location on one line, but sorting and printing are done in pieces across
-    the cluster. Only the finished pieces, a few bytes per reading, meet to be joined.
+    The ``text`` of a location's rows in order of ``piece`` is its line, with the line feed. The
+    pieces are sorted and printed across the cluster, and `write_lines` never joins them.
     """
     keys = [*within, *LOCATION]
+    reading = F.struct("pos", inner_list(*map(quoted, fields)).alias("text"))
+    printed_piece = F.array_join(F.sort_array(F.collect_list(reading))["text"], ", ")
+    before = F.when(F.col("piece") == 0, line_opening()).otherwise(", ")
+    after = F.when(F.max("pos") == F.max("n_readings") - 1, f"{LINE_CLOSING}\n").otherwise("")
     return (
         location_histories(rows, fields, within)
-        .groupBy(*keys, F.expr(f"pos div {piece_size}").alias("piece"))
-        .agg(_joined_in_order("pos", inner_list(*map(quoted, fields))).alias("text"))
-        .groupBy(*keys)
-        .agg(location_line(_joined_in_order("piece", "text")).alias("line"))
-        .select(*within, "line")
+        .withColumn("piece", F.expr(f"pos div {piece_size}"))
+        .groupBy(*keys, "piece")
+        .agg(F.concat(before, printed_piece, after).alias("text"))
     )
 
 
@@ -113,10 +112,13 @@ def named_averages(lines: DataFrame, fields: Sequence[str], strict: bool = False
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The text files under a path as ``run_id`` (their folder's name), ``line_no`` and ``line``.
 
-    Shards have no order, so a folder's lines are numbered from 1 in the order of their text.
+    A folder's lines are numbered from 1 as they lie in its files, which are taken in order of name.
     """
     reader = spark.read.schema("line string").option("recursiveFileLookup", True)
-    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    lines = reader.text(path).withColumn("run_id", folder)
-    numbered = number_large_groups(lines, ["run_id"], ["line"])
+    lines = reader.text(path).select(
+        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("run_id"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
+        "line",
+    )
+    numbered = number_as_read(lines, ["run_id"], "block")
     return numbered.selectExpr("run_id", "pos + 1 AS line_no", "line")

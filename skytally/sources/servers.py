@@ -1,12 +1,7 @@
 """Request many addresses at once, from the web or from a table of recorded answers."""
 
 import datetime as dt
-import http.client
 import math
-import string
-import urllib.error
-import urllib.parse
-import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -14,16 +9,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.groups import broadcast_if_small, number_large_groups
-from skytally.sources.blobs import expand_rows
+from skytally.operators.groups import Measured, measured, number_large_groups
+from skytally.session import observing
+from skytally.sources.blobs import save_files
+from skytally.sources.web import WebServer
 from skytally.storage.partitions import partition_labels, read_back, write_batch
-from skytally.storage.scratch import checkpointed, scratch_table
+from skytally.storage.scratch import scratch_table
 
 REQUESTS_PER_WAVE = 8_192
 
 # Takes requests with a ``url`` and adds ``status`` and ``content`` to those whose address it knows.
-# The status is null if no answer came in time. A server may name its own ``requests_per_wave``.
+# The status is null if no answer came in time. A server may have its own ``wave_size(requests)``.
 Server = Callable[[DataFrame], DataFrame]
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def is_fetched() -> Column:
@@ -34,11 +32,13 @@ def is_fetched() -> Column:
 @dataclass(frozen=True)
 class _Replay:
     recorded: DataFrame
-    # Every wave would scan the whole table again, and the join is spread over the cluster anyway.
-    requests_per_wave: float = math.inf
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        return self.recorded.join(broadcast_if_small(requests), "url")
+        return self.recorded.join(requests, "url")
+
+    def wave_size(self, requests: DataFrame) -> float:
+        """Every wave would scan the table again, and the join is spread over the cluster anyway."""
+        return math.inf
 
 
 def table_server(answers: DataFrame) -> Server:
@@ -46,33 +46,8 @@ def table_server(answers: DataFrame) -> Server:
     return _Replay(answers.select("url", "status", "content"))
 
 
-def web_server(connections: int = 16, timeout: float = 60.0) -> Server:
-    """A server that sends GET requests from the executors, at most ``connections`` at a time."""
-
-    def serve(requests: DataFrame) -> DataFrame:
-        queues, added = requests.repartition(connections, "url"), "status int, content binary"
-        return expand_rows(queues, lambda url: [get(url, timeout)], ["url"], added)
-
-    return serve
-
-
-def get(url: str, timeout: float) -> tuple[int | None, bytes | None]:
-    """The status and content of one address. A failure is a result, not an exception."""
-    try:
-        address = urllib.parse.quote(url, safe=string.punctuation)
-        with urllib.request.urlopen(address, timeout=timeout) as answer:
-            return answer.status or 200, answer.read()
-    except urllib.error.HTTPError as refusal:
-        return refusal.code, None
-    except (OSError, ValueError, http.client.HTTPException):
-        return None, None
-
-
 def request_all(
-    requests: DataFrame,
-    server: Server,
-    keep: Callable[[DataFrame], DataFrame] = lambda answers: answers,
-    retries: int = 1,
+    requests: DataFrame, server: Server, keep: Keep = lambda answers: answers, retries: int = 1
 ) -> DataFrame:
     """Send each distinct request for a ``url`` now, and again if it fails.
 
@@ -82,39 +57,63 @@ def request_all(
     scratch space, so using them sends no further requests. ``keep`` can put the content elsewhere
     instead, in the task that received it.
 
-    A server is asked by few tasks at a time, so many requests go out in waves. That keeps the tasks
-    short, and one that is lost repeats little.
+    Requests and successes are counted by the passes that write them.
     """
-    keys = requests.columns
+    keys, pending, fetched = requests.columns, requests.distinct(), []
+    for _ in range(retries + 1):
+        asked = measured(pending)
+        answers, successes = _ask(asked, server, keep)
+        fetched.append(answers.where("outcome = 'ok'"))
+        if successes == asked.n_rows:
+            return reduce(DataFrame.union, fetched)
+        pending = asked.rows.join(fetched[-1].select(keys), keys, "left_anti")
+    last = asked.rows.join(answers.drop("content"), keys, "left")
+    outcome = F.expr("IF(outcome IS NULL, 'absent', 'failed')")
+    failures = last.where("outcome IS DISTINCT FROM 'ok'").withColumn("outcome", outcome)
+    return reduce(DataFrame.union, fetched).unionByName(failures, allowMissingColumns=True)
+
+
+def download_all(requests: DataFrame, server: Server, retries: int = 1) -> DataFrame:
+    """`request_all`, but each fetched file is saved at its request's ``path`` and not returned.
+
+    From the web a file streams straight to its path, and so may be of any size.
+    """
+    if isinstance(server, WebServer):
+        return request_all(requests, server.into_files(), lambda it: it.drop("content"), retries)
+    return request_all(requests, server, lambda it: save_files(it).drop("saved"), retries)
+
+
+def _ask(asked: Measured, server: Server, keep: Keep) -> tuple[DataFrame, int]:
+    """The stored answers, and how many of them are ok."""
     checked = {
         "outcome": F.when(is_fetched(), "ok").otherwise("failed"),
         "content": F.when(is_fetched(), F.col("content")),
     }
-    per_wave = getattr(server, "requests_per_wave", REQUESTS_PER_WAVE)
-    pending, settled = requests.distinct(), []
-    for attempt in range(retries + 1):
-        pending = checkpointed(pending)
-        count = pending.count()
-        if attempt and not count:
-            return reduce(DataFrame.union, settled)
-        table = scratch_table(requests.sparkSession, "answers")
-        waves = [pending] if count <= per_wave else _in_waves(pending, per_wave)
-        for wave, some in enumerate(waves):
-            answers = write_batch(keep(server(some).withColumns(checked)), table, wave)
-        answers = read_back(answers, table)
-        settled.append(answers.where("outcome = 'ok'"))
-        pending = pending.join(settled[-1].select(keys), keys, "left_anti")
-    failures = pending.join(answers.drop("content"), keys, "left").fillna("absent", "outcome")
-    fetched = reduce(DataFrame.union, settled)
-    return fetched.unionByName(checkpointed(failures), allowMissingColumns=True)
-
-
-def _in_waves(requests: DataFrame, size: int) -> Iterator[DataFrame]:
-    """Deal the requests into a folder per wave, so that no wave reads those of the others."""
-    spark = requests.sparkSession
+    table, successes = scratch_table(asked.rows.sparkSession, "answers"), 0
+    for wave, some in enumerate(_in_waves(asked, server)):
+        answers = keep(server(some).withColumns(checked))
+        watched, counted = observing(answers, ok=F.count_if(F.col("outcome") == "ok"))
+        write_batch(watched, table, wave)
+        successes += counted.get["ok"]
+    return read_back(answers, table), successes
+
+
+def _in_waves(asked: Measured, server: Server) -> Iterator[DataFrame]:
+    """A server is asked by few tasks. Waves keep them short, so that a lost one repeats little.
+
+    Requests are dealt in turn, which gives every wave its share of every host, and into a folder
+    per wave, so that no wave reads those of the others.
+    """
+    spark, size = asked.rows.sparkSession, REQUESTS_PER_WAVE
+    if asked.n_rows > size and hasattr(server, "wave_size"):
+        size = server.wave_size(asked.rows)
+    if asked.n_rows <= size:
+        yield asked.as_lookup()
+        return
     table = scratch_table(spark, "requests")
-    numbered = number_large_groups(requests.selectExpr("struct(*) AS request"), [], ["request"])
-    dealt = numbered.selectExpr("request", f"pos div {size} AS wave")
+    wrapped = asked.rows.selectExpr("url", "struct(*) AS request")
+    numbered = number_large_groups(wrapped, [], ["url"])
+    dealt = numbered.selectExpr("request", f"pos % {math.ceil(asked.n_rows / size)} AS wave")
     dealt.repartition("wave").write.parquet(table, partitionBy="wave")
     for folder in partition_labels(table).values():
         yield spark.read.parquet(folder).select("request.*")

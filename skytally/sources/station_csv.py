@@ -1,33 +1,32 @@
 """Station CSV text: lines to columns, and data apart from headers and damage."""
 
-import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.cells import once
 from skytally.functions.csv_cells import (
     HEADER_BYTES,
+    cell_splitter,
     has_standard_header,
     split_cells,
     split_lines,
     starts_with_header,
 )
 from skytally.functions.times import bad_date_error, parse_time
-from skytally.layout import COLUMNS, LOCATION
+from skytally.layout import COLUMNS, HOURLY_FIELDS, LOCATION
+from skytally.operators.groups import spread
 from skytally.operators.means import by_month, finite_mean
 from skytally.operators.readings import IDENTITY, is_header, with_numbers
-from skytally.sources.blobs import Expansion, expansion, list_files, with_head
+from skytally.sources.blobs import Expansion, list_files, with_head
 from skytally.sources.text_blocks import block_cells, with_identity
 from skytally.storage import files
 from skytally.storage.scratch import checkpointed
 
 FILES_PER_TASK = 512
-TEXT_BYTES_PER_TASK = 256 << 20
-SPLIT_BYTES = 8 << 20
-
-_LINE_END = re.compile(rb"[\r\n]")
 
 
 def parse_lines(lines: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
@@ -122,46 +121,53 @@ def list_year_folders(spark: SparkSession, root: str, years: Iterable[int]) -> D
     return named.selectExpr("int(substring_index(file, '/', 1)) AS year", "*")
 
 
-def file_cells(listing: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The parsed lines of the listed files that have the standard header.
+def file_cells(
+    spark: SparkSession, root: str, years: Iterable[int], columns: Sequence[str]
+) -> DataFrame:
+    """``year``, ``file`` and the parsed lines of the years' files with the standard header.
 
-    Tasks read ranges of bytes, so that many small files share a task and a large one is divided.
-    Columns of the listing other than ``path`` and ``size`` come along.
+    Spark's text reader lists and splits the files. Each year is a branch of its own, and the hourly
+    cells are cut apart from the others. So a later filter on the year leaves the other years'
+    files unopened, and a later choice of hourly columns spares the cutting of a hundred others.
     """
-    starts = listing.withColumn("start", F.expr(f"explode(sequence(0L, size, {SPLIT_BYTES}))"))
-    splits = starts.repartition(_tasks(listing), "path", "start")
-    inputs = ["path", "start"]
-    blocks = expansion(splits, _read_split, inputs, "block binary", drop=[*inputs, "size"])
-    return block_cells(splits, blocks, columns)
+    root, wanted = files.qualified(root), with_identity(columns)
+    common = [name for name in wanted if name in (*IDENTITY, *HOURLY_FIELDS)]
+    rare = [name for name in wanted if name not in common]
+
+    @F.arrow_udf("boolean")
+    def has_header(names: pa.Array) -> pa.Array:
+        coded = names.dictionary_encode()
+        found = [_is_usable(f"{root}/{name}") for name in coded.dictionary.to_pylist()]
+        return pa.array(found, pa.bool_()).take(coded.indices)
+
+    # Marked so, a function is not copied into the filters on its result, and runs once per line.
+    parts = {
+        "usable": has_header.asNondeterministic()("file"),
+        "common": cell_splitter(common).asNondeterministic()("line"),
+        "rare": cell_splitter(rare).asNondeterministic()("line"),
+    }
+    cells = [f"common.{name}" for name in ("n_cells", *common)] + [f"rare.{name}" for name in rare]
 
+    def branch(year: int, folders: list[str]) -> DataFrame:
+        lines = spark.read.schema("line string").text(folders, pathGlobFilter="*.csv")
+        name = f"concat('{year}/', url_decode(replace(_metadata.file_name, '+', '%2B'))) AS file"
+        lines = lines.where("line != ''").selectExpr(name, "make_valid_utf8(line) AS line")
+        parsed = lines.withColumns(parts).where("usable")
+        return parsed.selectExpr(f"int({year}) AS year", "file", *cells, "line")
 
-def content_cells(contents: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The parsed lines of files that are held in ``content``. Other columns come along."""
-    blocks = contents.withColumnRenamed("content", "block")
-    return block_cells(blocks, Expansion(iter, blocks.schema), columns)
+    branches = [branch(it, [f"{root}/{it}"]) for it in years if files.exists(f"{root}/{it}")]
+    return reduce(DataFrame.union, branches or [branch(0, [])])
 
 
-def _tasks(listing: DataFrame) -> int:
-    count, total = listing.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
-    cores = listing.sparkSession.sparkContext.defaultParallelism
-    return max(cores, count // FILES_PER_TASK, total // TEXT_BYTES_PER_TASK)
+def _is_usable(path: str) -> bool:
+    with files.open_file(path) as source:
+        return starts_with_header(source.read(HEADER_BYTES))
 
 
-def _read_split(path: str, start: int) -> Iterator[tuple[bytes]]:
-    """The lines that follow the line ends in a range of the file. So none gives the header."""
-    with files.open_file(path) as source:
-        if not starts_with_header(source.read(HEADER_BYTES)):
-            return
-        source.seek(start)
-        text = source.read(min(SPLIT_BYTES, source.size() - start))
-        if first := _LINE_END.search(text):
-            parts = [text[first.end() :]]
-            while more := source.read(1 << 14):
-                rest_of_line, *beyond = _LINE_END.split(more, maxsplit=1)
-                parts.append(rest_of_line)
-                if beyond:
-                    break
-            yield (b"".join(parts),)
+def content_cells(contents: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The parsed lines of files that are held in ``content``. Other columns come along."""
+    blocks = contents.withColumnRenamed("content", "block")
+    return block_cells(blocks, Expansion(iter, blocks.schema), columns)
 
 
 def scan_observations(
@@ -172,18 +178,19 @@ def scan_observations(
 ) -> DataFrame:
     """The data rows of the year folders' usable files: ``file_year``, ``file`` and raw cells.
 
-    Only the given columns and those of a row's identity are cut out of the text, so name the ones
-    that you need. Damage is skipped; the jobs quarantine it instead.
+    Filter the result on ``file_year`` like any table: only those years' files are opened. At most
+    the given columns and those of a row's identity are cut out of the text. Damage is skipped; the
+    jobs quarantine it instead.
     """
-    listing = list_year_folders(spark, root, year_folders(root) if years is None else years)
-    rows = file_cells(listing, columns).where(F.isnotnull("n_cells") & ~is_header())
+    cells = file_cells(spark, root, year_folders(root) if years is None else years, columns)
+    rows = cells.where(F.isnotnull("n_cells") & ~is_header())
     wanted = sorted(with_identity(columns), key=COLUMNS.index)
     return rows.selectExpr("year AS file_year", "file", *wanted)
 
 
 def folder_rejects(screened: DataFrame, listing: DataFrame) -> DataFrame:
     """Everything that was left out of the listed files: whole files and single lines."""
-    heads = with_head(listing.repartition(_tasks(listing), "path"), HEADER_BYTES)
+    heads = with_head(spread(listing, "path", per_task=FILES_PER_TASK), HEADER_BYTES)
     refused = heads.where(~has_standard_header("head"))
     refused = refused.selectExpr("year", "file", "'bad_header' AS reason")
     return rejected(screened, "year", "file").unionByName(refused, allowMissingColumns=True)

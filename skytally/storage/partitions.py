@@ -4,15 +4,10 @@ from collections.abc import Iterable, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from skytally.session import side_by_side
 from skytally.storage import files
 
-KEYS_PER_SHELF = 256
-HASHED_SHELVES = 1024
-
 # Readers decode thousands of rows at once, so tables of whole files need small row groups.
 _BLOB_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
@@ -49,6 +44,11 @@ def replace_partitions(
             _writer(rows.drop(column).limit(0)).save(folder, file_format, "overwrite")
 
 
+def add_partitions(rows: DataFrame, table: str, column: str) -> None:
+    """Add the rows to a Parquet table's folders for their values of a column."""
+    _writer(rows).parquet(table, "append", partitionBy=column)
+
+
 def read_back(rows: DataFrame, table: str) -> DataFrame:
     """Read a Parquet table with the columns of the rows that were written, even if it is empty."""
     return rows.sparkSession.read.schema(rows.schema).parquet(table).selectExpr(*rows.columns)
@@ -66,28 +66,6 @@ def write_layers(rows: DataFrame, table: str, column: str) -> DataFrame:
     return read_back(rows, table)
 
 
-def replace_groups(rows: DataFrame, table: str, key: str, at_hand: DataFrame) -> DataFrame:
-    """Replace a table's rows for the keys at hand, keep all others, and read the new ones back.
-
-    There may be too many keys for a folder each. So neighbouring numbers, or texts with one hash,
-    share a ``shelf`` folder, and only the shelves of the keys at hand are rewritten.
-    """
-    if isinstance(rows.schema[key].dataType, IntegralType):
-        shelf = F.expr(f"{key} div {KEYS_PER_SHELF}")
-    else:
-        shelf = F.pmod(F.xxhash64(key), HASHED_SHELVES)
-    rows, keys = rows.withColumn("shelf", shelf), at_hand.select(key).distinct()
-    if not partition_labels(table):
-        replace_partitions(rows, table, "shelf")
-        return read_back(rows, table).drop("shelf")
-
-    shelves = [row[0] for row in keys.select(shelf).distinct().collect()]
-    touched = F.col("shelf").isin(shelves)
-    others = read_back(rows, table).where(touched).join(keys, key, "left_anti")
-    replace_partitions(rows.unionByName(others), table, "shelf", shelves)
-    return read_back(rows, table).where(touched).join(keys, key, "left_semi").drop("shelf")
-
-
 def write_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
     """Add one batch to a table and read it back. A replayed batch overwrites its first attempt."""
     folder = f"{table}/batch={batch_id}"

@@ -5,25 +5,25 @@ What each archive held is in ``<output>/catalog``, and all damage in ``<output>/
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.layout import TEMPERATURE, hourly_fields
-from skytally.plans.analysis import archive_rejects, write_analysis
+from skytally.plans.analysis import write_analysis
 from skytally.plans.store import STORED_CELLS, typed_observations
-from skytally.sources.archives import catalog_archives, screen_members
+from skytally.sources.archive_rows import archive_means, staged_rows
 from skytally.sources.blobs import move_files, unchanged_files
-from skytally.sources.station_csv import accepted, means_and_rejects
+from skytally.sources.station_csv import accepted
 from skytally.storage import files
 from skytally.storage.partitions import write_batch, write_batches
 from skytally.storage.progress import Progress
-from skytally.storage.scratch import staged
 from skytally.streaming.deliveries import delivery_name, follow_landing
 
-# Writes the outputs of a batch, given the catalog of its archives and its number.
-Write = Callable[[DataFrame, int], None]
+# Writes the outputs of a batch, given its archives and its number, and returns their catalog.
+Write = Callable[[DataFrame, int], DataFrame]
 Retire = str | Callable[[DataFrame], None]
 
 
@@ -39,14 +39,11 @@ def analyze_arrivals(
     The archives stay where they are.
     """
 
-    def write_means(catalog: DataFrame, batch_id: int) -> None:
-        screened = screen_members(catalog, [TEMPERATURE], "archive")
-        means, rejects = means_and_rejects(screened, [TEMPERATURE], ["archive"], ["member"])
-        tables = {
-            "monthly_means": means.withColumnRenamed(TEMPERATURE, "temperature"),
-            "quarantine": archive_rejects(catalog, rejects, "archive"),
-        }
-        write_batches(tables, output, batch_id)
+    def write_means(batch: DataFrame, batch_id: int) -> DataFrame:
+        opened = archive_means(batch, [TEMPERATURE], ["archive"], skip_changed=True)
+        means = opened.rows.withColumnRenamed(TEMPERATURE, "temperature")
+        write_batches({"monthly_means": means, "quarantine": opened.rejects}, output, batch_id)
+        return opened.catalog
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _consume(batch, batch_id, output, write_means)
@@ -69,11 +66,10 @@ def analyze_and_retire(
     """
     fields = hourly_fields(patterns)
 
-    def write(catalog: DataFrame, batch_id: int) -> None:
-        def store(name: str, rows: DataFrame) -> None:
-            write_batch(rows, f"{output}/{name}", batch_id)
-
-        write_analysis(catalog, fields, ["archive"], store, keep_untimed=True)
+    def write(batch: DataFrame, batch_id: int) -> DataFrame:
+        store = partial(write_batches, output=output, batch_id=batch_id)
+        keys = ["archive"]
+        return write_analysis(batch, fields, keys, store, keep_untimed=True, skip_changed=True)
 
     handle = _retiring(output, write, f"{output}/retired", f"{output}/quarantined")
     return follow_landing(spark, landing, output, handle, False, archives_per_batch, poll_seconds)
@@ -97,13 +93,11 @@ def ingest_and_retire(
     gets their ``path`` once their rows are safe, and may get one again after a restart.
     """
 
-    def write_rows(catalog: DataFrame, batch_id: int) -> None:
-        with staged(screen_members(catalog, STORED_CELLS, "archive")) as screened:
-            tables = {
-                "observations": typed_observations(accepted(screened), "archive", "member"),
-                "quarantine": archive_rejects(catalog, screened, "archive"),
-            }
-            write_batches(tables, output, batch_id)
+    def write_rows(batch: DataFrame, batch_id: int) -> DataFrame:
+        with staged_rows(batch, STORED_CELLS, ["archive"], skip_changed=True) as opened:
+            rows = typed_observations(accepted(opened.rows), "archive", "member")
+            write_batches({"observations": rows, "quarantine": opened.rejects}, output, batch_id)
+        return opened.catalog
 
     handle, may_stay = _retiring(output, write_rows, retired, quarantined), callable(retired)
     return follow_landing(
@@ -117,9 +111,9 @@ def _retiring(
     """Moves are the last step of a batch, so a restart finishes them and loses nothing."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        catalog = _consume(batch, batch_id, output, write)
+        verdicts = _consume(batch, batch_id, output, write).where("member IS NULL")
         # A file that has changed since it was listed is the next delivery under that name.
-        consumed = unchanged_files(catalog.select(*batch.columns, "readable").distinct())
+        consumed = unchanged_files(batch.join(verdicts.select("archive", "readable"), "archive"))
         home = F.lit(files.qualified(quarantined))
         if callable(retired):
             retired(consumed.where("readable"))
@@ -140,8 +134,6 @@ def _consume(batch: DataFrame, batch_id: int, output: str, write: Write) -> Data
     progress = Progress(output)
     if progress.has(batch_id, "written"):
         return batch.sparkSession.read.parquet(f"{output}/catalog/batch={batch_id}")
-    catalog = catalog_archives(batch, skip_changed=True)
-    catalog = write_batch(catalog, f"{output}/catalog", batch_id)
-    write(catalog, batch_id)
+    catalog = write_batch(write(batch, batch_id), f"{output}/catalog", batch_id)
     progress.mark(batch_id, "written")
     return catalog

@@ -1,25 +1,102 @@
-"""The files that land in a folder, in numbered batches that survive a restart.
+"""The ZIP files that land in a folder, as a stream with one row per delivery.
 
 Spark's file source knows a file by its path for ever, and gives no row for an empty one. Here a
-name is used again day after day and an empty file is damage to report. So each trigger lists the
-folder once, in a task, and enters what is new in the ``deliveries`` table before working on it.
+name is used again day after day and an empty file is damage to report, so the folder has a small
+source of its own. Its offset is simply the list of a batch's files. Spark's checkpoint thus holds
+all that a replay needs, and Spark numbers, repeats and commits the batches.
 """
 
-import math
-from collections.abc import Callable
+import json
+import time
+from collections.abc import Callable, Iterator, Mapping
+from itertools import islice
 
+import pyarrow as pa
+import pyarrow.dataset as ds
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.sources.blobs import list_files
-from skytally.storage.partitions import partition_labels, read_batches
-from skytally.storage.progress import Progress
-from skytally.storage.scratch import checkpointed
+from skytally.session import observing
+from skytally.storage import files
+from skytally.storage.partitions import read_batches, write_batch
 from skytally.streaming.feeds import start
 
+FILES_PER_BATCH = 10_000
+
 _COLUMNS = "path string, archive string, size long, modified_at timestamp_ntz"
-_IDENTITY = ["archive", "size", "modified_at"]
+_IDENTITY = pa.schema({"archive": pa.string(), "size": pa.int64(), "modified_at": "timestamp[us]"})
+
+# A file's name, its size, and its change time in microseconds.
+_Stamp = tuple[str, int, int]
+
+
+class LandingFolder(DataSource):
+    """The streaming source. Its options are ``folder``, ``limit`` (files a batch) and ``consumed``.
+
+    Without ``consumed``, each batch must move its files away, and all that lies in the folder is
+    new. Otherwise that names the table in which each batch enters its rows, and a file is new
+    unless it is in there with this size and change time.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "skytally_landing"
+
+    def schema(self) -> str:
+        return _COLUMNS
+
+    def streamReader(self, schema) -> "_LandingReader":
+        return _LandingReader(self.options)
+
+
+class _LandingReader(DataSourceStreamReader):
+    """Lists the folder once per backlog, and remembers only files that still lie in it."""
+
+    def __init__(self, options: Mapping[str, str]):
+        self._folder, self._consumed = options["folder"], options.get("consumed")
+        self._limit = int(options.get("limit", FILES_PER_BATCH))
+        self._latest = self.initialOffset()
+        self._backlog: Iterator[_Stamp] = iter(())
+        self._known: set[_Stamp] | None = None
+
+    def initialOffset(self) -> dict:
+        return {"files": "[]"}
+
+    def latestOffset(self) -> dict:
+        if not (batch := list(islice(self._backlog, self._limit))):
+            self._backlog = iter(sorted(self._new_files(), key=lambda stamp: stamp[::-1]))
+            batch = list(islice(self._backlog, self._limit))
+        if batch:
+            # The time tells two deliveries of the very same files apart.
+            self._latest = {"listed_at": time.time_ns(), "files": json.dumps(batch)}
+        return self._latest
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        self._latest = end
+        return [InputPartition(json.loads(end["files"]))]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        if partition.value:
+            stamps = pa.record_batch(list(zip(*partition.value)), schema=_IDENTITY)
+            paths = [f"{self._folder}/{name}" for name, *_ in partition.value]
+            yield stamps.add_column(0, "path", pa.array(paths))
+
+    def _new_files(self) -> set[_Stamp]:
+        present = {stamp for stamp in files.scan_folder(self._folder) if stamp[0].endswith(".zip")}
+        if self._consumed is None:
+            return present
+        new = present.difference(self._entered() if self._known is None else self._known)
+        self._known = present
+        return new
+
+    def _entered(self) -> Iterator[_Stamp]:
+        if files.exists(self._consumed):
+            system, table = files.locate(self._consumed)
+            for rows in ds.dataset(table, _IDENTITY, "parquet", system).to_batches():
+                columns = rows["archive"], rows["size"], rows["modified_at"].cast(pa.int64())
+                yield from zip(*(column.to_pylist() for column in columns))
 
 
 def follow_landing(
@@ -33,45 +110,32 @@ def follow_landing(
 ) -> StreamingQuery:
     """Hand each ZIP file that lands to a function, which must tolerate the replay of a batch.
 
-    A batch has ``path``, ``archive`` (the name), ``size`` and ``modified_at``, for about
-    ``archives_per_batch`` files. If inputs stay, a name is new again when its size or change time
-    differs. Otherwise the function moves its files away, and all that lies in the folder is new.
+    A batch has ``path``, ``archive`` (the name), ``size`` and ``modified_at``, oldest files first.
+    If inputs stay, a name is new again when its size or change time differs. Otherwise the function
+    moves its files away, and all that lies in the folder is new.
 
-    Without ``poll_seconds`` the query ends when the folder is drained. A polling one always has a
-    next trigger, so its ``processAllAvailable`` would never return.
+    Without ``poll_seconds`` this returns when the folder is drained, and the query has ended.
     """
-    table, progress = f"{output}/deliveries", Progress(output)
-    next_id, resuming = max(progress.finished("done"), default=-1) + 1, True
-
-    def work_off() -> None:
-        nonlocal next_id
-        for batch_id in sorted(map(int, partition_labels(table))):
-            if batch_id >= next_id:
-                batch = spark.read.schema(_COLUMNS).parquet(f"{table}/batch={batch_id}")
-                handle_batch(batch, batch_id)
-                progress.mark(batch_id, "done")
-                next_id = batch_id + 1
-
-    def take_in() -> bool:
-        new = list_files(spark, [landing], ".zip").withColumnRenamed("name", "archive")
-        if inputs_stay and next_id:
-            new = checkpointed(new.join(read_deliveries(spark, output), _IDENTITY, "left_anti"))
-        if count := new.count():
-            batches = math.ceil(count / (archives_per_batch or count))
-            numbered = new.withColumn("batch", F.pmod(F.xxhash64("archive"), batches) + next_id)
-            numbered.write.parquet(table, "append", partitionBy="batch")
-        return count > 0
-
-    def poll(*_) -> None:
-        nonlocal resuming
-        if resuming:
-            work_off()
-            resuming = False
-        if take_in():
-            work_off()
-
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start(ticks, poll, output, poll_seconds)
+    table = f"{files.qualified(output)}/deliveries"
+
+    def enter(batch: DataFrame, batch_id: int) -> None:
+        batch, counted = observing(batch, files=F.count("*"))
+        write_batch(batch, table, batch_id)
+        if counted.get["files"]:
+            handle_batch(spark.read.schema(_COLUMNS).parquet(f"{table}/batch={batch_id}"), batch_id)
+
+    spark.dataSource.register(LandingFolder)
+    options = {"folder": files.qualified(landing), "limit": archives_per_batch or FILES_PER_BATCH}
+    source = spark.readStream.format(LandingFolder.name()).options(**options)
+    arrivals = (source.option("consumed", table) if inputs_stay else source).load()
+    query = start(arrivals, enter, output, poll_seconds or 0)
+    if poll_seconds is None:
+        # A source written in Python cannot tell Spark's own draining trigger where to end.
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    return query
 
 
 def read_deliveries(spark: SparkSession, output: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Compare results as bags of rows, allowing for rounding in doubles."""
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skytally.sources.tables import SCHEMAS
 from skytally.storage.snapshots import SnapshotTable
@@ -20,6 +21,16 @@ def rows_rewritten(table: SnapshotTable) -> int:
     return table.read().where(f"_metadata.file_path LIKE '%/{table.version():08d}-%'").count()
 
 
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_order)
     expected = sorted(expected, key=_order)

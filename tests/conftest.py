@@ -1,4 +1,5 @@
 import os
+from functools import partial
 
 import pytest
 
@@ -40,6 +41,15 @@ def as_on_a_cluster(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def split_files_at(spark):
+    """A function that makes Spark's readers cut files into splits of so many bytes."""
+    spark.conf.set("spark.sql.files.maxPartitionNum", 8)
+    yield partial(spark.conf.set, "spark.sql.files.maxPartitionBytes")
+    for name in ("maxPartitionNum", "maxPartitionBytes"):
+        spark.conf.unset(f"spark.sql.files.{name}")
+
+
 def sample_tables(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.skip("TEST_DATA_DIR doesn't name a folder of sample tables")

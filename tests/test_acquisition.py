@@ -1,7 +1,6 @@
 """Listing, fetching and packing: failures, retries and reruns."""
 
 import struct
-import urllib.error
 import zipfile
 from types import SimpleNamespace
 
@@ -15,7 +14,7 @@ from skytally.sources.tables import read_table
 from skytally.storage import files
 from skytally.streaming.archives import analyze_arrivals
 from tests import by_hand
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, count_jobs, rows_of, rows_rewritten
 from tests.samples import HOST, answer, csv_file, frame, page, report, write_files, zip_file
 
 FOLDER = f"{HOST}/2023/"
@@ -81,6 +80,10 @@ def test_each_folder_gets_ten_draws_and_packs_those_that_were_fetched(spark, tab
         assert row[5:] == (given["status"], fetched, len(given["content"]) if fetched else None)
 
 
+def test_acquiring_counts_in_the_passes_that_write(spark, awkward):
+    assert count_jobs(spark, lambda: queries.acquire_archives(spark, awkward).collect()) <= 17
+
+
 def test_acquiring_retries_records_failures_and_replaces_the_archive(spark, tmp_path):
     pages = [page(1, FOLDER, ["a.csv", "b.csv", "c.csv"]), page(2, f"{HOST}/x/", [], status=503)]
     pages = frame(spark, pages, "listing_pages")
@@ -199,7 +202,7 @@ def test_a_storage_failure_is_not_taken_for_damage(monkeypatch):
     large = SimpleNamespace(size=lambda: 1 << 30, read_at=lose_connection, close=lambda: None)
     monkeypatch.setattr(archives, "open_file", lambda path: large)
     with pytest.raises(archives.StorageFailure):
-        archives._verified_members(archives._fetch("large.zip"), digests=False)
+        archives._verified_members(archives.open_archive("large.zip"), digests=False)
 
 
 def test_a_large_member_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
@@ -221,18 +224,6 @@ def test_unpacked_members_keep_their_bytes(spark, tmp_path):
     assert files.names(str(tmp_path)) == ["members"]
 
 
-@pytest.mark.parametrize(
-    ("error", "status"),
-    [(urllib.error.HTTPError(FOLDER, 404, "Not Found", None, None), 404), (TimeoutError(), None)],
-)
-def test_web_failures_are_results(monkeypatch, error, status):
-    def refuse(*_, **__):
-        raise error
-
-    monkeypatch.setattr("urllib.request.urlopen", refuse)
-    assert servers.get(FOLDER, timeout=1) == (status, None)
-
-
 def test_unpacking_an_archive_leaves_the_others_of_its_year(spark, tmp_path):
     for archive_id, name in ((1, "a.csv"), (2, "b.csv"), (2, "c.csv")):
         row = {"archive_id": archive_id, "year": 2023, "content": zip_file((name, FILE))}
@@ -283,6 +274,17 @@ def test_syncing_asks_only_for_changes_and_a_failed_refresh_keeps_the_file(spark
     assert rows_of(problems) == [("b.csv", "absent")]
 
 
+def test_a_changed_file_rewrites_its_own_part_of_a_large_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("skytally.storage.snapshots.PART_BYTES", 4_000)
+    names = [f"{n}.csv" for n in range(3000)]
+    server = ScriptedServer(spark, [answer(FOLDER + name, b"") for name in names])
+    pages = [page(1, FOLDER, names), page(2, FOLDER, names)]
+    pages[1]["html"] = pages[1]["html"].replace("today", "tomorrow", 1)
+    held = sync.sync_files(frame(spark, pages, "listing_pages"), server, str(tmp_path))
+    assert server.requests[1:] == [["0.csv"]] and held.where("state = 'held'").count() == 3000
+    assert rows_rewritten(sync.file_table(spark, str(tmp_path))) < 750
+
+
 @pytest.mark.parametrize("step", ["write_analysis", "move_files"])
 def test_the_daily_loop_finishes_a_stopped_run_before_the_next(spark, tmp_path, monkeypatch, step):
     def stop(*_):

@@ -109,9 +109,9 @@ def test_load_observation_store(spark, tables):
 
 
 @pytest.mark.parametrize("as_large_files", [False, True])
-def test_scan_observations(spark, tables, monkeypatch, as_large_files):
+def test_scan_observations(spark, tables, split_files_at, as_large_files):
     if as_large_files:
-        monkeypatch.setattr("skytally.sources.station_csv.SPLIT_BYTES", 1001)
+        split_files_at(1001)
     expected = [
         (file["year"], *row.values())
         for file in by_hand.table(tables, "station_files")

@@ -19,7 +19,7 @@ from skytally.operators.groups import (
 )
 from skytally.operators.readings import temperature_rows
 from skytally.operators.runs import value_runs
-from skytally.sources.result_text import readings_lines
+from skytally.sources.result_text import readings_pieces
 from tests.by_hand import grouped
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import NOON, frame, report
@@ -148,4 +148,5 @@ def test_a_line_built_in_pieces_is_in_order(spark):
         "'1' AS lat", "'2' AS lon", "string(2000 - id) AS date_text", "string(id) AS cell"
     )
     expected = repr(("1", "2", [[str(n)] for n in reversed(range(500))]))
-    assert rows_of(readings_lines(rows, ["cell"], piece_size=7)) == [(expected,)]
+    pieces = readings_pieces(rows, ["cell"], piece_size=7).select("piece", "text")
+    assert "".join(text for _, text in sorted(rows_of(pieces))) == expected + "\n"

@@ -49,9 +49,9 @@ def text_lines(folder) -> list[str]:
 
 
 @pytest.fixture(params=["whole files", "large files split"])
-def root(request, tmp_path, monkeypatch):
+def root(request, tmp_path, split_files_at):
     if request.param == "large files split":
-        monkeypatch.setattr("skytally.sources.station_csv.SPLIT_BYTES", 97)
+        split_files_at(97)
     contents = {
         "2022/a.csv": clean(22),
         "2023/a b+%41é.csv": DIRTY,
@@ -162,7 +162,7 @@ def test_analysis_outputs_are_replaced_per_archive_and_only_by_a_complete_run(
         tmp_path / "2", {"a.zip": zip_file(), "c.zip": zip_file(("1.csv", clean(9)))}
     )
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(analysis, "archive_rejects", failing)
+        patch.setattr(analysis.TableSet, "publish", failing)
         analysis.analyze_archives(spark, second, output)
     assert_same_rows(read("heatmap", "value"), [("a.zip", 35.0), ("b.zip", 7.0)])
     analysis.analyze_archives(spark, second, output, ["drybulb", "windspeed"])
@@ -172,7 +172,7 @@ def test_analysis_outputs_are_replaced_per_archive_and_only_by_a_complete_run(
     plain = spark.read.parquet(f"{output}/heatmap").select("archive", "value")
     assert_same_rows(plain, [("b.zip", 7.0), ("c.zip", 9.0), ("c.zip", 0.0)])
 
-    monkeypatch.setattr(analysis, "catalog_archives", failing)
+    monkeypatch.setattr(analysis, "staged_rows", failing)
     analysis.analyze_archives(spark, second, output, ["drybulb", "windspeed"])
 
 

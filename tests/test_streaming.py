@@ -9,9 +9,9 @@ import pytest
 from skytally.queries import streams
 from skytally.sources.tables import SCHEMAS
 from skytally.storage import files
-from skytally.storage.progress import Progress
 from skytally.storage.snapshots import SnapshotTable
 from skytally.streaming import archives, observations
+from skytally.streaming.deliveries import follow_landing
 from skytally.streaming.feeds import file_feed
 from skytally.streaming.lines import ingest_lines
 from tests.compare import assert_same_rows, rows_rewritten
@@ -36,8 +36,6 @@ def lose_last_commit(output) -> None:
     last = max(output.glob("_checkpoint/commits/[0-9]*"), key=lambda path: int(path.name))
     last.unlink()
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-    for marker in sorted(output.glob("_progress/done/*"))[-1:]:
-        marker.unlink()
 
 
 @pytest.fixture
@@ -146,8 +144,7 @@ def test_archives_are_analysed_once_also_when_they_look_old(spark, tmp_path):
     write_files(tmp_path / "in", {"c.zip": archive(2)})
     os.utime(tmp_path / "in/c.zip", (1, 1))
     polling = archives.analyze_arrivals(spark, landing, f"{tmp_path}/out", poll_seconds=0.1)
-    while not Progress(f"{tmp_path}/out").has(1, "done") and len(polling.recentProgress) < 5:
-        polling.awaitTermination(0.2)
+    polling.processAllAvailable()
     polling.stop()
     means = spark.read.parquet(f"{tmp_path}/out/monthly_means")
     assert_same_rows(means.select("archive", "temperature"), [("a b.zip", 1.0), ("c.zip", 2.0)])
@@ -225,6 +222,22 @@ def test_a_delivery_that_lands_during_a_stop_is_not_taken_for_the_last_one(spark
     assert len(files.names(f"{output}/retired")) == 3
 
 
+def test_deliveries_are_the_rows_of_the_stream_and_an_idle_poll_makes_no_batch(spark, tmp_path):
+    def note(batch, batch_id):
+        seen[batch_id] = sorted(row.archive for row in batch.collect())
+
+    seen, landing = {}, write_files(tmp_path / "in", {f"{n}.zip": b"" for n in range(3)})
+    for n in range(3):
+        os.utime(tmp_path / f"in/{n}.zip", (9 - n, 9 - n))
+    query = follow_landing(spark, landing, f"{tmp_path}/out", note, True, 2, poll_seconds=0.05)
+    query.processAllAvailable()
+    query.awaitTermination(0.5)
+    query.stop()
+    assert seen == {0: ["1.zip", "2.zip"], 1: ["0.zip"]}
+    assert [it.numInputRows for it in query.recentProgress if it.numInputRows] == [2, 1]
+    assert files.names(f"{tmp_path}/out/_checkpoint/commits") == ["0", "1"]
+
+
 def test_a_late_report_rewrites_only_stations_like_its_own(deliver, monkeypatch):
     monkeypatch.setattr("skytally.storage.snapshots.PART_BYTES", 4_000)
     deliver(observations.track_presence, [report(day(0), station=str(n)) for n in range(2000)])
