@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from skytally.functions.csv_cells import HEADER_BYTES, starts_with_header
 from skytally.operators.groups import measured, spread
-from skytally.sources import archives as zips
+from skytally.sources.archives import (
+    ARCHIVES_PER_TASK,
+    Damage,
+    catalog_rejects,
+    entry_slices,
+    line_blocks,
+    read_once,
+)
 from skytally.sources.blobs import Expansion, expand_rows, expansion, is_unchanged, with_size
 from skytally.sources.station_csv import means_and_rejects, rejected, screen_cells
 from skytally.sources.text_blocks import block_cells
@@ -77,7 +84,7 @@ def archive_means(
 def archive_rejects(catalog: DataFrame, screened: DataFrame, *keys: str) -> DataFrame:
     """Everything that was left out of archives: whole archives, members and single lines."""
     lines = rejected(screened, *keys, "member")
-    return lines.unionByName(zips.catalog_rejects(catalog, *keys), allowMissingColumns=True)
+    return lines.unionByName(catalog_rejects(catalog, *keys), allowMissingColumns=True)
 
 
 def _cells(
@@ -95,10 +102,10 @@ def _cells(
         return slices, expansion(slices, _read_slice, inputs, added, drop=inputs)
 
     whole = listed.where(is_small).withColumns({"first": F.lit(0), "stop": F.lit(None).cast("int")})
-    cells = block_cells(*inflating(whole, zips.ARCHIVES_PER_TASK), columns)
+    cells = block_cells(*inflating(whole, ARCHIVES_PER_TASK), columns)
     if listed.where(~is_small).isEmpty():
         return cells, True
-    large = spread(listed.where(~is_small), "path", per_task=zips.ARCHIVES_PER_TASK)
+    large = spread(listed.where(~is_small), "path", per_task=ARCHIVES_PER_TASK)
     slices = checkpointed(expand_rows(large, _cut, inputs[:2], "first int, stop int, vast boolean"))
     cells = cells.union(block_cells(*inflating(slices.where("NOT vast"), 1), columns))
     # Only the text of a member that outgrows a slice is shuffled, to be parsed in parallel.
@@ -108,7 +115,7 @@ def _cells(
 
 
 def _cut(path: str, stamp: dict | None) -> list[tuple]:
-    return [] if stamp and not is_unchanged(path, **stamp) else zips.entry_slices(path)
+    return [] if stamp and not is_unchanged(path, **stamp) else entry_slices(path)
 
 
 def _read_slice(path: str, stamp: dict | None, first: int, stop: int | None) -> Iterator[tuple]:
@@ -118,8 +125,8 @@ def _read_slice(path: str, stamp: dict | None, first: int, stop: int | None) ->
         yield None, "changed", None
         return
     try:
-        yield from zips.read_once(path, _member_blocks, first, stop)
-    except zips.Damage as damage:
+        yield from read_once(path, _member_blocks, first, stop)
+    except Damage as damage:
         yield None, "unreadable" if is_alone and not damage.is_late else "voided", None
     else:
         if first == 0:
@@ -130,7 +137,7 @@ def _member_blocks(entry: ZipInfo, copies: int, data: BinaryIO) -> Iterator[tupl
     head = data.read(HEADER_BYTES)
     usable = starts_with_header(head)
     yield entry.filename, "usable" if usable else "bad_header", None
-    for block in zips.line_blocks(head, data) if usable else ():
+    for block in line_blocks(head, data) if usable else ():
         yield entry.filename, None, block
 
 

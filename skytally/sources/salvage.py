@@ -19,8 +19,15 @@ from skytally.functions.csv_cells import HEADER_BYTES, starts_with_header
 from skytally.functions.times import parse_time
 from skytally.layout import COLUMNS
 from skytally.operators.groups import spread
-from skytally.sources import archives
-from skytally.sources.archives import ARCHIVES_PER_TASK, Damage, line_blocks, open_archive
+from skytally.sources.archives import (
+    ARCHIVES_PER_TASK,
+    Damage,
+    as_damage,
+    inflate_once,
+    is_member,
+    line_blocks,
+    open_archive,
+)
 from skytally.sources.blobs import CHUNK_BYTES, expand_rows, expansion
 from skytally.sources.station_csv import parse_lines
 from skytally.sources.text_blocks import block_cells
@@ -75,7 +82,7 @@ def _examine(path: str) -> Iterator[tuple]:
             yield None, None, *_first_look(source)
             return
         try:
-            yield from list(archives.inflate_once(source, unusable))
+            yield from list(inflate_once(source, unusable))
         except Damage:
             yield None, None, "unreadable", None
             for name, offset in dict(_walk(source)).items():
@@ -94,7 +101,7 @@ def _first_look(data: BinaryIO) -> tuple[str | None, str | None]:
 def _verified_look(source: BinaryIO, offset: int) -> tuple[str | None, str | None]:
     entry = _entry_at(source, offset)
     try:
-        with archives.as_damage(), zipfile.ZipExtFile(source, "r", entry) as data:
+        with as_damage(), zipfile.ZipExtFile(source, "r", entry) as data:
             look = _first_look(data)
             while data.read(CHUNK_BYTES):
                 pass
@@ -108,7 +115,7 @@ def _walk(source: BinaryIO) -> Iterator[tuple[str, int]]:
     size, offset = source.seek(0, 2), 0
     while (entry := _entry_at(source, offset)) and source.tell() + entry.compress_size <= size:
         following = source.tell() + entry.compress_size
-        if archives.is_member(entry.filename):
+        if is_member(entry.filename):
             yield entry.filename, offset
         offset = following
 
