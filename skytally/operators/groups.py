@@ -31,10 +31,13 @@ class Measured(NamedTuple):
     n_rows: int
     n_bytes: int
 
+    def is_small(self) -> bool:
+        """Whether the rows may be broadcast."""
+        return self.n_bytes <= BROADCAST_BYTES and _may_broadcast(self.rows)
+
     def as_lookup(self) -> DataFrame:
         """The rows as a join's lookup side: broadcast if they are small, else shuffled."""
-        is_small = self.n_bytes <= BROADCAST_BYTES and _may_broadcast(self.rows)
-        return F.broadcast(self.rows) if is_small else self.rows.hint("merge")
+        return F.broadcast(self.rows) if self.is_small() else self.rows.hint("merge")
 
 
 def measured(rows: DataFrame) -> Measured:

@@ -2,8 +2,9 @@
 
 import atexit
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,8 @@ from skytally.session import observing
 from skytally.storage import files
 from skytally.storage.partitions import write_table
 
-_own_folders: set[str] = set()
+# The scratch folders that this process made, each with the thread that made it.
+_own_folders: dict[str, int] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,13 +32,28 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new shared folder that lasts until this process ends."""
+    """Make a new shared folder that lasts until this process, or its `scratch_scope`, ends."""
     folder = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
     files.make_folder(folder)
-    _own_folders.add(folder)
+    _own_folders[folder] = threading.get_ident()
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Clear the scratch folders that this thread makes in the block. Nothing lazy may leave it."""
+    earlier, thread = set(_own_folders), threading.get_ident()
+    try:
+        yield
+    finally:
+        _clear(it for it in set(_own_folders) - earlier if _own_folders.get(it) == thread)
+
+
+def release(folder: str) -> None:
+    """Clear one of this process's `scratch_folder`s early. Any other path is left alone."""
+    _clear({folder} & _own_folders.keys())
+
+
 def scratch_table(spark: SparkSession, purpose: str) -> str:
     """A path for a new table inside a new `scratch_folder`."""
     return f"{scratch_folder(spark, purpose)}/rows"
@@ -70,9 +87,9 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     _clear({folder})
 
 
-def _clear(folders: set[str]) -> None:
+def _clear(folders: Iterable[str]) -> None:
     for folder in list(folders):
-        _own_folders.remove(folder)
+        del _own_folders[folder]
         system, inner = files.locate(folder)
         with suppress(OSError):
             system.delete_dir(inner)

@@ -71,6 +71,16 @@ def test_staged_rows_live_in_the_shared_folder_until_their_block_ends(spark):
     assert not files.exists(path)
 
 
+def test_a_scope_clears_its_own_scratch_and_nothing_else(spark, tmp_path):
+    outer = scratch.scratch_folder(spark, "outer")
+    with scratch.scratch_scope():
+        inner = scratch.scratch_folder(spark, "inner")
+    assert files.exists(outer) and not files.exists(inner)
+    for folder in (outer, str(tmp_path)):
+        scratch.release(folder)
+    assert tmp_path.exists() and not files.exists(outer)
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
