@@ -1,8 +1,12 @@
 """A text classifier on bags of subwords (Joulin et al. and Bojanowski et al., 2017).
 
 A word stands for its character n-grams, each of them hashed to a row of an embedding table. A
-text is the mean of all those rows, and a linear softmax turns the mean into two probabilities. A
-misspelling that training never saw shares most n-grams with the word, and so most of its vector.
+window of words is the mean of all those rows, and a linear softmax turns the mean into two
+probabilities. A misspelling that training never saw shares most n-grams with the word, and so most
+of its vector.
+
+A text is as likely of class 1 as its likeliest window, so no amount of harmless text around a
+passage can dilute it.
 """
 
 import re
@@ -11,11 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from skytally.llm.words import Words, decoded, split_words
+from skytally.llm.words import decoded, split_words
 
 CHARACTERS_AT_ONCE = 1 << 18
-SMOOTHING = 5.0
 
 _NOT_IN_WORDS = re.compile(r"[^\w ]+")
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -23,12 +27,13 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Subwords:
-    """The n-gram lengths, word boundaries included, and the size of the embedding table."""
+    """The n-gram lengths, word boundaries included, the embedding table's size and a window's."""
 
     shortest: int = 3
     longest: int = 6
     bucket_bits: int = 21
     dimensions: int = 8
+    window_words: int = 4
 
     def of(self, words: pa.StringArray) -> Iterable[tuple[np.ndarray, np.ndarray]]:
         """All pairs of a word's index and one of its buckets, in bounded portions.
@@ -51,161 +56,83 @@ class Subwords:
                     at = inside.nonzero()[0]
                     yield word[at], (hashes[at] >> 64 - self.bucket_bits).astype(np.int32)
 
-    def totals(self, words: Words, values: np.ndarray, texts: int) -> np.ndarray:
-        """For each text the sum of its buckets' values, and below that their number."""
-        per_word = np.zeros((2, len(words.distinct)))
-        for word, bucket in self.of(words.distinct):
-            per_word[0] += np.bincount(word, values[bucket], len(words.distinct))
-            per_word[1] += np.bincount(word, minlength=len(words.distinct))
-        return np.stack([np.bincount(words.texts, sums[words.codes], texts) for sums in per_word])
+    def totals(self, words: pa.StringArray, values: np.ndarray) -> np.ndarray:
+        """For each word the sum of its buckets' values, and below that their number."""
+        totals = np.zeros((2, len(words)))
+        for word, bucket in self.of(words):
+            totals[0] += np.bincount(word, values[bucket], len(words))
+            totals[1] += np.bincount(word, minlength=len(words))
+        return totals
+
+
+@dataclass(frozen=True)
+class Scorer:
+    """A classifier as tasks need it. Its layer is linear, so it was applied to the rows already."""
+
+    subwords: Subwords
+    margins: np.ndarray
+    bias: float
+    prior: float
+
+    def probabilities(self, texts: Iterable[bytes], count: int) -> np.ndarray:
+        """The probability of class 1 for each of ``count`` texts. No subwords leave the prior."""
+        margins, _ = self.best_windows(texts, count)
+        chances = 0.5 + 0.5 * np.tanh((margins + self.bias) / 2)
+        return np.where(margins > -np.inf, chances, self.prior)
+
+    def best_windows(self, texts: Iterable[bytes], count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's highest mean margin over a window, and the words before that window.
+
+        A window starts at every word. A text with fewer words than a window is one. A window of
+        mere punctuation has no mean, and counts as minus infinity.
+        """
+        width = self.subwords.window_words
+        best, starts = np.full(count, -np.inf), np.zeros(count, int)
+        lengths, whole = np.zeros(count, int), np.zeros((2, count))
+        owners, values = np.empty(0, int), np.empty((2, 0))
+        for words in split_words(texts):
+            real = pc.binary_length(words.distinct).to_numpy()[words.codes] > 0
+            own = words.texts[real]
+            new = self.subwords.totals(words.distinct, self.margins).take(words.codes[real], axis=1)
+            lengths += np.bincount(own, minlength=count)
+            whole += [np.bincount(own, row, count) for row in new]
+            carried = max(len(owners) - width + 1, 0)
+            owners, values = np.r_[owners[carried:], own], np.c_[values[:, carried:], new]
+            running = np.c_[np.zeros(2), values.cumsum(axis=1)]
+            means = _means(running[:, width:] - running[:, :-width])
+            bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=-1)).tolist()
+            for first, end in zip(bounds, bounds[1:]):
+                if end - first >= width:
+                    text, at = owners[first], first + means[first : end - width + 1].argmax()
+                    if means[at] > best[text]:
+                        best[text], starts[text] = means[at], lengths[text] - (end - at)
+        return np.where(lengths < width, _means(whole), best), starts
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """The trained rows of the embedding table, all others being zero, and the softmax layer."""
+    """The embeddings of all buckets that training saw, others being zero, and the softmax layer.
+
+    ``prior`` is the share of class 1 in training.
+    """
 
     subwords: Subwords
     buckets: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
+    prior: float
 
-    def probabilities(self, texts: Iterable[bytes], count: int) -> np.ndarray:
-        """The probability of class 1 for each of ``count`` texts. No words leave only the bias."""
-        # The layer is linear, so it can be applied to the rows before they are averaged.
+    def scorer(self) -> Scorer:
+        """The same model with one number per bucket."""
         margins = np.zeros(2**self.subwords.bucket_bits, np.float32)
-        margins[self.buckets] = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
-        totals = np.zeros((2, count))
-        for words in split_words(texts):
-            totals += self.subwords.totals(words, margins, count)
-        margin = totals[0] / np.maximum(totals[1], 1) + self.bias[1] - self.bias[0]
-        return 0.5 + 0.5 * np.tanh(margin / 2)
-
-
-def train(
-    texts: list[bytes],
-    labels: np.ndarray,
-    importance: np.ndarray,
-    subwords: Subwords = Subwords(),
-    trained_rows: int = 5_000,
-    steps: int = 200,
-    focus: float = 6.0,
-    max_dilution: float = 4.0,
-    seed: int = 0,
-) -> Classifier:
-    """Fit the embeddings and the softmax layer together, by Adam on the weighted cross entropy.
-
-    One telling word is a thousandth of a long text's mean, so plain descent would sooner learn
-    each text's rare words by heart. Therefore only the buckets that differ most between the
-    classes are trained, each at a pace that grows with that difference to the power ``focus``.
-    More focus means fewer false alarms, but rare words are learnt more slowly. And as harmless text
-    around it doesn't redeem a text of class 1, those are randomly diluted with texts of class 0.
-    """
-    random = np.random.default_rng(seed)
-    bags = _Bags(texts, subwords)
-    contrast = bags.contrast(labels)
-    buckets = np.argsort(-contrast, kind="stable")[: min(trained_rows, np.count_nonzero(contrast))]
-    means = bags.means(buckets)
-    importance = importance[:, None] / max(importance.sum(), 1e-12)
-
-    embeddings = np.zeros((len(buckets), subwords.dimensions))
-    weights = random.normal(0, 0.3, (subwords.dimensions, 2))
-    bias = np.log(np.bincount(labels, importance[:, 0], 2) + [1e-6, 1e-9])
-    pace = 0.01 * bags.typical_size * (contrast[buckets, None] / contrast.max()) ** focus
-    optimisers = _Adam(embeddings, pace), _Adam(weights, 0.01), _Adam(bias, 0.05)
-    for _ in range(steps if len(buckets) else 0):
-        diluted = _dilution(labels, max_dilution, random)
-        logits = diluted @ (means @ (embeddings @ weights)) + bias
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        errors = (odds / odds.sum(axis=1, keepdims=True) - np.eye(2)[labels]) * importance
-        pulls = means.transposed() @ (diluted.transposed() @ errors)
-        gradients = pulls @ weights.T, embeddings.T @ pulls, errors.sum(axis=0)
-        for optimiser, gradient in zip(optimisers, gradients):
-            optimiser.step(gradient)
-    return Classifier(subwords, buckets, embeddings, weights, bias)
+        margins[self.buckets] = self.embeddings @ np.diff(self.weights)[:, 0].astype(np.float32)
+        return Scorer(self.subwords, margins, self.bias[1] - self.bias[0], self.prior)
 
+    def probabilities(self, texts: Iterable[bytes], count: int) -> np.ndarray:
+        """See `Scorer.probabilities`."""
+        return self.scorer().probabilities(texts, count)
 
-@dataclass(frozen=True)
-class _Sparse:
-    shape: tuple[int, int]
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-
-    def transposed(self) -> "_Sparse":
-        return _Sparse(self.shape[::-1], self.columns, self.rows, self.values)
-
-    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
-        terms = (self.values * vector.take(self.columns) for vector in dense.T)
-        return np.stack([np.bincount(self.rows, term, self.shape[0]) for term in terms], axis=1)
-
-
-def _dilution(labels: np.ndarray, most: float, random: np.random.Generator) -> _Sparse:
-    """The matrix that blends each text of class 1 with a random one of class 0."""
-    own = np.arange(len(labels))
-    other = random.choice(own[labels == 0], len(own))
-    share = most ** -(labels * random.random(len(own)))
-    return _Sparse(
-        (len(own), len(own)), np.r_[own, own], np.r_[own, other], np.r_[share, 1 - share]
-    )
-
-
-class _Bags:
-    """Training texts as codes of their words, which is far smaller than their subwords."""
-
-    def __init__(self, texts: list[bytes], subwords: Subwords):
-        self._subwords = subwords
-        self._groups = list(split_words(texts))
-        self._sizes, nothing = np.zeros(len(texts)), np.zeros(2**subwords.bucket_bits, np.int8)
-        for words in self._groups:
-            self._sizes += subwords.totals(words, nothing, len(texts))[1]
-        self.typical_size = self._sizes.sum() / max(len(texts), 1)
-
-    def contrast(self, labels: np.ndarray) -> np.ndarray:
-        """Per bucket, the size of the smoothed log ratio of its rates in the two classes."""
-        counts = np.zeros((2, 2**self._subwords.bucket_bits), np.float32)
-        for words in self._groups:
-            text, code, _ = _word_counts(words)
-            uses = np.zeros((2, len(words.distinct)), np.float32)
-            np.add.at(uses, (labels[text], code), 1)
-            for word, bucket in self._subwords.of(words.distinct):
-                for label in (0, 1):
-                    np.add.at(counts[label], bucket, uses[label, word])
-        totals = counts.sum(axis=1, keepdims=True)
-        balanced = counts * (totals.min() / np.maximum(totals, 1)) + SMOOTHING
-        return np.abs(np.log(balanced[1] / balanced[0]))
-
-    def means(self, buckets: np.ndarray) -> _Sparse:
-        """The matrix of each chosen bucket's share of each text's subwords."""
-        row_of = np.full(2**self._subwords.bucket_bits, -1, np.int32)
-        row_of[buckets] = np.arange(len(buckets))
-        cells = [np.empty((3, 0), int)]
-        for words in self._groups:
-            chosen = [np.empty((2, 0), int)]
-            for word, bucket in self._subwords.of(words.distinct):
-                chosen.append(np.stack([word, row_of[bucket]])[:, row_of[bucket] >= 0])
-            rows = pa.table(list(np.hstack(chosen)), ["word", "row"])
-            uses = pa.table(list(_word_counts(words)), ["text", "word", "count"])
-            joined = uses.join(rows, "word", join_type="inner", use_threads=False)
-            cells.append(np.stack([joined[name].to_numpy() for name in ("text", "row", "count")]))
-        text, row, count = np.hstack(cells)
-        return _Sparse((len(self._sizes), len(buckets)), text, row, count / self._sizes[text])
-
-
-def _word_counts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, word code and count of every word that a text has."""
-    pairs, counts = np.unique(words.texts * len(words.distinct) + words.codes, return_counts=True)
-    return *np.divmod(pairs, len(words.distinct)), counts
-
-
-class _Adam:
-    def __init__(self, values: np.ndarray, pace: np.ndarray | float):
-        self._values, self._pace = values, pace
-        self._mean = self._square = self._steps = 0
-
-    def step(self, gradient: np.ndarray) -> None:
-        self._steps += 1
-        self._mean = 0.9 * self._mean + 0.1 * gradient
-        self._square = 0.99 * self._square + 0.01 * gradient**2
-        spread = np.sqrt(self._square / (1 - 0.99**self._steps)) + 1e-15
-        self._values -= self._pace * self._mean / (1 - 0.9**self._steps) / spread
+
+def _means(totals: np.ndarray) -> np.ndarray:
+    return np.where(totals[1] > 0, totals[0] / np.maximum(totals[1], 1), -np.inf)

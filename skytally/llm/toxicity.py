@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.frames import column, row_key, settled, utf8
-from skytally.llm.subwords import Classifier, Subwords, train
+from skytally.llm.subword_training import Schedule, train
+from skytally.llm.subwords import Classifier, Subwords
 from skytally.llm.words import each_value
 
 THRESHOLD = 0.5
@@ -20,6 +21,7 @@ def fit(
     max_rows: int = 10_000,
     max_bytes: int = 24 << 20,
     subwords: Subwords = Subwords(),
+    schedule: Schedule = Schedule(),
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
@@ -28,7 +30,8 @@ def fit(
 
     Both classes are drawn equally often while they last, and are weighted back to their true
     shares. A repeated text counts once, as toxic if most of its labels say so. Null ids and labels
-    other than 0 and 1 are ignored. Without toxic examples, every text scores near 0.
+    other than 0 and 1 are ignored. Without toxic examples, as for empty tables, every text scores
+    near 0. A null text is empty, and other columns are ignored.
     """
     texts = docs.select(column(id_col).alias("id"), utf8(text_col).alias("text"))
     texts = texts.withColumns({"key": row_key(F.col("text")), "size": F.length("text")})
@@ -51,16 +54,20 @@ def fit(
     sample = sample.sort_by("key")
     classes = sample["label"].to_numpy().astype(int)
     importance = np.array(totals)[classes] / np.bincount(classes)[classes]
-    return train(sample["text"].to_pylist(), classes, importance, subwords)
+    return train(sample["text"].to_pylist(), classes, importance, subwords, schedule)
 
 
 def score(model: Classifier, text_col: str = "text") -> Column:
-    """The probability that a whole text is toxic. Null and empty texts get the model's bias."""
+    """The probability that a whole text is toxic: that of its worst few words, at any length.
+
+    Null and empty texts get the share of toxic ones in training, and equal texts equal scores.
+    """
+    scorer = model.scorer()
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(model.probabilities(each_value(texts), len(texts)))
+            yield pa.array(scorer.probabilities(each_value(texts), len(texts)))
 
     return toxicity(utf8(text_col))
 

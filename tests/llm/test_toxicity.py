@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skytally.llm import queries, subwords, toxicity
+from skytally.llm import queries, subword_training, subwords, toxicity, words
 from tests.llm.corpora import frame, odd_documents, prose, stored
 
 # The insults stand in texts that are made up for the tests.
@@ -39,25 +39,56 @@ def test_a_rare_insult_is_learnt_beside_common_ones():
     docs, labels = labelled(2000)
     texts = [text for _, text, _ in docs] + [f"{prose(-n, 60)} lickspittle" for n in range(3, 33)]
     classes = np.array([toxic for _, toxic in labels] + [1] * 30)
-    model = subwords.train([text.encode() for text in texts], classes, np.ones(len(texts)))
+    model = subword_training.train([it.encode() for it in texts], classes, np.ones(len(texts)))
     clean = prose(5000, 60)
     scores = model.probabilities([clean.encode(), f"{clean} lickspittle".encode()], 2)
     assert scores[0] < 0.1 and scores[1] > 0.5
 
 
-def test_scores_are_the_softmax_of_the_mean_embedding(model):
-    text = f"{prose(-2, 500)} scoundrel"
-    buckets = np.concatenate([found for _, found in model.subwords.of(pa.array(text.split()))])
-    rows = dict(zip(model.buckets, model.embeddings))
-    mean = sum(rows.get(bucket, 0) for bucket in buckets) / len(buckets)
-    odds = np.exp(mean @ model.weights + model.bias)
-    assert model.probabilities([text.encode()], 1) == pytest.approx(odds[1] / odds.sum(), rel=1e-4)
+@pytest.mark.parametrize("group_bytes", [9, 1 << 20])
+def test_a_score_is_the_highest_softmax_of_a_mean_embedding(model, monkeypatch, group_bytes):
+    def softmax(window):
+        buckets = np.concatenate([found for _, found in model.subwords.of(pa.array(window))])
+        mean = sum(rows.get(bucket, np.zeros(8)) for bucket in buckets) / len(buckets)
+        odds = np.exp(mean @ model.weights + model.bias)
+        return odds[1] / odds.sum()
+
+    monkeypatch.setattr(words, "PORTION_BYTES", group_bytes)
+    monkeypatch.setattr(words, "GROUP_BYTES", group_bytes)
+    rows, width = dict(zip(model.buckets, model.embeddings)), model.subwords.window_words
+    texts = [f"{prose(-2, 500)} scoundrel", prose(-3, 40), "ba  scou", f" \n{prose(-4, 9)} drel ba"]
+    expected = [
+        max(softmax(some[at : at + width]) for at in range(max(len(some) - width, 0) + 1))
+        for some in map(str.split, texts)
+    ]
+    assert model.probabilities(map(str.encode, texts), 4) == pytest.approx(expected, rel=1e-4)
+
+
+def test_gradients_match_finite_differences():
+    random = np.random.default_rng(0)
+    cells = random.integers(0, 6, 30), random.integers(0, 9, 30), random.random(30)
+    bags = subword_training.Bags((6, 9), *cells)
+    examples = bags, random.random(6), np.arange(6) % 2, random.random(6), 0.02
+    parameters = [random.normal(size=shape) for shape in ((9, 3), (3, 2), (2,))]
+    loss, gradients = subword_training.loss_and_gradients(*parameters, *examples)
+    for values, gradient in zip(parameters, gradients):
+        for at in np.ndindex(values.shape):
+            values[at] += 1e-7
+            moved, _ = subword_training.loss_and_gradients(*parameters, *examples)
+            values[at] -= 1e-7
+            assert (moved - loss) / 1e-7 == pytest.approx(gradient[at], abs=1e-5)
+
+
+def test_every_bucket_of_the_sample_has_a_vector(model):
+    seen = pa.array({word for _, text, _ in labelled()[0] for word in text.split()})
+    buckets = np.concatenate([found for _, found in model.subwords.of(seen)])
+    assert np.isin(buckets, model.buckets[model.embeddings.any(axis=1)]).all()
 
 
 def test_subwords_do_not_depend_on_where_the_work_is_cut(monkeypatch):
     def pairs():
-        words = pa.array(["", "a", "...", "Word,", "l" + "o" * 50 + "ng"])
-        return sorted(pair for found in subwords.Subwords().of(words) for pair in zip(*found))
+        some = pa.array(["", "a", "...", "Word,", "l" + "o" * 50 + "ng"])
+        return sorted(pair for found in subwords.Subwords().of(some) for pair in zip(*found))
 
     whole = pairs()
     assert np.bincount([word for word, _ in whole]).tolist() == [0, 1, 0, 4 + 3 + 2 + 1, 206]
@@ -66,7 +97,7 @@ def test_subwords_do_not_depend_on_where_the_work_is_cut(monkeypatch):
 
 
 def test_the_filter_reads_to_the_end_and_keeps_odd_rows(spark, model):
-    late = (50, f"{prose(0, 120_000)} {'scoundrel ' * 3000}", "s")
+    late = (50, f"{prose(0, 120_000)} scoundrel", "s")
     docs = frame(spark, [*odd_documents(), late])
     kept = toxicity.drop_toxic(docs, model)
     assert kept.dtypes == docs.dtypes
@@ -90,10 +121,18 @@ def test_held_out_labels_do_not_reach_the_model(spark):
     assert np.array_equal(first.embeddings, second.embeddings)
 
 
-def test_held_out_accuracy_on_the_sample_tables(spark, larger):
+def test_held_out_accuracy_on_the_sample_tables_also_amid_clean_text(spark, larger, monkeypatch):
+    models, fit = [], toxicity.fit
+    monkeypatch.setattr(toxicity, "fit", lambda *tables: models.append(fit(*tables)) or models[0])
     scored = queries.toxicity_scores(spark, larger).where(F.col("held_out")).collect()
     truth = dict(stored(larger, "labels", "doc_id", "toxic"))
-    actual, predicted = np.array(
-        [(truth[r.doc_id], r.predicted) for r in scored if r.doc_id in truth]
+    ids, actual, predicted = np.array(
+        [(r.doc_id, truth[r.doc_id], r.predicted) for r in scored if r.doc_id in truth]
     ).T
     assert predicted[actual == 1].mean() > 0.9 and predicted[actual == 0].mean() < 0.02
+
+    texts = dict(stored(larger, "documents", "doc_id", "text"))
+    clean = " ".join(texts[it] for it in sorted(ids[actual + predicted == 0])).split()[:20_000]
+    padded = [" ".join([texts[it], *clean]).encode() for it in ids[actual == 1]]
+    alone, *scores = models[0].probabilities([" ".join(clean).encode(), *padded], len(padded) + 1)
+    assert alone < 0.5 and np.mean(np.array(scores) >= 0.5) > 0.9
