@@ -2,8 +2,11 @@
 
 1. Regex, gazetteer and context labelers vote on every candidate span.
 2. Expectation-maximisation on the corpus's vote counts estimates how reliable each labeler is.
-3. The resulting soft labels train a logistic span classifier, which also sees shape and context,
-   and so can judge spans on which the labelers are silent or divided.
+3. The resulting soft labels train a logistic span classifier, which sees characters, shape and
+   context but no votes, and so can judge spans on which the labelers are silent or divided.
+
+A name's spelling and its surroundings are each taught to decide alone. So a name that some text
+announces is found in all others, and so is any name where known ones are used to stand.
 """
 
 import json
@@ -11,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +27,13 @@ from skytally.sources.blobs import expand_rows
 PRIOR_RELIABILITY = 0.8
 PRIOR_VOTES = 10.0
 
+# The classifier's log odds for a span of which it knows nothing.
+PRIOR_LOGIT = -1.4
+
+_NAME = KINDS.index("name")
 _CANDIDATE = (
-    "kind: int, start: long, end: long, base: boolean, votes: array<byte>, traits: array<int>"
+    "kind: int, start: long, end: long, base: boolean, votes: array<byte>,"
+    " own: array<int>, around: array<int>"
 )
 
 
@@ -52,22 +61,22 @@ def find_personal_data(
 
     Offsets count code points, the end excluded. Base spans always stay; others need the threshold
     and overlap no base span. Reliabilities come from all candidates, and the classifier from up to
-    ``max_examples`` of them, drawn evenly across kinds. A null text has no spans, and repeated
-    rows each get their result. Other columns are ignored, and no rows give no rows.
+    ``max_examples`` of those with a vote, drawn evenly across kinds. A null text has no spans, and
+    repeated rows each get their result. Other columns are ignored, and no rows give no rows.
     """
     rows = docs.select(column(id_col).alias("id"), utf8(text_col).alias("text"))
     added = f"candidates array<struct<{_CANDIDATE}>>"
     proposed = settled(expand_rows(rows, _propose, ["text"], added, drop=["text"]))
-    voted = proposed.select("id", F.inline("candidates"))
+    voted = proposed.select("id", F.inline("candidates")).where("exists(votes, it -> it != 0)")
 
     patterns = voted.groupBy("kind", "votes").count().toArrow()
     kinds, counts = patterns["kind"].to_numpy(), patterns["count"].to_numpy()
     model = estimate_reliabilities(kinds, _vote_matrix(patterns["votes"]), counts)
     per_kind = F.lit(np.bincount(kinds, counts, len(KINDS)).tolist())[F.col("kind")]
     turn = F.shiftrightunsigned(F.xxhash64(*voted.columns), 1) * per_kind
-    examples = voted.orderBy(turn).limit(max_examples).select("kind", "votes", "traits").toArrow()
+    examples = voted.orderBy(turn).limit(max_examples).drop("id").toArrow()
     soft_labels = model.posterior(examples["kind"].to_numpy(), _vote_matrix(examples["votes"]))
-    weights = _train_classifier(examples["traits"], soft_labels)
+    weights = _train_classifier(examples, soft_labels)
 
     scored = F.transform("candidates", lambda candidate: _scored(candidate, weights))
     spans = F.filter(scored, lambda span: span["base"] | (span["score"] >= threshold))
@@ -89,6 +98,8 @@ def estimate_reliabilities(
         right = (votes > 0) * true[:, None] + (votes < 0) * (1 - true[:, None])
         reliability = (member @ right + PRIOR_VOTES * start) / (member @ abs(votes) + PRIOR_VOTES)
         prevalence = (member @ true + PRIOR_VOTES / 2) / (member.sum(axis=1) + PRIOR_VOTES)
+        # Each labeler of names votes only one way, so many headings would silence all the cues.
+        prevalence[_NAME] = 0.5
         model = LabelModel(prevalence, reliability.clip(0.5, 1 - 1e-9))
     return model
 
@@ -98,16 +109,21 @@ def _propose(text: bytes) -> Iterator[tuple]:
     for span in candidates(text.decode(errors="replace")):
         votes = [labeler(span) for labeler in LABELERS]
         place = KINDS.index(span.kind), span.start, span.end
-        found.append((*place, span.base, votes, features(span, votes)))
+        found.append((*place, span.base, votes, *features(span)))
     yield (sorted(found),)
 
 
-def _train_classifier(traits, soft_labels: np.ndarray, steps: int = 300) -> np.ndarray:
+def _train_classifier(examples: pa.Table, soft_labels: np.ndarray, steps: int = 300) -> np.ndarray:
     """Logistic regression on lists of hashed traits, by Adagrad with a light ridge."""
-    example, trait = pc.list_parent_indices(traits).to_numpy(), pc.list_flatten(traits).to_numpy()
-    weights, squares = np.zeros(FEATURE_BUCKETS), np.full(FEATURE_BUCKETS, 1e-9)
+    own, around = (pc.list_parent_indices(examples[it]).to_numpy() for it in ("own", "around"))
+    # The surroundings of a name count as an example of their own.
+    is_name = examples["kind"].to_numpy() == _NAME
+    example, targets = np.r_[own, around + len(examples) * is_name[around]], np.tile(soft_labels, 2)
+    trait = np.concatenate([pc.list_flatten(examples[it]).to_numpy() for it in ("own", "around")])
+    weights, squares = np.zeros(FEATURE_BUCKETS), np.ones(FEATURE_BUCKETS)
     for _ in range(steps):
-        errors = _sigmoid(np.bincount(example, weights[trait], len(soft_labels))) - soft_labels
+        logits = PRIOR_LOGIT + np.bincount(example, weights[trait], len(targets))
+        errors = _sigmoid(logits) - targets
         gradient = np.bincount(trait, errors[example], FEATURE_BUCKETS) + 0.05 * weights
         squares += gradient**2
         weights -= gradient / np.sqrt(squares)
@@ -116,7 +132,8 @@ def _train_classifier(traits, soft_labels: np.ndarray, steps: int = 300) -> np.n
 
 def _scored(candidate: Column, weights: np.ndarray) -> Column:
     table = F.from_json(F.lit(json.dumps(weights.round(6).tolist())), "array<double>")
-    logit = F.aggregate(candidate["traits"], F.lit(0.0), lambda total, trait: total + table[trait])
+    traits = F.concat(candidate["own"], candidate["around"])
+    logit = F.aggregate(traits, F.lit(PRIOR_LOGIT), lambda total, trait: total + table[trait])
     return F.struct(
         F.lit(list(KINDS))[candidate["kind"]].alias("kind"),
         *[candidate[name].alias(name) for name in ("start", "end", "base")],

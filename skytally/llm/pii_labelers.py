@@ -12,11 +12,11 @@ from typing import NamedTuple
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "ssn", "name", "secret")
-FEATURE_BUCKETS = 1 << 12
+FEATURE_BUCKETS = 1 << 16
 CONTEXT_CHARS = 40
 
 # Gazetteers: common given names, surnames and mail hosts, and the beginnings of card numbers and
-# access keys; then nouns that make a capitalised phrase a thing, and stand-ins for real values.
+# access keys; then nouns that make a capitalised phrase a thing.
 GIVEN_NAMES = frozenset(
     """ahmed alice ana andrea anna anne antonio barbara bob carlos carmen chen claire daniel david
     elena elizabeth emily emma fatima francisco hans james jane javier jean jennifer john jose juan
@@ -37,6 +37,13 @@ THINGS = frozenset(
     """agreement avenue bank city college company foundation hotel inc institute licence license
     ltd park policy public river road school service states street university version""".split()
 )
+# English words that are often capitalised only because they start a sentence.
+SENTENCE_STARTS = frozenset(
+    """after also an and are as at be before both but by for from has he her his however if in is it
+    its my not of on or our she since so than that the their then there these they this those to
+    today was we what when where while why with yesterday you your""".split()
+)
+# Stand-ins for real values.
 STAND_INS = frozenset("changeme dummy false none null placeholder redacted required true".split())
 
 # Words that announce a value of each kind, and words that announce a harmless number.
@@ -46,10 +53,15 @@ CUES = {
     "card": "amex card carte credit debit karte mastercard tarjeta visa",
     "phone": "call cell fax mobile phone tel telefon teléfono téléphone whatsapp",
     "ssn": "security social ssn taxpayer",
-    "name": "contact dear dr frau herr madame monsieur mr mrs ms name patient prof regards señor",
+    "name": """applicant ask asked author by client colleague contact customer dear doctor dr
+        employee frau friend hello herr hi madame meet met monsieur mr mrs ms name named nurse
+        patient prof professor regards señor señora sincerely student thank thanks told""",
     "secret": "apikey key passwd password pwd secret token",
 }
 HARMLESS_CUES = frozenset("build invoice isbn model order part ref serial sku version".split())
+# Words that follow a person's name, and words that come before that of a place or thing.
+AFTER_NAMES = frozenset("aged asked born explained replied said says signed told who wrote".split())
+BEFORE_THINGS = frozenset("a across an at in inside near the".split())
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++")
 _MAILBOX = string.ascii_letters + string.digits + "._%+-"
@@ -89,7 +101,7 @@ _USUAL_FORM = {
 
 
 class Span(NamedTuple):
-    """A candidate, in code points, with the last words before it in lower case."""
+    """A candidate, in code points, with the nearest words on either side in lower case."""
 
     kind: str
     start: int
@@ -97,6 +109,7 @@ class Span(NamedTuple):
     base: bool
     value: str
     before: list[str]
+    after: list[str]
 
 
 def candidates(text: str) -> Iterator[Span]:
@@ -151,7 +164,13 @@ def _luhn(digits: str) -> bool:
 
 def _span(text: str, kind: str, start: int, end: int, base: bool) -> Span:
     before = _words(text[max(0, start - CONTEXT_CHARS) : start])[-3:]
-    return Span(kind, start, end, base, text[start:end], before)
+    after = _words(text[end : end + CONTEXT_CHARS])[:2]
+    return Span(kind, start, end, base, text[start:end], before, after)
+
+
+def _is_mere_number(span: Span) -> bool:
+    """Any digits look like a card. If its checksum fails, its looks count only after a cue."""
+    return span.kind == "card" and not _luhn(_digits(span.value)) and not context_personal(span)
 
 
 def _words(text: str) -> list[str]:
@@ -160,7 +179,7 @@ def _words(text: str) -> list[str]:
 
 def regex_form(span: Span) -> int:
     """Is it written as such values usually are?"""
-    if span.kind not in _USUAL_FORM:
+    if span.kind not in _USUAL_FORM or _is_mere_number(span):
         return 0
     return 1 if _USUAL_FORM[span.kind].fullmatch(span.value) else -1
 
@@ -170,7 +189,7 @@ def regex_validity(span: Span) -> int:
     if span.base:
         return 1
     if span.kind == "card":
-        return 1 if _luhn(_digits(span.value)) else -1
+        return 1 if _luhn(_digits(span.value)) else -_is_mere_number(span)
     if span.kind == "phone" and not 9 <= len(_digits(span.value)) <= 13:
         return -1
     return 0
@@ -182,21 +201,22 @@ def gazetteer_personal(span: Span) -> int:
         return int(_words(span.value)[0] in GIVEN_NAMES)
     if span.kind == "email":
         return int(not MAIL_HOSTS.isdisjoint(_words(span.value)))
-    return int(span.value.startswith(KNOWN_PREFIXES.get(span.kind, ())))
+    has_prefix = span.value.startswith(KNOWN_PREFIXES.get(span.kind, ()))
+    return int(has_prefix and not _is_mere_number(span))
 
 
 def gazetteer_surname(span: Span) -> int:
-    """Does a name end in a known surname, or is neither of its words known as a name?"""
-    if span.kind != "name":
-        return 0
-    words = _words(span.value)
-    return 1 if words[-1] in SURNAMES else 0 if words[0] in GIVEN_NAMES else -1
+    """Does a name end in a known surname? No list is complete, so an unknown one says nothing."""
+    return int(span.kind == "name" and _words(span.value)[-1] in SURNAMES)
 
 
 def gazetteer_harmless(span: Span) -> int:
-    """Is it the name of a thing, a form of address, or a stand-in?"""
+    """Is it the name of a thing, a repeated or ordinary word, or a stand-in?"""
     if span.kind == "name":
-        return -any(word in THINGS or word in CUES["name"].split() for word in _words(span.value))
+        words = _words(span.value)
+        is_cue = words[0] in CUES["name"].split()
+        is_ordinary = not (THINGS.isdisjoint(words) and SENTENCE_STARTS.isdisjoint(words))
+        return -(is_cue or is_ordinary or words[0] == words[-1])
     return -(span.value.lower() in STAND_INS)
 
 
@@ -206,8 +226,15 @@ def context_personal(span: Span) -> int:
     return int(not set(CUES[span.kind].split()).isdisjoint(words))
 
 
+def context_speaker(span: Span) -> int:
+    """Does a name go on to do what people do?"""
+    return int(span.kind == "name" and not AFTER_NAMES.isdisjoint(span.after[:1]))
+
+
 def context_harmless(span: Span) -> int:
-    """Is it announced as a version, an order number or the like?"""
+    """Is it announced as a version, an order number, a place or the like?"""
+    if span.kind == "name":
+        return -(not BEFORE_THINGS.isdisjoint(span.before[-1:]))
     return -(not HARMLESS_CUES.isdisjoint(span.before[-2:]))
 
 
@@ -218,13 +245,24 @@ LABELERS: tuple[Callable[[Span], int], ...] = (
     gazetteer_surname,
     gazetteer_harmless,
     context_personal,
+    context_speaker,
     context_harmless,
 )
 
 
-def features(span: Span, votes: list[int]) -> list[int]:
-    """What the final classifier sees: the kind, crossed with shape, length, context and votes."""
-    shape = re.sub(r"\d", "9", re.sub(r"[^\W\d]+", "a", span.value))
-    traits = ["", f"shape {shape}", f"length {len(span.value) // 4}", f"after {span.before[-1:]}"]
-    traits += [f"labeler {index} {vote}" for index, vote in enumerate(votes) if vote]
-    return [zlib.crc32(f"{span.kind} {trait}".encode()) % FEATURE_BUCKETS for trait in traits]
+def features(span: Span) -> tuple[list[int], list[int]]:
+    """What the final classifier sees of the value, and of its surroundings. It sees no votes."""
+    if span.kind == "name":
+        words = [f"<{word}>" for word in _words(span.value)]
+        own = words + [word[at : at + 4] for word in words for at in range(len(word) - 3)]
+    else:
+        shape = re.sub(r"\d", "9", re.sub(r"[^\W\d]+", "a", span.value))
+        own = ["", f"shape {shape}", f"length {len(span.value) // 4}"]
+        own.append(f"sum {_luhn(_digits(span.value))}" if span.kind == "card" else span.value[:4])
+    around = [f"after {span.before[-size:]}" for size in (1, 2) if len(span.before) >= size]
+    around += [f"before {span.after[:size]}" for size in (1, 2) if len(span.after) >= size]
+
+    def hashed(traits: list[str]) -> list[int]:
+        return [zlib.crc32(f"{span.kind} {trait}".encode()) % FEATURE_BUCKETS for trait in traits]
+
+    return hashed(own), hashed(around)

@@ -1,6 +1,7 @@
 """All names, addresses, numbers and credentials here are made up for the tests."""
 
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -91,6 +92,38 @@ def test_the_classifier_adds_spans_and_spares_harmless_text(spark, as_on_a_clust
     )
 
 
+def added_spans(spark, texts):
+    result = pii.find_personal_data(frame(spark, [(n, it, "s") for n, it in enumerate(texts)]))
+    spans = [(row.doc_id, span) for row in result.collect() for span in row.spans if not span.base]
+    return {(n, span.kind, texts[n][span.start : span.end]) for n, span in spans}
+
+
+def test_a_number_that_fails_its_checksum_is_a_card_only_after_a_cue(spark):
+    draw = random.Random(0)
+    texts = [f"{prose(n, 5)} 4{draw.randrange(10**15):015} {prose(-n, 5)}" for n in range(600)]
+    added = added_spans(spark, [*texts, "My credit card is 4111 1111 1111 1112."])
+    assert added == {(600, "card", "4111 1111 1111 1112")}
+
+
+def test_names_that_no_list_holds_are_found_also_where_no_labeler_votes(spark):
+    given = "Kevin Jessica Tobias Ingrid Rohan Noor Dmitri Yuki Amara Lorenzo Freya Mateo".split()
+    family = "Anderson Thompson Okafor Lindqvist Romano Haddad Novak Tanaka Brennan Kowal".split()
+    assert not {it.lower() for it in given} & pii_labelers.GIVEN_NAMES
+    assert not {it.lower() for it in family} & pii_labelers.SURNAMES
+    announced = ["Dear {}, it came.", "The patient {} is well.", "Then {} said no.", "Made by {}."]
+    silent = ["Yesterday {} left early.", "It belongs to {} now.", "Neither {} nor I knew."]
+    others = "Machine Learning,Golden Gate,Red Cross,Middle Ages,South Africa,Black Sea".split(",")
+    draw, texts, planted = random.Random(0), [], set()
+    for name in (f"{draw.choice(given)} {draw.choice(family)}" for _ in range(40)):
+        for form in (draw.choice(announced), *draw.sample(silent, 2)):
+            planted.add((len(texts), "name", name))
+            texts.append(form.format(name))
+    forms = [*silent, "We read about {} all day.", "{} is a heading."]
+    texts += [form.format(other) for other in others for form in forms] + ["Of Of " * 500]
+    found = added_spans(spark, texts)
+    assert len(found & planted) >= 0.9 * len(planted) and len(found & planted) >= 0.9 * len(found)
+
+
 def test_the_query_on_the_sample_tables(spark, typical):
     expected = []
     for doc_id, text in stored(typical, "documents", "doc_id", "text"):
