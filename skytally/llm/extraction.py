@@ -7,16 +7,19 @@ in three ways, which the markup corrects where it can:
 - A neighbour may carry the same article. It is passed over for the next nearest, however far.
 - Two articles may have a sentence in common. Running text inside ``<article>`` or ``<main>`` stays.
 - Adverts and comments differ from page to page, and some pages have no partner. What the markup
-  marks as not being the article goes even if it is not shared.
+  marks as not being the article goes even if it is not shared. But a form, sidebar or the like
+  that holds most of what differencing leaves is a wrapper of the article, and stays.
 
 A neighbour is a copy if it leaves under ``MIN_OWN_SHARE`` of the page's text outside the template,
 or under half of what another neighbour leaves. The template is what nearby pages with different
 articles have in common. Two pages show it if each has more than that share to itself or, under
-different addresses, ``SENTENCE_CHARS`` characters, which a date or session stamp seldom reaches.
+different addresses, over twice their longest common line. A menu has short lines, while what near
+copies share is paragraphs.
 """
 
+from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, count, repeat
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -31,14 +34,16 @@ from skytally.operators.groups import number_large_groups, spread
 from skytally.sources.blobs import expand_rows
 
 MIN_OWN_SHARE = 0.1
-SENTENCE_CHARS = 64
+
+# The wrapper of the loose text around a page's ``<article>`` or ``<main>``.
+_OUTSIDE = -1
 
 _URL = r"(?s)\A\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]*)([^#]*)"
 _OUTLINE = "struct<pos: long, key: binary, path: string, hashes: array<int>, sizes: array<int>>"
 
 
 class _Outline(NamedTuple):
-    """What a page's partners need of it: a hash per line, and the size of each unmarked line."""
+    """What a page's partners need of it: a hash per line, and its size if it may stay."""
 
     pos: int
     key: bytes
@@ -59,7 +64,7 @@ def extract_main_text(
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
-    """For every row its id, URL, ``text`` and ``n_shared``, the lines that differencing deleted.
+    """For every row its id, URL, ``text`` and ``n_shared``: lines that only differencing deleted.
 
     The partner is the page with the longest common path prefix that is no copy; in a tie the
     nearer in path order, then the earlier. The search starts with the ``reach`` pages on either
@@ -79,13 +84,15 @@ def extract_main_text(
     shared = settled(_shared_lines(rows, reach, block_pages).where(F.size("shared") > 0))
 
     # Parsing again is cheaper than storing all lines, and only unmarked text has to be shuffled.
-    lines = expand_rows(rows, _candidate_lines, ["html"], "lines string, spared binary", ["html"])
+    inputs = ["lines", "spared", "wrappers"]
+    added = "lines string, spared binary, wrappers array<int>"
+    lines = expand_rows(rows, _candidate_lines, ["html"], added, ["html"])
     extracted = expand_rows(
         lines.join(shared.hint("merge"), "key", "left"),
         _delete_lines,
-        ["lines", "spared", "shared"],
+        [*inputs, "shared"],
         "text string, n_shared long",
-        drop=["key", "lines", "spared", "shared"],
+        drop=["key", *inputs, "shared"],
     )
     return extracted.toDF(id_col, url_col, "text", "n_shared")
 
@@ -194,7 +201,7 @@ def _fetched(page: _Outline, others: list[_Outline]) -> list[_Outline]:
 def _outline(html: bytes) -> Iterator[tuple]:
     lines = _read(html)
     hashes = [xxh32_intdigest(line.text.encode()) - 2**31 for line in lines]
-    yield hashes, [0 if line.marked else len(line.text) for line in lines]
+    yield hashes, [len(line.text) if _may_stay(line) else 0 for line in lines]
 
 
 def _size_without(page: _Outline, lines: set[int]) -> int:
@@ -209,18 +216,25 @@ def _alike(a: _Outline, b: _Outline) -> bool:
     )
 
 
-def _template(pages: list[_Outline]) -> set[int]:
-    """The lines that occur in two pages with different articles."""
+def _outweighs(page: _Outline, other: _Outline) -> bool:
+    """Whether what a page has to itself is over twice the longest line that it shares."""
+    theirs = set(other.hashes)
+    common = (size for line, size in zip(page.hashes, page.sizes) if line in theirs)
+    return _size_without(page, theirs) > 2 * max(common, default=0)
 
-    def has_own_article(page: _Outline, other: _Outline, common: set[int]) -> bool:
-        own = _size_without(page, common)
-        is_sentence = own >= SENTENCE_CHARS and page.address != other.address
-        return is_sentence or own > sum(page.sizes) * MIN_OWN_SHARE
 
+def _stands_apart(page: _Outline, other: _Outline) -> bool:
+    """Whether a page has an article that the other lacks, and not just a stamp or a teaser."""
+    is_much = _size_without(page, set(other.hashes)) > sum(page.sizes) * MIN_OWN_SHARE
+    return is_much or (page.address != other.address and _outweighs(page, other))
+
+
+def _template(pages: list[_Outline]) -> set[int]:
+    """The lines that occur in two pages with different articles."""
     template = set()
     for a, b in combinations(pages, 2):
         common = set(a.hashes).intersection(b.hashes)
-        if common - template and has_own_article(a, b, common) and has_own_article(b, a, common):
+        if common - template and _stands_apart(a, b) and _stands_apart(b, a):
             template |= common
     return template
 
@@ -237,11 +251,7 @@ def _difference(page: _Outline, nearby: list[_Outline]) -> list[int] | None:
     own, most = sum(page.sizes), max(rests, default=0)
     if most / 2 < own * MIN_OWN_SHARE:
         # Variants of the URL that add comments to this article would pass it off as template.
-        witnesses = [
-            other
-            for other, rest in zip(others, rests)
-            if other.address != page.address or rest >= SENTENCE_CHARS
-        ]
+        witnesses = [it for it in others if it.address != page.address or _outweighs(page, it)]
         own = _size_without(page, _template([page, *witnesses]))
     # A copy leaves next to nothing of the page's own text, or far less than another neighbour does.
     enough = max(own * MIN_OWN_SHARE, most / 2)
@@ -249,24 +259,42 @@ def _difference(page: _Outline, nearby: list[_Outline]) -> list[int] | None:
 
 
 def _read(html: bytes) -> list[Line]:
-    """The page's lines, marking also lists of links and whatever surrounds a clear article."""
+    """The page's lines, marking also lists of links and loose text around a declared article."""
     lines = page_lines(html.decode("utf-8-sig", "replace"))
-    unmarked = [line for line in lines if not line.marked]
-    inside = sum(len(line.text) for line in unmarked if line.in_article)
-    clear = 2 * inside > sum(len(line.text) for line in unmarked)
-    return [
-        line._replace(marked=True) if not line.in_article and (clear or line.link) else line
-        for line in lines
-    ]
+    has_article = any(line.in_article and not line.marked for line in lines)
+
+    def judged(line: Line) -> Line:
+        if (line.link and not line.in_article) or (line.marked and has_article):
+            return line._replace(marked=True, wrapper=0)
+        if has_article and not (line.in_article or line.prose):
+            return line._replace(marked=True, wrapper=_OUTSIDE)
+        return line
+
+    return list(map(judged, lines))
+
+
+def _may_stay(line: Line) -> bool:
+    return not line.marked or line.wrapper != 0
 
 
 def _candidate_lines(html: bytes) -> Iterator[tuple]:
     lines = _read(html)
     spared = bytes(it.in_article and it.prose and not (it.marked or it.link) for it in lines)
-    yield "\n".join("" if line.marked else line.text for line in lines), spared
+    wrappers = [line.wrapper * line.marked for line in lines]
+    texts = "\n".join(line.text if _may_stay(line) else "" for line in lines)
+    yield texts, spared, wrappers if any(wrappers) else None
 
 
-def _delete_lines(lines: str, spared: bytes, shared: list[int] | None) -> Iterator[tuple]:
+def _delete_lines(
+    lines: str, spared: bytes, wrappers: list[int] | None, shared: list[int] | None
+) -> Iterator[tuple]:
+    """Differencing goes first. Then the marks apply, but for a wrapper with most of the rest."""
     deleted = {at for at in shared or () if not spared[at]}
-    kept = [line for at, line in enumerate(lines.split("\n")) if line and at not in deleted]
-    yield "\n".join(kept), len(deleted)
+    placed = [it for it in zip(count(), lines.split("\n"), wrappers or repeat(0)) if it[1]]
+    left = Counter()
+    for at, text, wrapper in placed:
+        left[wrapper] += len(text) * (at not in deleted)
+    staying = {0, *(wrapper for wrapper, size in left.most_common(1) if 2 * size > left.total())}
+    unmarked = [(at, text) for at, text, wrapper in placed if wrapper in staying]
+    kept = [text for at, text in unmarked if at not in deleted]
+    yield "\n".join(kept), len(unmarked) - len(kept)

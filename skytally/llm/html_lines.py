@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 # Elements that start a new line; those of them that hold running text; those without content.
@@ -24,6 +25,15 @@ ASIDE_WORDS = frozenset(
     consent contentinfo cookie cookies footer modal newsletter notice popup promo related replies
     share sidebar social sponsor sponsored subscribe widget""".split()
 )
+# A class or id marks only if it is made of those words and these, which merely place or qualify
+# them: "site-footer" does, but "comments-open" and "related-work" don't.
+QUALIFIERS = frozenset(
+    """area article bar block bottom box buttons container entry form global icons inner item items
+    layout left links list main outer page panel post posts primary reader right secondary section
+    site slot top unit user wrap wrapper""".split()
+)
+# Elements and words that also name wrappers of whole pages, as frames do.
+WRAPPING = frozenset("aside complementary modal share sidebar social widget".split())
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -34,17 +44,21 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _NAMING = re.compile(r"""(?<!\S)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_STATE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
+_KNOWN_WORDS = FRAME_WORDS | ASIDE_WORDS | QUALIFIERS
 
 
 class Line(NamedTuple):
-    """A block's text, and whether it is in the article, running text, marked as other, a link."""
+    """A block's text, and whether it is in the article, running text, marked as other, a link.
+
+    ``wrapper`` numbers the innermost element that marks the line, if the article could lie in it.
+    """
 
     text: str
     in_article: bool
     prose: bool
     marked: bool
     link: bool
+    wrapper: int
 
 
 class _Place(NamedTuple):
@@ -53,6 +67,7 @@ class _Place(NamedTuple):
     prose: bool = False
     framed: bool = False
     aside: bool = False
+    wrapper: int = 0
 
 
 def page_lines(html: str) -> list[Line]:
@@ -83,6 +98,7 @@ class _Reader:
         self._parts: list[str] = []
         self._first: _Place | None = None
         self._only_links = True
+        self._elements = count(1)
 
     def add_text(self, text: str) -> None:
         place = self._places[-1]
@@ -98,8 +114,8 @@ class _Reader:
 
     def end_line(self) -> None:
         if self._first and (text := " ".join("".join(self._parts).split())):
-            place = self._first.in_article, self._first.prose
-            self.lines.append(Line(text, *place, self._is_marked(), self._only_links))
+            place = self._first.in_article, self._first.prose, self._is_marked()
+            self.lines.append(Line(text, *place, self._only_links, self._first.wrapper))
         self._parts, self._first, self._only_links = [], None, True
 
     def open(self, element: str, attributes: str) -> None:
@@ -110,7 +126,7 @@ class _Reader:
             if element in PROSE - {"blockquote"} and self._places[-1].element == element:
                 self.close(element)
         if element not in VOID:
-            self._places.append(_enter(self._places[-1], element, attributes))
+            self._places.append(_enter(self._places[-1], element, attributes, next(self._elements)))
             self._open[element] += 1
 
     def close(self, element: str) -> None:
@@ -126,23 +142,26 @@ class _Reader:
         return self._first.aside or self._first.framed
 
 
-def _enter(outer: _Place, element: str, attributes: str) -> _Place:
+def _enter(outer: _Place, element: str, attributes: str, number: int) -> _Place:
     words = _naming_words(attributes) if attributes and element not in ("html", "body") else set()
     if element == "main":
         return _Place(element, in_article=True)
     is_article = element == "article"
     is_headline = outer.in_article and "header" in (element, *words)
     frame = not is_headline and (element in FRAME_ELEMENTS or not FRAME_WORDS.isdisjoint(words))
+    asides = ASIDE_ELEMENTS.intersection([element]) | ASIDE_WORDS.intersection(words)
+    is_firm = (outer.aside and not outer.wrapper) or not asides <= WRAPPING
     return _Place(
         element,
         outer.in_article or is_article,
         element in PROSE or (outer.prose and element not in BLOCKS),
         (outer.framed or frame) and not is_article,
-        outer.aside or element in ASIDE_ELEMENTS or not ASIDE_WORDS.isdisjoint(words),
+        outer.aside or bool(asides),
+        0 if is_firm else number if frame or asides else outer.wrapper,
     )
 
 
 def _naming_words(attributes: str) -> set[str]:
     values = " ".join(value.strip("\"'") for value in _NAMING.findall(attributes)).lower()
-    names = [name for name in values.split() if not name.startswith(_STATE_PREFIXES)]
-    return set(re.findall("[a-z]+", " ".join(names))) if names else set()
+    names = (re.findall("[a-z]+", name) for name in values.split())
+    return {word for words in names if _KNOWN_WORDS.issuperset(words) for word in words}

@@ -1,8 +1,11 @@
 """The pages here are made up for the tests."""
 
 import html
+import random
 import re
 from functools import cache
+from itertools import combinations
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given, settings
@@ -133,6 +136,7 @@ def test_an_article_with_only_near_copies_is_not_taken_for_template(spark):
     text = prose(1, 600)
     extras = {f"//a.example/1?ref={n}": prose(10 + n, 25) for n in range(9)}
     extras |= {f"//b.example/visit-{n}/1": f"Visit {n}" for n in range(9)}
+    extras |= {f"//c.example/path-{n}": prose(20 + n, 30)[:90] for n in range(5)}
     pages = [(0, url, unmarked_page("a", [text, extra])) for url, extra in extras.items()]
     result = extract_main_text(frame(spark, pages, PAGES)).collect()
     assert [text in row.text for row in result] == [True] * len(pages)
@@ -148,8 +152,44 @@ def test_markup_spares_shared_prose_and_removes_what_varies(spark):
         )
 
     pages = frame(spark, [(n, f"http://a.example/{n}", page(n)) for n in range(3)], PAGES)
-    expected = [(f"Title {n}\nA common sentence.\n{prose(n, 30)}",) for n in range(3)]
-    assert_same_rows(extract_main_text(pages).select("text"), expected)
+    expected = [(f"Title {n}\nA common sentence.\n{prose(n, 30)}", 1) for n in range(3)]
+    assert_same_rows(extract_main_text(pages).select("text", "n_shared"), expected)
+
+
+def test_misleading_wrappers_do_not_cost_the_article(spark):
+    wrappers = [
+        '<div class="content-sidebar-wrap"><article>{}</article></div>',
+        '<article class="post comments-open">{}</article>',
+        '<main><div class="entry share-enabled">{}</div></main>',
+        '<form id="aspnetForm"><div>Welcome</div><div>{}</div><div class="ad">{n}</div></form>',
+        '<div class="sidebar-layout"><div>{}</div><div class="sidebar">Also {n}</div></div>',
+    ]
+    pages, expected = [], []
+    for host, wrapper in enumerate(wrappers):
+        for n in range(5):
+            body = wrapper.format(f'<h2 id="related-work">On {n}</h2><p>{prose(n, 120)}</p>', n=n)
+            page = f"<div>Home About</div>{body}<div>Imprint</div><footer>Ours</footer>"
+            pages.append((n, f"//{host}.example/{n}", page))
+            expected.append((pages[-1][1], f"On {n}\n{prose(n, 120)}"))
+    assert_same_rows(extract_main_text(frame(spark, pages, PAGES)).select("url", "text"), expected)
+
+
+def test_the_partner_is_the_nearest_of_all_pages_of_the_host(spark):
+    def remoteness(own, other):
+        return -len(commonprefix([paths[own], paths[other]])), abs(other - own), other
+
+    draw = random.Random(0)
+    paths = sorted({"".join(draw.choices("ab/", k=draw.randint(1, 6))) for _ in range(40)})
+    pairs = list(combinations(range(len(paths)), 2))
+    pages, expected = [], []
+    for n, path in enumerate(paths):
+        # Every two pages share just one line, so the line that goes names the partner.
+        partner = min(set(range(len(paths))) - {n}, key=lambda other: remoteness(n, other))
+        own = [pair for pair in pairs if n in pair]
+        pages.append((n, f"//a.example/{path}", "".join(f"<div>{pair}</div>" for pair in own)))
+        expected.append((n, "\n".join(str(pair) for pair in own if partner not in pair)))
+    result = extract_main_text(frame(spark, pages, PAGES), block_pages=4)
+    assert_same_rows(result.select("page_id", "text"), expected)
 
 
 def test_odd_rows(spark):
