@@ -83,7 +83,7 @@ def read_warc(
     Rows have ``path``, the byte range ``start`` to ``end``, and either ``headers`` (by lower-case
     name) and ``payload``, or the ``damage`` for which those bytes are quarantined. An empty file
     gives no rows. A task streams through its files and their gzip members, whatever their size. A
-    record has to fit into a row, so one beyond ``max_record_bytes`` is logged as a gap.
+    record has to fit into a row, so a header or block beyond ``max_record_bytes`` is a gap too.
     """
 
     def entries(path: str) -> Iterator[tuple]:

@@ -13,7 +13,6 @@ from typing import BinaryIO, NamedTuple
 from skytally.llm.gzip_member import CHUNK_BYTES, CUT, GzipMember
 
 MAX_RECORD_BYTES = 1 << 30
-MAX_HEADER_BYTES = 1 << 24
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_BYTES = len(b"WARC/1.1\r\n")
@@ -138,7 +137,7 @@ def _read_record(source: BinaryIO, start: int, size: int, max_bytes: int) -> _St
     source.seek(start)
     if not _VERSION.fullmatch(source.read(_VERSION_BYTES)):
         raise _Damage("no version line")
-    headers = _read_headers(source)
+    headers = _read_headers(source, max_bytes)
     if not _MANDATORY <= headers.keys():
         raise _Damage("missing field")
     if not re.fullmatch(r"[0-9]{1,18}", headers["content-length"]):
@@ -159,11 +158,12 @@ def _read_record(source: BinaryIO, start: int, size: int, max_bytes: int) -> _St
     return _Stretch(end, [Entry(start, end, None, headers, block)])
 
 
-def _read_headers(source: BinaryIO) -> dict[str, str]:
+def _read_headers(source: BinaryIO, max_bytes: int) -> dict[str, str]:
     """The fields by lower-case name. A cut header that runs into the next record is damage."""
-    headers, name, room = {}, None, MAX_HEADER_BYTES
-    while (raw := source.readline(room)) != b"\r\n":
-        room -= len(raw)
+    headers, name, room = {}, None, max_bytes
+    while (raw := source.readline(room + 2)) != b"\r\n":
+        if (room := room - len(raw)) < 0:
+            raise _Damage("oversized header")
         line = raw.decode(errors="replace")
         if name and line.startswith((" ", "\t")):
             headers[name] += f" {line.strip()}"
