@@ -1,10 +1,12 @@
 """Whole texts to token ids, encoding each distinct word once where the tokenizer allows it.
 
-A byte-level BPE splits a text by a pattern before it merges anything, and no match of that pattern
-holds a visible character followed by a space. So a text may be cut at every such place, and its
-ids are those of the pieces. A corpus has far fewer distinct pieces than words.
+A byte-level BPE splits a text by a pattern before it merges anything. Some places are a split
+whatever surrounds them, such as a space after a letter. So a text may be cut there, and its ids are
+those of the pieces. A corpus has far fewer distinct pieces than words, and most of them are plain
+words, which need only the tokenizer's merges and not its slow pattern.
 """
 
+import codecs
 import json
 import os
 from collections.abc import Iterable, Iterator
@@ -21,11 +23,21 @@ from skytally.llm.tokens import ID_TYPE, MEMO_BYTES
 from skytally.llm.words import each_value
 
 GROUP_BYTES = 1 << 22
-PIECES_PER_CALL = 512
+WORDS_PER_CALL = 128
 
 # What Python needs to keep a piece and its ids in a dictionary, beside their bytes.
 _ENTRY_BYTES = 100
 
+# The vocabulary spells these bytes as in Latin-1, and the others in order from U+0100 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_HIDDEN = [byte for byte in range(256) if byte not in _VISIBLE]
+_SPELLING = "".join(chr(it if it in _VISIBLE else 256 + _HIDDEN.index(it)) for it in range(256))
+
+# Latin, Greek and Cyrillic letters, which every version of Unicode agrees on.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-ωА-я]+\z"
+# A byte that takes part in no merge, and so keeps words apart.
+_MARK = b"\1"
+
 
 class TextEncoder:
     """The ids of any tokenizer, without special tokens added and with no truncation or padding."""
@@ -33,14 +45,14 @@ class TextEncoder:
     def __init__(self, definition: bytes):
         settings = json.loads(definition) | {"truncation": None, "padding": None}
         self._definition = json.dumps(settings)
-        self._by_pieces = _splits_before_spaces(settings)
+        self._by_pieces = _is_plain_byte_bpe(settings)
         self._memo: dict[bytes, bytes] = {}
         self._memo_bytes = 0
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         """Each text's ids as little-endian 32-bit numbers. Bad UTF-8 reads as U+FFFD."""
         if not self._by_pieces:
-            return (self._ids(text.decode(errors="replace")).tobytes() for text in texts)
+            return map(self._whole, texts)
         parts = (part for group in _groups(texts) for part in self._encode_group(group))
         return (b"".join(ids for _, ids in own) for _, own in groupby(parts, itemgetter(0)))
 
@@ -51,16 +63,11 @@ class TextEncoder:
         return Tokenizer.from_str(self._definition)
 
     @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        """How many bytes of text each id stands for. The vocabulary has a character per byte."""
-        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        for number, token in self._tokenizer.get_added_tokens_decoder().items():
-            sizes[number] = len(token.content.encode())
-        return np.bincount(list(sizes), list(sizes.values())).astype(int)
+    def _merges_only(self) -> Tokenizer:
+        return Tokenizer(self._tokenizer.model)
 
-    def _ids(self, text: str) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
+    def _whole(self, text: bytes) -> bytes:
+        return _ids(self._tokenizer, text.decode(errors="replace")).tobytes()
 
     def _encode_group(self, group: list[tuple[int, bytes]]) -> Iterator[tuple[int, bytes]]:
         owners, parts = zip(*group)
@@ -78,48 +85,69 @@ class TextEncoder:
     def _look_up(self, pieces: list[bytes]) -> pa.Array:
         if self._memo_bytes > MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
-        new = [piece for piece in pieces if piece not in self._memo]
-        for piece, ids in zip(new, self._encode_pieces(new)):
-            self._memo[piece] = ids
-            self._memo_bytes += len(piece) + len(ids) + _ENTRY_BYTES
-        return pa.array([self._memo[piece] for piece in pieces], pa.large_binary())
-
-    def _encode_pieces(self, pieces: list[bytes]) -> Iterator[bytes]:
-        """A call costs more than a word, so pieces that stay apart when joined share one."""
-        ends = np.cumsum([len(piece) for piece in pieces[:-1]], dtype=int)
-        fused = np.flatnonzero(~_may_cut(b"".join(pieces))[ends]) + 1
-        calls = sorted({*range(0, len(pieces), PIECES_PER_CALL), *fused.tolist(), len(pieces)})
-        for first, stop in zip(calls, calls[1:]):
-            texts = [piece.decode(errors="replace") for piece in pieces[first:stop]]
-            ids, sizes = self._ids("".join(texts)), [len(text.encode()) for text in texts]
-            counts = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(sizes), "right")
-            packed, stops = ids.tobytes(), (counts * ID_TYPE.itemsize).tolist()
-            yield from (packed[start:end] for start, end in zip([0, *stops], stops))
-
-
-def _splits_before_spaces(settings: dict) -> bool:
+        new = pa.array([piece for piece in pieces if piece not in self._memo], pa.binary())
+        is_plain = pc.match_substring_regex(new.view(pa.string()), _PLAIN_WORD)
+        words, others = (new.filter(it).to_numpy(False) for it in (is_plain, pc.invert(is_plain)))
+        ids = [*self._encode_words(words), *map(self._whole, others)]
+        self._memo.update(zip([*words, *others], ids))
+        self._memo_bytes += new.nbytes + sum(map(len, ids)) + len(ids) * _ENTRY_BYTES
+        return pa.array(list(map(self._memo.get, pieces)), pa.large_binary())
+
+    def _encode_words(self, words: np.ndarray) -> Iterator[bytes]:
+        """A call costs more than a word, so many are merged at once, with a mark after each."""
+        mark, width = self._tokenizer.token_to_id(_SPELLING[ord(_MARK)]), ID_TYPE.itemsize
+        for first in range(0, len(words), WORDS_PER_CALL):
+            joined = _MARK.join(words[first : first + WORDS_PER_CALL]) + _MARK
+            ids = _ids(self._merges_only, codecs.charmap_decode(joined, "strict", _SPELLING)[0])
+            packed, ends = ids.tobytes(), np.flatnonzero(ids == mark) * width
+            starts = [0, *(ends + width).tolist()]
+            yield from [packed[start:end] for start, end in zip(starts, ends.tolist())]
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, ID_TYPE)
+
+
+def _is_plain_byte_bpe(settings: dict) -> bool:
     """Whether this is a plain byte-level BPE, whose tokens spell out every byte of the text."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     extras = "dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix"
+    edges = "lstrip", "rstrip", "single_word"
     return (
         (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or settings["normalizer"])
         and not any(map(model.get, extras))
-        and sum(len(token) == 1 for token in model["vocab"]) >= 256
+        and model["vocab"].keys() >= set(_SPELLING)
+        and sum(_SPELLING[ord(_MARK)] in token for token in model["vocab"]) == 1
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
-            for token in settings["added_tokens"]
+            set(it["content"]) & set(" \n.,") or it["content"].isalpha() or any(map(it.get, edges))
+            for it in settings["added_tokens"]
         )
     )
 
 
 def _may_cut(text: bytes) -> np.ndarray:
-    """Which bytes are a space after visible ASCII or after a character of U+00C0 to U+07FF."""
+    """The bytes that start a match of the pattern whatever else the text holds.
+
+    These are a space or line feed after a visible character, a full stop or comma after a letter,
+    and an ASCII letter after a single line feed.
+    """
     data = np.frombuffer(b"\0\0" + text, np.uint8)
-    lead, last, here = data[:-2], data[1:-1], data[2:]
-    two_bytes = (lead >= 0xC3) & (lead <= 0xDF) & (last >> 6 == 2)
-    return (here == 0x20) & ((last > 0x20) & (last < 0x7F) | two_bytes)
+    ascii_letter = (data | 0x20) - ord("a") < 26
+    letter = ascii_letter.copy()
+    # The small letters from U+00DF to U+00F6, as two bytes.
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] - 0x9F < 24)
+    visible, feed = data - 0x21 < 0x5E, data == ord("\n")
+    # No character from U+00C0 to U+07FF is white space.
+    visible[1:] |= (data[:-1] - 0xC3 < 0x1D) & (data[1:] >> 6 == 2)
+    here = data[2:]
+    return (
+        visible[1:-1] & (feed[2:] | (here == ord(" ")))
+        | letter[1:-1] & ((here == ord(".")) | (here == ord(",")))
+        | visible[:-2] & feed[1:-1] & ascii_letter[2:]
+    )
 
 
 def _groups(texts: Iterable[bytes]) -> Iterator[list[tuple[int, bytes]]]:

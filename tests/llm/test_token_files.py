@@ -16,7 +16,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpora import frame, odd_documents, prose, stored
 
 FRAGMENTS = [
-    *(text.encode() for text in " \n\t\x1c\x85\xa0 　aZ7.'éя語\U0001f600"),
+    *(text.encode() for text in " \n\t\x1c\x85\xa0 　aZ7.,'é÷×ßяΩ\x01語\U0001f600"),
     *(b" ", b" ", b"'s", b"the", b"<|endoftext|>", b"\xc3", b"\xa9", b"\xe2\x80"),
 ]
 
