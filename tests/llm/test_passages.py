@@ -74,6 +74,7 @@ def test_crowded_anchors_are_cut_again(spark, length, block_bytes):
 def test_the_query_on_the_sample_tables(spark, typical):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        + (kept.decode(errors="replace"),)
         for doc_id, size, spans, kept in by_hand(
             stored(typical, "documents", "doc_id", "text"), 400
         )
