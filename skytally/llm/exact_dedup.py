@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.frames import column, keep_rows, row_key, settled, utf8
-from skytally.operators.groups import shuffle_width
+from skytally.operators.groups import measured, shuffle_width
 
 
 def exact_duplicates(
@@ -57,10 +57,10 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """The one row of each text that `exact_duplicates` keeps, with all its columns."""
     own = docs.select(column(id_col).alias("doc_id"), column(text_col).alias("text"))
-    kept = exact_duplicates(own).where("kept")
-    wanted = kept.select(row_key(F.col("doc_id"), F.col("text_sha256")).alias("key"))
+    reported = row_key(F.col("doc_id"), F.col("text_sha256")).alias("key")
+    verdicts = exact_duplicates(own).select(F.col("doc_id").alias("id"), reported, "kept")
     key = row_key(column(id_col).cast("long"), F.sha2(utf8(text_col), 256))
-    return keep_rows(docs, key, wanted)
+    return keep_rows(docs, column(id_col), key, verdicts)
 
 
 def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +86,8 @@ def _merge_within_salts(
 ) -> DataFrame:
     """The local groups, each with its ``best`` row and the winner and size of its salt's group.
 
-    Only a salt winner whose digest occurs again keeps its text, so most text is shuffled once.
+    A text whose digest occurs only once needs no comparison. It is not shuffled at all while the
+    other digests are few enough to broadcast, and else once. Only salt winners keep their text.
     """
     local = rows.mapInArrow(_merge_locally, "text binary, ids array<long>").select(
         "text",
@@ -102,7 +103,7 @@ def _merge_within_salts(
     every_salt = F.expr("explode(sequence(0L, salts - 1))")
     contested = repeated.select("digest", every_salt.alias("salt"), F.lit(True).alias("contested"))
     best = F.struct(F.col("ids")[0].alias("id"), F.monotonically_increasing_id().alias("group"))
-    salted = local.join(contested.hint("merge"), ["digest", "salt"], "left").withColumns(
+    salted = local.join(measured(contested).as_lookup(), ["digest", "salt"], "left").withColumns(
         {"text": F.when(F.col("contested"), F.col("text")), "best": best}
     )
     same_text = Window.partitionBy("digest", "salt", "text")

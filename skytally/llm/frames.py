@@ -1,13 +1,17 @@
 """DataFrame helpers that the corpus operators share."""
 
+import threading
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.operators.components import connected_components
-from skytally.operators.groups import find_hot_keys, shuffle_width, with_group_totals
+from skytally.operators.groups import find_hot_keys, measured, shuffle_width, with_group_totals
 from skytally.storage.scratch import scratch_table
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The setting belongs to the session, so two threads must not set and restore it at once.
+_settling = threading.Lock()
 
 
 def column(name: str) -> Column:
@@ -27,19 +31,20 @@ def row_key(*values: Column) -> Column:
     return F.unhex(F.concat(*halves))
 
 
-def settled(rows: DataFrame) -> DataFrame:
+def settled(rows: DataFrame, table: str | None = None) -> DataFrame:
     """Compute the rows once into a shared table, and release the shuffles that led to them.
 
     Spark would otherwise keep those on disk until its next garbage collection.
     """
     spark = rows.sparkSession
-    table = scratch_table(spark, "settled")
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        rows.write.parquet(table, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+    table = table or scratch_table(spark, "settled")
+    with _settling:
+        before = spark.conf.get(_RELEASE_SHUFFLES)
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            rows.write.parquet(table, compression="zstd")
+        finally:
+            spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(table)
 
 
@@ -68,10 +73,26 @@ def with_first_reachable(rows: DataFrame, links: DataFrame) -> DataFrame:
     return with_group_totals(labelled, ["component"], ["id", "key"], first=(F.min(rank), F.min))
 
 
-def keep_rows(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """One of the rows, with all its columns, for each ``key`` of the wanted table."""
-    wrapped = rows.select(F.struct("*").alias("row"), key.alias("key"))
+def keep_rows(rows: DataFrame, row_id: Column, key: Column, verdicts: DataFrame) -> DataFrame:
+    """One of the rows, with all its columns, for each ``key`` that a verdict calls ``kept``.
+
+    There is a verdict, with its ``id``, for every row. If the ids that repeat or lose their row are
+    few enough to broadcast, all rows with other ids are passed on where they lie.
+    """
+    verdicts = settled(verdicts.select(F.expr("xxhash64(bigint(id)) AS tag"), "key", "kept"))
+    tag = F.xxhash64(row_id.cast("long")).alias("tag")
+    tagged = rows.select(F.struct("*").alias("row"), tag, key.alias("key"))
+    per_id = verdicts.groupBy("tag").agg(F.expr("count(*) > 1 OR NOT every(kept) AS in_doubt"))
+    losing = measured(per_id.where("in_doubt").select("tag"))
+    if not losing.is_small():
+        return _one_per_key(tagged, verdicts)
+    doubtful = (it.join(losing.as_lookup(), "tag", "left_semi") for it in (tagged, verdicts))
+    safe = tagged.join(losing.as_lookup(), "tag", "left_anti")
+    return safe.select("row.*").union(_one_per_key(*doubtful))
+
+
+def _one_per_key(tagged: DataFrame, verdicts: DataFrame) -> DataFrame:
     # Rows that share a key may differ elsewhere. Their hash picks the same one in every run.
     same_key = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
-    unique = wrapped.withColumn("place", F.row_number().over(same_key)).where("place = 1")
-    return unique.join(wanted, "key", "left_semi").select("row.*")
+    unique = tagged.withColumn("place", F.row_number().over(same_key)).where("place = 1")
+    return unique.join(verdicts.where("kept"), "key", "left_semi").select("row.*")

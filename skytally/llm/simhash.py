@@ -84,8 +84,9 @@ def drop_near_duplicates(
     docs: DataFrame, settings: SimHash = SimHash(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Exactly one row of each component of `near_duplicates`: one with its least id."""
-    firsts = _components(docs, settings, id_col, text_col).where("key = first.key")
-    return keep_rows(docs, row_key(column(id_col), utf8(text_col)), firsts.select("key"))
+    members = _components(docs, settings, id_col, text_col)
+    verdicts = members.selectExpr("id", "key", "key = first.key AS kept")
+    return keep_rows(docs, column(id_col), row_key(column(id_col), utf8(text_col)), verdicts)
 
 
 def fingerprint(text: Column, settings: SimHash = SimHash()) -> Column:
