@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.llm import exact_dedup, mixing, queries, simhash, toxicity
 from skytally.llm.frames import settled
+from skytally.storage.scratch import release, scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +49,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = queries.read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir))
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    Once a result is stored, the stage's input and its own scratch tables are cleared.
+    """
+    docs, earlier = queries.read_corpus(spark, sf_dir), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            docs = settled(stage(spark, docs, sf_dir), f"{folder}/rows")
+        if earlier:
+            release(earlier)
+        earlier = folder
     return docs
