@@ -20,7 +20,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm import bwt
@@ -52,10 +52,35 @@ def remove_repeated_passages(
     is binary. A null text is empty, and ids may be null or repeated. Other columns are ignored,
     and no rows give no rows. ``block_bytes`` bounds a task's memory and never changes the result.
     """
+    row_id = column(id_col).cast("long").alias("id")
+    cleaned = _cleaned(docs, row_id, min_length, id_col, text_col, block_bytes)
+    return cleaned.withColumnRenamed("id", id_col)
+
+
+def without_repeated_passages(
+    docs: DataFrame,
+    min_length: int = 400,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_bytes: int = 1 << 19,
+) -> DataFrame:
+    """Every row with all its columns, and as its text what `remove_repeated_passages` keeps.
+
+    A null text becomes empty, and what is left of a split character reads as U+FFFD.
+    """
+    cleaned = _cleaned(docs, F.struct("*").alias("row"), min_length, id_col, text_col, block_bytes)
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    columns = {name: F.col("row")[name] for name in docs.columns} | {text_col: text}
+    return cleaned.select([value.alias(name) for name, value in columns.items()])
+
+
+def _cleaned(
+    docs: DataFrame, carried: Column, min_length: int, id_col: str, text_col: str, block_bytes: int
+) -> DataFrame:
     if not 1 <= min_length <= MAX_LENGTH or not 1 <= block_bytes <= bwt.MAX_SYMBOLS // 2:
         raise ValueError("the minimum length or the block size is out of range")
     rows = docs.select(
-        column(id_col).cast("long").alias("id"),
+        carried,
         row_key(column(id_col), utf8(text_col)).alias("key"),
         utf8(text_col).alias("text"),
     )

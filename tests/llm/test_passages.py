@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skytally.llm import bwt, queries
-from skytally.llm.passages import remove_repeated_passages
+from skytally.llm.passages import remove_repeated_passages, without_repeated_passages
 from tests.compare import assert_same_rows
 from tests.llm.corpora import frame, odd_documents, prose, stored
 
@@ -47,6 +47,14 @@ def test_odd_rows(spark):
     assert_same_rows(result.collect(), by_hand(odd_documents(), 400))
 
 
+def test_the_filter_hands_on_all_other_columns(spark):
+    docs = frame(spark, [(1, "<shared>", "a"), (2, "[shared]", None), (None, None, "b")])
+    cleaned = without_repeated_passages(docs, min_length=6)
+    assert cleaned.dtypes == docs.dtypes
+    expected = [(1, "<>", "a"), (2, "[]", None), (None, "", "b")]
+    assert_same_rows(cleaned.select("doc_id", "text", "source"), expected)
+
+
 def test_the_length_is_exact_and_matches_end_with_their_document(spark):
     shared = prose(7, 200).encode("ascii", "ignore").decode()
     texts = [
