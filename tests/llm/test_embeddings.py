@@ -4,9 +4,9 @@ from itertools import combinations
 
 import numpy as np
 
-from skytally.llm import embeddings
+from skytally.llm import embeddings, queries
 from tests.compare import assert_same_rows
-from tests.llm.corpora import frame, least_reachable
+from tests.llm.corpora import frame, least_reachable, stored
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -73,3 +73,8 @@ def test_no_tile_holds_more_than_a_few_blocks_of_a_large_label(spark):
     assert max(Counter(bytes(row.tile) for row in needed).values()) == 2 * embeddings.FAN_OUT
     assert len(needed) < len(every_pair) / 3
     assert_same_rows([(0, row.block, mate) for row in needed for mate in row.mates], every_pair)
+
+
+def test_the_query_on_the_sample_tables(spark, typical):
+    rows = stored(typical, "embeddings", "vec_id", "embedding", "label")
+    assert_same_rows(queries.embedding_near_duplicates(spark, typical), by_hand(rows))

@@ -1,8 +1,11 @@
+import re
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
-from skytally.llm import mixing
+from skytally.llm import mixing, queries
+from tests.by_hand import grouped
 from tests.llm.corpora import frame, odd_documents
 
 CYCLE = mixing.repeating_weights([5, 2, 1])
@@ -54,3 +57,29 @@ def test_sources_without_words_or_weight_give_nothing(spark):
     assert {
         row.doc_id: (row.target, row.taken) for row in report
     } == {0: (0, 0), 1: (0, 0), 2: (3, 3)}
+
+
+def test_the_query_takes_what_sorting_by_ticket_would(spark, typical):
+    ticket = f"shiftrightunsigned(xxhash64(0, doc_id, binary(text)), {64 - mixing.TICKET_BITS})"
+    docs = queries.read_corpus(spark, typical).selectExpr(ticket, "doc_id", "source", "text")
+    sources = grouped(sorted(docs.collect()), lambda doc: doc.source)
+    sizes = {
+        source: [len(re.findall(r"[^\x20\x09-\x0D]+", doc.text)) for doc in own]
+        for source, own in sources.items()
+    }
+    weights = {source: (5, 2, 1)[n % 3] for n, source in enumerate(sorted(sources))}
+    total, low, high = sum(map(sum, sizes.values())), 0.0, 1e12
+    for _ in range(100):
+        level = (low + high) / 2
+        targets = {it: min(weights[it] * level, 3 * sum(sizes[it])) for it in sources}
+        low, high = (level, high) if sum(targets.values()) < total else (low, level)
+
+    report = {row.doc_id: row for row in queries.source_mix(spark, typical).collect()}
+    for source, own in sources.items():
+        rows, target = [report[doc.doc_id] for doc in own], targets[source]
+        assert [row["size"] for row in rows] == sizes[source]
+        assert rows[0].target == pytest.approx(target)
+        copies = [row.copies for row in rows]
+        assert copies == sorted(copies, reverse=True) and copies[0] - copies[-1] <= 1
+        least = min(abs(taken - target) for taken in accumulate(sizes[source] * 3, initial=0))
+        assert abs(sum(row.taken for row in rows) - target) == pytest.approx(least, abs=1e-6)

@@ -3,6 +3,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from skytally.storage import files
+from skytally.storage.scratch import shared_root
 from tests.llm.corpora import frame, odd_documents, prose
 
 
@@ -31,8 +33,11 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert ids["packing"] == ids["mixing"]
 
 
-def test_the_whole_run_fills_its_sequences(spark, typical):
+def test_the_whole_run_fills_its_sequences_and_keeps_only_its_result(spark, typical):
+    before = set(files.names(shared_root(spark)))
     pieces = corpus_pipeline.run(spark, typical).toPandas()
+    left = {name.split("-")[0] for name in set(files.names(shared_root(spark))) - before}
+    assert left - {"rdd"} == {"packing"}
     lengths = pieces.groupby("sequence_id")["length"].sum()
     assert lengths.max() <= 4096 and lengths.mean() == pytest.approx(4096, rel=0.02)
 
