@@ -5,7 +5,8 @@ The operators share these rules:
 - They read only the columns that they are told to, under names of their own, so other columns
   cannot clash with theirs. Reports leave other columns out; filters hand them on untouched.
 - A null text is an empty text, and every text is processed whole.
-- Ids are integers, and may be null or repeated: every input row is a document of its own.
+- Ids are integers, and may be null or repeated: every input row is a document of its own. Only
+  mixing, which draws by hash, takes rows with equal id and text equally often.
 - A table without rows gives a result without rows.
 - Intermediate results are tables under ``spark.checkpoint.dir``, which outlive any executor.
 """

@@ -107,7 +107,7 @@ def _apply(run: DataFrame, server: Server, table: SnapshotTable, problems: str)
     changing = written(_by_file(known, listed).where(is_dropped | is_wanted))
 
     requests = changing.where(is_wanted).select(*FILE, F.concat(*FILE).alias("url"))
-    answers = request_all(requests, server)
+    answers = request_all(requests, server, are_distinct=True)
     problem = F.when(F.col("outcome") != "ok", F.col("outcome"))
     problem = problem.when(~has_standard_header("content"), "bad_header").alias("problem")
     noted = answers.select(*FILE, "status", problem).dropna(subset="problem")

@@ -21,6 +21,14 @@ def scan_observations(spark: SparkSession, folder: str) -> DataFrame:
     return station_csv.scan_observations(spark, root).selectExpr("file_year", *COLUMNS)
 
 
+def scan_year(spark: SparkSession, folder: str, year: int = 2023) -> DataFrame:
+    """One year's monthly temperatures from a scan of all folders, which opens no other's files."""
+    root = scratch_folder(spark, "files")
+    land_station_files(read_spread(spark, folder, "station_files"), root)
+    rows = station_csv.scan_observations(spark, root).where(F.col("file_year") == year)
+    return monthly_means(readings.timed_rows(rows), ["temperature"])
+
+
 def drop_header_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The identity of every observation that is not a repeated file header."""
     return readings.data_rows(read_observations(spark, folder), "file_year", "received_at")

@@ -47,7 +47,11 @@ def table_server(answers: DataFrame) -> Server:
 
 
 def request_all(
-    requests: DataFrame, server: Server, keep: Keep = lambda answers: answers, retries: int = 1
+    requests: DataFrame,
+    server: Server,
+    keep: Keep = lambda answers: answers,
+    retries: int = 1,
+    are_distinct: bool = False,
 ) -> DataFrame:
     """Send each distinct request for a ``url`` now, and again if it fails.
 
@@ -59,7 +63,7 @@ def request_all(
 
     Requests and successes are counted by the passes that write them.
     """
-    keys, pending, fetched = requests.columns, requests.distinct(), []
+    keys, pending, fetched = requests.columns, requests if are_distinct else requests.distinct(), []
     for _ in range(retries + 1):
         asked = measured(pending)
         answers, successes = _ask(asked, server, keep)
