@@ -68,7 +68,7 @@ def train(
         picks = {pick for pick in picks if not labels[pick[0]]} | set(enumerate(starts.tolist()))
         owners = np.array([text for text, _ in sorted(picks)])
         bags, rows = _bags(texts, sorted(picks), model)
-        embeddings = model.embeddings[rows].astype(float)
+        embeddings = model.embeddings[rows]
         shares = importance[owners] / np.bincount(owners)[owners]
         optimisers = list(map(_Adam, (embeddings, model.weights, model.bias), schedule.paces))
         for _ in range(schedule.steps):
@@ -146,9 +146,12 @@ def _bags(
     pairs = [np.empty((2, 0), np.int32), *map(np.stack, model.subwords.of(words.view(pa.string())))]
     word, bucket = np.hstack(pairs)
     window = np.repeat(np.arange(len(picks)), list(map(len, windows)))[word]
-    used, row = np.unique(bucket, return_inverse=True)
-    bags = Bags((len(picks), len(used)), window, row, 1 / np.bincount(window)[window])
-    return bags, np.searchsorted(model.buckets, used)
+    is_used = np.zeros(2**model.subwords.bucket_bits, bool)
+    is_used[bucket] = True
+    row = (is_used.cumsum(dtype=np.int32) - 1)[bucket]
+    shares = (1 / np.bincount(window).clip(1)).astype(np.float32)[window]
+    bags = Bags((len(picks), is_used.sum()), window, row, shares)
+    return bags, np.flatnonzero(is_used[model.buckets])
 
 
 class _Adam:
@@ -160,6 +163,7 @@ class _Adam:
 
     def step(self, gradient: np.ndarray) -> None:
         self._steps += 1
+        gradient = gradient.astype(self._values.dtype)
         self._mean = 0.8 * self._mean + 0.2 * gradient
         self._square = 0.9 * self._square + 0.1 * (gradient**2).sum() / max(gradient.size, 1)
         spread = np.sqrt(self._square / (1 - 0.9**self._steps)) + 1e-15

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from skytally.llm.words import decoded, split_words
 
 CHARACTERS_AT_ONCE = 1 << 18
+WORDS_AT_ONCE = 1 << 16
 
 _NOT_IN_WORDS = re.compile(r"[^\w ]+")
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -90,10 +91,7 @@ class Scorer:
         best, starts = np.full(count, -np.inf), np.zeros(count, int)
         lengths, whole = np.zeros(count, int), np.zeros((2, count))
         owners, values = np.empty(0, int), np.empty((2, 0))
-        for words in split_words(texts):
-            real = pc.binary_length(words.distinct).to_numpy()[words.codes] > 0
-            own = words.texts[real]
-            new = self.subwords.totals(words.distinct, self.margins).take(words.codes[real], axis=1)
+        for own, new in self._word_totals(texts):
             lengths += np.bincount(own, minlength=count)
             whole += [np.bincount(own, row, count) for row in new]
             carried = max(len(owners) - width + 1, 0)
@@ -108,6 +106,15 @@ class Scorer:
                         best[text], starts[text] = means[at], lengths[text] - (end - at)
         return np.where(lengths < width, _means(whole), best), starts
 
+    def _word_totals(self, texts: Iterable[bytes]) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+        """The text and the `Subwords.totals` of every word in order, in bounded portions."""
+        for words in split_words(texts):
+            totals, owners = self.subwords.totals(words.distinct, self.margins), words.texts
+            is_word = pc.binary_length(words.distinct).to_numpy() > 0
+            for start in range(0, len(owners), WORDS_AT_ONCE):
+                at = start + np.flatnonzero(is_word[words.codes[start : start + WORDS_AT_ONCE]])
+                yield owners[at], totals.take(words.codes[at], axis=1)
+
 
 @dataclass(frozen=True)
 class Classifier:
