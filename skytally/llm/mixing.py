@@ -4,6 +4,7 @@ Every document draws a fixed hash, its ticket. A source contributes some whole e
 more the documents whose ticket is below the source's threshold. Thresholds come from histograms
 of words by source and leading ticket bits; only the bucket in which a budget runs out is counted
 again, by its next bits. Tickets don't depend on the budget, so smaller mixes nest in larger ones.
+Repeated rows share a ticket. If the budget runs out among them, as many as fit are taken.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.frames import column, settled, utf8
-from skytally.operators.groups import broadcast_if_small, number_large_groups
+from skytally.operators.groups import broadcast_if_small, measured, number_large_groups
 
 TICKET_BITS = 60
 BUCKET_BITS = 12
@@ -65,8 +66,8 @@ def mix_report(
     ``max_epochs`` times its source; the excess goes to the others. Documents are taken whole, so
     a source misses its target by at most half of the document at the threshold.
 
-    Null is a source of its own and a null text has size 0. Rows with equal id and text all count,
-    but share a ticket and so act as one document. Other columns are ignored, and no rows give no
+    Null is a source of its own and a null text has size 0. Repeated rows are documents of their
+    own, so some may be taken once more than others. Other columns are ignored, and no rows give no
     rows.
     """
     rows = settled(_measure(docs, seed, id_col, text_col, source_col).drop("row"))
@@ -109,8 +110,25 @@ def _measure(docs: DataFrame, seed: int, id_col: str, text_col: str, source_col:
 
 
 def _with_copies(rows: DataFrame, thresholds: DataFrame, max_epochs: int) -> DataFrame:
-    copies = F.least(F.expr("epochs + IF(ticket < threshold, 1, 0)"), F.lit(max_epochs))
-    return rows.join(broadcast_if_small(thresholds), "group").withColumn("copies", copies)
+    once_more = "ticket < threshold OR (ticket = threshold AND pos < quota)"
+    copies = F.least(F.expr(f"epochs + IF({once_more}, 1, 0)"), F.lit(max_epochs))
+    stored = measured(thresholds)
+    numbered = _number_ties(rows, stored.rows)
+    return numbered.join(stored.as_lookup(), "group").withColumn("copies", copies)
+
+
+def _number_ties(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Add ``pos``, which tells apart the rows that share a threshold's ticket and is 0 for others."""
+    ticket, first = ["group", "ticket"], F.lit(0).cast("long")
+    shared = thresholds.where("holders > 1").selectExpr("group", "threshold AS ticket")
+    if shared.isEmpty():
+        return rows.withColumn("pos", first)
+    shared = broadcast_if_small(shared)
+    # Such rows may differ in other columns. Their hash puts them in the same order in every run.
+    content = F.xxhash64(F.struct(*rows.columns).cast("string"))
+    tied = rows.join(shared, ticket, "left_semi").withColumn("content", content)
+    numbered = number_large_groups(tied, ticket, ["content"]).select(*rows.columns, "pos")
+    return rows.join(shared, ticket, "left_anti").withColumn("pos", first).unionByName(numbered)
 
 
 def _thresholds(
@@ -148,12 +166,16 @@ def _target(sources: DataFrame, budget: float, max_epochs: int) -> Column:
 
 
 def _find_cuts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``threshold`` below which a source's tickets come nearest to the ``wanted`` words."""
+    """The ``threshold`` at which a source's tickets come nearest to the ``wanted`` words.
+
+    All rows below it are taken, and a ``quota`` of the ``holders`` of that very ticket.
+    """
     searching, found = wanted.withColumn("prefix", F.lit(0)), []
     for shift in range(TICKET_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
         bucket = F.shiftright("ticket", shift)
         histogram = rows.groupBy("group", bucket.alias("bucket")).agg(
             F.sum("size").alias("words"),
+            F.count("*").alias("holders"),
             F.min("ticket").alias("low"),
             F.max("ticket").alias("high"),
         )
@@ -165,8 +187,8 @@ def _find_cuts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
             .withColumn("wanted", F.col("wanted") - F.col("before"))
             .where("wanted >= 0 AND wanted < words")
         )
-        threshold = F.expr("low + IF(2 * wanted >= words, 1, 0)").alias("threshold")
-        found.append(boundary.where("low = high").select("group", "budget", threshold))
+        cut = ["low AS threshold", "holders", "floor(holders * wanted / words + 0.5) AS quota"]
+        found.append(boundary.where("low = high").selectExpr("group", "budget", *cut))
         searching = boundary.where("low < high")
         if searching.isEmpty():
             break

@@ -51,6 +51,23 @@ def test_odd_rows_mix_alike_however_they_are_divided(spark):
     assert Counter(row.doc_id for row in mixed.select("doc_id").collect()) == expected
 
 
+def test_sources_of_repeated_rows_meet_their_targets(spark, as_on_a_cluster):
+    rows = [(1, "word " * 10, "a")] * 1000 + [(2, "word " * 10, None)] * 1000
+    report = mixing.mix_report(frame(spark, rows), CYCLE, budgets=[0.3, 1.0]).toPandas()
+    taken = report.groupby("target")["taken"].sum()
+    assert len(report) == 4000 and len(taken) == 4 and (abs(taken - taken.index) <= 5).all()
+
+
+def test_rows_that_differ_only_in_other_columns_are_drawn_alike_in_every_run(spark):
+    rows = [(1, "two words", "a", n) for n in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, pos long")
+    first, second = (
+        sorted(mixing.mix(docs.repartition(parts), CYCLE, budget=0.25).collect())
+        for parts in (2, 5)
+    )
+    assert first == second and len(set(first)) == 50
+
+
 def test_sources_without_words_or_weight_give_nothing(spark):
     docs = frame(spark, [(0, "", "empty"), (1, "some words", "unwanted"), (2, "one", None)])
     report = mixing.mix_report(docs, mixing.named_weights({"empty": 1, None: 1})).collect()
