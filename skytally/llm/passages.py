@@ -10,6 +10,9 @@ losing a match:
    blocks. An anchor with too many distinct pieces has them cut again by longer substrings.
 3. A task builds each block's Burrows-Wheeler transform and derives common prefixes up to the
    minimum length. A window repeats if the suffixes that start with it weigh more than one.
+
+Passages that are measured in words are found the same way, in texts whose words have been replaced
+by codes of one width.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,16 +25,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh32_digest
 
 from skytally.llm import bwt
 from skytally.llm.frames import column, row_key, salted_lookup, settled, utf8
+from skytally.llm.words import each_value, split_words
 from skytally.operators.groups import spread, with_group_totals
 from skytally.sources.blobs import expand_rows
+from skytally.storage.scratch import scratch_scope, scratch_table
 
 MAX_LENGTH = 1 << 15
 WINDOWS_AT_ONCE = 1 << 15
 PIECE_WINDOWS = 1 << 10
 NARROWING = 8
+CODE_BYTES = 3
 
 _POSITION_MASK = np.uint64(MAX_LENGTH + WINDOWS_AT_ONCE - 1)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -43,6 +50,7 @@ def remove_repeated_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     block_bytes: int = 1 << 19,
+    report_words: int | None = None,
 ) -> DataFrame:
     """For every row its id, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
@@ -51,9 +59,14 @@ def remove_repeated_passages(
     are maximal ``start``, ``end`` ranges of UTF-8 bytes; as they may split a character, ``kept``
     is binary. A null text is empty, and ids may be null or repeated. Other columns are ignored,
     and no rows give no rows. ``block_bytes`` bounds a task's memory and never changes the result.
+
+    A long passage of short words can stay below ``min_length``. ``report_words`` shows those too:
+    it adds ``n_repeated_words``, the words of the input that lie in a run of so many that also
+    starts anywhere else, whatever ASCII white space parts them. This removes nothing. Words are
+    compared by 24-bit codes, so two different ones pass for equal once in 16 million.
     """
     row_id = column(id_col).cast("long").alias("id")
-    cleaned = _cleaned(docs, row_id, min_length, id_col, text_col, block_bytes)
+    cleaned = _cleaned(docs, row_id, min_length, id_col, text_col, block_bytes, report_words)
     return cleaned.withColumnRenamed("id", id_col)
 
 
@@ -75,10 +88,18 @@ def without_repeated_passages(
 
 
 def _cleaned(
-    docs: DataFrame, carried: Column, min_length: int, id_col: str, text_col: str, block_bytes: int
+    docs: DataFrame,
+    carried: Column,
+    min_length: int,
+    id_col: str,
+    text_col: str,
+    block_bytes: int,
+    report_words: int | None = None,
 ) -> DataFrame:
     if not 1 <= min_length <= MAX_LENGTH or not 1 <= block_bytes <= bwt.MAX_SYMBOLS // 2:
         raise ValueError("the minimum length or the block size is out of range")
+    if report_words is not None and not 1 <= report_words <= MAX_LENGTH // CODE_BYTES:
+        raise ValueError("the number of words to report is out of range")
     rows = docs.select(
         carried,
         row_key(column(id_col), utf8(text_col)).alias("key"),
@@ -88,8 +109,12 @@ def _cleaned(
     starts = _repeated_windows(texts, min_length, max(1, min_length * 3 // 4), block_bytes)
     covered = F.array("first", F.col("last") + min_length)
     ranges = settled(starts.groupBy("key").agg(F.collect_set(covered).alias("ranges")))
+    marked = rows.join(ranges, "key", "left")
+    if report_words:
+        counts = _repeated_words(rows.select("key", "text"), report_words, block_bytes)
+        marked = marked.join(counts, "key", "left").fillna(0, "n_repeated_words")
     cleaned = expand_rows(
-        rows.join(ranges, "key", "left"),
+        marked,
         _remove,
         ["text", "ranges"],
         "n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
@@ -98,6 +123,35 @@ def _cleaned(
     return cleaned.withColumnRenamed("id", id_col)
 
 
+def _repeated_words(rows: DataFrame, min_words: int, block_bytes: int) -> DataFrame:
+    """``n_repeated_words`` for each ``key`` that has any."""
+    length, table = min_words * CODE_BYTES, scratch_table(rows.sparkSession, "repeated-words")
+    coded = rows.mapInArrow(_code_words, rows.schema).where(F.length("text") >= length)
+    with scratch_scope():
+        texts = settled(coded.selectExpr("key", "text", "1L AS copies"))
+        runs = _repeated_windows(texts, length, length * 3 // 4, block_bytes)
+        in_words = [f"ceil(first / {CODE_BYTES}) AS first", f"last div {CODE_BYTES} AS last"]
+        runs = runs.selectExpr("key", *in_words).where("first <= last").distinct()
+        end = F.col("last") + min_words
+        start = F.greatest("first", F.lag(end).over(Window.partitionBy("key").orderBy("first")))
+        fresh = runs.select("key", (end - start).alias("words"))
+        return settled(fresh.groupBy("key").agg(F.sum("words").alias("n_repeated_words")), table)
+
+
+def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        coded = [bytearray() for _ in range(len(batch))]
+        for words in split_words(each_value(batch["text"])):
+            distinct = words.distinct.view(pa.binary()).to_numpy(False)
+            hashes = np.frombuffer(b"".join(map(xxh32_digest, distinct)), np.uint8).reshape(-1, 4)
+            real = distinct.astype(bool)[words.codes]
+            data = hashes[:, :CODE_BYTES].take(words.codes[real], axis=0).tobytes()
+            edges = (np.append(0, np.cumsum(real))[words.offsets] * CODE_BYTES).tolist()
+            for owner, start, end in zip(words.owners.tolist(), edges, edges[1:]):
+                coded[owner] += data[start:end]
+        yield pa.record_batch({"key": batch["key"], "text": pa.array(coded, pa.binary())})
+
+
 def _repeated_windows(texts: DataFrame, length: int, choices: int, block_bytes: int) -> DataFrame:
     """By ``key``, the runs from ``first`` to ``last`` of positions where a repeated window starts.
 

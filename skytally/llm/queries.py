@@ -93,14 +93,19 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without the passages of 400 bytes that occur twice."""
-    cleaned = passages.remove_repeated_passages(read_corpus(spark, folder), min_length=400)
+    """What is left of each document without the passages of 400 bytes that occur twice.
+
+    Also counts its words in repeated passages of over 50 words, of which many are shorter.
+    """
+    docs = read_corpus(spark, folder)
+    cleaned = passages.remove_repeated_passages(docs, min_length=400, report_words=51)
     return cleaned.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_repeated_words",
         F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 

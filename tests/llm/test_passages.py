@@ -31,6 +31,19 @@ def by_hand(rows, length):
         yield row[0], len(text), spans, bytes(byte for byte, cut in zip(text, gone) if not cut)
 
 
+def repeated_words_by_hand(rows, length):
+    """For each row, its words that lie in a run which is counted more than once."""
+
+    def runs(words):
+        return (hash(tuple(words[at : at + length])) for at in range(len(words) - length + 1))
+
+    texts = [(row[1] or "").encode().split() for row in rows]
+    seen = Counter(run for words in texts for run in runs(words))
+    for words in texts:
+        starts = [at for at, run in enumerate(runs(words)) if seen[run] > 1]
+        yield len({at + step for at in starts for step in range(length)})
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 3), min_size=1, max_size=60), st.integers(1, 20))
 def test_interval_expansion_gives_the_bounded_common_prefixes(values, limit):
@@ -79,12 +92,25 @@ def test_crowded_anchors_are_cut_again(spark, length, block_bytes):
     assert_same_rows(result.collect(), by_hand(rows, length))
 
 
+def test_passages_of_short_words_are_reported_but_stay(spark):
+    words, fewer = [f"w{n}" for n in range(51)], " ".join(f"v{n}" for n in range(50))
+    texts = [f"a {' '.join(words)} b", " \n".join(["", *words, ""]), f"c {fewer} d", f"e {fewer} f"]
+    rows = [(9000 + n, text, "s") for n, text in enumerate(texts)] + odd_documents()
+    expected = list(repeated_words_by_hand(rows, 51))
+    assert expected[:4] == [51, 51, 0, 0]
+    result = remove_repeated_passages(frame(spark, rows), report_words=51)
+    assert_same_rows(
+        result.select("doc_id", "n_bytes", "spans", "kept", "n_repeated_words").collect(),
+        [(*row, n_words) for row, n_words in zip(by_hand(rows, 400), expected)],
+    )
+
+
 def test_the_query_on_the_sample_tables(spark, typical):
+    rows = stored(typical, "documents", "doc_id", "text")
+    results = zip(by_hand(rows, 400), repeated_words_by_hand(rows, 51))
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        + (kept.decode(errors="replace"),)
-        for doc_id, size, spans, kept in by_hand(
-            stored(typical, "documents", "doc_id", "text"), 400
-        )
+        + (n_words, kept.decode(errors="replace"))
+        for (doc_id, size, spans, kept), n_words in results
     ]
     assert_same_rows(queries.repeated_passages(spark, typical), expected)
