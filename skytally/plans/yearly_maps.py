@@ -11,15 +11,16 @@ from skytally.layout import LOCATION, TEMPERATURE
 from skytally.operators.groups import with_group_totals
 from skytally.operators.heatmaps import with_colors
 from skytally.plans.acquisition import failed_requests
-from skytally.sources.archive_rows import archive_rejects
-from skytally.sources.archives import catalog_archives, screen_members, write_archives
-from skytally.sources.blobs import list_files
+from skytally.sources.archive_rows import Opened, archive_means
+from skytally.sources.archives import write_archives
+from skytally.sources.blobs import list_files, with_size
 from skytally.sources.listings import listed_files
 from skytally.sources.servers import Server, request_all
-from skytally.sources.station_csv import means_and_rejects
 from skytally.storage.files import qualified
 from skytally.storage.partitions import read_back, replace_partitions
-from skytally.storage.scratch import checkpointed
+from skytally.storage.scratch import checkpointed, written
+
+ARCHIVE = ["year", "shard"]
 
 
 def map_listed_files(
@@ -35,6 +36,7 @@ def map_listed_files(
     Under the output go ``archives/`` and, by year, ``monthly_means``, ``heatmap``, ``quarantine``
     and the ``failed_requests`` log. A restart fetches only for archives that are missing or
     damaged, and with ``retry_failed`` also for those that lack a file because its request failed.
+    The pass that verifies an archive also parses it, on a restart too.
     """
     if years is None:
         years = [row.year for row in pages.select("year").distinct().collect()]
@@ -43,20 +45,19 @@ def map_listed_files(
         _plan_archives(listed_files(pages).where(in_years), f"{output}/archives", files_per_archive)
     )
     finished = _finished_archives(plan, f"{output}/archives", must_be_full=retry_failed)
-    pending = plan if finished is None else plan.join(finished, "path", "left_anti")
+    pending = plan if finished is None else plan.join(finished.catalog, ARCHIVE, "left_anti")
     answers = request_all(pending, server)
     failures = failed_requests(pages.where(in_years), answers)
     log = failures.withColumn("logged_at", F.current_timestamp()).write.mode("append")
     log.partitionBy("year").parquet(f"{output}/failed_requests")
     write_archives(answers)
 
-    catalog = checkpointed(catalog_archives(pending.select("year", "path").distinct()))
+    fetched = _open_archives(pending)
+    file_months, rejects = fetched.rows, fetched.rejects
     if finished is not None:
-        catalog = catalog.unionByName(finished)
-    screened = screen_members(catalog, [TEMPERATURE], "year")
-    sums = {"n": F.count(TEMPERATURE), "total": F.sum(TEMPERATURE)}
-    file_months, bad_lines = means_and_rejects(screened, [TEMPERATURE], ["year", "member"], **sums)
-    rejects = archive_rejects(catalog, bad_lines, "year").join(plan, ["year", "member"])
+        file_months = file_months.unionByName(finished.rows)
+        rejects = rejects.unionByName(finished.rejects)
+    rejects = rejects.join(plan, [*ARCHIVE, "member"]).drop("shard")
     replace_partitions(rejects, f"{output}/quarantine", "year", years)
     monthly = file_months.groupBy("year", *LOCATION, "month").agg(
         F.sum("n_rows").alias("n_rows"), F.expr("try_divide(sum(total), sum(n)) AS temperature")
@@ -80,25 +81,33 @@ def _plan_archives(listed: DataFrame, folder: str, files_per_archive: int) -> Da
     digest = F.sha2(F.to_json("files"), 256)
     return (
         with_group_totals(addresses, ["year"], ["url"], n_files=(F.count("*"), F.sum))
-        .groupBy("year", F.pmod(F.xxhash64("url"), shards))
+        .groupBy("year", F.pmod(F.xxhash64("url"), shards).alias("shard"))
         .agg(F.sort_array(F.collect_list(F.struct("url", "stamp"))).alias("files"))
         .withColumn("path", F.format_string("%s/%d-%s.zip", F.lit(folder), "year", digest))
-        .select("year", "path", F.explode("files.url").alias("url"))
+        .select(*ARCHIVE, "path", F.explode("files.url").alias("url"))
         .withColumn("member", stored_name("url"))
     )
 
 
-def _finished_archives(plan: DataFrame, folder: str, must_be_full: bool) -> DataFrame | None:
-    """The catalog of the planned archives that earlier runs left intact; None on a first run."""
+def _open_archives(plan: DataFrame) -> Opened:
+    """The monthly sums of each station file in the planned archives."""
+    archives = written(with_size(plan.select(*ARCHIVE, "path").distinct()))
+    sums = {"n": F.count(TEMPERATURE), "total": F.sum(TEMPERATURE)}
+    return archive_means(archives, [TEMPERATURE], ARCHIVE, by_member=True, **sums)
+
+
+def _finished_archives(plan: DataFrame, folder: str, must_be_full: bool) -> Opened | None:
+    """What the planned archives hold that earlier runs left intact; None on a first run."""
     present = list_files(plan.sparkSession, [folder], ".zip")
     if present.isEmpty():
         return None
-    planned = plan.select("year", "path").distinct().join(present, "path", "left_semi")
-    catalog = checkpointed(catalog_archives(planned).where("readable"))
+    opened = _open_archives(plan.join(present, "path", "left_semi"))
+    intact = opened.catalog.where("readable AND member IS NULL")
     if must_be_full:
-        lacking = plan.join(catalog, ["path", "member"], "left_anti")
-        return catalog.join(lacking, "path", "left_anti")
-    return catalog
+        lacking = plan.join(opened.catalog, [*ARCHIVE, "member"], "left_anti")
+        intact = written(intact.join(lacking, ARCHIVE, "left_anti"))
+    rows, rejects = (it.join(intact, ARCHIVE, "left_semi") for it in (opened.rows, opened.rejects))
+    return opened._replace(rows=rows, catalog=intact, rejects=rejects)
 
 
 def _layer(file_months: DataFrame, monthly: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from typing import BinaryIO, NamedTuple
 from zipfile import ZipInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.csv_cells import HEADER_BYTES, starts_with_header
@@ -70,12 +70,21 @@ def staged_rows(
 
 
 def archive_means(
-    archives: DataFrame, fields: Sequence[str], keys: Sequence[str], skip_changed: bool = False
+    archives: DataFrame,
+    fields: Sequence[str],
+    keys: Sequence[str],
+    skip_changed: bool = False,
+    by_member: bool = False,
+    **aggregates: Column,
 ) -> Opened:
-    """Like `staged_rows`, but the rows are each archive's monthly means, and no line is stored."""
+    """Like `staged_rows`, but the rows are each archive's monthly means, and no line is stored.
+
+    ``by_member`` gives each ``member`` means of its own. Named aggregates are added to the means.
+    """
     cells, all_small = _cells(archives, fields, keys, skip_changed)
     screened = screen_cells(cells, fields)
-    means, others = means_and_rejects(screened, fields, keys, ["member", "finding"])
+    within, origin = ([*keys, "member"], []) if by_member else (keys, ["member"])
+    means, others = means_and_rejects(screened, fields, within, [*origin, "finding"], **aggregates)
     catalog, admit = _judge(others, keys)
     rejects = archive_rejects(catalog, admit(others.where("finding IS NULL")), *keys)
     return Opened(admit(means), catalog, rejects, all_small)
