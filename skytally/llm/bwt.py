@@ -13,33 +13,36 @@ def sort_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
     """The positions in the order of their next ``depth`` symbols at least, by prefix doubling.
 
     Ranks and position share one 64-bit key, since sorting values is much faster than `argsort`.
+    A rank is the first row of its group, so only suffixes that are still tied are sorted again.
     """
     if len(symbols) > MAX_SYMBOLS:
         raise ValueError(f"a block holds at most {MAX_SYMBOLS} symbols")
     position_bits = (len(symbols) - 1).bit_length()
-    positions = np.arange(len(symbols), dtype=np.uint64)
-    ranks, top_rank, known = symbols.astype(np.uint32), int(symbols.max()), 1
+    order = np.empty(len(symbols), np.int64)
+    rows = tied = np.arange(len(symbols))
+    ranks, known = symbols.astype(np.uint32), 1
+    leading, rank_bits = ranks, max(int(symbols.max()).bit_length(), 1)
     while True:
-        rank_bits = max(top_rank.bit_length(), 1)
         parts = (64 - position_bits) // rank_bits
-        keys = ranks.astype(np.uint64)
+        keys = leading.astype(np.uint64)
         for part in range(1, parts):
+            further = np.roll(ranks, -part * known)
             keys <<= rank_bits
-            keys |= np.roll(ranks, -part * known)
+            keys |= further if known == 1 else further.take(tied)
         keys <<= position_bits
-        keys |= positions
-        keys.sort()
-        order = (keys & (2**position_bits - 1)).view(np.int64)
+        keys |= tied.view(np.uint64)
+        # After the first round the keys are nearly in order, which suits the merging sort.
+        keys.sort(kind=None if known == 1 else "stable")
+        order[rows] = tied = (keys & (2**position_bits - 1)).view(np.int64)
         known *= parts
-        if known >= depth:
-            return order
         keys >>= position_bits
-        sorted_ranks = np.zeros(len(symbols), np.uint32)
-        np.cumsum(keys[1:] != keys[:-1], dtype=np.uint32, out=sorted_ranks[1:])
-        top_rank = int(sorted_ranks[-1])
-        if top_rank == len(symbols) - 1:
+        edges = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
+        if known >= depth or edges.all():
             return order
-        ranks[order] = sorted_ranks
+        ranks[tied] = leading = np.maximum.accumulate(rows * edges[:-1])
+        undecided = np.flatnonzero(~(edges[:-1] & edges[1:]))
+        rows, tied, leading = (values.take(undecided) for values in (rows, tied, leading))
+        rank_bits = position_bits
 
 
 def bounded_common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
@@ -48,13 +51,23 @@ def bounded_common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     The queue holds the intervals of strings of one length, and extending them all backward gives
     those of the next. An interval that is the first to end at some row fixes that row's value and
     is extended further; any other can only lead to known values. Unreached rows are at the limit.
+
+    Most intervals lie within one run of equal symbols. They have a single extension, which the
+    last-to-first mapping gives without a walk through the wavelet matrix.
     """
-    levels = _wavelet_matrix(transform)
+    levels, moves = _wavelet_matrix(transform), _last_to_first_moves(transform)
+    edges = np.flatnonzero(np.append(transform[1:] != transform[:-1], True)).astype(np.int32) + 1
+    run_ends = np.repeat(edges, np.diff(edges, prepend=0))
     shared = np.full(len(transform) + 1, limit, np.int32)
     shared[[0, -1]] = 0
     intervals = np.array([[0], [len(transform)]], np.int32)
     for length in range(limit):
-        intervals = _extend_backward(levels, intervals)
+        in_one_run = run_ends.take(intervals[0]) >= intervals[1]
+        mixed = intervals.compress(~in_one_run, axis=1)
+        intervals = intervals.compress(in_one_run, axis=1)
+        intervals += moves.take(intervals[0])
+        if mixed.size:
+            intervals = np.concatenate([intervals, _extend_backward(levels, mixed)], axis=1)
         intervals = intervals.compress(shared.take(intervals[1]) == limit, axis=1)
         if not intervals.size:
             break
@@ -62,6 +75,14 @@ def bounded_common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     return shared[:-1]
 
 
+def _last_to_first_moves(transform: np.ndarray) -> np.ndarray:
+    """For each row, how far away lies the row of the suffix that starts one symbol earlier."""
+    order = np.argsort(transform, kind="stable")
+    moves = np.empty(len(transform), np.int32)
+    moves[order] = np.arange(len(transform)) - order
+    return moves
+
+
 def _wavelet_matrix(symbols: np.ndarray) -> list[np.ndarray]:
     """Per bit from the lowest, the running count of zeros while sorting stably by that bit."""
     levels = []
