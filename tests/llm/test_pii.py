@@ -131,4 +131,6 @@ def test_the_query_on_the_sample_tables(spark, typical):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PATTERNS]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
-    assert_same_rows(queries.personal_data_spans(spark, typical).drop("spans"), expected)
+    found = queries.personal_data_spans(spark, typical).collect()
+    assert_same_rows([row[:-2] for row in found], expected)
+    assert all(row.n_spans == row.spans.count(":") // 2 for row in found)
