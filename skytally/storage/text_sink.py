@@ -5,20 +5,25 @@ brings them to one task and Spark's external sort puts them in order, so the wri
 the batch of pieces that it is appending to its shard.
 """
 
+import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
+from posixpath import basename
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skytally.sources.blobs import move_folders, run_for_effect
 from skytally.storage import files
 from skytally.storage.partitions import partition_labels
 
+# The note of the moves that a replacement still has to make: steps of {source: target}.
+_PENDING = "_pending_moves"
+
 
 def write_lines(
     pieces: DataFrame,
@@ -31,9 +36,11 @@ def write_lines(
 
     A line is the ``text`` of the rows with the same keys in order of ``piece``, and brings its own
     line feed. ``covered`` names further folders that the run stands for. Only when all shards are
-    complete do the earlier folders move to ``_replaced/`` and the new ones take their place.
+    complete do the earlier folders move to ``_replaced/`` and the new ones take their place. If the
+    job stops between these moves, `finish_replacement` or the next write completes them.
     """
     spark, table, run = pieces.sparkSession, files.qualified(table), uuid.uuid4().hex
+    finish_replacement(spark, table)
     draft = f"{table}/_draft-{run}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,12 +56,32 @@ def write_lines(
 
     stored, new = partition_labels(table), partition_labels(draft)
     outdated = [stored[label] for label in {*new, *map(str, covered)} & stored.keys()]
-    move_folders(spark, {it: f"{table}/_replaced/{run}{it.removeprefix(table)}" for it in outdated})
-    move_folders(spark, {it: table + it.removeprefix(draft) for it in new.values()})
+    leaving = {name: f"_replaced/{run}/{name}" for name in map(basename, outdated)}
+    arriving = {f"{basename(draft)}/{name}": name for name in map(basename, new.values())}
+    _note_pending(table, [leaving, arriving])
+    finish_replacement(spark, table)
     system, emptied = files.locate(draft)
     system.delete_dir(emptied)
 
 
+def finish_replacement(spark: SparkSession, table: str) -> None:
+    """Make the moves that `write_lines` has noted but not made. Without any, nothing happens."""
+    table = files.qualified(table)
+    if not files.exists(f"{table}/{_PENDING}"):
+        return
+    with files.open_file(f"{table}/{_PENDING}") as source:
+        steps = json.load(source)
+    while steps:
+        moves, *steps = steps
+        move_folders(spark, {f"{table}/{old}": f"{table}/{new}" for old, new in moves.items()})
+        # The next step reuses the names that this one has cleared, so it must never be repeated.
+        _note_pending(table, steps)
+
+
+def _note_pending(table: str, steps: list[dict[str, str]]) -> None:
+    files.publish_bytes(f"{table}/{_PENDING}", json.dumps(steps).encode())
+
+
 def write_shards(batches: Iterator[pa.RecordBatch], prefix: str, name: str) -> Iterator[str]:
     """Stream each ``label``'s ``text`` into ``<prefix><label>/<name>``, and yield these paths."""
     pairs = (pair for batch in batches for pair in zip(batch["label"].to_pylist(), batch["text"]))

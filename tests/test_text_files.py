@@ -82,3 +82,29 @@ def test_pieces_become_whole_lines_and_a_failed_run_leaves_the_old_text(
     assert lines() == sorted(expected)
     text_sink.write_lines(pieces.limit(0), str(tmp_path), "year", ["key"], covered=[1])
     assert lines() == sorted(expected)[:3]
+
+
+@pytest.mark.parametrize("moves_made", [0, 1, 2, 3])
+def test_the_next_write_completes_a_replacement_that_was_stopped(
+    spark, tmp_path, monkeypatch, moves_made
+):
+    def write(text, first_year, last_year):
+        years = spark.range(first_year, last_year + 1, 1, 1)
+        pieces = years.selectExpr("id year", "0 key", "0 piece", f"'{text}' text")
+        text_sink.write_lines(pieces, str(tmp_path), "year", ["key"])
+
+    def move_some(spark, targets):
+        for source, target in targets.items():
+            if len(made) == moves_made:
+                raise InterruptedError("made-up stop")
+            files.move_folder(source, target)
+            made.append(source)
+
+    made = []
+    write("old", 1, 3)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(text_sink, "move_folders", move_some)
+        write("new", 1, 2)
+    write("other", 4, 4)
+    texts = {it.parent.name: it.read_text() for it in tmp_path.glob("year=*/part-*")}
+    assert texts == {"year=1": "new", "year=2": "new", "year=3": "old", "year=4": "other"}
