@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.layout import TEMPERATURE
-from skytally.plans import acquisition
-from skytally.sources import archive_rows, archives
+from skytally.plans import acquisition, yearly_maps
+from skytally.sources import archive_rows, archives, servers
 from skytally.sources.blobs import list_files
 from tests.compare import assert_same_rows
-from tests.samples import csv_file, frame, report, write_files, zip_file
+from tests.samples import HOST, answer, csv_file, frame, page, report, write_files, zip_file
 
 FILE = csv_file(*[report("2023-01-01T00:00:00", 10)] * 3, '"cut off')
 ENTRIES = [("a.csv", b"older"), *[(f"{it}.csv", FILE) for it in "abc"], ("d.csv", b"<html>")]
@@ -38,11 +38,13 @@ def inflated(tmp_path_factory, monkeypatch):
     log = str(tmp_path_factory.mktemp("opened"))
 
     class Logged(zipfile.ZipFile):
-        def open(self, entry, *arguments):
-            open(f"{log}/{uuid.uuid4().hex}{getattr(entry, 'filename', entry)}", "x").close()
-            return super().open(entry, *arguments)
+        def open(self, entry, mode="r"):
+            if mode == "r":
+                open(f"{log}/{uuid.uuid4().hex}{getattr(entry, 'filename', entry)}", "x").close()
+            return super().open(entry, mode)
 
-    logged = SimpleNamespace(ZipFile=Logged, ZipInfo=zipfile.ZipInfo)
+    unchanged = {"ZipInfo": zipfile.ZipInfo, "ZIP_DEFLATED": zipfile.ZIP_DEFLATED}
+    logged = SimpleNamespace(ZipFile=Logged, **unchanged)
     monkeypatch.setattr(archives, "zipfile", logged)
     return lambda: sorted(name[32:] for name in os.listdir(log))
 
@@ -81,6 +83,18 @@ def test_unpacking_inflates_once_and_keeps_nothing_of_a_void_archive(
     assert len(inflated()) == 2 * (len(ENTRIES) + 1)
 
 
+def test_yearly_maps_inflate_each_file_once_and_so_does_a_restart(spark, tmp_path, inflated):
+    folder, names = f"{HOST}/2023/", ["a.csv", "b.csv"]
+    pages = frame(spark, [page(1, folder, names)], "listing_pages")
+    answers = frame(spark, [answer(folder + name, FILE) for name in names], "station_files")
+    for runs in (1, 2):
+        layer = yearly_maps.map_listed_files(pages, servers.table_server(answers), str(tmp_path))
+        assert_same_rows(layer.select("n_files", "value"), [(2, 10.0)])
+        assert sorted(it.rpartition("_")[2] for it in inflated()) == sorted(names * runs)
+        quarantined = spark.read.parquet(f"{tmp_path}/quarantine").select("url", "reason")
+        assert_same_rows(quarantined, [(folder + name, "malformed") for name in names])
+
+
 def test_a_large_member_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archive_rows, "UNSLICED_BYTES", 0)
     monkeypatch.setattr(archives, "CHUNK_BYTES", 100)
