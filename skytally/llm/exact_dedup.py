@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.frames import column, keep_rows, row_key, settled, utf8
+from skytally.llm.memory import frugal
 from skytally.operators.groups import measured, shuffle_width
 
 
@@ -89,7 +90,7 @@ def _merge_within_salts(
     A text whose digest occurs only once needs no comparison. It is not shuffled at all while the
     other digests are few enough to broadcast, and else once. Only salt winners keep their text.
     """
-    local = rows.mapInArrow(_merge_locally, "text binary, ids array<long>").select(
+    local = rows.mapInArrow(frugal(_merge_locally), "text binary, ids array<long>").select(
         "text",
         F.sort_array("ids", asc=False).alias("ids"),
         digest(F.col("text")).alias("digest"),

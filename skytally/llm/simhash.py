@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from skytally.llm.frames import column, keep_rows, row_key, settled, utf8, with_first_reachable
+from skytally.llm.memory import frugal
 from skytally.llm.words import each_value, portions
 from skytally.operators.components import unite
 from skytally.operators.groups import spread, with_group_totals
@@ -97,8 +98,10 @@ def fingerprint(text: Column, settings: SimHash = SimHash()) -> Column:
     """
 
     @F.arrow_udf("long")
-    def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(text, settings) for text in each_value(texts)], pa.int64())
+    @frugal
+    def simhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([_fingerprint(text, settings) for text in each_value(texts)], pa.int64())
 
     return simhash(text)
 

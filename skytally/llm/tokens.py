@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from skytally.llm.frames import column, utf8
+from skytally.llm.memory import frugal
 from skytally.llm.words import decoded, each_value, split_words
 
 ID_TYPE = np.dtype("<u4")
@@ -69,7 +70,7 @@ def token_pieces(
 
     rows = docs.select(column(id_col).cast("long").alias("id"), utf8(text_col).alias("text"))
     schema = "id long, start long, length long, doc_tokens long, ids binary"
-    return rows.mapInArrow(tokenize, schema).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(frugal(tokenize), schema).withColumnRenamed("id", id_col)
 
 
 class _Encoder:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.frames import column, row_key, settled, utf8
+from skytally.llm.memory import frugal
 from skytally.llm.subword_training import Schedule, train
 from skytally.llm.subwords import Classifier, Subwords
 from skytally.llm.words import each_value
@@ -65,6 +66,7 @@ def score(model: Classifier, text_col: str = "text") -> Column:
     scorer = model.scorer()
 
     @F.arrow_udf("double")
+    @frugal
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array(scorer.probabilities(each_value(texts), len(texts)))
