@@ -118,7 +118,7 @@ def _with_copies(rows: DataFrame, thresholds: DataFrame, max_epochs: int) -> Dat
 
 
 def _number_ties(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Add ``pos``, which tells apart the rows that share a threshold's ticket and is 0 for others."""
+    """Add ``pos``, which tells apart rows that share a threshold's ticket and is 0 for others."""
     ticket, first = ["group", "ticket"], F.lit(0).cast("long")
     shared = thresholds.where("holders > 1").selectExpr("group", "threshold AS ticket")
     if shared.isEmpty():
