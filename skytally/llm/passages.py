@@ -15,9 +15,8 @@ Passages that are measured in words are found the same way, in texts whose words
 by codes of one width.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from hashlib import blake2b
 from itertools import groupby
 from operator import itemgetter
 
@@ -25,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh32_digest
+from xxhash import xxh3_128_digest, xxh32_digest
 
 from skytally.llm import bwt
 from skytally.llm.frames import column, row_key, salted_lookup, settled, utf8
@@ -36,11 +35,12 @@ from skytally.storage.scratch import scratch_scope, scratch_table
 
 MAX_LENGTH = 1 << 15
 WINDOWS_AT_ONCE = 1 << 15
+PIECES_AT_ONCE = 1 << 14
 PIECE_WINDOWS = 1 << 10
 NARROWING = 8
 CODE_BYTES = 3
 
-_POSITION_MASK = np.uint64(MAX_LENGTH + WINDOWS_AT_ONCE - 1)
+_POSITION_MASK = np.uint32(MAX_LENGTH + WINDOWS_AT_ONCE - 1)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -158,12 +158,9 @@ def _repeated_windows(texts: DataFrame, length: int, choices: int, block_bytes:
     A window picks its anchor among ``choices`` substrings. With one choice the anchor is the hash
     of the whole window, so cutting crowded pieces again with fewer choices comes to an end.
     """
-    pieces = expand_rows(
-        texts,
-        partial(_cut, length=length, choices=choices),
-        ["text"],
-        "start int, size int, anchor long, hits int, digest binary",
-        drop=["text"],
+    pieces = texts.mapInArrow(
+        partial(_cut_texts, length=length, choices=choices),
+        "key binary, copies long, start int, size int, anchor long, hits int, digest binary",
     )
     hits = (F.sum(F.col("hits") * F.col("copies")), F.sum)
     counted = with_group_totals(settled(pieces), ["anchor"], ["key"], all_hits=hits)
@@ -216,30 +213,87 @@ def _distinct_pieces(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _cut(text: bytes, length: int, choices: int) -> Iterator[tuple]:
-    """The pieces of a text: start, size, anchor, the anchor's occurrences, and a digest."""
-    for offset in range(0, len(text) - length + 1, WINDOWS_AT_ONCE):
-        part = text[offset : offset + WINDOWS_AT_ONCE + length - 1]
-        hashes = np.frombuffer(part, np.uint8).astype(np.uint64)
-        hashes = _slide(hashes, length - choices + 1, _hash_pair) * _MIXER
-        ranked = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
-        least = _slide(ranked, choices, np.minimum)
-        starts = _run_starts(least[1:] != least[:-1])
-        anchors = hashes[least[starts] & _POSITION_MASK].view(np.int64)
-
-        # In periodic text the same anchor recurs at every step. Such runs share one piece.
-        stretch = starts // PIECE_WINDOWS
-        firsts = _run_starts((anchors[1:] != anchors[:-1]) | (stretch[1:] != stretch[:-1])).tolist()
-        starts, anchors = [*starts.tolist(), len(least)], anchors.tolist()
-        for first, following in zip(firsts, [*firsts[1:], len(anchors)]):
-            piece = part[starts[first] : starts[following] + length - 1]
-            digest = blake2b(piece, digest_size=16).digest()
-            yield offset + starts[first], len(piece), anchors[first], following - first, digest
-
-
-def _slide(values: np.ndarray, size: int, combine) -> np.ndarray:
-    """Combine every ``size`` consecutive values by doubling. The halves may overlap."""
-    covered = 1
+def _cut_texts(
+    batches: Iterator[pa.RecordBatch], length: int, choices: int
+) -> Iterator[pa.RecordBatch]:
+    """Each text's pieces: start, size, anchor, the anchor's occurrences, and a digest."""
+
+    def joined(batch: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+        row, start, size, anchor, hits, digest = map(np.concatenate, zip(*found))
+        owners = {name: batch[name].take(row) for name in ("key", "copies")}
+        place = {"start": start.astype(np.int32), "size": size.astype(np.int32)}
+        digests = pa.array(digest, pa.binary())
+        return pa.record_batch(
+            owners | place | {"anchor": anchor, "hits": hits.astype(np.int32), "digest": digests}
+        )
+
+    for batch in batches:
+        found, count = [], 0
+        for parts in _part_groups(each_value(batch["text"]), length):
+            rows, offsets, texts = zip(*parts)
+            part, start, *facts = _cut(texts, length, choices)
+            found.append((np.take(rows, part), np.take(offsets, part) + start, *facts))
+            count += len(part)
+            if count >= PIECES_AT_ONCE:
+                yield joined(batch, found)
+                found, count = [], 0
+        if found:
+            yield joined(batch, found)
+
+
+def _part_groups(texts: Iterable[bytes], length: int) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Row, offset and bytes of parts. Long texts are divided, and short ones share a group."""
+    parts, size = [], 0
+    for row, text in enumerate(texts):
+        for offset in range(0, len(text) - length + 1, WINDOWS_AT_ONCE):
+            part = text[offset : offset + WINDOWS_AT_ONCE + length - 1]
+            if parts and size + len(part) > WINDOWS_AT_ONCE:
+                yield parts
+                parts, size = [], 0
+            parts.append((row, offset, part))
+            size += len(part)
+    if parts:
+        yield parts
+
+
+def _cut(parts: Sequence[bytes], length: int, choices: int) -> tuple[np.ndarray, ...]:
+    """Each piece's part, start, size, anchor, hits and digest, from one pass over all parts."""
+    data, sizes = b"".join(parts), np.array([len(part) for part in parts])
+    ends = np.cumsum(sizes)
+    origins = ends - sizes
+    hashes = _substring_hashes(data, length - choices + 1)
+    # Leading bits rank the substrings and the first wins a tie, so equal windows choose alike.
+    ranked = (hashes >> 32).astype(np.uint32) & ~_POSITION_MASK
+    ranked |= np.arange(len(ranked), dtype=np.uint32)
+    least = _slide(ranked, choices, np.minimum)
+    moves = least[1:] != least[:-1]
+    moves[origins[1:] - 1] = True
+    starts = _run_starts(moves)
+    part = np.searchsorted(ends, starts, side="right")
+    inside = starts + length <= ends[part]
+    starts, part = starts[inside], part[inside]
+    anchors = hashes[least[starts] & _POSITION_MASK].view(np.int64)
+
+    # In periodic text the same anchor recurs at every step. Such runs share one piece.
+    marks = np.stack([anchors, part, (starts - origins[part]) // PIECE_WINDOWS])
+    firsts = _run_starts((marks[:, 1:] != marks[:, :-1]).any(axis=0))
+    hits = np.diff(firsts, append=len(starts))
+    starts, part = starts[firsts], part[firsts]
+    stops = np.minimum(np.append(starts[1:], len(data)) + length - 1, ends[part])
+    bounds = zip(starts.tolist(), stops.tolist())
+    digests = np.array([xxh3_128_digest(data[start:stop]) for start, stop in bounds], object)
+    return part, starts - origins[part], stops - starts, anchors[firsts], hits, digests
+
+
+def _substring_hashes(data: bytes, size: int) -> np.ndarray:
+    """A hash of every ``size`` consecutive bytes. Up to eight are read as one number."""
+    width = min(8, 2 ** (size.bit_length() - 1))
+    numbers = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1).astype(np.uint64)
+    return _slide(numbers, size, _hash_pair, covered=width) * _MIXER
+
+
+def _slide(values: np.ndarray, size: int, combine, covered: int = 1) -> np.ndarray:
+    """Widen what each value covers to ``size`` positions, by doubling. The halves may overlap."""
     while covered < size:
         step = min(covered, size - covered)
         values = combine(values[:-step], values[step:])

@@ -4,11 +4,12 @@ from collections import Counter
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skytally.llm import bwt, queries
+from skytally.llm import bwt, passages, queries
 from skytally.llm.passages import remove_repeated_passages, without_repeated_passages
 from tests.compare import assert_same_rows
 from tests.llm.corpora import frame, odd_documents, prose, stored
@@ -55,6 +56,43 @@ def test_interval_expansion_gives_the_bounded_common_prefixes(values, limit):
     assert bwt.bounded_common_prefixes(symbols[order - 1], limit).tolist() == expected
 
 
+def pieces_of(texts, length, choices):
+    keys = [b"%d" % n for n in range(len(texts))]
+    batch = pa.record_batch({"key": keys, "text": texts, "copies": [1] * len(texts)})
+    for found in passages._cut_texts([batch], length, choices):
+        for key, _, *facts in zip(*found.to_pydict().values()):
+            yield texts[int(key)], *facts
+
+
+def assert_pieces_lose_no_match(texts, length, choices):
+    pieces = list(pieces_of(texts, length, choices))
+    assert pieces == [piece for text in texts for piece in pieces_of([text], length, choices)]
+    windows = [
+        (text[at : at + length], anchor)
+        for text, start, size, anchor, *_ in pieces
+        for at in range(start, start + size - length + 1)
+    ]
+    expected = [text[at : at + length] for text in texts for at in range(len(text) - length + 1)]
+    assert [window for window, _ in windows] == expected
+    assert len(set(windows)) == len(set(expected))
+    hits = Counter()
+    for *_, anchor, count, _ in pieces:
+        hits[anchor] += count
+    assert all(hits[anchor] > 1 for (_, anchor), count in Counter(windows).items() if count > 1)
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("ab\0", max_size=60), min_size=1), st.integers(1, 20), st.integers(1, 20))
+def test_texts_that_are_cut_together_get_the_pieces_that_they_would_alone(texts, length, choices):
+    assert_pieces_lose_no_match([text.encode() for text in texts], length, min(choices, length))
+
+
+def test_pieces_cover_texts_longer_than_a_pass(monkeypatch):
+    monkeypatch.setattr(passages, "PIECES_AT_ONCE", 100)
+    texts = [prose(1, 30), prose(2, 15_000), "", "abc" * 20_000, prose(2, 400)]
+    assert_pieces_lose_no_match([text.encode() for text in texts], 40, 30)
+
+
 def test_odd_rows(spark):
     result = remove_repeated_passages(frame(spark, odd_documents()))
     assert_same_rows(result.collect(), by_hand(odd_documents(), 400))
