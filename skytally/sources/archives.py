@@ -264,6 +264,7 @@ def write_archives(members: DataFrame) -> None:
 
     Members stream into the archive one at a time. It appears only when complete, and the same
     members always give the same bytes. Null content adds no entry, but its archive is written.
+    Entries state their size ahead of their data, so they can be recovered from a copy that is cut.
     """
     run_for_effect(_packed(members.select("path", "member", "content"), read_back=False))
 
@@ -296,13 +297,34 @@ def _packed(members: DataFrame, read_back: bool) -> DataFrame:
 
 
 def _write_zip(rows: Iterable[dict], packed: list[dict], sink: BinaryIO) -> None:
-    with zipfile.ZipFile(sink, "w") as archive:
+    buffer = _EntryBuffer(sink)
+    with zipfile.ZipFile(buffer, "w") as archive:
         for row in rows:
             if (content := row.pop("content")) is not None:
                 entry = zipfile.ZipInfo(row["member"])
                 entry.external_attr = 0o644 << 16
                 archive.writestr(entry, content, zipfile.ZIP_DEFLATED, compresslevel=3)
+                buffer.send()
             packed.append(row)
+    buffer.send()
+
+
+class _EntryBuffer(io.BytesIO):
+    """Holds one entry back from a stream, so that its header can still be given its size."""
+
+    def __init__(self, sink: BinaryIO):
+        super().__init__()
+        self._sink, self._sent = sink, 0
+
+    def tell(self) -> int:
+        return self._sent + super().tell()
+
+    def seek(self, position: int) -> int:
+        return self._sent + super().seek(position - self._sent)
+
+    def send(self) -> None:
+        self._sent += self._sink.write(self.getvalue())
+        self.truncate(super().seek(0))
 
 
 def open_archive(path: str) -> BinaryIO:

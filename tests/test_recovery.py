@@ -12,6 +12,7 @@ from skytally import cli
 from skytally.layout import COLUMNS
 from skytally.plans import recovery
 from skytally.queries import jobs
+from skytally.sources.archives import write_archives
 from tests import by_hand
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import HEADER, csv_file, report, write_files, zip_file
@@ -108,3 +109,17 @@ def test_what_is_won_back_what_stays_lost_and_a_rerun(spark, tmp_path):
     write_files(tmp_path / "in", {"wide.zip": b""})
     cli.main(command)
     assert_same_rows(read("observations", *recovery.FILE), recovered[::2])
+
+
+def test_a_packed_archive_that_is_cut_in_transit_gives_back_its_whole_members(spark, tmp_path):
+    members = [(f"{tmp_path}/packed.zip", f"{name}.csv", INTACT) for name in "abc"]
+    write_archives(spark.createDataFrame(members, "path string, member string, content binary"))
+    packed = (tmp_path / "packed.zip").read_bytes()
+    assert list(leading_entries(packed)) == [member[1:] for member in members]
+
+    folder = write_files(tmp_path / "in", {"cut.zip": packed[: packed.index(b"PK\1\2") - 1]})
+    recovery.recover_files(spark, folder, folder, f"{tmp_path}/out")
+    assert_same_rows(
+        recovery.recovery_report(spark, f"{tmp_path}/out"),
+        [("cut.zip", name, "intact", 1, 40.0) for name in ("a.csv", "b.csv")],
+    )
