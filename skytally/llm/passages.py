@@ -29,7 +29,7 @@ from xxhash import xxh3_128_digest, xxh32_digest
 from skytally.llm import bwt
 from skytally.llm.frames import column, row_key, salted_lookup, settled, utf8
 from skytally.llm.words import each_value, split_words
-from skytally.operators.groups import spread, with_group_totals
+from skytally.operators.groups import find_hot_keys, spread, with_group_totals
 from skytally.sources.blobs import expand_rows
 from skytally.storage.scratch import scratch_scope, scratch_table
 
@@ -162,8 +162,9 @@ def _repeated_windows(texts: DataFrame, length: int, choices: int, block_bytes:
         partial(_cut_texts, length=length, choices=choices),
         "key binary, copies long, start int, size int, anchor long, hits int, digest binary",
     )
-    hits = (F.sum(F.col("hits") * F.col("copies")), F.sum)
-    counted = with_group_totals(settled(pieces), ["anchor"], ["key"], all_hits=hits)
+    pieces = settled(pieces)
+    hits = F.sum(F.col("hits") * F.col("copies"))
+    counted = _with_anchor_sum(pieces, find_hot_keys(pieces, ["anchor"]), "key", "all_hits", hits)
     shared = settled(counted.where("all_hits > 1").drop("hits", "all_hits"))
     distinct = settled(_distinct_pieces(shared, texts))
 
@@ -181,6 +182,17 @@ def _repeated_windows(texts: DataFrame, length: int, choices: int, block_bytes:
     return placed.selectExpr("key", "start + first AS first", "start + last AS last")
 
 
+def _with_anchor_sum(
+    rows: DataFrame, hot: Column | None, spread_by: str, name: str, total: Column
+) -> DataFrame:
+    """Add a sum over each row's anchor. Hot anchors are salted, and the others shuffled once."""
+    whole = total.over(Window.partitionBy("anchor"))
+    if hot is None:
+        return rows.withColumn(name, whole)
+    salted = with_group_totals(rows.where(hot), ["anchor"], [spread_by], **{name: (total, F.sum)})
+    return rows.where(~hot).withColumn(name, whole).unionByName(salted)
+
+
 def _joined_runs(runs: DataFrame) -> DataFrame:
     """Join the runs of a piece that were found in its parts, before its copies multiply them."""
     in_order = Window.partitionBy("key").orderBy("first")
@@ -194,9 +206,8 @@ def _distinct_pieces(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     distinct = pieces.groupBy("anchor", "digest", "size").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("home")
     )
-    sized = with_group_totals(
-        distinct, ["anchor"], ["digest"], anchor_bytes=(F.sum(F.col("size") + 1), F.sum)
-    )
+    hot = find_hot_keys(pieces, ["anchor"])
+    sized = _with_anchor_sum(distinct, hot, "digest", "anchor_bytes", F.sum(F.col("size") + 1))
     piece = F.struct("home.start", "size", "anchor", "digest", "copies", "anchor_bytes")
     wanted = sized.groupBy("home.key").agg(F.collect_list(piece).alias("pieces"))
 

@@ -130,6 +130,12 @@ def test_crowded_anchors_are_cut_again(spark, length, block_bytes):
     assert_same_rows(result.collect(), by_hand(rows, length))
 
 
+def test_a_passage_that_most_rows_hold_goes_along_with_rare_ones(spark):
+    rows = [(n, f"<{'a notice that stands on nearly every page':.40}>", "s") for n in range(600)]
+    rows += [(600 + n, prose(n % 25, 20), "s") for n in range(30)]
+    assert_same_rows(remove_repeated_passages(frame(spark, rows), 40).collect(), by_hand(rows, 40))
+
+
 def test_passages_of_short_words_are_reported_but_stay(spark):
     words, fewer = [f"w{n}" for n in range(51)], " ".join(f"v{n}" for n in range(50))
     texts = [f"a {' '.join(words)} b", " \n".join(["", *words, ""]), f"c {fewer} d", f"e {fewer} f"]
