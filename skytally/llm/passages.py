@@ -12,13 +12,14 @@ losing a match:
    minimum length. A window repeats if the suffixes that start with it weigh more than one.
 
 Passages that are measured in words are found the same way, in texts whose words have been replaced
-by codes of one width.
+by codes of one width. Both kinds of pieces go through the same shuffles, but never share a block.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh32_digest
 
 from skytally.llm import bwt
-from skytally.llm.frames import column, row_key, salted_lookup, settled, utf8
-from skytally.llm.words import each_value, split_words
-from skytally.operators.groups import find_hot_keys, spread, with_group_totals
+from skytally.llm.frames import column, row_key, settled, utf8
+from skytally.llm.words import each_value, portions
+from skytally.operators.groups import find_hot_keys, measured, shuffle_width, spread
 from skytally.sources.blobs import expand_rows
 from skytally.storage.scratch import scratch_scope, scratch_table
 
@@ -39,11 +40,20 @@ PIECES_AT_ONCE = 1 << 14
 PIECE_WINDOWS = 1 << 10
 NARROWING = 8
 CODE_BYTES = 3
+IN_BYTES, IN_WORDS = range(2)
 
 _POSITION_MASK = np.uint32(MAX_LENGTH + WINDOWS_AT_ONCE - 1)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
+class _Search(NamedTuple):
+    """Windows of ``length`` bytes of ``read(text)``, each with ``choices`` possible anchors."""
+
+    length: int
+    choices: int
+    read: Callable[[bytes], bytes] = bytes
+
+
 def remove_repeated_passages(
     docs: DataFrame,
     min_length: int = 400,
@@ -105,16 +115,19 @@ def _cleaned(
         row_key(column(id_col), utf8(text_col)).alias("key"),
         utf8(text_col).alias("text"),
     )
-    texts = rows.where(F.length("text") >= min_length).selectExpr("key", "text", "1L AS copies")
-    starts = _repeated_windows(texts, min_length, max(1, min_length * 3 // 4), block_bytes)
-    covered = F.array("first", F.col("last") + min_length)
-    ranges = settled(starts.groupBy("key").agg(F.collect_set(covered).alias("ranges")))
-    marked = rows.join(ranges, "key", "left")
+    searches, shortest = {IN_BYTES: _Search(min_length, max(1, min_length * 3 // 4))}, min_length
+    found = [_ranges(IN_BYTES, min_length).alias("ranges")]
     if report_words:
-        counts = _repeated_words(rows.select("key", "text"), report_words, block_bytes)
-        marked = marked.join(counts, "key", "left").fillna(0, "n_repeated_words")
+        length = report_words * CODE_BYTES
+        searches[IN_WORDS] = _Search(length, length * 3 // 4, _word_codes)
+        shortest = min(min_length, 2 * report_words - 1)
+        words = _covered(_ranges(IN_WORDS, report_words, CODE_BYTES))
+        found.append(words.alias("n_repeated_words"))
+    texts = rows.where(F.length("text") >= shortest).selectExpr("key", "text", "1L AS copies")
+    starts = _repeated_windows(texts, searches, block_bytes)
+    marked = rows.join(settled(starts.groupBy("key").agg(*found)), "key", "left")
     cleaned = expand_rows(
-        marked,
+        marked.fillna(0, "n_repeated_words") if report_words else marked,
         _remove,
         ["text", "ranges"],
         "n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
@@ -123,74 +136,109 @@ def _cleaned(
     return cleaned.withColumnRenamed("id", id_col)
 
 
-def _repeated_words(rows: DataFrame, min_words: int, block_bytes: int) -> DataFrame:
-    """``n_repeated_words`` for each ``key`` that has any."""
-    length, table = min_words * CODE_BYTES, scratch_table(rows.sparkSession, "repeated-words")
-    coded = rows.mapInArrow(_code_words, rows.schema).where(F.length("text") >= length)
-    with scratch_scope():
-        texts = settled(coded.selectExpr("key", "text", "1L AS copies"))
-        runs = _repeated_windows(texts, length, length * 3 // 4, block_bytes)
-        in_words = [f"ceil(first / {CODE_BYTES}) AS first", f"last div {CODE_BYTES} AS last"]
-        runs = runs.selectExpr("key", *in_words).where("first <= last").distinct()
-        end = F.col("last") + min_words
-        start = F.greatest("first", F.lag(end).over(Window.partitionBy("key").orderBy("first")))
-        fresh = runs.select("key", (end - start).alias("words"))
-        return settled(fresh.groupBy("key").agg(F.sum("words").alias("n_repeated_words")), table)
+def _ranges(kind: int, length: int, unit: int = 1) -> Column:
+    """Gather what the runs of one kind cover. The ranges and ``length`` count in ``unit`` bytes."""
+    first, last = F.expr(f"(first + {unit - 1}) div {unit}"), F.expr(f"last div {unit}")
+    wanted = (F.col("kind") == kind) & (first <= last)
+    return F.collect_set(F.when(wanted, F.array(first, last + length)))
 
 
-def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        coded = [bytearray() for _ in range(len(batch))]
-        for words in split_words(each_value(batch["text"])):
-            distinct = words.distinct.view(pa.binary()).to_numpy(False)
-            hashes = np.frombuffer(b"".join(map(xxh32_digest, distinct)), np.uint8).reshape(-1, 4)
-            real = distinct.astype(bool)[words.codes]
-            data = hashes[:, :CODE_BYTES].take(words.codes[real], axis=0).tobytes()
-            edges = (np.append(0, np.cumsum(real))[words.offsets] * CODE_BYTES).tolist()
-            for owner, start, end in zip(words.owners.tolist(), edges, edges[1:]):
-                coded[owner] += data[start:end]
-        yield pa.record_batch({"key": batch["key"], "text": pa.array(coded, pa.binary())})
+def _covered(ranges: Column) -> Column:
+    """How many positions lie in the ranges, of which none may contain another."""
+
+    def add(done: Column, span: Column) -> Column:
+        fresh = span[1] - F.greatest(span[0], done["end"])
+        return F.struct((done["n"] + fresh).alias("n"), span[1].alias("end"))
 
+    return F.aggregate(F.sort_array(ranges), F.expr("named_struct('n', 0L, 'end', 0L)"), add)["n"]
 
-def _repeated_windows(texts: DataFrame, length: int, choices: int, block_bytes: int) -> DataFrame:
-    """By ``key``, the runs from ``first`` to ``last`` of positions where a repeated window starts.
+
+def _word_codes(text: bytes) -> bytes:
+    hashes = b"".join(b"".join(map(xxh32_digest, part.split())) for part in portions(text))
+    return np.frombuffer(hashes, np.uint8).reshape(-1, 4)[:, :CODE_BYTES].tobytes()
+
+
+def _repeated_windows(
+    texts: DataFrame, searches: dict[int, _Search], block_bytes: int
+) -> DataFrame:
+    """By ``key`` and ``kind``, the runs from ``first`` to ``last`` where repeated windows start.
 
     A window picks its anchor among ``choices`` substrings. With one choice the anchor is the hash
     of the whole window, so cutting crowded pieces again with fewer choices comes to an end.
     """
-    pieces = texts.mapInArrow(
-        partial(_cut_texts, length=length, choices=choices),
-        "key binary, copies long, start int, size int, anchor long, hits int, digest binary",
-    )
-    pieces = settled(pieces)
-    hits = F.sum(F.col("hits") * F.col("copies"))
-    counted = _with_anchor_sum(pieces, find_hot_keys(pieces, ["anchor"]), "key", "all_hits", hits)
-    shared = settled(counted.where("all_hits > 1").drop("hits", "all_hits"))
-    distinct = settled(_distinct_pieces(shared, texts))
-
-    crowded = (F.col("anchor_bytes") > block_bytes) & F.lit(choices > 1)
-    blocks = spread(distinct.where(~crowded), "anchor").sortWithinPartitions("anchor")
-    runs = blocks.select("anchor", "digest", "text", "copies").mapInArrow(
-        partial(_search_blocks, length=length, block_bytes=block_bytes),
+    shared = _shared_pieces(texts, searches)
+    distinct = settled(_distinct_pieces(shared, texts, searches))
+    narrower = {
+        kind: _Search(search.length, max(1, search.choices // NARROWING))
+        for kind, search in searches.items()
+        if search.choices > 1
+    }
+    fitting, rest = _split_crowded(distinct, list(narrower), block_bytes)
+
+    blocks = spread(fitting, "anchor").sortWithinPartitions("kind", "anchor")
+    runs = blocks.select("kind", "anchor", "digest", "text", "copies").mapInArrow(
+        partial(_search_blocks, searches=searches, block_bytes=block_bytes),
         "digest binary, first long, last long",
     )
-    rest = distinct.where(crowded).selectExpr("digest AS key", "text", "copies")
-    if not rest.isEmpty():
-        finer = _repeated_windows(rest, length, max(1, choices // NARROWING), block_bytes)
+    if rest is not None:
+        rest = rest.selectExpr("digest AS key", "kind", "text", "copies")
+        finer = _repeated_windows(rest, narrower, block_bytes)
         runs = runs.unionByName(_joined_runs(finer).withColumnRenamed("key", "digest"))
-    placed = salted_lookup(shared, settled(runs), "digest", "key", "inner")
-    return placed.selectExpr("key", "start + first AS first", "start + last AS last")
+    by_slice = shared.where("leads").select("digest", "slice").join(runs, "digest")
+    placed = shared.join(by_slice, ["digest", "slice"])
+    return placed.selectExpr("key", "kind", "start + first AS first", "start + last AS last")
 
 
-def _with_anchor_sum(
-    rows: DataFrame, hot: Column | None, spread_by: str, name: str, total: Column
-) -> DataFrame:
-    """Add a sum over each row's anchor. Hot anchors are salted, and the others shuffled once."""
-    whole = total.over(Window.partitionBy("anchor"))
-    if hot is None:
-        return rows.withColumn(name, whole)
-    salted = with_group_totals(rows.where(hot), ["anchor"], [spread_by], **{name: (total, F.sum)})
-    return rows.where(~hot).withColumn(name, whole).unionByName(salted)
+def _shared_pieces(texts: DataFrame, searches: dict[int, _Search]) -> DataFrame:
+    """The pieces that may repeat. One per ``digest`` has the ``copies`` of all, the others null.
+
+    Hot anchors are divided into slices from 1 on, and all others are ``slice`` 0. Of equal pieces,
+    one ``leads`` in each slice.
+    """
+    table = scratch_table(texts.sparkSession, "shared-pieces")
+    pieces = texts.mapInArrow(
+        partial(_cut_kinds, searches=searches),
+        "key binary, copies long, start int, size int, anchor long, hits int, digest binary,"
+        " kind int",
+    )
+    with scratch_scope():
+        pieces = settled(pieces)
+        hot = find_hot_keys(pieces, ["anchor"])
+        salt = F.pmod(F.xxhash64("key"), F.lit(shuffle_width(pieces))) + 1
+        sliced = pieces.withColumn("slice", F.lit(0) if hot is None else hot.cast("int") * salt)
+        hits = F.sum(F.col("hits") * F.col("copies")).over(Window.partitionBy("anchor", "slice"))
+        # A slice cannot tell whether its anchor also occurs in another.
+        shared = sliced.withColumn("hits", hits).where("hits > 1 OR slice > 0").drop("hits")
+        # The same bytes may be a text and also the codes of some words.
+        shared = shared.withColumn("digest", F.concat("digest", utf8("kind")))
+        shared = _copies_on_first(shared, "anchor", "slice", "digest")
+        shared = shared.withColumn("leads", F.col("copies").isNotNull())
+        if hot is not None:
+            shared = _copies_on_first(shared, "digest", F.when(~F.col("leads"), F.col("slice")))
+        return settled(shared, table)
+
+
+def _copies_on_first(pieces: DataFrame, *group: Column | str) -> DataFrame:
+    """Sum the ``copies`` of each group on its first piece, and leave null on the others."""
+    ordered = Window.partitionBy(*group).orderBy("key", "start")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_first = F.row_number().over(ordered) == 1
+    return pieces.withColumn("copies", F.when(is_first, F.sum("copies").over(whole)))
+
+
+def _split_crowded(
+    pieces: DataFrame, kinds: list[int], block_bytes: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Set apart the pieces of these kinds whose anchor fills more than a block, if any does."""
+    if not kinds:
+        return pieces, None
+    keys = ["kind", "anchor"]
+    sizes = pieces.where(F.col("kind").isin(kinds)).groupBy(keys).agg(F.expr("sum(size + 1) AS n"))
+    crowded = measured(sizes.where(F.col("n") > block_bytes).select(keys))
+    if not crowded.n_rows:
+        return pieces, None
+    anchors = crowded.as_lookup()
+    return pieces.join(anchors, keys, "left_anti"), pieces.join(anchors, keys, "left_semi")
 
 
 def _joined_runs(runs: DataFrame) -> DataFrame:
@@ -201,31 +249,48 @@ def _joined_runs(runs: DataFrame) -> DataFrame:
     return joined.agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
 
 
-def _distinct_pieces(pieces: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each distinct piece with its ``text``, its ``copies`` and the bytes under its anchor."""
-    distinct = pieces.groupBy("anchor", "digest", "size").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("home")
-    )
-    hot = find_hot_keys(pieces, ["anchor"])
-    sized = _with_anchor_sum(distinct, hot, "digest", "anchor_bytes", F.sum(F.col("size") + 1))
-    piece = F.struct("home.start", "size", "anchor", "digest", "copies", "anchor_bytes")
-    wanted = sized.groupBy("home.key").agg(F.collect_list(piece).alias("pieces"))
+def _distinct_pieces(
+    shared: DataFrame, texts: DataFrame, searches: dict[int, _Search]
+) -> DataFrame:
+    """Each distinct piece with its ``text`` and its ``copies``."""
+    piece = F.struct("kind", "start", "size", "anchor", "digest", "copies")
+    counted = shared.where("copies IS NOT NULL")
+    wanted = counted.groupBy("key").agg(F.collect_list(piece).alias("pieces"))
 
     def extract(text: bytes, pieces: list[dict]) -> Iterator[tuple]:
-        for start, size, *rest in sorted(tuple(piece.values()) for piece in pieces):
-            yield text[start : start + size], *rest
+        in_order = sorted(tuple(piece.values()) for piece in pieces)
+        for kind, same_kind in groupby(in_order, itemgetter(0)):
+            searched = searches[kind].read(text)
+            for _, start, size, *rest in same_kind:
+                yield kind, searched[start : start + size], size, *rest
 
     return expand_rows(
         texts.select("key", "text").dropDuplicates(["key"]).join(wanted, "key"),
         extract,
         ["text", "pieces"],
-        "text binary, anchor long, digest binary, copies long, anchor_bytes long",
+        "kind int, text binary, size int, anchor long, digest binary, copies long",
         drop=["key", "text", "pieces"],
     )
 
 
+def _cut_kinds(
+    batches: Iterator[pa.RecordBatch], searches: dict[int, _Search]
+) -> Iterator[pa.RecordBatch]:
+    """Cut each text for every search, or only for its own if it is a piece with a ``kind``."""
+    for batch in batches:
+        for kind, search in searches.items():
+            has_kind = "kind" in batch.schema.names
+            texts = batch.filter(batch["kind"].to_numpy() == kind) if has_kind else batch
+            for pieces in _cut_texts([texts], *search):
+                kinds = pa.array(np.full(len(pieces), kind, np.int32))
+                yield pa.record_batch([*pieces.columns, kinds], [*pieces.schema.names, "kind"])
+
+
 def _cut_texts(
-    batches: Iterator[pa.RecordBatch], length: int, choices: int
+    batches: Iterable[pa.RecordBatch],
+    length: int,
+    choices: int,
+    read: Callable[[bytes], bytes] = bytes,
 ) -> Iterator[pa.RecordBatch]:
     """Each text's pieces: start, size, anchor, the anchor's occurrences, and a digest."""
 
@@ -240,7 +305,7 @@ def _cut_texts(
 
     for batch in batches:
         found, count = [], 0
-        for parts in _part_groups(each_value(batch["text"]), length):
+        for parts in _part_groups(map(read, each_value(batch["text"])), length):
             rows, offsets, texts = zip(*parts)
             part, start, *facts = _cut(texts, length, choices)
             found.append((np.take(rows, part), np.take(offsets, part) + start, *facts))
@@ -324,20 +389,21 @@ def _run_starts(changes: np.ndarray) -> np.ndarray:
 
 
 def _search_blocks(
-    batches: Iterator[pa.RecordBatch], length: int, block_bytes: int
+    batches: Iterator[pa.RecordBatch], searches: dict[int, _Search], block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Fill blocks with whole anchors, from pieces sorted by anchor, and search each block."""
+    """Fill blocks with whole anchors, from pieces sorted by kind and anchor, and search each."""
     pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values()))
-    block, size = [], 0
-    for _, same_anchor in groupby(pieces, itemgetter(0)):
-        for _, digest, text, copies in same_anchor:
-            block.append((digest, text, copies))
-            size += len(text) + 1
-        if size >= block_bytes:
+    for kind, same_kind in groupby(pieces, itemgetter(0)):
+        block, size, length = [], 0, searches[kind].length
+        for _, same_anchor in groupby(same_kind, itemgetter(1)):
+            for _, _, digest, text, copies in same_anchor:
+                block.append((digest, text, copies))
+                size += len(text) + 1
+            if size >= block_bytes:
+                yield _search_block(block, length)
+                block, size = [], 0
+        if block:
             yield _search_block(block, length)
-            block, size = [], 0
-    if block:
-        yield _search_block(block, length)
 
 
 def _search_block(block: list[tuple[bytes, bytes, int]], length: int) -> pa.RecordBatch:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from skytally.llm import bwt, passages, queries
 from skytally.llm.passages import remove_repeated_passages, without_repeated_passages
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, count_jobs
 from tests.llm.corpora import frame, odd_documents, prose, stored
 
 
@@ -149,6 +149,33 @@ def test_passages_of_short_words_are_reported_but_stay(spark):
     )
 
 
+def test_reporting_words_takes_no_further_jobs(spark, as_on_a_cluster):
+    docs = frame(spark, [(n, f"{prose(n, 3)} {prose(-1, 30)}", "s") for n in range(300)])
+    plain = count_jobs(spark, lambda: remove_repeated_passages(docs, 40).collect())
+    both = count_jobs(spark, lambda: remove_repeated_passages(docs, 40, report_words=8).collect())
+    assert 0 < both <= plain
+
+
+def test_hot_and_crowded_anchors_of_bytes_and_of_words(spark, as_on_a_cluster):
+    rows = [(n, "la " * 30, "s") for n in range(400)] + [(0, "la " * 30, "s")]
+    rows += [(400 + n, f"{prose(n, 6)} {'la ' * (n % 30)}{prose(-n, 6)}", "s") for n in range(120)]
+    rows += [(600, "a b c d e f g h", "s"), (601, "a b c d e f g\th", "s")]
+    result = remove_repeated_passages(frame(spark, rows), 40, block_bytes=300, report_words=8)
+    counts = repeated_words_by_hand(rows, 8)
+    assert_same_rows(
+        result.select("doc_id", "n_bytes", "spans", "kept", "n_repeated_words").collect(),
+        [(*row, n_words) for row, n_words in zip(by_hand(rows, 40), counts)],
+    )
+
+
+def test_a_text_that_spells_the_code_of_a_word_does_not_repeat_it(spark):
+    codes = {f"{n}": passages._word_codes(b"%d" % n) for n in range(1000)}
+    word, code = next((word, code.decode()) for word, code in codes.items() if code.isalpha())
+    docs = frame(spark, [(1, word, "s"), (2, code, "s")])
+    result = remove_repeated_passages(docs, passages.CODE_BYTES, report_words=1)
+    assert [(row.spans, row.n_repeated_words) for row in result.collect()] == [([], 0)] * 2
+
+
 def test_the_query_on_the_sample_tables(spark, typical):
     rows = stored(typical, "documents", "doc_id", "text")
     results = zip(by_hand(rows, 400), repeated_words_by_hand(rows, 51))
