@@ -1,8 +1,8 @@
 """Runs of equal values in time series that are too long for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skytally.functions.times import DAY, period_number, seconds_of
@@ -23,51 +23,65 @@ def value_runs(
     structs of ``time`` and ``value``. Only runs that meet ``keep`` are returned.
 
     Runs are first found within each week. Only a week's first and last run can go on beyond it,
-    so a series brings just two rows a week to the task that joins them up.
+    so a series brings just two rows a week to the task that joins them up. The points are sorted
+    once, and get their neighbours only after that, so a task never holds them in their wide form.
     """
-    no_point = F.when(F.lit(False), _point("obs_time"))
-    singles = points.select(
-        *keys,
-        "value",
-        F.col("obs_time").alias("first_time"),
-        F.col("obs_time").alias("last_time"),
-        F.lit(1).alias("n_points"),
-        no_point.alias("before"),
-        no_point.alias("after"),
-    )
+    in_order = Window.partitionBy(*keys, "lane").orderBy("first_time")
+    week = period_number("obs_time", BLOCK_SECONDS).alias("lane")
+    singles = points.select(*keys, week, "value", F.col("obs_time").alias("first_time"))
+    singles = singles.withColumns(
+        {
+            "before": _neighbour(F.lag, "first_time", in_order),
+            "after": _neighbour(F.lead, "first_time", in_order),
+        }
+    ).withColumns({"last_time": F.col("first_time"), "n_points": F.lit(1)})
+    weekly = _join_up(singles, keys, in_order, max_gap)
+
     keep = F.lit(True) if keep is None else keep
     at_edge = F.col("before").isNull() | F.col("after").isNull()
-    weekly = _join_up(singles, keys, period_number("first_time", BLOCK_SECONDS), max_gap)
     # A run inside its week is final and passes through in a lane of its own.
-    lane = F.when(~at_edge, F.col("first_time"))
-    return _join_up(weekly.where(at_edge | keep), keys, lane, max_gap).where(keep)
+    runs = weekly.where(at_edge | keep).withColumn("lane", F.when(~at_edge, F.col("first_time")))
+    neighbours = {
+        "before": F.coalesce("before", _neighbour(F.lag, "last_time", in_order)),
+        "after": F.coalesce("after", _neighbour(F.lead, "first_time", in_order)),
+    }
+    return _join_up(runs.withColumns(neighbours), keys, in_order, max_gap).where(keep)
 
 
-def _point(time: str) -> Column:
-    return F.struct(F.col(time).alias("time"), "value")
+def _neighbour(shift: Callable[[str], Column], time: str, in_order: WindowSpec) -> Column:
+    """The ``time`` and ``value`` of the row that `lag` or `lead` reaches, if there is one."""
+    at, value = shift(time).over(in_order), shift("value").over(in_order)
+    return F.when(at.isNotNull(), F.struct(at.alias("time"), value.alias("value")))
 
 
-def _join_up(runs: DataFrame, keys: Sequence[str], lane: Column, max_gap: int | None) -> DataFrame:
-    """Within each lane, fill in unknown neighbours and merge runs that continue each other."""
-    in_order = Window.partitionBy(*keys, "lane").orderBy("first_time")
-    neighbours = {
-        "before": F.coalesce("before", F.lag(_point("last_time")).over(in_order)),
-        "after": F.coalesce("after", F.lead(_point("first_time")).over(in_order)),
-    }
+def _join_up(
+    runs: DataFrame, keys: Sequence[str], in_order: WindowSpec, max_gap: int | None
+) -> DataFrame:
+    """Within each lane, merge runs that continue each other.
+
+    A merged run is read off its first and last part as they stream by. Grouping the parts would
+    sort them all a second time, since Spark cannot aggregate structs in a hash table.
+    """
     continues = F.col("before").isNotNull() & F.col("before.value").eqNullSafe(F.col("value"))
     if max_gap is not None:
         continues &= seconds_of("first_time") - seconds_of("before.time") <= max_gap
+    opens = ~continues | (F.row_number().over(in_order) == 1)
+    so_far = F.sum("n_points").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        runs.withColumn("lane", lane)
-        .withColumns(neighbours)
-        .withColumn("run", F.count_if(~continues).over(in_order))
-        .groupBy(*keys, "lane", "run", "value")
-        .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.sum("n_points").alias("n_points"),
-            F.min_by("before", "first_time").alias("before"),
-            F.max_by("after", "first_time").alias("after"),
+        runs.withColumns({"opens": opens, "so_far": so_far})
+        .withColumn("closes", F.lead("opens", default=True).over(in_order))
+        .where("opens OR closes")
+        .withColumn("end", F.struct("last_time", "so_far", "after"))
+        .withColumn("following", F.lead("end").over(in_order))
+        .where("opens")
+        .withColumn("end", F.when(F.col("closes"), F.col("end")).otherwise(F.col("following")))
+        .select(
+            *keys,
+            "value",
+            "first_time",
+            "end.last_time",
+            (F.col("end.so_far") - F.col("so_far") + F.col("n_points")).alias("n_points"),
+            "before",
+            "end.after",
         )
-        .drop("lane", "run")
     )

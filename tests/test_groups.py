@@ -105,6 +105,15 @@ def test_runs_are_joined_across_any_number_of_weeks(spark):
     assert [tuple(run) for run in found] == expected
 
 
+def test_runs_take_one_sort_of_the_points_and_one_of_the_weeks(spark, capsys):
+    points = [("s", NOON + dt.timedelta(days=n), (str(n // 10), None)) for n in range(25)]
+    schema = "station string, obs_time timestamp_ntz, value struct<lat: string, lon: string>"
+    runs = value_runs(spark.createDataFrame(points, schema), ["station"])
+    runs.explain()
+    assert capsys.readouterr().out.count("Sort [") == 2
+    assert sorted(rows_of(runs.select("value.lat", "n_points"))) == [("0", 10), ("1", 10), ("2", 5)]
+
+
 def test_components_of_a_long_chain_a_star_and_pairs(spark):
     chain = [(n, n + 1) for n in range(300)]
     star = [(-1, -n) for n in range(1, 200)]
