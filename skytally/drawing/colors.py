heatmap_pictures: make fewer passes over each picture's pixels

Symptom: heatmap_pictures spent most of its CPU in Python, about as much on a picture with ten markers as on one with hundreds.
Evidence: On 39,841 lines Python took 5,337 of 6,281 CPU seconds a GB, and the drawing stage 46 task seconds. Each picture went through 225 scatter steps, three masks of the whole canvas, two spare copies, and a zlib hash table far larger than flat colours need.
Fix: Paint each marker into its own square, set pixels whole instead of by channel, compress and inflate without the spare copies, and give zlib a smaller table for pictures. Every pixel is as before, and map tiles keep their bytes.
Effect: at 1 GB of input CPU 1144 -> 1000 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4939 -> 3502 s, shuffle 2.34 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1032 -> 931 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -19,6 +19,11 @@ def palette() -> np.ndarray:
     return np.column_stack(channels).round().astype(np.uint8)
 
 
+def whole_pixels(pixels: np.ndarray) -> np.ndarray:
+    """A view of RGBA pixels as one number each, which NumPy sets several times faster."""
+    return pixels.view(np.uint32)[..., 0]
+
+
 def color_indexes(pixels: np.ndarray) -> np.ndarray:
     """The index of each RGBA pixel's colour, or -1 if it is not on the scale."""
     known, first = np.unique(palette().view(np.uint32), return_index=True)

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from skytally.drawing.colors import COLORS, palette
+from skytally.drawing.colors import COLORS, palette, whole_pixels
 from skytally.drawing.lettering import INK, write
 
 WIDTH, HEIGHT = 1000, 500
@@ -35,15 +35,20 @@ def draw(view: View, px: np.ndarray, py: np.ndarray, color_index: np.ndarray) ->
     write(image, view.title, MIDDLE_X, TOP // 2)
     _draw_axes(image, view)
     _draw_color_bar(image, view)
-
-    topmost, reach = np.full((HEIGHT, WIDTH), -1, np.int32), int(MARKER_RADIUS)
-    for dy, dx in np.argwhere(np.ones((2 * reach + 1,) * 2)) - reach:
-        if math.hypot(dx, dy) <= MARKER_RADIUS:
-            topmost[py + dy, px + dx] = np.maximum(topmost[py + dy, px + dx], np.arange(len(px)))
-    image[topmost >= 0] = palette()[color_index[topmost[topmost >= 0]]]
+    _draw_markers(image, px, py, color_index)
     return image
 
 
+def _draw_markers(
+    image: np.ndarray, px: np.ndarray, py: np.ndarray, color_index: np.ndarray
+) -> None:
+    """Paint one disc after the other, touching only the square around each."""
+    pixels, reach = whole_pixels(image), int(MARKER_RADIUS)
+    disc = np.hypot(*np.ogrid[-reach : reach + 1, -reach : reach + 1]) <= MARKER_RADIUS
+    for x, y, color in zip(px, py, whole_pixels(palette())[color_index]):
+        pixels[y - reach : y + reach + 1, x - reach : x + reach + 1][disc] = color
+
+
 def _draw_axes(image: np.ndarray, view: View) -> None:
     _outline(image, LEFT, RIGHT)
     write(image, "Longitude", MIDDLE_X, HEIGHT - 18)
@@ -58,7 +63,8 @@ def _draw_axes(image: np.ndarray, view: View) -> None:
 
 def _draw_color_bar(image: np.ndarray, view: View) -> None:
     shades = np.linspace(COLORS - 1, 0, BOTTOM - TOP - 1).round().astype(int)
-    image[TOP + 1 : BOTTOM, BAR_LEFT:BAR_RIGHT] = palette()[shades, None]
+    bar = whole_pixels(image)[TOP + 1 : BOTTOM, BAR_LEFT:BAR_RIGHT]
+    bar[:] = whole_pixels(palette())[shades, None]
     _outline(image, BAR_LEFT, BAR_RIGHT)
     for share in np.linspace(0, 1, 5):
         y = round(BOTTOM - share * (BOTTOM - TOP))

@@ -4,7 +4,9 @@ import string
 
 import numpy as np
 
-INK = (0, 0, 0, 255)
+from skytally.drawing.colors import whole_pixels
+
+INK = np.array([0, 0, 0, 255], np.uint8)
 
 # The digits, the capital and the small letters, then "+-.": a byte per column, top pixel lowest.
 _CHARACTERS = string.digits + string.ascii_uppercase + string.ascii_lowercase + "+-."
@@ -33,4 +35,4 @@ def write(
     rows, places = pixels.repeat(scale, axis=0).repeat(scale, axis=1).nonzero()
     places = places + x - round(anchor * scale * len(columns))
     inside = (places >= 0) & (places < image.shape[1])
-    image[rows[inside] + y - 7 * scale // 2, places[inside]] = INK
+    whole_pixels(image)[rows[inside] + y - 7 * scale // 2, places[inside]] = whole_pixels(INK)

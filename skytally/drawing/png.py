@@ -8,14 +8,15 @@ import numpy as np
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 
-def encode(image: np.ndarray) -> bytes:
-    """An array of height x width x 4 bytes as a file."""
+def encode(image: np.ndarray, memory_level: int = zlib.DEF_MEM_LEVEL) -> bytes:
+    """An array of height x width x 4 bytes as a file, compressed at zlib's ``memory_level``."""
     height, width, _ = image.shape
     unfiltered_rows = np.pad(image.reshape(height, -1), ((0, 0), (1, 0)))
+    compressor = zlib.compressobj(3, memLevel=memory_level)
     return (
         _SIGNATURE
         + _chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 6, 0, 0, 0))
-        + _chunk(b"IDAT", zlib.compress(unfiltered_rows.tobytes(), 3))
+        + _chunk(b"IDAT", compressor.compress(unfiltered_rows) + compressor.flush())
         + _chunk(b"IEND", b"")
     )
 
@@ -23,7 +24,7 @@ def encode(image: np.ndarray) -> bytes:
 def decode(content: bytes) -> np.ndarray:
     """The image in a file that `encode` wrote."""
     width, height = struct.unpack_from(">II", content, content.index(b"IHDR") + 4)
-    rows = zlib.decompress(content[content.index(b"IDAT") + 4 :])
+    rows = zlib.decompress(content[content.index(b"IDAT") + 4 :], bufsize=height * (1 + 4 * width))
     return np.frombuffer(rows, np.uint8).reshape(height, -1)[:, 1:].reshape(height, width, 4)
 
 

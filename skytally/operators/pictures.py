@@ -12,6 +12,9 @@ from skytally.operators.groups import spread, with_group_totals
 # The pixels per degree of a picture whose points all coincide.
 LONE_POINT_SCALE = 200.0
 
+# Flat colours need few of zlib's hash slots, all of which it updates for every 32 KB of pixels.
+PNG_MEMORY_LEVEL = 6
+
 
 def with_pixels(points: DataFrame, layer: Sequence[str], order: str) -> DataFrame:
     """Add each point's centre pixel ``px``, ``py`` and its layer's `figure.View`.
@@ -48,7 +51,8 @@ def draw_pictures(placed: DataFrame, layer: Sequence[str], order: str) -> DataFr
         view = figure.View(*(markers[name][0].as_py() for name in figure.View._fields))
         markers = markers.sort_by(order)
         image = figure.draw(view, *(markers[it].to_numpy() for it in ("px", "py", "color_index")))
-        return markers.select(layer).slice(0, 1).append_column("png", [[png.encode(image)]])
+        content = png.encode(image, PNG_MEMORY_LEVEL)
+        return markers.select(layer).slice(0, 1).append_column("png", [[content]])
 
     tops = placed.groupBy(*keys, "px", "py").agg(
         F.max(order).alias(order), F.max_by("color_index", order).alias("color_index")

@@ -1,17 +1,21 @@
 """Heat-map pictures, checked in the files that were written."""
 
+import tracemalloc
 import zlib
 
 import numpy as np
+import pytest
 
 from skytally.drawing import figure, png
 from skytally.drawing.colors import color_indexes, palette
 from skytally.layout import TEMPERATURE, WIND_SPEED
-from skytally.plans.images import publish_pictures
+from skytally.plans.images import publish_pictures, with_shown_colors
 from skytally.queries import jobs
 from tests.compare import assert_same_rows
 from tests.samples import frame
 
+VIEW = figure.View("Map", lo=0.0, hi=1.0, mid_x=0.0, mid_y=0.0, scale=10.0)
+
 
 def test_every_colour_can_be_told_from_the_others():
     assert (abs(color_indexes(palette()) - np.arange(256)) <= 1).all()
@@ -29,6 +33,43 @@ def test_a_png_is_a_sequence_of_checked_chunks():
     assert (png.decode(content) == image).all()
 
 
+@pytest.mark.parametrize("n_markers", [0, 1, 60])
+def test_markers_are_discs_of_which_later_ones_lie_on_top(n_markers):
+    rng = np.random.default_rng(0)
+    px, py = np.divmod(rng.choice(1600, n_markers, replace=False), 40)
+    px, py, colors = px + figure.LEFT + 16, py + figure.TOP + 16, rng.integers(0, 256, n_markers)
+    expected = figure.draw(VIEW, px[:0], py[:0], colors[:0])
+    rows, columns = np.ogrid[: figure.HEIGHT, : figure.WIDTH]
+    for x, y, color in zip(px, py, colors):
+        expected[np.hypot(columns - x, rows - y) <= 8.5] = palette()[color]
+    assert (figure.draw(VIEW, px, py, colors) == expected).all()
+
+
+def test_drawing_and_reading_a_picture_make_no_second_array_of_its_size():
+    def peak_bytes(action) -> int:
+        tracemalloc.start()
+        try:
+            action()
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    marker = np.array([[figure.MIDDLE_X], [figure.MIDDLE_Y], [7]])
+    image = figure.draw(VIEW, *marker)
+    content = png.encode(image)
+    assert peak_bytes(lambda: figure.draw(VIEW, *marker)) < 1.2 * image.nbytes
+    assert peak_bytes(lambda: png.decode(content)) < 1.2 * image.nbytes
+
+
+def test_repeated_lines_are_drawn_and_null_or_empty_ones_are_not(spark, tmp_path):
+    low, high = "('1', '2', [[3]])", "('1', '2', [[4]])"
+    texts = [(1, low), (1, low), (2, high), (2, high), (3, None), (4, ""), (5, "('', '2', [[3]])")]
+    lines = [{"run_id": 1, "line_no": n, "line": it} for n, it in texts]
+    placed = publish_pictures(frame(spark, lines, "averages_lines"), str(tmp_path))
+    shown = with_shown_colors(placed).select("line_no", "color_index", "shown_index")
+    assert_same_rows(shown, 2 * [(1, 0, 255), (2, 255, 255)])
+
+
 def test_each_picture_is_fitted_to_its_points_and_shows_the_topmost(spark, tables):
     points = jobs.heatmap_from_averages(spark, tables).toPandas()
     points = points.query("abs(x) <= 180 and abs(y) <= 90 and color_index >= 0")
